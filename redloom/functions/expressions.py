@@ -66,3 +66,14 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Like ``derive``, for costly columns that later filters test.
+
+    The optimizer pushes a filter below a projection by copying the projection's formulas into every
+    test of it. It cannot do so through a generator, so these columns come from one that yields one row.
+    """
+    fields = ", ".join(f"{expression} AS _once{number}" for number, expression in enumerate(expressions.values()))
+    outputs = {name: f"_once{number}" for number, name in enumerate(expressions)}
+    return derive(rows.selectExpr("*", f"inline(array(struct({fields})))"), **outputs).drop(*outputs.values())

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from redloom.bands import BANDS, EXTINCTION_PER_EBV, MAGS
-from redloom.functions.expressions import derive, double, named, quoted
+from redloom.functions.expressions import derive, derive_once, double, named, quoted
 from redloom.functions.photometry import is_detected
 from redloom.operators.joins import lookup_join
 from redloom.operators.sky import with_galactic, with_healpix, with_image_point
@@ -48,7 +48,7 @@ def polar_reddening(objects: DataFrame, dust: DataFrame, ra: str = "coord_ra", d
     n_tiles = 2 * math.ceil(size / TILE_SIDE) ** 2
     joined = lookup_join(placed, tiles, ["_tile"], entries=n_tiles, entry_bytes=_tile_bytes(dust, (TILE_SIDE + 1) ** 2))
     below, above = (f"((1 - _dx) * _cells[{row}] + _dx * _cells[{row} + 1])" for row in ("_below", "_above"))
-    return joined.select(*map(quoted, objects.columns), *named(ebv=f"(1 - _dy) * {below} + _dy * {above}"))
+    return derive_once(joined, ebv=f"(1 - _dy) * {below} + _dy * {above}").selectExpr(*map(quoted, objects.columns), "ebv")
 
 
 def pixel_reddening(objects: DataFrame, dust: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
@@ -61,7 +61,8 @@ def pixel_reddening(objects: DataFrame, dust: DataFrame, ra: str = "coord_ra", d
     placed = derive(with_healpix(with_galactic(objects, ra, dec), nside), _tile=f"pixel div {TILE_PIXELS}")
     n_tiles = math.ceil(pixels / TILE_PIXELS)
     joined = lookup_join(placed, tiles, ["_tile"], entries=n_tiles, entry_bytes=_tile_bytes(dust, TILE_PIXELS))
-    return joined.select(*map(quoted, objects.columns), *named(ebv=f"double(_cells[int(pixel % {TILE_PIXELS})])"))
+    reddened = derive_once(joined, ebv=f"double(_cells[int(pixel % {TILE_PIXELS})])")
+    return reddened.selectExpr(*map(quoted, objects.columns), "ebv")
 
 
 # The two kinds of map, also under the names of the published maps of each kind and a common misspelling.
