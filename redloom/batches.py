@@ -1,6 +1,6 @@
 """Conversions between the Arrow batches that Spark hands to tasks and NumPy arrays."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,13 @@ def to_column(values: np.ndarray, present: np.ndarray | None = None) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()), mask=pa.array(~present))
 
 
+def to_struct(results: Mapping[str, np.ndarray | tuple], kind: pa.StructType) -> pa.StructArray:
+    """The named results that a struct type asks for. Each is an array, or the arguments of ``to_column``."""
+    arguments = [found if isinstance(found := results[field.name], tuple) else (found,) for field in kind]
+    columns = [to_column(*given).cast(field.type) for given, field in zip(arguments, kind)]
+    return pa.StructArray.from_arrays(columns, fields=list(kind))
+
+
 def equal_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, int, int]]:
     """Key, first row and end row of every stretch of consecutive rows with equal keys."""
     if batch.num_rows == 0:

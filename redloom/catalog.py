@@ -59,6 +59,7 @@ class Catalog:
     the row's order in its file, and ``_layout``, the key of that file's schema. Rows that were read
     from files also have ``_file_rows``, and their positions count from 0 without gaps.
     ``files`` has one row per file, with ``source_file`` and ``n_rows``.
+    ``in_file_order`` says that each file's rows are consecutive and in order within a single task.
     """
 
     rows: DataFrame
@@ -66,6 +67,7 @@ class Catalog:
     layouts: tuple[Layout, ...]
     extent: Extent
     file_format: str = "parquet"
+    in_file_order: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":

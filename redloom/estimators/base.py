@@ -5,8 +5,8 @@ import io
 import json
 import zipfile
 from abc import abstractmethod
-from collections.abc import Callable, Mapping
-from dataclasses import asdict
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -18,14 +18,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from redloom.batches import to_column, to_matrix
+from redloom.batches import to_matrix, to_struct
 from redloom.estimators.settings import Settings
 from redloom.functions.expressions import derive
+from redloom.grid import gaussian_densities, trapezoid_weights
 from redloom.operators.features import Photometry
 from redloom.sources.storage import locate
 
 State = dict[str, np.ndarray | pa.Table]
-Scorer = Callable[[np.ndarray], dict[str, np.ndarray]]
+Results = dict[str, np.ndarray]
+Scorer = Callable[[np.ndarray], Results]
+
+DENSITY_RESULTS = "yvals array<double>, zmode double, z_mean double, peak double"
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """What a task needs to score Arrow batches that have the columns ``inputs``, given as SQL expressions."""
+
+    inputs: dict[str, str]
+    result_type: pa.StructType
+    scorer: Scorer
+    grid: np.ndarray
+    chunk_rows: int
+
+    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Results]]:
+        """A few rows at a time, of those that can be scored: their numbers in the batch, and their results."""
+        scorable, *features = batch.select(list(self.inputs)).columns
+        rows, matrix = np.flatnonzero(scorable.fill_null(False)), to_matrix(features)
+        for start in range(0, len(rows), self.chunk_rows):
+            chunk = rows[start : start + self.chunk_rows]
+            found = self.scorer(matrix[np.resize(chunk, self.chunk_rows)])
+            if "yvals" in found:
+                found = _point_estimates(found["yvals"], self.grid) | found
+            yield chunk, {name: values[: len(chunk)] for name, values in found.items()}
+
+    def densities(self, found: Results) -> np.ndarray:
+        """A chunk's densities on the grid, also if the model gives Gaussians."""
+        if "yvals" in found:
+            return found["yvals"]
+        return gaussian_densities(found["gauss_mean"], found["gauss_std"], self.grid)
+
+    def columns(self, batch: pa.RecordBatch) -> pa.StructArray:
+        """The results of all rows of the batch, with nulls for those that cannot be scored."""
+        present, chunks = np.zeros(batch.num_rows, dtype=bool), []
+        for rows, found in self.chunks(batch):
+            present[rows] = True
+            chunks.append(found)
+        if not chunks:
+            return pa.nulls(batch.num_rows, self.result_type)
+        whole = {name: (np.concatenate([found[name] for found in chunks]), present) for name in chunks[0]}
+        return to_struct(whole, self.result_type)
 
 
 class RedshiftModel(Model):
@@ -38,7 +81,7 @@ class RedshiftModel(Model):
 
     algorithm: ClassVar[str]
     settings_type: ClassVar[type[Settings]] = Settings
-    results: ClassVar[str] = "yvals array<double>, zmode double"
+    results: ClassVar[str] = DENSITY_RESULTS
     point_estimate: ClassVar[str] = "zmode"
 
     # The scorer always gets exactly this many rows. That keeps its arrays in the processor's cache,
@@ -58,13 +101,20 @@ class RedshiftModel(Model):
     def scorer(self) -> Scorer:
         """The function from a feature matrix to the results by name. It runs in tasks and should not hold ``self``.
 
-        Where it gives ``yvals`` but no ``zmode``, that is the first highest grid point.
+        From ``yvals`` of unit area follow ``zmode``, its first highest grid point, ``z_mean`` and ``peak``.
         """
 
     def can_score(self, bound: Photometry) -> str:
         """The condition for the rows that get a result. All others keep their place, with nulls."""
         return f"{bound.detected_bands()} > 0"
 
+    def scoring(self, schema: StructType) -> Scoring:
+        """The model bound to a table's columns, for jobs that use the results in the task that computes them."""
+        bound = self.settings.photometry(schema)
+        inputs = {f"_input{k}": value for k, value in enumerate([self.can_score(bound), *self.features(bound)])}
+        result_type = to_arrow_type(StructType.fromDDL(self.results))
+        return Scoring(inputs, result_type, self.scorer(), self.settings.grid, self.chunk_rows)
+
     def scorable(self, objects: DataFrame) -> DataFrame:
         """The rows that would get a result, found without scoring them."""
         return objects.where(self.can_score(self.settings.photometry(objects.schema)))
@@ -105,23 +155,13 @@ class RedshiftModel(Model):
         return members
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bound = self.settings.photometry(dataset.schema)
-        schema = StructType.fromDDL(self.results)
-        result_type, scorer, grid, chunk_rows = to_arrow_type(schema), self.scorer(), self.settings.grid, self.chunk_rows
-
-        def score(scorable: pa.Array, *features: pa.Array) -> pa.Array:
-            present = scorable.fill_null(False).to_numpy(zero_copy_only=False)
-            if not present.any():
-                return pa.nulls(len(present), result_type)
-            found = _in_chunks(scorer, to_matrix(features)[present], chunk_rows)
-            if "yvals" in found:
-                found.setdefault("zmode", grid[found["yvals"].argmax(axis=1)])
-            columns = [to_column(found[field.name], present).cast(field.type) for field in result_type]
-            return pa.StructArray.from_arrays(columns, fields=list(result_type))
+        scoring = self.scoring(dataset.schema)
+
+        def score(*inputs: pa.Array) -> pa.Array:
+            return scoring.columns(pa.record_batch(list(inputs), names=list(scoring.inputs)))
 
-        inputs = map(F.expr, [self.can_score(bound), *self.features(bound)])
-        scored = dataset.withColumn("_result", F.arrow_udf(score, schema)(*inputs))
-        return derive(scored, **{name: f"_result.{name}" for name in schema.names}).drop("_result")
+        scored = dataset.withColumn("_result", F.arrow_udf(score, self.results)(*map(F.expr, scoring.inputs.values())))
+        return derive(scored, **{field.name: f"_result.{field.name}" for field in scoring.result_type}).drop("_result")
 
 
 class RedshiftEstimator(Estimator):
@@ -159,12 +199,7 @@ def read_archive(spark: SparkSession, path: str) -> tuple[dict[str, Any], State]
     return description, {name.rpartition(".")[0]: readers[name.rpartition(".")[2]](members[name]) for name in members}
 
 
-def _in_chunks(scorer: Scorer, features: np.ndarray, chunk_rows: int) -> dict[str, np.ndarray]:
-    results: dict[str, np.ndarray] = {}
-    for start in range(0, len(features), chunk_rows):
-        chunk = features[start : start + chunk_rows]
-        for name, values in scorer(np.resize(chunk, (chunk_rows, features.shape[1]))).items():
-            if name not in results:
-                results[name] = np.empty((len(features), *values.shape[1:]), values.dtype)
-            results[name][start : start + len(chunk)] = values[: len(chunk)]
-    return results
+def _point_estimates(densities: np.ndarray, grid: np.ndarray) -> Results:
+    highest = densities.argmax(axis=1)
+    means = densities @ (grid * trapezoid_weights(grid))
+    return {"zmode": grid[highest], "z_mean": means, "peak": densities[np.arange(len(densities)), highest]}

@@ -19,7 +19,7 @@ from redloom.estimators import trees
 from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, TrainingSet, training_set
-from redloom.grid import trapezoid_weights, unit_area, values_at
+from redloom.grid import density_losses, trapezoid_weights, unit_area
 from redloom.operators.features import Photometry, is_training
 
 # Each boosting round adds the mean of several trees that grow side by side on bootstrap samples.
@@ -79,6 +79,7 @@ class BasisModel(RedshiftModel):
 
     algorithm = "basis"
     settings_type = BasisSettings
+    chunk_rows = 384
 
     def features(self, bound: Photometry) -> list[str]:
         return _features(bound)
@@ -268,11 +269,10 @@ def _validate(validation: TrainingSet, series: dict[str, np.ndarray], settings:
 
 
 def _loss_sums(candidates: Callable, n_candidates: int, grid: np.ndarray, block: Block) -> list[np.ndarray]:
-    """For each candidate, the sum over a block of area(p**2) - 2 p(redshift)."""
-    sums, weights = np.zeros(n_candidates), trapezoid_weights(grid)
+    """For each candidate, the sum of its densities' losses over a block."""
+    sums = np.zeros(n_candidates)
     for start in range(0, len(block["weight"]), VALIDATION_CHUNK):
         chunk = slice(start, start + VALIDATION_CHUNK)
         for number, densities in enumerate(candidates(block["coefficients"][chunk])):
-            losses = densities**2 @ weights - 2 * values_at(densities, grid, block["redshift"][chunk])
-            sums[number] += block["weight"][chunk] @ losses
+            sums[number] += block["weight"][chunk] @ density_losses(densities, grid, block["redshift"][chunk])
     return [sums]

@@ -1,5 +1,6 @@
 """Fitting galaxy, quasar and star libraries, with calibrated zero points (after Ilbert et al. 2006)."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -10,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer, State
+from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer, State
 from redloom.estimators.model_fluxes import collect_curves, collect_fluxes, flux_matrix
 from redloom.estimators.template_fit import (
     LEAST_BANDS,
     LEAST_EXPONENT,
+    NEGLIGIBLE,
     FitSettings,
     ModelGrid,
     best_at_redshift,
@@ -29,8 +31,6 @@ from redloom.operators.templates import LIBRARY_EBVS, LINE_SCALES, reddened_flux
 
 # Models are compared this many at a time, so that the work stays in the processor's cache.
 MODELS_PER_TILE = 1_024
-# Models this far below the best in log-likelihood add less than the last digit of a double.
-NEGLIGIBLE = 60.0
 
 
 @dataclass(frozen=True)
@@ -61,25 +61,31 @@ class Library:
     """
 
     def __init__(self, fluxes: np.ndarray):
-        distinct, copies = np.unique(fluxes, axis=1, return_counts=True)
+        copies = Counter(variant.tobytes() for variant in fluxes.swapaxes(0, 1))
+        distinct = np.stack([np.frombuffer(variant).reshape(len(fluxes), -1) for variant in copies], axis=1)
         step = max(1, MODELS_PER_TILE // len(copies))
-        self._copies, self._points = copies.astype(float), len(fluxes)
+        self._copies, self._points = np.array(list(copies.values()), dtype=float), len(fluxes)
         self._tiles = [(start, ModelGrid(distinct[start : start + step])) for start in range(0, len(fluxes), step)]
+        self._scouts = ModelGrid(distinct.reshape(-1, len(BANDS))[:: len(self._tiles) + 1])
 
     def fit(self, features: np.ndarray, with_density: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each object's first best grid point, its chi2 there, and its summed likelihoods relative to the best."""
-        tiles = [tile.log_likelihoods(features) for _, tile in self._tiles]
-        peaks = np.array([terms.max(axis=1) for terms in tiles])
-        best, best_tile = peaks.max(axis=0), peaks.argmax(axis=0)
-        point, density = np.zeros(len(features), int), np.zeros((len(features), self._points))
-        for number, ((start, _), terms) in enumerate(zip(self._tiles, tiles)):
-            if (won := best_tile == number).any():
-                point[won] = start + terms[won].argmax(axis=1) // len(self._copies)
-            if with_density and (near := peaks[number] > best - NEGLIGIBLE).any():
-                likelihoods = np.exp(np.maximum(terms[near] - best[near, None], LEAST_EXPONENT))
-                sums = np.einsum("ijk,k->ij", likelihoods.reshape(near.sum(), -1, len(self._copies)), self._copies)
-                density[near, start : start + sums.shape[1]] = sums
-        return point, np.maximum(empty_chi2(features) - 2 * best, 0), density
+        """Each object's first best grid point, its chi2 there, and its likelihoods summed by grid point, to scale."""
+        point, best = np.zeros(len(features), int), np.full(len(features), -np.inf)
+        log_density = np.full((len(features), self._points), -np.inf)
+        # A thin selection of all models tells early how good a tile must be to matter for the density.
+        floor = self._scouts.log_likelihoods(features).max(axis=1) if with_density else np.inf
+        for start, tile in self._tiles:
+            terms = tile.log_likelihoods(features)
+            winners = terms.argmax(axis=1)
+            peaks = terms[np.arange(len(terms)), winners]
+            point, best = np.where(peaks > best, start + winners // len(self._copies), point), np.maximum(peaks, best)
+            if len(near := np.flatnonzero(peaks > np.maximum(best, floor) - NEGLIGIBLE)):
+                relative = terms[near]
+                relative -= peaks[near, None]
+                np.exp(np.maximum(relative, LEAST_EXPONENT, out=relative), out=relative)
+                sums = np.einsum("ijk,k->ij", relative.reshape(len(near), -1, len(self._copies)), self._copies)
+                log_density[near, start : start + sums.shape[1]] = peaks[near, None] + np.log(sums)
+        return point, np.maximum(empty_chi2(features) - 2 * best, 0), np.exp(log_density - best[:, None])
 
 
 class LibraryModel(RedshiftModel):
@@ -88,7 +94,7 @@ class LibraryModel(RedshiftModel):
     algorithm = "libraries"
     settings_type = LibrarySettings
     results = (
-        "yvals array<double>, zmode double, z_best double, chi_best double, "
+        f"{DENSITY_RESULTS}, z_best double, chi_best double, "
         "zq_best double, chi_qso double, mod_star bigint, chi_star double"
     )
     point_estimate = "z_best"

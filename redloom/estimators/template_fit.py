@@ -27,6 +27,8 @@ from redloom.operators.templates import template_fluxes
 LEAST_BANDS = 2
 # Exponents are kept above this, where exp is still fast and its result adds nothing.
 LEAST_EXPONENT = -600.0
+# Models this far below the best in log-likelihood add less than the last digit of a double.
+NEGLIGIBLE = 45.0
 
 
 @dataclass(frozen=True)
@@ -126,17 +128,22 @@ class TemplateModel(RedshiftModel):
         weights, prior = trapezoid_weights(grid), None if settings.no_prior else self.state["prior"]
         smoothing = gaussian_kernel(grid, grid, settings.gauss_kernel) if settings.gauss_kernel > 0 else None
         log_siblings = np.log(np.maximum(np.bincount(types, minlength=len(self.state["prior"])), 1))[:, None]
+        # Grid points whose best term is further below the object's best than this would be cut or add nothing.
+        reach = np.log(2 * len(types) / p_min) if p_min > 0 and smoothing is None else NEGLIGIBLE
 
         def score(features: np.ndarray) -> dict[str, np.ndarray]:
             terms = models.log_likelihoods(features).reshape(len(features), len(types), len(grid))
             if prior is not None:
-                terms += (template_prior.log_prior(prior, features[:, -1], grid) - log_siblings)[:, types]
+                terms += (template_prior.log_prior(prior, features[:, -1], grid) - log_siblings).take(types, axis=1)
+            peaks = terms.max(axis=1)
+            best = peaks.max(axis=1, keepdims=True)
+            rows, points = np.nonzero(peaks >= best - reach)
+            densities = np.zeros_like(peaks)
             # Relative to the best term, even an object that fits nothing keeps its density.
-            terms -= terms.max(axis=(1, 2), keepdims=True)
-            densities = np.exp(np.maximum(terms, LEAST_EXPONENT, out=terms), out=terms).sum(axis=1)
+            densities[rows, points] = np.exp(np.maximum(terms[rows, :, points] - best[rows], LEAST_EXPONENT)).sum(axis=1)
             if smoothing is not None:
                 densities = densities @ smoothing
-            densities *= densities >= p_min * densities.max(axis=1, keepdims=True)
+            densities[densities < p_min * densities.max(axis=1, keepdims=True)] = 0
             return {"yvals": unit_area(densities, weights)}
 
         return score

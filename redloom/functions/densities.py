@@ -1,20 +1,4 @@
-"""Formulas on one redshift density, an array of values at the points of a rising grid.
-
-A density runs straight between its grid points. Integrals take the grid's trapezoid weights,
-so that these are worked out once per grid and not once per object.
-"""
-
-import math
-
-from redloom.functions.expressions import double
-
-# Gaussian values below this are stored as 0, which keeps subnormal numbers out of later sums.
-SMALLEST_DENSITY = 1e-300
-
-
-def trapezoid_weights(grid: str) -> str:
-    """The weights that turn values on a grid into their trapezoid integral."""
-    return f"transform({grid}, (x, k) -> ({grid}[least(k + 1, size({grid}) - 1)] - {grid}[greatest(k - 1, 0)]) / 2)"
+"""Formulas on one redshift density, an array of values at the points of a rising grid."""
 
 
 def is_usable(values: str, points: str) -> str:
@@ -25,60 +9,17 @@ def is_usable(values: str, points: str) -> str:
     )
 
 
-def product(left: str, right: str) -> str:
-    """The point-by-point product of two arrays."""
-    return f"zip_with({left}, {right}, (a, b) -> a * b)"
-
-
-def integral(values: str, weights: str) -> str:
-    """The weighted sum of values; with trapezoid weights, their area."""
-    return f"aggregate({product(values, weights)}, 0D, (subtotal, term) -> subtotal + term)"
-
-
-def normalized(values: str, area: str) -> str:
-    """The density scaled to unit area; null unless its area is positive."""
-    return f"if({area} > 0, transform({values}, y -> y / {area}), NULL)"
-
-
-def mean(values: str, moments: str, area: str) -> str:
-    """The mean redshift; null unless the area is positive. ``moments`` is the grid times its weights."""
-    return f"if({area} > 0, {integral(values, moments)} / {area}, NULL)"
-
-
-def mode(values: str, grid: str) -> str:
-    """The first grid point at which the density is highest."""
-    return f"get({grid}, int(array_position({values}, array_max({values}))) - 1)"
-
-
-def is_within(grid: str, z: str) -> str:
-    """Whether a redshift lies on the grid, both ends included."""
-    return f"({z} >= {grid}[0] AND {z} <= element_at({grid}, -1))"
-
-
 def interval(grid: str, z: str) -> str:
-    """The number of the half-open grid interval that holds a redshift; the last interval is closed.
+    """The number of the half-open grid interval that holds a redshift; the last is closed. Null outside the grid.
 
-    It bisects with exact comparisons, because point estimates often sit right on a grid point,
-    where dividing by the step puts some of them on the wrong side. Null outside the grid.
+    Dividing by the step finds most intervals at once. But point estimates often sit right on a grid
+    point, and grids may be uneven, so that guess is checked exactly and replaced by a search if it fails.
     """
-    probe = "low + shiftleft(1, power)"
+    first, last, intervals = f"{grid}[0]", f"element_at({grid}, -1)", f"(size({grid}) - 1)"
+    guess = f"int(({z} - {first}) / ({last} - {first}) * {intervals} + 1e-9)"
+    ordered = f"sort_array(array_append({grid}, {z}), false)"
     return (
-        f"if({is_within(grid, z)}, least(size({grid}) - 2, aggregate(sequence(int(log2(size({grid}))), 0), 0, "
-        f"(low, power) -> if(get({grid}, {probe}) <= {z}, {probe}, low))), NULL)"
+        f"CASE WHEN NOT {z} BETWEEN {first} AND {last} THEN NULL WHEN {z} = {last} THEN {intervals} - 1 "
+        f"WHEN {grid}[{guess}] <= {z} AND {z} < get({grid}, {guess} + 1) THEN {guess} "
+        f"ELSE size({grid}) - int(array_position({ordered}, {z})) END"
     )
-
-
-def place(grid: str, z: str, left: str) -> str:
-    """Where a redshift lies: its ``interval`` and its share of the way through that interval."""
-    return f"named_struct('left', {left}, 'share', ({z} - {grid}[{left}]) / ({grid}[{left} + 1] - {grid}[{left}]))"
-
-
-def value_at(values: str, where: str) -> str:
-    """The density at a ``place``, which is 0 outside the grid."""
-    return f"coalesce((1 - {where}.share) * {values}[{where}.left] + {where}.share * {values}[{where}.left + 1], 0D)"
-
-
-def gaussian(centre: str, width: str, grid: str) -> str:
-    """The normal density at every grid point."""
-    exact = f"exp(-0.5D * pow((z - {centre}) / {width}, 2D)) / ({width} * {double(math.sqrt(2 * math.pi))})"
-    return f"transform(transform({grid}, z -> {exact}), y -> if(y < {double(SMALLEST_DENSITY)}, 0D, y))"

@@ -1,20 +1,23 @@
-"""The line formats of batch logs and pool scheduler logs."""
+"""The line formats of batch logs and pool scheduler logs.
+
+A regular expression costs many times as much as a plain string function. So one only recognises
+the head of a line, and plain functions take the line apart.
+"""
 
 from redloom.functions.expressions import text
 
-# Batch logs: the name of a submission's main log, a stage event, a task's description and a task failure.
+# Batch logs: the name of a submission's main log, the head of a stage event, a task's description, a task failure.
 MAIN_LOG = r"\Aslurm-(\d{1,18})\.out\z"
-STAGE_EVENT = r"(?s)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?: (?:Starting|Finished): .*"
-TASK_DESCRIPTION = r"(?s)\Aestimate (.*) id=(\d{1,18})\z"
+STAGE_EVENT = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?: (?:Starting|Finished): "
+TASK_PREFIX, TASK_ID_MARK = "estimate ", " id="
 TASK_FAILURE = r"\AError: task failed: ret=(\d{1,9}), signal=(\d{1,9}), id=(\d{1,18}), host=([^,]+), slot=\d+\.\z"
 
-# Pool scheduler logs: an event, and the beginnings of the messages of a start and of a finish.
-POOL_EVENT = r"(?s)\A\d{3} \(\d+\.\d{1,18}\.\d+\) \d\d/\d\d \d\d:\d\d:\d\d .*"
-POOL_START = r"\AJob executing[^<]*<([^:]*):"
-POOL_FINISH = "Job terminated"
+# Pool scheduler logs: the head of an event, and the beginnings of the messages of a start and of a finish.
+POOL_EVENT = r"\A\d{3} \(\d+\.\d{1,18}\.\d+\) \d\d/\d\d \d\d:\d\d:\d\d "
+POOL_START, POOL_FINISH = "Job executing", "Job terminated"
 
 # Words that point to trouble in a log of any kind.
-PROBLEM_WORDS = "(?i)error|warn|traceback|oom|memory"
+PROBLEM_WORDS = ("error", "warn", "traceback", "oom", "memory")
 
 
 def matches(line: str, pattern: str) -> str:
@@ -27,9 +30,37 @@ def capture(line: str, pattern: str, group: int) -> str:
     return f"get(regexp_extract_all({line}, {text(pattern)}, {group}), 0)"
 
 
-def each_match(line: str, pattern: str) -> str:
-    """One row per match. Unlike a filter followed by an extraction, this runs the pattern once."""
-    return f"explode(regexp_extract_all({line}, {text(pattern)}, 0))"
+def after(line: str, mark: str) -> str:
+    """What follows the first occurrence of a mark, which is itself an expression; null without one."""
+    return f"substring({line}, nullif(instr({line}, {mark}), 0) + length({mark}))"
+
+
+def is_main_log(name: str) -> str:
+    """Whether a log is the main log of a submission. The plain test first lets the scan skip other logs."""
+    return f"(startswith({name}, 'slurm-') AND {matches(name, MAIN_LOG)})"
+
+
+def is_problem(line: str) -> str:
+    """Whether a line holds a problem word in any case of its ASCII letters.
+
+    ``lower`` would also turn the Kelvin sign into a k, so that is taken out of the way first.
+    """
+    folded = f"lower(replace({line}, '\N{KELVIN SIGN}', '?'))"
+    return "(" + " OR ".join(f"contains({folded}, '{word}')" for word in PROBLEM_WORDS) + ")"
+
+
+def task_id(description: str) -> str:
+    """The id in a description of the form "estimate <path> id=<up to 18 digits>"; null for any other."""
+    digits = f"substring_index({description}, {text(TASK_ID_MARK)}, -1)"
+    is_long_enough = f"length({description}) >= length({digits}) + {len(TASK_PREFIX + TASK_ID_MARK)}"
+    is_number = matches(digits, r"\A\d{1,18}\z")
+    return f"if(startswith({description}, {text(TASK_PREFIX)}) AND {is_long_enough} AND {is_number}, bigint({digits}), NULL)"
+
+
+def task_path(description: str) -> str:
+    """The path in a description that has a ``task_id``."""
+    others = f"length(substring_index({description}, {text(TASK_ID_MARK)}, -1)) + {len(TASK_PREFIX + TASK_ID_MARK)}"
+    return f"substring({description}, {len(TASK_PREFIX) + 1}, length({description}) - ({others}))"
 
 
 def calendar_time(stamp: str) -> str:

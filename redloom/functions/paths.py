@@ -1,9 +1,5 @@
 """Formulas on relative file paths."""
 
-from string import Formatter
-
-from redloom.functions.expressions import text
-
 
 def file_name(path: str) -> str:
     """The last segment of a path."""
@@ -16,24 +12,6 @@ def parent_prefix(path: str) -> str:
 
 
 def without_extension(path: str) -> str:
-    """The path up to the last dot of its last segment."""
-    return rf"regexp_replace({path}, r'\.[^./]*\z', '')"
-
-
-def extension(path: str) -> str:
-    """The last segment from its last dot on; empty if it has no dot."""
-    return rf"regexp_extract({path}, r'\.[^./]*\z', 0)"
-
-
-def fill_template(template: str, **fields: str) -> str:
-    """A template such as ``{fname}-part{idx}``, with every field replaced by an expression's value."""
-    parts = []
-    for literal, field, number_format, _ in Formatter().parse(template):
-        parts.append(text(literal))
-        if field is None:
-            continue
-        if field not in fields:
-            raise ValueError(f"The template {template!r} may only use the fields {sorted(fields)}")
-        value = fields[field]
-        parts.append(f"format_string({text('%' + number_format)}, {value})" if number_format else f"string({value})")
-    return f"concat({', '.join(parts)})"
+    """The path up to the last dot of its last segment, if that has one."""
+    stem = f"left({path}, length({path}) - length(substring_index({path}, '.', -1)) - 1)"
+    return f"if(contains({file_name(path)}, '.'), {stem}, {path})"

@@ -16,12 +16,12 @@ def flux_to_mag(flux: str) -> str:
 
 def flux_error_to_mag_error(flux: str, error: str) -> str:
     """The magnitude error to first order; null unless finite. A negative flux gives a negative error."""
-    return finite(f"try_divide({finite(error)}, {finite(flux)} * {double(FLUX_PER_MAG)})")
+    return finite(f"try_divide(double({error}), {finite(flux)} * {double(FLUX_PER_MAG)})")
 
 
 def mag_to_flux(mag: str) -> str:
     """The flux of a magnitude."""
-    return f"pow(10D, 0.4D * ({double(ZERO_POINT)} - {mag}))"
+    return f"exp({double(FLUX_PER_MAG)} * ({double(ZERO_POINT)} - {mag}))"
 
 
 def is_detected(mag: str) -> str:
@@ -59,14 +59,18 @@ def fit_flux(mag: str, error: str) -> str:
     return f"if({is_measured(mag, error)}, {mag_to_flux(mag)}, 0D)"
 
 
-def fit_weight(mag: str, error: str, limit: float, error_floor: float, zero_point_error: float) -> str:
+def fit_weight(mag: str, error: str, limit: str, error_floor: float, zero_point_error: float) -> str:
     """The inverse variance of ``fit_flux``.
 
     An undetected band is uncertain by the flux at its limit; an unobserved band has no weight.
     """
-    spread = f"hypot(greatest({error}, {double(error_floor)}), {double(zero_point_error)})"
-    measured = f"pow({double(FLUX_PER_MAG)} * {mag_to_flux(mag)} * {spread}, -2D)"
-    return _by_state(mag, error, measured, f"pow({mag_to_flux(double(limit))}, -2D)", "0D")
+    variance = f"(pow(greatest({error}, {double(error_floor)}), 2D) + {double(zero_point_error**2)})"
+    measured = f"{_inverse_square_flux(mag)} / ({double(FLUX_PER_MAG**2)} * {variance})"
+    return _by_state(mag, error, measured, _inverse_square_flux(limit), "0D")
+
+
+def _inverse_square_flux(mag: str) -> str:
+    return f"exp({double(2 * FLUX_PER_MAG)} * ({mag} - {double(ZERO_POINT)}))"
 
 
 def _by_state(mag: str, error: str, detected: str, undetected: str, unobserved: str) -> str:

@@ -18,18 +18,17 @@ def is_valid_position(ra: str, dec: str) -> str:
     return f"({is_finite(ra)} AND {dec} IS NOT NULL AND abs({dec}) <= 90)"
 
 
-def galactic_latitude(ra: str, dec: str) -> str:
-    """The Galactic latitude; null without a valid position."""
+def sine_of_latitude(ra: str, dec: str) -> str:
+    """The sine of the Galactic latitude of a valid position."""
     sine = f"sin(radians({dec})) * {_SIN_POLE} + cos(radians({dec})) * {_COS_POLE} * cos({_from_pole(ra)})"
-    return f"if({is_valid_position(ra, dec)}, degrees(asin(least(greatest({sine}, -1D), 1D))), NULL)"
+    return f"least(greatest({sine}, -1D), 1D)"
 
 
 def galactic_longitude(ra: str, dec: str) -> str:
-    """The Galactic longitude within [0, 360); null without a valid position."""
+    """The Galactic longitude of a valid position, within [0, 360)."""
     across = f"cos(radians({dec})) * sin({_from_pole(ra)})"
     along = f"sin(radians({dec})) * {_COS_POLE} - cos(radians({dec})) * {_SIN_POLE} * cos({_from_pole(ra)})"
-    longitude = f"pmod({double(CELESTIAL_POLE_GLON)} - degrees(atan2({across}, {along})), 360D)"
-    return f"if({is_valid_position(ra, dec)}, {longitude}, NULL)"
+    return f"pmod({double(CELESTIAL_POLE_GLON)} - degrees(atan2({across}, {along})), 360D)"
 
 
 def interleave_bits(even: str, odd: str, bits: int) -> str:

@@ -6,6 +6,9 @@ A batch is a matrix with one row per object and one column per grid point.
 
 import numpy as np
 
+# Smaller values are stored as 0, which keeps slow subnormal numbers out of later sums.
+SMALLEST_DENSITY = 1e-300
+
 
 def even_grid(zmin: float = 0.0, zmax: float = 3.0, points: int = 301) -> np.ndarray:
     """Evenly spaced redshifts, both ends included."""
@@ -33,14 +36,39 @@ def unit_area(densities: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def values_at(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
-    """Each row's density at that row's redshift, which must lie within the grid."""
-    left = np.clip(np.searchsorted(grid, redshifts, side="right") - 1, 0, len(grid) - 2)
-    share = (redshifts - grid[left]) / (grid[left + 1] - grid[left])
+    """Each row's density at that row's redshift; 0 outside the grid."""
+    left, left_share, right_share = _neighbours(grid, redshifts)
     rows = np.arange(len(densities))
-    return (1 - share) * densities[rows, left] + share * densities[rows, left + 1]
+    return left_share * densities[rows, left] + right_share * densities[rows, left + 1]
+
+
+def interpolate(densities: np.ndarray, grid: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Every row's density at every point of another grid; 0 outside its own."""
+    left, left_share, right_share = _neighbours(grid, target)
+    return left_share * densities.take(left, axis=1) + right_share * densities.take(left + 1, axis=1)
+
+
+def density_losses(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
+    """Each row's area(p**2) - 2 p(redshift). Up to a constant, its mean is the squared error of the densities."""
+    return densities**2 @ trapezoid_weights(grid) - 2 * values_at(densities, grid, redshifts)
+
+
+def gaussian_densities(means: np.ndarray, widths: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Normal densities on a grid. Values below ``SMALLEST_DENSITY`` are 0."""
+    with np.errstate(over="ignore"):
+        values = np.exp(-0.5 * ((grid - means[:, None]) / widths[:, None]) ** 2) / (widths[:, None] * np.sqrt(2 * np.pi))
+    return np.where(values < SMALLEST_DENSITY, 0.0, values)
 
 
 def gaussian_kernel(source: np.ndarray, target: np.ndarray, sigma: float) -> np.ndarray:
     """The matrix that spreads mass at each source redshift over the target grid as a Gaussian."""
     distance = (target[None, :] - source[:, None]) / sigma
     return np.where(np.abs(distance) < 8, np.exp(-0.5 * distance**2), 0.0)
+
+
+def _neighbours(grid: np.ndarray, redshifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each redshift, the grid point to its left and the shares of that point and the next in its value."""
+    left = np.clip(np.searchsorted(grid, redshifts, side="right") - 1, 0, len(grid) - 2)
+    share = (redshifts - grid[left]) / (grid[left + 1] - grid[left])
+    inside = (grid[0] <= redshifts) & (redshifts <= grid[-1])
+    return left, np.where(inside, 1 - share, 0.0), np.where(inside, share, 0.0)

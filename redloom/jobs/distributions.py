@@ -1,23 +1,23 @@
 """Jobs that end in a redshift distribution N(z)."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.estimators.base import RedshiftModel
-from redloom.functions import densities as pdf
 from redloom.functions.expressions import derive, doubles, named
 from redloom.operators import stacking
-from redloom.operators.cleaning import Cuts, clean
-from redloom.operators.densities import IS_GAUSSIAN, Grids
+from redloom.operators.cleaning import Cuts, science_sample
+from redloom.operators.densities import IS_GAUSSIAN, Grids, gaussians_to_grid
 from redloom.operators.joins import salted_join, spread
-from redloom.operators.preprocess import OBJECT_ID, ROW_KEY, PhotometryOptions, preprocess
+from redloom.operators.preprocess import OBJECT_ID, ROW_KEY, PhotometryOptions
 from redloom.operators.profiles import keyed_sample, sample_size
 from redloom.session import materialize
 from redloom.sources import sink
-from redloom.sources.ensembles import ensemble_rows, file_grids, write_totals
+from redloom.sources.ensembles import RESULT_TYPES, ensemble_rows, file_grids, write_totals
 from redloom.sources.tree import read_tree
 
 log = logging.getLogger(__name__)
@@ -39,18 +39,29 @@ def raw_distribution(
     Converting, dereddening, cleaning, scoring and summing all happen in the task that reads the rows.
     No density is stored or shuffled. The total is written as the one-row ensemble ``total.parquet``.
     """
-    objects = preprocess(spread(raw), options, dust, keep=()).drop(OBJECT_ID)
-    total = materialize(stack_estimates(clean(objects, replace(cuts, mag_template=options.mag_template)), model))
+    objects = science_sample(spread(raw.drop(*ROW_KEY, OBJECT_ID)), options, dust, cuts)
+    total = materialize(stack_estimates(objects, model))
     write_totals(total, output_folder, "'total'")
     return stacking.by_grid_point(total).select("bin", "z", "density", "objects")
 
 
 def stack_estimates(objects: DataFrame, model: RedshiftModel) -> DataFrame:
-    """The one-row stack of a model's results for some objects. Gaussians are put on the model's grid."""
-    scored, grid = model.transform(objects), model.settings.grid
-    if "yvals" not in scored.columns:
-        scored = derive(scored, yvals=_gaussian_values(doubles(grid)))
-    return stacking.total_on_grid(scored, grid)
+    """The one-row stack of a model's results for some objects. Gaussians are put on the model's grid.
+
+    Each task adds its densities up as it computes them, and hands on a single row.
+    """
+    scoring = model.scoring(objects.schema)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        density, count = np.zeros(len(scoring.grid)), 0
+        for batch in batches:
+            for rows, found in scoring.chunks(batch):
+                density += scoring.densities(found).sum(axis=0)
+                count += len(rows)
+        yield pa.record_batch({"density": [density], "objects": [count]})
+
+    partials = objects.select(*named(**scoring.inputs)).mapInArrow(add_up, "density array<double>, objects bigint")
+    return stacking.total_on_grid(partials, scoring.grid)
 
 
 def preview_distribution(
@@ -110,15 +121,12 @@ def summarize_ensembles(
         raise ValueError(f"{input_path} holds {'ensembles on different grids' if found else 'no ensembles'}")
     grid, run = doubles(found[0].xvals), f"bigint({int(run_id)})"
     grids = Grids(spark.sql(f"SELECT {run} AS run_id, {grid} AS xvals"))
-    values = f"coalesce(yvals, {_gaussian_values(grid)})"
-    rows = ensemble_rows(catalog).select("zmode", *named(run_id=run, rel_path="source_file", yvals=values))
+    rows = ensemble_rows(catalog).select(*RESULT_TYPES, *named(run_id=run, rel_path="source_file"))
     histogram_runs(rows, grids, output_folder)
-    totals = stack_runs(rows, grids, output_folder, catalog.file_format)
-    return stacking.summarize_stacks(totals.drop("xvals"), grids).drop("density")
-
-
-def _gaussian_values(grid: str) -> str:
-    return f"if({IS_GAUSSIAN}, {pdf.gaussian('gauss_mean', 'gauss_std', grid)}, NULL)"
+    gaussians = gaussians_to_grid(rows.where("yvals IS NULL"), grids).select(*rows.columns)
+    densities = rows.where(f"yvals IS NOT NULL OR NOT {IS_GAUSSIAN}").union(gaussians)
+    totals = stack_runs(densities, grids, output_folder, catalog.file_format)
+    return stacking.summarize_stacks(totals.drop("xvals"), grids)
 
 
 def _write_per_file(per_file: DataFrame, per_run: DataFrame, values: str, folder: str, name: str) -> None:

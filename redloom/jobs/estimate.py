@@ -8,16 +8,18 @@ the present fingerprint and as many rows as the input. Any other output is disca
 import hashlib
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from redloom.catalog import FILE_ROWS, POSITION, Catalog
+from redloom.catalog import Catalog
 from redloom.estimators.base import RedshiftModel
 from redloom.estimators.settings import ID_COLUMNS
-from redloom.functions.expressions import derive, named, quoted
+from redloom.functions.expressions import named
 from redloom.operators.preprocess import ROW_KEY
 from redloom.sources import sink
 from redloom.sources.ensembles import ROWS_PER_ENSEMBLE
@@ -51,7 +53,7 @@ def estimate_catalog(
 
     The outputs have the row's key, those of the columns ``keep`` that exist, and the grid. If the folder
     was last used with the same arguments, finished outputs are left alone; otherwise all are replaced.
-    Rows are shuffled to their files while they are still narrow, and are scored in the task that writes them.
+    Rows are scored in the task that writes them. If they must be shuffled there, they are still narrow.
     """
     for layout in catalog.layouts:
         if layout.n_rows:
@@ -71,13 +73,9 @@ def estimate_catalog(
         outputs = output_files(spark, output_folder).where(f"fingerprint = '{fingerprint}'")
         pending = catalog.without(catalog.files.join(outputs, ["source_file", "n_rows"], "left_semi"))
 
-    rows = sink.mirrored(pending.rows, pending, max_rows, catalog.file_format).drop(FILE_ROWS)
-    scored = model.transform(sink.arrange(rows, [POSITION], pending.tasks(max_rows)))
-    key = ROW_KEY if catalog.file_format == "parquet" else ()
-    columns = [sink.PATH, *key, *kept, *StructType.fromDDL(model.results).names]
     properties = {"grid": json.dumps(model.settings.grid.tolist()), "fingerprint": fingerprint, "attempt": str(attempt)}
-    encode = sink.ENSEMBLE_ENCODERS[catalog.file_format]
-    written = sink.write_files(derive(scored, **kept).select(*map(quoted, columns)), output_folder, encode, properties)
+    key = {name: name for name in ROW_KEY if catalog.file_format == "parquet"}
+    written = _score_and_write(pending, model, key | kept, output_folder, properties, max_rows)
 
     files, skipped = pending.extent.n_files, catalog.extent.n_files - pending.extent.n_files
     log.info("Attempt %d scored %d objects in %d files and skipped %d files", attempt, written.rows, files, skipped)
@@ -94,6 +92,26 @@ def output_files(spark: SparkSession, output_folder: str) -> DataFrame:
     return stamped.agg(*named(n_rows="sum(n_rows)", attempt="max(try_cast(properties['attempt'] AS int))"))
 
 
+def _score_and_write(
+    catalog: Catalog, model: RedshiftModel, columns: dict[str, str], folder: str, properties: dict, max_rows: int
+) -> sink.Written:
+    """Densities go from the scorer straight into the file's encoder, so they never enter the JVM."""
+    scoring, encode = model.scoring(catalog.rows.schema), sink.ENSEMBLE_ENCODERS[catalog.file_format]
+    rows = sink.mirrored(catalog.rows, catalog, max_rows).select(sink.PATH, sink.PART, *named(**columns, **scoring.inputs))
+    schema = StructType([*(rows.schema[name] for name in columns), *StructType.fromDDL(model.results)])
+    if catalog.extent.n_rows == 0:
+        return sink.Written(0, 0, schema)
+
+    def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(batch.select(list(columns)).columns + scoring.columns(batch).flatten(), schema.names)
+
+    def write_scored(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: Mapping[str, str]) -> None:
+        encode(stream, map(scored, batches), properties)
+
+    written = sink.write_files(rows, folder, write_scored, sink.slice_names(catalog.file_format), properties)
+    return replace(written, schema=schema)
+
+
 def _begin_attempt(spark: SparkSession, output_folder: str, arguments: dict) -> tuple[str, int]:
     """Compare the arguments with the saved ones, save them, and give their fingerprint and this attempt's number."""
     fingerprint = hashlib.sha256(json.dumps(arguments, sort_keys=True).encode()).hexdigest()

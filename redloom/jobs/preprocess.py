@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.catalog import BOOKKEEPING, LAYOUT, POSITION, Catalog
-from redloom.functions.expressions import derive, text
+from redloom.functions.expressions import derive
+from redloom.functions.paths import without_extension
 from redloom.operators.cleaning import Cuts, flag_clean
-from redloom.operators.pieces import PIECE_TEMPLATE, assign_pieces, check_row_limit, piece_path
+from redloom.operators.pieces import assign_pieces, check_row_limit
 from redloom.operators.preprocess import PRIMARY_FLAG, ROW_KEY, PhotometryOptions, preprocess
 from redloom.operators.standardize import standardize
 from redloom.schemas import find_field
@@ -20,7 +21,7 @@ from redloom.sources.tree import read_tree
 log = logging.getLogger(__name__)
 
 # A file that keeps the name of its input is written in slices if it has more rows than this.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class PreprocessOptions(PhotometryOptions):
     """
 
     max_rows: int = 150_000
-    output_template: str = PIECE_TEMPLATE
+    output_template: str = "{fname}-part{idx}{ext}"
     output_format: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -43,6 +44,11 @@ class PreprocessOptions(PhotometryOptions):
         if "{fname" not in self.output_template or "{idx" not in self.output_template:
             raise ValueError("The output template needs {fname} and {idx} to give every piece its own file")
 
+    def piece_path(self, stem: str, piece: int) -> str:
+        """The output path of a piece of the input whose path without extension is ``stem``."""
+        folder, slash, name = stem.rpartition("/")
+        return folder + slash + self.output_template.format(fname=name, idx=piece, ext=f".{self.output_format}")
+
 
 def preprocess_folder(
     spark: SparkSession,
@@ -67,19 +73,22 @@ def write_pieces(
 
     Each file's own columns decide whether its magnitudes are copied or come from fluxes, and the
     column ``photometry`` records which. Files are cut before any row is filtered out.
-    The one shuffle carries the narrow rows to the task that writes their piece.
+    At most one shuffle carries the narrow rows to the task that writes their piece.
     """
     from_flux = _flux_condition(catalog, options)
-    path = piece_path(options.output_template, text(f".{options.output_format}"))
-    rows = derive(assign_pieces(catalog, options.max_rows), **{sink.PATH: path})
-    rows = preprocess(rows, options, dust, [*ROW_KEY, sink.PATH, POSITION, LAYOUT], from_flux)
-    rows = sink.arrange(rows, [POSITION], catalog.tasks(ROWS_PER_FILE))
+    piece = {sink.PATH: without_extension("source_file"), sink.PART: "piece"}
+    rows = derive(assign_pieces(catalog, options.max_rows), **piece)
+    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, POSITION, LAYOUT], from_flux)
+    shared_names = (catalog.in_file_order or len(catalog.layouts) > 1) and _have_shared_stem(catalog.files)
+    if not catalog.in_file_order or options.dust_map or shared_names:
+        rows = sink.arrange(rows, [POSITION], catalog.tasks(ROWS_PER_FILE))
     if options.output_format == "parquet":
         rows = derive(rows, photometry=f"if({from_flux}, 'flux', 'magnitude')")
     else:
         rows = rows.drop("source_file")
-    rows = sink.omit_absent(rows, catalog, options.optional_columns)
-    written = sink.write_files(rows, output_folder, sink.TABLE_ENCODERS[options.output_format])
+    if not shared_names:
+        rows = sink.omit_absent(rows, catalog, options.optional_columns)
+    written = sink.write_files(rows, output_folder, sink.TABLE_ENCODERS[options.output_format], options.piece_path)
     log.info("Preprocessed %d files into %d pieces with %d rows", catalog.extent.n_files, written.files, written.rows)
     return written
 
@@ -116,15 +125,19 @@ def export_hdf5(
     catalog: Catalog, output_folder: str, columns: Sequence[str], group: str = "", max_rows: int = ROWS_PER_FILE
 ) -> sink.Written:
     """Write some columns of every file as the datasets of an HDF5 group, under the file's path plus ``.hdf5``."""
-    rows = sink.mirrored(catalog.rows, catalog, max_rows, "hdf5", ".hdf5").select(*columns, sink.PATH, POSITION)
-    arranged = sink.arrange(rows, [POSITION], catalog.tasks(max_rows))
-    return sink.write_files(arranged, output_folder, partial(hdf5.write_table, group=group))
+    rows = sink.mirrored(catalog.rows, catalog, max_rows).select(*columns, sink.PATH, sink.PART)
+    encode = partial(hdf5.write_table, group=group)
+    return sink.write_files(rows, output_folder, encode, sink.slice_names("hdf5", suffix=".hdf5"))
 
 
 def _write_mirrored(rows: DataFrame, catalog: Catalog, folder: str, max_rows: int) -> sink.Written:
-    rows = sink.mirrored(rows, catalog, max_rows, catalog.file_format).drop("source_file")
-    arranged = sink.arrange(rows, [POSITION], catalog.tasks(max_rows))
-    return sink.write_files(arranged, folder, sink.TABLE_ENCODERS[catalog.file_format])
+    arranged, file_format = sink.mirrored(rows, catalog, max_rows).drop("source_file"), catalog.file_format
+    return sink.write_files(arranged, folder, sink.TABLE_ENCODERS[file_format], sink.slice_names(file_format))
+
+
+def _have_shared_stem(files: DataFrame) -> bool:
+    """Whether any files differ only in their extension, so that their rows end up in the same pieces."""
+    return not files.groupBy(*named(stem=without_extension("source_file"))).count().where("`count` > 1").isEmpty()
 
 
 def _flux_condition(catalog: Catalog, options: PreprocessOptions) -> str:

@@ -7,15 +7,15 @@ Every operator parses first and removes the copies afterwards, so free text is n
 from pyspark.sql import DataFrame
 
 from redloom.functions import logs as formats
-from redloom.functions.expressions import derive, named
-from redloom.functions.logs import calendar_time, capture, each_match, matches, microseconds_between
+from redloom.functions.expressions import derive, derive_once, named
+from redloom.functions.logs import after, calendar_time, capture, matches, microseconds_between
 from redloom.operators.joins import salted_join
 from redloom.operators.ordering import carry_forward, highest_total, range_blocks, running_total
 
 LOG = ["run_id", "log_file"]
 TASK = [*LOG, "task_id"]
 
-IS_MAIN_LOG = matches("log_file", formats.MAIN_LOG)
+IS_MAIN_LOG = formats.is_main_log("log_file")
 DURATION = microseconds_between("started_at", "finished_at")
 
 # A submission abandons an input file once this many of its attempts have failed.
@@ -32,7 +32,7 @@ def stage_events(logs: DataFrame) -> DataFrame:
 
     ``task_id`` and ``rel_path`` are filled where a main log reports the estimation of a file.
     """
-    return _with_task(_stage_lines(logs).distinct())
+    return _with_task(_stage_lines(logs).distinct(), IS_MAIN_LOG)
 
 
 def task_events(logs: DataFrame) -> DataFrame:
@@ -117,9 +117,8 @@ def task_states(logs: DataFrame) -> DataFrame:
 
     Copies and the order of lines change nothing in this aggregate, so it also runs on a stream.
     """
-    is_failure = matches("line_text", formats.TASK_FAILURE)
-    lines = derive(logs.where(IS_MAIN_LOG), _event=capture("line_text", formats.STAGE_EVENT, 0))
-    lines = derive(_with_task(_with_stage(lines)), _failed=f"if({is_failure}, {_failure_field(3)}, NULL)")
+    failed = f"if(startswith(line_text, 'Error'), {_failure_field(3)}, NULL)"
+    lines = derive(_with_task(_with_stage(logs.where(IS_MAIN_LOG))), _failed=failed)
     mentions = lines.selectExpr(
         *LOG,
         "stack(2, if(event_time IS NULL, NULL, task_id), kind, event_time, bigint(_failed), 'failure', NULL) "
@@ -163,7 +162,7 @@ def failures_per_host(logs: DataFrame) -> DataFrame:
 
 def problem_logs(logs: DataFrame) -> DataFrame:
     """The logs that mention trouble, with the number of such lines and the first of them."""
-    lines = logs.where(matches("line_text", formats.PROBLEM_WORDS)).select(*LOG, "line_no").distinct()
+    lines = logs.where(formats.is_problem("line_text")).select(*LOG, "line_no").distinct()
     return lines.groupBy(*LOG).agg(*named(problem_lines="count(*)", first_line_no="min(line_no)"))
 
 
@@ -176,26 +175,22 @@ def distinct_lines(logs: DataFrame, suffix: str = ".err") -> DataFrame:
 
 def _stage_lines(logs: DataFrame) -> DataFrame:
     candidates = logs.where("contains(line_text, ': Starting: ') OR contains(line_text, ': Finished: ')")
-    found = candidates.select(*LOG, "line_no", *named(_event=each_match("line_text", formats.STAGE_EVENT)))
-    return _with_stage(found).where("event_time IS NOT NULL")
+    events = _with_stage(candidates).where("event_time IS NOT NULL")
+    return events.select(*LOG, "line_no", "event_time", "kind", "description")
 
 
 def _with_stage(lines: DataFrame) -> DataFrame:
-    """Take an ``_event`` of the form "time: Starting: description" apart. Both event words are equally long."""
-    word = "instr(_event, ': ') + 2"
-    return derive(
-        lines,
-        event_time=calendar_time("substring_index(_event, ': ', 1)"),
-        kind=f"if(substring(_event, {word}, {len('Starting')}) = 'Starting', 'start', 'finish')",
-        description=f"substring(_event, {word} + {len('Starting: ')})",
-    ).drop("_event")
-
+    return derive_once(
+        derive(lines, _head=capture("line_text", formats.STAGE_EVENT, 0)),
+        event_time=calendar_time("substring_index(_head, ': ', 1)"),
+        kind="if(endswith(_head, 'Starting: '), 'start', 'finish')",
+        description=after("line_text", "_head"),
+    )
 
-def _with_task(events: DataFrame) -> DataFrame:
-    def field(group: int) -> str:
-        return f"if({IS_MAIN_LOG}, {capture('description', formats.TASK_DESCRIPTION, group)}, NULL)"
 
-    return derive(events, task_id=f"bigint({field(2)})", rel_path=field(1))
+def _with_task(events: DataFrame, eligible: str = "true") -> DataFrame:
+    numbered = derive_once(events, task_id=f"if({eligible}, {formats.task_id('description')}, NULL)")
+    return derive(numbered, rel_path=f"if(task_id IS NULL, NULL, {formats.task_path('description')})")
 
 
 def _task_lines(logs: DataFrame) -> DataFrame:
@@ -207,7 +202,7 @@ def _failure_field(group: int) -> str:
 
 
 def _failure_lines(logs: DataFrame) -> DataFrame:
-    lines = logs.where(f"{matches('line_text', formats.TASK_FAILURE)} AND {IS_MAIN_LOG}")
+    lines = logs.where(f"startswith(line_text, 'Error') AND {matches('line_text', formats.TASK_FAILURE)}").where(IS_MAIN_LOG)
     fields = named(
         exit_code=f"int({_failure_field(1)})",
         signal_no=f"int({_failure_field(2)})",

@@ -1,15 +1,15 @@
 """Quality cuts that leave the objects fit for science."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from redloom.bands import MAG_TEMPLATE, REFERENCE_BAND, per_band
 from redloom.catalog import BOOKKEEPING, LAYOUT, Catalog
-from redloom.functions.expressions import all_of, derive, double, is_finite, named, quoted
-from redloom.operators.preprocess import OBJECT_ID, PRIMARY_FLAG
+from redloom.functions.expressions import all_of, derive, derive_once, double, is_finite, named, quoted
+from redloom.operators.preprocess import OBJECT_ID, PRIMARY_FLAG, PhotometryOptions, preprocess
 from redloom.schemas import find_field, require_columns
 
 
@@ -52,6 +52,15 @@ def clean(objects: DataFrame, cuts: Cuts = Cuts()) -> DataFrame:
     return objects.where(all_of([cuts.bright_enough(), cuts.in_range(), is_complete(objects.schema)]))
 
 
+def science_sample(
+    raw: DataFrame, options: PhotometryOptions, dust: DataFrame | None = None, cuts: Cuts = Cuts()
+) -> DataFrame:
+    """Preprocess a raw catalog or stream and keep its clean rows."""
+    objects = preprocess(raw, options, dust)
+    mags = {name: quoted(name) for name in per_band(options.mag_template)}
+    return clean(derive_once(objects, **mags), replace(cuts, mag_template=options.mag_template))
+
+
 def flag_clean(catalog: Catalog, flag: str, cuts: Cuts = Cuts()) -> DataFrame:
     """The catalog's rows with a column that says whether each is clean, judged within its own file.
 

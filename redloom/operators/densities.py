@@ -1,24 +1,33 @@
 """Per-object work on stored redshift densities, each on the grid of the run that produced it.
 
-A density takes a hundred times the space of the photometry it came from, so none of these
-operators shuffles one. The grids come to the densities instead.
+A density takes twenty times the space of the photometry it came from, so none of these operators
+shuffles one; the grids come to the densities instead. Spark interprets array lambdas value by value,
+so the arithmetic is done on Arrow batches, as matrices of all rows that share a grid.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from redloom.functions import densities as pdf
+from redloom.batches import to_struct
+from redloom.functions.densities import is_usable
 from redloom.functions.expressions import derive, doubles, is_finite, named, quoted
-from redloom.grid import DEFAULT_GRID, trapezoid_weights
+from redloom.grid import DEFAULT_GRID, gaussian_densities, interpolate, trapezoid_weights
 from redloom.operators.joins import lookup_join
 
-USABLE = pdf.is_usable("yvals", "grid_points")
+USABLE = is_usable("yvals", "grid_points")
 IS_GAUSSIAN = f"({is_finite('gauss_mean')} AND {is_finite('gauss_std')} AND gauss_std > 0)"
 
 # If the grids would fit in this much even without any two being equal, they need not be counted.
-FEW_GRIDS_BYTES = 128 * 2**20
+FEW_GRIDS_BYTES = 256 * 2**20
+# A grid point is sent as a double and as text.
+POINT_BYTES = 8 + 25
 
 
 class Grids:
@@ -29,77 +38,77 @@ class Grids:
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("run_id",)):
         self.keys = list(keys)
-        self._table = table.select(*self.keys, "xvals")
         key_bytes = " + ".join(f"octet_length(string({quoted(key)}))" for key in self.keys)
-        self._entries, self._key_bytes, self._points = self._table.selectExpr(
-            "count(*)", f"2 * coalesce(max({key_bytes}), 0)", f"greatest(max(size(xvals)), {len(DEFAULT_GRID)})"
+        self._n_keys, self._key_bytes, self._grid_bytes = table.selectExpr(
+            "count(*)",
+            f"2 * coalesce(max({key_bytes}), 0)",
+            f"{POINT_BYTES} * greatest(max(size(xvals)), {len(DEFAULT_GRID)})",
         ).first()
-
-    def attach(self, rows: DataFrame, extra_bytes: int = 0, **extra: str) -> DataFrame:
-        """Add ``xvals``, ``grid_points``, ``default_grid``, and the grid's ``weights`` and ``moments``.
-
-        ``extra`` are more expressions of ``xvals`` to work out once per grid, which take at most
-        ``extra_bytes``. Columns that later steps do not use are pruned before anything is sent.
-        """
-        grid_bytes = 3 * 8 * self._points + extra_bytes
-        unknown = "CAST(NULL AS array<double>)"
-        names = self._table.selectExpr(*self.keys, "xxhash64(xvals) AS _grid")
-        keyed = lookup_join(rows, names, self.keys, entries=self._entries, entry_bytes=self._key_bytes)
-        keyed = derive(keyed, _grid=f"coalesce(_grid, xxhash64({unknown}))")
-
-        distinct = self._table.select("xvals").union(rows.sparkSession.sql(f"SELECT {unknown}")).distinct()
-        n_grids = self._entries + 1 if self._entries * grid_bytes <= FEW_GRIDS_BYTES else distinct.count()
+        self._hashes = table.selectExpr(*self.keys, "xxhash64(xvals) AS _grid")
+        distinct = table.select("xvals").union(table.sparkSession.sql("SELECT NULL")).distinct()
+        self._n_grids = self._n_keys + 1 if self._n_keys * self._grid_bytes <= FEW_GRIDS_BYTES else distinct.count()
         filled = f"coalesce(xvals, {doubles(DEFAULT_GRID)})"
-        distinct = derive(distinct, _grid="xxhash64(xvals)", default_grid="xvals IS NULL", xvals=filled)
-        distinct = derive(distinct, grid_points="size(xvals)", weights=pdf.trapezoid_weights("xvals"), **extra)
-        distinct = derive(distinct, moments=pdf.product("xvals", "weights"))
-        return lookup_join(keyed, distinct, ["_grid"], entries=n_grids, entry_bytes=grid_bytes).drop("_grid")
+        distinct = distinct.select(*named(_grid="xxhash64(xvals)", default_grid="xvals IS NULL", xvals=filled))
+        self._grids = derive(distinct, grid_points="size(xvals)", grid_text="to_json(xvals)")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``xvals``, ``grid_points``, ``default_grid`` and ``grid_text``. Those that go unused are never sent."""
+        keyed = lookup_join(rows, self._hashes, self.keys, entries=self._n_keys, entry_bytes=self._key_bytes)
+        keyed = derive(keyed, _grid="coalesce(_grid, xxhash64(NULL))")
+        return lookup_join(keyed, self._grids, ["_grid"], entries=self._n_grids, entry_bytes=self._grid_bytes).drop("_grid")
 
     def usable(self, densities: DataFrame) -> DataFrame:
-        """The rows whose ``yvals`` has one finite value for each point of its grid."""
-        return self.attach(densities).where(USABLE).select(*densities.columns)
+        """The rows whose ``yvals`` has one finite value for each point of its grid, with that grid attached."""
+        return self.attach(densities).where(USABLE)
 
 
 def normalize(densities: DataFrame, grids: Grids) -> DataFrame:
     """Scale every usable density to unit area and add the ``area`` it had; without positive area it is null."""
-    measured = derive(grids.attach(densities).where(USABLE), area=pdf.integral("yvals", "weights"))
-    return derive(measured, yvals=pdf.normalized("yvals", "area")).select(*densities.columns, "area")
+
+    def scale(grid: np.ndarray, values: np.ndarray) -> dict:
+        areas = values @ trapezoid_weights(grid)
+        return {"area": areas, "yvals": (values[areas > 0] / areas[areas > 0, None], areas > 0)}
+
+    scaled = _per_grid(grids.usable(densities), scale, ["yvals"], "area double, yvals array<double>")
+    return scaled.select(*densities.columns, "area")
 
 
 def point_estimates(densities: DataFrame, grids: Grids) -> DataFrame:
-    """Add each density's mean ``z_mean``, its height ``peak`` and the place ``z_peak`` of that; null if unusable."""
-    gridded = derive(grids.attach(densities), _values=f"if({USABLE}, yvals, NULL)")
-    return derive(gridded, _area=pdf.integral("_values", "weights")).select(
-        *densities.columns,
-        *named(
-            z_mean=pdf.mean("_values", "moments", "_area"),
-            z_peak=pdf.mode("_values", "xvals"),
-            peak="array_max(_values)",
-        ),
-    )
+    """Add each density's ``area``, its mean ``z_mean``, its height ``peak`` and the first place ``z_peak`` of that.
+
+    All are null for a density that is not usable, and the mean also for one without positive area.
+    """
+
+    def describe(grid: np.ndarray, values: np.ndarray) -> dict:
+        weights = trapezoid_weights(grid)
+        areas, moments = values @ weights, values @ (grid * weights)
+        means = moments[areas > 0] / areas[areas > 0], areas > 0
+        return {"area": areas, "z_mean": means, "z_peak": grid[values.argmax(axis=1)], "peak": values.max(axis=1)}
+
+    gridded = derive(grids.attach(densities), grid_text=f"if({USABLE}, grid_text, NULL)")
+    described = _per_grid(gridded, describe, ["yvals"], "area double, z_mean double, z_peak double, peak double")
+    return described.select(*densities.columns, "area", "z_mean", "z_peak", "peak")
 
 
 def regrid(densities: DataFrame, grids: Grids, target: np.ndarray) -> DataFrame:
-    """Evaluate every usable density on another grid; it is 0 beyond its own.
+    """Evaluate every usable density on another grid; it is 0 beyond its own."""
 
-    Where the target points fall is looked up once per grid, leaving two products per point and object.
-    """
-    intervals = f"transform({doubles(target)}, z -> {pdf.interval('xvals', 'z')})"
-    places = f"zip_with({doubles(target)}, {intervals}, (z, k) -> {pdf.place('xvals', 'z', 'k')})"
-    gridded = grids.attach(densities, extra_bytes=32 * len(target), _places=places).where(USABLE)
-    return derive(gridded, yvals=f"transform(_places, p -> {pdf.value_at('yvals', 'p')})").select(*densities.columns)
+    def evaluate(grid: np.ndarray, values: np.ndarray) -> dict:
+        return {"yvals": interpolate(values, grid, target)}
+
+    return _per_grid(grids.usable(densities), evaluate, ["yvals"], "yvals array<double>").select(*densities.columns)
 
 
 def gaussians_to_grid(estimates: DataFrame, grids: Grids) -> DataFrame:
     """Give every proper Gaussian its ``yvals`` on the grid, and the ``area`` of it that the grid holds."""
-    proper = estimates.where(IS_GAUSSIAN).drop("yvals")
-    gridded = derive(grids.attach(proper), yvals=pdf.gaussian("gauss_mean", "gauss_std", "xvals"))
-    return gridded.select(*proper.columns, "yvals", *named(area=pdf.integral("yvals", "weights")))
 
+    def evaluate(grid: np.ndarray, means: np.ndarray, widths: np.ndarray) -> dict:
+        values = gaussian_densities(means, widths, grid)
+        return {"yvals": values, "area": values @ trapezoid_weights(grid)}
 
-def with_mean(densities: DataFrame, grid: np.ndarray) -> DataFrame:
-    """Add ``z_mean`` to densities of unit area that are all on the given grid, as a model's results are."""
-    return derive(densities, z_mean=pdf.integral("yvals", doubles(grid * trapezoid_weights(grid))))
+    proper = estimates.where(IS_GAUSSIAN).drop("yvals")
+    gridded = _per_grid(grids.attach(proper), evaluate, ["gauss_mean", "gauss_std"], "yvals array<double>, area double")
+    return gridded.select(*proper.columns, "yvals", "area")
 
 
 def inventory(densities: DataFrame, grids: Grids, by: Sequence[str]) -> DataFrame:
@@ -113,3 +122,25 @@ def inventory(densities: DataFrame, grids: Grids, by: Sequence[str]) -> DataFram
         with_zmode="count(zmode)",
     )
     return grids.attach(densities).groupBy(*by, "grid_points", "default_grid").agg(*counts)
+
+
+def _per_grid(gridded: DataFrame, compute: Callable[..., dict], inputs: Sequence[str], results: str) -> DataFrame:
+    """Add the columns that ``compute(grid, *inputs)`` gives for the rows of each grid; null without ``grid_text``."""
+    schema = StructType.fromDDL(results)
+    result_type = to_arrow_type(schema)
+
+    def values(column: pa.Array) -> np.ndarray:
+        is_list = pa.types.is_list(column.type)
+        return column.flatten().to_numpy().reshape(len(column), -1) if is_list else column.to_numpy()
+
+    def evaluate(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        codes = coded.indices.fill_null(-1).to_numpy()
+        parts = [pa.nulls(texts.null_count, result_type)]
+        for code, text in enumerate(coded.dictionary.to_pylist()):
+            found = compute(np.array(json.loads(text)), *(values(column.filter(codes == code)) for column in columns))
+            parts.append(to_struct(found, result_type))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
+
+    evaluated = gridded.withColumn("_result", F.arrow_udf(evaluate, schema)("grid_text", *inputs))
+    return derive(evaluated, **{name: f"_result.{name}" for name in schema.names})

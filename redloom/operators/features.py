@@ -62,7 +62,7 @@ class Photometry:
     ) -> list[str]:
         """The inverse variances of ``fit_fluxes``."""
         return [
-            photometry.fit_weight(mag, error, limit, error_floor, zero_point_error)
+            photometry.fit_weight(mag, error, double(limit), error_floor, zero_point_error)
             for mag, error, limit, zero_point_error in zip(self.mags, self.errors, self.limits, zero_point_errors)
         ]
 
@@ -76,12 +76,15 @@ def learned_features(objects: DataFrame, keep: Sequence[str], bound: Photometry
 
 def band_fluxes(objects: DataFrame, keep: Sequence[str], bound: Photometry = Photometry()) -> DataFrame:
     """Six rows per object with what the template estimators see: ``band``, ``state``, ``flux`` and ``weight``."""
-    states = map(photometry.fit_state, bound.mags, bound.errors)
-    cells = ", ".join(
-        f"'{band}', {state}, {flux}, {weight}"
-        for band, state, flux, weight in zip(BANDS, states, bound.fit_fluxes(), bound.fit_weights())
+    bands = zip(BANDS, bound.mags, bound.errors, bound.limits)
+    cells = ", ".join(f"'{band}', {mag}, {error}, {double(limit)}" for band, mag, error, limit in bands)
+    long = objects.selectExpr(*keep, f"stack({len(BANDS)}, {cells}) AS (band, mag, error, mag_limit)")
+    values = named(
+        state=photometry.fit_state("mag", "error"),
+        flux=photometry.fit_flux("mag", "error"),
+        weight=photometry.fit_weight("mag", "error", "mag_limit", ERROR_FLOOR, ZERO_POINT_ERROR),
     )
-    return objects.selectExpr(*keep, f"stack({len(BANDS)}, {cells}) AS (band, state, flux, weight)")
+    return long.select(*keep, "band", *values)
 
 
 def is_labelled(redshift: str = "redshift", zmin: float = 0.0, zmax: float = 3.0) -> str:

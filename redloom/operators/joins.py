@@ -19,6 +19,11 @@ HOT_KEYS = 10_000
 ENTRY_BYTES = 64
 
 
+def fits_broadcast(entries: int, entry_bytes: int) -> bool:
+    """Whether a table of that many entries of at most that size may be sent to every executor."""
+    return entries * (entry_bytes + ENTRY_BYTES) <= BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, entries: int, entry_bytes: int, how: str = "left"
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def lookup_join(
     ``entries`` and ``entry_bytes`` are upper bounds that the caller has measured. Beyond
     ``BROADCAST_BYTES`` both sides are shuffled instead, with hot keys salted.
     """
-    if entries * (entry_bytes + ENTRY_BYTES) <= BROADCAST_BYTES:
+    if fits_broadcast(entries, entry_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), how)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from redloom.functions.expressions import derive, named, quoted
+from redloom.functions.expressions import all_of, derive, named, quoted
 from redloom.session import materialize
 
 BLOCK = "_block"
@@ -65,7 +65,8 @@ def next_value(
 
 def carry_forward(rows: DataFrame, group: Sequence[str], number: str, value: str, name: str) -> DataFrame:
     """Add the last non-null ``value`` up to each row, in the order of a unique number: a backward as-of join."""
-    blocked = numbered_blocks(rows, number)
+    # The join implies this filter for one of the two branches. Stated for both, it lets them share their input.
+    blocked = numbered_blocks(rows.where(all_of(f"{quoted(key)} IS NOT NULL" for key in [*group, number])), number)
     lasts = blocked.groupBy(*group, BLOCK).agg(*named(_last=f"max_by({value}, if({value} IS NULL, NULL, {number}))"))
     carried = lasts.select(*group, BLOCK, *named(_carried=f"lag(_last) IGNORE NULLS {_over(group, [BLOCK])}"))
     within = derive(blocked, _within=f"last({value}, true) {_so_far([*group, BLOCK], [number])}")

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 
 from redloom.catalog import FILE_ROWS, POSITION, Catalog
 from redloom.functions.expressions import derive, named
-from redloom.functions.paths import file_name, fill_template, parent_prefix, without_extension
+from redloom.functions.paths import without_extension
 from redloom.operators.joins import lookup_join
 from redloom.operators.ordering import BLOCK, numbered_blocks, running_total
 from redloom.session import materialize
 
-PIECE_TEMPLATE = "{fname}-part{idx}{ext}"
-
 
 def check_row_limit(max_rows: object) -> None:
     """Refuse a limit that is not a positive whole number."""
@@ -22,17 +20,15 @@ def check_row_limit(max_rows: object) -> None:
         raise ValueError(f"The row limit must be a positive whole number, not {max_rows!r}")
 
 
-def piece_path(template: str = PIECE_TEMPLATE, extension: str = "''") -> str:
-    """The SQL expression for a piece's path: the folder of its ``source_file``, then the filled template."""
-    name = fill_template(template, fname=without_extension(file_name("source_file")), idx="piece", ext=extension)
-    return f"concat({parent_prefix('source_file')}, {name})"
-
-
 def plan_pieces(rows: DataFrame, max_rows: int) -> DataFrame:
-    """One row per ``source_file`` and ``piece``, with its name, its size and its range of ``row_no``."""
-    sizes = named(n_rows="count(*)", first_row_no="min(row_no)", last_row_no="max(row_no)")
-    pieces = _ranked_pieces(rows, max_rows).groupBy("source_file", "piece").agg(*sizes)
-    return pieces.select("source_file", "piece", *named(piece_name=piece_path()), "n_rows", "first_row_no", "last_row_no")
+    """One row per ``source_file`` and ``piece``, with its default name, its size and its range of ``row_no``."""
+    figures = named(
+        piece_name=f"concat({without_extension('source_file')}, '-part', piece)",
+        n_rows="count(*)",
+        first_row_no="min(row_no)",
+        last_row_no="max(row_no)",
+    )
+    return _ranked_pieces(rows, max_rows).groupBy("source_file", "piece").agg(*figures)
 
 
 def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
@@ -43,15 +39,16 @@ def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
     if FILE_ROWS in catalog.rows.columns:
         return derive(catalog.rows, piece=_piece(POSITION, FILE_ROWS, max_rows))
 
-    # Row numbers have gaps, so rank them alone, and note per block at which numbers its pieces begin.
-    keys = ["source_file", BLOCK]
-    begins = _ranked_pieces(catalog.rows, max_rows).groupBy(*keys, "piece").agg(*named(first_row_no="min(row_no)"))
-    cuts = materialize(begins.groupBy(*keys).agg(*named(_first_piece="min(piece)", _cuts="collect_list(first_row_no)")))
+    # Row numbers have gaps. Rank those of the long files alone, and note per block where its pieces begin.
+    keys, long_files = ["source_file", BLOCK], catalog.files.where(f"n_rows > {max_rows}")
+    ranked = _ranked_pieces(catalog.attach(catalog.rows, long_files.select("source_file"), "inner"), max_rows)
+    begins = ranked.groupBy(*keys, "piece").agg(*named(first_row_no="min(row_no)"))
+    cuts = materialize(begins.groupBy(*keys).agg(*named(_last_piece="max(piece)", _cuts="collect_list(first_row_no)")))
     entries, most_cuts = cuts.selectExpr("count(*)", "max(size(_cuts))").first()
     entry_bytes = 2 * catalog.extent.longest_name + 8 * most_cuts
     rows = lookup_join(numbered_blocks(catalog.rows, "row_no"), cuts, keys, entries=entries, entry_bytes=entry_bytes)
-    rows = derive(rows, piece="_first_piece + size(filter(_cuts, cut -> cut <= row_no)) - 1")
-    return rows.drop(BLOCK, "_first_piece", "_cuts")
+    later_cuts = "array_position(sort_array(array_append(_cuts, row_no), false), row_no) - 1"
+    return derive(rows, piece=f"coalesce(_last_piece - ({later_cuts}), 0)").drop(BLOCK, "_last_piece", "_cuts")
 
 
 def _ranked_pieces(rows: DataFrame, max_rows: int) -> DataFrame:

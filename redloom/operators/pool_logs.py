@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from redloom.functions import logs as formats
-from redloom.functions.expressions import derive, named, text
-from redloom.functions.logs import calendar_time, capture, each_match, seconds_between
+from redloom.functions.expressions import derive, derive_once, named, text
+from redloom.functions.logs import after, calendar_time, matches, seconds_between
 from redloom.operators.joins import salted_join
 from redloom.operators.ordering import (
     carry_forward,
@@ -36,17 +36,18 @@ def pool_events(logs: DataFrame, year: int) -> DataFrame:
 
     The lines carry no year. Copies of a line stay copies.
     """
-    found = logs.select(*LOG, "line_no", *named(_line=each_match("line_text", formats.POOL_EVENT)))
-    # The words are the event code, the job id, the date, the time and the message.
-    words = derive(found, _words="split(_line, ' ', 5)")
-    events = derive(
-        words,
-        task_id="bigint(split_part(_words[1], '.', 2))",
-        event_time=calendar_time(f"concat('{int(year):04d}-', replace(_words[2], '/', '-'), ' ', _words[3])"),
-        host=capture("_words[4]", formats.POOL_START, 1),
+    # After the job id in brackets come "MM/dd HH:mm:ss " and the message, in which a start has "<host:".
+    lines = derive(logs.where(matches("line_text", formats.POOL_EVENT)), _rest=after("line_text", "') '"))
+    lines = derive(lines, _message="substring(_rest, 16)", _address=after("_rest", "'<'"))
+    starts = f"startswith(_message, {text(formats.POOL_START)}) AND contains(_address, ':')"
+    finishes = f"startswith(_message, {text(formats.POOL_FINISH)})"
+    events = derive_once(
+        lines,
+        task_id="bigint(substring_index(substring_index(line_text, '.', 2), '.', -1))",
+        event_time=calendar_time(f"concat('{int(year):04d}-', left(_rest, 2), '-', substring(_rest, 4, 11))"),
+        kind=f"CASE WHEN {starts} THEN 'start' WHEN {finishes} THEN 'finish' ELSE 'other' END",
+        host=f"if({starts}, substring_index(_address, ':', 1), NULL)",
     )
-    finishes = f"startswith(_words[4], {text(formats.POOL_FINISH)})"
-    events = derive(events, kind=f"CASE WHEN host IS NOT NULL THEN 'start' WHEN {finishes} THEN 'finish' ELSE 'other' END")
     return events.where("event_time IS NOT NULL").select(*LOG, "line_no", "task_id", "event_time", "kind", "host")
 
 

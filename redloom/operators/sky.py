@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from redloom.functions.expressions import clamp, derive, double, quoted
-from redloom.functions.sky import galactic_latitude, galactic_longitude, interleave_bits
+from redloom.functions.expressions import clamp, derive, derive_once, double, quoted
+from redloom.functions.sky import galactic_longitude, interleave_bits, is_valid_position, sine_of_latitude
 
 
 def with_galactic(objects: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
-    """Add ``glon`` and ``glat``, which are null without a valid position, as is all that follows from them."""
+    """Add ``glon``, ``glat`` and ``sin_glat``. They are null without a valid position, as is all that follows."""
     ra, dec = f"double({quoted(ra)})", f"double({quoted(dec)})"
-    return derive(objects, glon=galactic_longitude(ra, dec), glat=galactic_latitude(ra, dec))
+    coordinates = {"glon": galactic_longitude(ra, dec), "sin_glat": sine_of_latitude(ra, dec)}
+    valid = {name: f"if({is_valid_position(ra, dec)}, {value}, NULL)" for name, value in coordinates.items()}
+    return derive(derive_once(objects, **valid), glat="degrees(asin(sin_glat))")
 
 
 def with_image_point(objects: DataFrame, size: int) -> DataFrame:
@@ -19,8 +21,8 @@ def with_image_point(objects: DataFrame, size: int) -> DataFrame:
     and (``ix``, ``iy``) the cell at or below it.
     """
     centre, last = double((size - 1) / 2), double(size - 1)
-    placed = derive(objects, hemisphere="CASE WHEN glat >= 0 THEN 1L WHEN glat < 0 THEN -1L END")
-    placed = derive(placed, _radius=f"{double(size / 2)} * sqrt(1 - hemisphere * sin(radians(glat)))")
+    placed = derive(objects, hemisphere="CASE WHEN sin_glat >= 0 THEN 1L WHEN sin_glat < 0 THEN -1L END")
+    placed = derive(placed, _radius=f"{double(size / 2)} * sqrt(1 - abs(sin_glat))")
     placed = derive(
         placed,
         x=f"{centre} + _radius * cos(radians(glon))",
@@ -40,23 +42,23 @@ def with_healpix(objects: DataFrame, nside: int) -> DataFrame:
     if nside < 1 or nside != 1 << bits:
         raise ValueError(f"nside must be a power of two, not {nside}")
     # _turn counts quarter turns of longitude. In the polar caps, each quarter narrows to _width towards its pole.
-    placed = derive(objects, _sine="sin(radians(glat))", _turn="glon / 90")
+    placed = derive(objects, _turn="glon / 90")
     placed = derive(
         placed,
         _quarter="least(floor(_turn), 3)",
-        _width="if(abs(_sine) > 2D / 3, sqrt(3 * (1 - abs(_sine))), NULL)",
+        _width="if(abs(sin_glat) > 2D / 3, sqrt(3 * (1 - abs(sin_glat))), NULL)",
     )
     last = nside - 1
     from_west = f"least(floor({nside} * _width * (_turn - _quarter)), {last})"
     from_east = f"least(floor({nside} * _width * (_quarter + 1 - _turn)), {last})"
     placed = derive(
         placed,
-        _up=f"CASE WHEN _width IS NULL THEN floor({nside} * (0.5D + _turn + 0.75D * _sine)) "
-        f"WHEN _sine > 0 THEN {nside} * (_quarter + 2) - 1 - {from_east} ELSE {nside} * _quarter + {from_west} END",
-        _down=f"CASE WHEN _width IS NULL THEN floor({nside} * (0.5D + _turn - 0.75D * _sine)) "
-        f"WHEN _sine > 0 THEN {nside} * _quarter + {from_west} ELSE {nside} * (_quarter + 2) - 1 - {from_east} END",
+        _up=f"CASE WHEN _width IS NULL THEN floor({nside} * (0.5D + _turn + 0.75D * sin_glat)) "
+        f"WHEN sin_glat > 0 THEN {nside} * (_quarter + 2) - 1 - {from_east} ELSE {nside} * _quarter + {from_west} END",
+        _down=f"CASE WHEN _width IS NULL THEN floor({nside} * (0.5D + _turn - 0.75D * sin_glat)) "
+        f"WHEN sin_glat > 0 THEN {nside} * _quarter + {from_west} ELSE {nside} * (_quarter + 2) - 1 - {from_east} END",
     )
     up, down = f"shiftright(_up, {bits})", f"shiftright(_down, {bits})"
     base = f"(least({up}, {down}) % 4 + 4 * (1 + bigint(sign({down} - {up}))))"
     placed = derive(placed, pixel=f"{base} * {nside * nside}L + {interleave_bits('_up', '~_down', bits)}")
-    return placed.drop("_sine", "_turn", "_quarter", "_width", "_up", "_down")
+    return placed.drop("_turn", "_quarter", "_width", "_up", "_down")

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from redloom.batches import equal_runs
-from redloom.functions import densities as pdf
+from redloom.functions.densities import interval
 from redloom.functions.expressions import derive, doubles, named, round_half_even, total
-from redloom.operators.densities import USABLE, Grids
+from redloom.operators.densities import USABLE, Grids, point_estimates
 from redloom.operators.ordering import BLOCK, range_blocks, running_total
 
 # A task hands on its sums when it holds this many, which bounds its memory for any number of groups.
@@ -93,22 +93,18 @@ def merge_by_algorithm(file_stacks: DataFrame, runs: DataFrame, grids: Grids) ->
 
 
 def summarize_stacks(stacks: DataFrame, grids: Grids, decimals: int = 2) -> DataFrame:
-    """Add the rounded ``z_mean``, ``peak`` and ``z_peak`` of each stack as scaled to unit area."""
-    measured = derive(grids.attach(stacks), _area=pdf.integral("density", "weights"))
-    figures = {
-        "z_mean": pdf.mean("density", "moments", "_area"),
-        "peak": "if(_area > 0, array_max(density) / _area, NULL)",
-        "z_peak": f"if(_area > 0, {pdf.mode('density', 'xvals')}, NULL)",
-    }
+    """Replace each stack's ``density`` by its rounded ``z_mean``, ``peak`` and ``z_peak`` as scaled to unit area."""
+    described = point_estimates(stacks.withColumnRenamed("density", "yvals"), grids)
+    figures = {"z_mean": "z_mean", "peak": "if(area > 0, peak / area, NULL)", "z_peak": "if(area > 0, z_peak, NULL)"}
     rounded = {name: round_half_even(figure, decimals) for name, figure in figures.items()}
-    return measured.select(*stacks.columns, *named(**rounded))
+    return described.select(*stacks.drop("density").columns, *named(**rounded))
 
 
-def total_on_grid(densities: DataFrame, grid: np.ndarray) -> DataFrame:
-    """Exactly one stack, with its ``xvals``, of the non-null ``yvals`` that a model gave on a grid."""
-    terms = densities.selectExpr("yvals AS density", "bigint(yvals IS NOT NULL) AS objects")
-    nothing = densities.sparkSession.sql(f"SELECT array_repeat(0D, {len(grid)}) AS density, 0L AS objects")
-    return derive(sum_arrays(terms.union(nothing), [], "density", ["objects"]), xvals=doubles(grid))
+def total_on_grid(partials: DataFrame, grid: np.ndarray) -> DataFrame:
+    """Exactly one stack, with its ``xvals``, from any number of rows of ``density`` and ``objects`` on one grid."""
+    nothing = partials.sparkSession.sql(f"SELECT array_repeat(0D, {len(grid)}) AS density, 0L AS objects")
+    together = partials.unionByName(nothing).repartition(1)
+    return derive(partial_sums(together, [], "density", ["objects"]), xvals=doubles(grid))
 
 
 def by_grid_point(stacks: DataFrame) -> DataFrame:
@@ -122,17 +118,18 @@ def mode_histograms(estimates: DataFrame, grids: Grids, by: Sequence[str]) -> Da
 
     ``objects`` counts all rows with a zmode, and ``outside`` those of them that fall in no interval.
     """
-    gridded = grids.attach(estimates.where("zmode IS NOT NULL"))
-    counts = derive(gridded, bin=pdf.interval("xvals", "zmode")).groupBy(*by, "grid_points", "bin").agg(*named(n="count(*)"))
+    binned = derive(grids.attach(estimates.where("zmode IS NOT NULL")), bin=interval("xvals", "zmode"))
+    counts = binned.groupBy(*by, "grid_points", "bin").agg(*named(n="count(*)"))
     sparse = counts.groupBy(*by, "grid_points").agg(
         *named(
             objects="sum(n)",
             outside=total("if(bin IS NULL, n, 0)"),
-            filled="map_from_entries(collect_list(if(bin IS NULL, NULL, struct(bin, n))))",
+            filled="sort_array(collect_list(if(bin IS NULL, NULL, struct(bin, n))))",
         )
     )
-    dense = "transform(sequence(0, grid_points - 2), k -> coalesce(try_element_at(filled, k), 0))"
-    return sparse.select(*by, "objects", "outside", *named(modes=dense))
+    with_gaps = "transform(filled, (f, k) -> array_append(array_repeat(0L, f.bin - nvl(get(filled, k - 1).bin, -1) - 1), f.n))"
+    after_last = "array_repeat(0L, grid_points - 2 - nvl(try_element_at(filled, -1).bin, -1))"
+    return sparse.select(*by, "objects", "outside", *named(modes=f"concat(flatten({with_gaps}), {after_last})"))
 
 
 def by_interval(histograms: DataFrame) -> DataFrame:

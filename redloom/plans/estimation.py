@@ -10,10 +10,8 @@ from redloom.estimators.libraries import LibraryEstimator
 from redloom.estimators.model_fluxes import stored_fluxes
 from redloom.estimators.registry import load_model, register
 from redloom.estimators.template_fit import TemplateEstimator, TemplateModel
-from redloom.grid import DEFAULT_GRID
 from redloom.jobs import configured, distributions, validation
 from redloom.jobs.estimate import estimate_catalog
-from redloom.operators.densities import with_mean
 from redloom.operators.features import is_labelled
 from redloom.operators.joins import spread
 from redloom.operators.preprocess import ROW_KEY
@@ -109,12 +107,12 @@ def train_and_estimate_template(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_basis_density(spark: SparkSession, folder: str) -> DataFrame:
     """The default production job: a cosine-series density for every object of the magnitude catalog."""
-    return _ensembles(spark, folder, _trained(spark, folder, "basis"))
+    return _ensembles(spark, folder, _trained(spark, folder, "basis")).select(*ROW_KEY, "objectid", "yvals", "zmode")
 
 
 def estimate_forest_density(spark: SparkSession, folder: str) -> DataFrame:
     """A random-forest density for every object of the magnitude catalog."""
-    return _ensembles(spark, folder, _trained(spark, folder, "forest"))
+    return _ensembles(spark, folder, _trained(spark, folder, "forest")).select(*ROW_KEY, "objectid", "yvals", "zmode")
 
 
 def estimate_gaussian_process(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +137,7 @@ def estimate_three_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """The best galaxy, quasar and star for every object of the magnitude catalog, and its mean galaxy redshift."""
     path = scratch_path(spark, "model")
     LibraryEstimator(table(spark, folder, "spectral_curves")).untrained().save(path)
-    model = load_model(spark, path)
-    fits = with_mean(_ensembles(spark, folder, model), model.settings.grid)
+    fits = _ensembles(spark, folder, load_model(spark, path))
     return fits.select(*ROW_KEY, "z_best", "chi_best", "zq_best", "chi_qso", "mod_star", "chi_star", "z_mean")
 
 
@@ -183,7 +180,7 @@ def train_and_estimate_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     configured.train_from_config(spark, (run / "train.yaml").uri)
     estimation = configured.estimate_from_config(spark, (run / "estimate.yaml").uri)
-    scored = with_mean(scan_parquet(spark, (run / "output").uri, estimation.schema), DEFAULT_GRID)
+    scored = scan_parquet(spark, (run / "output").uri, estimation.schema)
     return scored.selectExpr("objectid", f"if({is_labelled()}, redshift, NULL) AS redshift", "zmode", "z_mean")
 
 

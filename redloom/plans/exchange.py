@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import MAG_ERRORS, MAGS
 from redloom.catalog import Catalog
-from redloom.functions.expressions import named
+from redloom.functions.expressions import derive, named
 from redloom.functions.paths import without_extension
 from redloom.jobs.preprocess import export_hdf5
-from redloom.operators.densities import USABLE, Grids
+from redloom.operators.densities import Grids
 from redloom.plans.tables import table
 from redloom.session import scratch_path
 from redloom.sources.ensembles import read_ensembles, write_ensembles
@@ -24,10 +24,9 @@ def hdf5_catalog_exchange(spark: SparkSession, folder: str) -> DataFrame:
 
 def hdf5_ensemble_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """The usable densities, exported as standard HDF5 ensembles in one folder per run and read back."""
-    usable = Grids(table(spark, folder, "runs")).attach(table(spark, folder, "stored_pdfs")).where(USABLE)
+    stored = derive(table(spark, folder, "stored_pdfs"), source_file="concat(run_id, '/', rel_path)")
     output = scratch_path(spark, "hdf5-ensembles")
-    rows = usable.selectExpr("concat(run_id, '/', rel_path) AS source_file", "row_no", "yvals", "zmode", "xvals")
-    write_ensembles(rows, output, "hdf5")
+    write_ensembles(Catalog.from_table(stored), Grids(table(spark, folder, "runs")), output, "hdf5")
     return read_ensembles(spark, output).selectExpr(
         "bigint(substring_index(source_file, '/', 1)) AS run_id",
         "substring(source_file, instr(source_file, '/') + 1) AS rel_path",

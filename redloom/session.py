@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
+# Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
+# several times slower. With this limit, the JVM's own, Spark splits such a stage into short methods instead.
+RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+RECOMMENDED_SETTINGS = RUNTIME_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +26,14 @@ def build_session(name: str = "redloom", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """A session that was built elsewhere, with those of the ``RUNTIME_SETTINGS`` that its owner has left unset."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

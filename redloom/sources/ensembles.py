@@ -1,32 +1,31 @@
 """Ensembles: files that hold one redshift density per object, together with their grid."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.catalog import BOOKKEEPING, POSITION, Catalog
-from redloom.functions.expressions import derive
+from redloom.catalog import BOOKKEEPING, Catalog
+from redloom.functions.expressions import derive, named
 from redloom.operators.densities import Grids
 from redloom.schemas import find_column, find_field
 from redloom.sources import sink
 from redloom.sources.hdf5 import DENSITY_DATASETS
 from redloom.sources.tree import read_tree
 
-# A slice of this many 301-point densities holds 120 MB.
-ROWS_PER_ENSEMBLE = 50_000
+# An ensemble is written in slices if it has more rows than this, which is also the default size of a piece.
+ROWS_PER_ENSEMBLE = 150_000
 
 RESULT_TYPES = {"yvals": "array<double>", "gauss_mean": "double", "gauss_std": "double", "zmode": "double"}
 
 
 def write_ensembles(
-    densities: DataFrame, folder: str, file_format: str = "parquet", max_rows: int = ROWS_PER_ENSEMBLE
+    catalog: Catalog, grids: Grids, folder: str, file_format: str = "parquet", max_rows: int = ROWS_PER_ENSEMBLE
 ) -> sink.Written:
-    """Write one ensemble per ``source_file``, in ``row_no`` order. The column ``xvals`` is its grid."""
-    catalog = Catalog.from_table(densities)
-    rows = sink.mirrored(catalog.rows, catalog, max_rows, file_format)
-    rows = rows.withColumnRenamed("xvals", sink.GRID).drop("source_file", "row_no")
-    arranged = sink.arrange(rows, [POSITION], catalog.tasks(max_rows))
-    return sink.write_files(arranged, folder, sink.ENSEMBLE_ENCODERS[file_format])
+    """Write the usable ``yvals`` of every file of a catalog, with their ``zmode`` and their grid, as one ensemble."""
+    arranged = sink.mirrored(grids.usable(catalog.rows), replace(catalog, in_file_order=False), max_rows)
+    rows = arranged.selectExpr(sink.PATH, sink.PART, f"grid_text AS {sink.GRID}", "yvals", "zmode")
+    return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format], sink.slice_names(file_format))
 
 
 def write_totals(stacks: DataFrame, folder: str, path: str, file_format: str = "parquet") -> sink.Written:
@@ -34,9 +33,8 @@ def write_totals(stacks: DataFrame, folder: str, path: str, file_format: str = "
 
     ``path`` is the SQL expression for its file, without the extension.
     """
-    rows = stacks.selectExpr(
-        f"concat({path}, '.{file_format}') AS {sink.PATH}", "density AS yvals", "objects", f"xvals AS {sink.GRID}"
-    )
+    file = named(**{sink.PATH: f"concat({path}, '.{file_format}')", sink.GRID: "to_json(xvals)"})
+    rows = stacks.select(*file, *named(yvals="density"), "objects")
     return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format])
 
 

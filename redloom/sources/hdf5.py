@@ -28,11 +28,14 @@ HEADER_GROUPS = ("meta/", PROPERTY_GROUP)
 DENSITY_DATASETS = {"yvals": "data/yvals", "gauss_mean": "data/loc", "gauss_std": "data/scale"}
 
 MISSING_ID = np.iinfo(np.int64).min
-ROWS_PER_RANGE = 20_000
 
+# A task reads a file in ranges of this many rows, and hands each on in smaller batches.
+ROWS_PER_RANGE = 150_000
+ROWS_PER_BATCH = 10_000
 
-def read_header(stream: BinaryIO, group: str = "") -> tuple[int, pa.Schema, dict[str, str]]:
-    """The length of the longest dataset in a group, the group's schema, and the file's properties."""
+
+def read_header(stream: BinaryIO, group: str = "") -> dict:
+    """What a file says about itself. Its schema is that of one group, and it is as long as the longest dataset there."""
     datasets = open_datasets(stream)
     prefix = f"{group.strip('/')}/".lstrip("/")
     columns = {
@@ -49,10 +52,18 @@ def read_header(stream: BinaryIO, group: str = "") -> tuple[int, pa.Schema, dict
     }
     if GRID_DATASET in datasets:
         properties["grid"] = json.dumps(datasets[GRID_DATASET][:].ravel().tolist())
-    return max((dataset.shape[0] for dataset in columns.values()), default=0), pa.schema(_fields(columns)), properties
+    n_rows = max((dataset.shape[0] for dataset in columns.values()), default=0)
+    return {
+        "n_rows": n_rows,
+        "file_format": "hdf5",
+        "splittable": n_rows > ROWS_PER_RANGE,
+        "schema": pa.schema(_fields(columns)),
+        "properties": properties,
+        "datasets": [(path, dataset.shape[0]) for path, dataset in datasets.items()],
+    }
 
 
-def scan(files: DataFrame, schema: T.StructType, tasks: int) -> DataFrame:
+def scan(files: DataFrame, schema: T.StructType, total_rows: int) -> DataFrame:
     """Read the files of a table of ``uri``, ``_file`` and ``n_rows``, each cut into ranges of rows.
 
     The result has ``_file``, the row's ``_index`` in it, and the columns of the schema.
@@ -63,15 +74,16 @@ def scan(files: DataFrame, schema: T.StructType, tasks: int) -> DataFrame:
     arrow_schema = to_arrow_schema(result)
 
     def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.to_pylist():
-                rows = slice(part["start"], min(part["start"] + ROWS_PER_RANGE, part["n_rows"]))
-                index = np.arange(rows.start, rows.stop)
-                with Location(part["uri"]).reader() as stream:
-                    datasets = open_datasets(stream)
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with Location(part["uri"]).reader() as stream:
+                datasets, end = open_datasets(stream), min(part["start"] + ROWS_PER_RANGE, part["n_rows"])
+                for start in range(part["start"], end, ROWS_PER_BATCH):
+                    rows = slice(start, min(start + ROWS_PER_BATCH, end))
+                    place = [pa.repeat(part["_file"], rows.stop - start), np.arange(start, rows.stop)]
                     columns = [_column(datasets, field.name, field.type, rows) for field in list(arrow_schema)[2:]]
-                yield pa.record_batch([pa.repeat(part["_file"], len(index)), index, *columns], schema=arrow_schema)
+                    yield pa.record_batch(place + columns, schema=arrow_schema)
 
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_rows // ROWS_PER_RANGE)
     return ranges.repartition(tasks, "uri", "start").mapInArrow(read_ranges, result)
 
 

@@ -1,18 +1,21 @@
 """Writing rows to files whose names the rows themselves give.
 
 Outputs mirror the folder tree of their inputs, which Spark's own writers cannot do: they choose
-the file names. Here Spark shuffles and sorts the rows by file, and each task streams its files out.
+the file names. Here Spark brings the rows of each file together, and each task streams its files out.
 A file gets its name only once it is complete, and the name is the same in every attempt, so a
 lost executor or a restarted job leaves neither half-written nor duplicate rows.
 
 Besides the data, rows carry these columns, of which only the first is required:
 
 * ``_path``: the file's path within the output folder.
+* ``_part``: a number that splits the rows of one path into several files.
 * ``_keep``: false for a row that only makes sure its file exists.
 * ``_omit``: the names of the columns that this file goes without.
-* ``_grid``: the redshift grid to store with the file.
+* ``_grid``: the redshift grid to store with the file, as a JSON array.
 """
 
+import csv
+import io
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,7 +24,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.csv
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -33,10 +35,15 @@ from redloom.schemas import find_field
 from redloom.sources import hdf5
 from redloom.sources.storage import locate
 
-PATH, KEEP, OMIT, GRID = "_path", "_keep", "_omit", "_grid"
+PATH, PART, KEEP, OMIT, GRID = CONTROL = "_path", "_part", "_keep", "_omit", "_grid"
 ROW_GROUP_BYTES = 64 * 2**20
 
 Encoder = Callable[[BinaryIO, Iterable[pa.RecordBatch], Mapping[str, str]], None]
+# Gives a file's relative path from its rows' ``_path`` and ``_part``.
+Namer = Callable[[str, int], str]
+
+# The part of a file that is not split into slices.
+WHOLE = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,8 @@ def write_parquet(stream: BinaryIO, batches: Iterable[pa.RecordBatch], propertie
     pending = [next(batches)]
     schema = pending[0].schema
     texts = [field.name for field in schema if pa.types.is_string(field.type)]
-    with pq.ParquetWriter(stream, schema, use_dictionary=texts, store_schema=False) as writer:
+    scalars = [field.name for field in schema if not pa.types.is_nested(field.type)]
+    with pq.ParquetWriter(stream, schema, use_dictionary=texts, write_statistics=scalars, store_schema=False) as writer:
         for batch in batches:
             if sum(held.nbytes for held in pending) >= ROW_GROUP_BYTES:
                 writer.write_table(pa.Table.from_batches(pending))
@@ -66,36 +74,38 @@ def write_parquet(stream: BinaryIO, batches: Iterable[pa.RecordBatch], propertie
 
 def write_csv(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: Mapping[str, str]) -> None:
     """Encode CSV with a header. An array becomes one column per entry, named by its number; CSV has no properties."""
-    for number, batch in enumerate(batches):
-        columns = {}
-        for name, column in zip(batch.column_names, batch.columns):
-            if pa.types.is_list(column.type):
-                entries = column.flatten().to_numpy().reshape(len(column), -1).T
-                columns |= {str(place): values for place, values in enumerate(entries)}
-            else:
-                columns[name] = column
-        pyarrow.csv.write_csv(pa.table(columns), stream, pyarrow.csv.WriteOptions(include_header=number == 0))
+    for number, row in enumerate(row for batch in batches for row in batch.to_pylist()):
+        cells = {}
+        for name, value in row.items():
+            cells |= dict(enumerate(value)) if isinstance(value, list) else {name: value}
+        lines = io.StringIO()
+        csv.writer(lines, lineterminator="\n").writerows([cells.values()] if number else [cells, cells.values()])
+        stream.write(lines.getvalue().encode())
 
 
 TABLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.write_table}
 ENSEMBLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.write_ensemble}
 
 
-def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int, file_format: str, suffix: str = "") -> DataFrame:
-    """Send each of a catalog's rows to the relative path of its own file.
+def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int) -> DataFrame:
+    """Arrange a catalog's rows for one output per input file, to be named by ``slice_names``.
 
-    No task should write a third of a survey, so a file of more than ``max_rows`` rows becomes a
-    folder of slices under that path. ``read_tree`` reads such a folder as one file again.
+    No task should write a third of a survey, so a file of more than ``max_rows`` rows is split into slices.
+    If no file is, and the scan already gives each whole and in order, nothing is shuffled.
     """
-    path = f"concat(source_file, {text(suffix)})"
     if catalog.extent.largest_file <= max_rows:
-        return derive(rows, **{PATH: path})
+        rows = derive(rows, **{PATH: "source_file", PART: f"{WHOLE}L"})
+        return rows if catalog.in_file_order else arrange(rows, [POSITION], catalog.tasks(max_rows))
     if FILE_ROWS not in rows.columns:
         long_files = catalog.files.where(f"n_rows > {max_rows}")
         rows = catalog.attach(rows, long_files.selectExpr("source_file", f"n_rows AS {FILE_ROWS}"))
-    number = f"string({POSITION} div {max_rows})"
-    sliced = f"concat({path}, '/slice-', if({POSITION} < 0, {number}, lpad({number}, 19, '0')), '.{file_format}')"
-    return derive(rows, **{PATH: f"if({FILE_ROWS} > {max_rows}, {sliced}, {path})"})
+    part = f"if({FILE_ROWS} > {max_rows}, {POSITION} div {max_rows}, {WHOLE}L)"
+    return arrange(derive(rows, **{PATH: "source_file", PART: part}), [POSITION], catalog.tasks(max_rows))
+
+
+def slice_names(file_format: str, suffix: str = "") -> Namer:
+    """A file keeps its path; a split one is a folder of slices there, which ``read_tree`` reads as one file again."""
+    return lambda path, part: path + suffix + ("" if part == WHOLE else f"/slice-{part:08d}.{file_format}")
 
 
 def omit_absent(rows: DataFrame, catalog: Catalog, columns: Sequence[str]) -> DataFrame:
@@ -110,41 +120,49 @@ def omit_absent(rows: DataFrame, catalog: Catalog, columns: Sequence[str]) -> Da
 
 def arrange(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Bring the rows of each file together, in order. Row-by-row steps may follow before writing."""
-    together = rows.repartition(tasks, PATH) if tasks else rows.repartition(PATH)
-    return together.sortWithinPartitions(PATH, *order)
+    keys = _file_keys(rows)
+    together = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return together.sortWithinPartitions(*keys, *order)
 
 
 def write_files(
-    arranged: DataFrame, folder: str, encode: Encoder = write_parquet, properties: Mapping[str, str] | None = None
+    arranged: DataFrame,
+    folder: str,
+    encode: Encoder = write_parquet,
+    name: Namer | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> Written:
-    """Write one file per ``_path`` of arranged rows. A file of the same name is superseded; no other is touched."""
+    """Write one file per ``_path`` and ``_part``. A file of the same name is superseded; no other is touched."""
     root = locate(arranged.sparkSession, folder)
     root.make_folder()
-    arranged = arranged.drop(*BOOKKEEPING)
-    common = dict(properties or {})
+    arranged, keys, common = arranged.drop(*BOOKKEEPING), _file_keys(arranged), dict(properties or {})
 
     def write_file(path: str, batches: Iterator[pa.RecordBatch]) -> int:
         first = next(batches)
-        control = first.select([name for name in (OMIT, GRID, PATH) if name in first.column_names])[:1].to_pylist()[0]
-        dropped = {PATH, KEEP, OMIT, GRID, *(control.get(OMIT) or ())}
-        names = [name for name in first.column_names if name not in dropped]
+        control = {column: first[column][0].as_py() for column in CONTROL if column in first.column_names}
+        columns = [column for column in first.column_names if column not in {*CONTROL, *(control.get(OMIT) or ())}]
         sizes = []
 
         def content() -> Iterator[pa.RecordBatch]:
             for batch in chain([first], batches):
-                kept = batch.filter(batch[KEEP]) if KEEP in batch.column_names else batch
+                kept = batch.filter(batch[KEEP]) if KEEP in control else batch
                 sizes.append(kept.num_rows)
-                yield kept.select(names)
+                yield kept.select(columns)
 
         with root.data_file(path).writer() as stream:
-            encode(stream, content(), common | ({"grid": json.dumps(control[GRID])} if GRID in control else {}))
+            encode(stream, content(), common | ({"grid": control[GRID]} if GRID in control else {}))
         return sum(sizes)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = ((path, batch[start:end]) for batch in batches for (path,), start, end in equal_runs(batch, [PATH]))
-        sizes = [write_file(path, map(itemgetter(1), file_runs)) for path, file_runs in groupby(runs, itemgetter(0))]
+        runs = ((key, batch[start:end]) for batch in batches for key, start, end in equal_runs(batch, keys))
+        files = groupby(runs, itemgetter(0))
+        sizes = [write_file(name(*key) if name else key[0], map(itemgetter(1), file_runs)) for key, file_runs in files]
         yield pa.record_batch({"files": [len(sizes)], "n_rows": [sum(sizes)]})
 
     per_task = arranged.mapInArrow(write_partition, "files bigint, n_rows bigint")
     files, rows = per_task.agg(*named(files=total("files"), n_rows=total("n_rows"))).first()
-    return Written(files, rows, arranged.drop(PATH, KEEP, OMIT, GRID).schema)
+    return Written(files, rows, arranged.drop(*CONTROL).schema)
+
+
+def _file_keys(rows: DataFrame) -> list[str]:
+    return [PATH, PART] if PART in rows.columns else [PATH]

@@ -106,11 +106,12 @@ class Location:
     def relative_path(self, file_uri: str = "_metadata.file_path") -> str:
         """The SQL expression for a scanned file's path below this folder, spelled as it was given."""
         depth = self._parts()[2].rstrip("/").count("/")
-        encoded = rf"regexp_replace({file_uri}, r'\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/', '')"
-        path = f"url_decode(replace({encoded}, '+', '%2B'))"
+        folder = f"substring_index({file_uri}, '/', {depth} + if(contains({file_uri}, '://'), 3, 1))"
+        encoded = f"substring({file_uri}, length({folder}) + 2)"
+        decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
         for character, escape in _ESCAPES.items():
-            path = f"replace({path}, '{escape}', '{character}')"
-        return path
+            decoded = f"replace({decoded}, '{escape}', '{character}')"
+        return f"if(contains({file_uri}, '%'), {decoded}, {encoded})"
 
 
 def locate(spark: SparkSession, path: str, base: Location | None = None) -> Location:

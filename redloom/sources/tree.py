@@ -6,24 +6,23 @@ touching its rows. One scan then reads all files under their merged schema, spli
 
 import hashlib
 import json
-import math
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from redloom.catalog import BOOKKEEPING, FILE_ROWS, LAYOUT, POSITION, Catalog, Extent, Layout
 from redloom.functions.expressions import derive, named, quoted
-from redloom.operators.joins import lookup_join
+from redloom.operators.joins import fits_broadcast, lookup_join
 from redloom.operators.profiles import with_grand_total
 from redloom.schemas import find_field, merge_types
 from redloom.session import materialize
 from redloom.sources import hdf5
-from redloom.sources.hdf5_format import SIGNATURE, open_datasets
+from redloom.sources.hdf5_format import SIGNATURE
 from redloom.sources.storage import Location, locate, scan_tree
 
 # A file that is too long for one task is a folder of numbered slices under the file's own name.
@@ -31,19 +30,18 @@ SLICE = r"/slice-(-?\d+)\.(?:parquet|hdf5)\z"
 
 MAX_LAYOUTS = 10_000
 
-_HEADER = (
-    "n_rows bigint, file_format string, layout bigint, schema string, properties map<string, string>, "
-    "datasets array<struct<dataset_name: string, n_rows: bigint>>, problem string"
+_HEADER = pa.schema(
+    {
+        "n_rows": pa.int64(),
+        "file_format": pa.string(),
+        "splittable": pa.bool_(),
+        "layout": pa.int64(),
+        "schema": pa.string(),
+        "properties": pa.map_(pa.string(), pa.string()),
+        "datasets": pa.list_(pa.struct({"dataset_name": pa.string(), "n_rows": pa.int64()})),
+        "problem": pa.string(),
+    }
 )
-_HEADER_FIELDS = {
-    "n_rows": pa.int64(),
-    "file_format": pa.string(),
-    "layout": pa.int64(),
-    "schema": pa.string(),
-    "properties": pa.map_(pa.string(), pa.string()),
-    "datasets": pa.list_(pa.struct({"dataset_name": pa.string(), "n_rows": pa.int64()})),
-    "problem": pa.string(),
-}
 # How Spark's Parquet reader presents unsigned integers, by their width in bits.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
 
@@ -73,11 +71,11 @@ def read_headers(files: DataFrame, group: str = "", columns: Collection[str] | N
         seen = set()
         for batch in batches:
             headers = [_header(Location(uri), group, wanted, seen) for uri in batch["uri"].to_pylist()]
-            found = pa.RecordBatch.from_pylist(headers, pa.schema(_HEADER_FIELDS))
-            yield pa.record_batch([*batch.columns, *found.columns], names=[*batch.column_names, *_HEADER_FIELDS])
+            found = pa.RecordBatch.from_pylist(headers, _HEADER)
+            yield pa.record_batch([*batch.columns, *found.columns], names=[*batch.column_names, *_HEADER.names])
 
     spark = files.sparkSession
-    schema = T.StructType([*files.schema, *T.StructType.fromDDL(_HEADER)])
+    schema = T.StructType([*files.schema, *from_arrow_schema(_HEADER)])
     headers = files.coalesce(4 * spark.sparkContext.defaultParallelism).mapInArrow(describe, schema)
     return derive(
         headers,
@@ -118,56 +116,34 @@ def read_tree(
     that matter, and ``group`` the only HDF5 group that does. An unreadable file is an error.
     """
     root, patterns = tree_root(spark, path, patterns)
-    columns = None if columns is None else [*columns, "row_no"]
-    headers = read_headers(list_files(spark, root, patterns), group, columns).drop("datasets")
-    in_file = "OVER (PARTITION BY source_file ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    parts = materialize(
-        derive(
-            headers,
-            first_row=f"sum(n_rows) {in_file.format('CURRENT ROW')} - n_rows",
-            file_rows=f"sum(n_rows) {in_file.format('UNBOUNDED FOLLOWING')}",
-            leads=f"count(*) {in_file.format('CURRENT ROW')} = 1",
-        )
-    )
+    headers = read_headers(list_files(spark, root, patterns), group, None if columns is None else [*columns, "row_no"])
+    parts = materialize(_with_places(headers.drop("datasets")))
     kinds = _summarize(parts, path)
-    layouts = tuple(
-        Layout(kind.layout, T.StructType.fromJson(json.loads(kind.schema)), kind.n_rows, kind.example) for kind in kinds
-    )
+    layouts = tuple(Layout(k.layout, T.StructType.fromJson(json.loads(k.schema)), k.n_rows, k.example) for k in kinds)
     extent = Extent(
         n_files=sum(kind.n_files for kind in kinds),
         n_rows=sum(kind.n_rows for kind in kinds),
         largest_file=max((kind.largest_file for kind in kinds), default=0),
         longest_name=max((kind.longest_name for kind in kinds), default=0),
     )
-    filled = [layout for layout in layouts if layout.n_rows] or layouts
-    merged = reduce(merge_types, (layout.schema for layout in filled), T.StructType())
-    schema = T.StructType([field for field in merged if field.name.lower() != "source_file"])
-    file_format = kinds[0].file_format if kinds else "parquet"
+    schema, file_format = _merged_schema(layouts), kinds[0].file_format if kinds else "parquet"
 
     if file_format == "hdf5":
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(extent.n_rows / (10 * hdf5.ROWS_PER_RANGE)))
-        scanned = hdf5.scan(parts, schema, tasks)
+        scanned = hdf5.scan(parts, schema, extent.n_rows)
     else:
         scanned = scan_tree(spark.read.format("parquet").schema(schema), root, patterns)
         scanned = derive(scanned, _file="_metadata.file_path", _index="_metadata.row_index")
-    located = lookup_join(
-        scanned,
-        parts.select("_file", "source_file", *named(_first="first_row", **{FILE_ROWS: "file_rows", LAYOUT: "layout"})),
-        ["_file"],
-        entries=sum(kind.n_parts for kind in kinds),
-        entry_bytes=3 * (len(root.uri) + extent.longest_name),
-    )
-    position = "_first + _index"
-    rows = located.selectExpr(
+    size = {"entries": sum(kind.n_parts for kind in kinds), "entry_bytes": 3 * (len(root.uri) + extent.longest_name)}
+    places = parts.selectExpr("_file", "source_file", "_first_row", FILE_ROWS, f"layout AS {LAYOUT}")
+    rows = derive(lookup_join(scanned, places, ["_file"], **size), **{POSITION: "_first_row + _index"}).selectExpr(
         "source_file",
-        f"coalesce(row_no, {position}) AS row_no" if find_field(schema, "row_no") else f"{position} AS row_no",
+        f"coalesce({'row_no' if find_field(schema, 'row_no') else 'NULL'}, {POSITION}) AS row_no",
         *(quoted(name) for name in schema.names if name.lower() != "row_no"),
-        f"{position} AS {POSITION}",
-        FILE_ROWS,
-        LAYOUT,
+        *BOOKKEEPING,
     )
-    files = parts.where("leads").selectExpr("source_file", "file_rows AS n_rows", "properties")
-    return Catalog(rows, files, layouts, extent, file_format)
+    files = parts.where("is_first").selectExpr("source_file", f"{FILE_ROWS} AS n_rows", "properties")
+    in_file_order = fits_broadcast(**size) and not any(kind.splittable for kind in kinds)
+    return Catalog(rows, files, layouts, extent, file_format, in_file_order)
 
 
 def read_group(spark: SparkSession, path: str, group: str = "", patterns: Sequence[str] = ()) -> DataFrame:
@@ -184,12 +160,30 @@ def scan_parquet(spark: SparkSession, folder: str, schema: T.StructType, path_co
     return derive(rows, **{path_column: root.relative_path()}) if path_column else rows
 
 
-def _summarize(parts: DataFrame, path: str) -> list:
-    """One row per distinct schema of a tree, the most common first."""
+def _with_places(headers: DataFrame) -> DataFrame:
+    """Add where each physical file lies within its ``source_file``, which matters for slices."""
+    so_far = "OVER (PARTITION BY source_file ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    return derive(
+        headers,
+        is_first=f"count(*) {so_far} = 1",
+        _first_row=f"sum(n_rows) {so_far} - n_rows",
+        **{FILE_ROWS: "sum(n_rows) OVER (PARTITION BY source_file)"},
+    )
+
+
+def _merged_schema(layouts: Sequence[Layout]) -> T.StructType:
+    filled = [layout for layout in layouts if layout.n_rows] or layouts
+    merged = reduce(merge_types, (layout.schema for layout in filled), T.StructType())
+    return T.StructType([field for field in merged if field.name.lower() != "source_file"])
+
+
+def _summarize(parts: DataFrame, path: str) -> list[Row]:
+    """One row per distinct schema of a tree, the fullest first."""
     kinds = parts.groupBy("file_format", "layout").agg(
         *named(
-            **Extent.aggregates() | {"n_files": "count_if(leads)", "largest_file": "max(file_rows)"},
+            **Extent.aggregates() | {"n_files": "count_if(is_first)", "largest_file": f"max({FILE_ROWS})"},
             n_parts="count(*)",
+            splittable="bool_or(splittable OR slice IS NOT NULL)",
             schema="max(schema)",
             example="coalesce(min(if(n_rows > 0, source_file, NULL)), min(source_file))",
             problem="min(concat(rel_path, ': ', problem))",
@@ -209,30 +203,31 @@ def _summarize(parts: DataFrame, path: str) -> list:
 def _header(file: Location, group: str, wanted: set[str] | None, seen: set[int]) -> dict:
     try:
         with file.reader() as stream:
-            if stream.read(len(SIGNATURE)) == SIGNATURE:
-                file_format, (n_rows, fields, properties) = "hdf5", hdf5.read_header(stream, group)
-                lengths = {name: dataset.shape[0] for name, dataset in open_datasets(stream).items()}
-            else:
-                footer = pq.read_metadata(stream)
-                file_format, n_rows, fields = "parquet", footer.num_rows, footer.schema.to_arrow_schema()
-                properties = json.loads((footer.metadata or {}).get(b"redloom", "{}"))
-                lengths = {hdf5.DENSITY_DATASETS.get(name, name): n_rows for name in fields.names}
-        schema = _spark_type(pa.struct([f for f in fields if wanted is None or f.name.lower() in wanted])).json()
+            is_hdf5 = stream.read(len(SIGNATURE)) == SIGNATURE
+            header = hdf5.read_header(stream, group) if is_hdf5 else _read_footer(stream)
+        fields = [field for field in header["schema"] if wanted is None or field.name.lower() in wanted]
+        schema = _spark_type(pa.struct(fields)).json()
     except (OSError, TypeError, ValueError) as error:
         return {"problem": str(error)}
     layout = int.from_bytes(hashlib.blake2b(schema.encode(), digest_size=7).digest())
-    header = {
-        "n_rows": n_rows,
-        "file_format": file_format,
-        "layout": layout,
-        "schema": None if layout in seen else schema,
-        "properties": properties,
-        "datasets": [{"dataset_name": name, "n_rows": length} for name, length in lengths.items()],
-    }
+    header |= {"layout": layout, "schema": None if layout in seen else schema}
     seen.add(layout)
     return header
 
 
+def _read_footer(stream: pa.NativeFile) -> dict:
+    footer = pq.read_metadata(stream)
+    schema = footer.schema.to_arrow_schema()
+    return {
+        "n_rows": footer.num_rows,
+        "file_format": "parquet",
+        "splittable": footer.num_row_groups > 1,
+        "schema": schema,
+        "properties": json.loads((footer.metadata or {}).get(b"redloom", "{}")),
+        "datasets": [(hdf5.DENSITY_DATASETS.get(name, name), footer.num_rows) for name in schema.names],
+    }
+
+
 def _spark_type(kind: pa.DataType) -> T.DataType:
     if pa.types.is_struct(kind):
         return T.StructType([T.StructField(field.name, _spark_type(field.type)) for field in kind])
