@@ -98,7 +98,7 @@ class LibraryModel(RedshiftModel):
         "zq_best double, chi_qso double, mod_star bigint, chi_star double"
     )
     point_estimate = "z_best"
-    chunk_rows = 48
+    chunk_rows = 96
 
     @property
     def offsets(self) -> np.ndarray:

@@ -97,7 +97,9 @@ def training_set(rows: DataFrame, **columns: str | Sequence[str]) -> Iterator[Tr
         matrix = np.frombuffer(b"".join(row.content for row in packed)).reshape(-1, width + 1)
         yield {"number": number} | {name: matrix[:, place].copy() for name, place in places.items()}
 
-    training = TrainingSet(arranged.mapInArrow(pack, "content binary").rdd.mapPartitionsWithIndex(unpack), n_rows)
+    nothing = rows.sparkSession.sparkContext.parallelize([], 1)
+    packed = arranged.mapInArrow(pack, "content binary").rdd if n_rows else nothing
+    training = TrainingSet(packed.mapPartitionsWithIndex(unpack), n_rows)
     try:
         yield training
     finally:

@@ -15,3 +15,13 @@ def without_extension(path: str) -> str:
     """The path up to the last dot of its last segment, if that has one."""
     stem = f"left({path}, length({path}) - length(substring_index({path}, '.', -1)) - 1)"
     return f"if(contains({file_name(path)}, '.'), {stem}, {path})"
+
+
+def top_folder(path: str) -> str:
+    """The first segment of a path."""
+    return f"substring_index({path}, '/', 1)"
+
+
+def below_top(path: str) -> str:
+    """The path within its ``top_folder``."""
+    return f"substring({path}, instr({path}, '/') + 1)"

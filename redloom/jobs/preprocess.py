@@ -59,8 +59,8 @@ def preprocess_folder(
     patterns: Sequence[str] = (),
 ) -> sink.Written:
     """Preprocess a file, or the files of a tree, into pieces that mirror the input's folders."""
-    columns = [*options.optional_columns, *options.mag_columns, *options.flux_columns]
-    return write_pieces(read_tree(spark, input_path, patterns, columns=columns), output_folder, options, dust)
+    catalog = read_tree(spark, input_path, patterns, columns=options.input_columns)
+    return write_pieces(catalog, output_folder, options, dust)
 
 
 def write_pieces(

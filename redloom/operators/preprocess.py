@@ -55,6 +55,11 @@ class PhotometryOptions:
         """The columns that are kept if the input has them."""
         return [OBJECT_ID, self.ra, self.dec, PRIMARY_FLAG]
 
+    @property
+    def input_columns(self) -> list[str]:
+        """All columns of the input that can matter."""
+        return self.optional_columns + self.mag_columns + self.flux_columns
+
     def uses_flux(self, schema: StructType, source: str = "the input") -> bool:
         """Whether input of this schema is converted from fluxes. Refuses input that cannot be processed."""
         if self.dust_map and not has_columns(schema, [self.ra, self.dec]):

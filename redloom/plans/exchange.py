@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redloom.bands import MAG_ERRORS, MAGS
 from redloom.catalog import Catalog
 from redloom.functions.expressions import derive, named
-from redloom.functions.paths import without_extension
+from redloom.functions.paths import below_top, top_folder, without_extension
 from redloom.jobs.preprocess import export_hdf5
 from redloom.operators.densities import Grids
 from redloom.plans.tables import table
@@ -28,8 +28,8 @@ def hdf5_ensemble_exchange(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_path(spark, "hdf5-ensembles")
     write_ensembles(Catalog.from_table(stored), Grids(table(spark, folder, "runs")), output, "hdf5")
     return read_ensembles(spark, output).selectExpr(
-        "bigint(substring_index(source_file, '/', 1)) AS run_id",
-        "substring(source_file, instr(source_file, '/') + 1) AS rel_path",
+        f"bigint({top_folder('source_file')}) AS run_id",
+        f"{below_top('source_file')} AS rel_path",
         "row_no AS row_index",
         "yvals",
         "zmode",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.functions.expressions import derive, named
+from redloom.functions.paths import below_top, top_folder
 from redloom.session import materialize
 from redloom.sources.storage import scan_tree
 from redloom.sources.tree import tree_root
@@ -42,9 +43,5 @@ def read_logs(spark: SparkSession, path: str, patterns: Sequence[str] = (), run_
     lines = read_lines(spark, path, patterns)
     if run_id is not None:
         return lines.selectExpr(f"bigint({int(run_id)}) AS run_id", "*")
-    return lines.selectExpr(
-        "bigint(substring_index(log_file, '/', 1)) AS run_id",
-        "substring(log_file, instr(log_file, '/') + 1) AS log_file",
-        "line_no",
-        "line_text",
-    )
+    log = named(run_id=f"bigint({top_folder('log_file')})", log_file=below_top("log_file"))
+    return lines.select(*log, "line_no", "line_text")

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from redloom.catalog import BOOKKEEPING, FILE_ROWS, LAYOUT, POSITION, Catalog, Extent, Layout
 from redloom.functions.expressions import derive, named, quoted
+from redloom.functions.paths import below_top, top_folder
 from redloom.operators.joins import fits_broadcast, lookup_join
 from redloom.operators.profiles import with_grand_total
 from redloom.schemas import find_field, merge_types
@@ -102,6 +103,18 @@ def count_file_rows(spark: SparkSession, path: str, patterns: Sequence[str] = ()
     return with_grand_total(files, "n_rows", "total_rows")
 
 
+def list_run(spark: SparkSession, run_folder: str, run_id: int = 0) -> DataFrame:
+    """The files in the subfolders ``input`` and ``output`` of a run, as the listing that the run operators take."""
+    headers = read_headers(list_files(spark, locate(spark, run_folder), ["{input,output}"]), columns=())
+    stored = materialize(headers.select("source_file", "size_bytes", "modified_at", "datasets"))
+    lengths = stored.selectExpr("source_file", "inline(datasets)").groupBy("source_file", "dataset_name")
+    datasets = lengths.agg(*named(n_rows="sum(n_rows)")).groupBy("source_file")
+    datasets = datasets.agg(*named(datasets="collect_list(struct(dataset_name, n_rows))"))
+    files = stored.groupBy("source_file").agg(*named(size_bytes="sum(size_bytes)", modified_at="max(modified_at)"))
+    place = named(run_id=f"bigint({int(run_id)})", folder=top_folder("source_file"), rel_path=below_top("source_file"))
+    return files.join(datasets, "source_file", "left").select(*place, "size_bytes", "modified_at", "datasets")
+
+
 def read_tree(
     spark: SparkSession,
     path: str,

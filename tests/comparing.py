@@ -28,7 +28,9 @@ def assert_same_rows(actual, expected: pa.Table, rel=1e-9, absolute=1e-10):
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         for name in got:
-            assert _close(got[name], wanted[name], rel, absolute), f"{name} should be {wanted[name]} in the row {got}"
+            if not _close(got[name], wanted[name], rel, absolute):
+                scalars = {key: value for key, value in got.items() if not isinstance(value, list)}
+                raise AssertionError(f"In the row {scalars}, {name} should be {wanted[name]}, not {got[name]}")
 
 
 def _sorted_rows(table):

@@ -71,3 +71,9 @@ def as_if_huge(session_settings, monkeypatch):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         }
     )
+
+
+@pytest.fixture(params=["small_tables", "odd_tables"])
+def any_tables(request):
+    """The ordinary small tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
