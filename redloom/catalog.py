@@ -1,6 +1,7 @@
 """A dataset of many files, seen as one table."""
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from redloom.functions.expressions import derive, named, total
 from redloom.operators.joins import lookup_join
+from redloom.schemas import find_field
 from redloom.session import materialize
 
 POSITION = "_position"
@@ -26,6 +28,18 @@ class Layout:
     example: str
 
 
+def in_layouts(layouts: Sequence[Layout], test: Callable[[Layout], object]) -> str:
+    """The SQL condition for the rows from files whose layout passes a test. Layouts without rows are not tested."""
+    filled = [layout for layout in layouts if layout.n_rows]
+    keys = [str(layout.key) for layout in filled if test(layout)]
+    return f"({LAYOUT} IN ({', '.join(keys)}))" if 0 < len(keys) < len(filled) else str(bool(keys))
+
+
+def lacks_column(layouts: Sequence[Layout], name: str) -> str:
+    """The SQL condition for the rows from files without the named column."""
+    return in_layouts(layouts, lambda layout: not find_field(layout.schema, name))
+
+
 @dataclass(frozen=True)
 class Extent:
     """The measured size of a set of files, from which jobs decide how to join and how many tasks to use."""

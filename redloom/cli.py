@@ -83,8 +83,11 @@ def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _distribution(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from raw catalogs straight to the redshift distribution of their clean objects."""
     options = _options(PhotometryOptions, args)
-    raw = read_tree(spark, args.input, args.pattern, columns=options.input_columns).rows
-    return distributions.raw_distribution(raw, _dust(spark, args), load_model(spark, args.model), args.output, options)
+    catalog = read_tree(spark, args.input, args.pattern, columns=options.input_columns)
+    if len({frozenset(map(str.lower, layout.schema.names)) for layout in catalog.layouts if layout.n_rows}) > 1:
+        raise ValueError(f"The files of {args.input} differ in their columns; preprocess, clean and estimate them")
+    model = load_model(spark, args.model)
+    return distributions.raw_distribution(catalog.rows, _dust(spark, args), model, args.output, options)
 
 
 def _check_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -8,6 +8,7 @@ Training raises a lower bound on the marginal likelihood. Each iteration is one
 the normal equations for the weights and the gradient for everything else.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,8 +32,10 @@ WEIGHTINGS = ("normal", "normalized", "balanced")
 # Standardized features are held within this many deviations, so that no broken value can steer the trend.
 FEATURE_REACH = 8.0
 LOG_PRECISION_RANGE = (-5.0, 14.0)
-# The precisions of the Gaussian priors on the weights of the mean and of the noise, and on changes of a metric.
-PRIOR_PRECISION = {"mean": 1.0, "noise": 0.5, "metrics": 10.0, "centres": 0.1}
+# The precisions of the Gaussian priors on the weights of the mean and of the noise, and on moves of a basis.
+PRIOR_PRECISION = {"mean": 40.0, "noise": 1.0, "metrics": 10.0, "centres": 0.1}
+# The share of a normal distribution within one standard deviation, and the least rows to calibrate that on.
+ONE_SIGMA, CALIBRATION_ROWS = 0.6827, 30
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,10 @@ class GaussianSettings(Settings):
     # Training stops after max_iter iterations, or after max_attempt without a gain on the validation rows.
     max_iter: int = 200
     max_attempt: int = 100
-    learning_rate: float = 0.03
+    # The first step size; it falls evenly to 0 at max_iter.
+    learning_rate: float = 0.08
     # The share of labels that is expected to be plainly wrong. Training gives such rows little weight.
-    outlier_share: float = 0.01
+    outlier_share: float = 0.02
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -85,15 +89,10 @@ class GaussianModel(RedshiftModel):
 
     def scorer(self) -> Scorer:
         state, zmin, zmax = self.state, self.settings.zmin, self.settings.zmax
-        exponents = _exponents(state)
 
         def score(features: np.ndarray) -> dict[str, np.ndarray]:
-            inputs = _standardized(features, state)
-            bases = _bases(_products(inputs), exponents)
-            design = _design(bases, inputs, len(state["weights"]))
-            mean = design @ state["weights"]
-            variance = ((design @ state["covariance"]) * design).sum(axis=1) + np.exp(-_log_precision(bases, state))
-            return {"gauss_mean": mean, "gauss_std": np.sqrt(variance), "zmode": np.clip(mean, zmin, zmax)}
+            mean, width = _predict(_standardized(features, state), state)
+            return {"gauss_mean": mean, "gauss_std": state["width_scale"] * width, "zmode": np.clip(mean, zmin, zmax)}
 
         return score
 
@@ -113,11 +112,13 @@ class GaussianEstimator(RedshiftEstimator):
             training.extend(
                 lambda block: {
                     "inputs": _standardized(block["features"], scaling),
+                    "copies": block["weight"],
                     "weight": block["weight"] * cost(block["redshift"]),
                 }
             )
             start = _starting_point(_standardized(_seed_rows(labelled, features, settings), scaling), settings)
-            return GaussianModel(settings, scaling | _optimize(training, start, settings))
+            fitted = _optimize(training, start, settings)
+            return GaussianModel(settings, scaling | fitted | {"width_scale": _width_scale(training, fitted)})
 
 
 def _standardized(features: np.ndarray, scaling: Parameters) -> np.ndarray:
@@ -157,13 +158,33 @@ def _log_precision(bases: np.ndarray, parameters: Parameters) -> np.ndarray:
     return np.clip(bases @ parameters["noise"] + parameters["noise_level"], *LOG_PRECISION_RANGE)
 
 
+def _predict(inputs: np.ndarray, parameters: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    bases = _bases(_products(inputs), _exponents(parameters))
+    design = _design(bases, inputs, len(parameters["weights"]))
+    model_variance = np.einsum("ij,ij->i", design @ parameters["covariance"], design)
+    return design @ parameters["weights"], np.sqrt(model_variance + np.exp(-_log_precision(bases, parameters)))
+
+
+def _width_scale(training: TrainingSet, parameters: Parameters) -> np.ndarray:
+    """The factor on all widths with which as many validation rows lie within one of them as should."""
+    factors = np.geomspace(0.1, 10, 461)
+
+    def count(block: Block) -> list[np.ndarray]:
+        mean, width = _predict(block["inputs"], parameters)
+        needed = np.searchsorted(factors[:-1], np.abs(block["redshift"] - mean) / width)
+        return [np.bincount(needed, block["copies"] * (1 - block["trains"]), len(factors))]
+
+    covered = np.cumsum(training.total(count)[0])
+    return factors[np.searchsorted(covered, ONE_SIGMA * covered[-1])] if covered[-1] >= CALIBRATION_ROWS else np.ones(())
+
+
 def _scaling(training: TrainingSet, decorrelate: bool) -> Parameters:
     mean, covariance = feature_moments(training)
     variances, axes = np.linalg.eigh(covariance) if decorrelate else (np.diag(covariance), np.eye(len(mean)))
     return {"shift": mean, "rotation": axes / np.sqrt(np.maximum(variances, 1e-6))}
 
 
-def _cost_function(training: TrainingSet, settings: GaussianSettings):
+def _cost_function(training: TrainingSet, settings: GaussianSettings) -> Callable[[np.ndarray], np.ndarray]:
     """The function that says how much a training row of a given redshift counts."""
     if settings.csl_method == "normal":
         return np.ones_like
@@ -269,11 +290,11 @@ def _optimize(training: TrainingSet, start: Parameters, settings: GaussianSettin
         gradients = _shape_gradients(present, by_product, settings.gpz_method) | {"noise_level": by_level}
         if settings.hetero_noise:
             gradients["noise"] = by_noise
-        present = dict(solved)
+        present, step = dict(solved), settings.learning_rate * (1 - iteration / settings.max_iter)
         for name, gradient in gradients.items():
             gradient = gradient - PRIOR_PRECISION.get(name, 0.0) * (present[name] - start[name])
             drift[name] = 0.9 * drift.get(name, 0.0) + 0.1 * gradient
             spread[name] = 0.99 * spread.get(name, 0.0) + 0.01 * gradient**2
             direction = drift[name] / (1 - 0.9**iteration) / (np.sqrt(spread[name] / (1 - 0.99**iteration)) + 1e-8)
-            present[name] = present[name] + settings.learning_rate * direction
+            present[name] = present[name] + step * direction
     return best

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.catalog import BOOKKEEPING, LAYOUT, POSITION, Catalog
-from redloom.functions.expressions import derive
+from redloom.functions.expressions import derive, named
 from redloom.functions.paths import without_extension
 from redloom.operators.cleaning import Cuts, flag_clean
 from redloom.operators.pieces import assign_pieces, check_row_limit
@@ -75,15 +75,15 @@ def write_pieces(
     column ``photometry`` records which. Files are cut before any row is filtered out.
     At most one shuffle carries the narrow rows to the task that writes their piece.
     """
-    from_flux = _flux_condition(catalog, options)
+    _warn_of_absent(catalog, [options.ra, options.dec, PRIMARY_FLAG])
     piece = {sink.PATH: without_extension("source_file"), sink.PART: "piece"}
     rows = derive(assign_pieces(catalog, options.max_rows), **piece)
-    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, POSITION, LAYOUT], from_flux)
+    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, POSITION, LAYOUT], catalog.layouts)
     shared_names = (catalog.in_file_order or len(catalog.layouts) > 1) and _have_shared_stem(catalog.files)
     if not catalog.in_file_order or options.dust_map or shared_names:
         rows = sink.arrange(rows, [POSITION], catalog.tasks(ROWS_PER_FILE))
     if options.output_format == "parquet":
-        rows = derive(rows, photometry=f"if({from_flux}, 'flux', 'magnitude')")
+        rows = derive(rows, photometry=f"if({options.flux_rows(catalog.layouts)}, 'flux', 'magnitude')")
     else:
         rows = rows.drop("source_file")
     if not shared_names:
@@ -140,15 +140,8 @@ def _have_shared_stem(files: DataFrame) -> bool:
     return not files.groupBy(*named(stem=without_extension("source_file"))).count().where("`count` > 1").isEmpty()
 
 
-def _flux_condition(catalog: Catalog, options: PreprocessOptions) -> str:
-    """Check every schema that holds rows, and give the condition for the rows that are converted from fluxes."""
-    uses_flux = {}
+def _warn_of_absent(catalog: Catalog, columns: Sequence[str]) -> None:
     for layout in catalog.layouts:
-        if layout.n_rows:
-            uses_flux[layout.key] = options.uses_flux(layout.schema, layout.example)
-            for name in (options.ra, options.dec, PRIMARY_FLAG):
-                if not find_field(layout.schema, name):
-                    log.warning("Going on without the column %s, which is absent from %s", name, layout.example)
-    if len(set(uses_flux.values())) < 2:
-        return str(any(uses_flux.values()))
-    return f"{LAYOUT} IN ({', '.join(str(key) for key, flux in uses_flux.items() if flux)})"
+        for name in columns:
+            if layout.n_rows and not find_field(layout.schema, name):
+                log.warning("Going on without the column %s, which is absent from %s", name, layout.example)

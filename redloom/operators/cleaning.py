@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from redloom.bands import MAG_TEMPLATE, REFERENCE_BAND, per_band
-from redloom.catalog import BOOKKEEPING, LAYOUT, Catalog
+from redloom.catalog import BOOKKEEPING, Catalog, lacks_column
 from redloom.functions.expressions import all_of, derive, derive_once, double, is_finite, named, quoted
 from redloom.operators.preprocess import OBJECT_ID, PRIMARY_FLAG, PhotometryOptions, preprocess
 from redloom.schemas import find_field, require_columns
@@ -71,11 +71,7 @@ def flag_clean(catalog: Catalog, flag: str, cuts: Cuts = Cuts()) -> DataFrame:
         if layout.n_rows:
             require_columns(layout.schema, per_band(cuts.mag_template), source=layout.example)
     schema = rows.drop(*BOOKKEEPING).schema
-    excused = {}
-    for name in schema.names:
-        without = [str(layout.key) for layout in catalog.layouts if not find_field(layout.schema, name)]
-        if without:
-            excused[name] = f"{LAYOUT} IN ({', '.join(without)})"
+    excused = {name: lacks_column(catalog.layouts, name) for name in schema.names}
     if ids := find_field(schema, OBJECT_ID):
         counts = rows.groupBy("source_file").agg(*named(_ids=f"count({quoted(ids.name)})"))
         rows = catalog.attach(rows, counts.where("_ids = 0"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from redloom import bands
+from redloom.catalog import Layout, in_layouts, lacks_column
 from redloom.functions.expressions import derive, finite, named, quoted, round_half_even
 from redloom.functions.photometry import flux_error_to_mag_error, flux_to_mag
 from redloom.operators.dust import deredden, reddening_lookup
@@ -60,8 +61,11 @@ class PhotometryOptions:
         """All columns of the input that can matter."""
         return self.optional_columns + self.mag_columns + self.flux_columns
 
-    def uses_flux(self, schema: StructType, source: str = "the input") -> bool:
-        """Whether input of this schema is converted from fluxes. Refuses input that cannot be processed."""
+    def flux_rows(self, layouts: Sequence[Layout]) -> str:
+        """The SQL condition for the rows that are converted from fluxes. Refuses files that cannot be processed."""
+        return in_layouts(layouts, lambda layout: self._uses_flux(layout.schema, layout.example))
+
+    def _uses_flux(self, schema: StructType, source: str) -> bool:
         if self.dust_map and not has_columns(schema, [self.ra, self.dec]):
             raise ValueError(f"Cannot deredden {source} without the coordinates {self.ra} and {self.dec}")
         if has_columns(schema, self.mag_columns) and not self.force_flux:
@@ -78,18 +82,18 @@ def preprocess(
     options: PhotometryOptions = PhotometryOptions(),
     dust: DataFrame | None = None,
     keep: Sequence[str] = ROW_KEY,
-    from_flux: str | None = None,
+    layouts: Sequence[Layout] | None = None,
 ) -> DataFrame:
     """Select or compute magnitudes and errors, then filter, deredden and round them as the options say.
 
     Values that are not finite become null. The result has those of ``keep`` and of the optional
     columns that exist, and the twelve magnitude columns. No row is shuffled, and it works on streams.
-    For rows from files of different schemas, ``from_flux`` is the SQL condition for those to convert.
+    For the rows of a catalog, its ``layouts`` let each file's own columns decide how that file is treated.
     """
-    if from_flux is None:
-        from_flux = str(options.uses_flux(raw.schema))
+    layouts = [Layout(0, raw.schema, 1, "the input")] if layouts is None else layouts
+    from_flux = options.flux_rows(layouts)
     if options.primary_only and find_field(raw.schema, PRIMARY_FLAG):
-        raw = raw.where(PRIMARY_FLAG)
+        raw = raw.where(f"{PRIMARY_FLAG} OR {lacks_column(layouts, PRIMARY_FLAG)}")
 
     def column(name: str) -> str:
         return quoted(name) if find_field(raw.schema, name) else "double(NULL)"

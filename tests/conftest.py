@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Times have no zone, so no result may depend on this one or on its change of clocks.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # A task may fail once, as it may on a cluster.
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

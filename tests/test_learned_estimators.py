@@ -276,9 +276,9 @@ def test_gaussian_process_gradients_match_finite_differences():
 
 
 @pytest.mark.parametrize("method, weighting", [("GL", "balanced"), ("VD", "normalized")])
-def test_simpler_gaussian_processes_keep_their_shape(spark, small_tables, method, weighting):
+def test_simpler_gaussian_processes_keep_their_shape(spark, medium_tables, method, weighting):
     settings = {"gpz_method": method, "csl_method": weighting, "hetero_noise": False, "learn_jointly": False}
-    state = GaussianEstimator(**BRIEF["gaussian"], **settings).fit(table(spark, small_tables, "spec_objects")).state
+    state = GaussianEstimator(max_iter=20, **settings).fit(table(spark, medium_tables, "spec_objects")).state
     diagonals = np.diagonal(state["metrics"], axis1=1, axis2=2)
     assert np.array_equal(state["metrics"], diagonals[:, :, None] * np.eye(12))
     assert (np.ptp(diagonals) < 1e-12) == (method == "GL")
