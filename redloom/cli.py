@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redloom.estimators.registry import load_model
 from redloom.jobs import configured, distributions, preprocess, reports
-from redloom.operators import batch_logs, pool_logs, runs
+from redloom.operators import batch_logs, runs
 from redloom.operators.cleaning import Cuts
+from redloom.operators.pool_logs import PoolHistory, log_spans
 from redloom.operators.preprocess import PhotometryOptions
 from redloom.session import build_session, scratch_path
 from redloom.sources.text_logs import read_logs
@@ -106,8 +107,8 @@ def _batch_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _pool_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse the event logs of a pool scheduler."""
     logs = read_logs(spark, args.input, args.pattern, run_id=0)
-    events, paired = reports.checked_pool_events(logs, args.year, scratch_path(spark, "report"))
-    return POOL_ANALYSES[args.analysis](events, paired).drop("run_id")
+    history = reports.checked_pool_history(logs, args.year, scratch_path(spark, "report"))
+    return POOL_ANALYSES[args.analysis](history).drop("run_id")
 
 
 BATCH_ANALYSES = {
@@ -120,12 +121,12 @@ BATCH_ANALYSES = {
     "error-lines": lambda logs, _: batch_logs.distinct_lines(logs).orderBy("sort_no"),
 }
 POOL_ANALYSES = {
-    "tasks": lambda _, paired: pool_logs.task_intervals(paired),
-    "hosts": lambda _, paired: pool_logs.rank_hosts(pool_logs.task_intervals(paired)).orderBy("log_file", "host_rank"),
-    "span": lambda events, _: pool_logs.log_spans(events),
-    "peaks": lambda _, paired: pool_logs.host_and_log_peaks(paired),
-    "allocation": pool_logs.host_allocation,
-    "idle": pool_logs.idle_timeline,
+    "tasks": PoolHistory.task_intervals,
+    "hosts": lambda history: history.ranked_hosts().orderBy("log_file", "host_rank"),
+    "span": lambda history: log_spans(history.events),
+    "peaks": PoolHistory.peaks,
+    "allocation": PoolHistory.host_allocation,
+    "idle": PoolHistory.idle_timeline,
 }
 
 

@@ -38,12 +38,11 @@ def execution_times(logs: DataFrame, report_folder: str) -> DataFrame:
     return with_grand_total(spans.drop("finished"), "duration_us", "total_us")
 
 
-def checked_pool_events(logs: DataFrame, year: int, report_folder: str) -> tuple[DataFrame, DataFrame]:
-    """The events of pool logs and their pairing, for the load analyses. The logs these will leave out are reported."""
-    events = pool_logs.pool_events(logs, year)
-    paired = materialize(pool_logs.pair_events(events))
-    report(pool_logs.unbalanced_logs(paired), f"{report_folder}/unbalanced_logs", "logs that are not balanced")
-    return events, paired
+def checked_pool_history(logs: DataFrame, year: int, report_folder: str) -> pool_logs.PoolHistory:
+    """The history of pool logs, ready for the load analyses. The logs that these will leave out are reported."""
+    history = pool_logs.PoolHistory.parse(logs, year).stored()
+    report(history.unbalanced_logs(), f"{report_folder}/unbalanced_logs", "logs that are not balanced")
+    return history
 
 
 def record_batch_statistics(run_table: KeyedTable, logs: DataFrame, listing: DataFrame) -> DataFrame:

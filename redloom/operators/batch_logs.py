@@ -10,7 +10,8 @@ from redloom.functions import logs as formats
 from redloom.functions.expressions import derive, derive_once, named
 from redloom.functions.logs import after, calendar_time, capture, matches, microseconds_between
 from redloom.operators.joins import salted_join
-from redloom.operators.ordering import carry_forward, highest_total, range_blocks, running_total
+from redloom.operators.ordering import Ordered, highest_total, spans_blocks
+from redloom.session import materialize
 
 LOG = ["run_id", "log_file"]
 TASK = [*LOG, "task_id"]
@@ -50,9 +51,11 @@ def task_finishes(logs: DataFrame) -> DataFrame:
 
     ``started_at`` and ``duration_us`` are null for a finish without such a start.
     """
-    paired = carry_forward(task_events(logs), TASK, "line_no", "if(kind = 'start', event_time, NULL)", "started_at")
+    tasks = Ordered.by_number(task_events(logs), TASK, "line_no", split=spans_blocks(logs, "line_no"))
+    paired = tasks.carry_forward("if(kind = 'start', event_time, NULL)", "started_at").rows
     finishes = paired.where("kind = 'finish'").withColumnRenamed("event_time", "finished_at")
-    return finishes.select(*LOG, "line_no", "task_id", "rel_path", "started_at", "finished_at", *named(duration_us=DURATION))
+    times = ["started_at", "finished_at", *named(duration_us=DURATION)]
+    return finishes.select(*LOG, "line_no", "task_id", "rel_path", *times)
 
 
 def successful_tasks(logs: DataFrame) -> DataFrame:
@@ -62,8 +65,9 @@ def successful_tasks(logs: DataFrame) -> DataFrame:
     return intervals.groupBy(*TASK).agg(*named(first=first)).select(*TASK, "first.*").where("duration_us > 0")
 
 
-def slot_usage(tasks: DataFrame) -> DataFrame:
+def slot_usage(logs: DataFrame) -> DataFrame:
     """Per log, how fully its successful tasks filled the slots of its busiest moment over its whole span."""
+    tasks = materialize(successful_tasks(logs).drop("rel_path"))
     totals = tasks.groupBy(*LOG).agg(
         *named(
             tasks="count(*)",
@@ -169,8 +173,8 @@ def problem_logs(logs: DataFrame) -> DataFrame:
 def distinct_lines(logs: DataFrame, suffix: str = ".err") -> DataFrame:
     """Every different line of each run's logs with that suffix, numbered by ``sort_no`` in code point order."""
     lines = logs.where(logs.log_file.endswith(suffix)).where("line_text IS NOT NULL").select("run_id", "line_text")
-    blocked = range_blocks(lines.distinct(), ["run_id"], ["line_text"])
-    return running_total(blocked, ["run_id"], ["line_text"], "1", "sort_no").select("run_id", "sort_no", "line_text")
+    ranked = Ordered.by_range(lines.distinct(), ["run_id"], ["line_text"]).rank("sort_no").rows
+    return ranked.select("run_id", "sort_no", "line_text")
 
 
 def _stage_lines(logs: DataFrame) -> DataFrame:

@@ -17,45 +17,52 @@ from pyspark.sql.types import StructType
 
 from redloom.batches import to_struct
 from redloom.functions.densities import is_usable
-from redloom.functions.expressions import derive, doubles, is_finite, named, quoted
+from redloom.functions.expressions import derive, doubles, is_finite, named, quoted, text
 from redloom.grid import DEFAULT_GRID, gaussian_densities, interpolate, trapezoid_weights
 from redloom.operators.joins import lookup_join
 
 USABLE = is_usable("yvals", "grid_points")
 IS_GAUSSIAN = f"({is_finite('gauss_mean')} AND {is_finite('gauss_std')} AND gauss_std > 0)"
 
-# If the grids would fit in this much even without any two being equal, they need not be counted.
-FEW_GRIDS_BYTES = 256 * 2**20
 # A grid point is sent as a double and as text.
 POINT_BYTES = 8 + 25
+# Up to this size in all, every key is sent with its own copy of its grid.
+FEW_GRIDS_BYTES = 32 * 2**20
 
+# Equal grids have equal texts, even where one of them has a negative zero.
+_GRID_TEXT = "replace(replace(to_json(xvals), '-0.0,', '0.0,'), '-0.0]', '0.0]')"
 
-class Grids:
-    """The redshift grid of each run or file: its ``xvals``, or the default grid if it has none or is unknown.
 
-    Many runs share few grids, so a row first finds the hash of its grid and then the grid itself.
-    """
+class Grids:
+    """The redshift grid of each run or file: its ``xvals``, or the default grid if it has none or is unknown."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("run_id",)):
         self.keys = list(keys)
+        self._given = table.where("xvals IS NOT NULL").select(*self.keys, "xvals")
         key_bytes = " + ".join(f"octet_length(string({quoted(key)}))" for key in self.keys)
-        self._n_keys, self._key_bytes, self._grid_bytes = table.selectExpr(
-            "count(*)",
-            f"2 * coalesce(max({key_bytes}), 0)",
-            f"{POINT_BYTES} * greatest(max(size(xvals)), {len(DEFAULT_GRID)})",
+        self._n_keys, self._key_bytes, self._grid_bytes = self._given.selectExpr(
+            "count(*)", f"2 * coalesce(max({key_bytes}), 0)", f"{POINT_BYTES} * coalesce(max(size(xvals)), 0)"
         ).first()
-        self._hashes = table.selectExpr(*self.keys, "xxhash64(xvals) AS _grid")
-        distinct = table.select("xvals").union(table.sparkSession.sql("SELECT NULL")).distinct()
-        self._n_grids = self._n_keys + 1 if self._n_keys * self._grid_bytes <= FEW_GRIDS_BYTES else distinct.count()
-        filled = f"coalesce(xvals, {doubles(DEFAULT_GRID)})"
-        distinct = distinct.select(*named(_grid="xxhash64(xvals)", default_grid="xvals IS NULL", xvals=filled))
-        self._grids = derive(distinct, grid_points="size(xvals)", grid_text="to_json(xvals)")
+        self.are_many = self._n_keys * (self._key_bytes + self._grid_bytes) > FEW_GRIDS_BYTES
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``xvals``, ``grid_points``, ``default_grid`` and ``grid_text``. Those that go unused are never sent."""
-        keyed = lookup_join(rows, self._hashes, self.keys, entries=self._n_keys, entry_bytes=self._key_bytes)
-        keyed = derive(keyed, _grid="coalesce(_grid, xxhash64(NULL))")
-        return lookup_join(keyed, self._grids, ["_grid"], entries=self._n_grids, entry_bytes=self._grid_bytes).drop("_grid")
+        grids, keys, entries = self._given, self.keys, self._n_keys
+        if self.are_many:
+            # Many runs share few grids, so a row first finds the hash of its grid and then the grid itself.
+            hashed = derive(grids, _hash="xxhash64(xvals)")
+            rows = lookup_join(rows, hashed.drop("xvals"), keys, entries=entries, entry_bytes=self._key_bytes)
+            grids, keys = hashed.select("_hash", "xvals").distinct(), ["_hash"]
+            entries = hashed.select("_hash").distinct().count()
+        entry_bytes = self._key_bytes + self._grid_bytes
+        rows = lookup_join(rows, derive(grids, grid_text=_GRID_TEXT), keys, entries=entries, entry_bytes=entry_bytes)
+        return derive(
+            rows.drop("_hash"),
+            default_grid="xvals IS NULL",
+            grid_points=f"coalesce(array_size(xvals), {len(DEFAULT_GRID)})",
+            grid_text=f"coalesce(grid_text, {text(json.dumps(DEFAULT_GRID.tolist(), separators=(',', ':')))})",
+            xvals=f"coalesce(xvals, {doubles(DEFAULT_GRID)})",
+        )
 
     def usable(self, densities: DataFrame) -> DataFrame:
         """The rows whose ``yvals`` has one finite value for each point of its grid, with that grid attached."""
@@ -137,8 +144,8 @@ def _per_grid(gridded: DataFrame, compute: Callable[..., dict], inputs: Sequence
         coded = texts.dictionary_encode()
         codes = coded.indices.fill_null(-1).to_numpy()
         parts = [pa.nulls(texts.null_count, result_type)]
-        for code, text in enumerate(coded.dictionary.to_pylist()):
-            found = compute(np.array(json.loads(text)), *(values(column.filter(codes == code)) for column in columns))
+        for code, grid in enumerate(coded.dictionary.to_pylist()):
+            found = compute(np.array(json.loads(grid)), *(values(column.filter(codes == code)) for column in columns))
             parts.append(to_struct(found, result_type))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
 

@@ -5,11 +5,13 @@ rows. Here a group is cut into *blocks* of consecutive rows, numbered in the col
 Windows run within a block, and a second window over one summary row per block carries the state
 from each block to the next.
 
-Any column that never falls along the order can number the blocks. ``numbered_blocks`` derives it
-from a whole number that is unique in the group; ``range_blocks`` finds blocks for any order.
+That takes a few more stages. A caller that has measured its groups, and found none with more rows
+than a block, can say ``split=False`` to get plain windows.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -20,81 +22,126 @@ BLOCK = "_block"
 BLOCK_BITS = 16
 
 
-def numbered_blocks(rows: DataFrame, number: str) -> DataFrame:
-    """Blocks of at most ``2**BLOCK_BITS`` rows, by a row number, line number or second. Needs no shuffle."""
-    return derive(rows, **{BLOCK: f"shiftright({number}, {BLOCK_BITS})"})
-
-
-def range_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Blocks of about equal size for any order, stored so that all later steps see the same cuts."""
-    return materialize(_ranges(rows, group, order))
-
-
-def running_total(
-    blocked: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    amount: str,
-    name: str,
-    total: str | None = None,
-    onto: DataFrame | None = None,
-) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row and, if ``total`` names it, over the group.
-
-    To add several such columns, give the result so far as ``onto``; the summaries then need not repeat its work.
-    """
-    sums = blocked.groupBy(*group, BLOCK).agg(*named(_sum=f"sum({amount})"))
-    carried = {"_before": f"sum(_sum) {_so_far(group, [BLOCK])} - _sum"}
-    if total:
-        carried[total] = f"sum(_sum) OVER (PARTITION BY {_names(group)})"
-    joined = (onto or blocked).join(sums.select(*group, BLOCK, *named(**carried)), [*group, BLOCK])
-    return derive(joined, **{name: f"_before + sum({amount}) {_so_far([*group, BLOCK], order)}"}).drop("_before")
-
-
-def next_value(
-    blocked: DataFrame, group: Sequence[str], order: Sequence[str], name: str, onto: DataFrame | None = None
+def block_of(number: str) -> str:
+    """The SQL expression for the block of a whole number that is unique in its group, such as a line number."""
+    return f"shiftright({number}, {BLOCK_BITS})"
+
+
+def spans_blocks(rows: DataFrame, number: str) -> bool:
+    """Whether a number that is unique in each group has room for more rows than a block. Reads only that column."""
+    lowest, highest = rows.selectExpr(f"min({number})", f"max({number})").first()
+    return lowest is not None and highest - lowest >= 2**BLOCK_BITS
+
+
+def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Whether any group has more rows than a block."""
+    return not rows.groupBy(*group).count().where(f"`count` > {2**BLOCK_BITS}").isEmpty()
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in an order within groups. Each method adds a column to ``rows``."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+    # The rows before any column was added, from which blocks are summarised; None if groups are not split.
+    blocked: DataFrame | None = None
+
+    @classmethod
+    def by_number(cls, rows: DataFrame, group: Sequence[str], number: str, split: bool = True) -> Self:
+        """In the order of a whole number that is unique in each group. Its blocks follow from its value."""
+        if not split:
+            return cls(rows, group, [number])
+        # Joins imply this filter for the summaries. Stated for all rows, it lets both sides share their input.
+        keyed = rows.where(all_of(f"{quoted(key)} IS NOT NULL" for key in [*group, number]))
+        blocked = derive(keyed, **{BLOCK: block_of(number)})
+        return cls(blocked, group, [number], blocked)
+
+    @classmethod
+    def by_range(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], split: bool = True) -> Self:
+        """In any order. Spark finds blocks of about equal size, which are stored so that all steps see the same."""
+        if not split:
+            return cls(rows, group, order)
+        blocked = materialize(_range_blocks(rows, group, order))
+        return cls(blocked, group, order, blocked)
+
+    def running_total(self, amount: str, name: str, total: str | None = None, per: Sequence[str] = ()) -> Self:
+        """Add the sum of ``amount`` up to and including each row and, if ``total`` names it, over the whole group.
+
+        With ``per``, a group keeps a separate sum for each value of those columns.
+        """
+        group = [*self.group, *per]
+
+        def sums(value: str, order: Sequence[str]) -> dict[str, str]:
+            whole = {total: f"sum({value}) OVER (PARTITION BY {_names(group)})"} if total else {}
+            return {name: f"sum({value}) {_so_far(group, order)}"} | whole
+
+        if self.blocked is None:
+            return replace(self, rows=derive(self.rows, **sums(amount, self.order)))
+        blocks = derive(self._summaries(group, f"sum({amount})"), **sums("_summary", [BLOCK]))
+        in_block = f"sum({amount}) {_so_far([*group, BLOCK], self.order)}"
+        rows = derive(self.rows.join(blocks, [*group, BLOCK]), **{name: f"{quoted(name)} - _summary + {in_block}"})
+        return replace(self, rows=rows.drop("_summary"))
+
+    def rank(self, name: str, total: str | None = None) -> Self:
+        """Add each row's place in its group, from 1, and the size of the group if ``total`` names it."""
+        return self.running_total("1", name, total)
+
+    def next_value(self, name: str) -> Self:
+        """Add the next row's value of the leading order column; null on the last row of a group."""
+        leading, block = quoted(self.order[0]), [*self.group, BLOCK]
+        if self.blocked is None:
+            return replace(self, rows=derive(self.rows, **{name: f"lead({leading}) {_over(self.group, self.order)}"}))
+        blocks = self._summaries(self.group, f"min({leading})")
+        rows = self.rows.join(derive(blocks, _summary=f"lead(_summary) {_over(self.group, [BLOCK])}"), block)
+        rows = derive(rows, **{name: f"coalesce(lead({leading}) {_over(block, self.order)}, _summary)"})
+        return replace(self, rows=rows.drop("_summary"))
+
+    def carry_forward(self, value: str, name: str) -> Self:
+        """Add the last non-null ``value`` up to and including each row: a backward as-of join."""
+        last, block = f"last({value}) IGNORE NULLS", [*self.group, BLOCK]
+        if self.blocked is None:
+            return replace(self, rows=derive(self.rows, **{name: f"{last} {_so_far(self.group, self.order)}"}))
+        blocks = self._summaries(self.group, f"max_by({value}, nvl2({value}, struct({_names(self.order)}), NULL))")
+        carried = derive(blocks, _summary=f"lag(_summary) IGNORE NULLS {_over(self.group, [BLOCK])}")
+        rows = derive(self.rows, **{name: f"{last} {_so_far(block, self.order)}"})
+        rows = rows.join(carried.where("_summary IS NOT NULL"), block, "left")
+        return replace(self, rows=derive(rows, **{name: f"coalesce({quoted(name)}, _summary)"}).drop("_summary"))
+
+    def _summaries(self, group: Sequence[str], aggregate: str) -> DataFrame:
+        return self.blocked.groupBy(*group, BLOCK).agg(*named(_summary=aggregate))
+
+
+def highest_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str, split: bool = True
 ) -> DataFrame:
-    """Add the next row's value of the leading order column; null on the last row of a group."""
-    leading = quoted(order[0])
-    firsts = blocked.groupBy(*group, BLOCK).agg(*named(_first=f"min({leading})"))
-    following = firsts.select(*group, BLOCK, *named(_following=f"lead(_first) {_over(group, [BLOCK])}"))
-    within = f"lead({leading}) {_over([*group, BLOCK], order)}"
-    joined = (onto or blocked).join(following, [*group, BLOCK])
-    return derive(joined, **{name: f"coalesce({within}, _following)"}).drop("_following")
-
-
-def carry_forward(rows: DataFrame, group: Sequence[str], number: str, value: str, name: str) -> DataFrame:
-    """Add the last non-null ``value`` up to each row, in the order of a unique number: a backward as-of join."""
-    # The join implies this filter for one of the two branches. Stated for both, it lets them share their input.
-    blocked = numbered_blocks(rows.where(all_of(f"{quoted(key)} IS NOT NULL" for key in [*group, number])), number)
-    lasts = blocked.groupBy(*group, BLOCK).agg(*named(_last=f"max_by({value}, if({value} IS NULL, NULL, {number}))"))
-    carried = lasts.select(*group, BLOCK, *named(_carried=f"lag(_last) IGNORE NULLS {_over(group, [BLOCK])}"))
-    within = derive(blocked, _within=f"last({value}, true) {_so_far([*group, BLOCK], [number])}")
-    joined = within.join(carried.where("_carried IS NOT NULL"), [*group, BLOCK], "left")
-    return derive(joined, **{name: "coalesce(_within, _carried)"}).drop(BLOCK, "_within", "_carried")
-
-
-def highest_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Per group, the highest value that the running total of ``amount`` reaches; at least 0."""
-    blocked = _ranges(rows.select(*group, *order, *named(_amount=amount)), group, order)
-    levels = derive(blocked, _level=f"sum(_amount) {_so_far([*group, BLOCK], order)}")
-    blocks = levels.groupBy(*group, BLOCK).agg(*named(_sum="sum(_amount)", _highest="max(_level)"))
-    lifted = derive(blocks, _highest=f"_highest + sum(_sum) {_so_far(group, [BLOCK])} - _sum")
-    return lifted.groupBy(*group).agg(*named(**{name: "greatest(max(_highest), 0)"}))
+    steps = rows.select(*group, *order, *named(_amount=amount))
+    if split:
+        levels = derive(_range_blocks(steps, group, order), _level=f"sum(_amount) {_so_far([*group, BLOCK], order)}")
+        blocks = levels.groupBy(*group, BLOCK).agg(*named(_sum="sum(_amount)", _highest="max(_level)"))
+        levels = derive(blocks, _level=f"sum(_sum) {_so_far(group, [BLOCK])} - _sum + _highest")
+    else:
+        levels = derive(steps, _level=f"sum(_amount) {_so_far(group, order)}")
+    return levels.groupBy(*group).agg(*named(**{name: "greatest(max(_level), 0)"}))
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str, split: bool = True) -> DataFrame:
     """Per group, the median of the non-null values; of an even count, the mean of the middle two.
 
-    Spark's own ``median`` holds every distinct value of a group in the memory of one task.
+    Spark's own ``median`` holds all distinct values of a group in one task, so large groups are ranked instead.
     """
-    counts = rows.select(*group, *named(_value=value)).where("_value IS NOT NULL").groupBy(*group, "_value").count()
-    ranked = running_total(range_blocks(counts, group, ["_value"]), group, ["_value"], "`count`", "_upto", total="_n")
-    middle = ranked.where("2 * _upto >= _n AND 2 * (_upto - `count`) <= _n")
+    values = rows.select(*group, *named(_value=value)).where("_value IS NOT NULL")
+    if not split:
+        return values.groupBy(*group).agg(*named(**{name: "median(_value)"}))
+    counts = values.groupBy(*group, "_value").agg(*named(_copies="count(*)"))
+    ranked = Ordered.by_range(counts, group, ["_value"]).running_total("_copies", "_upto", total="_n").rows
+    middle = ranked.where("2 * _upto >= _n AND 2 * (_upto - _copies) <= _n")
     return middle.groupBy(*group).agg(*named(**{name: "(min(_value) + max(_value)) / 2"}))
 
 
-def _ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _range_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     return derive(rows.repartitionByRange(*group, *order), **{BLOCK: "spark_partition_id()"})
 
 

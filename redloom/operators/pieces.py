@@ -10,7 +10,7 @@ from redloom.catalog import FILE_ROWS, POSITION, Catalog
 from redloom.functions.expressions import derive, named
 from redloom.functions.paths import without_extension
 from redloom.operators.joins import lookup_join
-from redloom.operators.ordering import BLOCK, numbered_blocks, running_total
+from redloom.operators.ordering import BLOCK, Ordered, block_of
 from redloom.session import materialize
 
 
@@ -46,15 +46,15 @@ def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
     cuts = materialize(begins.groupBy(*keys).agg(*named(_last_piece="max(piece)", _cuts="collect_list(first_row_no)")))
     entries, most_cuts = cuts.selectExpr("count(*)", "max(size(_cuts))").first()
     entry_bytes = 2 * catalog.extent.longest_name + 8 * most_cuts
-    rows = lookup_join(numbered_blocks(catalog.rows, "row_no"), cuts, keys, entries=entries, entry_bytes=entry_bytes)
+    rows = derive(catalog.rows, **{BLOCK: block_of("row_no")})
+    rows = lookup_join(rows, cuts, keys, entries=entries, entry_bytes=entry_bytes)
     later_cuts = "array_position(sort_array(array_append(_cuts, row_no), false), row_no) - 1"
     return derive(rows, piece=f"coalesce(_last_piece - ({later_cuts}), 0)").drop(BLOCK, "_last_piece", "_cuts")
 
 
 def _ranked_pieces(rows: DataFrame, max_rows: int) -> DataFrame:
     check_row_limit(max_rows)
-    blocked = numbered_blocks(rows.select("source_file", "row_no"), "row_no")
-    ranked = running_total(blocked, ["source_file"], ["row_no"], "1", "_rank", total="_n")
+    ranked = Ordered.by_number(rows.select("source_file", "row_no"), ["source_file"], "row_no").rank("_rank", "_n").rows
     return derive(ranked, piece=_piece("(_rank - 1)", "_n", max_rows))
 
 

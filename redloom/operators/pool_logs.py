@@ -1,11 +1,8 @@
-"""What the event logs of a pool scheduler say about tasks, hosts and idle slots.
-
-``pool_events`` parses a table of ``run_id, log_file, line_no, line_text``, and ``pair_events``
-matches its finishes with their starts. The other operators take the result of one of these two.
-One log may hold a large share of all events, so none of them sorts a log in a single task.
-"""
+"""What the event logs of a pool scheduler say about tasks, hosts and idle slots."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +10,7 @@ from redloom.functions import logs as formats
 from redloom.functions.expressions import derive, derive_once, named, text
 from redloom.functions.logs import after, calendar_time, matches, seconds_between
 from redloom.operators.joins import salted_join
-from redloom.operators.ordering import (
-    carry_forward,
-    highest_total,
-    next_value,
-    numbered_blocks,
-    range_blocks,
-    running_total,
-)
+from redloom.operators.ordering import Ordered, highest_total, spans_blocks
 from redloom.session import materialize
 
 LOG = ["run_id", "log_file"]
@@ -34,7 +24,7 @@ CHANGE = "if(is_finish, -1, 1)"
 def pool_events(logs: DataFrame, year: int) -> DataFrame:
     """One row per event line: ``task_id``, ``event_time``, ``kind`` and, for a start, its ``host``.
 
-    The lines carry no year. Copies of a line stay copies.
+    ``logs`` has ``run_id, log_file, line_no, line_text``. The lines carry no year. Copies of a line stay copies.
     """
     # After the job id in brackets come "MM/dd HH:mm:ss " and the message, in which a start has "<host:".
     lines = derive(logs.where(matches("line_text", formats.POOL_EVENT)), _rest=after("line_text", "') '"))
@@ -51,34 +41,6 @@ def pool_events(logs: DataFrame, year: int) -> DataFrame:
     return events.where("event_time IS NOT NULL").select(*LOG, "line_no", "task_id", "event_time", "kind", "host")
 
 
-def pair_events(events: DataFrame) -> DataFrame:
-    """Every start and finish once, with the ``host`` and ``started_at`` of its task's last start up to that line.
-
-    A finish without an earlier start is an *orphan*; its host is null.
-    """
-    steps = events.where("kind != 'other'").selectExpr(
-        *LOG, "line_no", "task_id", "event_time", "kind = 'finish' AS is_finish", "host"
-    )
-    start = "if(is_finish, NULL, struct(host, event_time))"
-    paired = carry_forward(steps.distinct(), [*LOG, "task_id"], "line_no", start, "_start")
-    return derive(paired, host="_start.host", started_at="_start.event_time").drop("_start")
-
-
-def task_intervals(paired: DataFrame) -> DataFrame:
-    """One row per finish that has a start, with its host and ``duration_seconds``."""
-    finishes = paired.where("is_finish AND host IS NOT NULL").withColumnRenamed("event_time", "finished_at")
-    duration = named(duration_seconds=seconds_between("started_at", "finished_at"))
-    return finishes.select(*LOG, "line_no", "task_id", "host", "started_at", "finished_at", *duration)
-
-
-def rank_hosts(intervals: DataFrame) -> DataFrame:
-    """Each host's task count and extreme durations, with its ``host_rank`` in the log by its fastest task."""
-    figures = named(tasks="count(*)", min_seconds="min(duration_seconds)", max_seconds="max(duration_seconds)")
-    order = ["min_seconds", "host"]
-    ranked = running_total(range_blocks(intervals.groupBy(*HOST).agg(*figures), LOG, order), LOG, order, "1", "_rank")
-    return ranked.selectExpr(*HOST, "tasks", "min_seconds", "max_seconds", "int(_rank) AS host_rank")
-
-
 def log_spans(events: DataFrame) -> DataFrame:
     """Per log, its first start, its last finish and the seconds between them."""
     spans = events.groupBy(*LOG).agg(
@@ -90,74 +52,114 @@ def log_spans(events: DataFrame) -> DataFrame:
     return derive(spans, duration_seconds=seconds_between("started_at", "finished_at"))
 
 
-def unbalanced_logs(paired: DataFrame) -> DataFrame:
-    """The logs with an orphan, or with a host whose starts and finishes differ in number."""
-    hosts = paired.groupBy(*HOST).agg(*named(started="count_if(NOT is_finish)", finished="count_if(is_finish)"))
-    counts = named(
-        starts="sum(started)",
-        finishes="sum(finished)",
-        orphans="sum(if(host IS NULL, finished, 0))",
-        unbalanced_hosts="count_if(host IS NOT NULL AND started != finished)",
-    )
-    return hosts.groupBy(*LOG).agg(*counts).where("orphans > 0 OR unbalanced_hosts > 0")
-
-
-def concurrency_timeline(paired: DataFrame) -> DataFrame:
-    """After each start and paired finish: the running tasks of the log and of the host, and how long that lasts."""
-    blocked = range_blocks(paired.where("host IS NOT NULL").drop("started_at"), LOG, EVENT_ORDER)
-    timeline = running_total(blocked, LOG, EVENT_ORDER, CHANGE, "active")
-    timeline = next_value(blocked, LOG, EVENT_ORDER, "_next_time", onto=timeline)
-    timeline = running_total(blocked, HOST, EVENT_ORDER, CHANGE, "host_active", onto=timeline)
-    timeline = derive(
-        timeline, kind="if(is_finish, 'finish', 'start')", seconds_to_next=seconds_between("event_time", "_next_time")
-    )
-    return timeline.select(
-        *LOG, "line_no", "event_time", "task_id", "host", "kind", "active", "host_active", "seconds_to_next"
-    )
-
-
-def peak_concurrency(paired: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """The most tasks that ran at once in each log or on each host, even if only within one second."""
-    order = [column for column in EVENT_ORDER if column not in group]
-    return highest_total(paired.where("host IS NOT NULL"), group, order, CHANGE, name)
-
-
-def host_and_log_peaks(paired: DataFrame) -> DataFrame:
-    """Per log and host, the ``host_peak`` beside the ``log_peak``."""
-    hosts = materialize(peak_concurrency(paired, HOST, "host_peak"))
-    return salted_join(hosts, peak_concurrency(paired, LOG, "log_peak"), LOG)
-
-
-def host_allocation(events: DataFrame, paired: DataFrame) -> DataFrame:
-    """For every host of a balanced log, the longest stretches in which it ran the same number of tasks."""
-    changes = _balanced_changes(events, paired).select(*HOST, "second", "change")
-    ends = changes.groupBy(*HOST).agg(*named(ends="array(min(second), max(second))"))
-    return _stretches(changes, ends.selectExpr(*HOST, "explode(ends) AS second", "0 AS change"), HOST, "active")
+@dataclass(frozen=True)
+class PoolHistory:
+    """The events of pool logs with every finish matched to its start, and the analyses that follow from that.
 
+    ``paired`` has every start and finish once, with the ``host`` and ``started_at`` of its task's last
+    start up to that line. A finish without an earlier start is an *orphan*; its host is null.
+    ``split`` says that some log is too long for one task, so that the analyses work on blocks.
+    """
 
-def idle_timeline(events: DataFrame, paired: DataFrame) -> DataFrame:
-    """For every balanced log, the longest stretches in which equally many of its peak's slots stood idle.
+    events: DataFrame
+    paired: DataFrame
+    split: bool
+
+    @classmethod
+    def parse(cls, logs: DataFrame, year: int) -> Self:
+        """The history in a table of log lines, in which a line may be repeated."""
+        split, mentions = spans_blocks(logs, "line_no"), logs.line_text.contains
+        steps = pool_events(logs.where(mentions(formats.POOL_START) | mentions(formats.POOL_FINISH)), year)
+        steps = derive(steps.where("kind != 'other'"), is_finish="kind = 'finish'").drop("kind").distinct()
+        tasks = Ordered.by_number(steps if split else steps.repartition(*LOG), [*LOG, "task_id"], "line_no", split)
+        paired = tasks.carry_forward("if(is_finish, NULL, struct(host, event_time))", "start").rows
+        paired = derive(paired, host="start.host", started_at="start.event_time").select(*steps.columns, "started_at")
+        return cls(pool_events(logs, year), paired, split)
+
+    def stored(self) -> Self:
+        """The same history with its pairing computed once, for the analyses that read it several times."""
+        return replace(self, paired=materialize(self.paired))
+
+    def task_intervals(self) -> DataFrame:
+        """One row per finish that has a start, with its host and ``duration_seconds``."""
+        finishes = self._hosted().where("is_finish").withColumnRenamed("event_time", "finished_at")
+        duration = named(duration_seconds=seconds_between("started_at", "finished_at"))
+        return finishes.select(*LOG, "line_no", "task_id", "host", "started_at", "finished_at", *duration)
+
+    def ranked_hosts(self) -> DataFrame:
+        """Each host's task count and extreme durations, with its ``host_rank`` in the log by its fastest task."""
+        figures = named(tasks="count(*)", min_seconds="min(duration_seconds)", max_seconds="max(duration_seconds)")
+        hosts = self.task_intervals().groupBy(*HOST).agg(*figures)
+        ranked = Ordered.by_range(hosts, LOG, ["min_seconds", "host"], self.split).rank("place").rows
+        return ranked.selectExpr(*hosts.columns, "int(place) AS host_rank")
+
+    def unbalanced_logs(self) -> DataFrame:
+        """The logs with an orphan, or with a host whose starts and finishes differ in number."""
+        per_host = named(started="count_if(NOT is_finish)", finished="count_if(is_finish)")
+        per_log = named(
+            starts="sum(started)",
+            finishes="sum(finished)",
+            orphans="sum(if(host IS NULL, finished, 0))",
+            unbalanced_hosts="count_if(host IS NOT NULL AND started != finished)",
+        )
+        counts = self.paired.groupBy(*HOST).agg(*per_host).groupBy(*LOG).agg(*per_log)
+        return counts.where("orphans > 0 OR unbalanced_hosts > 0")
+
+    def concurrency_timeline(self) -> DataFrame:
+        """After each start and paired finish: the running tasks of the log and of the host, and how long that lasts."""
+        ordered = Ordered.by_range(self._hosted().drop("started_at"), LOG, EVENT_ORDER, self.split)
+        ordered = ordered.running_total(CHANGE, "active").next_value("next_time")
+        timeline = derive(
+            ordered.running_total(CHANGE, "host_active", per=["host"]).rows,
+            kind="if(is_finish, 'finish', 'start')",
+            seconds_to_next=seconds_between("event_time", "next_time"),
+        )
+        return timeline.select(
+            *LOG, "line_no", "event_time", "task_id", "host", "kind", "active", "host_active", "seconds_to_next"
+        )
 
-    Time counts from the log's first event of any kind, so waiting in the queue is idle time.
-    """
-    changes = _balanced_changes(events, paired).selectExpr(*LOG, "second", "-change AS change")
-    logs = changes.groupBy(*LOG).agg(*named(last="max(second)")).join(peak_concurrency(paired, LOG, "peak"), LOG)
-    return _stretches(changes, logs.selectExpr(*LOG, "stack(2, 0L, peak, last, 0L) AS (second, change)"), LOG, "idle")
-
-
-def _balanced_changes(events: DataFrame, paired: DataFrame) -> DataFrame:
-    """The net ``change`` of each host's load in each ``second`` since the first event of its balanced log."""
-    origins = events.groupBy(*LOG).agg(*named(origin="min(event_time)"))
-    timed = salted_join(paired, origins.join(unbalanced_logs(paired), LOG, "left_anti"), LOG)
-    timed = derive(timed, second=seconds_between("origin", "event_time"))
-    return materialize(timed.groupBy(*HOST, "second").agg(*named(change=f"sum({CHANGE})")))
-
-
-def _stretches(changes: DataFrame, ends: DataFrame, group: Sequence[str], level: str) -> DataFrame:
-    """A stretch begins at the first of a group's two ends, and wherever the changes of a second do not cancel."""
-    marked = derive(changes, is_end="false").unionByName(derive(ends, is_end="true"))
-    steps = marked.groupBy(*group, "second").agg(*named(change="sum(change)", is_end="bool_or(is_end)"))
-    blocked = numbered_blocks(steps.where("change != 0 OR is_end"), "second")
-    levels = running_total(blocked, group, ["second"], "change", level)
-    bounded = next_value(blocked, group, ["second"], "_until", onto=levels).where("_until IS NOT NULL")
-    return bounded.selectExpr(*group, "second AS offset_seconds", "_until - second AS duration_seconds", level)
+    def peaks(self) -> DataFrame:
+        """The most tasks that ran at once, even if only within a second: ``host_peak`` beside ``log_peak``."""
+        hosts = self._peak(HOST, "host_peak")
+        return self._with_log_values(materialize(hosts) if self.split else hosts, self._peak(LOG, "log_peak"))
+
+    def host_allocation(self) -> DataFrame:
+        """For every host of a balanced log, the longest stretches in which it ran the same number of tasks."""
+        changes = self._balanced_changes()
+        ends = changes.groupBy(*HOST).agg(*named(ends="array(min(second), max(second))"))
+        return self._stretches(changes, ends.selectExpr(*HOST, "explode(ends) AS second", "0 AS change"), HOST, "active")
+
+    def idle_timeline(self) -> DataFrame:
+        """For every balanced log, the longest stretches in which equally many of its peak's slots stood idle.
+
+        Time counts from the log's first event of any kind, so waiting in the queue is idle time.
+        """
+        changes = self._balanced_changes().selectExpr(*LOG, "second", "-change AS change")
+        logs = changes.groupBy(*LOG).agg(*named(last="max(second)")).join(self._peak(LOG, "peak"), LOG)
+        ends = logs.selectExpr(*LOG, "stack(2, 0L, peak, last, 0L) AS (second, change)")
+        return self._stretches(changes, ends, LOG, "idle")
+
+    def _hosted(self) -> DataFrame:
+        return self.paired.where("host IS NOT NULL")
+
+    def _peak(self, group: Sequence[str], name: str) -> DataFrame:
+        order = [column for column in EVENT_ORDER if column not in group]
+        return highest_total(self._hosted(), group, order, CHANGE, name, self.split)
+
+    def _with_log_values(self, rows: DataFrame, per_log: DataFrame) -> DataFrame:
+        return salted_join(rows, per_log, LOG) if self.split else rows.join(per_log, LOG)
+
+    def _balanced_changes(self) -> DataFrame:
+        """The net ``change`` of each host's load in each ``second`` since the first event of its balanced log."""
+        origins = self.events.groupBy(*LOG).agg(*named(origin="min(event_time)"))
+        timed = self._with_log_values(self.paired, origins.join(self.unbalanced_logs(), LOG, "left_anti"))
+        timed = derive(timed, second=seconds_between("origin", "event_time"))
+        return materialize(timed.groupBy(*HOST, "second").agg(*named(change=f"sum({CHANGE})")))
+
+    def _stretches(self, changes: DataFrame, ends: DataFrame, group: Sequence[str], level: str) -> DataFrame:
+        """A stretch begins at the first of a group's two ends, and wherever the changes of a second do not cancel."""
+        marked = derive(changes, is_end="false").unionByName(derive(ends, is_end="true"))
+        steps = marked.groupBy(*group, "second").agg(*named(change="sum(change)", is_end="bool_or(is_end)"))
+        ordered = Ordered.by_number(steps.where("change != 0 OR is_end"), group, "second", self.split)
+        bounded = ordered.running_total("change", level).next_value("until").rows.where("until IS NOT NULL")
+        return bounded.selectExpr(*group, "second AS offset_seconds", "until - second AS duration_seconds", level)

@@ -11,7 +11,7 @@ from redloom.functions.expressions import derive, named, text, total
 from redloom.functions.paths import file_name, parent_prefix
 from redloom.operators import batch_logs
 from redloom.operators.joins import salted_join
-from redloom.operators.ordering import exact_median
+from redloom.operators.ordering import exact_median, has_large_group
 from redloom.session import materialize
 
 FILE = ["run_id", "rel_path"]
@@ -114,7 +114,9 @@ def abnormal_sizes(listing: DataFrame, factor: int = 2) -> DataFrame:
     """The finished outputs whose bytes per input object are off their run's median by more than the factor."""
     sized = paths(listing).where("size_bytes IS NOT NULL AND input_objects > 0")
     sized = materialize(sized.selectExpr(*FILE, "size_bytes", "size_bytes / input_objects AS bytes_per_object"))
-    judged = salted_join(sized, exact_median(sized, ["run_id"], "bytes_per_object", "run_median"), ["run_id"])
+    split = has_large_group(sized, ["run_id"])
+    medians = exact_median(sized, ["run_id"], "bytes_per_object", "run_median", split)
+    judged = salted_join(sized, medians, ["run_id"]) if split else sized.join(medians, "run_id")
     return judged.where(f"bytes_per_object < run_median / {factor} OR bytes_per_object > run_median * {factor}")
 
 

@@ -10,7 +10,7 @@ from redloom.batches import equal_runs
 from redloom.functions.densities import interval
 from redloom.functions.expressions import derive, doubles, named, round_half_even, total
 from redloom.operators.densities import USABLE, Grids, point_estimates
-from redloom.operators.ordering import BLOCK, range_blocks, running_total
+from redloom.operators.ordering import Ordered
 
 # A task hands on its sums when it holds this many, which bounds its memory for any number of groups.
 MAX_OPEN_SUMS = 10_000
@@ -83,13 +83,11 @@ def merge_by_algorithm(file_stacks: DataFrame, runs: DataFrame, grids: Grids) ->
     """
     filled = derive(file_stacks.where("objects > 0"), n_files="1L")
     per_run = sum_arrays(filled, ["run_id"], "density", ["n_files", "objects"])
-    described = derive(grids.attach(runs.select("run_id", "algorithm")), grid="xxhash64(xvals)")
-    per_run = derive(per_run.join(described.select("run_id", "algorithm", "grid"), "run_id"), n_runs="1L")
-    merged = sum_arrays(per_run, ["algorithm", "grid"], "density", ["n_runs", "n_files", "objects"])
-    merged = merged.join(described.select("algorithm", "grid", "grid_points", "xvals").distinct(), ["algorithm", "grid"])
-    order = ["grid_points", "xvals"]
-    ranked = running_total(range_blocks(merged, ["algorithm"], order), ["algorithm"], order, "1", "grid_no")
-    return derive(ranked, grid_no="int(grid_no)").drop(BLOCK, "grid", "grid_points")
+    per_run = derive(grids.attach(per_run.join(runs.select("run_id", "algorithm"), "run_id")), n_runs="1L")
+    merged = sum_arrays(per_run, ["algorithm", "grid_points", "grid_text"], "density", ["n_runs", "n_files", "objects"])
+    merged = derive(merged, xvals="from_json(grid_text, 'array<double>')")
+    ranked = Ordered.by_range(merged, ["algorithm"], ["grid_points", "xvals"], split=grids.are_many).rank("place").rows
+    return ranked.selectExpr("algorithm", "int(place) AS grid_no", "xvals", "n_runs", "n_files", "objects", "density")
 
 
 def summarize_stacks(stacks: DataFrame, grids: Grids, decimals: int = 2) -> DataFrame:

@@ -65,8 +65,7 @@ def merge_partial_stacks(spark: SparkSession, folder: str) -> DataFrame:
     partials = stacking.stack(stored, grids, FILE)
     partials.write.parquet(output)
     read_back = spark.read.schema(partials.schema).parquet(output)
-    merged = stacking.merge_by_algorithm(read_back, table(spark, folder, "runs"), grids)
-    return merged.select("algorithm", "grid_no", "xvals", "n_runs", "n_files", "objects", "density")
+    return stacking.merge_by_algorithm(read_back, table(spark, folder, "runs"), grids)
 
 
 def zmode_histogram_by_file(spark: SparkSession, folder: str) -> DataFrame:

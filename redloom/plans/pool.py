@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.jobs import reports
-from redloom.operators import pool_logs
+from redloom.operators.pool_logs import PoolHistory
 from redloom.operators.profiles import approximate_percentiles
 from redloom.plans.runs import RECORD, stored_run_table
 from redloom.plans.tables import table
-from redloom.session import materialize, scratch_path
+from redloom.session import scratch_path
 
 # The year in which the standard pool logs were written; their lines do not say.
 LOG_YEAR = 2024
 
 
-def _paired(spark: SparkSession, folder: str) -> DataFrame:
-    return pool_logs.pair_events(pool_logs.pool_events(table(spark, folder, "pool_logs"), LOG_YEAR))
+def _history(spark: SparkSession, folder: str) -> PoolHistory:
+    return PoolHistory.parse(table(spark, folder, "pool_logs"), LOG_YEAR)
 
 
-def _checked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return reports.checked_pool_events(table(spark, folder, "pool_logs"), LOG_YEAR, scratch_path(spark, "report"))
+def _checked(spark: SparkSession, folder: str) -> PoolHistory:
+    return reports.checked_pool_history(table(spark, folder, "pool_logs"), LOG_YEAR, scratch_path(spark, "report"))
 
 
 def pool_task_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The host, start, end and duration of every finished task."""
-    return pool_logs.task_intervals(_paired(spark, folder))
+    return _history(spark, folder).task_intervals()
 
 
 def pool_host_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The hosts of each log ranked by their fastest task, with their task counts and extreme durations."""
-    return pool_logs.rank_hosts(pool_task_intervals(spark, folder))
+    return _history(spark, folder).ranked_hosts()
 
 
 def approx_task_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,27 +40,27 @@ def approx_task_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def pool_incomplete_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The logs whose starts and finishes do not balance, so that their load figures cannot be trusted."""
-    return pool_logs.unbalanced_logs(_paired(spark, folder))
+    return _history(spark, folder).unbalanced_logs()
 
 
 def pool_concurrency_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The number of running tasks after every event, overall and on its host, and how long that lasts."""
-    return pool_logs.concurrency_timeline(_paired(spark, folder))
+    return _history(spark, folder).concurrency_timeline()
 
 
 def pool_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """The most simultaneous tasks of each log, overall and on each host."""
-    return pool_logs.host_and_log_peaks(materialize(_paired(spark, folder)))
+    return _history(spark, folder).stored().peaks()
 
 
 def pool_host_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """How many tasks each host ran over time, as stretches of constant load."""
-    return pool_logs.host_allocation(*_checked(spark, folder))
+    return _checked(spark, folder).host_allocation()
 
 
 def pool_idle_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """How many slots stood idle over the course of each log, queueing included."""
-    return pool_logs.idle_timeline(*_checked(spark, folder))
+    return _checked(spark, folder).idle_timeline()
 
 
 def pool_run_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from redloom.jobs import reports
 from redloom.operators import batch_logs, runs
 from redloom.operators.batch_logs import LOG
 from redloom.plans.tables import table
-from redloom.session import materialize, scratch_path
+from redloom.session import scratch_path
 from redloom.sources.keyed_table import KeyedTable
 
 RECORD = ["run_id", "process_name", "user_name", "algorithm", "remark"]
@@ -92,7 +92,7 @@ def task_failures_by_host(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_slot_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How fully each submission kept its slots busy with successful work."""
-    return batch_logs.slot_usage(materialize(batch_logs.successful_tasks(table(spark, folder, "run_logs"))))
+    return batch_logs.slot_usage(table(spark, folder, "run_logs"))
 
 
 def logs_with_problems(spark: SparkSession, folder: str) -> DataFrame:

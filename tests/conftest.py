@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from redloom.operators import joins
+from redloom.operators import densities, joins, ordering
 from redloom.session import RECOMMENDED_SETTINGS
 from tests.odd_tables import write_odd_tables
 
@@ -65,6 +65,8 @@ def as_if_huge(session_settings, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, salted keys, and many blocks and batches."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 1)
+    monkeypatch.setattr(densities, "FEW_GRIDS_BYTES", 0)
     session_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

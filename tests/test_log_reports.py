@@ -74,7 +74,7 @@ def test_a_job_that_ends_before_it_starts_is_reported_but_an_unfinished_one_is_n
 
 def test_an_unbalanced_log_is_reported(spark, tmp_path):
     logs = lines(spark, "whole.log", POOL_LOG).union(lines(spark, "cut.log", POOL_LOG[:-10]))
-    reports.checked_pool_events(logs, 2024, str(tmp_path))
+    reports.checked_pool_history(logs, 2024, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/unbalanced_logs").collect() == [(1, "cut.log", 3, 2, 0, 1)]
 
 

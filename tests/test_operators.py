@@ -32,29 +32,39 @@ def in_order(result):
     return result.toPandas().sort_values(["key", "number"], ignore_index=True)
 
 
+@pytest.mark.parametrize("split", [True, False])
 @pytest.mark.parametrize("by_range", [False, True])
-def test_running_totals_and_next_values_cross_blocks(skewed, by_range):
+def test_totals_next_values_and_carried_values_cross_blocks(skewed, by_range, split):
     rows, expected = skewed
-    blocked = ordering.range_blocks(rows, ["key"], ["number"]) if by_range else ordering.numbered_blocks(rows, "number")
-    totals = ordering.running_total(blocked, ["key"], ["number"], "amount", "so_far", total="in_all")
-    found, groups = in_order(ordering.next_value(blocked, ["key"], ["number"], "following", onto=totals)), expected.groupby("key")
-    assert found.groupby(["key", ordering.BLOCK]).size().max() < len(expected) / 4
+    if by_range:
+        ordered = ordering.Ordered.by_range(rows, ["key"], ["number"], split)
+    else:
+        ordered = ordering.Ordered.by_number(rows, ["key"], "number", split)
+    ordered = ordered.running_total("amount", "so_far", total="in_all").next_value("following")
+    found = in_order(ordered.carry_forward("if(number % 50 = 0, number, NULL)", "last_mark").rows)
+
+    groups = expected.groupby("key")
     assert found.so_far.equals(groups.amount.cumsum()) and found.in_all.equals(groups.amount.transform("sum"))
     assert found.following.equals(groups.number.shift(-1))
-
-
-def test_a_value_is_carried_over_blocks_without_one(skewed):
-    rows, expected = skewed
-    found = in_order(ordering.carry_forward(rows, ["key"], "number", "if(number % 50 = 0, number, NULL)", "last_mark"))
     assert found.last_mark.equals(expected.number.where(expected.number % 50 == 0).groupby(expected.key).ffill())
+    assert not split or found.groupby(["key", ordering.BLOCK]).size().max() < len(expected) / 4
 
 
-def test_highest_totals_and_exact_medians(skewed):
-    rows, expected = skewed
-    highest = expected.groupby("key").amount.apply(lambda amounts: max(amounts.cumsum().max(), 0))
-    assert dict(ordering.highest_total(rows, ["key"], ["number"], "amount", "peak").collect()) == highest.to_dict()
+@pytest.mark.parametrize("split", [True, False])
+def test_highest_totals_and_exact_medians(skewed, split):
+    rows, groups = skewed[0], skewed[1].groupby("key")
+    highest = ordering.highest_total(rows, ["key"], ["number"], "amount", "peak", split)
+    assert dict(highest.collect()) == groups.amount.apply(lambda amounts: max(amounts.cumsum().max(), 0)).to_dict()
     for value in ("number", "amount"):
-        assert dict(ordering.exact_median(rows, ["key"], value, "m").collect()) == expected.groupby("key")[value].median().to_dict()
+        medians = ordering.exact_median(rows, ["key"], value, "middle", split)
+        assert dict(medians.collect()) == groups[value].median().to_dict()
+
+
+def test_groups_are_measured_against_the_size_of_a_block(skewed):
+    rows, _ = skewed
+    assert ordering.has_large_group(rows, ["key"]) and not ordering.has_large_group(rows, ["number"])
+    assert ordering.spans_blocks(rows, "number") and not ordering.spans_blocks(rows, "amount")
+    assert not ordering.spans_blocks(rows.where("false"), "number")
 
 
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, skewed):

@@ -47,7 +47,8 @@ def test_cuts_reach_the_scan(spark, small_tables, plan):
 
 
 @pytest.mark.parametrize("query", [densities.normalize_pdfs, densities.regrid_pdfs, densities.stack_pdfs_by_file])
-def test_no_density_of_an_object_is_shuffled(spark, small_tables, plan, session_settings, query):
+def test_no_density_of_an_object_is_shuffled(spark, small_tables, plan, session_settings, monkeypatch, query):
+    monkeypatch.setattr("redloom.operators.densities.FEW_GRIDS_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = plan(query(spark, small_tables))
     assert "xvals" in shuffled_columns(text) and "yvals" not in shuffled_columns(text) and "BatchEvalPython" not in text
@@ -70,8 +71,8 @@ def test_files_that_one_task_reads_whole_are_not_shuffled_for_writing(spark, tmp
     assert "mag_u" in shuffled_columns(plan(sink.mirrored(catalog.rows, catalog, max_rows=9)))
 
 
-def test_pairing_events_parses_the_logs_once(spark, small_tables, plan):
-    intervals = pool.pool_task_intervals(spark, small_tables)
+def test_pairing_events_parses_long_logs_once(spark, odd_tables, plan):
+    intervals = pool.pool_task_intervals(spark, odd_tables)
     intervals.collect()
     assert plan(intervals).split("== Initial Plan ==")[0].count("Scan parquet") == 1
 
