@@ -3,7 +3,7 @@
 BANDS = ("u", "g", "r", "i", "z", "y")
 REFERENCE_BAND = "i"
 
-# The faintest magnitude that the survey detects in each band.
+# The faintest magnitude that is detected in each band.
 MAGNITUDE_LIMITS = {"u": 27.79, "g": 29.04, "r": 29.06, "i": 28.62, "z": 27.98, "y": 27.05}
 
 # Magnitudes of Milky Way extinction in each band, per unit of reddening E(B-V).

@@ -12,10 +12,15 @@ from redloom.operators.joins import lookup_join
 from redloom.schemas import find_field
 from redloom.session import materialize
 
+# A row's order within its file.
 POSITION = "_position"
-FILE_ROWS = "_file_rows"
+# The key of its file's schema.
 LAYOUT = "_layout"
-BOOKKEEPING = (POSITION, FILE_ROWS, LAYOUT)
+# Rows that were scanned from files have positions from 0 without gaps, and two more columns:
+# the length of their file, and whether one task reads all of that file, so that its rows are together and in order.
+FILE_ROWS = "_file_rows"
+IN_ORDER = "_in_order"
+BOOKKEEPING = (POSITION, LAYOUT, FILE_ROWS, IN_ORDER)
 
 
 @dataclass(frozen=True)
@@ -69,11 +74,8 @@ class Extent:
 class Catalog:
     """The rows of all files of a dataset, with what jobs need to know about the files themselves.
 
-    ``rows`` has ``source_file``, ``row_no`` and the data columns, and for bookkeeping ``_position``,
-    the row's order in its file, and ``_layout``, the key of that file's schema. Rows that were read
-    from files also have ``_file_rows``, and their positions count from 0 without gaps.
+    ``rows`` has ``source_file``, ``row_no``, the data columns and the ``BOOKKEEPING`` columns.
     ``files`` has one row per file, with ``source_file`` and ``n_rows``.
-    ``in_file_order`` says that each file's rows are consecutive and in order within a single task.
     """
 
     rows: DataFrame
@@ -81,7 +83,6 @@ class Catalog:
     layouts: tuple[Layout, ...]
     extent: Extent
     file_format: str = "parquet"
-    in_file_order: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
@@ -91,6 +92,11 @@ class Catalog:
         rows = derive(table, **{POSITION: "row_no", LAYOUT: "0L"})
         return cls(rows, files, (Layout(0, table.schema, extent.n_rows, "the input table"),), extent)
 
+    @property
+    def is_scanned(self) -> bool:
+        """Whether the rows come from the files themselves, rather than from a table that names them."""
+        return FILE_ROWS in self.rows.columns
+
     def attach(self, rows: DataFrame, per_file: DataFrame, how: str = "left") -> DataFrame:
         """Join rows with a few numbers or flags per ``source_file``."""
         entry_bytes = 2 * self.extent.longest_name + 8 * len(per_file.columns)

@@ -15,11 +15,13 @@ from redloom.estimators.registry import load_model
 from redloom.jobs import configured, distributions, preprocess, reports
 from redloom.operators import batch_logs, runs
 from redloom.operators.cleaning import Cuts
+from redloom.operators.dust import DUST_MAPS, DustMap, open_dust_map
 from redloom.operators.pool_logs import PoolHistory, log_spans
 from redloom.operators.preprocess import PhotometryOptions
 from redloom.session import build_session, scratch_path
+from redloom.sources.listing import count_file_rows, list_run
 from redloom.sources.text_logs import read_logs
-from redloom.sources.tree import count_file_rows, list_run, read_tree
+from redloom.sources.tree import read_tree
 
 log = logging.getLogger("redloom")
 
@@ -134,40 +136,48 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="redloom", description="Photometric redshifts on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Command, *paths: str, options: type | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, *paths: str, shows_table: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in paths:
-            command.add_argument(name)
+        for path in paths:
+            command.add_argument(path)
         if "input" in paths:
             command.add_argument("--pattern", action="append", default=[], help="a glob within the input folder")
-        if run.__annotations__["return"] is DataFrame:
-            command.add_argument("--save", help=f"a new folder for the whole result, instead of showing {SHOWN_ROWS} rows")
-        for option in fields(options) if options else ():
-            kind = {"action": "store_true"} if option.type is bool else {"type": (*get_args(option.type), option.type)[0]}
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help="default: %(default)s", **kind)
+        if shows_table:
+            command.add_argument("--save", help=f"a new folder for the whole result; else {SHOWN_ROWS} rows are shown")
         return command
 
-    for command in (
-        add(_preprocess, "input", "output", options=preprocess.PreprocessOptions),
-        add(_distribution, "input", "model", "output", options=PhotometryOptions),
-    ):
-        command.add_argument("--dust", help="the Parquet table of the map that --dust-map names")
-    add(_clean, "input", "output", options=Cuts)
-    add(_standardize, "input", "output")
-    add(_count_rows, "input")
-    for command, default in ((add(_train), "train.yaml"), (add(_estimate), "estimate.yaml")):
-        command.add_argument("config", nargs="?", default=default, help="default: %(default)s")
-        command.add_argument("--set", action="append", default=[], type=_entry, metavar="KEY=VALUE", help="beats the file")
-    add(_stack, "input", "output")
-    add(_check_run, "folder")
-    add(_batch_logs, "input").add_argument("analysis", choices=BATCH_ANALYSES)
-    pool = add(_pool_logs, "input")
+    _add_options(add("preprocess", _preprocess, "input", "output"), preprocess.PreprocessOptions)
+    _add_options(add("clean", _clean, "input", "output"), Cuts)
+    add("standardize", _standardize, "input", "output")
+    add("count-rows", _count_rows, "input", shows_table=True)
+    for name, run in (("train", _train), ("estimate", _estimate)):
+        command = add(name, run)
+        command.add_argument("config", nargs="?", default=f"{name}.yaml", help="default: %(default)s")
+        command.add_argument("--set", action="append", default=[], type=_entry, metavar="KEY=VALUE")
+    add("stack", _stack, "input", "output", shows_table=True)
+    _add_options(add("distribution", _distribution, "input", "model", "output", shows_table=True), PhotometryOptions)
+    add("check-run", _check_run, "folder", shows_table=True)
+    add("batch-logs", _batch_logs, "input", shows_table=True).add_argument("analysis", choices=BATCH_ANALYSES)
+    pool = add("pool-logs", _pool_logs, "input", shows_table=True)
     pool.add_argument("analysis", choices=POOL_ANALYSES)
     pool.add_argument("--year", type=int, default=date.today().year, help="the year of the logs; default: this one")
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, options: type) -> None:
+    """One flag for each field of a dataclass."""
+    for option in fields(options):
+        flag = f"--{option.name.replace('_', '-')}"
+        if option.type is bool:
+            command.add_argument(flag, action="store_true")
+        else:
+            kind, *_ = get_args(option.type) or [option.type]
+            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+    if issubclass(options, PhotometryOptions):
+        command.add_argument("--dust", nargs=2, metavar=("KIND", "TABLE"), help=f"deredden: {', '.join(DUST_MAPS)}")
+
+
 def _entry(text: str) -> tuple[str, Any]:
     key, value = text.split("=", 1)
     return key, yaml.safe_load(value) if value else ""
@@ -177,5 +187,5 @@ def _options(kind: type, args: argparse.Namespace) -> Any:
     return kind(**{option.name: getattr(args, option.name) for option in fields(kind)})
 
 
-def _dust(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return spark.read.parquet(args.dust) if args.dust else None
+def _dust(spark: SparkSession, args: argparse.Namespace) -> DustMap | None:
+    return open_dust_map(args.dust[0], spark.read.parquet(args.dust[1])) if args.dust else None

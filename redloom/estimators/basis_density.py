@@ -7,6 +7,7 @@ estimates the density. All coefficients share their trees, which hold one vector
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -38,8 +39,6 @@ REGRESSION_DEFAULTS = {
     "sketch_size": 8,
 }
 
-VALIDATION_CHUNK = 256
-
 
 @dataclass(frozen=True)
 class BasisSettings(Settings):
@@ -123,7 +122,7 @@ class BasisEstimator(RedshiftEstimator):
         with self._training_set(labelled.where(f"NOT {trains}")) as validation:
             return series, _validate(validation, series, settings)
 
-    def _training_set(self, labelled: DataFrame):
+    def _training_set(self, labelled: DataFrame) -> AbstractContextManager[TrainingSet]:
         features = _features(self.settings.photometry(labelled.schema))
         return training_set(labelled, features=features, redshift=self.settings.redshift(labelled.schema))
 
@@ -240,8 +239,8 @@ def _validate(validation: TrainingSet, series: dict[str, np.ndarray], settings:
     validation.extend(lambda block: {"coefficients": predict_coefficients(series, block["features"])})
 
     def choose(stage: str, candidates: np.ndarray, densities: Callable[[np.ndarray], Iterator[np.ndarray]]) -> float:
-        (sums,) = validation.total(partial(_loss_sums, densities, len(candidates), grid))
-        losses = sums / max(validation.n_rows, 1)
+        sums = validation.total(partial(_loss_sums, densities, grid), chunk_rows=256)
+        losses = np.array(sums) / max(validation.n_rows, 1)
         for number, (setting, loss) in enumerate(zip(candidates.tolist(), losses.tolist())):
             rows.append((stage, number, float(setting), loss, number == int(losses.argmin())))
         return candidates[losses.argmin()]
@@ -268,11 +267,7 @@ def _validate(validation: TrainingSet, series: dict[str, np.ndarray], settings:
     return pa.table(list(map(list, zip(*rows))), schema=pa.schema(types))
 
 
-def _loss_sums(candidates: Callable, n_candidates: int, grid: np.ndarray, block: Block) -> list[np.ndarray]:
+def _loss_sums(candidates: Callable, grid: np.ndarray, block: Block) -> list[float]:
     """For each candidate, the sum of its densities' losses over a block."""
-    sums = np.zeros(n_candidates)
-    for start in range(0, len(block["weight"]), VALIDATION_CHUNK):
-        chunk = slice(start, start + VALIDATION_CHUNK)
-        for number, densities in enumerate(candidates(block["coefficients"][chunk])):
-            sums[number] += block["weight"][chunk] @ density_losses(densities, grid, block["redshift"][chunk])
-    return [sums]
+    losses = (density_losses(densities, grid, block["redshift"]) for densities in candidates(block["coefficients"]))
+    return [block["weight"] @ loss for loss in losses]

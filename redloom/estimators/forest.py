@@ -3,6 +3,7 @@
 An object's density is the distribution of the training redshifts in the leaves that it reaches.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,7 @@ class ForestSettings(Settings):
 
 
 class ForestModel(RedshiftModel):
-    """The splits of all trees, and for each leaf the counts of its training redshifts by grid point."""
+    """The splits of all trees, and for each leaf the shares of its training redshifts by grid point."""
 
     algorithm = "forest"
     settings_type = ForestSettings
@@ -53,20 +54,20 @@ class ForestModel(RedshiftModel):
         return bound.filled_mags()
 
     def scorer(self) -> Scorer:
-        edges, splits, sizes, points, counts, trained_grid = (
-            self.state[name] for name in ("edges", "splits", "leaf_sizes", "leaf_points", "leaf_counts", "grid")
+        edges, splits, sizes, points, shares, trained_grid = (
+            self.state[name] for name in ("edges", "splits", "leaf_sizes", "leaf_points", "leaf_shares", "grid")
         )
         grid, use_colours = self.settings.grid, len(edges) > len(BANDS)
         sigma = max(self.settings.sigmafactor * (trained_grid[1] - trained_grid[0]), (grid[1] - grid[0]) / 2)
         smoothing, weights = gaussian_kernel(trained_grid, grid, sigma), trapezoid_weights(grid)
-        starts, first_leaf = np.cumsum(sizes) - sizes, splits.shape[1] * np.arange(len(splits))
+        # The entries of all leaves lie end to end in ``points`` and ``shares``, tree by tree.
+        first_entry, first_leaf = np.cumsum(sizes) - sizes, splits.shape[1] * np.arange(len(splits))
 
         def score(mags: np.ndarray) -> dict[str, np.ndarray]:
             reached = trees.leaves(trees.to_bins(_attributes(mags, use_colours), edges), splits).T + first_leaf
-            lengths = sizes[reached].ravel()
-            entries = np.arange(lengths.sum()) + np.repeat(starts[reached].ravel() - np.cumsum(lengths) + lengths, lengths)
+            entries = _ranges(first_entry[reached].ravel(), sizes[reached].ravel())
             row_starts = np.repeat(np.arange(len(mags)) * len(trained_grid), sizes[reached].sum(axis=1))
-            pooled = np.bincount(row_starts + points[entries], counts[entries], len(mags) * len(trained_grid))
+            pooled = np.bincount(row_starts + points[entries], shares[entries], len(mags) * len(trained_grid))
             return {"yvals": unit_area(pooled.reshape(len(mags), -1) @ smoothing, weights)}
 
         return score
@@ -91,10 +92,9 @@ class ForestEstimator(RedshiftEstimator):
             def draw(block: Block) -> Block:
                 random = np.random.default_rng([seed, block["number"]])
                 perturbed = (random.normal(block["features"][:, : len(BANDS)], block["errors"]) for _ in range(copies))
-                return {
-                    "bins": [trees.to_bins(_attributes(mags, use_colours), edges) for mags in perturbed],
-                    "draws": random.poisson(block["weight"], (copies * per_copy, len(block["weight"]))).astype(np.float32),
-                }
+                bins = [trees.to_bins(_attributes(mags, use_colours), edges) for mags in perturbed]
+                bootstrap = random.poisson(block["weight"], (copies * per_copy, len(block["weight"])))
+                return {"bins": bins, "draws": bootstrap.astype(np.float32)}
 
             def tree_rows(block: Block, tree: int) -> tuple:
                 return block["bins"][tree // per_copy], block["draws"][tree], block["redshift"][:, None]
@@ -118,11 +118,16 @@ def _attributes(mags: np.ndarray, use_colours: bool) -> np.ndarray:
     return np.hstack([mags, mags[:, :-1] - mags[:, 1:]]) if use_colours else mags
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers of many ranges, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def _leaf_contents(training: TrainingSet, tree_rows: trees.TreeRows, splits: np.ndarray, grid: np.ndarray) -> dict:
     """The share of each leaf's training redshifts at each grid point, for the points that have any."""
     n_trees, n_leaves, _ = splits.shape
 
-    def count(block: Block):
+    def count(block: Block) -> Iterator[tuple[int, trees.Histogram]]:
         points = np.rint(np.interp(block["redshift"], grid, np.arange(len(grid)))).astype(int)
         for tree in range(n_trees):
             bins, weight, _ = tree_rows(block, tree)
@@ -138,4 +143,4 @@ def _leaf_contents(training: TrainingSet, tree_rows: trees.TreeRows, splits: np.
     found = training.by_key(count, trees.merge, shares, n_trees)
     empty = np.zeros(n_leaves, int), np.zeros(0, np.uint16), np.zeros(0, np.float32)
     columns = zip(*(found.get(tree, empty) for tree in range(n_trees)))
-    return dict(zip(("leaf_sizes", "leaf_points", "leaf_counts"), map(np.concatenate, columns)))
+    return dict(zip(("leaf_sizes", "leaf_points", "leaf_shares"), map(np.concatenate, columns)))

@@ -175,7 +175,9 @@ def _width_scale(training: TrainingSet, parameters: Parameters) -> np.ndarray:
         return [np.bincount(needed, block["copies"] * (1 - block["trains"]), len(factors))]
 
     covered = np.cumsum(training.total(count)[0])
-    return factors[np.searchsorted(covered, ONE_SIGMA * covered[-1])] if covered[-1] >= CALIBRATION_ROWS else np.ones(())
+    if covered[-1] < CALIBRATION_ROWS:
+        return np.ones(())
+    return factors[np.searchsorted(covered, ONE_SIGMA * covered[-1])]
 
 
 def _scaling(training: TrainingSet, decorrelate: bool) -> Parameters:
@@ -277,7 +279,7 @@ def _optimize(training: TrainingSet, start: Parameters, settings: GaussianSettin
     for iteration in range(settings.max_iter):
         # The starting weights say nothing about which labels are wrong, and give no useful gradient.
         statistics = partial(_statistics, present, outlier_density if iteration else 0.0)
-        score, gram, target, by_product, by_noise, by_level = training.total(statistics)
+        score, gram, target, by_product, by_noise, by_level = training.total(statistics, chunk_rows=1_536)
         covariance = np.linalg.inv(gram + PRIOR_PRECISION["mean"] * np.eye(len(gram)))
         solved = present | {"weights": covariance @ target, "covariance": covariance}
         if iteration == 0:

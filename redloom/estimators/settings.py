@@ -9,7 +9,7 @@ from typing import Any, Self, get_args, get_origin
 import numpy as np
 from pyspark.sql.types import StructType
 
-from redloom import bands as survey
+from redloom import bands as system
 from redloom.functions.expressions import double
 from redloom.grid import even_grid
 from redloom.operators.features import Photometry, is_labelled
@@ -26,16 +26,16 @@ class Settings:
 
     # The struct or HDF5 group that holds the columns, and their names. Explicit lists beat the templates.
     group: str = ""
-    column_template: str = survey.MAG_TEMPLATE
-    column_template_error: str = survey.MAG_ERROR_TEMPLATE
+    column_template: str = system.MAG_TEMPLATE
+    column_template_error: str = system.MAG_ERROR_TEMPLATE
     bands: tuple[str, ...] = ()
     err_bands: tuple[str, ...] = ()
     redshift_col: str = "redshift"
     # These two name a band by its letter or by its magnitude column.
-    ref_band: str = survey.REFERENCE_BAND
+    ref_band: str = system.REFERENCE_BAND
     mag_limits: dict = field(default_factory=dict)
-    nondetect_val: float = survey.UNDETECTED
-    unobserved_val: float = survey.UNOBSERVED
+    nondetect_val: float = system.UNDETECTED
+    unobserved_val: float = system.UNOBSERVED
     zmin: float = 0.0
     zmax: float = 3.0
     nzbins: int = 301
@@ -54,8 +54,8 @@ class Settings:
     def require_per_band(self, *names: str) -> None:
         """Refuse parameters that do not have exactly one value per band."""
         for name in names:
-            if len(getattr(self, name)) != len(survey.BANDS):
-                raise ValueError(f"{name} needs one value for each of the bands {', '.join(survey.BANDS)}")
+            if len(getattr(self, name)) != len(system.BANDS):
+                raise ValueError(f"{name} needs one value for each of the bands {', '.join(system.BANDS)}")
 
     @property
     def grid(self) -> np.ndarray:
@@ -65,23 +65,23 @@ class Settings:
     @property
     def mag_columns(self) -> list[str]:
         """The names of the six magnitude columns."""
-        return list(self.bands) or survey.per_band(self.column_template)
+        return list(self.bands) or system.per_band(self.column_template)
 
     @property
     def error_columns(self) -> list[str]:
         """The names of the six error columns."""
-        return list(self.err_bands) or survey.per_band(self.column_template_error)
+        return list(self.err_bands) or system.per_band(self.column_template_error)
 
     def photometry(self, schema: StructType, source: str = "the input") -> Photometry:
         """Bind a table's magnitudes and errors as doubles. Fails if any of the twelve columns is missing."""
         columns = require_columns(schema, self.mag_columns + self.error_columns, self.group, source)
         values = [f"double({column})" for column in columns]
-        mags, errors = values[: len(survey.BANDS)], values[len(survey.BANDS) :]
-        for own, standard in ((self.nondetect_val, survey.UNDETECTED), (self.unobserved_val, survey.UNOBSERVED)):
+        mags, errors = values[: len(system.BANDS)], values[len(system.BANDS) :]
+        for own, standard in ((self.nondetect_val, system.UNDETECTED), (self.unobserved_val, system.UNOBSERVED)):
             if own != standard and math.isfinite(own):
                 mags = [f"if({mag} = {double(own)}, {double(standard)}, {mag})" for mag in mags]
-        limits = list((survey.MAGNITUDE_LIMITS | self.mag_limits).values())
-        return Photometry(mags, errors, limits, survey.BANDS.index(self.ref_band))
+        limits = list((system.MAGNITUDE_LIMITS | self.mag_limits).values())
+        return Photometry(mags, errors, limits, system.BANDS.index(self.ref_band))
 
     def redshift(self, schema: StructType) -> str:
         """Bind a training table's label. Fails if the column is missing."""
@@ -106,9 +106,9 @@ class Settings:
         return ids[:1] or list(self.photometry(schema).mags)
 
     def _letter(self, name: str) -> str:
-        for names in (survey.BANDS, self.mag_columns, survey.MAGS):
+        for names in (system.BANDS, self.mag_columns, system.MAGS):
             if name in names:
-                return survey.BANDS[names.index(name)]
+                return system.BANDS[names.index(name)]
         raise ValueError(f"{name!r} is neither a band nor one of the magnitude columns")
 
 

@@ -138,9 +138,10 @@ class TemplateModel(RedshiftModel):
             peaks = terms.max(axis=1)
             best = peaks.max(axis=1, keepdims=True)
             rows, points = np.nonzero(peaks >= best - reach)
-            densities = np.zeros_like(peaks)
             # Relative to the best term, even an object that fits nothing keeps its density.
-            densities[rows, points] = np.exp(np.maximum(terms[rows, :, points] - best[rows], LEAST_EXPONENT)).sum(axis=1)
+            relative = np.maximum(terms[rows, :, points] - best[rows], LEAST_EXPONENT)
+            densities = np.zeros_like(peaks)
+            densities[rows, points] = np.exp(relative).sum(axis=1)
             if smoothing is not None:
                 densities = densities @ smoothing
             densities[densities < p_min * densities.max(axis=1, keepdims=True)] = 0

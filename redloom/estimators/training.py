@@ -12,12 +12,14 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from redloom.batches import to_matrix
 from redloom.functions.expressions import named
@@ -31,7 +33,7 @@ Block = dict[str, Any]
 ROWS_PER_BLOCK = 50_000
 # Small samples are still shared out, up to this many blocks of at least about this many rows.
 SMALL_BLOCKS, SMALL_BLOCK_ROWS = 8, 2_000
-# One task, or the coordinating process, adds up at most about this many partial sums.
+# No step of a pass adds up more than about this many partial sums in one place.
 FAN_IN = 64
 
 
@@ -44,10 +46,20 @@ class TrainingSet:
         self._partitions = blocks.getNumPartitions()
         self.n_rows = n_rows
 
-    def total(self, statistics: Callable[[Block], Sequence[Any]]) -> list[np.ndarray]:
-        """One pass: the sums over all blocks of each of the arrays that the function gives."""
+    def total(self, statistics: Callable[[Block], Sequence[Any]], chunk_rows: int | None = None) -> list[np.ndarray]:
+        """One pass: the sums over all rows of each of the arrays that the function gives for a block.
+
+        With ``chunk_rows`` it gets that many rows at a time, so that wide intermediate arrays stay in the cache.
+        """
+
+        def in_chunks(block: Block) -> Sequence[Any]:
+            arrays = {name: values for name, values in block.items() if isinstance(values, np.ndarray)}
+            starts = range(0, max(len(block["weight"]), 1), chunk_rows)
+            chunks = ({name: values[start : start + chunk_rows] for name, values in arrays.items()} for start in starts)
+            return reduce(_add, map(statistics, chunks))
+
         depth = max(1, math.ceil(math.log(self._partitions, FAN_IN)))
-        return self._blocks.map(statistics).treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
+        return self._blocks.map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
 
     def by_key(self, emit: Callable, merge: Callable, finish: Callable, keys: int) -> dict[int, Any]:
         """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are."""
@@ -84,10 +96,10 @@ def training_set(rows: DataFrame, **columns: str | Sequence[str]) -> Iterator[Tr
     n_rows = rows.count()
     if n_rows == 0:
         log.warning("The training set has no usable rows, so the model learns nothing")
-    partitions = max(2, min(SMALL_BLOCKS, n_rows // SMALL_BLOCK_ROWS), math.ceil(n_rows / ROWS_PER_BLOCK))
     values = rows.select(*named(**{f"v{k}": f"double({expression})" for k, expression in enumerate(expressions)}))
     names = values.columns
-    arranged = values.groupBy(names).count().repartition(partitions, *names).sortWithinPartitions(names)
+    merged = values.groupBy(names).count()
+    arranged = merged.repartition(_block_count(n_rows), F.xxhash64(*names)).sortWithinPartitions(names)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,3 +127,14 @@ def feature_moments(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
 
     first, second = (moment / max(training.n_rows, 1) for moment in training.total(sums))
     return first, second - np.outer(first, first)
+
+
+def _add(left: Sequence[Any], right: Sequence[Any]) -> list[np.ndarray]:
+    return list(map(np.add, left, right))
+
+
+def _block_count(n_rows: int) -> int:
+    """It follows from the number of rows alone, so that the size of the cluster does not change a model."""
+    if n_rows < SMALL_BLOCKS * SMALL_BLOCK_ROWS:
+        return max(2, n_rows // SMALL_BLOCK_ROWS)
+    return SMALL_BLOCKS * math.ceil(n_rows / (SMALL_BLOCKS * ROWS_PER_BLOCK))

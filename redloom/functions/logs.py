@@ -4,7 +4,7 @@ A regular expression costs many times as much as a plain string function. So one
 the head of a line, and plain functions take the line apart.
 """
 
-from redloom.functions.expressions import text
+from redloom.functions.expressions import all_of, text
 
 # Batch logs: the name of a submission's main log, the head of a stage event, a task's description, a task failure.
 MAIN_LOG = r"\Aslurm-(\d{1,18})\.out\z"
@@ -40,21 +40,25 @@ def is_main_log(name: str) -> str:
     return f"(startswith({name}, 'slurm-') AND {matches(name, MAIN_LOG)})"
 
 
-def is_problem(line: str) -> str:
-    """Whether a line holds a problem word in any case of its ASCII letters.
+def ascii_lower(line: str) -> str:
+    """A line in lower case, to search for ASCII words. The Kelvin sign is kept from turning into a k."""
+    return f"lower(replace({line}, '\N{KELVIN SIGN}', '?'))"
 
-    ``lower`` would also turn the Kelvin sign into a k, so that is taken out of the way first.
-    """
-    folded = f"lower(replace({line}, '\N{KELVIN SIGN}', '?'))"
-    return "(" + " OR ".join(f"contains({folded}, '{word}')" for word in PROBLEM_WORDS) + ")"
+
+def has_problem_word(lowered: str) -> str:
+    """Whether a line in lower case holds one of the ``PROBLEM_WORDS``, also inside a longer word."""
+    return "(" + " OR ".join(f"contains({lowered}, '{word}')" for word in PROBLEM_WORDS) + ")"
 
 
 def task_id(description: str) -> str:
     """The id in a description of the form "estimate <path> id=<up to 18 digits>"; null for any other."""
     digits = f"substring_index({description}, {text(TASK_ID_MARK)}, -1)"
-    is_long_enough = f"length({description}) >= length({digits}) + {len(TASK_PREFIX + TASK_ID_MARK)}"
-    is_number = matches(digits, r"\A\d{1,18}\z")
-    return f"if(startswith({description}, {text(TASK_PREFIX)}) AND {is_long_enough} AND {is_number}, bigint({digits}), NULL)"
+    conditions = [
+        f"startswith({description}, {text(TASK_PREFIX)})",
+        f"length({description}) >= length({digits}) + {len(TASK_PREFIX + TASK_ID_MARK)}",
+        matches(digits, r"\A\d{1,18}\z"),
+    ]
+    return f"if({all_of(conditions)}, bigint({digits}), NULL)"
 
 
 def task_path(description: str) -> str:

@@ -1,4 +1,9 @@
-"""Formulas on relative file paths."""
+"""Formulas on relative file paths. They cut by bytes, which Spark does without walking through the characters."""
+
+
+def after_prefix(path: str, prefix: str) -> str:
+    """What follows a leading part of the path and the slash after that."""
+    return f"string(substring(binary({path}), octet_length({prefix}) + 2))"
 
 
 def file_name(path: str) -> str:
@@ -8,13 +13,13 @@ def file_name(path: str) -> str:
 
 def parent_prefix(path: str) -> str:
     """Everything before the last segment, with its closing slash."""
-    return f"left({path}, length({path}) - length({file_name(path)}))"
+    return _without_last(path, f"octet_length({file_name(path)})")
 
 
 def without_extension(path: str) -> str:
     """The path up to the last dot of its last segment, if that has one."""
-    stem = f"left({path}, length({path}) - length(substring_index({path}, '.', -1)) - 1)"
-    return f"if(contains({file_name(path)}, '.'), {stem}, {path})"
+    extension_bytes = f"octet_length(substring_index({path}, '.', -1)) + 1"
+    return _without_last(path, f"({extension_bytes}) * int(contains({file_name(path)}, '.'))")
 
 
 def top_folder(path: str) -> str:
@@ -24,4 +29,8 @@ def top_folder(path: str) -> str:
 
 def below_top(path: str) -> str:
     """The path within its ``top_folder``."""
-    return f"substring({path}, instr({path}, '/') + 1)"
+    return after_prefix(path, top_folder(path))
+
+
+def _without_last(path: str, n_bytes: str) -> str:
+    return f"string(substring(binary({path}), 1, octet_length({path}) - {n_bytes}))"

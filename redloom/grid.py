@@ -56,7 +56,8 @@ def density_losses(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarra
 def gaussian_densities(means: np.ndarray, widths: np.ndarray, grid: np.ndarray) -> np.ndarray:
     """Normal densities on a grid. Values below ``SMALLEST_DENSITY`` are 0."""
     with np.errstate(over="ignore"):
-        values = np.exp(-0.5 * ((grid - means[:, None]) / widths[:, None]) ** 2) / (widths[:, None] * np.sqrt(2 * np.pi))
+        deviations = (grid - means[:, None]) / widths[:, None]
+        values = np.exp(-0.5 * deviations**2) / (widths[:, None] * np.sqrt(2 * np.pi))
     return np.where(values < SMALLEST_DENSITY, 0.0, values)
 
 

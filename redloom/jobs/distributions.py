@@ -12,6 +12,7 @@ from redloom.functions.expressions import derive, doubles, named
 from redloom.operators import stacking
 from redloom.operators.cleaning import Cuts, science_sample
 from redloom.operators.densities import IS_GAUSSIAN, Grids, gaussians_to_grid
+from redloom.operators.dust import DustMap
 from redloom.operators.joins import salted_join, spread
 from redloom.operators.preprocess import OBJECT_ID, ROW_KEY, PhotometryOptions
 from redloom.operators.profiles import keyed_sample, sample_size
@@ -28,10 +29,10 @@ FILES_PER_CSV = 20_000
 
 def raw_distribution(
     raw: DataFrame,
-    dust: DataFrame | None,
+    dust: DustMap | None,
     model: RedshiftModel,
     output_folder: str,
-    options: PhotometryOptions = PhotometryOptions(primary_only=True, dust_map="polar"),
+    options: PhotometryOptions = PhotometryOptions(primary_only=True),
     cuts: Cuts = Cuts(),
 ) -> DataFrame:
     """From a raw catalog to the summed densities of its clean objects, one row per grid point.

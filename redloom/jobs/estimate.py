@@ -23,8 +23,8 @@ from redloom.functions.expressions import named
 from redloom.operators.preprocess import ROW_KEY
 from redloom.sources import sink
 from redloom.sources.ensembles import ROWS_PER_ENSEMBLE
+from redloom.sources.listing import list_files, read_headers
 from redloom.sources.storage import locate
-from redloom.sources.tree import list_files, read_headers
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def estimate_catalog(
     model: RedshiftModel,
     output_folder: str,
     keep: Sequence[str] = ID_COLUMNS,
-    max_rows: int = ROWS_PER_ENSEMBLE,
+    max_rows: int | None = None,
 ) -> Estimation:
     """Write the model's results for every input file under the same relative path and in the same format.
 
@@ -59,6 +59,7 @@ def estimate_catalog(
         if layout.n_rows:
             model.settings.photometry(layout.schema, layout.example)
     spark, schema = catalog.rows.sparkSession, catalog.rows.schema
+    max_rows = max_rows or ROWS_PER_ENSEMBLE[catalog.file_format]
     kept = {name: column for name in keep if (column := model.settings.find(schema, name))}
     arguments = {
         "algorithm": model.algorithm,
@@ -97,7 +98,8 @@ def _score_and_write(
 ) -> sink.Written:
     """Densities go from the scorer straight into the file's encoder, so they never enter the JVM."""
     scoring, encode = model.scoring(catalog.rows.schema), sink.ENSEMBLE_ENCODERS[catalog.file_format]
-    rows = sink.mirrored(catalog.rows, catalog, max_rows).select(sink.PATH, sink.PART, *named(**columns, **scoring.inputs))
+    arranged = sink.mirrored(catalog.rows, catalog, max_rows)
+    rows = arranged.select(sink.PATH, sink.PART, *named(**columns, **scoring.inputs))
     schema = StructType([*(rows.schema[name] for name in columns), *StructType.fromDDL(model.results)])
     if catalog.extent.n_rows == 0:
         return sink.Written(0, 0, schema)

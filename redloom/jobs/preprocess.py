@@ -7,10 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.catalog import BOOKKEEPING, LAYOUT, POSITION, Catalog
+from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, POSITION, Catalog
 from redloom.functions.expressions import derive, named
 from redloom.functions.paths import without_extension
 from redloom.operators.cleaning import Cuts, flag_clean
+from redloom.operators.dust import DustMap
 from redloom.operators.pieces import assign_pieces, check_row_limit
 from redloom.operators.preprocess import PRIMARY_FLAG, ROW_KEY, PhotometryOptions, preprocess
 from redloom.operators.standardize import standardize
@@ -37,7 +38,6 @@ class PreprocessOptions(PhotometryOptions):
     output_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        super().__post_init__()
         check_row_limit(self.max_rows)
         if self.output_format not in sink.TABLE_ENCODERS:
             raise ValueError(f"Unknown output format {self.output_format!r}")
@@ -55,7 +55,7 @@ def preprocess_folder(
     input_path: str,
     output_folder: str,
     options: PreprocessOptions = PreprocessOptions(),
-    dust: DataFrame | None = None,
+    dust: DustMap | None = None,
     patterns: Sequence[str] = (),
 ) -> sink.Written:
     """Preprocess a file, or the files of a tree, into pieces that mirror the input's folders."""
@@ -67,21 +67,22 @@ def write_pieces(
     catalog: Catalog,
     output_folder: str,
     options: PreprocessOptions = PreprocessOptions(),
-    dust: DataFrame | None = None,
+    dust: DustMap | None = None,
 ) -> sink.Written:
     """Preprocess a catalog and write one file per non-empty piece, with its rows in their order.
 
     Each file's own columns decide whether its magnitudes are copied or come from fluxes, and the
     column ``photometry`` records which. Files are cut before any row is filtered out.
-    At most one shuffle carries the narrow rows to the task that writes their piece.
+    Rows that have to be shuffled to the task that writes their piece are already narrow by then.
     """
     _warn_of_absent(catalog, [options.ra, options.dec, PRIMARY_FLAG])
     piece = {sink.PATH: without_extension("source_file"), sink.PART: "piece"}
     rows = derive(assign_pieces(catalog, options.max_rows), **piece)
-    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, POSITION, LAYOUT], catalog.layouts)
-    shared_names = (catalog.in_file_order or len(catalog.layouts) > 1) and _have_shared_stem(catalog.files)
-    if not catalog.in_file_order or options.dust_map or shared_names:
-        rows = sink.arrange(rows, [POSITION], catalog.tasks(ROWS_PER_FILE))
+    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, *BOOKKEEPING], catalog.layouts)
+    shared_names = catalog.is_scanned and _have_shared_stem(catalog.files)
+    if shared_names or (dust and not dust.is_broadcast):
+        rows = rows.drop(IN_ORDER)
+    rows = sink.arrange_catalog(rows.drop(FILE_ROWS), catalog.tasks(ROWS_PER_FILE))
     if options.output_format == "parquet":
         rows = derive(rows, photometry=f"if({options.flux_rows(catalog.layouts)}, 'flux', 'magnitude')")
     else:

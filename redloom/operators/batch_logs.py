@@ -128,7 +128,8 @@ def task_states(logs: DataFrame) -> DataFrame:
         "stack(2, if(event_time IS NULL, NULL, task_id), kind, event_time, bigint(_failed), 'failure', NULL) "
         "AS (task_id, kind, event_time)",
     )
-    tasks = mentions.where("task_id IS NOT NULL").groupBy(*TASK).agg(*named(**_SPAN, failed="bool_or(kind = 'failure')"))
+    facts = named(**_SPAN, failed="bool_or(kind = 'failure')")
+    tasks = mentions.where("task_id IS NOT NULL").groupBy(*TASK).agg(*facts)
     state = "CASE WHEN finished_at IS NOT NULL THEN 'finished' WHEN failed THEN 'failed' ELSE 'running' END"
     return tasks.select(*TASK, *named(state=state), "started_at", "finished_at", *named(duration_us=DURATION))
 
@@ -166,7 +167,8 @@ def failures_per_host(logs: DataFrame) -> DataFrame:
 
 def problem_logs(logs: DataFrame) -> DataFrame:
     """The logs that mention trouble, with the number of such lines and the first of them."""
-    lines = logs.where(formats.is_problem("line_text")).select(*LOG, "line_no").distinct()
+    lowered = derive_once(logs, line_text=formats.ascii_lower("line_text"))
+    lines = lowered.where(formats.has_problem_word("line_text")).select(*LOG, "line_no").distinct()
     return lines.groupBy(*LOG).agg(*named(problem_lines="count(*)", first_line_no="min(line_no)"))
 
 
@@ -206,7 +208,8 @@ def _failure_field(group: int) -> str:
 
 
 def _failure_lines(logs: DataFrame) -> DataFrame:
-    lines = logs.where(f"startswith(line_text, 'Error') AND {matches('line_text', formats.TASK_FAILURE)}").where(IS_MAIN_LOG)
+    candidates = logs.where(f"startswith(line_text, 'Error') AND {IS_MAIN_LOG}")
+    lines = candidates.where(matches("line_text", formats.TASK_FAILURE))
     fields = named(
         exit_code=f"int({_failure_field(1)})",
         signal_no=f"int({_failure_field(2)})",

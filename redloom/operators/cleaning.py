@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from redloom.bands import MAG_TEMPLATE, REFERENCE_BAND, per_band
 from redloom.catalog import BOOKKEEPING, Catalog, lacks_column
 from redloom.functions.expressions import all_of, derive, derive_once, double, is_finite, named, quoted
+from redloom.operators.dust import DustMap
 from redloom.operators.preprocess import OBJECT_ID, PRIMARY_FLAG, PhotometryOptions, preprocess
 from redloom.schemas import find_field, require_columns
 
@@ -53,7 +54,7 @@ def clean(objects: DataFrame, cuts: Cuts = Cuts()) -> DataFrame:
 
 
 def science_sample(
-    raw: DataFrame, options: PhotometryOptions, dust: DataFrame | None = None, cuts: Cuts = Cuts()
+    raw: DataFrame, options: PhotometryOptions, dust: DustMap | None = None, cuts: Cuts = Cuts()
 ) -> DataFrame:
     """Preprocess a raw catalog or stream and keep its clean rows."""
     objects = preprocess(raw, options, dust)

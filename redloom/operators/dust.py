@@ -1,85 +1,115 @@
 """Milky Way dust: the reddening E(B-V) at each object's position, and magnitudes corrected for it.
 
 Real maps have tens of millions of cells, too many to broadcast as one row each. Packed into small
-tiles they take little more than four bytes per cell, so the catalog still need not be shuffled.
+tiles they take little more than their values do, so the catalog still need not be shuffled.
 A map that is too large even so is joined by tile, with crowded tiles salted.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from redloom.bands import BANDS, EXTINCTION_PER_EBV, MAGS
 from redloom.functions.expressions import derive, derive_once, double, named, quoted
 from redloom.functions.photometry import is_detected
-from redloom.operators.joins import lookup_join
+from redloom.operators.joins import fits_broadcast, lookup_join
 from redloom.operators.sky import with_galactic, with_healpix, with_image_point
 
-TILE_SIDE = 16
-TILE_PIXELS = 64
-
-
-def polar_reddening(objects: DataFrame, dust: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
-    """Add ``ebv``, interpolated between the four nearest cells of a map of ``hemisphere, ix, iy, ebv``."""
-    cells = dust.count()
-    size = math.isqrt(cells // 2)
-    if size < 2 or cells != 2 * size * size:
-        raise ValueError(f"A polar dust map has two complete square images, which {cells} cells cannot be")
-
-    # A tile also holds the first row and column of its neighbours, so all four cells are in one tile.
-    def tiles_of(cell: str) -> str:
-        return f"explode(array_distinct(array({cell} div {TILE_SIDE}, ({cell} - 1) div {TILE_SIDE})))"
-
-    copies = derive(derive(dust, _tx=tiles_of("ix")), _ty=tiles_of("iy"))
-    tiles = _pack(derive(copies, _tile=f"((hemisphere + 1) * {size} + _ty) * {size} + _tx"), "iy, ix")
-
-    placed = with_image_point(with_galactic(objects, ra, dec), size)
-    placed = derive(placed, **{cell: f"if({cell} = {size - 1}, {size - 2}, {cell})" for cell in ("ix", "iy")})
-    width = f"least({TILE_SIDE + 1}, {size} - (ix - ix % {TILE_SIDE}))"
-    placed = derive(
-        placed,
-        _tile=f"((hemisphere + 1) * {size} + iy div {TILE_SIDE}) * {size} + ix div {TILE_SIDE}",
-        _below=f"int(iy % {TILE_SIDE} * {width} + ix % {TILE_SIDE})",
-        _above=f"int((iy % {TILE_SIDE} + 1) * {width} + ix % {TILE_SIDE})",
-        _dx="x - ix",
-        _dy="y - iy",
-    )
-    n_tiles = 2 * math.ceil(size / TILE_SIDE) ** 2
-    joined = lookup_join(placed, tiles, ["_tile"], entries=n_tiles, entry_bytes=_tile_bytes(dust, (TILE_SIDE + 1) ** 2))
-    below, above = (f"((1 - _dx) * _cells[{row}] + _dx * _cells[{row} + 1])" for row in ("_below", "_above"))
-    return derive_once(joined, ebv=f"(1 - _dy) * {below} + _dy * {above}").selectExpr(*map(quoted, objects.columns), "ebv")
-
-
-def pixel_reddening(objects: DataFrame, dust: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
-    """Add ``ebv``, the value of the object's own pixel in a nested HEALPix map of ``pixel, ebv``."""
-    pixels = dust.count()
-    nside = math.isqrt(pixels // 12)
-    if nside < 1 or pixels != 12 * nside * nside:
-        raise ValueError(f"A HEALPix dust map has 12 * nside**2 pixels, not {pixels}")
-    tiles = _pack(derive(dust, _tile=f"pixel div {TILE_PIXELS}"), "pixel")
-    placed = derive(with_healpix(with_galactic(objects, ra, dec), nside), _tile=f"pixel div {TILE_PIXELS}")
-    n_tiles = math.ceil(pixels / TILE_PIXELS)
-    joined = lookup_join(placed, tiles, ["_tile"], entries=n_tiles, entry_bytes=_tile_bytes(dust, TILE_PIXELS))
-    reddened = derive_once(joined, ebv=f"double(_cells[int(pixel % {TILE_PIXELS})])")
-    return reddened.selectExpr(*map(quoted, objects.columns), "ebv")
+
+class DustMap(ABC):
+    """A complete map of the sky, packed into tiles."""
+
+    def __init__(self, cells: DataFrame, order: str, n_tiles: int, tile_cells: int):
+        """``cells`` has each cell's ``ebv`` and its ``_tile``, within which ``order`` gives its place."""
+        self._tiles = cells.groupBy("_tile").agg(*named(_cells=f"sort_array(collect_list(struct({order}, ebv))).ebv"))
+        cell_bytes = 4 if dict(cells.dtypes)["ebv"] == "float" else 8
+        self._size = {"entries": n_tiles, "entry_bytes": tile_cells * cell_bytes + tile_cells // 8}
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether ``attach`` leaves the objects where they are."""
+        return fits_broadcast(**self._size)
+
+    def attach(self, objects: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
+        """Add ``ebv``, which is null without a valid position."""
+        placed, ebv = self._look_up(with_galactic(objects, ra, dec))
+        joined = lookup_join(placed, self._tiles, ["_tile"], **self._size)
+        return derive_once(joined, ebv=ebv).selectExpr(*map(quoted, objects.columns), "ebv")
+
+    @abstractmethod
+    def _look_up(self, galactic: DataFrame) -> tuple[DataFrame, str]:
+        """The objects with their ``_tile``, and the expression for their reddening from its ``_cells``."""
+
+
+class PolarMap(DustMap):
+    """Two square images of ``hemisphere, ix, iy, ebv``, interpolated between the four nearest cells.
+
+    A tile also holds the first row and column of its neighbours, so all four cells are in one tile.
+    """
+
+    SIDE = 8
+
+    def __init__(self, cells: DataFrame):
+        n_cells = cells.count()
+        self.size = math.isqrt(n_cells // 2)
+        if self.size < 2 or n_cells != 2 * self.size**2:
+            raise ValueError(f"A polar dust map has two complete square images, which {n_cells} cells cannot be")
+        for tile, cell in (("_column", "ix"), ("_row", "iy")):
+            own_and_previous = f"array({cell} div {self.SIDE}, ({cell} - 1) div {self.SIDE})"
+            cells = derive(cells, **{tile: f"explode(array_distinct({own_and_previous}))"})
+        n_tiles = 2 * math.ceil(self.size / self.SIDE) ** 2
+        super().__init__(derive(cells, _tile=self._tile("_column", "_row")), "iy, ix", n_tiles, (self.SIDE + 1) ** 2)
+
+    def _tile(self, column: str, row: str) -> str:
+        across = math.ceil(self.size / self.SIDE)
+        return f"((hemisphere + 1) div 2 * {across} + {row}) * {across} + {column}"
+
+    def _look_up(self, galactic: DataFrame) -> tuple[DataFrame, str]:
+        side, last = self.SIDE, self.size - 1
+        placed = with_image_point(galactic, self.size)
+        placed = derive(placed, **{cell: f"if({cell} = {last}, {last - 1}, {cell})" for cell in ("ix", "iy")})
+        placed = derive(placed, _width=f"int(least({side + 1}, {self.size} - (ix - ix % {side})))")
+        placed = derive(
+            placed,
+            _tile=self._tile(f"ix div {side}", f"iy div {side}"),
+            _corner=f"int(iy % {side} * _width + ix % {side})",
+            _dx="x - ix",
+            _dy="y - iy",
+        )
+        below = "((1 - _dx) * _cells[_corner] + _dx * _cells[_corner + 1])"
+        above = "((1 - _dx) * _cells[_corner + _width] + _dx * _cells[_corner + _width + 1])"
+        return placed, f"(1 - _dy) * {below} + _dy * {above}"
+
+
+class PixelMap(DustMap):
+    """A nested HEALPix map of ``pixel, ebv``. An object has the value of its own pixel."""
+
+    TILE_PIXELS = 64
+
+    def __init__(self, cells: DataFrame):
+        n_cells = cells.count()
+        self.nside = math.isqrt(n_cells // 12)
+        if self.nside < 1 or n_cells != 12 * self.nside**2:
+            raise ValueError(f"A HEALPix dust map has 12 * nside**2 pixels, not {n_cells}")
+        n_tiles = math.ceil(n_cells / self.TILE_PIXELS)
+        super().__init__(derive(cells, _tile=f"pixel div {self.TILE_PIXELS}"), "pixel", n_tiles, self.TILE_PIXELS)
+
+    def _look_up(self, galactic: DataFrame) -> tuple[DataFrame, str]:
+        placed = derive(with_healpix(galactic, self.nside), _tile=f"pixel div {self.TILE_PIXELS}")
+        return placed, f"double(_cells[int(pixel % {self.TILE_PIXELS})])"
 
 
 # The two kinds of map, also under the names of the published maps of each kind and a common misspelling.
-DUST_MAPS = {
-    "polar": polar_reddening,
-    "sfd": polar_reddening,
-    "pixels": pixel_reddening,
-    "planck": pixel_reddening,
-    "plank": pixel_reddening,
-}
+DUST_MAPS = {"polar": PolarMap, "sfd": PolarMap, "pixels": PixelMap, "planck": PixelMap, "plank": PixelMap}
 
 
-def reddening_lookup(name: str) -> Callable[..., DataFrame]:
-    """The operator that adds ``ebv`` from the named kind of map."""
+def open_dust_map(name: str, cells: DataFrame) -> DustMap:
+    """A table of cells as the kind of map of that name."""
     if name not in DUST_MAPS:
         raise ValueError(f"Unknown dust map {name!r}; choose from {', '.join(DUST_MAPS)}")
-    return DUST_MAPS[name]
+    return DUST_MAPS[name](cells)
 
 
 def deredden(objects: DataFrame, mags: Sequence[str] = MAGS, may_be_placeholder: str = "true") -> DataFrame:
@@ -94,12 +124,3 @@ def deredden(objects: DataFrame, mags: Sequence[str] = MAGS, may_be_placeholder:
         shifted = f"{mag} - ebv * {double(EXTINCTION_PER_EBV[band])}"
         corrected[name] = f"if(({may_be_placeholder}) AND NOT {is_detected(mag)}, {mag}, {shifted})"
     return derive(objects, **corrected)
-
-
-def _pack(cells: DataFrame, order: str) -> DataFrame:
-    """One row per ``_tile``, with the values of its few cells as the array ``_cells``."""
-    return cells.groupBy("_tile").agg(*named(_cells=f"sort_array(collect_list(struct({order}, ebv))).ebv"))
-
-
-def _tile_bytes(dust: DataFrame, cells: int) -> int:
-    return cells * (4 if dict(dust.dtypes)["ebv"] == "float" else 8) + cells // 8

@@ -36,7 +36,7 @@ def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
     check_row_limit(max_rows)
     if catalog.extent.largest_file <= max_rows:
         return derive(catalog.rows, piece="0L")
-    if FILE_ROWS in catalog.rows.columns:
+    if catalog.is_scanned:
         return derive(catalog.rows, piece=_piece(POSITION, FILE_ROWS, max_rows))
 
     # Row numbers have gaps. Rank those of the long files alone, and note per block where its pieces begin.

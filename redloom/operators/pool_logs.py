@@ -126,8 +126,9 @@ class PoolHistory:
     def host_allocation(self) -> DataFrame:
         """For every host of a balanced log, the longest stretches in which it ran the same number of tasks."""
         changes = self._balanced_changes()
-        ends = changes.groupBy(*HOST).agg(*named(ends="array(min(second), max(second))"))
-        return self._stretches(changes, ends.selectExpr(*HOST, "explode(ends) AS second", "0 AS change"), HOST, "active")
+        hosts = changes.groupBy(*HOST).agg(*named(first="min(second)", last="max(second)"))
+        ends = hosts.selectExpr(*HOST, "stack(2, first, 0L, last, 0L) AS (second, change)")
+        return self._stretches(changes, ends, HOST, "active")
 
     def idle_timeline(self) -> DataFrame:
         """For every balanced log, the longest stretches in which equally many of its peak's slots stood idle.

@@ -10,7 +10,7 @@ from redloom import bands
 from redloom.catalog import Layout, in_layouts, lacks_column
 from redloom.functions.expressions import derive, finite, named, quoted, round_half_even
 from redloom.functions.photometry import flux_error_to_mag_error, flux_to_mag
-from redloom.operators.dust import deredden, reddening_lookup
+from redloom.operators.dust import DustMap, deredden
 from redloom.schemas import find_field, has_columns
 
 OBJECT_ID = "objectid"
@@ -34,13 +34,8 @@ class PhotometryOptions:
     ra: str = "coord_ra"
     dec: str = "coord_dec"
     primary_only: bool = False
-    dust_map: str | None = None
     decimals: int | None = None
 
-    def __post_init__(self) -> None:
-        if self.dust_map is not None:
-            reddening_lookup(self.dust_map)
-
     @property
     def mag_columns(self) -> list[str]:
         """The six magnitudes, then their six errors."""
@@ -66,8 +61,6 @@ class PhotometryOptions:
         return in_layouts(layouts, lambda layout: self._uses_flux(layout.schema, layout.example))
 
     def _uses_flux(self, schema: StructType, source: str) -> bool:
-        if self.dust_map and not has_columns(schema, [self.ra, self.dec]):
-            raise ValueError(f"Cannot deredden {source} without the coordinates {self.ra} and {self.dec}")
         if has_columns(schema, self.mag_columns) and not self.force_flux:
             return False
         if has_columns(schema, self.flux_columns):
@@ -80,11 +73,11 @@ class PhotometryOptions:
 def preprocess(
     raw: DataFrame,
     options: PhotometryOptions = PhotometryOptions(),
-    dust: DataFrame | None = None,
+    dust: DustMap | None = None,
     keep: Sequence[str] = ROW_KEY,
     layouts: Sequence[Layout] | None = None,
 ) -> DataFrame:
-    """Select or compute magnitudes and errors, then filter, deredden and round them as the options say.
+    """Select or compute magnitudes and errors, then filter, deredden if there is a dust map, and round.
 
     Values that are not finite become null. The result has those of ``keep`` and of the optional
     columns that exist, and the twelve magnitude columns. No row is shuffled, and it works on streams.
@@ -109,10 +102,11 @@ def preprocess(
         values[name] = f"if({from_flux}, {conversion}, {finite(column(name))})"
     narrow = raw.select(*named(**values, _from_flux=from_flux))
 
-    if options.dust_map:
-        if dust is None:
-            raise ValueError(f"Dereddening needs the table of the dust map {options.dust_map!r}")
-        reddened = reddening_lookup(options.dust_map)(narrow, dust, options.ra, options.dec)
+    if dust:
+        for layout in layouts:
+            if layout.n_rows and not has_columns(layout.schema, [options.ra, options.dec]):
+                raise ValueError(f"Cannot deredden {layout.example} without its {options.ra} and {options.dec}")
+        reddened = dust.attach(narrow, options.ra, options.dec)
         narrow = deredden(reddened, bands.per_band(options.mag_template), "NOT _from_flux").drop("ebv")
     if options.decimals is not None:
         rounded = {name: round_half_even(quoted(name), options.decimals) for name in options.mag_columns}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from redloom.bands import BANDS, FLUX_TEMPLATE, per_band
-from redloom.functions.expressions import derive, double, named, quoted, total
+from redloom.functions.expressions import double, named, quoted, total
 from redloom.functions.photometry import flux_to_mag
 from redloom.schemas import require_columns
 
@@ -23,8 +23,8 @@ def approximate_percentiles(
 
     That value's rank is off by at most ``rank_error`` of the count. Tasks merge sketches of fixed size.
     """
-    sketched = rows.groupBy(*by).agg(*named(**{count: f"count({value})"}, _found=_sketch(value, percentiles, rank_error)))
-    return _by_percentile(sketched, by, value, percentiles, count)
+    sketch = named(**{count: f"count({value})"}, _found=_sketch(value, percentiles, rank_error))
+    return _by_percentile(rows.groupBy(*by).agg(*sketch), by, value, percentiles, count)
 
 
 def magnitude_percentiles(
@@ -68,6 +68,8 @@ def _sketch(value: str, percentiles: Sequence[int], rank_error: float) -> str:
     return f"percentile_approx({value}, array({shares}), {math.ceil(2 / rank_error)})"
 
 
-def _by_percentile(sketched: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int], count: str) -> DataFrame:
+def _by_percentile(
+    sketched: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int], count: str
+) -> DataFrame:
     long = sketched.selectExpr(*by, count, f"posexplode(_found) AS (_place, {value})")
-    return derive(long, percentile=f"array({', '.join(map(str, percentiles))})[_place]").select(*by, "percentile", count, value)
+    return long.select(*by, *named(percentile=f"array({', '.join(map(str, percentiles))})[_place]"), count, value)

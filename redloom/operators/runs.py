@@ -31,9 +31,9 @@ FINAL_FIGURES = ["started_at", "finished_at", "duration_us", "input_files", "out
 def dataset_rows(listing: DataFrame) -> DataFrame:
     """Each file's ``n_rows``, the length of its longest dataset of any group, and the total of its folder."""
     longest = "if(datasets IS NULL, NULL, coalesce(array_max(datasets.n_rows), 0))"
-    files = listing.select("run_id", "folder", "rel_path", *named(n_rows=longest)).distinct()
-    folders = files.groupBy("run_id", "folder").agg(*named(folder_rows=total("n_rows")))
-    return salted_join(files, folders, ["run_id", "folder"])
+    folder = ["run_id", "folder"]
+    files = listing.dropna(subset=folder).select(*folder, "rel_path", *named(n_rows=longest)).distinct()
+    return salted_join(files, files.groupBy(*folder).agg(*named(folder_rows=total("n_rows"))), folder)
 
 
 def paths(listing: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def progress(listing: DataFrame) -> DataFrame:
 def hourly_output(listing: DataFrame) -> DataFrame:
     """Per run and clock hour, the finished outputs with their bytes and objects. It also runs on a stream."""
     hour_start = "CAST(to_date(modified_at) AS timestamp_ntz) + make_dt_interval(0, hour(modified_at))"
-    outputs = listing.where(IS_FINISHED).select(*FILE, "size_bytes", *named(hour_start=hour_start, objects=OBJECT_COUNT))
+    figures = named(hour_start=hour_start, objects=OBJECT_COUNT)
+    outputs = listing.where(IS_FINISHED).select(*FILE, "size_bytes", *figures)
     sums = named(n_files="count(*)", output_bytes=total("size_bytes"), objects=total("objects"))
     return outputs.dropDuplicates(FILE).groupBy("run_id", "hour_start").agg(*sums)
 
@@ -91,10 +92,9 @@ def hourly_output(listing: DataFrame) -> DataFrame:
 def pending(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """The inputs that a new submission would score: all of them, unless its arguments are unchanged."""
     resuming = runs.where("arguments = old_arguments").selectExpr("run_id", "true AS resumes")
-    inputs = salted_join(paths(listing).select(*FILE, "has_input", "has_output", "has_leftover"), resuming, ["run_id"], "left")
-    return inputs.where("has_input AND (resumes IS NULL OR NOT has_output)").selectExpr(
-        *FILE, "if(resumes, 'no_output', 'new_execution') AS reason", "has_leftover"
-    )
+    inputs = paths(listing).where("has_input").select(*FILE, "has_output", "has_leftover")
+    wanted = salted_join(inputs, resuming, ["run_id"], "left").where("resumes IS NULL OR NOT has_output")
+    return wanted.selectExpr(*FILE, "if(resumes, 'no_output', 'new_execution') AS reason", "has_leftover")
 
 
 def validate(listing: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def batch_statistics(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> Da
 def throughput(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> DataFrame:
     """Per algorithm, the objects that one slot scores in a second, over all successful tasks of known size."""
     inputs = listing.where(IS_INPUT).groupBy(*FILE).agg(*named(objects=f"max({OBJECT_COUNT})"))
-    per_file = batch_logs.successful_tasks(logs).groupBy(*FILE).agg(*named(tasks="count(*)", busy_us="sum(duration_us)"))
+    tasks = batch_logs.successful_tasks(logs)
+    per_file = tasks.groupBy(*FILE).agg(*named(tasks="count(*)", busy_us="sum(duration_us)"))
     per_run = per_file.join(inputs.where("objects IS NOT NULL"), FILE).groupBy("run_id")
     per_run = per_run.agg(*named(tasks="sum(tasks)", objects="sum(tasks * objects)", busy_us="sum(double(busy_us))"))
     per_algorithm = per_run.join(runs.select("run_id", "algorithm"), "run_id").groupBy("algorithm")

@@ -125,7 +125,8 @@ def mode_histograms(estimates: DataFrame, grids: Grids, by: Sequence[str]) -> Da
             filled="sort_array(collect_list(if(bin IS NULL, NULL, struct(bin, n))))",
         )
     )
-    with_gaps = "transform(filled, (f, k) -> array_append(array_repeat(0L, f.bin - nvl(get(filled, k - 1).bin, -1) - 1), f.n))"
+    empty_before = "array_repeat(0L, f.bin - nvl(get(filled, k - 1).bin, -1) - 1)"
+    with_gaps = f"transform(filled, (f, k) -> array_append({empty_before}, f.n))"
     after_last = "array_repeat(0L, grid_points - 2 - nvl(try_element_at(filled, -1).bin, -1))"
     return sparse.select(*by, "objects", "outside", *named(modes=f"concat(flatten({with_gaps}), {after_last})"))
 

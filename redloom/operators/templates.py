@@ -50,8 +50,8 @@ def reddened_fluxes(
     lines = _curves(curves, ["emission"], "emission", "curve_name", "'galaxy' AS kind")
     variants = templates.join(lines, ["kind", "curve_name"], "left")
     variants = derive(variants, law_id=f"explode(CAST(array({', '.join(map(str, law_ids))}) AS array<bigint>))")
-    variants = variants.join(_curves(curves, ["extinction"], "extinction", "curve_id AS law_id", "curve_name AS law"), "law_id")
-    variants = derive(variants, ebv=f"explode({doubles(ebvs)})")
+    laws = _curves(curves, ["extinction"], "extinction", "curve_id AS law_id", "curve_name AS law")
+    variants = derive(variants.join(laws, "law_id"), ebv=f"explode({doubles(ebvs)})")
     variants = derive(variants, line_scale=f"explode(if(emission IS NULL, array(0D), {doubles(line_scales)}))")
     variants = variants.select("curve_id", "law", "ebv", "line_scale", "kind", *_SHAPE)
     return _observe(variants.repartition(curves.sparkSession.sparkContext.defaultParallelism), filters, grid)

@@ -7,7 +7,8 @@ from redloom.catalog import Catalog
 from redloom.functions.expressions import derive
 from redloom.functions.paths import without_extension
 from redloom.jobs.preprocess import PreprocessOptions, write_pieces
-from redloom.operators import cleaning, dust, features, sky
+from redloom.operators import cleaning, features, sky
+from redloom.operators.dust import PixelMap, PolarMap, deredden, open_dust_map
 from redloom.operators.pieces import plan_pieces
 from redloom.operators.preprocess import ROW_KEY, preprocess
 from redloom.operators.profiles import magnitude_percentiles
@@ -26,9 +27,10 @@ def read_pieces(spark: SparkSession, output: str, written: Written) -> DataFrame
 
 def preprocess_primary_dereddened(spark: SparkSession, folder: str) -> DataFrame:
     """The science table: primary detections, corrected for Milky Way dust and rounded to four decimals."""
-    options = PreprocessOptions(primary_only=True, dust_map="polar", decimals=4, max_rows=130_000)
+    options = PreprocessOptions(primary_only=True, decimals=4, max_rows=130_000)
     catalog, output = Catalog.from_table(table(spark, folder, "raw_objects")), scratch_path(spark, "pieces")
-    return read_pieces(spark, output, write_pieces(catalog, output, options, table(spark, folder, "dust_polar")))
+    dust = open_dust_map("polar", table(spark, folder, "dust_polar"))
+    return read_pieces(spark, output, write_pieces(catalog, output, options, dust))
 
 
 def preprocess_magnitude_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +82,14 @@ def sky_pixels(spark: SparkSession, folder: str) -> DataFrame:
 def reddening_from_polar_map(spark: SparkSession, folder: str) -> DataFrame:
     """The reddening at every raw object's position, interpolated on the polar images."""
     objects = table(spark, folder, "raw_objects").select(*ROW_KEY, "coord_ra", "coord_dec")
-    return dust.polar_reddening(objects, table(spark, folder, "dust_polar")).select(*ROW_KEY, "ebv")
+    return PolarMap(table(spark, folder, "dust_polar")).attach(objects).select(*ROW_KEY, "ebv")
 
 
 def deredden_with_pixel_map(spark: SparkSession, folder: str) -> DataFrame:
     """The magnitude catalog corrected with the equal-area dust map; placeholders for missing bands stay."""
     objects = preprocess(table(spark, folder, "mag_objects"))
-    reddened = dust.pixel_reddening(objects, table(spark, folder, "dust_pixels"))
-    return dust.deredden(reddened).select(*ROW_KEY, "ebv", *MAGS, *MAG_ERRORS)
+    reddened = PixelMap(table(spark, folder, "dust_pixels")).attach(objects)
+    return deredden(reddened).select(*ROW_KEY, "ebv", *MAGS, *MAG_ERRORS)
 
 
 def estimator_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,8 @@ from redloom.bands import BANDS, EXTINCTION_PER_EBV, MAGNITUDE_LIMITS
 
 def each_band(template: str, separator: str = ", ") -> str:
     """A piece of SQL repeated for every band ``{b}``, with its ``{limit}`` and its ``{extinction}``."""
-    return separator.join(
-        template.format(b=band, limit=f"{MAGNITUDE_LIMITS[band]}::DOUBLE", extinction=f"{EXTINCTION_PER_EBV[band]}::DOUBLE")
-        for band in BANDS
-    )
+    typed = template.replace("{limit}", "{limit}::DOUBLE").replace("{extinction}", "{extinction}::DOUBLE")
+    return separator.join(typed.format(b=b, limit=MAGNITUDE_LIMITS[b], extinction=EXTINCTION_PER_EBV[b]) for b in BANDS)
 
 
 def finite(value: str) -> str:
@@ -45,7 +43,8 @@ def on_the_sky(table: str) -> str:
     return f"""
     WITH galactic AS (
         SELECT source_file, row_no,
-            degrees(asin(least(1, greatest(-1, sin({dec}) * sin({pole}) + cos({dec}) * cos({pole}) * cos({away}))))) AS glat,
+            degrees(asin(least(1, greatest(-1,
+                sin({dec}) * sin({pole}) + cos({dec}) * cos({pole}) * cos({away}))))) AS glat,
             (360 + 122.93192 - degrees(atan2(cos({dec}) * sin({away}),
                 sin({dec}) * cos({pole}) - cos({dec}) * sin({pole}) * cos({away})))) % 360 AS glon
         FROM {table} WHERE isfinite(coord_ra) AND isfinite(coord_dec) AND abs(coord_dec) <= 90),
@@ -80,7 +79,7 @@ def is_detected(mag: str) -> str:
 
 PHOTOMETRY = f"{each_band('mag_{b}')}, {each_band('magerr_{b}')}"
 IDENTITY = "source_file, row_no, objectid, coord_ra, coord_dec, detect_isprimary"
-IS_COMPLETE = "isfinite(coord_ra) AND isfinite(coord_dec) AND " + each_band("isfinite(mag_{b}) AND isfinite(magerr_{b})", " AND ")
+IS_COMPLETE = " AND ".join(f"isfinite({name})" for name in f"coord_ra, coord_dec, {PHOTOMETRY}".split(", "))
 IN_RANGE = each_band("mag_{b} > 16 AND mag_{b} < 26", " AND ")
 _DETECTED = is_detected("mag_{b}")
 
@@ -99,7 +98,7 @@ DEREDDENED = f"""
 SELECT * REPLACE ({each_band("mag_{b} - ebv * {extinction} AS mag_{b}")})
 FROM ({converted("cmodelflux")}) JOIN ({REDDENING_FROM_POLAR_MAP}) USING (source_file, row_no)"""
 
-SCIENCE_SAMPLE = f"SELECT * FROM ({DEREDDENED}) WHERE detect_isprimary AND {IS_COMPLETE} AND mag_i < 24.5 AND {IN_RANGE}"
+SCIENCE_SAMPLE = f"FROM ({DEREDDENED}) WHERE detect_isprimary AND {IS_COMPLETE} AND mag_i < 24.5 AND {IN_RANGE}"
 
 PREPROCESS_PRIMARY_DEREDDENED = f"""
 SELECT {IDENTITY}, {each_band("round_even(mag_{b} * 10000, 0) / 10000 AS mag_{b}")},
@@ -150,7 +149,7 @@ FROM (
         {each_band("if(" + _DETECTED + " AND isfinite(magerr_{b}) AND magerr_{b} > 0, magerr_{b}, 0.1) AS magerr_{b}")}
     FROM mag_objects)"""
 
-_ONE_BAND = "SELECT source_file, row_no, '{b}' AS band, mag_{b} AS mag, magerr_{b} AS err, {limit} AS lim FROM mag_objects"
+_ONE_BAND = "SELECT *, '{b}' AS band, mag_{b} AS mag, magerr_{b} AS err, {limit} AS lim FROM mag_objects"
 
 FIT_FLUXES = f"""
 WITH judged AS (

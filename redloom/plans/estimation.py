@@ -12,6 +12,7 @@ from redloom.estimators.registry import load_model, register
 from redloom.estimators.template_fit import TemplateEstimator, TemplateModel
 from redloom.jobs import configured, distributions, validation
 from redloom.jobs.estimate import estimate_catalog
+from redloom.operators.dust import PolarMap
 from redloom.operators.features import is_labelled
 from redloom.operators.joins import spread
 from redloom.operators.preprocess import ROW_KEY
@@ -195,7 +196,7 @@ def learned_redshift_distribution(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _distribution(spark: SparkSession, folder: str, model: RedshiftModel) -> DataFrame:
-    raw, dust = table(spark, folder, "raw_objects"), table(spark, folder, "dust_polar")
+    raw, dust = table(spark, folder, "raw_objects"), PolarMap(table(spark, folder, "dust_polar"))
     return distributions.raw_distribution(raw, dust, model, scratch_path(spark, "distribution"))
 
 

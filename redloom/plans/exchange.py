@@ -17,9 +17,9 @@ from redloom.sources.tree import read_group
 def hdf5_catalog_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """The magnitude catalog, exported file by file into the HDF5 group ``photometry`` and read back."""
     columns, output = ["coord_ra", "coord_dec", *MAGS, *MAG_ERRORS], scratch_path(spark, "hdf5-catalog")
-    export_hdf5(Catalog.from_table(table(spark, folder, "mag_objects")), output, columns, "photometry")
+    written = export_hdf5(Catalog.from_table(table(spark, folder, "mag_objects")), output, columns, "photometry")
     place = named(source_file=without_extension("source_file"), row_index="row_no")
-    return read_group(spark, output, "photometry").select(*place, *columns)
+    return read_group(spark, output, "photometry", written.schema).select(*place, *columns)
 
 
 def hdf5_ensemble_exchange(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from redloom.plans.estimation import flat_prior_model
 from redloom.plans.tables import table
 from redloom.session import scratch_path
 from redloom.sources.ensembles import read_ensembles
-from redloom.sources.tree import list_run, read_tree
+from redloom.sources.listing import list_run
+from redloom.sources.tree import read_tree
 
 
 def _hdf5_run(spark: SparkSession, folder: str) -> str:

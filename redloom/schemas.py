@@ -35,7 +35,9 @@ def find_column(schema: T.StructType, name: str, group: str = "") -> str | None:
     return quoted(*path)
 
 
-def require_columns(schema: T.StructType, names: Iterable[str], group: str = "", source: str = "the input") -> list[str]:
+def require_columns(
+    schema: T.StructType, names: Iterable[str], group: str = "", source: str = "the input"
+) -> list[str]:
     """References to the named columns. Fails with the names of all that are missing."""
     found = [(name, find_column(schema, name, group)) for name in names]
     missing = [name for name, column in found if column is None]

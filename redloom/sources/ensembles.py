@@ -1,11 +1,10 @@
 """Ensembles: files that hold one redshift density per object, together with their grid."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.catalog import BOOKKEEPING, Catalog
+from redloom.catalog import BOOKKEEPING, IN_ORDER, Catalog
 from redloom.functions.expressions import derive, named
 from redloom.operators.densities import Grids
 from redloom.schemas import find_column, find_field
@@ -13,17 +12,16 @@ from redloom.sources import sink
 from redloom.sources.hdf5 import DENSITY_DATASETS
 from redloom.sources.tree import read_tree
 
-# An ensemble is written in slices if it has more rows than this, which is also the default size of a piece.
-ROWS_PER_ENSEMBLE = 150_000
+# An ensemble with more rows than this is written in slices. A Parquet slice then holds 120 MB of densities.
+# Other tools do not read a folder as one HDF5 file, so these may be as long as a default piece.
+ROWS_PER_ENSEMBLE = {"parquet": 50_000, "hdf5": 150_000}
 
 RESULT_TYPES = {"yvals": "array<double>", "gauss_mean": "double", "gauss_std": "double", "zmode": "double"}
 
 
-def write_ensembles(
-    catalog: Catalog, grids: Grids, folder: str, file_format: str = "parquet", max_rows: int = ROWS_PER_ENSEMBLE
-) -> sink.Written:
+def write_ensembles(catalog: Catalog, grids: Grids, folder: str, file_format: str = "parquet") -> sink.Written:
     """Write the usable ``yvals`` of every file of a catalog, with their ``zmode`` and their grid, as one ensemble."""
-    arranged = sink.mirrored(grids.usable(catalog.rows), replace(catalog, in_file_order=False), max_rows)
+    arranged = sink.mirrored(grids.usable(catalog.rows.drop(IN_ORDER)), catalog, ROWS_PER_ENSEMBLE[file_format])
     rows = arranged.selectExpr(sink.PATH, sink.PART, f"grid_text AS {sink.GRID}", "yvals", "zmode")
     return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format], sink.slice_names(file_format))
 
@@ -54,8 +52,8 @@ def ensemble_rows(catalog: Catalog) -> DataFrame:
     rows = catalog.rows.drop(*BOOKKEEPING)
     if catalog.file_format == "hdf5":
         stored = {name: find_column(rows.schema, *reversed(path.split("/"))) for name, path in DENSITY_DATASETS.items()}
-        ancillary = find_field(rows.schema, "ancil")
-        stored |= {name: find_column(rows.schema, name, "ancil") for name in (ancillary.dataType.names if ancillary else ())}
+        if ancillary := find_field(rows.schema, "ancil"):
+            stored |= {name: find_column(rows.schema, name, "ancil") for name in ancillary.dataType.names}
         rows = derive(rows, **{name: column for name, column in stored.items() if column}).drop("data", "ancil")
     present = {name: name if find_field(rows.schema, name) else "NULL" for name in RESULT_TYPES}
     return derive(rows, **{name: f"CAST({present[name]} AS {kind})" for name, kind in RESULT_TYPES.items()})

@@ -35,7 +35,7 @@ ROWS_PER_BATCH = 10_000
 
 
 def read_header(stream: BinaryIO, group: str = "") -> dict:
-    """What a file says about itself. Its schema is that of one group, and it is as long as the longest dataset there."""
+    """What a file says about itself. Its columns are those of one group, and the longest gives its length."""
     datasets = open_datasets(stream)
     prefix = f"{group.strip('/')}/".lstrip("/")
     columns = {
@@ -56,7 +56,7 @@ def read_header(stream: BinaryIO, group: str = "") -> dict:
     return {
         "n_rows": n_rows,
         "file_format": "hdf5",
-        "splittable": n_rows > ROWS_PER_RANGE,
+        "row_groups": 1,
         "schema": pa.schema(_fields(columns)),
         "properties": properties,
         "datasets": [(path, dataset.shape[0]) for path, dataset in datasets.items()],

@@ -26,11 +26,12 @@ from typing import BinaryIO
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redloom.batches import equal_runs
-from redloom.catalog import BOOKKEEPING, FILE_ROWS, LAYOUT, POSITION, Catalog
-from redloom.functions.expressions import derive, named, text, total
+from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, LAYOUT, POSITION, Catalog
+from redloom.functions.expressions import derive, text, total
 from redloom.schemas import find_field
 from redloom.sources import hdf5
 from redloom.sources.storage import locate
@@ -90,17 +91,15 @@ ENSEMBLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.
 def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int) -> DataFrame:
     """Arrange a catalog's rows for one output per input file, to be named by ``slice_names``.
 
-    No task should write a third of a survey, so a file of more than ``max_rows`` rows is split into slices.
-    If no file is, and the scan already gives each whole and in order, nothing is shuffled.
+    No task should write a large share of a dataset, so a file of more than ``max_rows`` rows is split into slices.
     """
-    if catalog.extent.largest_file <= max_rows:
-        rows = derive(rows, **{PATH: "source_file", PART: f"{WHOLE}L"})
-        return rows if catalog.in_file_order else arrange(rows, [POSITION], catalog.tasks(max_rows))
-    if FILE_ROWS not in rows.columns:
-        long_files = catalog.files.where(f"n_rows > {max_rows}")
-        rows = catalog.attach(rows, long_files.selectExpr("source_file", f"n_rows AS {FILE_ROWS}"))
-    part = f"if({FILE_ROWS} > {max_rows}, {POSITION} div {max_rows}, {WHOLE}L)"
-    return arrange(derive(rows, **{PATH: "source_file", PART: part}), [POSITION], catalog.tasks(max_rows))
+    part = f"{WHOLE}L"
+    if catalog.extent.largest_file > max_rows:
+        part = f"if({FILE_ROWS} > {max_rows}, {POSITION} div {max_rows}, {part})"
+        if not catalog.is_scanned:
+            long_files = catalog.files.where(f"n_rows > {max_rows}")
+            rows = catalog.attach(rows, long_files.selectExpr("source_file", f"n_rows AS {FILE_ROWS}"))
+    return arrange_catalog(derive(rows, **{PATH: "source_file", PART: part}), catalog.tasks(max_rows))
 
 
 def slice_names(file_format: str, suffix: str = "") -> Namer:
@@ -121,8 +120,18 @@ def omit_absent(rows: DataFrame, catalog: Catalog, columns: Sequence[str]) -> Da
 def arrange(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Bring the rows of each file together, in order. Row-by-row steps may follow before writing."""
     keys = _file_keys(rows)
-    together = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
-    return together.sortWithinPartitions(*keys, *order)
+    if tasks:
+        # The parts of one path go to consecutive tasks, so that a long file's never pile up in one.
+        task = f"int(pmod(hash({PATH}) + {PART if PART in keys else 0}, {tasks}))"
+        return rows.repartitionById(tasks, F.expr(task)).sortWithinPartitions(*keys, *order)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def arrange_catalog(rows: DataFrame, tasks: int) -> DataFrame:
+    """``arrange`` for a catalog's rows. Those that the scan already gives together and in order are not shuffled."""
+    if IN_ORDER not in rows.columns:
+        return arrange(rows, [POSITION], tasks)
+    return arrange(rows.where(f"NOT {IN_ORDER}"), [POSITION], tasks).union(rows.where(IN_ORDER))
 
 
 def write_files(
@@ -155,12 +164,14 @@ def write_files(
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = ((key, batch[start:end]) for batch in batches for key, start, end in equal_runs(batch, keys))
-        files = groupby(runs, itemgetter(0))
-        sizes = [write_file(name(*key) if name else key[0], map(itemgetter(1), file_runs)) for key, file_runs in files]
-        yield pa.record_batch({"files": [len(sizes)], "n_rows": [sum(sizes)]})
-
-    per_task = arranged.mapInArrow(write_partition, "files bigint, n_rows bigint")
-    files, rows = per_task.agg(*named(files=total("files"), n_rows=total("n_rows"))).first()
+        for key, file_runs in groupby(runs, itemgetter(0)):
+            path = name(*key) if name else key[0]
+            yield pa.record_batch({"path": [path], "n_rows": [write_file(path, map(itemgetter(1), file_runs))]})
+
+    receipts = arranged.mapInArrow(write_partition, "path string, n_rows bigint").repartition(1)
+    writes, files, rows = receipts.selectExpr("count(*)", "count(DISTINCT path)", total("n_rows")).first()
+    if writes != files:
+        raise RuntimeError(f"Some files in {folder} are incomplete, because their rows were not together")
     return Written(files, rows, arranged.drop(*CONTROL).schema)
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from redloom.functions.paths import after_prefix
+
 # Spark does not list names that begin with a dot or an underscore, and Hadoop refuses colons.
 # Names that come from data are stored with these escapes, which also keep ".." inside the folder.
 _ESCAPES = {".": "%2E", "_": "%5F", ":": "%3A", "%": "%25"}
@@ -106,12 +108,13 @@ class Location:
     def relative_path(self, file_uri: str = "_metadata.file_path") -> str:
         """The SQL expression for a scanned file's path below this folder, spelled as it was given."""
         depth = self._parts()[2].rstrip("/").count("/")
-        folder = f"substring_index({file_uri}, '/', {depth} + if(contains({file_uri}, '://'), 3, 1))"
-        encoded = f"substring({file_uri}, length({folder}) + 2)"
+        has_authority = f"endswith(substring_index({file_uri}, '/', 2), '/')"
+        folder = f"substring_index({file_uri}, '/', {depth} + if({has_authority}, 3, 1))"
+        encoded = after_prefix(file_uri, folder)
         decoded = f"url_decode(replace({encoded}, '+', '%2B'))"
         for character, escape in _ESCAPES.items():
             decoded = f"replace({decoded}, '{escape}', '{character}')"
-        return f"if(contains({file_uri}, '%'), {decoded}, {encoded})"
+        return f"if(contains({encoded}, '%'), {decoded}, {encoded})"
 
 
 def locate(spark: SparkSession, path: str, base: Location | None = None) -> Location:
@@ -122,7 +125,21 @@ def locate(spark: SparkSession, path: str, base: Location | None = None) -> Loca
     return Location(target.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(target).toString())
 
 
+def tree_root(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> tuple[Location, Sequence[str]]:
+    """The folder and the patterns that select an input, which may also be a single file."""
+    location = locate(spark, path)
+    if location.is_file():
+        return location.parent, [_literal_glob(location.name)]
+    if not location.is_folder():
+        raise FileNotFoundError(f"The input {path} does not exist")
+    return location, patterns
+
+
 def scan_tree(reader: DataFrameReader, root: Location, patterns: Sequence[str] = ()) -> DataFrame:
     """Scan all files at any depth below a folder, or those that glob patterns within it select."""
-    paths = [(root / pattern).uri for pattern in patterns] or [root.uri]
-    return reader.option("recursiveFileLookup", "true").load(paths)
+    folder = _literal_glob(root.uri)
+    return reader.option("recursiveFileLookup", "true").load([f"{folder}/{glob}" for glob in patterns] or [folder])
+
+
+def _literal_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

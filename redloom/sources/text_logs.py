@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redloom.functions.expressions import derive, named
 from redloom.functions.paths import below_top, top_folder
 from redloom.session import materialize
-from redloom.sources.storage import scan_tree
-from redloom.sources.tree import tree_root
+from redloom.sources.storage import scan_tree, tree_root
 
 
 def read_lines(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> DataFrame:

@@ -4,115 +4,26 @@ Tasks first read the header of every file, which gives its row count and its own
 touching its rows. One scan then reads all files under their merged schema, split as usual.
 """
 
-import hashlib
 import json
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
-from redloom.catalog import BOOKKEEPING, FILE_ROWS, LAYOUT, POSITION, Catalog, Extent, Layout
-from redloom.functions.expressions import derive, named, quoted
-from redloom.functions.paths import below_top, top_folder
+from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, LAYOUT, POSITION, Catalog, Extent, Layout
+from redloom.functions.expressions import all_of, derive, named, quoted, total
 from redloom.operators.joins import fits_broadcast, lookup_join
-from redloom.operators.profiles import with_grand_total
 from redloom.schemas import find_field, merge_types
 from redloom.session import materialize
 from redloom.sources import hdf5
-from redloom.sources.hdf5_format import SIGNATURE
-from redloom.sources.storage import Location, locate, scan_tree
-
-# A file that is too long for one task is a folder of numbered slices under the file's own name.
-SLICE = r"/slice-(-?\d+)\.(?:parquet|hdf5)\z"
+from redloom.sources.listing import list_files, read_headers
+from redloom.sources.storage import locate, scan_tree, tree_root
 
 MAX_LAYOUTS = 10_000
 
-_HEADER = pa.schema(
-    {
-        "n_rows": pa.int64(),
-        "file_format": pa.string(),
-        "splittable": pa.bool_(),
-        "layout": pa.int64(),
-        "schema": pa.string(),
-        "properties": pa.map_(pa.string(), pa.string()),
-        "datasets": pa.list_(pa.struct({"dataset_name": pa.string(), "n_rows": pa.int64()})),
-        "problem": pa.string(),
-    }
-)
-# How Spark's Parquet reader presents unsigned integers, by their width in bits.
-_UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
-
-
-def list_files(spark: SparkSession, root: Location, patterns: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its ``rel_path``, ``size_bytes``, ``modified_at`` and ``uri``."""
-    return scan_tree(spark.read.format("binaryFile"), root, patterns).select(
-        *named(
-            rel_path=root.relative_path(),
-            size_bytes="length",
-            modified_at="CAST(modificationTime AS timestamp_ntz)",
-            uri="path",
-            _file="_metadata.file_path",
-        )
-    )
-
-
-def read_headers(files: DataFrame, group: str = "", columns: Collection[str] | None = None) -> DataFrame:
-    """Add what each listed file says about itself, or the ``problem`` that makes it unreadable.
-
-    ``source_file`` is the name under which a file's rows appear, which the slices of a long file share.
-    ``layout`` is a key for the schema; the ``schema`` itself is given only once per task.
-    """
-    wanted = None if columns is None else {name.lower() for name in columns}
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            headers = [_header(Location(uri), group, wanted, seen) for uri in batch["uri"].to_pylist()]
-            found = pa.RecordBatch.from_pylist(headers, _HEADER)
-            yield pa.record_batch([*batch.columns, *found.columns], names=[*batch.column_names, *_HEADER.names])
-
-    spark = files.sparkSession
-    schema = T.StructType([*files.schema, *from_arrow_schema(_HEADER)])
-    headers = files.coalesce(4 * spark.sparkContext.defaultParallelism).mapInArrow(describe, schema)
-    return derive(
-        headers,
-        source_file=f"regexp_replace(rel_path, r'{SLICE}', '')",
-        slice=f"try_cast(regexp_extract(rel_path, r'{SLICE}', 1) AS bigint)",
-    )
-
-
-def tree_root(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> tuple[Location, Sequence[str]]:
-    """The folder and the patterns that select an input, which may also be a single file."""
-    location = locate(spark, path)
-    if location.is_file():
-        return location.parent, [location.name]
-    if not location.is_folder():
-        raise FileNotFoundError(f"The input {path} does not exist")
-    return location, patterns
-
-
-def count_file_rows(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> DataFrame:
-    """The ``n_rows`` of every ``source_file`` of a tree and their ``total_rows``, from the headers alone."""
-    headers = read_headers(list_files(spark, *tree_root(spark, path, patterns)), columns=())
-    n_rows = "if(problem IS NULL, n_rows, raise_error(concat('Cannot read ', rel_path, ': ', problem)))"
-    files = materialize(headers.groupBy("source_file").agg(*named(n_rows=f"sum({n_rows})")))
-    return with_grand_total(files, "n_rows", "total_rows")
-
-
-def list_run(spark: SparkSession, run_folder: str, run_id: int = 0) -> DataFrame:
-    """The files in the subfolders ``input`` and ``output`` of a run, as the listing that the run operators take."""
-    headers = read_headers(list_files(spark, locate(spark, run_folder), ["{input,output}"]), columns=())
-    stored = materialize(headers.select("source_file", "size_bytes", "modified_at", "datasets"))
-    lengths = stored.selectExpr("source_file", "inline(datasets)").groupBy("source_file", "dataset_name")
-    datasets = lengths.agg(*named(n_rows="sum(n_rows)")).groupBy("source_file")
-    datasets = datasets.agg(*named(datasets="collect_list(struct(dataset_name, n_rows))"))
-    files = stored.groupBy("source_file").agg(*named(size_bytes="sum(size_bytes)", modified_at="max(modified_at)"))
-    place = named(run_id=f"bigint({int(run_id)})", folder=top_folder("source_file"), rel_path=below_top("source_file"))
-    return files.join(datasets, "source_file", "left").select(*place, "size_bytes", "modified_at", "datasets")
+# A file is shared among tasks if a scan may split it, or if it is more work than one task should do.
+_IS_SHARED = f"(row_groups > 1 OR n_rows > {hdf5.ROWS_PER_RANGE})"
 
 
 def read_tree(
@@ -132,7 +43,7 @@ def read_tree(
     headers = read_headers(list_files(spark, root, patterns), group, None if columns is None else [*columns, "row_no"])
     parts = materialize(_with_places(headers.drop("datasets")))
     kinds = _summarize(parts, path)
-    layouts = tuple(Layout(k.layout, T.StructType.fromJson(json.loads(k.schema)), k.n_rows, k.example) for k in kinds)
+    layouts = tuple(Layout(k.layout, StructType.fromJson(json.loads(k.schema)), k.n_rows, k.example) for k in kinds)
     extent = Extent(
         n_files=sum(kind.n_files for kind in kinds),
         n_rows=sum(kind.n_rows for kind in kinds),
@@ -141,12 +52,13 @@ def read_tree(
     )
     schema, file_format = _merged_schema(layouts), kinds[0].file_format if kinds else "parquet"
 
+    size = {"entries": sum(kind.n_parts for kind in kinds), "entry_bytes": 3 * (len(root.uri) + extent.longest_name)}
     if file_format == "hdf5":
-        scanned = hdf5.scan(parts, schema, extent.n_rows)
+        scanned = _scan_hdf5(parts, schema, kinds)
     else:
-        scanned = scan_tree(spark.read.format("parquet").schema(schema), root, patterns)
-        scanned = derive(scanned, _file="_metadata.file_path", _index="_metadata.row_index")
-    size = {"entries": sum(kind.n_parts for kind in kinds), "entry_bytes": 3 * (len(root.uri) + extent.longest_name)}
+        scanned = _scan_parquet(scan_tree(spark.read.format("parquet").schema(schema), root, patterns), kinds)
+    if not fits_broadcast(**size):
+        scanned = derive(scanned, **{IN_ORDER: "false"})
     places = parts.selectExpr("_file", "source_file", "_first_row", FILE_ROWS, f"layout AS {LAYOUT}")
     rows = derive(lookup_join(scanned, places, ["_file"], **size), **{POSITION: "_first_row + _index"}).selectExpr(
         "source_file",
@@ -155,18 +67,22 @@ def read_tree(
         *BOOKKEEPING,
     )
     files = parts.where("is_first").selectExpr("source_file", f"{FILE_ROWS} AS n_rows", "properties")
-    in_file_order = fits_broadcast(**size) and not any(kind.splittable for kind in kinds)
-    return Catalog(rows, files, layouts, extent, file_format, in_file_order)
+    return Catalog(rows, files, layouts, extent, file_format)
+
 
+def read_group(spark: SparkSession, path: str, group: str = "", schema: StructType | None = None) -> DataFrame:
+    """The datasets of one HDF5 group, by default the root, as flat columns beside ``source_file`` and ``row_no``.
 
-def read_group(spark: SparkSession, path: str, group: str = "", patterns: Sequence[str] = ()) -> DataFrame:
-    """The datasets of one HDF5 group, by default the root, as flat columns beside ``source_file`` and ``row_no``."""
-    rows = read_tree(spark, path, patterns, group).rows.drop(*BOOKKEEPING)
-    steps = [step for step in group.split("/") if step]
+    A tree without files has no columns of its own, and takes those of ``schema``.
+    """
+    catalog = read_tree(spark, path, group=group)
+    if not catalog.layouts:
+        return spark.createDataFrame([], StructType([*catalog.rows.drop(*BOOKKEEPING).schema, *(schema or ())]))
+    rows, steps = catalog.rows.drop(*BOOKKEEPING), [step for step in group.split("/") if step]
     return rows.selectExpr("source_file", "row_no", f"{quoted(*steps)}.*") if steps else rows
 
 
-def scan_parquet(spark: SparkSession, folder: str, schema: T.StructType, path_column: str | None = None) -> DataFrame:
+def scan_parquet(spark: SparkSession, folder: str, schema: StructType, path_column: str | None = None) -> DataFrame:
     """Read a tree of Parquet files whose schema is known, optionally with each file's relative path."""
     root = locate(spark, folder)
     rows = scan_tree(spark.read.format("parquet").schema(schema), root)
@@ -184,10 +100,27 @@ def _with_places(headers: DataFrame) -> DataFrame:
     )
 
 
-def _merged_schema(layouts: Sequence[Layout]) -> T.StructType:
+def _scan_parquet(files: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+    """Files are told apart by their names and sizes, for a filter on these skips whole files unread."""
+    conditions = [f"_metadata.file_size < {kind.smallest_shared}" for kind in kinds if kind.smallest_shared]
+    if any(kind.has_slices for kind in kinds):
+        conditions.append("NOT startswith(_metadata.file_name, 'slice-')")
+    return derive(files, _file="_metadata.file_path", _index="_metadata.row_index", **{IN_ORDER: all_of(conditions)})
+
+
+def _scan_hdf5(parts: DataFrame, schema: StructType, kinds: Sequence[Row]) -> DataFrame:
+    shared, shared_rows = f"({_IS_SHARED} OR slice IS NOT NULL)", sum(kind.shared_rows for kind in kinds)
+    whole = hdf5.scan(parts.where(f"NOT {shared}"), schema, sum(kind.n_rows for kind in kinds) - shared_rows)
+    rows = derive(whole, **{IN_ORDER: "true"})
+    if shared_rows:
+        rows = rows.union(derive(hdf5.scan(parts.where(shared), schema, shared_rows), **{IN_ORDER: "false"}))
+    return rows
+
+
+def _merged_schema(layouts: Sequence[Layout]) -> StructType:
     filled = [layout for layout in layouts if layout.n_rows] or layouts
-    merged = reduce(merge_types, (layout.schema for layout in filled), T.StructType())
-    return T.StructType([field for field in merged if field.name.lower() != "source_file"])
+    merged = reduce(merge_types, (layout.schema for layout in filled), StructType())
+    return StructType([field for field in merged if field.name.lower() != "source_file"])
 
 
 def _summarize(parts: DataFrame, path: str) -> list[Row]:
@@ -196,7 +129,9 @@ def _summarize(parts: DataFrame, path: str) -> list[Row]:
         *named(
             **Extent.aggregates() | {"n_files": "count_if(is_first)", "largest_file": f"max({FILE_ROWS})"},
             n_parts="count(*)",
-            splittable="bool_or(splittable OR slice IS NOT NULL)",
+            has_slices="bool_or(slice IS NOT NULL)",
+            shared_rows=total(f"if({_IS_SHARED} OR slice IS NOT NULL, n_rows, 0)"),
+            smallest_shared=f"min(if({_IS_SHARED} AND slice IS NULL, size_bytes, NULL))",
             schema="max(schema)",
             example="coalesce(min(if(n_rows > 0, source_file, NULL)), min(source_file))",
             problem="min(concat(rel_path, ': ', problem))",
@@ -211,39 +146,3 @@ def _summarize(parts: DataFrame, path: str) -> list[Row]:
     if len({kind.file_format for kind in found}) > 1:
         raise ValueError(f"{path} holds both Parquet and HDF5 files; choose one kind with a pattern")
     return sorted(found, key=lambda kind: (-len(kind.schema), kind.example))
-
-
-def _header(file: Location, group: str, wanted: set[str] | None, seen: set[int]) -> dict:
-    try:
-        with file.reader() as stream:
-            is_hdf5 = stream.read(len(SIGNATURE)) == SIGNATURE
-            header = hdf5.read_header(stream, group) if is_hdf5 else _read_footer(stream)
-        fields = [field for field in header["schema"] if wanted is None or field.name.lower() in wanted]
-        schema = _spark_type(pa.struct(fields)).json()
-    except (OSError, TypeError, ValueError) as error:
-        return {"problem": str(error)}
-    layout = int.from_bytes(hashlib.blake2b(schema.encode(), digest_size=7).digest())
-    header |= {"layout": layout, "schema": None if layout in seen else schema}
-    seen.add(layout)
-    return header
-
-
-def _read_footer(stream: pa.NativeFile) -> dict:
-    footer = pq.read_metadata(stream)
-    schema = footer.schema.to_arrow_schema()
-    return {
-        "n_rows": footer.num_rows,
-        "file_format": "parquet",
-        "splittable": footer.num_row_groups > 1,
-        "schema": schema,
-        "properties": json.loads((footer.metadata or {}).get(b"redloom", "{}")),
-        "datasets": [(hdf5.DENSITY_DATASETS.get(name, name), footer.num_rows) for name in schema.names],
-    }
-
-
-def _spark_type(kind: pa.DataType) -> T.DataType:
-    if pa.types.is_struct(kind):
-        return T.StructType([T.StructField(field.name, _spark_type(field.type)) for field in kind])
-    if pa.types.is_unsigned_integer(kind):
-        return _UNSIGNED[kind.bit_width]
-    return from_arrow_type(kind, prefer_timestamp_ntz=True)

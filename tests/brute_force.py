@@ -32,6 +32,10 @@ def is_labelled(row):
     return is_finite(row["redshift"]) and 0 <= row["redshift"] <= 3
 
 
+def labelled_rows(folder, name="spec_objects"):
+    return list(filter(is_labelled, rows_of(folder, name)))
+
+
 def detected_bands(row):
     return sum(is_detected(row[f"mag_{b}"]) for b in BANDS)
 

@@ -17,8 +17,8 @@ def duck(folder, sql) -> pa.Table:
 
 def queries_with_sql(queries, statements):
     """The functions of a module for which its SQL module has a constant of the same name."""
-    names = [name for name in vars(statements) if name.isupper() and callable(getattr(queries, name.lower(), None))]
-    return {name.lower(): (getattr(queries, name.lower()), getattr(statements, name)) for name in names if name[0] != "_"}
+    public = {name: value for name, value in vars(queries).items() if callable(value) and not name.startswith("_")}
+    return {name: (query, sql) for name, query in public.items() if (sql := getattr(statements, name.upper(), None))}
 
 
 def assert_same_rows(actual, expected: pa.Table, rel=1e-9, absolute=1e-10):

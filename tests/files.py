@@ -45,4 +45,5 @@ def contents(folder):
 
 def stamps(folder):
     """What changes about each file when it is written again."""
-    return {name: ((Path(folder) / name).stat().st_ino, (Path(folder) / name).stat().st_mtime_ns) for name in visible(folder)}
+    found = {name: (Path(folder) / name).stat() for name in visible(folder)}
+    return {name: (status.st_ino, status.st_mtime_ns) for name, status in found.items()}

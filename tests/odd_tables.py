@@ -22,6 +22,8 @@ FILE_NAMES = [
     "with:colon/%2E.pq",
     "../outside.pq",
 ]
+BATCH_LOGS = ["slurm-7.out", "slurm-007.out", "slurm-10.out", "slurm-3.out\n", "a/w.err", "x.ERR"]
+POOL_LOGS = ["pool.log", "other.log", "Pool.log", "sub dir/_pool.log"]
 GRIDS = [None, [0.0, 1.0, 2.0, 3.0], [0.1, 0.3, 0.35, 2.5], [0.0, 0.5], [0.0, 0.7], [k * 0.01 for k in range(301)]]
 # Clocks in New York skip from two to three on this night.
 NIGHT = datetime(2024, 3, 10, 1, 59, 50)
@@ -38,8 +40,8 @@ def write_odd_tables(folder, like, seed=0):
         "runs": _runs(draw),
         "stored_pdfs": _densities(draw),
         "run_files": _listing(draw),
-        "run_logs": _log(draw, ["slurm-7.out", "slurm-007.out", "slurm-10.out", "slurm-3.out\n", "a/w.err", "x.ERR"], _batch_lines),
-        "pool_logs": _log(draw, ["pool.log", "other.log", "Pool.log", "sub dir/_pool.log"], _pool_lines),
+        "run_logs": _log(draw, BATCH_LOGS, _batch_lines),
+        "pool_logs": _log(draw, POOL_LOGS, _pool_lines),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -80,8 +82,9 @@ def _catalog(draw, photometry):
 
 def _fluxes(draw):
     share, values = draw.choice([0, 0, 0.1, 0.9]), {}
+    odd = [None, nan, inf, -inf, 0.0, -5.0, 1e-35, 1e30]
     for column in (f"{band}_{kind}flux" for band in BANDS for kind in ("cmodel", "gaap1p0")):
-        values[column] = _mostly(draw, 10 ** draw.uniform(2.5, 3.5), [None, nan, inf, -inf, 0.0, -5.0, 1e-35, 1e30], share)
+        values[column] = _mostly(draw, 10 ** draw.uniform(2.5, 3.5), odd, share)
         values[column + "err"] = _mostly(draw, draw.uniform(5, 300), [None, nan, inf, 0.0, -3.0], share)
     return values
 
@@ -101,7 +104,8 @@ def _redshift(draw):
 
 
 def _labelled(draw):
-    labels = [{"objectid": k // 2, "redshift": _redshift(draw), "sed_type": draw.choice([0, 1, 2, None])} for k in range(90)]
+    types = [0, 1, 2, None]
+    labels = [{"objectid": k // 2, "redshift": _redshift(draw), "sed_type": draw.choice(types)} for k in range(90)]
     return _with_copies(draw, [_magnitudes(draw) | label for label in labels])
 
 
@@ -132,7 +136,7 @@ def _runs(draw):
 
 
 def _densities(draw):
-    rows = []
+    rows, odd_modes = [], [None, nan, inf, -0.0, -1.0, 0.33, 3.0]
     for run_id in range(12):
         grid = GRIDS[run_id % len(GRIDS)] or GRIDS[-1]
         for row_no in range(1 if run_id == 9 else 14):
@@ -147,7 +151,7 @@ def _densities(draw):
                     "yvals": _mostly(draw, values, odd_values, 1 if run_id in (8, 9) else 0.4),
                     "gauss_mean": draw.choice([None, nan, inf, -1.0, 0.0, 0.4, 2.9]),
                     "gauss_std": draw.choice([None, nan, inf, 0.0, -0.1, 0.01, 0.3, 5.0]),
-                    "zmode": None if run_id == 7 else _mostly(draw, draw.choice(grid), [None, nan, inf, -0.0, -1.0, 0.33, 3.0], 0.4),
+                    "zmode": None if run_id == 7 else _mostly(draw, draw.choice(grid), odd_modes, 0.4),
                 }
             )
     return rows
@@ -156,11 +160,11 @@ def _densities(draw):
 def _listing(draw):
     rows = []
     names = ["a.h5", "d/b.h5", "d/inprogress_b.h5", "inprogress_a.h5", "inprogress_d/c.h5", "e", "f", "g", "h", "G"]
+    odd = [None, ("meta/xvals", 900), (None, 700), ("data/yvals", None), ("mag_u", 0), ("ancil/zmode", 7)]
     for run_id in range(12):
         for folder in ["log"] if run_id == 4 else ["input", "output", "Output"]:
             for name in draw.sample(names, 8):
-                odd_entries = [None, ("meta/xvals", 900), (None, 700), ("data/yvals", None), ("mag_u", 0), ("ancil/zmode", 7)]
-                header = [_mostly(draw, ("data/yvals", 5), odd_entries, 0.5) for _ in range(draw.choice([0, 1, 2, 3, 3]))]
+                header = [_mostly(draw, ("data/yvals", 5), odd, 0.5) for _ in range(draw.choice([0, 1, 2, 3, 3]))]
                 rows.append(
                     {
                         "run_id": run_id,
@@ -192,10 +196,12 @@ def _batch_lines(draw):
         impossible = ["2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "0000-01-01 00:00:00"]
         time = _mostly(draw, second, impossible) + _mostly(draw, "", [".5", ".123456789", ".9999999999999"], 0.3)
         usual = f"estimate {_mostly(draw, 'a.h5', ['e', 'd/b.h5', '', 'x id=1', 'é: x'], 0.4)} id={task:02d}"
-        description = _mostly(draw, usual, ["batch", "batch ", "", usual + " ", usual + "\r", "estimate e id=" + "9" * 19], 0.2)
+        unusual = ["batch", "batch ", "", usual + " ", usual + "\r", "estimate id=1", "estimate e id=" + "9" * 19]
+        description = _mostly(draw, usual, unusual, 0.2)
         word = _mostly(draw, draw.choice(["Starting", "Finished"]), ["starting", "Paused"])
         event = f"{_mostly(draw, '', ['[w: 1] ', '1', time + ': Paused: '])}{time}: {word}: {description}"
-        failure = f"Error: task failed: ret=0{task % 2}, signal=9, id={task}, host={draw.choice(['n1', 'N1', 'n 2'])}, slot=3."
+        host = draw.choice(["n1", "N1", "n 2"])
+        failure = f"Error: task failed: ret=0{task % 2}, signal=9, id={task}, host={host}, slot=3."
         other = [None, "", " ", "HEADROOM", "TRACEBAC\u212a", "é", "e\u0301", "\uffff", "\U0001f600", failure + " "]
         lines.append(draw.choice([event, event, event, event, failure, draw.choice(other)]))
     return lines
@@ -212,7 +218,8 @@ def _pool_lines(draw):
         lines.insert(place, line(task, draw.choice(seconds), f"Job executing on host: <{host}:9618?x=y:1>"))
         lines.insert(draw.randrange(place + 1, len(lines) + 1), line(task, draw.choice(seconds), "Job terminated."))
     lines = [text for text in lines if not damaged or draw.random() < 0.8]
-    noise = [None, "", "...", "001 (", "\tcode\r0", "001 (1.1.1) 02/30 10:00:00 Job terminated.", "001 (1.1.1) 02/29 10:00:00 "]
+    noise = [None, "", "...", "001 (", "\tcode\r0"]
+    noise += ["001 (1.1.1) 02/30 10:00:00 Job terminated.", "001 (1.1.1) 02/29 10:00:00 "]
     noise += [line(1, -30, "Job submitted"), line(2, 3, "job terminated"), line(3, 4, "Job executing on <nowhere>")]
     for text in draw.sample(noise, 4):
         lines.insert(draw.randrange(len(lines) + 1), text)

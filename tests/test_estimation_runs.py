@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
@@ -114,8 +115,7 @@ def test_a_bad_configuration_is_refused(spark, run, model, config, error, messag
 
 
 def write_ensemble(path, grid, columns):
-    write(path, columns)
-    pq.write_table(pq.read_table(path).replace_schema_metadata({"redloom": json.dumps({"grid": json.dumps(grid)})}), path)
+    write(path, pa.table(columns, metadata={"redloom": json.dumps({"grid": json.dumps(grid)})}))
 
 
 def test_summary_of_an_output_folder(spark, tmp_path):
@@ -137,7 +137,8 @@ def test_summary_of_an_output_folder(spark, tmp_path):
 
 
 def test_gaussian_outputs_are_stacked_on_their_grid(spark, tmp_path):
-    write_ensemble(tmp_path / "output/a.pq", GRID.tolist(), {"gauss_mean": [1.0, 2.0, None], "gauss_std": [0.1, 0.2, None]})
+    gaussians = {"gauss_mean": [1.0, 2.0, None], "gauss_std": [0.1, 0.2, None]}
+    write_ensemble(tmp_path / "output/a.pq", GRID.tolist(), gaussians)
     (found,) = summarize_ensembles(spark, str(tmp_path / "output"), str(tmp_path / "summary")).collect()
     assert (found.objects, found.skipped, found.z_mean, found.z_peak) == (2, 1, 1.5, 1.0)
 
@@ -149,7 +150,8 @@ def test_a_run_through_hdf5_files_gives_the_direct_results(spark, any_tables):
     densities = list(map(spectra.density, objects))
 
     found = run_folders.estimate_hdf5_dataset(spark, any_tables).orderBy("rel_path", "row_index").collect()
-    assert [(row.rel_path, row.objectid) for row in found] == [(row["piece_name"] + ".hdf5", row["objectid"]) for row in objects]
+    assert [row.rel_path for row in found] == [row["piece_name"] + ".hdf5" for row in objects]
+    assert [row.objectid for row in found] == [row["objectid"] for row in objects]
     assert [row.z_mean for row in found] == pytest.approx([None if p is None else mean_redshift(p) for p in densities])
 
     verdicts = run_folders.validate_run_folder(spark, any_tables).collect()
@@ -164,7 +166,7 @@ def test_the_command_line_takes_raw_files_to_a_distribution(spark, small_tables,
     raw, dust, curves, sample = (
         f"{small_tables}/{name}.parquet" for name in ("raw_objects", "dust_polar", "spectral_curves", "spec_objects")
     )
-    options = f"--primary-only --dust-map sfd --dust {dust}"
+    options = f"--primary-only --dust sfd {dust}"
     for command in [
         f"preprocess {raw} {tmp_path}/narrow --max-rows 300 --output-format hdf5 {options}",
         f"clean {tmp_path}/narrow {tmp_path}/input",
@@ -178,7 +180,8 @@ def test_the_command_line_takes_raw_files_to_a_distribution(spark, small_tables,
         assert main(command.split()) == 0, command
     assert visible(tmp_path / "output") == [f"raw_objects-part{k}.hdf5" for k in range(3)]
     assert "z_mean" in capsys.readouterr().out and pq.read_table(tmp_path / "faults").num_rows == 0
-    staged, direct = (read_ensembles(spark, f"{tmp_path}/{path}").first() for path in ("stacks/run-0/total.hdf5", "direct"))
+    staged = read_ensembles(spark, f"{tmp_path}/stacks/run-0/total.hdf5").first()
+    direct = read_ensembles(spark, f"{tmp_path}/direct").first()
     assert staged.objects == direct.objects == pq.read_table(tmp_path / "counts")["total_rows"][0].as_py() > 0
     assert staged.yvals == pytest.approx(direct.yvals)
     assert main(["clean", f"{tmp_path}/nowhere", f"{tmp_path}/other"]) == 1

@@ -30,7 +30,7 @@ def errors(estimates, redshifts):
 
 
 def median_label(folder, name="spec_objects"):
-    return np.median([row["redshift"] for row in rows_of(folder, name) if slow.is_labelled(row)])
+    return np.median([row["redshift"] for row in slow.labelled_rows(folder, name)])
 
 
 def error_ratio(estimates, redshifts, guess):
@@ -76,7 +76,8 @@ def test_densities_on_the_independent_sample(spark, medium_tables, query):
 
 
 def test_gaussians_on_the_independent_sample(spark, medium_tables):
-    rows = joined(estimation.train_gaussian_process(spark, medium_tables), rows_of(medium_tables, "nested_objects"), ["id"])
+    result = estimation.train_gaussian_process(spark, medium_tables)
+    rows = joined(result, rows_of(medium_tables, "nested_objects"), ["id"])
     assert_proper_gaussians(rows)
     rows = [row for row in rows if slow.is_labelled(row) and row["gauss_std"]]
     mean, width, redshift = (column(rows, name) for name in ("gauss_mean", "gauss_std", "redshift"))
@@ -99,12 +100,13 @@ def test_fitted_prior_on_the_independent_sample(spark, medium_tables):
 
 
 @pytest.mark.parametrize(
-    "query", [estimation.estimate_basis_density, estimation.estimate_forest_density, estimation.estimate_gaussian_process]
+    "query",
+    [estimation.estimate_basis_density, estimation.estimate_forest_density, estimation.estimate_gaussian_process],
 )
 def test_dataset_estimates_agree_with_the_templates(spark, medium_tables, query):
     rows = joined(query(spark, medium_tables), rows_of(medium_tables, "mag_objects"), ["source_file", "row_no"])
     (assert_proper_densities if "yvals" in rows[0] else assert_proper_gaussians)(rows)
-    bright = [row for row in rows if slow.is_finite(row["mag_i"]) and 16 < row["mag_i"] < 24.5 and slow.measured_bands(row) > 1]
+    bright = [row for row in rows if 16 < (row["mag_i"] or 0) < 24.5 and slow.measured_bands(row) > 1]
     fitted = column(Spectra(medium_tables).estimates(bright, []), "zmode")
     assert error_ratio(column(bright, "zmode"), fitted, median_label(medium_tables)) < 0.3
 
@@ -115,7 +117,8 @@ def test_configured_run_trains_on_one_layout_and_scores_another(spark, medium_ta
     assert sorted(column(rows, "objectid")) == sorted(column(given, "objectid"))
     assert sum(row["zmode"] is None for row in rows) == sum(slow.detected_bands(row) == 0 for row in given)
     rows = [row for row in rows if row["redshift"] is not None and row["zmode"] is not None]
-    assert error_ratio(column(rows, "zmode"), column(rows, "redshift"), median_label(medium_tables, "nested_objects")) < 0.2
+    guess = median_label(medium_tables, "nested_objects")
+    assert error_ratio(column(rows, "zmode"), column(rows, "redshift"), guess) < 0.2
     assert 0 <= column(rows, "z_mean").min() <= column(rows, "z_mean").max() <= 3
 
 
@@ -132,9 +135,10 @@ def test_tuning_marks_the_least_loss_of_each_stage(spark, medium_tables):
 
 def test_every_estimator_beats_the_constant_guess(spark, medium_tables):
     found = {row.estimator: row for row in estimation.compare_estimators(spark, medium_tables).collect()}
-    rows = [row for row in rows_of(medium_tables, "nested_objects") if slow.is_labelled(row) and slow.measured_bands(row) == 6]
+    rows = [row for row in slow.labelled_rows(medium_tables, "nested_objects") if slow.measured_bands(row) == 6]
     missed, constant = errors(median_label(medium_tables), column(rows, "redshift")), found.pop("constant")
-    assert constant[1:] == pytest.approx((len(rows), np.median(missed), np.median(np.abs(missed)), np.mean(np.abs(missed) > 0.15)))
+    expected = len(rows), np.median(missed), np.median(np.abs(missed)), np.mean(np.abs(missed) > 0.15)
+    assert constant[1:] == pytest.approx(expected)
     assert set(found) == {"basis", "template", "forest", "gaussian", "libraries"}
     for row in found.values():
         assert row.objects == len(rows)
@@ -150,7 +154,9 @@ def test_learned_distribution_is_close_to_that_from_templates(spark, medium_tabl
 
 
 @pytest.mark.parametrize("algorithm", BRIEF)
-def test_odd_rows_in_any_order_give_one_model_that_survives_saving(spark, odd_tables, tmp_path, session_settings, algorithm):
+def test_odd_rows_in_any_order_give_one_model_that_survives_saving(
+    spark, odd_tables, tmp_path, session_settings, algorithm
+):
     sample, objects = table(spark, odd_tables, "spec_objects"), table(spark, odd_tables, "mag_objects")
     trainer = estimator_type(algorithm)(**BRIEF[algorithm])
     scored = Pipeline(stages=[trainer]).fit(sample).transform(objects).toArrow()
@@ -165,8 +171,9 @@ def test_odd_rows_in_any_order_give_one_model_that_survives_saving(spark, odd_ta
 @pytest.mark.parametrize("rows", [0, 1])
 @pytest.mark.parametrize("algorithm", BRIEF)
 def test_hardly_any_training_rows_still_give_proper_results(spark, small_tables, algorithm, rows):
-    sample = table(spark, small_tables, "spec_objects").where("redshift BETWEEN 0 AND 3").orderBy("objectid").limit(rows)
-    scored = estimator_type(algorithm)(**BRIEF[algorithm]).fit(sample).transform(table(spark, small_tables, "mag_objects"))
+    sample = table(spark, small_tables, "spec_objects").where("redshift BETWEEN 0 AND 3")
+    model = estimator_type(algorithm)(**BRIEF[algorithm]).fit(sample.orderBy("objectid").limit(rows))
+    scored = model.transform(table(spark, small_tables, "mag_objects"))
     (assert_proper_gaussians if algorithm == "gaussian" else assert_proper_densities)(scored.toArrow().to_pylist())
 
 
@@ -218,7 +225,7 @@ def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark):
     random = np.random.default_rng(5)
     bins = random.integers(0, 12, (400, 3))
     targets = np.column_stack([np.sin(bins[:, 0]) + bins[:, 1] // 6, bins[:, 2] / 5]) + random.normal(0, 0.1, (400, 2))
-    rows = spark.createDataFrame(np.hstack([bins, targets]).tolist(), "a double, b double, c double, s double, t double")
+    rows = spark.createDataFrame(np.hstack([bins, targets]).tolist(), ["a", "b", "c", "s", "t"])
 
     def tree_rows(block, tree):
         return block["bins"].astype(np.uint8), block["weight"], block["targets"]
@@ -268,7 +275,8 @@ def test_gaussian_process_gradients_match_finite_differences():
         return 0.5 * (log_precision - np.exp(log_precision) * misfit).sum()
 
     *_, by_product, by_noise, by_level = gaussian_process._statistics(point, 0.0, block)
-    gradients = gaussian_process._shape_gradients(point, by_product, "VC") | {"noise": by_noise, "noise_level": by_level}
+    gradients = gaussian_process._shape_gradients(point, by_product, "VC")
+    gradients |= {"noise": by_noise, "noise_level": by_level}
     for name, gradient in gradients.items():
         step = random.normal(0, 1e-6, gradient.shape)
         change = (bound(point | {name: point[name] + step}) - bound(point | {name: point[name] - step})) / 2

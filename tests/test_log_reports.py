@@ -54,7 +54,7 @@ def test_a_pool_log_from_its_text_file(spark, tmp_path, analysis, columns, expec
 def test_batch_logs_from_their_text_files(spark, tmp_path, analysis):
     (tmp_path / "slurm-1.out").write_text(BATCH_LOG)
     (tmp_path / "task.err").write_text("same line\nsame line\n")
-    assert main(f"batch-logs {tmp_path} {analysis} --pattern *.out --pattern *.err --save {tmp_path}/result".split()) == 0
+    assert main(f"batch-logs {tmp_path} {analysis} --pattern *.{{out,err}} --save {tmp_path}/result".split()) == 0
     assert pq.read_table(tmp_path / "result").num_rows == 1
 
 

@@ -7,7 +7,7 @@ import pytest
 from redloom.functions.densities import interval
 from redloom.functions.expressions import doubles
 from redloom.operators import joins, ordering, stacking
-from redloom.operators.dust import pixel_reddening, polar_reddening
+from redloom.operators.dust import PolarMap, open_dust_map
 from redloom.operators.sky import with_galactic, with_healpix, with_image_point
 from redloom.plans import catalogs, catalogs_sql, pool, pool_sql
 from tests.comparing import duck
@@ -97,8 +97,8 @@ def test_values_on_and_beside_every_edge_fall_where_numpy_puts_them(spark, grid)
 @pytest.fixture
 def whole_sky(spark):
     random = np.random.default_rng(4)
-    points = {"coord_ra": random.uniform(0, 360, 40_000), "coord_dec": np.degrees(np.arcsin(random.uniform(-1, 1, 40_000)))}
-    return spark.createDataFrame(pd.DataFrame(points))
+    ra, dec = random.uniform(0, 360, 40_000), np.degrees(np.arcsin(random.uniform(-1, 1, 40_000)))
+    return spark.createDataFrame(pd.DataFrame({"coord_ra": ra, "coord_dec": dec}))
 
 
 def test_galactic_coordinates_of_well_known_places(spark):
@@ -111,7 +111,8 @@ def test_galactic_coordinates_of_well_known_places(spark):
 def test_healpix_pixels_are_of_equal_area_and_nest(spark, whole_sky):
     centres = [(45.0 + 90 * k, 2 / 3) for k in range(4)] + [(90.0 * k, 0.0) for k in range(4)]
     centres += [(45.0 + 90 * k, -2 / 3) for k in range(4)]
-    assert [row.pixel for row in with_healpix(spark.createDataFrame(centres, ["glon", "sin_glat"]), 1).collect()] == list(range(12))
+    base_pixels = with_healpix(spark.createDataFrame(centres, ["glon", "sin_glat"]), 1)
+    assert [row.pixel for row in base_pixels.collect()] == list(range(12))
     coarse, fine = (with_healpix(with_galactic(whole_sky), nside).toArrow()["pixel"].to_numpy() for nside in (2, 2048))
     assert np.array_equal(fine // 1024**2, coarse)
     assert np.abs(np.bincount(coarse, minlength=48) / (len(coarse) / 48) - 1).max() < 0.15
@@ -119,16 +120,18 @@ def test_healpix_pixels_are_of_equal_area_and_nest(spark, whole_sky):
 
 @pytest.mark.parametrize("size", [2, 17, 33, 40])
 def test_interpolation_is_exact_on_a_plane_for_any_size_of_map(spark, whole_sky, size):
-    cells = spark.range(2 * size**2).selectExpr(f"id % {size} AS ix", f"id div {size} % {size} AS iy", f"id div {size**2} * 2 - 1 AS hemisphere")
-    reddened = polar_reddening(whole_sky, cells.selectExpr("*", "float(ix + 100 * iy + 10000 * hemisphere) AS ebv"))
+    cells = spark.range(2 * size**2).selectExpr(
+        f"id % {size} AS ix", f"id div {size} % {size} AS iy", f"id div {size**2} * 2 - 1 AS hemisphere"
+    )
+    reddened = PolarMap(cells.selectExpr("*", "float(ix + 100 * iy + 10000 * hemisphere) AS ebv")).attach(whole_sky)
     placed = with_image_point(with_galactic(reddened), size)
     assert placed.where("abs(ebv - (x + 100 * y + 10000 * hemisphere)) < 1e-9").count() == whole_sky.count()
 
 
-def test_an_incomplete_dust_map_is_refused(spark, whole_sky):
-    for lookup in (polar_reddening, pixel_reddening):
-        with pytest.raises(ValueError, match="47"):
-            lookup(whole_sky, spark.range(47))
+@pytest.mark.parametrize("kind, message", [("sfd", "47 cells"), ("planck", "not 47"), ("fog", "Unknown dust map")])
+def test_an_incomplete_or_unknown_dust_map_is_refused(spark, kind, message):
+    with pytest.raises(ValueError, match=message):
+        open_dust_map(kind, spark.range(47))
 
 
 def assert_within_rank(found, values, rank_error):

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from redloom.bands import MAGS
+from redloom.catalog import IN_ORDER
 from redloom.jobs.distributions import stack_estimates
 from redloom.operators import joins
 from redloom.operators.cleaning import clean, science_sample
+from redloom.operators.dust import PolarMap
 from redloom.operators.preprocess import PhotometryOptions
 from redloom.plans import catalogs, densities, pool, runs
 from redloom.plans.estimation import flat_prior_model
@@ -32,7 +34,8 @@ def plan(capsys, session_settings):
 
 def shuffled_columns(text):
     """The names of all columns that pass through a shuffle."""
-    return {name for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text) for name in re.findall(r"(\w+)#", columns)}
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
 def test_scans_read_only_the_columns_they_need(spark, small_tables, plan):
@@ -55,8 +58,8 @@ def test_no_density_of_an_object_is_shuffled(spark, small_tables, plan, session_
 
 
 def test_the_way_from_raw_fluxes_to_a_distribution_shuffles_no_object(spark, small_tables, plan, monkeypatch):
-    raw, dust = table(spark, small_tables, "raw_objects"), table(spark, small_tables, "dust_polar")
-    options, model = PhotometryOptions(primary_only=True, dust_map="polar"), flat_prior_model(spark, small_tables)
+    raw, dust = table(spark, small_tables, "raw_objects"), PolarMap(table(spark, small_tables, "dust_polar"))
+    options, model = PhotometryOptions(primary_only=True), flat_prior_model(spark, small_tables)
     text = plan(stack_estimates(science_sample(raw, options, dust), model))
     assert not set(MAGS) & shuffled_columns(text) and text.count("LOG10") == len(MAGS)
 
@@ -64,11 +67,17 @@ def test_the_way_from_raw_fluxes_to_a_distribution_shuffles_no_object(spark, sma
     assert {"_salt", *MAGS} <= shuffled_columns(plan(science_sample(raw, options, dust)))
 
 
-def test_files_that_one_task_reads_whole_are_not_shuffled_for_writing(spark, tmp_path, plan):
-    write(tmp_path / "a.pq", magnitudes(10))
-    catalog = read_tree(spark, str(tmp_path))
-    assert not shuffled_columns(plan(sink.mirrored(catalog.rows, catalog, max_rows=10)))
-    assert "mag_u" in shuffled_columns(plan(sink.mirrored(catalog.rows, catalog, max_rows=9)))
+def test_only_the_files_that_several_tasks_read_are_shuffled_for_writing(spark, tmp_path, plan):
+    def arranged():
+        catalog = read_tree(spark, str(tmp_path))
+        return sink.mirrored(catalog.rows, catalog, max_rows=100)
+
+    write(tmp_path / "whole.pq", magnitudes(10))
+    assert not shuffled_columns(plan(arranged()))
+    write(tmp_path / "split.pq", magnitudes(10), row_group_size=4)
+    write(tmp_path / "sliced.pq/slice-0.parquet", magnitudes(1))
+    flags = arranged().select("source_file", IN_ORDER).collect()
+    assert len(flags) == 21 and dict(flags) == {"whole.pq": True, "split.pq": False, "sliced.pq": False}
 
 
 def test_pairing_events_parses_long_logs_once(spark, odd_tables, plan):

@@ -8,7 +8,7 @@ import pytest
 
 from redloom.catalog import Catalog
 from redloom.jobs.preprocess import PreprocessOptions, clean_folder, preprocess_folder, write_pieces
-from redloom.operators.dust import deredden
+from redloom.operators.dust import PixelMap, deredden
 from redloom.operators.preprocess import PhotometryOptions, preprocess
 from redloom.operators.standardize import standardize
 from redloom.plans import catalogs_sql
@@ -23,7 +23,7 @@ def run(spark, tmp_path):
     """Preprocess the folder ``in`` into ``out`` and give the contents of that."""
 
     def preprocessed(patterns=(), dust=None, **options):
-        preprocess_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), PreprocessOptions(**options), dust, patterns)
+        preprocess_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", PreprocessOptions(**options), dust, patterns)
         return contents(tmp_path / "out")
 
     return preprocessed
@@ -55,7 +55,8 @@ def test_dereddening_leaves_placeholders_and_errors_alone(spark):
 @pytest.mark.parametrize("row_group_size", [100, 3])
 def test_files_are_cut_evenly_and_in_order_into_mirrored_folders(run, tmp_path, session_settings, row_group_size):
     session_settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    write(tmp_path / "in/deep field/a.v2.parq", identified(10) | fluxes(10) | {"notes": ["x"] * 10}, row_group_size=row_group_size)
+    wide = identified(10) | fluxes(10) | {"notes": ["x"] * 10}
+    write(tmp_path / "in/deep field/a.v2.parq", wide, row_group_size=row_group_size)
     write(tmp_path / "in/b.parq", identified(9) | fluxes(9), row_group_size=row_group_size)
     assert {name: columns["objectid"] for name, columns in run(max_rows=4).items()} == {
         "b-part0.parquet": [0, 1, 2],
@@ -119,14 +120,14 @@ def test_a_tree_without_rows_gives_no_output(run, tmp_path):
     assert run() == {}
 
 
-def test_input_that_cannot_be_processed_is_refused_by_name_before_anything_is_written(run, tmp_path):
+def test_input_that_cannot_be_processed_is_refused_by_name_before_anything_is_written(spark, run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run()
     write(tmp_path / "in/good.pq", magnitudes(1))
     with pytest.raises(ValueError, match="Fluxes are forced, but good.pq"):
         run(force_flux=True)
     with pytest.raises(ValueError, match="Cannot deredden good.pq"):
-        run(dust_map="sfd")
+        run(dust=PixelMap(spark.range(12).selectExpr("id AS pixel", "0.1D AS ebv")))
     write(tmp_path / "in/sub/short.pq", dict(list(fluxes(1).items())[:11]))
     with pytest.raises(ValueError, match="neither .* in sub/short.pq"):
         run()
@@ -138,7 +139,7 @@ def test_input_that_cannot_be_processed_is_refused_by_name_before_anything_is_wr
 
 @pytest.mark.parametrize(
     "options",
-    [{"max_rows": 1.5}, {"max_rows": "9"}, {"max_rows": 0}, {"dust_map": "fog"}, {"output_template": "{fname}.pq"}],
+    [{"max_rows": 1.5}, {"max_rows": "9"}, {"max_rows": 0}, {"output_template": "{fname}.pq"}],
 )
 def test_bad_options_are_refused(options):
     with pytest.raises(ValueError):
@@ -148,8 +149,9 @@ def test_bad_options_are_refused(options):
 @pytest.mark.parametrize("max_rows", [100, 3])
 def test_cleaning_keeps_names_and_judges_each_file_by_its_own_columns(spark, tmp_path, caplog, max_rows):
     mixed = identified(10) | magnitudes(10)
-    faults = [("mag_i", 24.5), ("mag_u", 16.0), ("mag_y", 26.0), ("coord_ra", nan), ("magerr_g", inf), ("objectId", None)]
-    for row, (name, value) in enumerate([*faults, ("detect_isPrimary", None), ("detect_isPrimary", False), ("magerr_r", -1.0)]):
+    changes = [("mag_i", 24.5), ("mag_u", 16.0), ("mag_y", 26.0), ("coord_ra", nan), ("magerr_g", inf)]
+    changes += [("objectId", None), ("detect_isPrimary", None), ("detect_isPrimary", False), ("magerr_r", -1.0)]
+    for row, (name, value) in enumerate(changes):
         mixed[name][row] = value
     write(tmp_path / "in/x/mixed.pq", mixed)
     write(tmp_path / "in/no_ids.pq", identified(2) | magnitudes(2) | {"objectId": pa.nulls(2, pa.int64())})
@@ -160,7 +162,8 @@ def test_cleaning_keeps_names_and_judges_each_file_by_its_own_columns(spark, tmp
 
     found = {name: columns["row_no"] for name, columns in contents(tmp_path / "out").items()}
     slices = {f"x/mixed.pq/slice-{k:08d}.parquet": rows for k, rows in enumerate([[], [], [7, 8], [9]])}
-    assert found == {"bare.pq": [0], "faint.pq": [], "no_ids.pq": [0, 1]} | (slices if max_rows == 3 else {"x/mixed.pq": [7, 8, 9]})
+    short = {"bare.pq": [0], "faint.pq": [], "no_ids.pq": [0, 1]}
+    assert found == short | (slices if max_rows == 3 else {"x/mixed.pq": [7, 8, 9]})
     assert written.rows == 6 and "Read 4 files" in caplog.text
     clean_folder(spark, str(tmp_path / "out"), str(tmp_path / "again"))
     assert contents(tmp_path / "again")["x/mixed.pq"]["row_no"] == [7, 8, 9]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra import numpy as arrays
+from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark import TaskContext
 
 from redloom.catalog import Catalog
@@ -18,9 +18,10 @@ from redloom.sources import hdf5, keyed_table, sink
 from redloom.sources.ensembles import read_ensembles
 from redloom.sources.hdf5_format import open_datasets, write_datasets
 from redloom.sources.keyed_table import KeyedTable
+from redloom.sources.listing import count_file_rows, list_run
 from redloom.sources.storage import locate
 from redloom.sources.text_logs import read_lines, read_logs
-from redloom.sources.tree import count_file_rows, list_run, read_group, read_tree
+from redloom.sources.tree import read_group, read_tree
 from tests.files import contents, visible, write
 from tests.odd_tables import FILE_NAMES
 
@@ -47,7 +48,7 @@ def read_hdf5(path):
 @given(
     st.dictionaries(
         st.from_regex(r"(g[12é]/){0,2}d[a-z ]{0,12}", fullmatch=True),
-        arrays.arrays(st.sampled_from(["<f8", ">f4", "i8", "u2", "?", "S6"]), arrays.array_shapes(max_dims=2, min_side=0)),
+        arrays(st.sampled_from(["<f8", ">f4", "i8", "u2", "?", "S6"]), array_shapes(max_dims=2, min_side=0)),
         max_size=30,
     )
 )
@@ -75,8 +76,9 @@ def test_a_group_is_read_as_columns_in_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hdf5, "ROWS_PER_RANGE", 3)
     monkeypatch.setattr(hdf5, "ROWS_PER_BATCH", 2)
     write_hdf5(tmp_path / "a.h5", SAMPLE)
-    rows = read_group(spark, str(tmp_path), "photometry").orderBy("row_no").select("id", "mag_err_u_lsst", "flags.primary")
-    assert rows.collect() == [(0, 0.5, True), (1, None, False), (2, np.inf, True), (3, 99, True), (4, -99, False)]
+    rows = read_group(spark, str(tmp_path), "photometry").select("id", "mag_err_u_lsst", "flags.primary")
+    expected = [(0, 0.5, True), (1, None, False), (2, np.inf, True), (3, 99, True), (4, -99, False)]
+    assert sorted(rows.collect()) == expected
 
 
 def test_a_missing_group_or_a_broken_hdf5_file_is_named(spark, tmp_path):
@@ -148,14 +150,20 @@ def test_a_run_folder_is_listed_with_the_headers_of_its_files(spark, tmp_path):
 
 def test_any_relative_path_stays_inside_the_folder_and_is_read_back_as_given(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(FILE_NAMES)), f"number int, {sink.PATH} string")
-    folder = tmp_path / "out put"
+    folder = tmp_path / "out [put]"
     sink.write_files(sink.arrange(rows, []), str(folder))
-    assert os.listdir(tmp_path) == ["out put"]
-    assert sorted(read_tree(spark, str(folder)).rows.select("number", "source_file").collect()) == list(enumerate(FILE_NAMES))
+    assert os.listdir(tmp_path) == ["out [put]"]
+    found = read_tree(spark, str(folder)).rows.select("number", "source_file")
+    assert sorted(found.collect()) == list(enumerate(FILE_NAMES))
     with pytest.raises(ValueError, match="not a relative file path"):
         locate(spark, str(folder)).data_file("/etc/elsewhere")
 
 
+def test_rows_that_were_not_brought_together_are_an_error_and_not_a_silent_loss(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="not together"):
+        sink.write_files(spark.range(6).selectExpr("id", f"concat('f', id % 2) AS {sink.PATH}"), str(tmp_path))
+
+
 def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path):
     def dies_once(stream, batches, properties):
         if TaskContext.get().attemptNumber() == 0:

@@ -11,6 +11,7 @@ from redloom.estimators import model_fluxes
 from redloom.estimators.libraries import LibraryEstimator
 from redloom.estimators.template_fit import TemplateEstimator
 from redloom.jobs.distributions import preview_distribution, raw_distribution
+from redloom.operators.dust import PolarMap
 from redloom.plans import catalogs_sql, estimation
 from redloom.plans.tables import table
 from redloom.sources.ensembles import read_ensembles
@@ -133,20 +134,22 @@ def test_three_libraries(spark, any_tables):
             (star, star_ids.index(found.mod_star), found.chi_star),
         ]:
             assert (reported, chi2[place].min()) == pytest.approx((chi2.min(), chi2.min()), abs=1e-9)
-        assert found.z_mean == pytest.approx(slow.mean_redshift(np.exp((galaxy.min() - galaxy) / 2).sum(axis=1)), abs=1e-9)
+        density = np.exp((galaxy.min() - galaxy) / 2).sum(axis=1)
+        assert found.z_mean == pytest.approx(slow.mean_redshift(density), abs=1e-9)
 
 
 def test_offsets_undo_a_miscalibration(spark, small_tables):
     model = LibraryEstimator(table(spark, small_tables, "spectral_curves"), nzbins=31).untrained()
     objects = table(spark, small_tables, "mag_objects").where("abs(mag_g) < 90")
-    shifted = model.configured({"offsets": [0, 0.25, 0, 0, 0, 0]}).transform(objects.withColumn("mag_g", objects.mag_g + 0.25))
+    miscalibrated = objects.withColumn("mag_g", objects.mag_g + 0.25)
+    shifted = model.configured({"offsets": [0, 0.25, 0, 0, 0, 0]}).transform(miscalibrated)
     results = [*KEY, "z_best", "chi_best", "yvals"]
     assert_same_rows(shifted.select(*results), model.transform(objects).select(*results).toArrow(), rel=1e-6)
 
 
 def test_zero_points(spark, any_tables):
     galaxies, offsets = Spectra(any_tables).galaxies, np.zeros(6)
-    rows = [row for row in rows_of(any_tables, "spec_objects") if slow.is_labelled(row) and slow.measured_bands(row) == 6]
+    rows = [row for row in slow.labelled_rows(any_tables) if slow.measured_bands(row) == 6]
     for _ in range(10):
         residuals = []
         for row in rows:
@@ -161,8 +164,8 @@ def test_zero_points(spark, any_tables):
 
 
 def test_fitted_prior_is_a_maximum_of_the_likelihood(spark, medium_tables):
-    rows = [row for row in rows_of(medium_tables, "spec_objects") if slow.is_labelled(row) and row["redshift"] > 0]
-    rows = [row for row in rows if row["sed_type"] in (0, 1, 2) and slow.is_finite(row["mag_i"]) and 18 <= row["mag_i"] <= 29]
+    rows = [row for row in slow.labelled_rows(medium_tables) if row["redshift"] > 0]
+    rows = [row for row in rows if row["sed_type"] in (0, 1, 2) and 18 <= (row["mag_i"] or 0) <= 29]
     kind, z, mag = (np.array([row[name] for row in rows]) for name in ("sed_type", "redshift", "mag_i"))
     d = np.maximum(mag - 20, 0)
 
@@ -195,7 +198,7 @@ def test_prior_without_a_type_column_takes_the_types_from_the_templates(spark, m
 
 def test_quality_by_magnitude(spark, any_tables):
     spectra, bins = Spectra(any_tables), {}
-    for row in filter(slow.is_labelled, rows_of(any_tables, "spec_objects")):
+    for row in slow.labelled_rows(any_tables):
         if slow.is_detected(row["mag_i"]) and (density := spectra.density(row)) is not None:
             error = (GRID[density.argmax()] - row["redshift"]) / (1 + row["redshift"])
             bins.setdefault(math.floor(row["mag_i"]), []).append((error, slow.loss(density, row["redshift"])))
@@ -216,7 +219,7 @@ def test_distribution_from_raw_fluxes(spark, any_tables):
 
 
 def test_distribution_of_no_objects_is_zero_and_is_still_written(spark, small_tables, tmp_path):
-    raw, dust = table(spark, small_tables, "raw_objects"), table(spark, small_tables, "dust_polar")
+    raw, dust = table(spark, small_tables, "raw_objects"), PolarMap(table(spark, small_tables, "dust_polar"))
     model = estimation.flat_prior_model(spark, small_tables)
     rows = raw_distribution(raw.where("NOT detect_isprimary"), dust, model, str(tmp_path)).collect()
     assert [(row.bin, row.density, row.objects) for row in rows] == [(k, 0.0, 0) for k in range(301)]
@@ -227,7 +230,7 @@ def test_distribution_of_no_objects_is_zero_and_is_still_written(spark, small_ta
 @pytest.mark.parametrize("tolerance", [0.02, 0.15])
 def test_preview_is_within_its_tolerance_however_the_rows_are_spread(spark, medium_tables, tolerance):
     spectra, objects = Spectra(medium_tables), table(spark, medium_tables, "mag_objects")
-    densities = [density for density in map(spectra.density, rows_of(medium_tables, "mag_objects")) if density is not None]
+    densities = [spectra.density(row) for row in rows_of(medium_tables, "mag_objects") if slow.measured_bands(row) > 1]
     model = estimation.flat_prior_model(spark, medium_tables)
     preview = preview_distribution(objects, model, tolerance).toArrow().sort_by("bin")
     gap = preview["density"].to_numpy() - np.mean(densities, axis=0)
@@ -241,7 +244,7 @@ def test_custom_estimator_through_the_common_entry_points(spark, any_tables):
     def cell(row):
         return math.floor(2 * row["mag_i"]) if slow.is_detected(row["mag_i"]) else None
 
-    labelled = list(filter(slow.is_labelled, rows_of(any_tables, "spec_objects")))
+    labelled = slow.labelled_rows(any_tables)
     expected = []
     for row in rows_of(any_tables, "mag_objects"):
         alike = [known for known in labelled if cell(row) is not None and cell(known) == cell(row)] or labelled
