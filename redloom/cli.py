@@ -19,6 +19,7 @@ from redloom.operators.dust import DUST_MAPS, DustMap, open_dust_map
 from redloom.operators.pool_logs import PoolHistory, log_spans
 from redloom.operators.preprocess import PhotometryOptions
 from redloom.session import build_session, scratch_path
+from redloom.sources.keyed_table import KeyedTable
 from redloom.sources.listing import count_file_rows, list_run
 from redloom.sources.text_logs import read_logs
 from redloom.sources.tree import read_tree
@@ -100,6 +101,11 @@ def _check_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return runs.validate(listing).where("verdict != 'ok'").drop("run_id").orderBy("rel_path")
 
 
+def _record_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a run's status, times and output, from its latest batch log and its folder, into a table of runs."""
+    return reports.record_run_folder(KeyedTable(spark, args.table, ["run_id"]), args.folder, args.run_id)
+
+
 def _batch_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse the text logs of batch jobs."""
     logs = read_logs(spark, args.input, args.pattern, run_id=0)
@@ -158,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stack", _stack, "input", "output", shows_table=True)
     _add_options(add("distribution", _distribution, "input", "model", "output", shows_table=True), PhotometryOptions)
     add("check-run", _check_run, "folder", shows_table=True)
+    add("record-run", _record_run, "folder", "table", shows_table=True).add_argument("run_id", type=int)
     add("batch-logs", _batch_logs, "input", shows_table=True).add_argument("analysis", choices=BATCH_ANALYSES)
     pool = add("pool-logs", _pool_logs, "input", shows_table=True)
     pool.add_argument("analysis", choices=POOL_ANALYSES)

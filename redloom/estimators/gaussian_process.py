@@ -112,6 +112,7 @@ class GaussianEstimator(RedshiftEstimator):
             training.extend(
                 lambda block: {
                     "inputs": _standardized(block["features"], scaling),
+                    "features": None,
                     "copies": block["weight"],
                     "weight": block["weight"] * cost(block["redshift"]),
                 }

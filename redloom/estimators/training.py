@@ -4,7 +4,7 @@ Every trainer here is a loop of the same shape: send the present parameters out,
 sum statistics over its own rows, add these sums up, and take a step. Only parameters and sums,
 whose size does not depend on the number of rows, ever leave the executors.
 
-This is the library's one use of RDDs. A fit makes up to hundreds of passes, and an RDD keeps each
+Only here are rows kept in an RDD. A fit makes up to hundreds of passes, and an RDD keeps each
 partition as ready NumPy arrays and adds up the results in a tree, without planning a query each time.
 """
 

@@ -1,7 +1,5 @@
 """Positions on the sky. All angles are in degrees."""
 
-import math
-
 from redloom.functions.expressions import double, is_finite
 
 # The north Galactic pole in equatorial coordinates, and the Galactic longitude of the celestial pole.
@@ -9,8 +7,8 @@ POLE_RA = 192.85948
 POLE_DEC = 27.12825
 CELESTIAL_POLE_GLON = 122.93192
 
-_SIN_POLE = double(math.sin(math.radians(POLE_DEC)))
-_COS_POLE = double(math.cos(math.radians(POLE_DEC)))
+_SIN_POLE = f"sin(radians({double(POLE_DEC)}))"
+_COS_POLE = f"cos(radians({double(POLE_DEC)}))"
 
 
 def is_valid_position(ra: str, dec: str) -> str:

@@ -5,13 +5,19 @@ import logging
 from pyspark.sql import DataFrame, Observation
 
 from redloom.functions.expressions import named
+from redloom.jobs.configured import RUN_RECORD, read_yaml
 from redloom.operators import batch_logs, pool_logs, runs
 from redloom.operators.profiles import with_grand_total
 from redloom.session import materialize
 from redloom.sources.keyed_table import KeyedTable
+from redloom.sources.listing import list_run
+from redloom.sources.storage import locate
+from redloom.sources.text_logs import read_logs
 
 log = logging.getLogger(__name__)
 
+_NEW_RUN = "run_id bigint, process_name string, user_name string, algorithm string, remark string"
+
 
 def report(findings: DataFrame, folder: str, what: str) -> int:
     """Write findings as a table into a new folder, warn if there are any, and return their number."""
@@ -51,6 +57,18 @@ def record_batch_statistics(run_table: KeyedTable, logs: DataFrame, listing: Dat
     return run_table.read()
 
 
+def record_run_folder(run_table: KeyedTable, folder: str, run_id: int) -> DataFrame:
+    """Enter a run into the run table from the record, the main logs and the files in its folder; return its row."""
+    spark, this_run = run_table.spark, f"run_id = {int(run_id)}"
+    if not run_table.exists() or run_table.read().where(this_run).isEmpty():
+        record = read_yaml(locate(spark, folder) / RUN_RECORD)
+        fields = [run_id, *(record.get(name) for name in ("process_name", "user", "algorithm", "comment"))]
+        run_table.upsert(spark.createDataFrame([fields], _NEW_RUN))
+    logs, listing = read_logs(spark, folder, ["slurm-*.out"], run_id), list_run(spark, folder, run_id)
+    run_table.update(runs.batch_statistics(run_table.read().where(this_run), logs, listing))
+    return run_table.read().where(this_run)
+
+
 def record_pool_times(run_table: KeyedTable, logs: DataFrame, year: int, log_file: str = "pool.log") -> DataFrame:
     """Merge the first start and last finish in each run's pool log into the run table, and return that."""
     spans = pool_logs.log_spans(pool_logs.pool_events(logs.where(logs.log_file == log_file), year))

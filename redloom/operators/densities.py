@@ -40,8 +40,11 @@ class Grids:
         self.keys = list(keys)
         self._given = table.where("xvals IS NOT NULL").select(*self.keys, "xvals")
         key_bytes = " + ".join(f"octet_length(string({quoted(key)}))" for key in self.keys)
-        self._n_keys, self._key_bytes, self._grid_bytes = self._given.selectExpr(
-            "count(*)", f"2 * coalesce(max({key_bytes}), 0)", f"{POINT_BYTES} * coalesce(max(size(xvals)), 0)"
+        self._n_keys, self._key_bytes, self._grid_bytes, self._default_text = self._given.selectExpr(
+            "count(*)",
+            f"2 * coalesce(max({key_bytes}), 0)",
+            f"{POINT_BYTES} * coalesce(max(size(xvals)), 0)",
+            f"to_json({doubles(DEFAULT_GRID)}) AS default_text",
         ).first()
         self.are_many = self._n_keys * (self._key_bytes + self._grid_bytes) > FEW_GRIDS_BYTES
 
@@ -60,7 +63,7 @@ class Grids:
             rows.drop("_hash"),
             default_grid="xvals IS NULL",
             grid_points=f"coalesce(array_size(xvals), {len(DEFAULT_GRID)})",
-            grid_text=f"coalesce(grid_text, {text(json.dumps(DEFAULT_GRID.tolist(), separators=(',', ':')))})",
+            grid_text=f"coalesce(grid_text, {text(self._default_text)})",
             xvals=f"coalesce(xvals, {doubles(DEFAULT_GRID)})",
         )
 

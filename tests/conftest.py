@@ -1,13 +1,14 @@
 """The Spark session and the standard tables that all tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from redloom.operators import densities, joins, ordering
 from redloom.session import RECOMMENDED_SETTINGS
 from tests.odd_tables import write_odd_tables
+from tests.running import changed_settings, huge_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -48,32 +49,15 @@ def odd_tables(tmp_path_factory, small_tables):
 @pytest.fixture
 def session_settings(spark):
     """A function that changes settings of the session until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_huge(session_settings, monkeypatch):
-    """Make small data take the paths of large data: no broadcasts, salted keys, and many blocks and batches."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 1)
-    monkeypatch.setattr(densities, "FEW_GRIDS_BYTES", 0)
-    session_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+def as_if_huge(spark):
+    """The paths of large data, for one test."""
+    with huge_data_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small_tables", "odd_tables"])

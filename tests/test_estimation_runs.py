@@ -20,6 +20,7 @@ from redloom.sources.tree import read_tree
 from tests.brute_force import GRID, Spectra, mean_redshift
 from tests.comparing import duck
 from tests.files import contents, fluxes, identified, magnitudes, stamps, visible, write
+from tests.running import run_all
 
 
 @pytest.fixture(scope="module")
@@ -148,18 +149,20 @@ def test_a_run_through_hdf5_files_gives_the_direct_results(spark, any_tables):
     pieces = catalogs_sql.with_pieces(catalogs_sql.converted("cmodelflux"), 150_000)
     objects = duck(any_tables, f"FROM ({pieces}) ORDER BY piece_name, row_no").to_pylist()
     densities = list(map(spectra.density, objects))
+    queries = run_folders.estimate_hdf5_dataset, run_folders.validate_run_folder, run_folders.summarize_run_folder
+    estimates, verdicts, summary = map(run_all(spark, any_tables, queries), queries)
 
-    found = run_folders.estimate_hdf5_dataset(spark, any_tables).orderBy("rel_path", "row_index").collect()
-    assert [row.rel_path for row in found] == [row["piece_name"] + ".hdf5" for row in objects]
-    assert [row.objectid for row in found] == [row["objectid"] for row in objects]
-    assert [row.z_mean for row in found] == pytest.approx([None if p is None else mean_redshift(p) for p in densities])
+    found = estimates.sort_by([("rel_path", "ascending"), ("row_index", "ascending")]).to_pydict()
+    assert found["rel_path"] == [row["piece_name"] + ".hdf5" for row in objects]
+    assert found["objectid"] == [row["objectid"] for row in objects]
+    assert found["z_mean"] == pytest.approx([None if p is None else mean_redshift(p) for p in densities])
 
-    verdicts = run_folders.validate_run_folder(spark, any_tables).collect()
-    assert {row.verdict for row in verdicts} == {"ok"} and sum(row.output_objects for row in verdicts) == len(objects)
+    assert set(verdicts["verdict"].to_pylist()) == {"ok"}
+    assert sum(verdicts["output_objects"].to_pylist()) == len(objects)
 
     scored = [density for density in densities if density is not None]
-    (summary,) = run_folders.summarize_run_folder(spark, any_tables).collect()
-    assert (summary.objects, summary.z_mean) == (len(scored), round(mean_redshift(sum(scored)), 2))
+    assert summary["objects"].to_pylist() == [len(scored)]
+    assert summary["z_mean"].to_pylist() == [round(mean_redshift(sum(scored)), 2)]
 
 
 def test_the_command_line_takes_raw_files_to_a_distribution(spark, small_tables, tmp_path, capsys):

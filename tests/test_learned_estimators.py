@@ -16,6 +16,7 @@ from redloom.plans.tables import table
 from tests import brute_force as slow
 from tests.brute_force import GRID, Spectra, rows_of
 from tests.comparing import assert_same_rows
+from tests.running import run_all
 
 # Short fits, for the tests that are not about accuracy.
 BRIEF = {
@@ -40,8 +41,8 @@ def error_ratio(estimates, redshifts, guess):
 
 def joined(result, rows, key):
     """Each input row with its one result row."""
-    found = {tuple(row[name] for name in key): row for row in result.toArrow().to_pylist()}
-    assert len(found) == len(rows) == result.count()
+    found = {tuple(row[name] for name in key): row for row in result.to_pylist()}
+    assert len(found) == len(rows) == result.num_rows
     return [row | found[tuple(row[name] for name in key)] for row in rows]
 
 
@@ -66,17 +67,37 @@ def column(rows, name):
     return np.array([row[name] for row in rows])
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, medium_tables):
+    """The results of the queries that train at full length."""
+    queries = [
+        estimation.compare_estimators,
+        estimation.train_gaussian_process,
+        estimation.estimate_gaussian_process,
+        estimation.train_basis_density,
+        estimation.estimate_basis_density,
+        estimation.tune_basis_density,
+        estimation.train_and_estimate_run,
+        estimation.learned_redshift_distribution,
+        estimation.raw_to_redshift_distribution,
+        estimation.train_forest_density,
+        estimation.estimate_forest_density,
+        estimation.train_and_estimate_template,
+    ]
+    return run_all(spark, medium_tables, queries)
+
+
 @pytest.mark.parametrize("query", [estimation.train_basis_density, estimation.train_forest_density])
-def test_densities_on_the_independent_sample(spark, medium_tables, query):
-    rows = joined(query(spark, medium_tables), rows_of(medium_tables, "nested_objects"), ["id"])
+def test_densities_on_the_independent_sample(result_of, medium_tables, query):
+    rows = joined(result_of(query), rows_of(medium_tables, "nested_objects"), ["id"])
     assert_proper_densities(rows)
     rows = [row for row in rows if slow.is_labelled(row) and row["yvals"]]
     assert error_ratio(column(rows, "zmode"), column(rows, "redshift"), median_label(medium_tables)) < 0.3
     assert np.mean([slow.loss(row["yvals"], row["redshift"]) for row in rows]) < -1.5
 
 
-def test_gaussians_on_the_independent_sample(spark, medium_tables):
-    result = estimation.train_gaussian_process(spark, medium_tables)
+def test_gaussians_on_the_independent_sample(result_of, medium_tables):
+    result = result_of(estimation.train_gaussian_process)
     rows = joined(result, rows_of(medium_tables, "nested_objects"), ["id"])
     assert_proper_gaussians(rows)
     rows = [row for row in rows if slow.is_labelled(row) and row["gauss_std"]]
@@ -87,8 +108,8 @@ def test_gaussians_on_the_independent_sample(spark, medium_tables):
     assert np.median(np.abs(mean - redshift)[narrow]) < 0.7 * np.median(np.abs(mean - redshift)[~narrow])
 
 
-def test_fitted_prior_on_the_independent_sample(spark, medium_tables):
-    result = estimation.train_and_estimate_template(spark, medium_tables)
+def test_fitted_prior_on_the_independent_sample(result_of, medium_tables):
+    result = result_of(estimation.train_and_estimate_template)
     rows = joined(result, rows_of(medium_tables, "nested_objects"), ["id"])
     assert_proper_densities(rows, lambda row: slow.measured_bands(row) >= 2)
     rows = [row for row in rows if slow.is_labelled(row) and row["yvals"]]
@@ -103,16 +124,16 @@ def test_fitted_prior_on_the_independent_sample(spark, medium_tables):
     "query",
     [estimation.estimate_basis_density, estimation.estimate_forest_density, estimation.estimate_gaussian_process],
 )
-def test_dataset_estimates_agree_with_the_templates(spark, medium_tables, query):
-    rows = joined(query(spark, medium_tables), rows_of(medium_tables, "mag_objects"), ["source_file", "row_no"])
+def test_dataset_estimates_agree_with_the_templates(result_of, medium_tables, query):
+    rows = joined(result_of(query), rows_of(medium_tables, "mag_objects"), ["source_file", "row_no"])
     (assert_proper_densities if "yvals" in rows[0] else assert_proper_gaussians)(rows)
     bright = [row for row in rows if 16 < (row["mag_i"] or 0) < 24.5 and slow.measured_bands(row) > 1]
     fitted = column(Spectra(medium_tables).estimates(bright, []), "zmode")
     assert error_ratio(column(bright, "zmode"), fitted, median_label(medium_tables)) < 0.3
 
 
-def test_configured_run_trains_on_one_layout_and_scores_another(spark, medium_tables):
-    rows = estimation.train_and_estimate_run(spark, medium_tables).toArrow().to_pylist()
+def test_configured_run_trains_on_one_layout_and_scores_another(result_of, medium_tables):
+    rows = result_of(estimation.train_and_estimate_run).to_pylist()
     given = rows_of(medium_tables, "spec_objects")
     assert sorted(column(rows, "objectid")) == sorted(column(given, "objectid"))
     assert sum(row["zmode"] is None for row in rows) == sum(slow.detected_bands(row) == 0 for row in given)
@@ -122,8 +143,8 @@ def test_configured_run_trains_on_one_layout_and_scores_another(spark, medium_ta
     assert 0 <= column(rows, "z_mean").min() <= column(rows, "z_mean").max() <= 3
 
 
-def test_tuning_marks_the_least_loss_of_each_stage(spark, medium_tables):
-    tuning = estimation.tune_basis_density(spark, medium_tables).toPandas().sort_values("candidate")
+def test_tuning_marks_the_least_loss_of_each_stage(result_of):
+    tuning = result_of(estimation.tune_basis_density).to_pandas().sort_values("candidate")
     settings = {"basis": np.arange(1, 36), "bump": np.linspace(0.02, 0.35, 20), "sharpen": np.linspace(0.7, 2.1, 15)}
     assert len(tuning) == 70
     for stage, candidates in tuning.groupby("stage"):
@@ -133,8 +154,9 @@ def test_tuning_marks_the_least_loss_of_each_stage(spark, medium_tables):
     assert tuning.query("stage == 'sharpen' and chosen").loss.item() < -4
 
 
-def test_every_estimator_beats_the_constant_guess(spark, medium_tables):
-    found = {row.estimator: row for row in estimation.compare_estimators(spark, medium_tables).collect()}
+def test_every_estimator_beats_the_constant_guess(result_of, medium_tables):
+    compared = result_of(estimation.compare_estimators).to_pandas()
+    found = {row.estimator: row for row in compared.itertuples(index=False)}
     rows = [row for row in slow.labelled_rows(medium_tables, "nested_objects") if slow.measured_bands(row) == 6]
     missed, constant = errors(median_label(medium_tables), column(rows, "redshift")), found.pop("constant")
     expected = len(rows), np.median(missed), np.median(np.abs(missed)), np.mean(np.abs(missed) > 0.15)
@@ -145,9 +167,9 @@ def test_every_estimator_beats_the_constant_guess(spark, medium_tables):
         assert row.median_error < 0.3 * constant.median_error and row.outlier_rate < 0.3 * constant.outlier_rate
 
 
-def test_learned_distribution_is_close_to_that_from_templates(spark, medium_tables):
+def test_learned_distribution_is_close_to_that_from_templates(result_of):
     queries = estimation.learned_redshift_distribution, estimation.raw_to_redshift_distribution
-    learned, fitted = (query(spark, medium_tables).toPandas().sort_values("bin") for query in queries)
+    learned, fitted = (result_of(query).to_pandas().sort_values("bin") for query in queries)
     assert learned.objects.tolist() == fitted.objects.tolist()
     assert np.trapezoid(learned.density, GRID) == pytest.approx(learned.objects[0])
     assert np.abs(np.cumsum(learned.density - fitted.density) * 0.01).max() < 0.05 * learned.objects[0]

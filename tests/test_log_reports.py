@@ -9,6 +9,8 @@ from redloom.cli import BATCH_ANALYSES, main
 from redloom.jobs import reports
 from redloom.plans.runs import stored_run_table
 from redloom.plans.tables import SCHEMAS, table
+from redloom.sources.keyed_table import KeyedTable
+from tests.files import write
 
 POOL_LOG = """\
 000 (42.000.000) 03/01 10:00:00 Job submitted from host: <192.0.2.9:9618>
@@ -88,3 +90,17 @@ def test_reporting_twice_keeps_one_record_per_run_and_its_other_fields(spark, sm
     assert sorted(merged.select(records.columns).collect()) == sorted(records.collect())
     starts = [row.started_at for row in sorted(merged.collect())]
     assert starts == [datetime(2024, 3, 1, 10, 0, 5), *(row.started_at for row in once[1:])]
+
+
+def test_run_folders_are_entered_into_the_run_table_once(spark, tmp_path):
+    for name, log in (("done", BATCH_LOG), ("crashed", "nothing was started\n")):
+        write(tmp_path / name / "input/a.pq", {"mag_u": [1.0, 2.0]})
+        write(tmp_path / name / "output/a.pq", {"yvals": [[1.0], [1.0]]})
+        (tmp_path / name / "slurm-9.out").write_text(BATCH_LOG)
+        (tmp_path / name / "slurm-10.out").write_text(log)
+        (tmp_path / name / "run_record.yaml").write_text(f"process_name: {name}")
+    for name, run_id in (("done", 1), ("crashed", 2), ("done", 1)):
+        assert main(f"record-run {tmp_path}/{name} {tmp_path}/runs {run_id}".split()) == 0
+    stored = KeyedTable(spark, f"{tmp_path}/runs", ["run_id"]).read()
+    found = stored.select("run_id", "process_name", "status", "duration_us", "objects").collect()
+    assert sorted(found) == [(1, "done", "finished", 1_876_544, 2), (2, "crashed", "failed", None, None)]

@@ -15,6 +15,7 @@ from redloom.plans import (
     runs_sql,
 )
 from tests.comparing import assert_same_rows, duck, queries_with_sql
+from tests.running import huge_data_paths, run_all
 
 QUERIES = (
     queries_with_sql(catalogs, catalogs_sql)
@@ -25,15 +26,21 @@ QUERIES = (
 )
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_ordinary_tables(spark, medium_tables, name):
-    query, sql = QUERIES[name]
-    assert_same_rows(query(spark, medium_tables), duck(medium_tables, sql))
+@pytest.fixture(scope="module")
+def on_ordinary_tables(spark, medium_tables):
+    return medium_tables, run_all(spark, medium_tables, [query for query, _ in QUERIES.values()])
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables_as_if_huge(spark, odd_tables):
+    with huge_data_paths(spark):
+        return odd_tables, run_all(spark, odd_tables, [query for query, _ in QUERIES.values()])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_as_if_they_were_huge(spark, odd_tables, as_if_huge, name):
-    query, sql = QUERIES[name]
-    expected = duck(odd_tables, sql)
+@pytest.mark.parametrize("setting", ["on_ordinary_tables", "on_odd_tables_as_if_huge"])
+def test_a_query_returns_what_its_sql_does(request, setting, name):
+    (folder, result_of), (query, sql) = request.getfixturevalue(setting), QUERIES[name]
+    expected = duck(folder, sql)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_tables), expected)
+    assert_same_rows(result_of(query), expected)
