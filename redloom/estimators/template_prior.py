@@ -22,8 +22,10 @@ LEAST_SHARE, LEAST_SCALE = 1e-300, 1e-3
 
 MAX_STEPS = 100
 LEAST_GAIN_PER_ROW = 1e-7
-# The lengths of step that one pass tries along the same direction.
-STEP_LENGTHS = (1.0, 0.5, 0.2, 0.05, 0.01, 0.001)
+# The sizes of step that one pass tries.
+STEP_SIZES = (1.0, 2.5, 0.5, 0.2, 0.03, 0.002)
+# While fitting, shares and scales come no closer to 0 than this.
+LEAST_MARGIN = 1e-6
 
 
 def starting_prior(n_types: int, kt: float, zo: float, km: float, alpha: float) -> np.ndarray:
@@ -49,19 +51,44 @@ def fit_prior(training: TrainingSet, start: np.ndarray) -> tuple[np.ndarray, np.
     (Berndt, Hall, Hall & Hausman 1974), one pass for each.
     """
     (objects,) = training.total(lambda block: [np.bincount(block["type"].astype(int), block["weight"], len(start))])
-    best, best_likelihood, candidates = start, -np.inf, [start]
-    for _ in range(MAX_STEPS):
-        likelihoods, gradients, curvatures = training.total(partial(_evaluate_all, candidates))
+    best, best_likelihood, candidates, ends = start, -np.inf, [start], training.extremes("faintness")
+    for _ in range(MAX_STEPS if training.n_rows else 0):
+        likelihoods, gradients, curvatures = training.total(partial(_evaluate_all, candidates), chunk_rows=4_096)
         winner = likelihoods.argmax()
         if not likelihoods[winner] > best_likelihood + LEAST_GAIN_PER_ROW * training.n_rows:
             break
         best, best_likelihood = candidates[winner], likelihoods[winner]
-        damping = 1e-9 * np.diag(np.diag(curvatures[winner]) + 1)
-        direction = np.linalg.solve(curvatures[winner] + damping, gradients[winner]).reshape(start.shape)
-        candidates = [best + length * direction for length in STEP_LENGTHS]
+        with np.errstate(all="ignore"):
+            steps = [_newton_step(best, size * gradients[winner], curvatures[winner], ends) for size in STEP_SIZES]
+        candidates = [best + step for step in steps]
     return best, objects.astype(np.int64)
 
 
+def _newton_step(prior: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The best step that keeps all shares and scales positive at both ends of the sample's faintness, and so between.
+
+    The maximum may lie where one of them reaches 0. Each then gets a multiplier that bends the step
+    along its bound, found one at a time on the linearised bounds (Hildreth 1957).
+    """
+
+    def margins(step: np.ndarray) -> np.ndarray:
+        return np.ravel(_shares_and_scales(prior + step.reshape(prior.shape), ends))
+
+    inverse = np.linalg.inv(curvature + 1e-9 * np.diag(np.diag(curvature) + 1))
+    free, step = inverse @ gradient, np.zeros(prior.size)
+    wanted = np.maximum(margins(step) / 10, LEAST_MARGIN)
+    multipliers = np.zeros(len(wanted))
+    if np.all(margins(free) >= wanted):
+        return free.reshape(prior.shape)
+    for _ in range(5):
+        slopes = np.column_stack([margins(step + nudge) - margins(step) for nudge in 1e-7 * np.eye(prior.size)]) / 1e-7
+        slack, coupling = margins(step) + slopes @ (free - step) - wanted, slopes @ inverse @ slopes.T
+        for k in [*range(len(wanted))] * 20:
+            multipliers[k] = max(0, multipliers[k] - (slack[k] + coupling[k] @ multipliers) / coupling[k, k])
+        step = free + inverse @ slopes.T @ multipliers
+    return step.reshape(prior.shape)
+
+
 def _shares_and_scales(prior: np.ndarray, faintness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     fo, kt, zo, km, _ = prior.T
     shares = fo * np.exp(-kt * faintness[:, None])

@@ -61,6 +61,11 @@ class TrainingSet:
         depth = max(1, math.ceil(math.log(self._partitions, FAN_IN)))
         return self._blocks.map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
 
+    def extremes(self, name: str) -> np.ndarray:
+        """One pass: the least and the greatest value of a vector."""
+        ends = self._blocks.map(lambda block: np.max([-block[name], block[name]], axis=1, initial=-np.inf))
+        return ends.reduce(np.maximum) * [-1, 1]
+
     def by_key(self, emit: Callable, merge: Callable, finish: Callable, keys: int) -> dict[int, Any]:
         """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are."""
         merged = self._blocks.flatMap(emit).reduceByKey(merge, min(keys, self._partitions))

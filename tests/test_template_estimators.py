@@ -163,8 +163,11 @@ def test_zero_points(spark, any_tables):
     assert_rows(estimation.train_zero_points(spark, any_tables), expected)
 
 
-def test_fitted_prior_is_a_maximum_of_the_likelihood(spark, medium_tables):
-    rows = [row for row in slow.labelled_rows(medium_tables) if row["redshift"] > 0]
+@pytest.mark.parametrize("condition", ["true", "sed_type < 2 OR mag_i > 22"], ids=["inside", "on a bound"])
+def test_fitted_prior_is_a_maximum_of_the_likelihood(spark, medium_tables, tmp_path, condition):
+    table(spark, medium_tables, "spec_objects").where(condition).write.parquet(f"{tmp_path}/spec_objects.parquet")
+    table(spark, medium_tables, "spectral_curves").write.parquet(f"{tmp_path}/spectral_curves.parquet")
+    rows = [row for row in slow.labelled_rows(tmp_path) if row["redshift"] > 0]
     rows = [row for row in rows if row["sed_type"] in (0, 1, 2) and 18 <= (row["mag_i"] or 0) <= 29]
     kind, z, mag = (np.array([row[name] for row in rows]) for name in ("sed_type", "redshift", "mag_i"))
     d = np.maximum(mag - 20, 0)
@@ -172,18 +175,20 @@ def test_fitted_prior_is_a_maximum_of_the_likelihood(spark, medium_tables):
     def likelihood(parameters):
         fo, kt, zo, km, alpha = parameters
         first, second = (fo[k] * np.exp(-kt[k] * d) for k in (0, 1))
+        if np.any(first + second >= 1):
+            return -np.inf
         scale, power = zo[kind] + km[kind] * d, alpha[kind]
-        norm = scale ** (power + 1) * np.vectorize(math.gamma)(1 + 1 / power) / power
+        norm = scale ** (power + 1) * np.vectorize(math.gamma)(1 + 1 / alpha)[kind] / power
         chance = np.choose(kind, [first, second, 1 - first - second])
         return np.log(chance * z**power * np.exp(-((z / scale) ** power)) / norm).mean()
 
-    fitted = estimation.train_template_prior(spark, medium_tables).toArrow().sort_by("sed_type")
+    fitted = estimation.train_template_prior(spark, str(tmp_path)).toArrow().sort_by("sed_type")
     assert fitted["objects"].to_pylist() == np.bincount(kind).tolist()
     assert fitted["fo"].is_null().to_pylist() == fitted["kt"].is_null().to_pylist() == [False, False, True]
     best = np.array([fitted[name].to_numpy() for name in ("fo", "kt", "zo", "km", "alpha")])
     climbed, random = best, np.random.default_rng(0)
     for _ in range(2_000):
-        trial = climbed * (1 + random.normal(0, 0.005, best.shape))
+        trial = climbed * (1 + random.normal(0, 0.005, best.shape) * (random.random(best.shape) < 0.3))
         climbed = trial if likelihood(trial) > likelihood(climbed) else climbed
     assert likelihood(climbed) - likelihood(best) < 1e-5
 
