@@ -8,6 +8,7 @@ Only here are rows kept in an RDD. A fit makes up to hundreds of passes, and an
 partition as ready NumPy arrays and adds up the results in a tree, without planning a query each time.
 """
 
+import gc
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from redloom.batches import to_matrix
 from redloom.functions.expressions import named
+from redloom.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ FAN_IN = 64
 
 
 class TrainingSet:
-    """Cached blocks of training rows. A block that is lost with its executor is computed again, identically."""
+    """Cached blocks of training rows. A block that is lost with its executor is read back from a checkpoint."""
 
     def __init__(self, blocks: RDD, n_rows: int):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -59,7 +61,7 @@ class TrainingSet:
             return reduce(_add, map(statistics, chunks))
 
         depth = max(1, math.ceil(math.log(self._partitions, FAN_IN)))
-        return self._blocks.map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
+        return self._blocks.map(_settled).map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
 
     def extremes(self, name: str) -> np.ndarray:
         """One pass: the least and the greatest value of a vector."""
@@ -68,7 +70,7 @@ class TrainingSet:
 
     def by_key(self, emit: Callable, merge: Callable, finish: Callable, keys: int) -> dict[int, Any]:
         """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are."""
-        merged = self._blocks.flatMap(emit).reduceByKey(merge, min(keys, self._partitions))
+        merged = self._blocks.map(_settled).flatMap(emit).reduceByKey(merge, min(keys, self._partitions))
         return merged.mapValues(finish).collectAsMap()
 
     def extend(self, columns: Callable[[Block], Block]) -> None:
@@ -115,7 +117,7 @@ def training_set(rows: DataFrame, **columns: str | Sequence[str]) -> Iterator[Tr
         yield {"number": number} | {name: matrix[:, place].copy() for name, place in places.items()}
 
     nothing = rows.sparkSession.sparkContext.parallelize([], 1)
-    packed = arranged.mapInArrow(pack, "content binary").rdd if n_rows else nothing
+    packed = materialize(arranged.mapInArrow(pack, "content binary")).rdd if n_rows else nothing
     training = TrainingSet(packed.mapPartitionsWithIndex(unpack), n_rows)
     try:
         yield training
@@ -134,6 +136,16 @@ def feature_moments(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return first, second - np.outer(first, first)
 
 
+def _settled(block: Block) -> Block:
+    """Spark's Python workers collect garbage after every task, which takes longer than a short pass does.
+
+    So the first pass on a worker exempts what is loaded by then, mostly modules, from later collections.
+    """
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()
+    return block
+
+
 def _add(left: Sequence[Any], right: Sequence[Any]) -> list[np.ndarray]:
     return list(map(np.add, left, right))
 
