@@ -135,5 +135,6 @@ def _write_per_file(per_file: DataFrame, per_run: DataFrame, values: str, folder
     parts = per_run.selectExpr("run_id", f"ceil(n_files / {FILES_PER_CSV}) AS parts")
     path = f"concat('run-', run_id, '/{name}-', pmod(xxhash64(rel_path), parts), '.csv')"
     rows = salted_join(per_file, parts, ["run_id"]).select("rel_path", values, "objects", *named(**{sink.PATH: path}))
-    written = sink.write_files(sink.arrange(rows, ["rel_path"]), folder, sink.write_csv)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    written = sink.write_files(sink.arrange(rows, ["rel_path"], cores), folder, sink.write_csv)
     log.info("Wrote the %s of %d files to %s", name, written.rows, folder)

@@ -20,6 +20,7 @@ from redloom.functions.densities import is_usable
 from redloom.functions.expressions import derive, doubles, is_finite, named, quoted, text
 from redloom.grid import DEFAULT_GRID, gaussian_densities, interpolate, trapezoid_weights
 from redloom.operators.joins import lookup_join
+from redloom.session import materialize
 
 USABLE = is_usable("yvals", "grid_points")
 IS_GAUSSIAN = f"({is_finite('gauss_mean')} AND {is_finite('gauss_std')} AND gauss_std > 0)"
@@ -37,28 +38,28 @@ class Grids:
     """The redshift grid of each run or file: its ``xvals``, or the default grid if it has none or is unknown."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("run_id",)):
-        self.keys = list(keys)
-        self._given = table.where("xvals IS NOT NULL").select(*self.keys, "xvals")
-        key_bytes = " + ".join(f"octet_length(string({quoted(key)}))" for key in self.keys)
-        self._n_keys, self._key_bytes, self._grid_bytes, self._default_text = self._given.selectExpr(
+        given = table.where("xvals IS NOT NULL").select(*keys, "xvals")
+        key_length = " + ".join(f"octet_length(string({quoted(key)}))" for key in keys)
+        n_keys, key_bytes, grid_bytes, self._default_text = given.selectExpr(
             "count(*)",
-            f"2 * coalesce(max({key_bytes}), 0)",
+            f"2 * coalesce(max({key_length}), 0)",
             f"{POINT_BYTES} * coalesce(max(size(xvals)), 0)",
             f"to_json({doubles(DEFAULT_GRID)}) AS default_text",
         ).first()
-        self.are_many = self._n_keys * (self._key_bytes + self._grid_bytes) > FEW_GRIDS_BYTES
+        self.are_many = n_keys * (key_bytes + grid_bytes) > FEW_GRIDS_BYTES
+        if self.are_many:
+            # Many runs share few grids, so a row first finds the hash of its grid and then the grid itself.
+            hashed = derive(given, _hash="xxhash64(xvals)")
+            grids = materialize(derive(hashed.select("_hash", "xvals").distinct(), grid_text=_GRID_TEXT))
+            hashes = materialize(hashed.drop("xvals"))
+            self._lookups = [(hashes, keys, n_keys, key_bytes), (grids, ["_hash"], grids.count(), grid_bytes)]
+        else:
+            self._lookups = [(derive(given, grid_text=_GRID_TEXT), keys, n_keys, key_bytes + grid_bytes)]
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``xvals``, ``grid_points``, ``default_grid`` and ``grid_text``. Those that go unused are never sent."""
-        grids, keys, entries = self._given, self.keys, self._n_keys
-        if self.are_many:
-            # Many runs share few grids, so a row first finds the hash of its grid and then the grid itself.
-            hashed = derive(grids, _hash="xxhash64(xvals)")
-            rows = lookup_join(rows, hashed.drop("xvals"), keys, entries=entries, entry_bytes=self._key_bytes)
-            grids, keys = hashed.select("_hash", "xvals").distinct(), ["_hash"]
-            entries = hashed.select("_hash").distinct().count()
-        entry_bytes = self._key_bytes + self._grid_bytes
-        rows = lookup_join(rows, derive(grids, grid_text=_GRID_TEXT), keys, entries=entries, entry_bytes=entry_bytes)
+        for lookup, keys, entries, entry_bytes in self._lookups:
+            rows = lookup_join(rows, lookup, keys, entries=entries, entry_bytes=entry_bytes)
         return derive(
             rows.drop("_hash"),
             default_grid="xvals IS NULL",
@@ -96,7 +97,9 @@ def point_estimates(densities: DataFrame, grids: Grids) -> DataFrame:
         return {"area": areas, "z_mean": means, "z_peak": grid[values.argmax(axis=1)], "peak": values.max(axis=1)}
 
     gridded = derive(grids.attach(densities), grid_text=f"if({USABLE}, grid_text, NULL)")
-    described = _per_grid(gridded, describe, ["yvals"], "area double, z_mean double, z_peak double, peak double")
+    # Spark is very slow to put long runs of null arrays into Arrow batches, but not empty ones.
+    gridded = derive(gridded, _values="if(grid_text IS NULL, array(), yvals)")
+    described = _per_grid(gridded, describe, ["_values"], "area double, z_mean double, z_peak double, peak double")
     return described.select(*densities.columns, "area", "z_mean", "z_peak", "peak")
 
 

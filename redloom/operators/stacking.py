@@ -19,8 +19,8 @@ MAX_OPEN_SUMS = 10_000
 def sum_arrays(rows: DataFrame, by: Sequence[str], values: str, counts: Sequence[str]) -> DataFrame:
     """Per group, the point-by-point sum of an array column and the sums of some counters.
 
-    Null arrays add nothing, and a group without any array has a null sum. Every task sums its own
-    rows first, so the shuffle carries one array per task and group, however large the group is.
+    Null and empty arrays add nothing, and a group without others has a null sum. Every task sums its
+    own rows first, so the shuffle carries one array per task and group, however large the group is.
     Arrays are added as wholes: points that tie in every array still tie in the sum.
     """
     partials = partial_sums(rows, by, values, counts)
@@ -72,7 +72,7 @@ def stack(densities: DataFrame, grids: Grids, by: Sequence[str]) -> DataFrame:
     The density of a group without usable rows is null.
     """
     flagged = derive(grids.attach(densities), _usable=USABLE)
-    terms = named(density="if(_usable, yvals, NULL)", objects="bigint(_usable)", skipped="bigint(NOT _usable)")
+    terms = named(density="if(_usable, yvals, array())", objects="bigint(_usable)", skipped="bigint(NOT _usable)")
     return sum_arrays(flagged.select(*by, *terms), by, "density", ["objects", "skipped"])
 
 

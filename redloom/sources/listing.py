@@ -39,7 +39,7 @@ _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.Deci
 
 def list_files(spark: SparkSession, root: Location, patterns: Sequence[str] = ()) -> DataFrame:
     """One row per file: its ``rel_path``, ``size_bytes``, ``modified_at`` and ``uri``."""
-    return scan_tree(spark.read.format("binaryFile"), root, patterns).select(
+    return scan_tree(spark, root, patterns, format="binaryFile").select(
         *named(
             rel_path=root.relative_path(),
             size_bytes="length",

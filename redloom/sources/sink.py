@@ -10,7 +10,7 @@ Besides the data, rows carry these columns, of which only the first is required:
 * ``_path``: the file's path within the output folder.
 * ``_part``: a number that splits the rows of one path into several files.
 * ``_keep``: false for a row that only makes sure its file exists.
-* ``_omit``: the names of the columns that this file goes without.
+* ``_omit``: the names of the columns that this file goes without, as a JSON array.
 * ``_grid``: the redshift grid to store with the file, as a JSON array.
 """
 
@@ -111,9 +111,9 @@ def omit_absent(rows: DataFrame, catalog: Catalog, columns: Sequence[str]) -> Da
     """Have each output go without those of the columns that its input lacked."""
     cases = []
     for layout in catalog.layouts:
-        absent = [text(name) for name in columns if not find_field(layout.schema, name)]
+        absent = [name for name in columns if not find_field(layout.schema, name)]
         if absent and layout.n_rows:
-            cases.append(f"WHEN {layout.key} THEN array({', '.join(absent)})")
+            cases.append(f"WHEN {layout.key} THEN {text(json.dumps(absent))}")
     return derive(rows, **{OMIT: f"CASE {LAYOUT} {' '.join(cases)} END"}) if cases else rows
 
 
@@ -149,7 +149,8 @@ def write_files(
     def write_file(path: str, batches: Iterator[pa.RecordBatch]) -> int:
         first = next(batches)
         control = {column: first[column][0].as_py() for column in CONTROL if column in first.column_names}
-        columns = [column for column in first.column_names if column not in {*CONTROL, *(control.get(OMIT) or ())}]
+        dropped = {*CONTROL, *json.loads(control.get(OMIT) or "[]")}
+        columns = [column for column in first.column_names if column not in dropped]
         sizes = []
 
         def content() -> Iterator[pa.RecordBatch]:

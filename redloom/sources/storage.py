@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from redloom.functions.paths import after_prefix
+from redloom.session import unless_set
 
 # Spark does not list names that begin with a dot or an underscore, and Hadoop refuses colons.
 # Names that come from data are stored with these escapes, which also keep ".." inside the folder.
@@ -135,10 +137,15 @@ def tree_root(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> t
     return location, patterns
 
 
-def scan_tree(reader: DataFrameReader, root: Location, patterns: Sequence[str] = ()) -> DataFrame:
-    """Scan all files at any depth below a folder, or those that glob patterns within it select."""
-    folder = _literal_glob(root.uri)
-    return reader.option("recursiveFileLookup", "true").load([f"{folder}/{glob}" for glob in patterns] or [folder])
+def scan_tree(spark: SparkSession, root: Location, patterns: Sequence[str] = (), **options: Any) -> DataFrame:
+    """Scan all files at any depth below a folder, or those that glob patterns within it select.
+
+    The options are those of Spark's ``load``. Its listing would take one task per folder, however many there are.
+    """
+    folder, tasks = _literal_glob(root.uri), 4 * spark.sparkContext.defaultParallelism
+    paths = [f"{folder}/{pattern}" for pattern in patterns] or [folder]
+    with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        return spark.read.load(paths, recursiveFileLookup=True, **options)
 
 
 def _literal_glob(path: str) -> str:

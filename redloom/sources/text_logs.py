@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str, patterns: Sequence[str] = ()) ->
     """
     root, patterns = tree_root(spark, path, patterns)
     lines = materialize(
-        scan_tree(spark.read.format("text").option("lineSep", "\n"), root, patterns).select(
+        scan_tree(spark, root, patterns, format="text", lineSep="\n").select(
             *named(
                 file="_metadata.file_path",
                 split="_metadata.file_block_start",

@@ -56,7 +56,7 @@ def read_tree(
     if file_format == "hdf5":
         scanned = _scan_hdf5(parts, schema, kinds)
     else:
-        scanned = _scan_parquet(scan_tree(spark.read.format("parquet").schema(schema), root, patterns), kinds)
+        scanned = _scan_parquet(scan_tree(spark, root, patterns, format="parquet", schema=schema), kinds)
     if not fits_broadcast(**size):
         scanned = derive(scanned, **{IN_ORDER: "false"})
     places = parts.selectExpr("_file", "source_file", "_first_row", FILE_ROWS, f"layout AS {LAYOUT}")
@@ -85,7 +85,7 @@ def read_group(spark: SparkSession, path: str, group: str = "", schema: StructTy
 def scan_parquet(spark: SparkSession, folder: str, schema: StructType, path_column: str | None = None) -> DataFrame:
     """Read a tree of Parquet files whose schema is known, optionally with each file's relative path."""
     root = locate(spark, folder)
-    rows = scan_tree(spark.read.format("parquet").schema(schema), root)
+    rows = scan_tree(spark, root, format="parquet", schema=schema)
     return derive(rows, **{path_column: root.relative_path()}) if path_column else rows
 
 
