@@ -50,24 +50,22 @@ class Extent:
     """The measured size of a set of files, from which jobs decide how to join and how many tasks to use."""
 
     n_files: int
+    n_empty: int
     n_rows: int
     largest_file: int
     longest_name: int
 
-    @staticmethod
-    def aggregates() -> dict[str, str]:
-        """The fields as aggregates over one row per file."""
-        return {
-            "n_files": "count(*)",
-            "n_rows": total("n_rows"),
-            "largest_file": "coalesce(max(n_rows), 0)",
-            "longest_name": "coalesce(max(octet_length(source_file)), 0)",
-        }
-
     @classmethod
     def measure(cls, files: DataFrame) -> "Extent":
         """The extent of a table of ``source_file`` and ``n_rows``."""
-        return cls(*files.agg(*named(**cls.aggregates())).first())
+        figures = named(
+            n_files="count(*)",
+            n_empty="count_if(n_rows = 0)",
+            n_rows=total("n_rows"),
+            largest_file="coalesce(max(n_rows), 0)",
+            longest_name="coalesce(max(octet_length(source_file)), 0)",
+        )
+        return cls(**files.agg(*figures).first().asDict())
 
 
 @dataclass(frozen=True)
@@ -83,6 +81,8 @@ class Catalog:
     layouts: tuple[Layout, ...]
     extent: Extent
     file_format: str = "parquet"
+    # The qualified folder to which the paths in ``source_file`` are relative, if the rows were scanned from there.
+    root: str | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
@@ -95,7 +95,7 @@ class Catalog:
     @property
     def is_scanned(self) -> bool:
         """Whether the rows come from the files themselves, rather than from a table that names them."""
-        return FILE_ROWS in self.rows.columns
+        return self.root is not None
 
     def attach(self, rows: DataFrame, per_file: DataFrame, how: str = "left") -> DataFrame:
         """Join rows with a few numbers or flags per ``source_file``."""

@@ -31,6 +31,9 @@ Scorer = Callable[[np.ndarray], Results]
 
 DENSITY_RESULTS = "yvals array<double>, zmode double, z_mean double, peak double"
 
+# A model is broadcast to every executor.
+MAX_MODEL_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -90,6 +93,8 @@ class RedshiftModel(Model):
 
     def __init__(self, settings: Settings, state: State):
         super().__init__()
+        if (size := sum(value.nbytes for value in state.values())) > MAX_MODEL_BYTES:
+            raise ValueError(f"A model may hold at most {MAX_MODEL_BYTES} bytes, not {size}")
         self.settings = settings
         self.state = state
 

@@ -35,7 +35,7 @@ REGRESSION_DEFAULTS = {
     "leaf_penalty": 2.0,
     "features_per_split": 4,
     "max_bins": 64,
-    # Splits are judged on this many random mixtures of the residuals, which keeps the histograms small.
+    # Splits are rated on this many random mixtures of the residuals, which keeps the histograms small.
     "sketch_size": 8,
 }
 

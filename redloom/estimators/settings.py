@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from typing import Any, Self, get_args, get_origin
 
@@ -100,10 +100,13 @@ class Settings:
         """A reference to a column that may be in the group, beside it, or absent."""
         return find_column(schema, name, self.group) or find_column(schema, name)
 
+    def find_all(self, schema: StructType, names: Sequence[str]) -> dict[str, str]:
+        """``find`` for several names, without those that are absent."""
+        return {name: column for name in names if (column := self.find(schema, name))}
+
     def identity(self, schema: StructType) -> list[str]:
         """What tells objects apart: the id, or the photometry itself in a table without ids."""
-        ids = [column for name in ID_COLUMNS if (column := self.find(schema, name))]
-        return ids[:1] or list(self.photometry(schema).mags)
+        return list(self.find_all(schema, ID_COLUMNS).values())[:1] or list(self.photometry(schema).mags)
 
     def _letter(self, name: str) -> str:
         for names in (system.BANDS, self.mag_columns, system.MAGS):

@@ -55,12 +55,13 @@ def estimate_catalog(
     was last used with the same arguments, finished outputs are left alone; otherwise all are replaced.
     Rows are scored in the task that writes them. If they must be shuffled there, they are still narrow.
     """
+    sink.refuse_own_folder(catalog, output_folder)
     for layout in catalog.layouts:
         if layout.n_rows:
             model.settings.photometry(layout.schema, layout.example)
     spark, schema = catalog.rows.sparkSession, catalog.rows.schema
     max_rows = max_rows or ROWS_PER_ENSEMBLE[catalog.file_format]
-    kept = {name: column for name in keep if (column := model.settings.find(schema, name))}
+    kept = model.settings.find_all(schema, keep)
     arguments = {
         "algorithm": model.algorithm,
         "settings": asdict(model.settings),
@@ -98,10 +99,9 @@ def _score_and_write(
 ) -> sink.Written:
     """Densities go from the scorer straight into the file's encoder, so they never enter the JVM."""
     scoring, encode = model.scoring(catalog.rows.schema), sink.ENSEMBLE_ENCODERS[catalog.file_format]
-    arranged = sink.mirrored(catalog.rows, catalog, max_rows)
-    rows = arranged.select(sink.PATH, sink.PART, *named(**columns, **scoring.inputs))
+    rows = sink.with_content(sink.mirrored(catalog.rows, catalog, max_rows), *named(**columns, **scoring.inputs))
     schema = StructType([*(rows.schema[name] for name in columns), *StructType.fromDDL(model.results)])
-    if catalog.extent.n_rows == 0:
+    if catalog.extent.n_files == 0:
         return sink.Written(0, 0, schema)
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:

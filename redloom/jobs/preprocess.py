@@ -126,12 +126,13 @@ def export_hdf5(
     catalog: Catalog, output_folder: str, columns: Sequence[str], group: str = "", max_rows: int = ROWS_PER_FILE
 ) -> sink.Written:
     """Write some columns of every file as the datasets of an HDF5 group, under the file's path plus ``.hdf5``."""
-    rows = sink.mirrored(catalog.rows, catalog, max_rows).select(*columns, sink.PATH, sink.PART)
+    rows = sink.with_content(sink.mirrored(catalog.rows, catalog, max_rows), *columns)
     encode = partial(hdf5.write_table, group=group)
     return sink.write_files(rows, output_folder, encode, sink.slice_names("hdf5", suffix=".hdf5"))
 
 
 def _write_mirrored(rows: DataFrame, catalog: Catalog, folder: str, max_rows: int) -> sink.Written:
+    sink.refuse_own_folder(catalog, folder)
     arranged, file_format = sink.mirrored(rows, catalog, max_rows).drop("source_file"), catalog.file_format
     return sink.write_files(arranged, folder, sink.TABLE_ENCODERS[file_format], sink.slice_names(file_format))
 

@@ -1,7 +1,7 @@
 """What the text logs of batch runs say about their jobs and tasks.
 
 ``logs`` is a table of ``run_id, log_file, line_no, line_text``, in which a line may be repeated.
-Every operator parses first and removes the copies afterwards, so free text is never shuffled.
+Operators parse first and remove the copies afterwards, so lines that do not matter are never shuffled.
 """
 
 from pyspark.sql import DataFrame

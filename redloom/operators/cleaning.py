@@ -63,7 +63,7 @@ def science_sample(
 
 
 def flag_clean(catalog: Catalog, flag: str, cuts: Cuts = Cuts()) -> DataFrame:
-    """The catalog's rows with a column that says whether each is clean, judged within its own file.
+    """The catalog's rows with a column that says whether each is clean by the standards of its own file.
 
     A row cannot lack a value in a column that its file does not have, nor an id if the file has no ids at all.
     """

@@ -116,8 +116,8 @@ def abnormal_sizes(listing: DataFrame, factor: int = 2) -> DataFrame:
     sized = materialize(sized.selectExpr(*FILE, "size_bytes", "size_bytes / input_objects AS bytes_per_object"))
     split = has_large_group(sized, ["run_id"])
     medians = exact_median(sized, ["run_id"], "bytes_per_object", "run_median", split)
-    judged = salted_join(sized, medians, ["run_id"]) if split else sized.join(medians, "run_id")
-    return judged.where(f"bytes_per_object < run_median / {factor} OR bytes_per_object > run_median * {factor}")
+    compared = salted_join(sized, medians, ["run_id"]) if split else sized.join(medians, "run_id")
+    return compared.where(f"bytes_per_object < run_median / {factor} OR bytes_per_object > run_median * {factor}")
 
 
 def batch_statistics(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> DataFrame:

@@ -152,11 +152,11 @@ FROM (
 _ONE_BAND = "SELECT *, '{b}' AS band, mag_{b} AS mag, magerr_{b} AS err, {limit} AS lim FROM mag_objects"
 
 FIT_FLUXES = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN mag IS NULL OR NOT isfinite(mag) OR mag >= 99 THEN 'undetected'
         WHEN mag <= -99 OR err IS NULL OR NOT isfinite(err) THEN 'unobserved' ELSE 'detected' END AS state
     FROM ({each_band(_ONE_BAND, " UNION ALL ")}))
 SELECT source_file, row_no, band, state, if(state = 'detected', pow(10, 0.4 * (31.4 - mag)), 0) AS flux,
     CASE state WHEN 'unobserved' THEN 0 WHEN 'undetected' THEN 1 / pow(10, 0.8 * (31.4 - lim))
         ELSE 1 / (pow(0.4 * ln(10) * flux, 2) * (pow(greatest(err, 0.005), 2) + 0.0001)) END AS weight
-FROM judged"""
+FROM classified"""

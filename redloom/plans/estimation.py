@@ -1,4 +1,4 @@
-"""Queries that train estimators, score catalogs with them and judge the results."""
+"""Queries that train estimators, score catalogs with them and measure their accuracy."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -26,7 +26,7 @@ def hdf5_ensemble_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """The usable densities, exported as standard HDF5 ensembles in one folder per run and read back."""
     stored = derive(table(spark, folder, "stored_pdfs"), source_file="concat(run_id, '/', rel_path)")
     output = scratch_path(spark, "hdf5-ensembles")
-    write_ensembles(Catalog.from_table(stored), Grids(table(spark, folder, "runs")), output, "hdf5")
+    write_ensembles(stored, Grids(table(spark, folder, "runs")), output, "hdf5")
     return read_ensembles(spark, output).selectExpr(
         f"bigint({top_folder('source_file')}) AS run_id",
         f"{below_top('source_file')} AS rel_path",

@@ -20,8 +20,6 @@ RECOMMENDED_SETTINGS = RUNTIME_SETTINGS | {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column takes longer than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tasks reach their Python workers sooner, which adds up over the many short passes of a fit.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.catalog import BOOKKEEPING, IN_ORDER, Catalog
+from redloom.catalog import BOOKKEEPING, Catalog
 from redloom.functions.expressions import derive, named
 from redloom.operators.densities import Grids
 from redloom.schemas import find_column, find_field
@@ -19,10 +19,11 @@ ROWS_PER_ENSEMBLE = {"parquet": 50_000, "hdf5": 150_000}
 RESULT_TYPES = {"yvals": "array<double>", "gauss_mean": "double", "gauss_std": "double", "zmode": "double"}
 
 
-def write_ensembles(catalog: Catalog, grids: Grids, folder: str, file_format: str = "parquet") -> sink.Written:
-    """Write the usable ``yvals`` of every file of a catalog, with their ``zmode`` and their grid, as one ensemble."""
-    arranged = sink.mirrored(grids.usable(catalog.rows.drop(IN_ORDER)), catalog, ROWS_PER_ENSEMBLE[file_format])
-    rows = arranged.selectExpr(sink.PATH, sink.PART, f"grid_text AS {sink.GRID}", "yvals", "zmode")
+def write_ensembles(densities: DataFrame, grids: Grids, folder: str, file_format: str = "parquet") -> sink.Written:
+    """Write the usable ``yvals`` of each ``source_file``, by ``row_no`` and with ``zmode`` and grid, as an ensemble."""
+    catalog = Catalog.from_table(densities)
+    arranged = sink.mirrored(grids.usable(catalog.rows), catalog, ROWS_PER_ENSEMBLE[file_format])
+    rows = sink.with_content(arranged.withColumnRenamed("grid_text", sink.GRID), "yvals", "zmode")
     return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format], sink.slice_names(file_format))
 
 

@@ -59,7 +59,7 @@ def read_header(stream: BinaryIO, group: str = "") -> dict:
         "row_groups": 1,
         "schema": pa.schema(_fields(columns)),
         "properties": properties,
-        "datasets": [(path, dataset.shape[0]) for path, dataset in datasets.items()],
+        "datasets": [(path, datasets[path].shape[0]) for path in datasets if not path.startswith(PROPERTY_GROUP)],
     }
 
 

@@ -25,13 +25,13 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redloom.batches import equal_runs
 from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, LAYOUT, POSITION, Catalog
-from redloom.functions.expressions import derive, text, total
+from redloom.functions.expressions import derive, named, text, total
 from redloom.schemas import find_field
 from redloom.sources import hdf5
 from redloom.sources.storage import locate
@@ -88,8 +88,14 @@ TABLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.wri
 ENSEMBLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.write_ensemble}
 
 
+def refuse_own_folder(catalog: Catalog, folder: str) -> None:
+    """Outputs that keep the names of their inputs must not be written over them."""
+    if locate(catalog.rows.sparkSession, folder).uri == catalog.root:
+        raise ValueError(f"The output folder {folder} is the folder of the input")
+
+
 def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int) -> DataFrame:
-    """Arrange a catalog's rows for one output per input file, to be named by ``slice_names``.
+    """Arrange a catalog's rows for one output per input file, even an empty one, to be named by ``slice_names``.
 
     No task should write a large share of a dataset, so a file of more than ``max_rows`` rows is split into slices.
     """
@@ -99,7 +105,16 @@ def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int) -> DataFrame:
         if not catalog.is_scanned:
             long_files = catalog.files.where(f"n_rows > {max_rows}")
             rows = catalog.attach(rows, long_files.selectExpr("source_file", f"n_rows AS {FILE_ROWS}"))
-    return arrange_catalog(derive(rows, **{PATH: "source_file", PART: part}), catalog.tasks(max_rows))
+    arranged = arrange_catalog(derive(rows, **{PATH: "source_file", PART: part}), catalog.tasks(max_rows))
+    if not catalog.extent.n_empty:
+        return arranged
+    empty = catalog.files.where("n_rows = 0").select(*named(**{PATH: "source_file", PART: f"{WHOLE}L", KEEP: "false"}))
+    return arranged.unionByName(empty, allowMissingColumns=True).fillna({KEEP: True})
+
+
+def with_content(arranged: DataFrame, *columns: Column | str) -> DataFrame:
+    """Arranged rows with only the given data columns."""
+    return arranged.select(*(name for name in CONTROL if name in arranged.columns), *columns)
 
 
 def slice_names(file_format: str, suffix: str = "") -> Namer:

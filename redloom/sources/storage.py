@@ -143,7 +143,8 @@ def scan_tree(spark: SparkSession, root: Location, patterns: Sequence[str] = (),
     The options are those of Spark's ``load``. Its listing would take one task per folder, however many there are.
     """
     folder, tasks = _literal_glob(root.uri), 4 * spark.sparkContext.defaultParallelism
-    paths = [f"{folder}/{pattern}" for pattern in patterns] or [folder]
+    # Spark logs a stack trace for a lone pattern, which it first tries as a folder. It reads no file twice.
+    paths = [f"{folder}/{pattern}" for pattern in patterns] * (2 if len(patterns) == 1 else 1) or [folder]
     with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         return spark.read.load(paths, recursiveFileLookup=True, **options)
 

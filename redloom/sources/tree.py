@@ -46,6 +46,7 @@ def read_tree(
     layouts = tuple(Layout(k.layout, StructType.fromJson(json.loads(k.schema)), k.n_rows, k.example) for k in kinds)
     extent = Extent(
         n_files=sum(kind.n_files for kind in kinds),
+        n_empty=sum(kind.n_empty for kind in kinds),
         n_rows=sum(kind.n_rows for kind in kinds),
         largest_file=max((kind.largest_file for kind in kinds), default=0),
         longest_name=max((kind.longest_name for kind in kinds), default=0),
@@ -67,7 +68,7 @@ def read_tree(
         *BOOKKEEPING,
     )
     files = parts.where("is_first").selectExpr("source_file", f"{FILE_ROWS} AS n_rows", "properties")
-    return Catalog(rows, files, layouts, extent, file_format)
+    return Catalog(rows, files, layouts, extent, file_format, root.uri)
 
 
 def read_group(spark: SparkSession, path: str, group: str = "", schema: StructType | None = None) -> DataFrame:
@@ -127,7 +128,11 @@ def _summarize(parts: DataFrame, path: str) -> list[Row]:
     """One row per distinct schema of a tree, the fullest first."""
     kinds = parts.groupBy("file_format", "layout").agg(
         *named(
-            **Extent.aggregates() | {"n_files": "count_if(is_first)", "largest_file": f"max({FILE_ROWS})"},
+            n_files="count_if(is_first)",
+            n_empty=f"count_if(is_first AND {FILE_ROWS} = 0)",
+            n_rows="sum(n_rows)",
+            largest_file=f"max({FILE_ROWS})",
+            longest_name="max(octet_length(rel_path))",
             n_parts="count(*)",
             has_slices="bool_or(slice IS NOT NULL)",
             shared_rows=total(f"if({_IS_SHARED} OR slice IS NOT NULL, n_rows, 0)"),

@@ -13,9 +13,11 @@ from redloom.estimators.registry import load_model
 from redloom.jobs.configured import estimate_from_config, train_from_config
 from redloom.jobs.distributions import summarize_ensembles
 from redloom.jobs.estimate import estimate_catalog, output_files
+from redloom.operators.runs import validate
 from redloom.plans import catalogs_sql, run_folders
 from redloom.plans.estimation import flat_prior_model
 from redloom.sources.ensembles import read_ensembles
+from redloom.sources.listing import list_run
 from redloom.sources.tree import read_tree
 from tests.brute_force import GRID, Spectra, mean_redshift
 from tests.comparing import duck
@@ -73,6 +75,26 @@ def test_a_reloaded_model_resumes_but_other_settings_start_anew(spark, run, mode
     assert json.loads((run / "output/_arguments.json").read_text())["arguments"]["settings"]["nzbins"] == 31
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "hdf5"])
+def test_a_file_that_cleaning_has_emptied_still_gets_its_output(spark, tmp_path, model, file_format):
+    write(tmp_path / "raw/bright.pq", magnitudes(2))
+    write(tmp_path / "raw/faint.pq", magnitudes(2, 27.0))
+    assert main(f"preprocess {tmp_path}/raw {tmp_path}/narrow --output-format {file_format}".split()) == 0
+    assert main(f"clean {tmp_path}/narrow {tmp_path}/input".split()) == 0
+    assert [estimate(spark, tmp_path, model).files_scored for _ in range(2)] == [2, 0]
+    verdicts = validate(list_run(spark, str(tmp_path))).select("output_objects", "verdict")
+    assert sorted(verdicts.collect()) == [(0, "ok"), (2, "ok")]
+    assert read_ensembles(spark, f"{tmp_path}/output").where("zmode IS NOT NULL").count() == 2
+
+
+def test_outputs_are_never_written_over_their_inputs(spark, run, model):
+    before = stamps(run / "input")
+    with pytest.raises(ValueError, match="is the folder of the input"):
+        estimate_catalog(read_tree(spark, f"{run}/input"), model, f"{run}/output/../input/")
+    assert main(["clean", f"{run}/input/a.pq", f"{run}/input"]) == 1
+    assert stamps(run / "input") == before
+
+
 def test_an_input_without_all_columns_is_named(spark, run, model):
     write(run / "input/fluxes.pq", fluxes(1))
     with pytest.raises(ValueError, match="mag_u.* missing from fluxes.pq"):

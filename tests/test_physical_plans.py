@@ -50,11 +50,16 @@ def test_cuts_reach_the_scan(spark, small_tables, plan):
 
 
 @pytest.mark.parametrize("query", [densities.normalize_pdfs, densities.regrid_pdfs, densities.stack_pdfs_by_file])
-def test_no_density_of_an_object_is_shuffled(spark, small_tables, plan, session_settings, monkeypatch, query):
+def test_densities_are_shuffled_only_if_their_grids_cannot_be_broadcast(
+    spark, small_tables, plan, session_settings, monkeypatch, query
+):
     monkeypatch.setattr("redloom.operators.densities.FEW_GRIDS_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = plan(query(spark, small_tables))
-    assert "xvals" in shuffled_columns(text) and "yvals" not in shuffled_columns(text) and "BatchEvalPython" not in text
+    assert "yvals" not in shuffled_columns(text) and "BatchEvalPython" not in text
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert "yvals" in shuffled_columns(plan(query(spark, small_tables)))
 
 
 def test_the_way_from_raw_fluxes_to_a_distribution_shuffles_no_object(spark, small_tables, plan, monkeypatch):

@@ -147,7 +147,7 @@ def test_bad_options_are_refused(options):
 
 
 @pytest.mark.parametrize("max_rows", [100, 3])
-def test_cleaning_keeps_names_and_judges_each_file_by_its_own_columns(spark, tmp_path, caplog, max_rows):
+def test_cleaning_keeps_names_and_treats_each_file_by_its_own_columns(spark, tmp_path, caplog, max_rows):
     mixed = identified(10) | magnitudes(10)
     changes = [("mag_i", 24.5), ("mag_u", 16.0), ("mag_y", 26.0), ("coord_ra", nan), ("magerr_g", inf)]
     changes += [("objectId", None), ("detect_isPrimary", None), ("detect_isPrimary", False), ("magerr_r", -1.0)]
@@ -167,7 +167,7 @@ def test_cleaning_keeps_names_and_judges_each_file_by_its_own_columns(spark, tmp
     assert written.rows == 6 and "Read 4 files" in caplog.text
     clean_folder(spark, str(tmp_path / "out"), str(tmp_path / "again"))
     assert contents(tmp_path / "again")["x/mixed.pq"]["row_no"] == [7, 8, 9]
-    assert visible(tmp_path / "again") == ["bare.pq", "no_ids.pq", "x/mixed.pq"]
+    assert visible(tmp_path / "again") == ["bare.pq", "faint.pq", "no_ids.pq", "x/mixed.pq"]
 
 
 def test_standardizing_flattens_any_depth_and_is_done_once(spark):
