@@ -21,6 +21,7 @@ from redloom.estimators.template_fit import (
     ModelGrid,
     best_at_redshift,
     empty_chi2,
+    fit_inputs,
 )
 from redloom.estimators.training import Block, training_set
 from redloom.functions.expressions import double
@@ -31,6 +32,8 @@ from redloom.operators.templates import LIBRARY_EBVS, LINE_SCALES, reddened_flux
 
 # Models are compared this many at a time, so that the work stays in the processor's cache.
 MODELS_PER_TILE = 1_024
+# Far more than the relative error of a log-likelihood in single precision, all of whose terms are positive.
+ROUGH_ERROR = 1e-4
 
 
 @dataclass(frozen=True)
@@ -58,34 +61,41 @@ class Library:
     """Model fluxes by grid point and variant, cut into tiles of neighbouring redshifts.
 
     Variants that are equal, such as those without dust under different dust laws, are fitted once.
+    A first fit in single precision finds the tiles that matter for an object; only these are fitted exactly.
     """
 
     def __init__(self, fluxes: np.ndarray):
         copies = Counter(variant.tobytes() for variant in fluxes.swapaxes(0, 1))
         distinct = np.stack([np.frombuffer(variant).reshape(len(fluxes), -1) for variant in copies], axis=1)
-        step = max(1, MODELS_PER_TILE // len(copies))
         self._copies, self._points = np.array(list(copies.values()), dtype=float), len(fluxes)
-        self._tiles = [(start, ModelGrid(distinct[start : start + step])) for start in range(0, len(fluxes), step)]
-        self._scouts = ModelGrid(distinct.reshape(-1, len(BANDS))[:: len(self._tiles) + 1])
+        self._starts = range(0, len(fluxes), max(1, MODELS_PER_TILE // len(copies)))
+        tiles = np.split(distinct, self._starts[1:])
+        self._exact = [ModelGrid(tile) for tile in tiles]
+        self._rough = [ModelGrid(tile, np.float32) for tile in tiles]
 
     def fit(self, features: np.ndarray, with_density: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each object's first best grid point, its chi2 there, and its likelihoods summed by grid point, to scale."""
+        inputs = fit_inputs(features)
+        rounded = inputs.astype(np.float32)
+        rough_peaks = np.array([tile.log_likelihoods(*rounded).max(axis=1) for tile in self._rough], dtype=float)
+        level = rough_peaks.max(axis=0)
+        matters = rough_peaks >= level * (1 - ROUGH_ERROR) - (NEGLIGIBLE if with_density else ROUGH_ERROR)
+
         point, best = np.zeros(len(features), int), np.full(len(features), -np.inf)
-        log_density = np.full((len(features), self._points), -np.inf)
-        # A thin selection of all models tells early how good a tile must be to matter for the density.
-        floor = self._scouts.log_likelihoods(features).max(axis=1) if with_density else np.inf
-        for start, tile in self._tiles:
-            terms = tile.log_likelihoods(features)
+        density = np.zeros((len(features), self._points))
+        for number in np.flatnonzero(matters.any(axis=1)):
+            rows, start = np.flatnonzero(matters[number]), self._starts[number]
+            terms = self._exact[number].log_likelihoods(*inputs[:, rows])
             winners = terms.argmax(axis=1)
-            peaks = terms[np.arange(len(terms)), winners]
-            point, best = np.where(peaks > best, start + winners // len(self._copies), point), np.maximum(peaks, best)
-            if len(near := np.flatnonzero(peaks > np.maximum(best, floor) - NEGLIGIBLE)):
-                relative = terms[near]
-                relative -= peaks[near, None]
-                np.exp(np.maximum(relative, LEAST_EXPONENT, out=relative), out=relative)
-                sums = np.einsum("ijk,k->ij", relative.reshape(len(near), -1, len(self._copies)), self._copies)
-                log_density[near, start : start + sums.shape[1]] = peaks[near, None] + np.log(sums)
-        return point, np.maximum(empty_chi2(features) - 2 * best, 0), np.exp(log_density - best[:, None])
+            peaks = terms[np.arange(len(rows)), winners]
+            better = peaks > best[rows]
+            point[rows[better]], best[rows[better]] = start + winners[better] // len(self._copies), peaks[better]
+            if with_density:
+                terms -= level[rows, None]
+                np.exp(np.maximum(terms, LEAST_EXPONENT, out=terms), out=terms)
+                sums = np.einsum("ijk,k->ij", terms.reshape(len(rows), -1, len(self._copies)), self._copies)
+                density[rows, start : start + sums.shape[1]] = sums
+        return point, np.maximum(empty_chi2(features) - 2 * best, 0), density
 
 
 class LibraryModel(RedshiftModel):

@@ -77,20 +77,30 @@ class TemplateSettings(FitSettings):
 class ModelGrid:
     """Model fluxes, laid out so that fitting a batch of objects to all of them is two matrix products."""
 
-    def __init__(self, fluxes: np.ndarray):
-        self._fluxes = np.ascontiguousarray(fluxes.reshape(-1, len(BANDS)).T)
+    def __init__(self, fluxes: np.ndarray, precision: type = np.float64):
+        fluxes = fluxes.reshape(-1, len(BANDS))
+        self._fluxes = np.ascontiguousarray((fluxes / fluxes.max(axis=1, keepdims=True)).T, dtype=precision)
         self._squares = 2 * self._fluxes**2
 
-    def log_likelihoods(self, features: np.ndarray) -> np.ndarray:
+    def log_likelihoods(self, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each object and model, -chi2 / 2 at the best amplitude, plus half the object's ``empty_chi2``."""
-        fluxes, weights = features[:, : len(BANDS)], features[:, len(BANDS) : 2 * len(BANDS)]
-        gains = (fluxes * weights) @ self._fluxes
+        gains = pulls @ self._fluxes
         gains *= gains
-        # An object without any weight fits all models alike.
-        gains /= (weights + ~weights.any(axis=1, keepdims=True)) @ self._squares
+        gains /= weights @ self._squares
         return gains
 
 
+def fit_inputs(features: np.ndarray) -> np.ndarray:
+    """The weighted fluxes and the weights that ``log_likelihoods`` takes, scaled to a greatest weight of 1.
+
+    That scale does not change a fit. An object without any weight fits all models alike.
+    """
+    fluxes, weights = features[:, : len(BANDS)], features[:, len(BANDS) : 2 * len(BANDS)]
+    greatest = weights.max(axis=1, keepdims=True)
+    scale = np.where(greatest > 0, greatest, 1.0)
+    return np.array([fluxes * weights / np.sqrt(scale), weights / scale + (greatest == 0)])
+
+
 def empty_chi2(features: np.ndarray) -> np.ndarray:
     """Each object's chi2 against no flux at all."""
     return (features[:, : len(BANDS)] ** 2 * features[:, len(BANDS) : 2 * len(BANDS)]).sum(axis=1)
@@ -114,7 +124,7 @@ class TemplateModel(RedshiftModel):
 
     algorithm = "template"
     settings_type = TemplateSettings
-    chunk_rows = 48
+    chunk_rows = 96
 
     def can_score(self, bound: Photometry) -> str:
         return f"{bound.measured_bands()} >= {LEAST_BANDS}"
@@ -132,7 +142,7 @@ class TemplateModel(RedshiftModel):
         reach = np.log(2 * len(types) / p_min) if p_min > 0 and smoothing is None else NEGLIGIBLE
 
         def score(features: np.ndarray) -> dict[str, np.ndarray]:
-            terms = models.log_likelihoods(features).reshape(len(features), len(types), len(grid))
+            terms = models.log_likelihoods(*fit_inputs(features)).reshape(len(features), len(types), len(grid))
             if prior is not None:
                 terms += (template_prior.log_prior(prior, features[:, -1], grid) - log_siblings).take(types, axis=1)
             peaks = terms.max(axis=1)
