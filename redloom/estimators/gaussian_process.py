@@ -109,14 +109,17 @@ class GaussianEstimator(RedshiftEstimator):
         with training_set(labelled, features=features, redshift=settings.redshift(schema), trains=trains) as training:
             scaling = _scaling(training, settings.pca_decorrelate)
             cost = _cost_function(training, settings)
-            training.extend(
-                lambda block: {
-                    "inputs": _standardized(block["features"], scaling),
+
+            def prepare(block: Block) -> Block:
+                # Copies of a row all count in the fit. As evidence of how well it does, they are one row.
+                return {
                     "features": None,
-                    "copies": block["weight"],
-                    "weight": block["weight"] * cost(block["redshift"]),
+                    "inputs": _standardized(block["features"], scaling),
+                    "weight": block["trains"] * block["weight"] * cost(block["redshift"]),
+                    "validates": 1 - block["trains"],
                 }
-            )
+
+            training.extend(prepare)
             start = _starting_point(_standardized(_seed_rows(labelled, features, settings), scaling), settings)
             fitted = _optimize(training, start, settings)
             return GaussianModel(settings, scaling | fitted | {"width_scale": _width_scale(training, fitted)})
@@ -173,7 +176,7 @@ def _width_scale(training: TrainingSet, parameters: Parameters) -> np.ndarray:
     def count(block: Block) -> list[np.ndarray]:
         mean, width = _predict(block["inputs"], parameters)
         needed = np.searchsorted(factors[:-1], np.abs(block["redshift"] - mean) / width)
-        return [np.bincount(needed, block["copies"] * (1 - block["trains"]), len(factors))]
+        return [np.bincount(needed, block["validates"], len(factors))]
 
     covered = np.cumsum(training.total(count)[0])
     if covered[-1] < CALIBRATION_ROWS:
@@ -202,8 +205,8 @@ def _cost_function(training: TrainingSet, settings: GaussianSettings) -> Callabl
 
 
 def _seed_rows(labelled: DataFrame, features: list[str], settings: GaussianSettings) -> np.ndarray:
-    """The features of as many random rows as there are bases, at which these start out."""
-    values = labelled.select(*named(**{f"v{k}": feature for k, feature in enumerate(features)}))
+    """The features of as many different random rows as there are bases, at which these start out."""
+    values = labelled.select(*named(**{f"v{k}": feature for k, feature in enumerate(features)})).distinct()
     drawn = values.selectExpr("*", f"xxhash64({settings.seed}, *) AS draw").orderBy("draw").limit(settings.n_basis)
     return to_matrix(drawn.drop("draw").toArrow().columns)
 
@@ -235,8 +238,8 @@ def _statistics(parameters: Parameters, outlier_density: float, block: Block) ->
 
     variance = model_variance + 1 / precision
     likelihood = np.exp(np.maximum(-0.5 * residual**2 / variance, -600)) / np.sqrt(2 * np.pi * variance)
-    validation = (block["weight"] * (1 - block["trains"])) @ np.log(likelihood + outlier_density)
-    trust = block["weight"] * block["trains"] * likelihood / (likelihood + outlier_density)
+    validation = block["validates"] @ np.log(likelihood + outlier_density)
+    trust = block["weight"] * likelihood / (likelihood + outlier_density)
 
     weighted = design * (trust * precision)[:, None]
     by_log_precision = 0.5 * trust * (1 - precision * (residual**2 + model_variance))

@@ -11,6 +11,7 @@ from redloom.estimators.gaussian_process import GaussianEstimator, GaussianSetti
 from redloom.estimators.registry import estimator_type, load_model
 from redloom.estimators.training import training_set
 from redloom.grid import trapezoid_weights
+from redloom.operators.features import is_training
 from redloom.plans import catalogs, estimation
 from redloom.plans.tables import table
 from tests import brute_force as slow
@@ -284,7 +285,7 @@ def test_small_bumps_go_but_the_largest_stays():
 def test_gaussian_process_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     inputs = np.column_stack([np.ones(40), random.normal(size=(40, 3))])
-    block = {"inputs": inputs, "redshift": random.uniform(0, 3, 40), "weight": np.ones(40), "trains": np.ones(40)}
+    block = {"inputs": inputs, "redshift": random.uniform(0, 3, 40), "weight": np.ones(40), "validates": np.zeros(40)}
     start = gaussian_process._starting_point(inputs[:4], GaussianSettings(n_basis=4))
     point = {name: value + random.normal(0, 0.2, value.shape) for name, value in start.items()}
     point["covariance"] = point["covariance"] @ point["covariance"].T
@@ -305,6 +306,14 @@ def test_gaussian_process_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_many_copies_of_a_validation_row_do_not_sway_the_gaussian_widths(spark, medium_tables):
+    sample, trainer = table(spark, medium_tables, "spec_objects"), GaussianEstimator(**BRIEF["gaussian"])
+    held_out = sample.where(f"redshift BETWEEN 0 AND 3 AND NOT {is_training(['objectid'], 0.75, 87)}").first()
+    flooded = sample.union(spark.createDataFrame([held_out] * 700, sample.schema))
+    plain, swayed = (trainer.fit(rows).state["width_scale"] for rows in (sample, flooded))
+    assert swayed == pytest.approx(plain, rel=0.15)
+
+
 @pytest.mark.parametrize("method, weighting", [("GL", "balanced"), ("VD", "normalized")])
 def test_simpler_gaussian_processes_keep_their_shape(spark, medium_tables, method, weighting):
     settings = {"gpz_method": method, "csl_method": weighting, "hetero_noise": False, "learn_jointly": False}
