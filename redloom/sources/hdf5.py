@@ -130,9 +130,11 @@ def _values(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _rows_of_values(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    values = np.full((len(column), width), np.nan)
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    values[column.is_valid().to_numpy()] = flat.reshape(-1, width)
+    values, start = np.full((len(column), width), np.nan), 0
+    for chunk in column.chunks:
+        filled = start + np.flatnonzero(chunk.is_valid())
+        values[filled] = chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        start += len(chunk)
     return values
 
 

@@ -23,6 +23,7 @@ INTEGER, FLOAT, STRING, ENUM = 0, 1, 3, 8
 CONTIGUOUS = 1
 
 UNDEFINED_ADDRESS = 2**64 - 1
+END_OF_FREE_LIST = 1
 SUPERBLOCK_BYTES = 96
 BTREE_RANK = 16
 
@@ -76,15 +77,31 @@ def write_datasets(stream: BinaryIO, datasets: Mapping[str, np.ndarray]) -> None
         members[name] = values
     # One symbol table node holds twice this many entries, which is enough for any group of the file.
     leaf_rank = max(4, math.ceil(len(datasets) / 2))
-    image = bytearray(SUPERBLOCK_BYTES)
+    image = _Image(SUPERBLOCK_BYTES)
     root_header = _put_group(image, root, leaf_rank)
-    image[:SUPERBLOCK_BYTES] = (
-        SIGNATURE
-        + struct.pack("<5x2Bx2H4x", 8, 8, leaf_rank, BTREE_RANK)
-        + struct.pack("<4Q", 0, UNDEFINED_ADDRESS, len(image), UNDEFINED_ADDRESS)
-        + struct.pack("<2Q24x", 0, root_header)
-    )
-    stream.write(image)
+    superblock = [
+        SIGNATURE,
+        struct.pack("<5x2Bx2H4x", 8, 8, leaf_rank, BTREE_RANK),
+        struct.pack("<4Q", 0, UNDEFINED_ADDRESS, image.end, UNDEFINED_ADDRESS),
+        struct.pack("<2Q24x", 0, root_header),
+    ]
+    for part in superblock + image.parts:
+        stream.write(part)
+
+
+class _Image:
+    """The parts of a file in their order. Arrays are only referred to, not copied."""
+
+    def __init__(self, start: int):
+        self.parts: list[bytes | np.ndarray] = []
+        self.end = start
+
+    def put(self, content: bytes | np.ndarray) -> int:
+        """Add bytes, padded to a multiple of eight, and give their address."""
+        address, padding = self.end, bytes(-len(content) % 8)
+        self.parts += [content, padding] if padding else [content]
+        self.end += len(content) + len(padding)
+        return address
 
 
 def _open_with_h5py(stream: BinaryIO, feature: UnsupportedFeature) -> dict:
@@ -183,20 +200,14 @@ def _padded(content: bytes) -> bytes:
     return content + bytes(-len(content) % 8)
 
 
-def _put(image: bytearray, content: bytes) -> int:
-    address = len(image)
-    image += _padded(content)
-    return address
-
-
-def _put_header(image: bytearray, messages: Mapping[int, bytes]) -> int:
+def _put_header(image: _Image, messages: Mapping[int, bytes]) -> int:
     body = b"".join(struct.pack("<2H4x", kind, len(_padded(data))) + _padded(data) for kind, data in messages.items())
-    return _put(image, struct.pack("<BxH2I4x", 1, len(messages), 1, len(body)) + body)
+    return image.put(struct.pack("<BxH2I4x", 1, len(messages), 1, len(body)) + body)
 
 
-def _put_array(image: bytearray, values: np.ndarray) -> int:
+def _put_array(image: _Image, values: np.ndarray) -> int:
     values = values.astype(values.dtype.newbyteorder("<"), copy=False)
-    address = _put(image, values.tobytes()) if values.size else UNDEFINED_ADDRESS
+    address = image.put(values.ravel().view(np.uint8)) if values.size else UNDEFINED_ADDRESS
     messages = {
         DATASPACE: struct.pack(f"<2B6x{values.ndim}Q", 1, values.ndim, *values.shape),
         DATATYPE: _encode_type(values.dtype),
@@ -206,16 +217,17 @@ def _put_array(image: bytearray, values: np.ndarray) -> int:
     return _put_header(image, messages)
 
 
-def _put_group(image: bytearray, members: dict, leaf_rank: int) -> int:
-    names, entries, last_name = bytearray(8), b"", 0
+def _put_group(image: _Image, members: dict, leaf_rank: int) -> int:
+    """A group is a heap of its members' names, one node of their entries, and a B-tree with only that node."""
+    names, entries, last_name = bytes(8), b"", 0
     for name in sorted(members, key=str.encode):
         member = members[name]
         header = _put_group(image, member, leaf_rank) if isinstance(member, dict) else _put_array(image, member)
-        last_name = _put(names, name.encode() + b"\0")
+        last_name, names = len(names), names + _padded(name.encode() + b"\0")
         entries += struct.pack("<2Q24x", last_name, header)
-    free_block = _put(names, struct.pack("<2Q", 1, 16))
-    heap = _put(image, b"HEAP" + struct.pack("<4x3Q", len(names), free_block, len(image) + 32) + names)
-    leaf = _put(image, b"SNOD" + struct.pack("<BxH", 1, len(members)) + entries.ljust(80 * leaf_rank, b"\0"))
+    segment = names + struct.pack("<2Q", END_OF_FREE_LIST, 16)
+    heap = image.put(b"HEAP" + struct.pack("<4x3Q", len(segment), len(names), image.end + 32) + segment)
+    leaf = image.put(b"SNOD" + struct.pack("<BxH", 1, len(members)) + entries.ljust(80 * leaf_rank, b"\0"))
     node = struct.pack("<2xH5Q", min(len(members), 1), UNDEFINED_ADDRESS, UNDEFINED_ADDRESS, 0, leaf, last_name)
-    tree = _put(image, (b"TREE" + node).ljust(32 + 32 * BTREE_RANK, b"\0"))
+    tree = image.put((b"TREE" + node).ljust(32 + 32 * BTREE_RANK, b"\0"))
     return _put_header(image, {SYMBOL_TABLE: struct.pack("<2Q", tree, heap)})

@@ -83,7 +83,7 @@ class Location:
         draft = f"{path.rpartition('/')[0]}/.inprogress-{uuid.uuid4().hex}"
         self.parent.make_folder()
         try:
-            with filesystem.open_output_stream(draft, compression=None) as stream:
+            with filesystem.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
                 yield stream
             filesystem.move(draft, path)
         except BaseException:
