@@ -32,6 +32,12 @@ class Cuts:
         mags = map(quoted, per_band(self.mag_template))
         return all_of(f"{mag} > {double(self.brightest)} AND {mag} < {double(self.faintest)}" for mag in mags)
 
+    def is_clean(self, schema: StructType, excused: Mapping[str, str] | None = None) -> str:
+        """Both cuts, and ``is_complete`` for all columns but the magnitudes, which are finite if they pass."""
+        mags = {name.lower() for name in per_band(self.mag_template)}
+        others = StructType([field for field in schema if field.name.lower() not in mags])
+        return all_of([self.bright_enough(), self.in_range(), is_complete(others, excused)])
+
 
 def is_complete(schema: StructType, excused: Mapping[str, str] | None = None) -> str:
     """The condition that no column is null, NaN or infinite.
@@ -50,7 +56,7 @@ def is_complete(schema: StructType, excused: Mapping[str, str] | None = None) ->
 def clean(objects: DataFrame, cuts: Cuts = Cuts()) -> DataFrame:
     """Keep the complete rows that pass the cuts. It is one filter, which reaches the scan and works on streams."""
     require_columns(objects.schema, per_band(cuts.mag_template))
-    return objects.where(all_of([cuts.bright_enough(), cuts.in_range(), is_complete(objects.schema)]))
+    return objects.where(cuts.is_clean(objects.schema))
 
 
 def science_sample(
@@ -58,8 +64,8 @@ def science_sample(
 ) -> DataFrame:
     """Preprocess a raw catalog or stream and keep its clean rows."""
     objects = preprocess(raw, options, dust)
-    mags = {name: quoted(name) for name in per_band(options.mag_template)}
-    return clean(derive_once(objects, **mags), replace(cuts, mag_template=options.mag_template))
+    computed = {name: quoted(name) for name in options.mag_columns}
+    return clean(derive_once(objects, **computed), replace(cuts, mag_template=options.mag_template))
 
 
 def flag_clean(catalog: Catalog, flag: str, cuts: Cuts = Cuts()) -> DataFrame:
@@ -77,8 +83,7 @@ def flag_clean(catalog: Catalog, flag: str, cuts: Cuts = Cuts()) -> DataFrame:
         counts = rows.groupBy("source_file").agg(*named(_ids=f"count({quoted(ids.name)})"))
         rows = catalog.attach(rows, counts.where("_ids = 0"))
         excused[ids.name] = "_ids IS NOT NULL"
-    passes = all_of([cuts.bright_enough(), cuts.in_range(), is_complete(schema, excused)])
-    return derive(rows, **{flag: f"coalesce({passes}, false)"}).drop("_ids")
+    return derive_once(rows, **{flag: f"coalesce({cuts.is_clean(schema, excused)}, false)"}).drop("_ids")
 
 
 def cut_counts(objects: DataFrame, cuts: Cuts = Cuts()) -> DataFrame:

@@ -125,7 +125,7 @@ def batch_statistics(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> Da
     latest = batch_logs.submissions(logs).where("is_latest")
     known = runs.select("run_id").join(latest, "run_id", "left").join(progress(listing), "run_id", "left")
     if_finished = {name: f"if(status = 'finished', {name}, NULL)" for name in FINAL_FIGURES}
-    return known.select("run_id", "log_file", *named(status="coalesce(status, 'no_log')", **if_finished))
+    return known.fillna(0).select("run_id", "log_file", *named(status="coalesce(status, 'no_log')", **if_finished))
 
 
 def throughput(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from redloom.cli import BATCH_ANALYSES, main
 from redloom.jobs import reports
+from redloom.operators.runs import batch_statistics
 from redloom.plans.runs import stored_run_table
 from redloom.plans.tables import SCHEMAS, table
 from redloom.sources.keyed_table import KeyedTable
@@ -80,6 +81,14 @@ def test_an_unbalanced_log_is_reported(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/unbalanced_logs").collect() == [(1, "cut.log", 3, 2, 0, 1)]
 
 
+def test_a_finished_run_without_listed_files_has_counts_of_zero(spark):
+    listing = spark.createDataFrame([], SCHEMAS["run_files"])
+    records = spark.range(1, 3).toDF("run_id")
+    found = batch_statistics(records, lines(spark, "slurm-1.out", BATCH_LOG), listing).orderBy("run_id")
+    figures = found.select("status", "input_files", "output_files", "output_bytes", "objects").collect()
+    assert figures == [("finished", 0, 0, 0, 0), ("no_log", None, None, None, None)]
+
+
 def test_reporting_twice_keeps_one_record_per_run_and_its_other_fields(spark, small_tables):
     run_table, records = stored_run_table(spark, small_tables), table(spark, small_tables, "runs")
     inputs = table(spark, small_tables, "run_logs"), table(spark, small_tables, "run_files")
