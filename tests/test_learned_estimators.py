@@ -9,7 +9,7 @@ from redloom.estimators.basis_density import BasisEstimator, cosines, remove_bum
 from redloom.estimators.forest import ForestEstimator
 from redloom.estimators.gaussian_process import GaussianEstimator, GaussianSettings
 from redloom.estimators.registry import estimator_type, load_model
-from redloom.estimators.training import training_set
+from redloom.estimators.training import TrainingSet, training_set
 from redloom.grid import trapezoid_weights
 from redloom.operators.features import is_training
 from redloom.plans import catalogs, estimation
@@ -191,6 +191,22 @@ def test_odd_rows_in_any_order_give_one_model_that_survives_saving(
     assert_same_rows(again, scored, rel=0, absolute=0)
 
 
+@pytest.mark.parametrize("algorithm", BRIEF)
+def test_losing_all_cached_blocks_between_passes_does_not_change_a_model(spark, small_tables, monkeypatch, algorithm):
+    def after_loss(one_pass):
+        def run(training, *arguments, **options):
+            training.release()
+            return one_pass(training, *arguments, **options)
+
+        return run
+
+    trainer, sample = estimator_type(algorithm)(**BRIEF[algorithm]), table(spark, small_tables, "spec_objects")
+    undisturbed = trainer.fit(sample).fingerprint()
+    for name in ("total", "by_key"):
+        monkeypatch.setattr(TrainingSet, name, after_loss(getattr(TrainingSet, name)))
+    assert trainer.fit(sample).fingerprint() == undisturbed
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 @pytest.mark.parametrize("algorithm", BRIEF)
 def test_hardly_any_training_rows_still_give_proper_results(spark, small_tables, algorithm, rows):
