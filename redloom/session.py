@@ -37,7 +37,7 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def unless_set(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Give a setting a value for a moment, unless the session's owner has chosen one."""
     is_unset = spark.conf.get(name, None) is None
     if is_unset:
@@ -74,3 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune.
+
+    Nothing needs the shuffles that made the table any more, so Spark is asked to free their disk at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    with unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
