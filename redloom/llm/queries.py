@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from redloom.llm.bpe import BpeTokenizer, round_trip
 from redloom.llm.decontamination import find_contamination
+from redloom.llm.html_extraction import MainTextExtractor
 from redloom.llm.language_id import LanguageIdentifier
 from redloom.llm.quality_classifier import THRESHOLD, QualityClassifier
+from redloom.llm.quality_rules import QualityNorms, measure_texts
 from redloom.llm.repeats import find_repeats
 from redloom.llm.rows import project
 from redloom.llm.simhash import near_duplicate_groups
+from redloom.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from redloom.operators.joins import spread
 from redloom.plans.tables import table
+from redloom.session import scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -29,6 +33,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, storing equal payloads once, and report each record as it is read back."""
+    archives = scratch_path(spark, "web-archives")
+    write_archives(table(spark, folder, "pages"), archives, min_revisit_bytes=100)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = read_records(read_index(spark, archives))
+    measured = project(records, "record_id", "record_type", "page_id", "refers_to", **measures)
+    resolved = resolve_revisits(measured, list(measures))
+    return project(resolved, "page_id", *measures, "record_type", refers_to=F.col("original_page_id"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=3)
@@ -55,6 +70,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = MainTextExtractor.standard(spark).extract(spread(table(spark, folder, "pages")))
+    return project(pages, "page_id", "url", "text", n_chars=F.length("text").cast("long"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the text that they decode to."""
     return token_report(_documents(spark, folder)).drop("token_bytes")
@@ -68,6 +89,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return project(scored, "doc_id", held_out=_fold(4) == 2, score=F.col("score"), predicted=predicted)
 
 
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics of every document, and whether they are usual for its language and source."""
+    docs = _documents(spark, folder).select("doc_id", "lang", "source", "text")
+    measured = stored(measure_texts(docs).drop("text"), "text-statistics")
+    return QualityNorms.fit(measured).judge(measured).drop("lang", "source", "n_lines")
+
+
 def quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
     """The classifier for these documents that three quarters of the folder's labels give."""
     return QualityClassifier.fit(docs, table(docs.sparkSession, folder, "labels").where(_fold(4) != 2))
