@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from redloom.functions.expressions import quoted
 from redloom.llm.components import connected_components, unite
 from redloom.llm.golay import INDEX_BITS, nearby_codewords
 from redloom.llm.rows import KEY, NO_ID, document_key, packed, project, text_or_empty, unpacked
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Among rows with the same id and text, a hash of all their values decides.
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).where("leads").select("leader.*")
-    others = F.struct(F.lit(0), *(docs[number] for number, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     rows = packed(docs, **document_key(), tie=F.xxhash64(F.to_json(others)))
     return unpacked(rows.groupBy(*KEY).agg(F.min_by("row", "tie").alias("row")).join(leaders, KEY, "left_semi"))
 
