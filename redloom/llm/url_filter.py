@@ -83,16 +83,24 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
     # Everything else that url_decode would change is escaped once more, so that it comes out as it was.
     escaped = F.regexp_replace(F.regexp_replace(url_path(url), f"%(?!{_NEEDLESS_ESCAPE})", "%25"), r"\+", "%2B")
-    segments = F.aggregate(F.split(F.url_decode(escaped), "/"), F.array().cast("array<string>"), _follow_segment)
     query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
     parameters = F.array_sort(F.filter(query, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING)))
-    page = F.concat(host, F.lit("/"), F.array_join(segments, "/"))
+    page = F.concat(host, F.lit("/"), _resolved(F.url_decode(escaped)))
     return F.when(url_host(url) != "", F.concat_ws("?", page, F.nullif(F.array_join(parameters, "&"), F.lit(""))))
 
 
-def _follow_segment(path: Column, segment: Column) -> Column:
-    parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-    return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(F.concat(path, F.array(segment)))
+def _resolved(path: Column) -> Column:
+    """A path without empty and "." segments, in which each ".." has taken the segment before it away."""
+
+    def step_back(after: Column, segment: Column) -> Column:
+        is_kept = (segment != "..") & (after["owed"] == 0)
+        rest = F.when(is_kept, F.concat_ws("/", segment, after["rest"])).otherwise(after["rest"])
+        owed = F.greatest(after["owed"] + F.when(segment == "..", 1).otherwise(-1), F.lit(0))
+        return F.struct(owed.alias("owed"), rest.alias("rest"))
+
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    backwards = F.aggregate(F.reverse(segments), F.expr("struct(0 AS owed, string(NULL) AS rest)"), step_back)
+    return F.when(path.contains(".."), F.concat_ws("", backwards["rest"])).otherwise(F.array_join(segments, "/"))
 
 
 def _mark_listed(rows: DataFrame, banned: DataFrame, bits_per_url: int) -> DataFrame:
