@@ -11,7 +11,6 @@ is added to every variance (Boudt et al. 2020), since a coordinate may be the sa
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -44,8 +43,10 @@ def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float = 0.75,
     groups = estimates.count()
 
     def step(reweighting: bool) -> DataFrame:
+        def estimate(shells_of_group: pd.DataFrame) -> pd.DataFrame:
+            return _estimate(np.array(floors), support, reweighting, shells_of_group)
+
         shells = _shell_moments(_attach(vectors, estimates, groups, len(floors), "inner"), len(floors))
-        estimate = partial(_estimate, np.array(floors), support, reweighting)
         return stored(shells.groupBy("group").applyInPandas(estimate, f"{_ESTIMATES}, change double"), "mcd-step")
 
     for _ in range(MAX_STEPS):
