@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.session import tuned
-
 _LOG_LINES = "run_id bigint, log_file string, line_no bigint, line_text string"
 
 # The catalogs raw_objects, mag_objects, spec_objects and nested_objects bring their own columns.
@@ -37,5 +35,4 @@ def table_path(folder: str, name: str) -> str:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A standard table."""
-    reader = tuned(spark).read
-    return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(table_path(folder, name))
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(table_path(folder, name))

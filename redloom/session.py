@@ -3,17 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
-# several times slower. With this limit, the JVM's own, Spark splits such a stage into short methods instead.
-RUNTIME_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
-RECOMMENDED_SETTINGS = RUNTIME_SETTINGS | {
+RECOMMENDED_SETTINGS = {
+    # Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
+    # several times slower. With this limit, the JVM's own, Spark splits such a stage into short methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,25 +27,26 @@ def build_session(name: str = "redloom", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """A session that was built elsewhere, with those of the ``RUNTIME_SETTINGS`` that its owner has left unset."""
-    for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 @contextmanager
-def unless_set(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
-    """Give a setting a value for a moment, unless the session's owner has chosen one."""
-    is_unset = spark.conf.get(name, None) is None
-    if is_unset:
-        spark.conf.set(name, value)
+def setting(spark: SparkSession, name: str, value: int | str | None) -> Iterator[None]:
+    """Give a setting a value for a moment. Without a value it is left alone."""
+    if value is None:
+        yield
+        return
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        if is_unset:
+        if before is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def unless_set(spark: SparkSession, name: str, value: int | str) -> AbstractContextManager[None]:
+    """Give a setting a value for a moment, unless the session's owner has chosen one."""
+    return setting(spark, name, value if spark.conf.get(name, None) is None else None)
 
 
 def shared_folder(spark: SparkSession) -> str:
