@@ -4,13 +4,14 @@ A regular expression costs many times as much as a plain string function. So one
 the head of a line, and plain functions take the line apart.
 """
 
-from redloom.functions.expressions import all_of, text
+import re
+from dataclasses import dataclass
 
-# Batch logs: the name of a submission's main log, the head of a stage event, a task's description, a task failure.
-MAIN_LOG = r"\Aslurm-(\d{1,18})\.out\z"
+from redloom.functions.expressions import text
+
+# Batch logs: the head of a stage event. The rest of their wording is an option; see ``Wording``.
 STAGE_EVENT = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?: (?:Starting|Finished): "
-TASK_PREFIX, TASK_ID_MARK = "estimate ", " id="
-TASK_FAILURE = r"\AError: task failed: ret=(\d{1,9}), signal=(\d{1,9}), id=(\d{1,18}), host=([^,]+), slot=\d+\.\z"
+FAILURE_FIELDS = {"exit_code": "int", "signal_no": "int", "task_id": "bigint", "host": "string"}
 
 # Pool scheduler logs: the head of an event, and the beginnings of the messages of a start and of a finish.
 POOL_EVENT = r"\A\d{3} \(\d+\.\d{1,18}\.\d+\) \d\d/\d\d \d\d:\d\d:\d\d "
@@ -20,6 +21,70 @@ POOL_START, POOL_FINISH = "Job executing", "Job terminated"
 PROBLEM_WORDS = ("error", "warn", "traceback", "oom", "memory")
 
 
+@dataclass(frozen=True)
+class Wording:
+    """How batch logs speak of tasks, as regular expressions that must match in full. The defaults are for main logs.
+
+    ``log_pattern`` matches the names of these logs, and its first group, if any, is the job number.
+    ``task_pattern`` matches the description of a stage event, with the input's path and the task id as groups.
+    ``failure_pattern`` matches a line, and ``failure_groups`` says which of the ``FAILURE_FIELDS`` its groups are.
+    """
+
+    log_pattern: str = r"slurm-(\d{1,18})\.out"
+    task_pattern: str = r"estimate (.*) id=(\d{1,18})"
+    failure_pattern: str = (
+        r"Error: task failed: ret=(\d{1,9}), signal=(\d{1,9}), id=(\d{1,18}), host=([^,]+), slot=\d+\."
+    )
+    failure_groups: str = "exit_code signal_no task_id host"
+
+    def __post_init__(self) -> None:
+        if not {"task_id"} <= set(self.failure_groups.split()) <= set(FAILURE_FIELDS):
+            raise ValueError(f"failure_groups must have task_id, and nothing but {', '.join(FAILURE_FIELDS)}")
+
+    def is_log(self, name: str) -> str:
+        """Whether a log is one of those that are worded so."""
+        return matches_in_full(name, self.log_pattern)
+
+    def job_number(self, name: str) -> str:
+        """The job number in a log's name; null if it has none."""
+        return _group(name, self.log_pattern, 1, "bigint")
+
+    def task_id(self, description: str) -> str:
+        """The id in the description of a task; null for any other."""
+        return _group(description, self.task_pattern, 2, "bigint")
+
+    def task_path(self, description: str) -> str:
+        """The path in a description that has a ``task_id``."""
+        return _group(description, self.task_pattern, 1, "string")
+
+    def is_failure(self, line: str) -> str:
+        """Whether a line reports a failed task."""
+        return matches_in_full(line, self.failure_pattern)
+
+    def failure(self, line: str) -> dict[str, str]:
+        """The ``FAILURE_FIELDS`` of such a line; null for those that this wording does not give."""
+        groups = {name: number for number, name in enumerate(self.failure_groups.split(), 1)}
+        return {
+            name: _group(line, self.failure_pattern, groups[name], kind) if name in groups else f"{kind}(NULL)"
+            for name, kind in FAILURE_FIELDS.items()
+        }
+
+
+def matches_in_full(line: str, pattern: str) -> str:
+    """Whether the pattern matches the whole line. Its plain beginning is tested first, which lets a scan skip rows."""
+    beginning = "" if "|" in pattern else re.match(r"(?:[\w /:=,-](?![*?{]))*", pattern).group()
+    return f"(startswith({line}, {text(beginning)}) AND {matches(line, _in_full(pattern))})"
+
+
+def _in_full(pattern: str) -> str:
+    """The empty group at the end stands in for a first group, if the pattern has none."""
+    return rf"(?s)\A(?:{pattern})\z()"
+
+
+def _group(line: str, pattern: str, number: int, kind: str) -> str:
+    return f"try_cast({capture(line, _in_full(pattern), number)} AS {kind})"
+
+
 def matches(line: str, pattern: str) -> str:
     """Whether the pattern occurs in the line."""
     return f"({line} RLIKE {text(pattern)})"
@@ -35,11 +100,6 @@ def after(line: str, mark: str) -> str:
     return f"substring({line}, nullif(instr({line}, {mark}), 0) + length({mark}))"
 
 
-def is_main_log(name: str) -> str:
-    """Whether a log is the main log of a submission. The plain test first lets the scan skip other logs."""
-    return f"(startswith({name}, 'slurm-') AND {matches(name, MAIN_LOG)})"
-
-
 def ascii_lower(line: str) -> str:
     """A line in lower case, to search for ASCII words. The Kelvin sign is kept from turning into a k."""
     return f"lower(replace({line}, '\N{KELVIN SIGN}', '?'))"
@@ -50,23 +110,6 @@ def has_problem_word(lowered: str) -> str:
     return "(" + " OR ".join(f"contains({lowered}, '{word}')" for word in PROBLEM_WORDS) + ")"
 
 
-def task_id(description: str) -> str:
-    """The id in a description of the form "estimate <path> id=<up to 18 digits>"; null for any other."""
-    digits = f"substring_index({description}, {text(TASK_ID_MARK)}, -1)"
-    conditions = [
-        f"startswith({description}, {text(TASK_PREFIX)})",
-        f"length({description}) >= length({digits}) + {len(TASK_PREFIX + TASK_ID_MARK)}",
-        matches(digits, r"\A\d{1,18}\z"),
-    ]
-    return f"if({all_of(conditions)}, bigint({digits}), NULL)"
-
-
-def task_path(description: str) -> str:
-    """The path in a description that has a ``task_id``."""
-    others = f"length(substring_index({description}, {text(TASK_ID_MARK)}, -1)) + {len(TASK_PREFIX + TASK_ID_MARK)}"
-    return f"substring({description}, {len(TASK_PREFIX) + 1}, length({description}) - ({others}))"
-
-
 def calendar_time(stamp: str) -> str:
     """The time ``yyyy-MM-dd HH:mm:ss[.fraction]``, cut to microseconds; null if the calendar lacks it."""
     return f"if(startswith({stamp}, '0000'), NULL, try_cast(left({stamp}, 26) AS timestamp_ntz))"

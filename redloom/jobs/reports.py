@@ -1,10 +1,12 @@
 """Jobs that analyse logs, set aside what cannot be trusted in them, and keep the run table up to date."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 
 from redloom.functions.expressions import named
+from redloom.functions.logs import Wording
 from redloom.jobs.configured import RUN_RECORD, read_yaml
 from redloom.operators import batch_logs, pool_logs, runs
 from redloom.operators.profiles import with_grand_total
@@ -28,9 +30,9 @@ def report(findings: DataFrame, folder: str, what: str) -> int:
     return count
 
 
-def task_profile(logs: DataFrame, report_folder: str) -> DataFrame:
+def task_profile(logs: DataFrame, report_folder: str, wording: Wording = Wording()) -> DataFrame:
     """The start, end and duration of every finished task. Finishes without a start are reported instead."""
-    finishes = materialize(batch_logs.task_finishes(logs))
+    finishes = materialize(batch_logs.task_finishes(logs, wording))
     unpaired = finishes.where("started_at IS NULL").drop("started_at", "duration_us")
     report(unpaired, f"{report_folder}/finishes_without_start", "task finishes without a start")
     return finishes.where("started_at IS NOT NULL")
@@ -51,21 +53,28 @@ def checked_pool_history(logs: DataFrame, year: int, report_folder: str) -> pool
     return history
 
 
-def record_batch_statistics(run_table: KeyedTable, logs: DataFrame, listing: DataFrame) -> DataFrame:
+def record_batch_statistics(
+    run_table: KeyedTable, logs: DataFrame, listing: DataFrame, wording: Wording = Wording()
+) -> DataFrame:
     """Merge the status, times and output of each run's latest submission into the run table, and return that."""
-    run_table.update(runs.batch_statistics(run_table.read(), logs, listing))
+    run_table.update(runs.batch_statistics(run_table.read(), logs, listing, wording))
     return run_table.read()
 
 
-def record_run_folder(run_table: KeyedTable, folder: str, run_id: int) -> DataFrame:
-    """Enter a run into the run table from the record, the main logs and the files in its folder; return its row."""
+def record_run_folder(
+    run_table: KeyedTable, folder: str, run_id: int, wording: Wording = Wording(), log_files: Sequence[str] = ()
+) -> DataFrame:
+    """Enter a run into the run table from the record, the main logs and the files in its folder; return its row.
+
+    ``log_files`` are the glob patterns of the files among which the main logs are, by default ``*.out``.
+    """
     spark, this_run = run_table.spark, f"run_id = {int(run_id)}"
     if not run_table.exists() or run_table.read().where(this_run).isEmpty():
         record = read_yaml(locate(spark, folder) / RUN_RECORD)
         fields = [run_id, *(record.get(name) for name in ("process_name", "user", "algorithm", "comment"))]
         run_table.upsert(spark.createDataFrame([fields], _NEW_RUN))
-    logs, listing = read_logs(spark, folder, ["slurm-*.out"], run_id), list_run(spark, folder, run_id)
-    run_table.update(runs.batch_statistics(run_table.read().where(this_run), logs, listing))
+    logs, listing = read_logs(spark, folder, log_files or ["*.out"], run_id), list_run(spark, folder, run_id)
+    run_table.update(runs.batch_statistics(run_table.read().where(this_run), logs, listing, wording))
     return run_table.read().where(this_run)
 
 

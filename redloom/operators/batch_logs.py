@@ -2,13 +2,14 @@
 
 ``logs`` is a table of ``run_id, log_file, line_no, line_text``, in which a line may be repeated.
 Operators parse first and remove the copies afterwards, so lines that do not matter are never shuffled.
+Those about tasks take the ``wording`` of the logs, which also says which of them are *main logs*.
 """
 
 from pyspark.sql import DataFrame
 
 from redloom.functions import logs as formats
 from redloom.functions.expressions import derive, derive_once, named
-from redloom.functions.logs import after, calendar_time, capture, matches, microseconds_between
+from redloom.functions.logs import Wording, after, calendar_time, capture, microseconds_between
 from redloom.operators.joins import salted_join
 from redloom.operators.ordering import Ordered, highest_total, spans_blocks
 from redloom.session import materialize
@@ -16,7 +17,6 @@ from redloom.session import materialize
 LOG = ["run_id", "log_file"]
 TASK = [*LOG, "task_id"]
 
-IS_MAIN_LOG = formats.is_main_log("log_file")
 DURATION = microseconds_between("started_at", "finished_at")
 
 # A submission abandons an input file once this many of its attempts have failed.
@@ -28,46 +28,46 @@ _SPAN = {
 }
 
 
-def stage_events(logs: DataFrame) -> DataFrame:
+def stage_events(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """One row per line that reports the 'start' or 'finish' of a stage at a time that exists.
 
     ``task_id`` and ``rel_path`` are filled where a main log reports the estimation of a file.
     """
-    return _with_task(_stage_lines(logs).distinct(), IS_MAIN_LOG)
+    return _with_task(_stage_lines(logs).distinct(), wording, wording.is_log("log_file"))
 
 
-def task_events(logs: DataFrame) -> DataFrame:
+def task_events(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """The starts and finishes of estimation tasks."""
-    return _task_lines(logs).distinct()
+    return _task_lines(logs, wording).distinct()
 
 
-def failures(logs: DataFrame) -> DataFrame:
+def failures(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """One row per line of a main log that reports a failed task, with its host and exit status."""
-    return _failure_lines(logs).distinct()
+    return _failure_lines(logs, wording).distinct()
 
 
-def task_finishes(logs: DataFrame) -> DataFrame:
+def task_finishes(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Every task finish with the last earlier start of its task in its log, going by line number.
 
     ``started_at`` and ``duration_us`` are null for a finish without such a start.
     """
-    tasks = Ordered.by_number(task_events(logs), TASK, "line_no", split=spans_blocks(logs, "line_no"))
+    tasks = Ordered.by_number(task_events(logs, wording), TASK, "line_no", split=spans_blocks(logs, "line_no"))
     paired = tasks.carry_forward("if(kind = 'start', event_time, NULL)", "started_at").rows
     finishes = paired.where("kind = 'finish'").withColumnRenamed("event_time", "finished_at")
     times = ["started_at", "finished_at", *named(duration_us=DURATION)]
     return finishes.select(*LOG, "line_no", "task_id", "rel_path", *times)
 
 
-def successful_tasks(logs: DataFrame) -> DataFrame:
+def successful_tasks(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Each task's first interval from a start to a finish, if it has a positive length."""
-    intervals = task_finishes(logs).where("started_at IS NOT NULL")
+    intervals = task_finishes(logs, wording).where("started_at IS NOT NULL")
     first = "min_by(struct(rel_path, started_at, finished_at, duration_us), line_no)"
     return intervals.groupBy(*TASK).agg(*named(first=first)).select(*TASK, "first.*").where("duration_us > 0")
 
 
-def slot_usage(logs: DataFrame) -> DataFrame:
+def slot_usage(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Per log, how fully its successful tasks filled the slots of its busiest moment over its whole span."""
-    tasks = materialize(successful_tasks(logs).drop("rel_path"))
+    tasks = materialize(successful_tasks(logs, wording).drop("rel_path"))
     totals = tasks.groupBy(*LOG).agg(
         *named(
             tasks="count(*)",
@@ -97,16 +97,16 @@ def job_spans(logs: DataFrame) -> DataFrame:
     return spans.select(*LOG, "description", "started_at", "finished_at", *named(duration_us=DURATION), "finished")
 
 
-def submissions(logs: DataFrame) -> DataFrame:
+def submissions(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """One row per main log, even without events: its job number, its task counts, its span and its ``status``.
 
     ``is_latest`` marks each run's log with the greatest job number; of equal numbers, the first name.
     """
-    names = logs.where(IS_MAIN_LOG).select(*LOG).distinct()
-    job_number = f"bigint({capture('log_file', formats.MAIN_LOG, 1)})"
+    names = logs.where(wording.is_log("log_file")).select(*LOG).distinct()
+    job_number = wording.job_number("log_file")
     newest = named(log_file=f"min(struct(-{job_number}, log_file)).log_file", is_latest="true")
     counts = named(starts="count_if(kind = 'start')", finishes="count_if(kind = 'finish')", **_SPAN)
-    per_log = task_events(logs).unionByName(names, allowMissingColumns=True).groupBy(*LOG).agg(*counts)
+    per_log = task_events(logs, wording).unionByName(names, allowMissingColumns=True).groupBy(*LOG).agg(*counts)
     return derive(
         per_log.join(names.groupBy("run_id").agg(*newest), LOG, "left"),
         job_number=job_number,
@@ -116,16 +116,16 @@ def submissions(logs: DataFrame) -> DataFrame:
     )
 
 
-def task_states(logs: DataFrame) -> DataFrame:
+def task_states(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """The present ``state`` and span of every task that a main log names.
 
     Copies and the order of lines change nothing in this aggregate, so it also runs on a stream.
     """
-    failed = f"if(startswith(line_text, 'Error'), {_failure_field(3)}, NULL)"
-    lines = derive(_with_task(_with_stage(logs.where(IS_MAIN_LOG))), _failed=failed)
+    failed = f"if({wording.is_failure('line_text')}, {wording.failure('line_text')['task_id']}, NULL)"
+    lines = derive(_with_task(_with_stage(logs.where(wording.is_log("log_file"))), wording), _failed=failed)
     mentions = lines.selectExpr(
         *LOG,
-        "stack(2, if(event_time IS NULL, NULL, task_id), kind, event_time, bigint(_failed), 'failure', NULL) "
+        "stack(2, if(event_time IS NULL, NULL, task_id), kind, event_time, _failed, 'failure', NULL) "
         "AS (task_id, kind, event_time)",
     )
     facts = named(**_SPAN, failed="bool_or(kind = 'failure')")
@@ -134,10 +134,28 @@ def task_states(logs: DataFrame) -> DataFrame:
     return tasks.select(*TASK, *named(state=state), "started_at", "finished_at", *named(duration_us=DURATION))
 
 
-def attempts_per_file(logs: DataFrame) -> DataFrame:
+def latest_attempts(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
+    """For every task that a main log names: its number of ``starts``, and the ``state`` and span of its last one.
+
+    Finishes and failures count only from the line of that start on, and the last of each gives the
+    task's ``finished_at`` and ``host``. One aggregation finds all three lines, so nothing is sorted by log.
+    """
+    failed = _failure_lines(logs, wording).selectExpr(*TASK, "line_no", "host", "'failure' AS kind")
+    mentions = _task_lines(logs, wording).unionByName(failed, allowMissingColumns=True).distinct()
+    facts = {"start": "event_time, rel_path", "finish": "event_time", "failure": "host"}
+    last = {kind: f"max(if(kind = '{kind}', struct(line_no, {fields}), NULL))" for kind, fields in facts.items()}
+    tasks = mentions.groupBy(*TASK).agg(*named(starts="count_if(kind = 'start')", **last))
+    remaining = {kind: f"if({kind}.line_no < start.line_no, NULL, {kind})" for kind in ("finish", "failure")}
+    tasks = derive(derive(tasks, **remaining), started_at="start.event_time", finished_at="finish.event_time")
+    state = "CASE WHEN finish IS NOT NULL THEN 'finished' WHEN failure IS NOT NULL THEN 'failed' ELSE 'running' END"
+    span = ["started_at", "finished_at", *named(duration_us=DURATION)]
+    return tasks.select(*TASK, "starts", "start.rel_path", *span, "failure.host", *named(state=state))
+
+
+def attempts_per_file(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Per run and input file: how often it was tried, how often that failed, and how it ended."""
-    failed = _failure_lines(logs).selectExpr(*TASK, "'failure' AS kind")
-    tasks = _task_lines(logs).unionByName(failed, allowMissingColumns=True).groupBy(*TASK)
+    failed = _failure_lines(logs, wording).selectExpr(*TASK, "'failure' AS kind")
+    tasks = _task_lines(logs, wording).unionByName(failed, allowMissingColumns=True).groupBy(*TASK)
     attempts = tasks.agg(
         *named(
             rel_path="min_by(rel_path, if(kind = 'start', line_no, NULL))",
@@ -158,9 +176,9 @@ def attempts_per_file(logs: DataFrame) -> DataFrame:
     )
 
 
-def failures_per_host(logs: DataFrame) -> DataFrame:
+def failures_per_host(logs: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Failures per host and exit status, with the number of runs they come from and the host's total."""
-    counts = failures(logs).groupBy("host", "exit_code", "signal_no")
+    counts = failures(logs, wording).groupBy("host", "exit_code", "signal_no")
     counts = counts.agg(*named(failures="count(*)", n_runs="count(DISTINCT run_id)"))
     return salted_join(counts, counts.groupBy("host").agg(*named(host_failures="sum(failures)")), ["host"])
 
@@ -194,26 +212,16 @@ def _with_stage(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_task(events: DataFrame, eligible: str = "true") -> DataFrame:
-    numbered = derive_once(events, task_id=f"if({eligible}, {formats.task_id('description')}, NULL)")
-    return derive(numbered, rel_path=f"if(task_id IS NULL, NULL, {formats.task_path('description')})")
-
+def _with_task(events: DataFrame, wording: Wording, eligible: str = "true") -> DataFrame:
+    numbered = derive_once(events, task_id=f"if({eligible}, {wording.task_id('description')}, NULL)")
+    return derive(numbered, rel_path=f"if(task_id IS NULL, NULL, {wording.task_path('description')})")
 
-def _task_lines(logs: DataFrame) -> DataFrame:
-    return _with_task(_stage_lines(logs.where(IS_MAIN_LOG))).where("task_id IS NOT NULL").drop("description")
 
+def _task_lines(logs: DataFrame, wording: Wording) -> DataFrame:
+    events = _with_task(_stage_lines(logs.where(wording.is_log("log_file"))), wording)
+    return events.where("task_id IS NOT NULL").drop("description")
 
-def _failure_field(group: int) -> str:
-    return capture("line_text", formats.TASK_FAILURE, group)
 
-
-def _failure_lines(logs: DataFrame) -> DataFrame:
-    candidates = logs.where(f"startswith(line_text, 'Error') AND {IS_MAIN_LOG}")
-    lines = candidates.where(matches("line_text", formats.TASK_FAILURE))
-    fields = named(
-        exit_code=f"int({_failure_field(1)})",
-        signal_no=f"int({_failure_field(2)})",
-        task_id=f"bigint({_failure_field(3)})",
-        host=_failure_field(4),
-    )
-    return lines.select(*LOG, "line_no", *fields)
+def _failure_lines(logs: DataFrame, wording: Wording) -> DataFrame:
+    lines = logs.where(wording.is_failure("line_text")).where(wording.is_log("log_file"))
+    return lines.select(*LOG, "line_no", *named(**wording.failure("line_text")))

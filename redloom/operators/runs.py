@@ -8,6 +8,7 @@ an unfinished task; every other output is *finished*.
 from pyspark.sql import DataFrame
 
 from redloom.functions.expressions import derive, named, text, total
+from redloom.functions.logs import Wording
 from redloom.functions.paths import file_name, parent_prefix
 from redloom.operators import batch_logs
 from redloom.operators.joins import salted_join
@@ -120,18 +121,18 @@ def abnormal_sizes(listing: DataFrame, factor: int = 2) -> DataFrame:
     return compared.where(f"bytes_per_object < run_median / {factor} OR bytes_per_object > run_median * {factor}")
 
 
-def batch_statistics(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> DataFrame:
+def batch_statistics(runs: DataFrame, logs: DataFrame, listing: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """For every recorded run, the ``status`` of its latest submission and, once finished, its times and output."""
-    latest = batch_logs.submissions(logs).where("is_latest")
+    latest = batch_logs.submissions(logs, wording).where("is_latest")
     known = runs.select("run_id").join(latest, "run_id", "left").join(progress(listing), "run_id", "left")
     if_finished = {name: f"if(status = 'finished', {name}, NULL)" for name in FINAL_FIGURES}
     return known.fillna(0).select("run_id", "log_file", *named(status="coalesce(status, 'no_log')", **if_finished))
 
 
-def throughput(runs: DataFrame, logs: DataFrame, listing: DataFrame) -> DataFrame:
+def throughput(runs: DataFrame, logs: DataFrame, listing: DataFrame, wording: Wording = Wording()) -> DataFrame:
     """Per algorithm, the objects that one slot scores in a second, over all successful tasks of known size."""
     inputs = listing.where(IS_INPUT).groupBy(*FILE).agg(*named(objects=f"max({OBJECT_COUNT})"))
-    tasks = batch_logs.successful_tasks(logs)
+    tasks = batch_logs.successful_tasks(logs, wording)
     per_file = tasks.groupBy(*FILE).agg(*named(tasks="count(*)", busy_us="sum(duration_us)"))
     per_run = per_file.join(inputs.where("objects IS NOT NULL"), FILE).groupBy("run_id")
     per_run = per_run.agg(*named(tasks="sum(tasks)", objects="sum(tasks * objects)", busy_us="sum(double(busy_us))"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redloom.functions.logs import Wording
 from redloom.jobs import reports
 from redloom.operators import batch_logs, runs
 from redloom.operators.batch_logs import LOG
@@ -11,6 +12,14 @@ from redloom.sources.keyed_table import KeyedTable
 
 RECORD = ["run_id", "process_name", "user_name", "algorithm", "remark"]
 
+# How the tasks' own error logs speak of them.
+ERROR_LOG_WORDING = Wording(
+    log_pattern=r"log/.*\.err",
+    task_pattern=r"run estimate input/(.*) output/.* id=(\d{1,18})",
+    failure_pattern=r"([^:]+): OOM handler ended task (\d{1,18})",
+    failure_groups="host task_id",
+)
+
 
 def stored_run_table(spark: SparkSession, folder: str) -> KeyedTable:
     """A copy of the run records into which reports can be merged."""
@@ -85,6 +94,11 @@ def file_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return batch_logs.attempts_per_file(table(spark, folder, "run_logs"))
 
 
+def task_states_by_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The state and duration of every task's last attempt, as the tasks' own error logs tell them."""
+    return batch_logs.latest_attempts(table(spark, folder, "run_logs"), ERROR_LOG_WORDING)
+
+
 def task_failures_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Task failures by host and exit status over all runs, which shows bad machines and memory kills."""
     return batch_logs.failures_per_host(table(spark, folder, "run_logs"))

@@ -166,3 +166,26 @@ GROUP BY ALL"""
 DISTINCT_ERROR_LINES = """
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY line_text) AS sort_no, line_text
 FROM (SELECT DISTINCT run_id, line_text FROM run_logs WHERE log_file LIKE '%.err' AND line_text IS NOT NULL)"""
+
+TASK_STATES_BY_PATTERNS = rf"""
+WITH mentions AS (
+    SELECT * FROM (
+        SELECT run_id, log_file, line_no, kind, event_time, regexp_extract(description,
+            '(?s)^run estimate input/(.*) output/.* id=(\d{{1,18}})$', ['name', 'id']) AS part
+        FROM ({PARSE_STAGE_EVENTS})
+        UNION ALL
+        SELECT run_id, log_file, line_no, 'failure', NULL, regexp_extract(line_text,
+            '^([^:]+): OOM handler ended task (\d{{1,18}})$', ['name', 'id'])
+        FROM ({_LINES}))
+    WHERE part.id != '' AND regexp_full_match(log_file, '(?s)log/.*\.err')),
+remaining AS (
+    SELECT *, part.id::BIGINT AS task_id, count(*) FILTER (kind = 'start') OVER task AS starts
+    FROM mentions WINDOW task AS (PARTITION BY run_id, log_file, part.id::BIGINT)
+    QUALIFY coalesce(line_no >= max(line_no) FILTER (kind = 'start') OVER task, true))
+SELECT run_id, log_file, task_id, starts, max(part.name) FILTER (kind = 'start') AS rel_path,
+    max(event_time) FILTER (kind = 'start') AS started_at,
+    arg_max(event_time, line_no) FILTER (kind = 'finish') AS finished_at,
+    epoch_us(finished_at) - epoch_us(started_at) AS duration_us,
+    arg_max(part.name, line_no) FILTER (kind = 'failure') AS host,
+    CASE WHEN finished_at IS NOT NULL THEN 'finished' WHEN host IS NOT NULL THEN 'failed' ELSE 'running' END AS state
+FROM remaining GROUP BY run_id, log_file, task_id, starts"""
