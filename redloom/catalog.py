@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from redloom.functions.expressions import derive, named, total
+from redloom.functions.expressions import derive, named, quoted, total
 from redloom.operators.joins import lookup_join
 from redloom.schemas import find_field
 from redloom.session import materialize
@@ -73,7 +73,7 @@ class Catalog:
     """The rows of all files of a dataset, with what jobs need to know about the files themselves.
 
     ``rows`` has ``source_file``, ``row_no``, the data columns and the ``BOOKKEEPING`` columns.
-    ``files`` has one row per file, with ``source_file`` and ``n_rows``.
+    ``files`` has one row per file, with ``source_file``, ``n_rows`` and a ``stamp`` that changes when the file does.
     """
 
     rows: DataFrame
@@ -83,11 +83,15 @@ class Catalog:
     file_format: str = "parquet"
     # The qualified folder to which the paths in ``source_file`` are relative, if the rows were scanned from there.
     root: str | None = None
+    # The patterns that chose the files there, and the function that scans just those that a table names.
+    patterns: tuple[str, ...] = ()
+    scan: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
         """The catalog of a table that names each row's ``source_file`` and its ``row_no`` in it."""
-        files = table.groupBy("source_file").agg(*named(n_rows="count(*)"))
+        values = ", ".join(quoted(name) for name, kind in table.dtypes if "map<" not in kind)
+        files = table.groupBy("source_file").agg(*named(n_rows="count(*)", stamp=f"bit_xor(xxhash64({values}))"))
         extent = Extent.measure(files)
         rows = derive(table, **{POSITION: "row_no", LAYOUT: "0L"})
         return cls(rows, files, (Layout(0, table.schema, extent.n_rows, "the input table"),), extent)
@@ -105,9 +109,12 @@ class Catalog:
         )
 
     def without(self, unwanted: DataFrame) -> "Catalog":
-        """The catalog of all files but those that ``unwanted`` names in its ``source_file``."""
+        """The catalog of all files but those that ``unwanted`` names in its ``source_file``.
+
+        If the rows come from the files themselves, the unwanted ones are not even opened.
+        """
         files = materialize(self.files.join(unwanted, "source_file", "left_anti"))
-        rows = self.attach(self.rows, files.select("source_file"), "inner")
+        rows = self.scan(files) if self.scan else self.attach(self.rows, files.select("source_file"), "inner")
         return replace(self, rows=rows, files=files, extent=Extent.measure(files))
 
     def tasks(self, rows_per_task: int) -> int:

@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.estimators.registry import load_model
-from redloom.jobs import configured, distributions, preprocess, reports
+from redloom.functions.logs import Wording
+from redloom.jobs import configured, distributions, preprocess, redshift_catalog, reports
 from redloom.operators import batch_logs, runs
 from redloom.operators.cleaning import Cuts
 from redloom.operators.dust import DUST_MAPS, DustMap, open_dust_map
@@ -84,6 +85,11 @@ def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return distributions.summarize_ensembles(spark, args.input, args.output, patterns=args.pattern)
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match ensembles with their inputs by position, into a table of ids, coordinates and redshifts."""
+    redshift_catalog.build_catalog(spark, args.input, args.ensembles, args.output, patterns=args.pattern)
+
+
 def _distribution(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from raw catalogs straight to the redshift distribution of their clean objects."""
     options = _options(PhotometryOptions, args)
@@ -103,13 +109,14 @@ def _check_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _record_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a run's status, times and output, from its latest batch log and its folder, into a table of runs."""
-    return reports.record_run_folder(KeyedTable(spark, args.table, ["run_id"]), args.folder, args.run_id)
+    run_table = KeyedTable(spark, args.table, ["run_id"])
+    return reports.record_run_folder(run_table, args.folder, args.run_id, _options(Wording, args), args.log_files)
 
 
 def _batch_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse the text logs of batch jobs."""
     logs = read_logs(spark, args.input, args.pattern, run_id=0)
-    return BATCH_ANALYSES[args.analysis](logs, scratch_path(spark, "report")).drop("run_id")
+    return BATCH_ANALYSES[args.analysis](logs, scratch_path(spark, "report"), _options(Wording, args)).drop("run_id")
 
 
 def _pool_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,12 +128,13 @@ def _pool_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 BATCH_ANALYSES = {
     "tasks": reports.task_profile,
-    "execution-time": reports.execution_times,
-    "status": lambda logs, _: batch_logs.submissions(logs),
-    "attempts": lambda logs, _: batch_logs.attempts_per_file(logs),
-    "failures": lambda logs, _: batch_logs.failures_per_host(logs),
-    "problems": lambda logs, _: batch_logs.problem_logs(logs),
-    "error-lines": lambda logs, _: batch_logs.distinct_lines(logs).orderBy("sort_no"),
+    "execution-time": lambda logs, folder, _: reports.execution_times(logs, folder),
+    "status": lambda logs, _, wording: batch_logs.submissions(logs, wording),
+    "states": lambda logs, _, wording: batch_logs.latest_attempts(logs, wording),
+    "attempts": lambda logs, _, wording: batch_logs.attempts_per_file(logs, wording),
+    "failures": lambda logs, _, wording: batch_logs.failures_per_host(logs, wording),
+    "problems": lambda logs, *_: batch_logs.problem_logs(logs),
+    "error-lines": lambda logs, *_: batch_logs.distinct_lines(logs).orderBy("sort_no"),
 }
 POOL_ANALYSES = {
     "tasks": PoolHistory.task_intervals,
@@ -162,10 +170,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("config", nargs="?", default=f"{name}.yaml", help="default: %(default)s")
         command.add_argument("--set", action="append", default=[], type=_entry, metavar="KEY=VALUE")
     add("stack", _stack, "input", "output", shows_table=True)
+    add("catalog", _catalog, "input", "ensembles", "output")
     _add_options(add("distribution", _distribution, "input", "model", "output", shows_table=True), PhotometryOptions)
     add("check-run", _check_run, "folder", shows_table=True)
-    add("record-run", _record_run, "folder", "table", shows_table=True).add_argument("run_id", type=int)
-    add("batch-logs", _batch_logs, "input", shows_table=True).add_argument("analysis", choices=BATCH_ANALYSES)
+    record = add("record-run", _record_run, "folder", "table", shows_table=True)
+    record.add_argument("run_id", type=int)
+    record.add_argument("--log-files", action="append", default=[], help="a glob within the folder; default: *.out")
+    _add_options(record, Wording)
+    batch = add("batch-logs", _batch_logs, "input", shows_table=True)
+    batch.add_argument("analysis", choices=BATCH_ANALYSES)
+    _add_options(batch, Wording)
     pool = add("pool-logs", _pool_logs, "input", shows_table=True)
     pool.add_argument("analysis", choices=POOL_ANALYSES)
     pool.add_argument("--year", type=int, default=date.today().year, help="the year of the logs; default: this one")

@@ -4,16 +4,17 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
+from types import UnionType
 from typing import Any, Self, get_args, get_origin
 
 import numpy as np
 from pyspark.sql.types import StructType
 
 from redloom import bands as system
-from redloom.functions.expressions import double
+from redloom.functions.expressions import double, quoted
 from redloom.grid import even_grid
 from redloom.operators.features import Photometry, is_labelled
-from redloom.schemas import find_column, require_columns
+from redloom.schemas import find_path, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,8 @@ class Settings:
         even_grid(self.zmin, self.zmax, self.nzbins)
         self.require_per_band("mag_columns", "error_columns")
         # Letters keep their meaning when the model is later bound to a table with other column names.
-        object.__setattr__(self, "ref_band", self._letter(self.ref_band))
-        object.__setattr__(self, "mag_limits", {self._letter(name): float(v) for name, v in self.mag_limits.items()})
+        object.__setattr__(self, "ref_band", self.letter(self.ref_band))
+        object.__setattr__(self, "mag_limits", {self.letter(name): float(v) for name, v in self.mag_limits.items()})
 
     def updated(self, values: Mapping[str, Any]) -> Self:
         """These settings with others laid over them."""
@@ -72,10 +73,17 @@ class Settings:
         """The names of the six error columns."""
         return list(self.err_bands) or system.per_band(self.column_template_error)
 
+    @property
+    def used_bands(self) -> tuple[str, ...]:
+        """The bands that the algorithm looks at."""
+        return system.BANDS
+
     def photometry(self, schema: StructType, source: str = "the input") -> Photometry:
-        """Bind a table's magnitudes and errors as doubles. Fails if any of the twelve columns is missing."""
-        columns = require_columns(schema, self.mag_columns + self.error_columns, self.group, source)
-        values = [f"double({column})" for column in columns]
+        """Bind a table's magnitudes and errors as doubles, null for unused bands. Fails if a used one is missing."""
+        names = self.mag_columns + self.error_columns
+        needed = [name for name, band in zip(names, 2 * system.BANDS) if band in self.used_bands]
+        columns = dict(zip(needed, require_columns(schema, needed, self.group, source)))
+        values = [f"double({columns.get(name, 'NULL')})" for name in names]
         mags, errors = values[: len(system.BANDS)], values[len(system.BANDS) :]
         for own, standard in ((self.nondetect_val, system.UNDETECTED), (self.unobserved_val, system.UNOBSERVED)):
             if own != standard and math.isfinite(own):
@@ -96,19 +104,17 @@ class Settings:
         per_unit = (self.nzbins - 1) / (self.zmax - self.zmin)
         return f"floor({double(per_unit)} * ({self.redshift(schema)} - {double(self.zmin)}) + 0.5D)"
 
-    def find(self, schema: StructType, name: str) -> str | None:
-        """A reference to a column that may be in the group, beside it, or absent."""
-        return find_column(schema, name, self.group) or find_column(schema, name)
-
     def find_all(self, schema: StructType, names: Sequence[str]) -> dict[str, str]:
-        """``find`` for several names, without those that are absent."""
-        return {name: column for name in names if (column := self.find(schema, name))}
+        """References to those of the named columns that are in the group or beside it, by their own spelling."""
+        paths = (find_path(schema, name, self.group) or find_path(schema, name) for name in names)
+        return {path[-1]: quoted(*path) for path in paths if path}
 
     def identity(self, schema: StructType) -> list[str]:
         """What tells objects apart: the id, or the photometry itself in a table without ids."""
         return list(self.find_all(schema, ID_COLUMNS).values())[:1] or list(self.photometry(schema).mags)
 
-    def _letter(self, name: str) -> str:
+    def letter(self, name: str) -> str:
+        """The band that is named by its letter or by its magnitude column."""
         for names in (system.BANDS, self.mag_columns, system.MAGS):
             if name in names:
                 return system.BANDS[names.index(name)]
@@ -129,6 +135,8 @@ def _checked(name: str, value: Any, kind: type) -> Any:
         return tuple(_checked(name, item, get_args(kind)[0]) for item in value)
     if kind is float and isinstance(value, (int, float)) and not isinstance(value, bool):
         return float(value)
-    if type(value) is not kind:
-        raise ValueError(f"The parameter {name} must be of the type {kind.__name__}, not {value!r}")
+    kinds = get_args(kind) if isinstance(kind, UnionType) else [kind]
+    if type(value) not in kinds:
+        wanted = " or ".join(kind.__name__ for kind in kinds)
+        raise ValueError(f"The parameter {name} must be of the type {wanted}, not {value!r}")
     return value

@@ -7,6 +7,8 @@ these places, each of which beats the ones before it:
 2. the configuration's ``bins``, ``group``, column templates and ``params``;
 3. the file ``<algorithm>_params.yaml`` in the run folder, if there is one;
 4. the file that the configuration names as ``param_file``.
+
+Any of the last three may name a ``spectra_file``, whose lines then are the setting ``templates``.
 """
 
 import logging
@@ -74,7 +76,10 @@ class RunConfig:
         own_file = folder / PARAMETER_NAME.format(algorithm=self.algorithm)
         own = read_yaml(own_file) if own_file.is_file() else {}
         explicit = read_yaml(_resolve(spark, folder, self.param_file)) if self.param_file else {}
-        return values | self.params | own | explicit
+        values |= self.params | own | explicit
+        if listing := values.pop("spectra_file", None):
+            values["templates"] = _read_names(_resolve(spark, folder, listing))
+        return values
 
     def template_inputs(self, spark: SparkSession, folder: Location) -> tuple[DataFrame | None, str | None]:
         """The spectral curves and the folder of the flux cache."""
@@ -96,6 +101,8 @@ class EstimateConfig(RunConfig):
 
     inputdir: str = "input"
     outputdir: str = "output"
+    # 'parquet' or 'hdf5'; by default the format of the input.
+    output_format: str = ""
     # With an empty text here, a template algorithm runs untrained, from the curves alone.
     calib_file: str = MODEL_NAME
     keep: tuple[str, ...] = ID_COLUMNS
@@ -139,7 +146,8 @@ def estimate_from_config(spark: SparkSession, config_file: str = "estimate.yaml"
     model = _configured_model(spark, config, folder)
     _report_settings(config.algorithm, model.settings)
     catalog = _open_input(spark, _resolve(spark, folder, config.inputdir), config, model.settings)
-    estimation = estimate_catalog(catalog, model, _resolve(spark, folder, config.outputdir).uri, config.keep)
+    output = _resolve(spark, folder, config.outputdir).uri
+    estimation = estimate_catalog(catalog, model, output, config.keep, config.output_format or None)
     record = {
         "process_name": config.process_name or folder.name,
         "user": config.user or spark.sparkContext.sparkUser(),
@@ -173,6 +181,12 @@ def write_yaml(file: Location, content: dict[str, Any]) -> None:
     file.write_bytes(yaml.safe_dump(content, sort_keys=False, allow_unicode=True).encode())
 
 
+def _read_names(file: Location) -> list[str]:
+    if not file.is_file():
+        raise FileNotFoundError(f"There is no list of templates at {file.uri}")
+    return [name for line in file.read_bytes().decode().splitlines() if (name := line.partition("#")[0].strip())]
+
+
 def _resolve(spark: SparkSession, folder: Location, path: str) -> Location:
     return locate(spark, os.path.expanduser(os.path.expandvars(path)), folder)
 

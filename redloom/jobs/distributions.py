@@ -11,15 +11,14 @@ from redloom.estimators.base import RedshiftModel
 from redloom.functions.expressions import derive, doubles, named
 from redloom.operators import stacking
 from redloom.operators.cleaning import Cuts, science_sample
-from redloom.operators.densities import IS_GAUSSIAN, Grids, gaussians_to_grid
+from redloom.operators.densities import Grids
 from redloom.operators.dust import DustMap
 from redloom.operators.joins import salted_join, spread
 from redloom.operators.preprocess import OBJECT_ID, ROW_KEY, PhotometryOptions
 from redloom.operators.profiles import keyed_sample, sample_size
 from redloom.session import materialize
 from redloom.sources import sink
-from redloom.sources.ensembles import RESULT_TYPES, ensemble_rows, file_grids, write_totals
-from redloom.sources.tree import read_tree
+from redloom.sources.ensembles import RESULT_TYPES, ensemble_rows, file_grids, open_ensembles, write_totals
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +87,7 @@ def stack_runs(densities: DataFrame, grids: Grids, output_folder: str, file_form
     Writes ``run-<id>/stacked_pdfs-<n>.csv`` with one line per file, and the run's total as the one-row
     ensemble ``run-<id>/total``. Returns the totals with their ``xvals``.
     """
-    per_file = materialize(derive(stacking.stack(densities, grids, FILE), n_files="1L"))
-    per_run = stacking.sum_arrays(per_file, ["run_id"], "density", ["objects", "skipped", "n_files"])
-    per_run = materialize(grids.attach(per_run.where("objects > 0")).select(*per_run.columns, "xvals"))
-    _write_per_file(per_file.where("objects > 0"), per_run, "density", output_folder, "stacked_pdfs")
-    write_totals(per_run, output_folder, "concat('run-', run_id, '/total')", file_format)
-    return per_run
+    return _write_stacks(stacking.stack(densities, grids, FILE), grids, output_folder, file_format)
 
 
 def histogram_runs(estimates: DataFrame, grids: Grids, output_folder: str) -> DataFrame:
@@ -101,11 +95,7 @@ def histogram_runs(estimates: DataFrame, grids: Grids, output_folder: str) -> Da
 
     Writes ``run-<id>/stacked_zmodes-<n>.csv`` with one line per file. Returns the totals with their ``xvals``.
     """
-    per_file = materialize(derive(stacking.mode_histograms(estimates, grids, FILE), n_files="1L"))
-    per_run = stacking.sum_arrays(per_file, ["run_id"], "modes", ["objects", "outside", "n_files"])
-    per_run = materialize(grids.attach(per_run).select(*per_run.columns, "xvals"))
-    _write_per_file(per_file, per_run, "modes", output_folder, "stacked_zmodes")
-    return per_run
+    return _write_histograms(stacking.mode_histograms(estimates, grids, FILE), grids, output_folder)
 
 
 def summarize_ensembles(
@@ -113,23 +103,46 @@ def summarize_ensembles(
 ) -> DataFrame:
     """Stack and histogram the output folder of one run, and return its mean redshift and its peak.
 
-    Gaussians are put on the grid first. Files on different grids are refused, since they cannot be added.
+    The files are read once, and only their results. Gaussians are put on the grid. Files on different
+    grids are refused, since they cannot be added, and so are files that different estimations have left.
     """
-    catalog = read_tree(spark, input_path, patterns)
-    names = catalog.files.select("source_file")
-    found = Grids(file_grids(catalog), ["source_file"]).attach(names).select("xvals").distinct().take(2)
-    if len(found) != 1:
-        raise ValueError(f"{input_path} holds {'ensembles on different grids' if found else 'no ensembles'}")
-    grid, run = doubles(found[0].xvals), f"bigint({int(run_id)})"
-    grids = Grids(spark.sql(f"SELECT {run} AS run_id, {grid} AS xvals"))
-    rows = ensemble_rows(catalog).select(*RESULT_TYPES, *named(run_id=run, rel_path="source_file"))
-    histogram_runs(rows, grids, output_folder)
-    gaussians = gaussians_to_grid(rows.where("yvals IS NULL"), grids).select(*rows.columns)
-    densities = rows.where(f"yvals IS NOT NULL OR NOT {IS_GAUSSIAN}").union(gaussians)
-    totals = stack_runs(densities, grids, output_folder, catalog.file_format)
+    catalog = open_ensembles(spark, input_path, patterns, list(RESULT_TYPES))
+    files = catalog.files.select("source_file", *named(fingerprint="properties['fingerprint']"))
+    found = Grids(file_grids(catalog), ["source_file"]).attach(files).select("xvals", "fingerprint").distinct().take(2)
+    if not found:
+        raise ValueError(f"{input_path} holds no ensembles")
+    if len(found) > 1:
+        difference = "on different grids" if found[0].xvals != found[1].xvals else "of different estimations"
+        raise ValueError(f"{input_path} holds ensembles {difference}")
+    grid, run = np.array(found[0].xvals), f"bigint({int(run_id)})"
+    grids = Grids(spark.sql(f"SELECT {run} AS run_id, {doubles(grid)} AS xvals"))
+    rows = derive(ensemble_rows(catalog), run_id=run, rel_path="source_file")
+    partials = materialize(stacking.partial_summaries(rows, grid, FILE))
+
+    with_modes = derive(partials.where("with_mode > 0"), objects="with_mode")
+    _write_histograms(stacking.sum_arrays(with_modes, FILE, "modes", ["objects", "outside"]), grids, output_folder)
+    stacks = stacking.sum_arrays(partials, FILE, "density", ["objects", "skipped"])
+    totals = _write_stacks(stacks, grids, output_folder, catalog.file_format)
     return stacking.summarize_stacks(totals.drop("xvals"), grids)
 
 
+def _write_stacks(per_file: DataFrame, grids: Grids, folder: str, file_format: str) -> DataFrame:
+    per_file = materialize(derive(per_file, n_files="1L"))
+    per_run = stacking.sum_arrays(per_file, ["run_id"], "density", ["objects", "skipped", "n_files"])
+    per_run = materialize(grids.attach(per_run.where("objects > 0")).select(*per_run.columns, "xvals"))
+    _write_per_file(per_file.where("objects > 0"), per_run, "density", folder, "stacked_pdfs")
+    write_totals(per_run, folder, "concat('run-', run_id, '/total')", file_format)
+    return per_run
+
+
+def _write_histograms(per_file: DataFrame, grids: Grids, folder: str) -> DataFrame:
+    per_file = materialize(derive(per_file, n_files="1L"))
+    per_run = stacking.sum_arrays(per_file, ["run_id"], "modes", ["objects", "outside", "n_files"])
+    per_run = materialize(grids.attach(per_run).select(*per_run.columns, "xvals"))
+    _write_per_file(per_file, per_run, "modes", folder, "stacked_zmodes")
+    return per_run
+
+
 def _write_per_file(per_file: DataFrame, per_run: DataFrame, values: str, folder: str, name: str) -> None:
     """CSV files for each run, as many as keep each of them near ``FILES_PER_CSV`` lines."""
     parts = per_run.selectExpr("run_id", f"ceil(n_files / {FILES_PER_CSV}) AS parts")

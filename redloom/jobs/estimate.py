@@ -1,19 +1,18 @@
 """Scoring a whole dataset into one ensemble per input file, in a way that can be stopped and resumed.
 
-Every output records the fingerprint of the arguments that made it, and gets its name only once it
-is complete. So the output folder alone tells which inputs are finished: those whose outputs have
-the present fingerprint and as many rows as the input. Any other output is discarded for a new one.
+Every output records the fingerprint of the arguments that made it and the stamp of its input, and
+gets its name only once it is complete. So the output folder alone tells which inputs are finished:
+those whose outputs have the present fingerprint, the present stamp and as many rows as the input.
+Any other output of an input is discarded for a new one.
 """
 
-import hashlib
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import BinaryIO
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from redloom.catalog import Catalog
@@ -22,8 +21,8 @@ from redloom.estimators.settings import ID_COLUMNS
 from redloom.functions.expressions import named
 from redloom.operators.preprocess import ROW_KEY
 from redloom.sources import sink
-from redloom.sources.ensembles import ROWS_PER_ENSEMBLE
-from redloom.sources.listing import list_files, read_headers
+from redloom.sources.ensembles import DENSITIES_PER_TASK
+from redloom.sources.listing import fingerprint_of, output_files
 from redloom.sources.storage import locate
 
 log = logging.getLogger(__name__)
@@ -33,11 +32,15 @@ ARGUMENTS_FILE = "_arguments.json"
 
 @dataclass(frozen=True)
 class Estimation:
-    """What one attempt did. Attempts count from 1, and start again at 1 when the arguments change."""
+    """What one attempt did. Attempts count from 1, and start again at 1 when the arguments change.
+
+    ``files_stale`` counts the outputs that earlier attempts have left and that belong to no present input.
+    """
 
     attempt: int
     files_scored: int
     files_skipped: int
+    files_stale: int
     objects: int
     schema: StructType
 
@@ -47,76 +50,73 @@ def estimate_catalog(
     model: RedshiftModel,
     output_folder: str,
     keep: Sequence[str] = ID_COLUMNS,
-    max_rows: int | None = None,
+    output_format: str | None = None,
+    rows_per_task: int = DENSITIES_PER_TASK,
 ) -> Estimation:
-    """Write the model's results for every input file under the same relative path and in the same format.
+    """Write the model's results for every input file, of any length, as one file under the same relative path.
+
+    The format is that of the input, unless another is named; its extension is then added to the path.
+    The outputs have one entry per input row in the same order, those of the columns ``keep`` that exist,
+    and the grid; in Parquet also the row's key. If the folder was last used with the same arguments and
+    input, finished outputs are left alone and their inputs are not read; otherwise all are replaced.
 
-    The outputs have the row's key, those of the columns ``keep`` that exist, and the grid. If the folder
-    was last used with the same arguments, finished outputs are left alone; otherwise all are replaced.
-    Rows are scored in the task that writes them. If they must be shuffled there, they are still narrow.
+    Rows are scored in the task that writes them. If they must be shuffled there, they are still narrow,
+    and densities go from the scorer straight into the file without entering the JVM.
     """
-    sink.refuse_own_folder(catalog, output_folder)
-    for layout in catalog.layouts:
-        if layout.n_rows:
-            model.settings.photometry(layout.schema, layout.example)
-    spark, schema = catalog.rows.sparkSession, catalog.rows.schema
-    max_rows = max_rows or ROWS_PER_ENSEMBLE[catalog.file_format]
-    kept = model.settings.find_all(schema, keep)
+    output_format = output_format or catalog.file_format
+    _check_input(catalog, model, output_folder, output_format)
+    spark, kept = catalog.rows.sparkSession, model.settings.find_all(catalog.rows.schema, keep)
     arguments = {
         "algorithm": model.algorithm,
         "settings": asdict(model.settings),
         "model": model.fingerprint(),
+        "input": catalog.root,
+        "patterns": catalog.patterns,
         "keep": list(kept),
-        "max_rows": max_rows,
+        "output_format": output_format,
     }
+    was_used = (locate(spark, output_folder) / ARGUMENTS_FILE).is_file()
     fingerprint, attempt = _begin_attempt(spark, output_folder, arguments)
     pending = catalog
     if attempt > 1:
         outputs = output_files(spark, output_folder).where(f"fingerprint = '{fingerprint}'")
-        pending = catalog.without(catalog.files.join(outputs, ["source_file", "n_rows"], "left_semi"))
+        pending = catalog.without(catalog.files.join(outputs, ["source_file", "n_rows", "stamp"], "left_semi"))
 
+    columns = {name: name for name in ROW_KEY if output_format == "parquet"} | kept
+    schema = StructType([*catalog.rows.select(*named(**columns)).schema, *StructType.fromDDL(model.results)])
+    suffix = "" if output_format == catalog.file_format else f".{output_format}"
     properties = {"grid": json.dumps(model.settings.grid.tolist()), "fingerprint": fingerprint, "attempt": str(attempt)}
-    key = {name: name for name in ROW_KEY if catalog.file_format == "parquet"}
-    written = _score_and_write(pending, model, key | kept, output_folder, properties, max_rows)
-
-    files, skipped = pending.extent.n_files, catalog.extent.n_files - pending.extent.n_files
-    log.info("Attempt %d scored %d objects in %d files and skipped %d files", attempt, written.rows, files, skipped)
-    return Estimation(attempt, files, skipped, written.rows, written.schema)
-
-
-def output_files(spark: SparkSession, output_folder: str) -> DataFrame:
-    """From the headers alone: the ``n_rows`` and last ``attempt`` of each ``source_file`` and ``fingerprint``.
-
-    A file that cannot be read counts for nothing.
-    """
-    headers = read_headers(list_files(spark, locate(spark, output_folder)), columns=()).where("problem IS NULL")
-    stamped = headers.groupBy("source_file", *named(fingerprint="properties['fingerprint']"))
-    return stamped.agg(*named(n_rows="sum(n_rows)", attempt="max(try_cast(properties['attempt'] AS int))"))
-
-
-def _score_and_write(
-    catalog: Catalog, model: RedshiftModel, columns: dict[str, str], folder: str, properties: dict, max_rows: int
-) -> sink.Written:
-    """Densities go from the scorer straight into the file's encoder, so they never enter the JVM."""
-    scoring, encode = model.scoring(catalog.rows.schema), sink.ENSEMBLE_ENCODERS[catalog.file_format]
-    rows = sink.with_content(sink.mirrored(catalog.rows, catalog, max_rows), *named(**columns, **scoring.inputs))
-    schema = StructType([*(rows.schema[name] for name in columns), *StructType.fromDDL(model.results)])
-    if catalog.extent.n_files == 0:
-        return sink.Written(0, 0, schema)
+    properties |= {"suffix": suffix} if suffix else {}
+    scoring, objects = model.scoring(catalog.rows.schema), 0
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch(batch.select(list(columns)).columns + scoring.columns(batch).flatten(), schema.names)
 
-    def write_scored(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: Mapping[str, str]) -> None:
-        encode(stream, map(scored, batches), properties)
+    if files := pending.extent.n_files:
+        arranged = sink.mirrored(sink.stamped(pending.rows, pending), pending, rows_per_task)
+        rows = sink.with_content(arranged, *named(**columns, **scoring.inputs))
+        encode = sink.ENSEMBLE_ENCODERS[output_format]
+        objects = sink.write_files(rows, output_folder, encode, lambda path: path + suffix, properties, scored).rows
+
+    skipped = catalog.extent.n_files - files
+    log.info("Attempt %d scored %d objects in %d files and skipped %d files", attempt, objects, files, skipped)
+    if stale := output_files(spark, output_folder).count() - catalog.extent.n_files if was_used else 0:
+        log.warning("%s also holds %d files that belong to no present input", output_folder, stale)
+    return Estimation(attempt, files, skipped, stale, objects, schema)
 
-    written = sink.write_files(rows, folder, write_scored, sink.slice_names(catalog.file_format), properties)
-    return replace(written, schema=schema)
+
+def _check_input(catalog: Catalog, model: RedshiftModel, output_folder: str, output_format: str) -> None:
+    if output_format not in sink.ENSEMBLE_ENCODERS:
+        raise ValueError(f"Unknown output format {output_format!r}")
+    sink.refuse_own_folder(catalog, output_folder)
+    for layout in catalog.layouts:
+        if layout.n_rows:
+            model.settings.photometry(layout.schema, layout.example)
 
 
 def _begin_attempt(spark: SparkSession, output_folder: str, arguments: dict) -> tuple[str, int]:
     """Compare the arguments with the saved ones, save them, and give their fingerprint and this attempt's number."""
-    fingerprint = hashlib.sha256(json.dumps(arguments, sort_keys=True).encode()).hexdigest()
+    fingerprint = fingerprint_of(arguments)
     file = locate(spark, output_folder) / ARGUMENTS_FILE
     saved = json.loads(file.read_bytes()) if file.is_file() else {}
     attempt = saved["attempt"] + 1 if saved.get("fingerprint") == fingerprint else 1

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,14 @@ from redloom.operators.preprocess import PRIMARY_FLAG, ROW_KEY, PhotometryOption
 from redloom.operators.standardize import standardize
 from redloom.schemas import find_field
 from redloom.sources import hdf5, sink
+from redloom.sources.listing import fingerprint_of, output_files
+from redloom.sources.storage import locate
 from redloom.sources.tree import read_tree
 
 log = logging.getLogger(__name__)
 
-# A file that keeps the name of its input is written in slices if it has more rows than this.
-ROWS_PER_FILE = 250_000
+# The rows of a longer file are shared among several tasks.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -74,22 +76,28 @@ def write_pieces(
     Each file's own columns decide whether its magnitudes are copied or come from fluxes, and the
     column ``photometry`` records which. Files are cut before any row is filtered out.
     Rows that have to be shuffled to the task that writes their piece are already narrow by then.
+
+    The job may be repeated, also after inputs have been added. But a folder with pieces that were cut with
+    other options, or from inputs that have changed or gone, is refused: some of them would stay as duplicates.
     """
+    fingerprint = fingerprint_of(asdict(options) | {"dust": type(dust).__name__})
+    _refuse_stale_pieces(catalog, output_folder, fingerprint)
     _warn_of_absent(catalog, [options.ra, options.dec, PRIMARY_FLAG])
-    piece = {sink.PATH: without_extension("source_file"), sink.PART: "piece"}
-    rows = derive(assign_pieces(catalog, options.max_rows), **piece)
-    rows = preprocess(rows, options, dust, [*ROW_KEY, *piece, *BOOKKEEPING], catalog.layouts)
+    rows = assign_pieces(sink.stamped(catalog.rows, catalog), catalog, options.max_rows, sink.PART)
+    rows = derive(rows, **{sink.PATH: without_extension("source_file")})
+    rows = preprocess(rows, options, dust, [*ROW_KEY, *sink.CONTROL, *BOOKKEEPING], catalog.layouts)
     shared_names = catalog.is_scanned and _have_shared_stem(catalog.files)
     if shared_names or (dust and not dust.is_broadcast):
         rows = rows.drop(IN_ORDER)
-    rows = sink.arrange_catalog(rows.drop(FILE_ROWS), catalog.tasks(ROWS_PER_FILE))
+    rows = sink.arrange_catalog(rows.drop(FILE_ROWS), catalog.tasks(ROWS_PER_TASK))
     if options.output_format == "parquet":
         rows = derive(rows, photometry=f"if({options.flux_rows(catalog.layouts)}, 'flux', 'magnitude')")
     else:
         rows = rows.drop("source_file")
     if not shared_names:
         rows = sink.omit_absent(rows, catalog, options.optional_columns)
-    written = sink.write_files(rows, output_folder, sink.TABLE_ENCODERS[options.output_format], options.piece_path)
+    encode = sink.TABLE_ENCODERS[options.output_format]
+    written = sink.write_files(rows, output_folder, encode, options.piece_path, {"fingerprint": fingerprint})
     log.info("Preprocessed %d files into %d pieces with %d rows", catalog.extent.n_files, written.files, written.rows)
     return written
 
@@ -100,13 +108,13 @@ def clean_folder(
     output_folder: str,
     cuts: Cuts = Cuts(),
     patterns: Sequence[str] = (),
-    max_rows: int = ROWS_PER_FILE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> sink.Written:
     """Write the clean rows of every file under the same name and in the same format, even if there are none."""
     catalog = read_tree(spark, input_path, patterns)
-    rows = flag_clean(catalog, sink.KEEP, cuts).where(f"{sink.KEEP} OR {POSITION} % {max_rows} = 0")
+    rows = flag_clean(catalog, sink.KEEP, cuts).where(f"{sink.KEEP} OR {POSITION} = 0")
     data_columns = catalog.rows.drop(*ROW_KEY, *BOOKKEEPING).columns
-    written = _write_mirrored(sink.omit_absent(rows, catalog, data_columns), catalog, output_folder, max_rows)
+    written = _write_mirrored(sink.omit_absent(rows, catalog, data_columns), catalog, output_folder, rows_per_task)
     log.info("Read %d files with %d rows", catalog.extent.n_files, catalog.extent.n_rows)
     log.info("Processed them into %d files with %d clean rows", written.files, written.rows)
     return written
@@ -119,22 +127,32 @@ def standardize_folder(
     catalog = read_tree(spark, input_path, patterns)
     has_row_numbers = any(find_field(layout.schema, "row_no") for layout in catalog.layouts)
     rows = standardize(catalog.rows if has_row_numbers else catalog.rows.drop("row_no"))
-    return _write_mirrored(rows, catalog, output_folder, ROWS_PER_FILE)
+    return _write_mirrored(rows, catalog, output_folder, ROWS_PER_TASK)
 
 
 def export_hdf5(
-    catalog: Catalog, output_folder: str, columns: Sequence[str], group: str = "", max_rows: int = ROWS_PER_FILE
+    catalog: Catalog, output_folder: str, columns: Sequence[str], group: str = "", rows_per_task: int = ROWS_PER_TASK
 ) -> sink.Written:
     """Write some columns of every file as the datasets of an HDF5 group, under the file's path plus ``.hdf5``."""
-    rows = sink.with_content(sink.mirrored(catalog.rows, catalog, max_rows), *columns)
-    encode = partial(hdf5.write_table, group=group)
-    return sink.write_files(rows, output_folder, encode, sink.slice_names("hdf5", suffix=".hdf5"))
+    rows = sink.with_content(sink.mirrored(catalog.rows, catalog, rows_per_task), *columns)
+    encode = sink.ByColumn(partial(hdf5.write_table, group=group))
+    return sink.write_files(rows, output_folder, encode, "{}.hdf5".format)
 
 
-def _write_mirrored(rows: DataFrame, catalog: Catalog, folder: str, max_rows: int) -> sink.Written:
+def _write_mirrored(rows: DataFrame, catalog: Catalog, folder: str, rows_per_task: int) -> sink.Written:
     sink.refuse_own_folder(catalog, folder)
-    arranged, file_format = sink.mirrored(rows, catalog, max_rows).drop("source_file"), catalog.file_format
-    return sink.write_files(arranged, folder, sink.TABLE_ENCODERS[file_format], sink.slice_names(file_format))
+    arranged = sink.mirrored(rows, catalog, rows_per_task).drop("source_file")
+    return sink.write_files(arranged, folder, sink.TABLE_ENCODERS[catalog.file_format])
+
+
+def _refuse_stale_pieces(catalog: Catalog, folder: str, fingerprint: str) -> None:
+    spark = catalog.rows.sparkSession
+    if not locate(spark, folder).is_folder():
+        return
+    pieces = output_files(spark, folder).where("fingerprint IS NOT NULL")
+    current = catalog.files.selectExpr("stamp", f"'{fingerprint}' AS fingerprint")
+    if stale := pieces.join(current, ["stamp", "fingerprint"], "left_anti").selectExpr("min(rel_path)").first()[0]:
+        raise ValueError(f"{folder} holds {stale}, which comes from other options or inputs; choose another folder")
 
 
 def _have_shared_stem(files: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 A density takes twenty times the space of the photometry it came from, so none of these operators
 shuffles one; the grids come to the densities instead. Spark interprets array lambdas value by value,
-so the arithmetic is done on Arrow batches, as matrices of all rows that share a grid.
+so the arithmetic is done on Arrow batches, as matrices of all rows that share a grid. A row carries
+only the number of its grid there, and the task looks the grid up.
 """
 
 import json
@@ -32,6 +33,7 @@ FEW_GRIDS_BYTES = 32 * 2**20
 
 # Equal grids have equal texts, even where one of them has a negative zero.
 _GRID_TEXT = "replace(replace(to_json(xvals), '-0.0,', '0.0,'), '-0.0]', '0.0]')"
+_DEFAULT_ID = 0
 
 
 class Grids:
@@ -46,28 +48,42 @@ class Grids:
             f"{POINT_BYTES} * coalesce(max(size(xvals)), 0)",
             f"to_json({doubles(DEFAULT_GRID)}) AS default_text",
         ).first()
+        given = derive(given, grid_id="xxhash64(xvals)")
+        self._distinct, self._grid_bytes = given.select("grid_id", "xvals").distinct(), grid_bytes
         self.are_many = n_keys * (key_bytes + grid_bytes) > FEW_GRIDS_BYTES
         if self.are_many:
-            # Many runs share few grids, so a row first finds the hash of its grid and then the grid itself.
-            hashed = derive(given, _hash="xxhash64(xvals)")
-            grids = materialize(derive(hashed.select("_hash", "xvals").distinct(), grid_text=_GRID_TEXT))
-            hashes = materialize(hashed.drop("xvals"))
-            self._lookups = [(hashes, keys, n_keys, key_bytes), (grids, ["_hash"], grids.count(), grid_bytes)]
+            # Many runs share few grids, so a row first finds the id of its grid and then the grid itself.
+            grids = materialize(derive(self._distinct, grid_text=_GRID_TEXT))
+            ids = materialize(given.drop("xvals"))
+            self._lookups = [(ids, keys, n_keys, key_bytes), (grids, ["grid_id"], grids.count(), grid_bytes)]
         else:
             self._lookups = [(derive(given, grid_text=_GRID_TEXT), keys, n_keys, key_bytes + grid_bytes)]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``xvals``, ``grid_points``, ``default_grid`` and ``grid_text``. Those that go unused are never sent."""
+        """Add ``xvals``, ``grid_points``, ``default_grid``, ``grid_id`` and ``grid_text``; unused ones cost nothing."""
         for lookup, keys, entries, entry_bytes in self._lookups:
             rows = lookup_join(rows, lookup, keys, entries=entries, entry_bytes=entry_bytes)
         return derive(
-            rows.drop("_hash"),
+            rows,
+            grid_id=f"coalesce(grid_id, {_DEFAULT_ID})",
             default_grid="xvals IS NULL",
             grid_points=f"coalesce(array_size(xvals), {len(DEFAULT_GRID)})",
             grid_text=f"coalesce(grid_text, {text(self._default_text)})",
             xvals=f"coalesce(xvals, {doubles(DEFAULT_GRID)})",
         )
 
+    def for_tasks(self) -> tuple[str, Callable[[int | str], np.ndarray]]:
+        """The attached column that tells a Python task a row's grid, and the function from its value to the grid.
+
+        It is the id, unless the different grids are too many to send to every task.
+        """
+        limit = FEW_GRIDS_BYTES // max(self._grid_bytes, 1)
+        found = self._distinct.limit(limit + 1).toArrow()
+        if found.num_rows > limit:
+            return "grid_text", lambda grid: np.array(json.loads(grid))
+        known = {row["grid_id"]: np.array(row["xvals"]) for row in found.to_pylist()}
+        return "grid_id", (known | {_DEFAULT_ID: DEFAULT_GRID}).get
+
     def usable(self, densities: DataFrame) -> DataFrame:
         """The rows whose ``yvals`` has one finite value for each point of its grid, with that grid attached."""
         return self.attach(densities).where(USABLE)
@@ -80,7 +96,7 @@ def normalize(densities: DataFrame, grids: Grids) -> DataFrame:
         areas = values @ trapezoid_weights(grid)
         return {"area": areas, "yvals": (values[areas > 0] / areas[areas > 0, None], areas > 0)}
 
-    scaled = _per_grid(grids.usable(densities), scale, ["yvals"], "area double, yvals array<double>")
+    scaled = _per_grid(grids.usable(densities), grids, scale, ["yvals"], "area double, yvals array<double>")
     return scaled.select(*densities.columns, "area")
 
 
@@ -94,12 +110,13 @@ def point_estimates(densities: DataFrame, grids: Grids) -> DataFrame:
         weights = trapezoid_weights(grid)
         areas, moments = values @ weights, values @ (grid * weights)
         means = moments[areas > 0] / areas[areas > 0], areas > 0
-        return {"area": areas, "z_mean": means, "z_peak": grid[values.argmax(axis=1)], "peak": values.max(axis=1)}
+        return {"area": areas, "z_mean": means}
 
-    gridded = derive(grids.attach(densities), grid_text=f"if({USABLE}, grid_text, NULL)")
+    gridded = derive(grids.attach(densities), peak=f"if({USABLE}, array_max(yvals), NULL)")
+    gridded = derive(gridded, z_peak="get(xvals, int(array_position(yvals, peak)) - 1)")
     # Spark is very slow to put long runs of null arrays into Arrow batches, but not empty ones.
-    gridded = derive(gridded, _values="if(grid_text IS NULL, array(), yvals)")
-    described = _per_grid(gridded, describe, ["_values"], "area double, z_mean double, z_peak double, peak double")
+    gridded = derive(gridded, _values="if(peak IS NULL, array(), yvals)")
+    described = _per_grid(gridded, grids, describe, ["_values"], "area double, z_mean double", "peak IS NOT NULL")
     return described.select(*densities.columns, "area", "z_mean", "z_peak", "peak")
 
 
@@ -109,7 +126,8 @@ def regrid(densities: DataFrame, grids: Grids, target: np.ndarray) -> DataFrame:
     def evaluate(grid: np.ndarray, values: np.ndarray) -> dict:
         return {"yvals": interpolate(values, grid, target)}
 
-    return _per_grid(grids.usable(densities), evaluate, ["yvals"], "yvals array<double>").select(*densities.columns)
+    regridded = _per_grid(grids.usable(densities), grids, evaluate, ["yvals"], "yvals array<double>")
+    return regridded.select(*densities.columns)
 
 
 def gaussians_to_grid(estimates: DataFrame, grids: Grids) -> DataFrame:
@@ -120,7 +138,8 @@ def gaussians_to_grid(estimates: DataFrame, grids: Grids) -> DataFrame:
         return {"yvals": values, "area": values @ trapezoid_weights(grid)}
 
     proper = estimates.where(IS_GAUSSIAN).drop("yvals")
-    gridded = _per_grid(grids.attach(proper), evaluate, ["gauss_mean", "gauss_std"], "yvals array<double>, area double")
+    results = "yvals array<double>, area double"
+    gridded = _per_grid(grids.attach(proper), grids, evaluate, ["gauss_mean", "gauss_std"], results)
     return gridded.select(*proper.columns, "yvals", "area")
 
 
@@ -137,23 +156,26 @@ def inventory(densities: DataFrame, grids: Grids, by: Sequence[str]) -> DataFram
     return grids.attach(densities).groupBy(*by, "grid_points", "default_grid").agg(*counts)
 
 
-def _per_grid(gridded: DataFrame, compute: Callable[..., dict], inputs: Sequence[str], results: str) -> DataFrame:
-    """Add the columns that ``compute(grid, *inputs)`` gives for the rows of each grid; null without ``grid_text``."""
-    schema = StructType.fromDDL(results)
+def _per_grid(
+    gridded: DataFrame, grids: Grids, compute: Callable, inputs: Sequence[str], results: str, wanted: str = "true"
+) -> DataFrame:
+    """Add the columns that ``compute(grid, *inputs)`` gives for the rows of each grid; null where not ``wanted``."""
+    schema, (grid_key, grid_of) = StructType.fromDDL(results), grids.for_tasks()
     result_type = to_arrow_type(schema)
 
     def values(column: pa.Array) -> np.ndarray:
         is_list = pa.types.is_list(column.type)
         return column.flatten().to_numpy().reshape(len(column), -1) if is_list else column.to_numpy()
 
-    def evaluate(texts: pa.Array, *columns: pa.Array) -> pa.Array:
-        coded = texts.dictionary_encode()
+    def evaluate(keys: pa.Array, *columns: pa.Array) -> pa.Array:
+        coded = keys.dictionary_encode()
         codes = coded.indices.fill_null(-1).to_numpy()
-        parts = [pa.nulls(texts.null_count, result_type)]
-        for code, grid in enumerate(coded.dictionary.to_pylist()):
-            found = compute(np.array(json.loads(grid)), *(values(column.filter(codes == code)) for column in columns))
+        parts = [pa.nulls(keys.null_count, result_type)]
+        for code, key in enumerate(coded.dictionary.to_pylist()):
+            found = compute(grid_of(key), *(values(column.filter(codes == code)) for column in columns))
             parts.append(to_struct(found, result_type))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
 
-    evaluated = gridded.withColumn("_result", F.arrow_udf(evaluate, schema)("grid_text", *inputs))
+    key_if_wanted = F.expr(f"if({wanted}, {grid_key}, NULL)")
+    evaluated = gridded.withColumn("_result", F.arrow_udf(evaluate, schema)(key_if_wanted, *inputs))
     return derive(evaluated, **{name: f"_result.{name}" for name in schema.names})

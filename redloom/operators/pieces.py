@@ -31,13 +31,13 @@ def plan_pieces(rows: DataFrame, max_rows: int) -> DataFrame:
     return _ranked_pieces(rows, max_rows).groupBy("source_file", "piece").agg(*figures)
 
 
-def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
-    """The catalog's rows with the number of their ``piece``. The rows themselves are not shuffled."""
+def assign_pieces(rows: DataFrame, catalog: Catalog, max_rows: int, name: str = "piece") -> DataFrame:
+    """Add to some rows of a catalog the number of their piece. The rows themselves are not shuffled."""
     check_row_limit(max_rows)
     if catalog.extent.largest_file <= max_rows:
-        return derive(catalog.rows, piece="0L")
+        return derive(rows, **{name: "0L"})
     if catalog.is_scanned:
-        return derive(catalog.rows, piece=_piece(POSITION, FILE_ROWS, max_rows))
+        return derive(rows, **{name: _piece(POSITION, FILE_ROWS, max_rows)})
 
     # Row numbers have gaps. Rank those of the long files alone, and note per block where its pieces begin.
     keys, long_files = ["source_file", BLOCK], catalog.files.where(f"n_rows > {max_rows}")
@@ -46,10 +46,10 @@ def assign_pieces(catalog: Catalog, max_rows: int) -> DataFrame:
     cuts = materialize(begins.groupBy(*keys).agg(*named(_last_piece="max(piece)", _cuts="collect_list(first_row_no)")))
     entries, most_cuts = cuts.selectExpr("count(*)", "max(size(_cuts))").first()
     entry_bytes = 2 * catalog.extent.longest_name + 8 * most_cuts
-    rows = derive(catalog.rows, **{BLOCK: block_of("row_no")})
+    rows = derive(rows, **{BLOCK: block_of("row_no")})
     rows = lookup_join(rows, cuts, keys, entries=entries, entry_bytes=entry_bytes)
     later_cuts = "array_position(sort_array(array_append(_cuts, row_no), false), row_no) - 1"
-    return derive(rows, piece=f"coalesce(_last_piece - ({later_cuts}), 0)").drop(BLOCK, "_last_piece", "_cuts")
+    return derive(rows, **{name: f"coalesce(_last_piece - ({later_cuts}), 0)"}).drop(BLOCK, "_last_piece", "_cuts")
 
 
 def _ranked_pieces(rows: DataFrame, max_rows: int) -> DataFrame:

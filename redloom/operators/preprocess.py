@@ -11,7 +11,7 @@ from redloom.catalog import Layout, in_layouts, lacks_column
 from redloom.functions.expressions import derive, finite, named, quoted, round_half_even
 from redloom.functions.photometry import flux_error_to_mag_error, flux_to_mag
 from redloom.operators.dust import DustMap, deredden
-from redloom.schemas import find_field, has_columns
+from redloom.schemas import find_field, has_columns, spellings
 
 OBJECT_ID = "objectid"
 PRIMARY_FLAG = "detect_isprimary"
@@ -80,7 +80,9 @@ def preprocess(
     """Select or compute magnitudes and errors, then filter, deredden if there is a dust map, and round.
 
     Values that are not finite become null. The result has those of ``keep`` and of the optional
-    columns that exist, and the twelve magnitude columns. No row is shuffled, and it works on streams.
+    columns that exist, spelled as in the input, and the twelve magnitude columns. No row is shuffled,
+    and it works on streams.
+
     For the rows of a catalog, its ``layouts`` let each file's own columns decide how that file is treated.
     """
     layouts = [Layout(0, raw.schema, 1, "the input")] if layouts is None else layouts
@@ -96,8 +98,8 @@ def preprocess(
         for template in (options.flux_template, options.flux_error_template)
     )
     converted = [*map(flux_to_mag, fluxes), *map(flux_error_to_mag_error, fluxes, flux_errors)]
-    values = {name: column(name) for name in [*keep, *options.optional_columns] if find_field(raw.schema, name)}
-    values |= {name: finite(values[name]) for name in (options.ra, options.dec) if name in values}
+    values = {name: quoted(name) for name in spellings(raw.schema, [*keep, *options.optional_columns])}
+    values |= {name: finite(quoted(name)) for name in spellings(raw.schema, [options.ra, options.dec])}
     for name, conversion in zip(options.mag_columns, converted):
         values[name] = f"if({from_flux}, {conversion}, {finite(column(name))})"
     narrow = raw.select(*named(**values, _from_flux=from_flux))

@@ -4,26 +4,41 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from redloom.batches import equal_runs
+from redloom.batches import equal_runs, to_matrix
 from redloom.functions.densities import interval
 from redloom.functions.expressions import derive, doubles, named, round_half_even, total
+from redloom.grid import gaussian_densities
 from redloom.operators.densities import USABLE, Grids, point_estimates
 from redloom.operators.ordering import Ordered
 
 # A task hands on its sums when it holds this many, which bounds its memory for any number of groups.
 MAX_OPEN_SUMS = 10_000
 
+# The sums that a million tasks give for one group are first added in this many lanes.
+LANES = 1024
 
-def sum_arrays(rows: DataFrame, by: Sequence[str], values: str, counts: Sequence[str]) -> DataFrame:
+
+def sum_arrays(
+    rows: DataFrame, by: Sequence[str], values: str, counts: Sequence[str], in_lanes: bool = False
+) -> DataFrame:
     """Per group, the point-by-point sum of an array column and the sums of some counters.
 
     Null and empty arrays add nothing, and a group without others has a null sum. Every task sums its
     own rows first, so the shuffle carries one array per task and group, however large the group is.
     Arrays are added as wholes: points that tie in every array still tie in the sum.
+    ``in_lanes`` adds a middle step, for groups that have rows in most tasks.
     """
-    partials = partial_sums(rows, by, values, counts)
+    return _merged(partial_sums(rows, by, values, counts), by, values, counts, in_lanes)
+
+
+def _merged(partials: DataFrame, by: Sequence[str], values: str, counts: Sequence[str], in_lanes: bool) -> DataFrame:
+    if in_lanes or not by:
+        partials = partial_sums(partials.repartition(*by, F.spark_partition_id() % LANES), by, values, counts)
     together = partials.repartition(*by).sortWithinPartitions(*by) if by else partials.repartition(1)
     return partial_sums(together, by, values, counts)
 
@@ -66,14 +81,45 @@ def _add_rows(subtotal: np.ndarray | None, entries: np.ndarray, lengths: np.ndar
     return added if subtotal is None else subtotal + added
 
 
-def stack(densities: DataFrame, grids: Grids, by: Sequence[str]) -> DataFrame:
+def stack(densities: DataFrame, grids: Grids, by: Sequence[str], in_lanes: bool = False) -> DataFrame:
     """Per group, the plain sum ``density`` of its usable rows, their number ``objects``, and the others, ``skipped``.
 
     The density of a group without usable rows is null.
     """
     flagged = derive(grids.attach(densities), _usable=USABLE)
     terms = named(density="if(_usable, yvals, array())", objects="bigint(_usable)", skipped="bigint(NOT _usable)")
-    return sum_arrays(flagged.select(*by, *terms), by, "density", ["objects", "skipped"])
+    return sum_arrays(flagged.select(*by, *terms), by, "density", ["objects", "skipped"], in_lanes)
+
+
+def partial_summaries(results: DataFrame, grid: np.ndarray, by: Sequence[str]) -> DataFrame:
+    """What ``stack`` and ``mode_histograms`` give for results on one grid, in one pass and not yet added across tasks.
+
+    The first three columns after ``by`` are the stack's, in which Gaussians take part on the grid.
+    ``modes``, ``with_mode`` and ``outside`` are the histogram's.
+    """
+    points = len(grid)
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, start, end in equal_runs(batch, by):
+                rows = batch[start:end]
+                fitting = rows["yvals"].filter(pc.equal(rows["yvals"].value_lengths(), points))
+                values = fitting.flatten().to_numpy(zero_copy_only=False).reshape(-1, points)
+                mean, width = to_matrix([rows["gauss_mean"], rows["gauss_std"]]).T
+                proper = np.asarray(rows["lacks_yvals"]) & np.isfinite(mean) & np.isfinite(width) & (width > 0)
+                parts = [values, gaussian_densities(mean[proper], width[proper], grid)]
+                usable = [np.isfinite(part).all(axis=1, keepdims=True) for part in parts]
+                density = sum(part.sum(axis=0, where=wanted) for part, wanted in zip(parts, usable))
+                objects, zmodes = sum(wanted.sum() for wanted in usable), rows["zmode"].drop_null().to_numpy()
+                modes = np.histogram(zmodes, grid)[0]
+                figures = [density, objects, len(rows) - objects, modes, len(zmodes), len(zmodes) - modes.sum()]
+                yield pa.record_batch([*rows[:1].select(by).columns, *([value] for value in figures)], schema.names)
+
+    sums = "density array<double>, objects long, skipped long, modes array<long>, with_mode long, outside long"
+    schema = StructType([*results.select(*by).schema, *StructType.fromDDL(sums)])
+    # Spark is very slow to put long runs of null arrays into Arrow batches, but not empty ones.
+    given = named(yvals="coalesce(yvals, array())", lacks_yvals="yvals IS NULL")
+    return results.select(*by, *given, "gauss_mean", "gauss_std", "zmode").mapInArrow(summarize, schema)
 
 
 def merge_by_algorithm(file_stacks: DataFrame, runs: DataFrame, grids: Grids) -> DataFrame:
@@ -101,8 +147,8 @@ def summarize_stacks(stacks: DataFrame, grids: Grids, decimals: int = 2) -> Data
 def total_on_grid(partials: DataFrame, grid: np.ndarray) -> DataFrame:
     """Exactly one stack, with its ``xvals``, from any number of rows of ``density`` and ``objects`` on one grid."""
     nothing = partials.sparkSession.sql(f"SELECT array_repeat(0D, {len(grid)}) AS density, 0L AS objects")
-    together = partials.unionByName(nothing).repartition(1)
-    return derive(partial_sums(together, [], "density", ["objects"]), xvals=doubles(grid))
+    whole = _merged(partials.unionByName(nothing), [], "density", ["objects"], in_lanes=True)
+    return derive(whole, xvals=doubles(grid))
 
 
 def by_grid_point(stacks: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def stack_run_pdfs(spark: SparkSession, folder: str) -> DataFrame:
 def stack_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The mean redshift and the peak of each run's distribution, to two decimals."""
     stored, grids = _stored(spark, folder)
-    totals = stacking.stack(stored, grids, ["run_id"]).where("objects > 0")
+    totals = stacking.stack(stored, grids, ["run_id"], in_lanes=True).where("objects > 0")
     return stacking.summarize_stacks(totals, grids).select("run_id", "objects", "z_mean", "peak", "z_peak")
 
 

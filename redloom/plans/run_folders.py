@@ -25,7 +25,7 @@ def _hdf5_run(spark: SparkSession, folder: str) -> str:
 
 def estimate_hdf5_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw object's point estimates, as read from the HDF5 ensembles of its preprocessed HDF5 piece."""
-    ensembles = read_ensembles(spark, f"{_hdf5_run(spark, folder)}/output")
+    ensembles = read_ensembles(spark, f"{_hdf5_run(spark, folder)}/output", columns=["objectid", "zmode", "z_mean"])
     return ensembles.selectExpr("source_file AS rel_path", "row_no AS row_index", "objectid", "zmode", "z_mean")
 
 

@@ -23,8 +23,13 @@ def has_columns(schema: T.StructType, names: Iterable[str]) -> bool:
     return all(find_field(schema, name) for name in names)
 
 
-def find_column(schema: T.StructType, name: str, group: str = "") -> str | None:
-    """A reference to a column within a group of nested structs such as ``photometry``, if it exists."""
+def spellings(schema: T.StructType, names: Iterable[str]) -> list[str]:
+    """Those of the named columns that exist, as the schema spells them."""
+    return [field.name for name in names if (field := find_field(schema, name))]
+
+
+def find_path(schema: T.StructType, name: str, group: str = "") -> list[str] | None:
+    """The steps to a column within a group of nested structs such as ``photometry``, as the schema spells them."""
     path, inner = [], schema
     for step in [*filter(None, group.split("/")), name]:
         field = find_field(inner, step) if isinstance(inner, T.StructType) else None
@@ -32,7 +37,12 @@ def find_column(schema: T.StructType, name: str, group: str = "") -> str | None:
             return None
         path.append(field.name)
         inner = field.dataType
-    return quoted(*path)
+    return path
+
+
+def find_column(schema: T.StructType, name: str, group: str = "") -> str | None:
+    """A reference to the column that ``find_path`` finds, if it exists."""
+    return quoted(*path) if (path := find_path(schema, name, group)) else None
 
 
 def require_columns(

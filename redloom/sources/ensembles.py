@@ -1,10 +1,11 @@
 """Ensembles: files that hold one redshift density per object, together with their grid."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redloom.catalog import BOOKKEEPING, Catalog
+from redloom.catalog import BOOKKEEPING, POSITION, Catalog
 from redloom.functions.expressions import derive, named
 from redloom.operators.densities import Grids
 from redloom.schemas import find_column, find_field
@@ -12,9 +13,8 @@ from redloom.sources import sink
 from redloom.sources.hdf5 import DENSITY_DATASETS
 from redloom.sources.tree import read_tree
 
-# An ensemble with more rows than this is written in slices. A Parquet slice then holds 120 MB of densities.
-# Other tools do not read a folder as one HDF5 file, so these may be as long as a default piece.
-ROWS_PER_ENSEMBLE = {"parquet": 50_000, "hdf5": 150_000}
+# A default piece is the work of one task. A longer ensemble is computed in ranges by several.
+DENSITIES_PER_TASK = 150_000
 
 RESULT_TYPES = {"yvals": "array<double>", "gauss_mean": "double", "gauss_std": "double", "zmode": "double"}
 
@@ -22,9 +22,11 @@ RESULT_TYPES = {"yvals": "array<double>", "gauss_mean": "double", "gauss_std": "
 def write_ensembles(densities: DataFrame, grids: Grids, folder: str, file_format: str = "parquet") -> sink.Written:
     """Write the usable ``yvals`` of each ``source_file``, by ``row_no`` and with ``zmode`` and grid, as an ensemble."""
     catalog = Catalog.from_table(densities)
-    arranged = sink.mirrored(grids.usable(catalog.rows), catalog, ROWS_PER_ENSEMBLE[file_format])
-    rows = sink.with_content(arranged.withColumnRenamed("grid_text", sink.GRID), "yvals", "zmode")
-    return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format], sink.slice_names(file_format))
+    grid_key, grid_of = grids.for_tasks()
+    usable = grids.usable(catalog.rows).withColumnRenamed(grid_key, sink.GRID)
+    rows = sink.with_content(sink.mirrored(usable, catalog, DENSITIES_PER_TASK), "yvals", "zmode")
+    encode = sink.ENSEMBLE_ENCODERS[file_format]
+    return sink.write_files(rows, folder, encode, grid_text=lambda key: json.dumps(grid_of(key).tolist()))
 
 
 def write_totals(stacks: DataFrame, folder: str, path: str, file_format: str = "parquet") -> sink.Written:
@@ -37,20 +39,31 @@ def write_totals(stacks: DataFrame, folder: str, path: str, file_format: str = "
     return sink.write_files(rows, folder, sink.ENSEMBLE_ENCODERS[file_format])
 
 
-def read_ensembles(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> DataFrame:
+def read_ensembles(
+    spark: SparkSession, path: str, patterns: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Read Parquet or HDF5 ensembles as one table, each row with its file's grid in ``xvals``.
 
     ``yvals``, ``gauss_mean``, ``gauss_std`` and ``zmode`` are null where a file does not hold them,
-    and a file without a grid is taken to be on the default grid.
+    and a file without a grid is taken to be on the default grid. Spark cannot prune a scan of HDF5
+    by itself, so name the ``columns`` that are needed, and no other dataset is read.
     """
-    catalog = read_tree(spark, path, patterns)
-    rows = ensemble_rows(catalog)
+    catalog = open_ensembles(spark, path, patterns, columns)
+    rows = ensemble_rows(catalog).drop(*(name for name in RESULT_TYPES if columns and name not in columns))
     return Grids(file_grids(catalog), ["source_file"]).attach(rows).select(*rows.columns, "xvals")
 
 
-def ensemble_rows(catalog: Catalog) -> DataFrame:
+def open_ensembles(
+    spark: SparkSession, path: str, patterns: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> Catalog:
+    """The catalog of a folder of ensembles, limited to some of the flat columns of ``ensemble_rows``."""
+    datasets = [DENSITY_DATASETS.get(name, f"ancil/{name}") for name in columns or ()]
+    return read_tree(spark, path, patterns, columns=[*columns, *datasets] if columns else None)
+
+
+def ensemble_rows(catalog: Catalog, keep_position: bool = False) -> DataFrame:
     """The rows of a catalog of ensembles, with the same flat columns for either file format."""
-    rows = catalog.rows.drop(*BOOKKEEPING)
+    rows = catalog.rows.drop(*(name for name in BOOKKEEPING if not (keep_position and name == POSITION)))
     if catalog.file_format == "hdf5":
         stored = {name: find_column(rows.schema, *reversed(path.split("/"))) for name, path in DENSITY_DATASETS.items()}
         if ancillary := find_field(rows.schema, "ancil"):

@@ -6,17 +6,21 @@ integer in ids, and both are read back as null. A null flag is stored as false,
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import replace
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from redloom.batches import to_column
 from redloom.functions.expressions import named
-from redloom.sources.hdf5_format import Dataset, open_datasets, write_datasets
+from redloom.sources.hdf5_format import Dataset, Streamed, open_datasets, write_datasets
+from redloom.sources.spool import Spool
 from redloom.sources.storage import Location
 
 # These groups describe a file as a whole and hold no columns.
@@ -90,28 +94,30 @@ def scan(files: DataFrame, schema: T.StructType, total_rows: int) -> DataFrame:
 def write_table(
     stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: Mapping[str, str], group: str = ""
 ) -> None:
-    """Write one dataset per column into a group, by default the root."""
-    table = pa.Table.from_batches(batches)
-    datasets = {f"{group}/{name}".lstrip("/"): _values(table[name]) for name in table.column_names}
+    """Write one dataset per column into a group, by default the root. Of a ``Spool``, one batch is held at a time."""
+    rows = Spool.of(batches)
+    prefix = f"{group}/".lstrip("/")
+    datasets = {prefix + field.name: _values(rows, number, field.type) for number, field in enumerate(rows.schema)}
     write_datasets(stream, datasets | _property_datasets(properties))
 
 
 def write_ensemble(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: Mapping[str, str]) -> None:
     """Write densities in the standard ensemble layout, with the groups ``data``, ``meta`` and ``ancil``."""
-    table, properties = pa.Table.from_batches(batches), dict(properties)
-    grid = np.array([json.loads(properties.pop("grid"))], dtype=float)
+    rows, properties = Spool.of(batches), dict(properties)
+    schema, grid = rows.schema, np.array([json.loads(properties.pop("grid"))], dtype=float)
     datasets = {
         GRID_DATASET: grid,
-        "meta/pdf_name": np.array([b"interp" if "yvals" in table.column_names else b"norm"]),
+        "meta/pdf_name": np.array([b"interp" if "yvals" in schema.names else b"norm"]),
         "meta/pdf_version": np.array([0], dtype=np.int64),
     }
-    for name in table.column_names:
-        if name == "yvals":
-            datasets[DENSITY_DATASETS[name]] = _rows_of_values(table[name], grid.size)
-        elif name in DENSITY_DATASETS:
-            datasets[DENSITY_DATASETS[name]] = _values(table[name])[:, None]
-        elif table[name].null_count < table.num_rows:
-            datasets[f"ancil/{name}"] = _values(table[name])
+    for number, field in enumerate(schema):
+        if field.name == "yvals":
+            chunks = map(partial(_rows_of_values, grid.size), rows.column(number))
+            datasets[DENSITY_DATASETS[field.name]] = Streamed((rows.n_rows, grid.size), grid.dtype, chunks)
+        elif field.name in DENSITY_DATASETS:
+            datasets[DENSITY_DATASETS[field.name]] = replace(_values(rows, number, field.type), shape=(rows.n_rows, 1))
+        elif any(chunk.null_count < len(chunk) for chunk in rows.column(number)):
+            datasets[f"ancil/{field.name}"] = _values(rows, number, field.type)
     write_datasets(stream, datasets | _property_datasets(properties))
 
 
@@ -119,22 +125,28 @@ def _property_datasets(properties: Mapping[str, str]) -> dict[str, np.ndarray]:
     return {PROPERTY_GROUP + name: np.array([value.encode()]) for name, value in properties.items()}
 
 
-def _values(column: pa.ChunkedArray) -> np.ndarray:
-    if pa.types.is_integer(column.type) and column.null_count:
-        return column.cast(pa.int64()).fill_null(MISSING_ID).to_numpy()
-    if pa.types.is_boolean(column.type):
-        return column.fill_null(False).to_numpy()
-    if pa.types.is_string(column.type):
-        return np.array(column.fill_null("").cast(pa.binary()).to_pylist(), dtype=bytes)
-    return column.to_numpy()
-
-
-def _rows_of_values(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    values, start = np.full((len(column), width), np.nan), 0
-    for chunk in column.chunks:
-        filled = start + np.flatnonzero(chunk.is_valid())
-        values[filled] = chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        start += len(chunk)
+def _values(rows: Spool, number: int, kind: pa.DataType) -> Streamed:
+    """A column as a dataset. Where the values decide its type, they are read once beforehand."""
+    filling = None
+    if pa.types.is_string(kind):
+        longest = max(pc.max(pc.binary_length(chunk)).as_py() or 1 for chunk in rows.column(number))
+        kind, filling, dtype = pa.binary(), b"", np.dtype(f"S{longest}")
+    elif pa.types.is_integer(kind) and any(chunk.null_count for chunk in rows.column(number)):
+        kind, filling, dtype = pa.int64(), MISSING_ID, np.dtype(np.int64)
+    elif pa.types.is_boolean(kind):
+        filling, dtype = False, np.dtype(bool)
+    else:
+        dtype = np.dtype(kind.to_pandas_dtype() if pa.types.is_integer(kind) or pa.types.is_floating(kind) else object)
+    chunks = (chunk.cast(kind).fill_null(filling).to_numpy(zero_copy_only=False) for chunk in rows.column(number))
+    return Streamed((rows.n_rows,), dtype, chunks)
+
+
+def _rows_of_values(width: int, chunk: pa.Array) -> np.ndarray:
+    present = chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    if not chunk.null_count:
+        return present
+    values = np.full((len(chunk), width), np.nan)
+    values[np.flatnonzero(chunk.is_valid())] = present
     return values
 
 

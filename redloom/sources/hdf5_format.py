@@ -8,8 +8,9 @@ the format, such as compression, are read through ``h5py`` if the executors have
 
 import math
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -51,6 +52,15 @@ class Dataset:
         return np.frombuffer(content, self.dtype).reshape(shape)
 
 
+@dataclass(frozen=True)
+class Streamed:
+    """An array to be written, whose rows come a chunk at a time."""
+
+    shape: tuple[int, ...]
+    dtype: np.dtype
+    chunks: Iterable[np.ndarray]
+
+
 def open_datasets(stream: BinaryIO) -> dict[str, Dataset]:
     """All arrays of a file by their paths, such as ``data/yvals``. Only headers are read."""
     try:
@@ -66,7 +76,7 @@ def open_datasets(stream: BinaryIO) -> dict[str, Dataset]:
         return _open_with_h5py(stream, feature)
 
 
-def write_datasets(stream: BinaryIO, datasets: Mapping[str, np.ndarray]) -> None:
+def write_datasets(stream: BinaryIO, datasets: Mapping[str, np.ndarray | Streamed]) -> None:
     """Write a file with the given arrays, creating the groups that their paths name."""
     root: dict = {}
     for path, values in datasets.items():
@@ -85,22 +95,26 @@ def write_datasets(stream: BinaryIO, datasets: Mapping[str, np.ndarray]) -> None
         struct.pack("<4Q", 0, UNDEFINED_ADDRESS, image.end, UNDEFINED_ADDRESS),
         struct.pack("<2Q24x", 0, root_header),
     ]
-    for part in superblock + image.parts:
-        stream.write(part)
+    for piece in chain(superblock, *image.parts):
+        stream.write(piece)
 
 
 class _Image:
     """The parts of a file in their order. Arrays are only referred to, not copied."""
 
     def __init__(self, start: int):
-        self.parts: list[bytes | np.ndarray] = []
+        self.parts: list[Iterable[bytes | np.ndarray]] = []
         self.end = start
 
-    def put(self, content: bytes | np.ndarray) -> int:
+    def put(self, content: bytes) -> int:
         """Add bytes, padded to a multiple of eight, and give their address."""
-        address, padding = self.end, bytes(-len(content) % 8)
-        self.parts += [content, padding] if padding else [content]
-        self.end += len(content) + len(padding)
+        return self.put_pieces([content], len(content))
+
+    def put_pieces(self, pieces: Iterable[bytes | np.ndarray], size: int) -> int:
+        """The same for bytes of a known size that are produced only when the file is written."""
+        address, padding = self.end, bytes(-size % 8)
+        self.parts += [pieces, [padding]] if padding else [pieces]
+        self.end += size + len(padding)
         return address
 
 
@@ -205,14 +219,16 @@ def _put_header(image: _Image, messages: Mapping[int, bytes]) -> int:
     return image.put(struct.pack("<BxH2I4x", 1, len(messages), 1, len(body)) + body)
 
 
-def _put_array(image: _Image, values: np.ndarray) -> int:
-    values = values.astype(values.dtype.newbyteorder("<"), copy=False)
-    address = image.put(values.ravel().view(np.uint8)) if values.size else UNDEFINED_ADDRESS
+def _put_array(image: _Image, values: np.ndarray | Streamed) -> int:
+    shape, dtype = values.shape, values.dtype.newbyteorder("<")
+    chunks, size = values.chunks if isinstance(values, Streamed) else [values], math.prod(shape) * dtype.itemsize
+    pieces = (chunk.astype(dtype, copy=False).ravel().view(np.uint8) for chunk in chunks)
+    address = image.put_pieces(pieces, size) if size else UNDEFINED_ADDRESS
     messages = {
-        DATASPACE: struct.pack(f"<2B6x{values.ndim}Q", 1, values.ndim, *values.shape),
-        DATATYPE: _encode_type(values.dtype),
+        DATASPACE: struct.pack(f"<2B6x{len(shape)}Q", 1, len(shape), *shape),
+        DATATYPE: _encode_type(dtype),
         FILL_VALUE: struct.pack("<4BI", 2, 2, 2, 1, 0),
-        LAYOUT: struct.pack("<2B2Q", 3, CONTIGUOUS, address, values.nbytes),
+        LAYOUT: struct.pack("<2B2Q", 3, CONTIGUOUS, address, size),
     }
     return _put_header(image, messages)
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,16 +11,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from redloom.functions.expressions import derive, named
-from redloom.functions.paths import below_top, top_folder
+from redloom.functions.paths import below_top, parent_prefix, top_folder
 from redloom.operators.profiles import with_grand_total
+from redloom.operators.runs import LEFTOVER_PREFIX
 from redloom.session import materialize
 from redloom.sources import hdf5
 from redloom.sources.hdf5_format import SIGNATURE
 from redloom.sources.storage import Location, locate, scan_tree, tree_root
 
-# A file that is too long for one task is a folder of numbered slices under the file's own name.
-SLICE = r"/slice-(-?\d+)\.(?:parquet|hdf5)\z"
-
 _HEADER = pa.schema(
     {
         "n_rows": pa.int64(),
@@ -38,13 +36,17 @@ _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.Deci
 
 
 def list_files(spark: SparkSession, root: Location, patterns: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its ``rel_path``, ``size_bytes``, ``modified_at`` and ``uri``."""
+    """One row per file: its ``rel_path``, ``size_bytes``, ``modified_at`` and ``uri``.
+
+    Its ``stamp`` is a number that changes whenever the file is written again.
+    """
     return scan_tree(spark, root, patterns, format="binaryFile").select(
         *named(
             rel_path=root.relative_path(),
             size_bytes="length",
             modified_at="CAST(modificationTime AS timestamp_ntz)",
             uri="path",
+            stamp="xxhash64(path, length, unix_micros(modificationTime))",
             _file="_metadata.file_path",
         )
     )
@@ -53,7 +55,7 @@ def list_files(spark: SparkSession, root: Location, patterns: Sequence[str] = ()
 def read_headers(files: DataFrame, group: str = "", columns: Collection[str] | None = None) -> DataFrame:
     """Add what each listed file says about itself, or the ``problem`` that makes it unreadable.
 
-    ``source_file`` is the name under which a file's rows appear, which the slices of a long file share.
+    ``columns`` limits the schema to these names, or paths such as ``ancil/zmode``.
     ``layout`` is a key for the schema; the ``schema`` itself is given only once per task.
     """
     wanted = None if columns is None else {name.lower() for name in columns}
@@ -67,32 +69,69 @@ def read_headers(files: DataFrame, group: str = "", columns: Collection[str] | N
 
     spark = files.sparkSession
     schema = T.StructType([*files.schema, *from_arrow_schema(_HEADER)])
-    headers = files.coalesce(4 * spark.sparkContext.defaultParallelism).mapInArrow(describe, schema)
-    return derive(
-        headers,
-        source_file=f"regexp_replace(rel_path, r'{SLICE}', '')",
-        slice=f"try_cast(regexp_extract(rel_path, r'{SLICE}', 1) AS bigint)",
+    return files.coalesce(4 * spark.sparkContext.defaultParallelism).mapInArrow(describe, schema)
+
+
+def fingerprint_of(arguments: Mapping[str, object]) -> str:
+    """The digest of a job's arguments, which its outputs record."""
+    return hashlib.sha256(json.dumps(arguments, sort_keys=True).encode()).hexdigest()
+
+
+def output_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What the outputs of a job say about their making, from their headers alone.
+
+    Each ``rel_path`` has ``n_rows``, the ``source_file`` whose name it mirrors, the ``stamp`` of its input,
+    the ``fingerprint`` of the job's arguments and the ``attempt``. A file that cannot be read counts for nothing.
+    """
+    headers = read_headers(list_files(spark, locate(spark, folder)), columns=()).where("problem IS NULL")
+    making = named(
+        source_file=without_suffix("rel_path"),
+        stamp="try_cast(properties['stamp'] AS bigint)",
+        fingerprint="properties['fingerprint']",
+        attempt="try_cast(properties['attempt'] AS int)",
     )
+    return headers.select("rel_path", "n_rows", *making)
 
 
 def count_file_rows(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> DataFrame:
     """The ``n_rows`` of every ``source_file`` of a tree and their ``total_rows``, from the headers alone."""
     headers = read_headers(list_files(spark, *tree_root(spark, path, patterns)), columns=())
     n_rows = "if(problem IS NULL, n_rows, raise_error(concat('Cannot read ', rel_path, ': ', problem)))"
-    files = materialize(headers.groupBy("source_file").agg(*named(n_rows=f"sum({n_rows})")))
+    files = materialize(headers.select(*named(source_file="rel_path", n_rows=n_rows)))
     return with_grand_total(files, "n_rows", "total_rows")
 
 
 def list_run(spark: SparkSession, run_folder: str, run_id: int = 0) -> DataFrame:
-    """The files in the subfolders ``input`` and ``output`` of a run, as the listing that the run operators take."""
-    headers = read_headers(list_files(spark, locate(spark, run_folder), ["{input,output}"]), columns=())
-    stored = materialize(headers.select("source_file", "size_bytes", "modified_at", "datasets"))
-    lengths = stored.selectExpr("source_file", "inline(datasets)").groupBy("source_file", "dataset_name")
-    datasets = lengths.agg(*named(n_rows="sum(n_rows)")).groupBy("source_file")
-    datasets = datasets.agg(*named(datasets="collect_list(struct(dataset_name, n_rows))"))
-    files = stored.groupBy("source_file").agg(*named(size_bytes="sum(size_bytes)", modified_at="max(modified_at)"))
-    place = named(run_id=f"bigint({int(run_id)})", folder=top_folder("source_file"), rel_path=below_top("source_file"))
-    return files.join(datasets, "source_file", "left").select(*place, "size_bytes", "modified_at", "datasets")
+    """The files in the subfolders ``input`` and ``output`` of a run, as the listing that the run operators take.
+
+    An output is listed under the path of its input, and the drafts that killed tasks have left as its leftover.
+    """
+    run = locate(spark, run_folder)
+    headers = read_headers(list_files(spark, run, ["{input,output}"]), columns=())
+    place = named(folder=top_folder("rel_path"), rel_path=without_suffix(below_top("rel_path")))
+    files = materialize(headers.select(*place, "size_bytes", "modified_at", "datasets"))
+    listing = files.unionByName(materialize(_leftovers(run / "output", files)), allowMissingColumns=True)
+    return listing.selectExpr(f"bigint({int(run_id)}) AS run_id", "*")
+
+
+def _leftovers(output: Location, files: DataFrame) -> DataFrame:
+    """Tasks look for drafts in every folder in which one of the files has or would have its output."""
+    schema = pa.schema({"rel_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            for name, draft in (output.data_file(prefix.rstrip("/")) if prefix else output).drafts():
+                yield pa.record_batch([[prefix + LEFTOVER_PREFIX + name], [draft.size], [draft.mtime]], schema=schema)
+
+    folders = files.select(*named(prefix=parent_prefix("rel_path"))).distinct()
+    drafts = derive(folders.mapInArrow(look, from_arrow_schema(schema)), folder="'output'")
+    figures = named(size_bytes="sum(size_bytes)", modified_at="CAST(max(modified_at) AS timestamp_ntz)")
+    return drafts.groupBy("folder", "rel_path").agg(*figures)
+
+
+def without_suffix(path: str) -> str:
+    """The path of an output's input. An output in another format has a suffix, which its ``properties`` record."""
+    return f"left({path}, length({path}) - length(coalesce(properties['suffix'], '')))"
 
 
 def _header(file: Location, group: str, wanted: set[str] | None, seen: set[int]) -> dict:
@@ -100,7 +139,7 @@ def _header(file: Location, group: str, wanted: set[str] | None, seen: set[int])
         with file.reader() as stream:
             is_hdf5 = stream.read(len(SIGNATURE)) == SIGNATURE
             header = hdf5.read_header(stream, group) if is_hdf5 else _read_footer(stream)
-        fields = [field for field in header["schema"] if wanted is None or field.name.lower() in wanted]
+        fields = list(header["schema"]) if wanted is None else _chosen(header["schema"], wanted)
         schema = _spark_type(pa.struct(fields)).json()
     except (OSError, TypeError, ValueError) as error:
         return {"problem": str(error)}
@@ -110,6 +149,18 @@ def _header(file: Location, group: str, wanted: set[str] | None, seen: set[int])
     return header
 
 
+def _chosen(fields: Iterable[pa.Field], wanted: set[str]) -> list[pa.Field]:
+    chosen = []
+    for field in fields:
+        prefix = f"{field.name.lower()}/"
+        within = {path.removeprefix(prefix) for path in wanted if path.startswith(prefix)}
+        if field.name.lower() in wanted:
+            chosen.append(field)
+        elif pa.types.is_struct(field.type) and (members := _chosen(field.type, within)):
+            chosen.append(pa.field(field.name, pa.struct(members)))
+    return chosen
+
+
 def _read_footer(stream: pa.NativeFile) -> dict:
     footer = pq.read_metadata(stream)
     schema = footer.schema.to_arrow_schema()

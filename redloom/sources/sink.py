@@ -5,46 +5,68 @@ the file names. Here Spark brings the rows of each file together, and each task
 A file gets its name only once it is complete, and the name is the same in every attempt, so a
 lost executor or a restarted job leaves neither half-written nor duplicate rows.
 
+A file that is too much work for one task is computed in ranges of rows, which wait in the shared
+folder. A last step streams them into the one file, so an output has the same form at every size.
+
 Besides the data, rows carry these columns, of which only the first is required:
 
 * ``_path``: the file's path within the output folder.
 * ``_part``: a number that splits the rows of one path into several files.
+* ``_range``: a number that splits the rows of one file among several tasks, or ``WHOLE``.
 * ``_keep``: false for a row that only makes sure its file exists.
 * ``_omit``: the names of the columns that this file goes without, as a JSON array.
-* ``_grid``: the redshift grid to store with the file, as a JSON array.
+* ``_grid``: what tells the redshift grid to store with the file.
+* ``_stamp``: the stamp of the input that the file is made from.
 """
 
 import csv
 import io
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import BinaryIO
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from redloom.batches import equal_runs
 from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, LAYOUT, POSITION, Catalog
 from redloom.functions.expressions import derive, named, text, total
+from redloom.operators.pieces import assign_pieces
 from redloom.schemas import find_field
+from redloom.session import shared_folder
 from redloom.sources import hdf5
-from redloom.sources.storage import locate
+from redloom.sources.spool import Spool, spooled, write_spool_file
+from redloom.sources.storage import Location, locate
 
-PATH, PART, KEEP, OMIT, GRID = CONTROL = "_path", "_part", "_keep", "_omit", "_grid"
+PATH, PART, RANGE, KEEP, OMIT, GRID, STAMP = CONTROL = "_path", "_part", "_range", "_keep", "_omit", "_grid", "_stamp"
+WHOLE = -1
 ROW_GROUP_BYTES = 64 * 2**20
 
 Encoder = Callable[[BinaryIO, Iterable[pa.RecordBatch], Mapping[str, str]], None]
-# Gives a file's relative path from its rows' ``_path`` and ``_part``.
-Namer = Callable[[str, int], str]
+# Gives a file's relative path from its rows' ``_path`` and, if they have one, their ``_part``.
+Namer = Callable[..., str]
+
+# What a task reports of a whole file, or of a range and the spool file in which that waits.
+_RECEIPT = pa.schema({"path": "string", "n_rows": "int64", "range": "int64", "spool": "string", "properties": "string"})
+
+
+@dataclass(frozen=True)
+class ByColumn:
+    """An encoder that writes one column after another, and is therefore given its rows as a ``Spool``."""
+
+    encode: Encoder
 
-# The part of a file that is not split into slices.
-WHOLE = -(2**62)
+    def __call__(self, stream: BinaryIO, rows: Spool, properties: Mapping[str, str]) -> None:
+        self.encode(stream, rows, properties)
 
 
 @dataclass(frozen=True)
@@ -84,8 +106,8 @@ def write_csv(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properties: M
         stream.write(lines.getvalue().encode())
 
 
-TABLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.write_table}
-ENSEMBLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": hdf5.write_ensemble}
+TABLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": ByColumn(hdf5.write_table)}
+ENSEMBLE_ENCODERS: dict[str, Encoder] = {"parquet": write_parquet, "hdf5": ByColumn(hdf5.write_ensemble)}
 
 
 def refuse_own_folder(catalog: Catalog, folder: str) -> None:
@@ -94,34 +116,36 @@ def refuse_own_folder(catalog: Catalog, folder: str) -> None:
         raise ValueError(f"The output folder {folder} is the folder of the input")
 
 
-def mirrored(rows: DataFrame, catalog: Catalog, max_rows: int) -> DataFrame:
-    """Arrange a catalog's rows for one output per input file, even an empty one, to be named by ``slice_names``.
+def mirrored(rows: DataFrame, catalog: Catalog, rows_per_task: int) -> DataFrame:
+    """Arrange a catalog's rows for one output per input file, even an empty one.
 
-    No task should write a large share of a dataset, so a file of more than ``max_rows`` rows is split into slices.
+    No task should compute a large share of a dataset, so a longer file is cut by rank into even ranges.
     """
-    part = f"{WHOLE}L"
-    if catalog.extent.largest_file > max_rows:
-        part = f"if({FILE_ROWS} > {max_rows}, {POSITION} div {max_rows}, {part})"
+    rows = derive(rows, **{PATH: "source_file"})
+    if catalog.extent.largest_file > rows_per_task:
         if not catalog.is_scanned:
-            long_files = catalog.files.where(f"n_rows > {max_rows}")
+            long_files = catalog.files.where(f"n_rows > {rows_per_task}")
             rows = catalog.attach(rows, long_files.selectExpr("source_file", f"n_rows AS {FILE_ROWS}"))
-    arranged = arrange_catalog(derive(rows, **{PATH: "source_file", PART: part}), catalog.tasks(max_rows))
+        rows = assign_pieces(rows, catalog, rows_per_task, RANGE)
+        rows = derive(rows, **{RANGE: f"if({FILE_ROWS} > {rows_per_task}, {RANGE}, {WHOLE})"})
+    arranged = arrange_catalog(rows, catalog.tasks(rows_per_task))
     if not catalog.extent.n_empty:
         return arranged
-    empty = catalog.files.where("n_rows = 0").select(*named(**{PATH: "source_file", PART: f"{WHOLE}L", KEEP: "false"}))
+    control = {name: value for name, value in [(RANGE, f"{WHOLE}L"), (STAMP, "stamp")] if name in rows.columns}
+    empty = catalog.files.where("n_rows = 0").select(*named(**{PATH: "source_file", KEEP: "false"}, **control))
     return arranged.unionByName(empty, allowMissingColumns=True).fillna({KEEP: True})
 
 
+def stamped(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Have each output record the stamp of its input, by which a later job sees whether that has changed."""
+    return catalog.attach(rows, catalog.files.selectExpr("source_file", f"stamp AS {STAMP}"))
+
+
 def with_content(arranged: DataFrame, *columns: Column | str) -> DataFrame:
     """Arranged rows with only the given data columns."""
     return arranged.select(*(name for name in CONTROL if name in arranged.columns), *columns)
 
 
-def slice_names(file_format: str, suffix: str = "") -> Namer:
-    """A file keeps its path; a split one is a folder of slices there, which ``read_tree`` reads as one file again."""
-    return lambda path, part: path + suffix + ("" if part == WHOLE else f"/slice-{part:08d}.{file_format}")
-
-
 def omit_absent(rows: DataFrame, catalog: Catalog, columns: Sequence[str]) -> DataFrame:
     """Have each output go without those of the columns that its input lacked."""
     cases = []
@@ -136,8 +160,8 @@ def arrange(rows: DataFrame, order: Sequence[str], tasks: int | None = None) ->
     """Bring the rows of each file together, in order. Row-by-row steps may follow before writing."""
     keys = _file_keys(rows)
     if tasks:
-        # The parts of one path go to consecutive tasks, so that a long file's never pile up in one.
-        task = f"int(pmod(hash({PATH}) + {PART if PART in keys else 0}, {tasks}))"
+        # The parts and ranges of one path go to consecutive tasks, so that a long file's never pile up in one.
+        task = f"int(pmod({' + '.join([f'hash({PATH})', *keys[1:]])}, {tasks}))"
         return rows.repartitionById(tasks, F.expr(task)).sortWithinPartitions(*keys, *order)
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
 
@@ -153,43 +177,88 @@ def write_files(
     arranged: DataFrame,
     folder: str,
     encode: Encoder = write_parquet,
-    name: Namer | None = None,
+    name: Namer = str,
     properties: Mapping[str, str] | None = None,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    grid_text: Callable[[Any], str] = str,
 ) -> Written:
-    """Write one file per ``_path`` and ``_part``. A file of the same name is superseded; no other is touched."""
-    root = locate(arranged.sparkSession, folder)
+    """Write one file per ``_path`` and ``_part``. A file of the same name is superseded; no other is touched.
+
+    ``transform`` turns each batch of data into what is written, in the task that has the batch.
+    ``grid_text`` gives the grid as a JSON array from a value of ``_grid``.
+    """
+    spark = arranged.sparkSession
+    root, keys, arranged = locate(spark, folder), _file_keys(arranged), arranged.drop(*BOOKKEEPING)
     root.make_folder()
-    arranged, keys, common = arranged.drop(*BOOKKEEPING), _file_keys(arranged), dict(properties or {})
+    needs_scratch = RANGE in arranged.columns or isinstance(encode, ByColumn)
+    with locate(spark, shared_folder(spark)).temporary_folder() if needs_scratch else nullcontext() as scratch:
+        writer = _Writer(root, scratch, keys, encode, name, dict(properties or {}), transform, grid_text)
+        receipts = arranged.mapInArrow(writer.write_partition, from_arrow_schema(_RECEIPT))
+        if RANGE in arranged.columns:
+            by_file = receipts.repartition(spark.sparkContext.defaultParallelism, "path")
+            receipts = by_file.sortWithinPartitions("path", "range").mapInArrow(writer.join_ranges, receipts.schema)
+        writes, files, rows = receipts.selectExpr("count(*)", "count(DISTINCT path)", total("n_rows")).first()
+    if writes != files:
+        raise RuntimeError(f"Some files in {folder} are incomplete, because their rows were not together")
+    return Written(files, rows, arranged.drop(*CONTROL).schema)
+
 
-    def write_file(path: str, batches: Iterator[pa.RecordBatch]) -> int:
+@dataclass(frozen=True)
+class _Writer:
+    """The tasks' side of ``write_files``."""
+
+    root: Location
+    scratch: Location | None
+    keys: Sequence[str]
+    encode: Encoder
+    name: Namer
+    properties: dict[str, str]
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch] | None
+    grid_text: Callable[[Any], str]
+
+    def write_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write whole files into place and ranges into spool files, with a receipt for each."""
+        runs = ((key, batch[start:end]) for batch in batches for key, start, end in equal_runs(batch, self.keys))
+        for _, file_runs in groupby(runs, itemgetter(0)):
+            yield pa.RecordBatch.from_pylist([self._write(map(itemgetter(1), file_runs))], _RECEIPT)
+
+    def join_ranges(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stream the ranges of each file into it. The receipts of whole files are passed on."""
+        for path, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
+            receipts = list(group)
+            if len({receipt["range"] for receipt in receipts} - {WHOLE}) == len(receipts):
+                n_rows = sum(receipt["n_rows"] for receipt in receipts)
+                rows = Spool(n_rows, files=[self.scratch / receipt["spool"] for receipt in receipts])
+                with self.root.data_file(path).writer() as stream:
+                    self.encode(stream, rows, json.loads(receipts[0]["properties"]))
+                receipts = [{"path": path, "n_rows": n_rows}]
+            yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
+
+    def _write(self, batches: Iterator[pa.RecordBatch]) -> dict[str, Any]:
         first = next(batches)
         control = {column: first[column][0].as_py() for column in CONTROL if column in first.column_names}
-        dropped = {*CONTROL, *json.loads(control.get(OMIT) or "[]")}
-        columns = [column for column in first.column_names if column not in dropped]
-        sizes = []
+        dropped = {*CONTROL, *json.loads((control.get(OMIT) or "[]").lower())}
+        columns = [column for column in first.column_names if column.lower() not in dropped]
+        path = self.name(*(control[key] for key in self.keys if key != RANGE))
+        receipt = {"path": path, "n_rows": 0, "range": control.get(RANGE, WHOLE)}
+        properties = self.properties | ({"grid": self.grid_text(control[GRID])} if GRID in control else {})
+        properties |= {"stamp": str(control[STAMP])} if STAMP in control else {}
 
         def content() -> Iterator[pa.RecordBatch]:
             for batch in chain([first], batches):
-                kept = batch.filter(batch[KEEP]) if KEEP in control else batch
-                sizes.append(kept.num_rows)
-                yield kept.select(columns)
-
-        with root.data_file(path).writer() as stream:
-            encode(stream, content(), common | ({"grid": control[GRID]} if GRID in control else {}))
-        return sum(sizes)
-
-    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = ((key, batch[start:end]) for batch in batches for key, start, end in equal_runs(batch, keys))
-        for key, file_runs in groupby(runs, itemgetter(0)):
-            path = name(*key) if name else key[0]
-            yield pa.record_batch({"path": [path], "n_rows": [write_file(path, map(itemgetter(1), file_runs))]})
-
-    receipts = arranged.mapInArrow(write_partition, "path string, n_rows bigint").repartition(1)
-    writes, files, rows = receipts.selectExpr("count(*)", "count(DISTINCT path)", total("n_rows")).first()
-    if writes != files:
-        raise RuntimeError(f"Some files in {folder} are incomplete, because their rows were not together")
-    return Written(files, rows, arranged.drop(*CONTROL).schema)
+                kept = (batch.filter(batch[KEEP]) if KEEP in control else batch).select(columns)
+                receipt["n_rows"] += kept.num_rows
+                yield self.transform(kept) if self.transform else kept
+
+        if receipt["range"] != WHOLE:
+            spool = f"{uuid.uuid4().hex}.arrow"
+            write_spool_file(self.scratch / spool, content())
+            return receipt | {"spool": spool, "properties": json.dumps(properties)}
+        prepared = spooled(content(), self.scratch) if isinstance(self.encode, ByColumn) else nullcontext(content())
+        with prepared as rows, self.root.data_file(path).writer() as stream:
+            self.encode(stream, rows, properties)
+        return receipt
 
 
 def _file_keys(rows: DataFrame) -> list[str]:
-    return [PATH, PART] if PART in rows.columns else [PATH]
+    return [name for name in (PATH, PART, RANGE) if name in rows.columns]

@@ -19,6 +19,10 @@ from redloom.session import unless_set
 _ESCAPES = {".": "%2E", "_": "%5F", ":": "%3A", "%": "%25"}
 _NEEDS_ESCAPE = r"(?<![^/])[._]|:|%(?=2E|5F|3A|25)"
 
+# The hidden name of a file that is still being written. It ends in the file's own name, if that is not too long.
+_DRAFT = ".inprogress_{token}_{name}"
+_LONGEST_NAME_IN_DRAFT = 200
+
 # Hadoop's and Arrow's names for the same file system.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -80,7 +84,8 @@ class Location:
         Readers never see half a file, and two attempts of a task cannot disturb each other.
         """
         filesystem, path = self._open()
-        draft = f"{path.rpartition('/')[0]}/.inprogress-{uuid.uuid4().hex}"
+        name = self.name if len(self.name.encode()) <= _LONGEST_NAME_IN_DRAFT else ""
+        draft = f"{path.rpartition('/')[0]}/{_DRAFT.format(token=uuid.uuid4().hex, name=name)}"
         self.parent.make_folder()
         try:
             with filesystem.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
@@ -96,6 +101,25 @@ class Location:
         with self.writer() as stream:
             stream.write(content)
 
+    def drafts(self) -> list[tuple[str, fs.FileInfo]]:
+        """What a ``writer`` has not finished in this folder, by the name it was to get. Spark does not list these."""
+        filesystem, path = self._open()
+        pattern = re.compile(_DRAFT.format(token="[0-9a-f]+", name="(.*)"), re.DOTALL)
+        entries = filesystem.get_file_info(fs.FileSelector(path)) if self.is_folder() else []
+        return [(_unescaped(found[1]), entry) for entry in entries if (found := pattern.fullmatch(entry.base_name))]
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new folder within this one, which is removed again with all that was put into it."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        filesystem, path = folder._open()
+        filesystem.create_dir(path)
+        try:
+            yield folder
+        finally:
+            with suppress(OSError):
+                filesystem.delete_dir(path)
+
     def _parts(self) -> tuple[str, str, str]:
         scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", self.uri).groups("")
         return scheme, authority, path
@@ -140,14 +164,31 @@ def tree_root(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> t
 def scan_tree(spark: SparkSession, root: Location, patterns: Sequence[str] = (), **options: Any) -> DataFrame:
     """Scan all files at any depth below a folder, or those that glob patterns within it select.
 
-    The options are those of Spark's ``load``. Its listing would take one task per folder, however many there are.
+    The options are those of Spark's ``load``.
     """
-    folder, tasks = _literal_glob(root.uri), 4 * spark.sparkContext.defaultParallelism
+    folder = _literal_glob(root.uri)
     # Spark logs a stack trace for a lone pattern, which it first tries as a folder. It reads no file twice.
     paths = [f"{folder}/{pattern}" for pattern in patterns] * (2 if len(patterns) == 1 else 1) or [folder]
+    return _load(spark, paths, options)
+
+
+def scan_files(spark: SparkSession, uris: Sequence[str], **options: Any) -> DataFrame:
+    """Scan exactly these files."""
+    return _load(spark, list(map(_literal_glob, uris)), options)
+
+
+def _load(spark: SparkSession, paths: list[str], options: dict[str, Any]) -> DataFrame:
+    """Spark's listing would take one task per folder, however many there are."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
     with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         return spark.read.load(paths, recursiveFileLookup=True, **options)
 
 
+def _unescaped(name: str) -> str:
+    for character, escape in _ESCAPES.items():
+        name = name.replace(escape, character)
+    return name
+
+
 def _literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

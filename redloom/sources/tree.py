@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from redloom.catalog import BOOKKEEPING, FILE_ROWS, IN_ORDER, LAYOUT, POSITION, Catalog, Extent, Layout
-from redloom.functions.expressions import all_of, derive, named, quoted, total
+from redloom.functions.expressions import derive, named, quoted, total
 from redloom.operators.joins import fits_broadcast, lookup_join
 from redloom.schemas import find_field, merge_types
 from redloom.session import materialize
 from redloom.sources import hdf5
 from redloom.sources.listing import list_files, read_headers
-from redloom.sources.storage import locate, scan_tree, tree_root
+from redloom.sources.storage import locate, scan_files, scan_tree, tree_root
 
 MAX_LAYOUTS = 10_000
 
+# Up to this many different sizes of shared files are named one by one in a scan's filter.
+MAX_NAMED_SIZES = 10_000
+
 # A file is shared among tasks if a scan may split it, or if it is more work than one task should do.
 _IS_SHARED = f"(row_groups > 1 OR n_rows > {hdf5.ROWS_PER_RANGE})"
 
@@ -36,13 +39,13 @@ def read_tree(
     """Open a file, or all files below a folder or those that its glob patterns select, as one catalog.
 
     A column that only some files have is null in the others. ``row_no`` is the stored column of that
-    name where there is one, else the row's place in its file. ``columns`` names the top-level columns
+    name where there is one, else the row's place in its file. ``columns`` names the columns or paths
     that matter, and ``group`` the only HDF5 group that does. An unreadable file is an error.
     """
     root, patterns = tree_root(spark, path, patterns)
     headers = read_headers(list_files(spark, root, patterns), group, None if columns is None else [*columns, "row_no"])
-    parts = materialize(_with_places(headers.drop("datasets")))
-    kinds = _summarize(parts, path)
+    headers = materialize(headers.drop("datasets").withColumnRenamed("rel_path", "source_file"))
+    kinds = _summarize(headers, path)
     layouts = tuple(Layout(k.layout, StructType.fromJson(json.loads(k.schema)), k.n_rows, k.example) for k in kinds)
     extent = Extent(
         n_files=sum(kind.n_files for kind in kinds),
@@ -53,22 +56,30 @@ def read_tree(
     )
     schema, file_format = _merged_schema(layouts), kinds[0].file_format if kinds else "parquet"
 
-    size = {"entries": sum(kind.n_parts for kind in kinds), "entry_bytes": 3 * (len(root.uri) + extent.longest_name)}
-    if file_format == "hdf5":
-        scanned = _scan_hdf5(parts, schema, kinds)
-    else:
-        scanned = _scan_parquet(scan_tree(spark, root, patterns, format="parquet", schema=schema), kinds)
-    if not fits_broadcast(**size):
-        scanned = derive(scanned, **{IN_ORDER: "false"})
-    places = parts.selectExpr("_file", "source_file", "_first_row", FILE_ROWS, f"layout AS {LAYOUT}")
-    rows = derive(lookup_join(scanned, places, ["_file"], **size), **{POSITION: "_first_row + _index"}).selectExpr(
-        "source_file",
-        f"coalesce({'row_no' if find_field(schema, 'row_no') else 'NULL'}, {POSITION}) AS row_no",
-        *(quoted(name) for name in schema.names if name.lower() != "row_no"),
-        *BOOKKEEPING,
-    )
-    files = parts.where("is_first").selectExpr("source_file", f"{FILE_ROWS} AS n_rows", "properties")
-    return Catalog(rows, files, layouts, extent, file_format, root.uri)
+    size = {"entries": extent.n_files, "entry_bytes": 3 * (len(root.uri) + extent.longest_name)}
+
+    def scan(only: DataFrame | None = None) -> DataFrame:
+        chosen = headers if only is None else headers.join(only.select("source_file"), "source_file", "left_semi")
+        if file_format == "hdf5":
+            scanned = _scan_hdf5(chosen, schema, kinds)
+        elif only is None:
+            scanned = _placed(scan_tree(spark, root, patterns, format="parquet", schema=schema), chosen, kinds)
+        else:
+            # These are fewer paths than Spark itself holds while it plans a scan of the whole tree.
+            uris = chosen.select("uri").toArrow()["uri"].to_pylist()
+            scanned = _placed(scan_files(spark, uris, format="parquet", schema=schema), chosen, kinds)
+        if not fits_broadcast(**size):
+            scanned = derive(scanned, **{IN_ORDER: "false"})
+        places = chosen.selectExpr("_file", "source_file", f"n_rows AS {FILE_ROWS}", f"layout AS {LAYOUT}")
+        return lookup_join(scanned.withColumnRenamed("_index", POSITION), places, ["_file"], **size).selectExpr(
+            "source_file",
+            f"coalesce({'row_no' if find_field(schema, 'row_no') else 'NULL'}, {POSITION}) AS row_no",
+            *(quoted(name) for name in schema.names if name.lower() != "row_no"),
+            *BOOKKEEPING,
+        )
+
+    files = headers.select("source_file", "n_rows", "stamp", "properties")
+    return Catalog(scan(), files, layouts, extent, file_format, root.uri, tuple(patterns), scan)
 
 
 def read_group(spark: SparkSession, path: str, group: str = "", schema: StructType | None = None) -> DataFrame:
@@ -90,31 +101,22 @@ def scan_parquet(spark: SparkSession, folder: str, schema: StructType, path_colu
     return derive(rows, **{path_column: root.relative_path()}) if path_column else rows
 
 
-def _with_places(headers: DataFrame) -> DataFrame:
-    """Add where each physical file lies within its ``source_file``, which matters for slices."""
-    so_far = "OVER (PARTITION BY source_file ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    return derive(
-        headers,
-        is_first=f"count(*) {so_far} = 1",
-        _first_row=f"sum(n_rows) {so_far} - n_rows",
-        **{FILE_ROWS: "sum(n_rows) OVER (PARTITION BY source_file)"},
-    )
-
-
-def _scan_parquet(files: DataFrame, kinds: Sequence[Row]) -> DataFrame:
-    """Files are told apart by their names and sizes, for a filter on these skips whole files unread."""
-    conditions = [f"_metadata.file_size < {kind.smallest_shared}" for kind in kinds if kind.smallest_shared]
-    if any(kind.has_slices for kind in kinds):
-        conditions.append("NOT startswith(_metadata.file_name, 'slice-')")
-    return derive(files, _file="_metadata.file_path", _index="_metadata.row_index", **{IN_ORDER: all_of(conditions)})
+def _placed(rows: DataFrame, headers: DataFrame, kinds: Sequence[Row]) -> DataFrame:
+    """Add where Parquet rows come from. Shared files are known by their sizes, for a filter on these skips files."""
+    in_order = "true"
+    if smallest := min((kind.smallest_shared for kind in kinds if kind.smallest_shared), default=0):
+        sizes = headers.where(_IS_SHARED).select("size_bytes").distinct().take(MAX_NAMED_SIZES + 1)
+        listed = ", ".join(f"{size}L" for (size,) in sizes) or "0L"
+        in_order = f"_metadata.file_size {f'NOT IN ({listed})' if len(sizes) <= MAX_NAMED_SIZES else f'< {smallest}'}"
+    return derive(rows, _file="_metadata.file_path", _index="_metadata.row_index", **{IN_ORDER: in_order})
 
 
-def _scan_hdf5(parts: DataFrame, schema: StructType, kinds: Sequence[Row]) -> DataFrame:
-    shared, shared_rows = f"({_IS_SHARED} OR slice IS NOT NULL)", sum(kind.shared_rows for kind in kinds)
-    whole = hdf5.scan(parts.where(f"NOT {shared}"), schema, sum(kind.n_rows for kind in kinds) - shared_rows)
+def _scan_hdf5(headers: DataFrame, schema: StructType, kinds: Sequence[Row]) -> DataFrame:
+    shared_rows = sum(kind.shared_rows for kind in kinds)
+    whole = hdf5.scan(headers.where(f"NOT {_IS_SHARED}"), schema, sum(kind.n_rows for kind in kinds) - shared_rows)
     rows = derive(whole, **{IN_ORDER: "true"})
     if shared_rows:
-        rows = rows.union(derive(hdf5.scan(parts.where(shared), schema, shared_rows), **{IN_ORDER: "false"}))
+        rows = rows.union(derive(hdf5.scan(headers.where(_IS_SHARED), schema, shared_rows), **{IN_ORDER: "false"}))
     return rows
 
 
@@ -124,22 +126,20 @@ def _merged_schema(layouts: Sequence[Layout]) -> StructType:
     return StructType([field for field in merged if field.name.lower() != "source_file"])
 
 
-def _summarize(parts: DataFrame, path: str) -> list[Row]:
+def _summarize(headers: DataFrame, path: str) -> list[Row]:
     """One row per distinct schema of a tree, the fullest first."""
-    kinds = parts.groupBy("file_format", "layout").agg(
+    kinds = headers.groupBy("file_format", "layout").agg(
         *named(
-            n_files="count_if(is_first)",
-            n_empty=f"count_if(is_first AND {FILE_ROWS} = 0)",
+            n_files="count(*)",
+            n_empty="count_if(n_rows = 0)",
             n_rows="sum(n_rows)",
-            largest_file=f"max({FILE_ROWS})",
-            longest_name="max(octet_length(rel_path))",
-            n_parts="count(*)",
-            has_slices="bool_or(slice IS NOT NULL)",
-            shared_rows=total(f"if({_IS_SHARED} OR slice IS NOT NULL, n_rows, 0)"),
-            smallest_shared=f"min(if({_IS_SHARED} AND slice IS NULL, size_bytes, NULL))",
+            largest_file="max(n_rows)",
+            longest_name="max(octet_length(source_file))",
+            shared_rows=total(f"if({_IS_SHARED}, n_rows, 0)"),
+            smallest_shared=f"min(if({_IS_SHARED}, size_bytes, NULL))",
             schema="max(schema)",
             example="coalesce(min(if(n_rows > 0, source_file, NULL)), min(source_file))",
-            problem="min(concat(rel_path, ': ', problem))",
+            problem="min(concat(source_file, ': ', problem))",
         )
     )
     found = kinds.coalesce(1).take(MAX_LAYOUTS + 1)
@@ -147,7 +147,7 @@ def _summarize(parts: DataFrame, path: str) -> list[Row]:
         raise ValueError(f"The files of {path} have more than {MAX_LAYOUTS} different schemas")
     for kind in found:
         if kind.problem:
-            raise ValueError(f"Cannot read {kind.n_parts} of the files of {path}, such as {kind.problem}")
+            raise ValueError(f"Cannot read {kind.n_files} of the files of {path}, such as {kind.problem}")
     if len({kind.file_format for kind in found}) > 1:
         raise ValueError(f"{path} holds both Parquet and HDF5 files; choose one kind with a pattern")
     return sorted(found, key=lambda kind: (-len(kind.schema), kind.example))

@@ -1,26 +1,36 @@
 """Dataset estimation: resuming, configuration files, summaries and the command line."""
 
 import json
+from contextlib import ExitStack
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
+from redloom.catalog import Catalog
 from redloom.cli import main
 from redloom.estimators.registry import load_model
 from redloom.jobs.configured import estimate_from_config, train_from_config
 from redloom.jobs.distributions import summarize_ensembles
-from redloom.jobs.estimate import estimate_catalog, output_files
-from redloom.operators.runs import validate
+from redloom.jobs.estimate import estimate_catalog
+from redloom.jobs.redshift_catalog import build_catalog
+from redloom.operators.runs import paths, progress, validate
 from redloom.plans import catalogs_sql, run_folders
 from redloom.plans.estimation import flat_prior_model
+from redloom.plans.tables import table
+from redloom.session import shared_folder
+from redloom.sources import sink
 from redloom.sources.ensembles import read_ensembles
-from redloom.sources.listing import list_run
+from redloom.sources.hdf5_format import open_datasets
+from redloom.sources.listing import list_run, output_files
+from redloom.sources.storage import locate
 from redloom.sources.tree import read_tree
 from tests.brute_force import GRID, Spectra, mean_redshift
-from tests.comparing import duck
+from tests.comparing import assert_same_rows, duck
 from tests.files import contents, fluxes, identified, magnitudes, stamps, visible, write
 from tests.running import run_all
 
@@ -38,19 +48,23 @@ def run(tmp_path):
     return tmp_path
 
 
-def estimate(spark, run, model):
-    return estimate_catalog(read_tree(spark, str(run / "input")), model, str(run / "output"), max_rows=4)
+def estimate(spark, run, model, folder="input", **options):
+    return estimate_catalog(read_tree(spark, f"{run}/{folder}"), model, f"{run}/output", rows_per_task=4, **options)
+
+
+def modes(run):
+    return {name: columns["zmode"] for name, columns in contents(run / "output").items()}
 
 
 def test_resuming_scores_only_what_is_missing_short_or_broken(spark, run, model):
     first = estimate(spark, run, model)
     whole, before = contents(run / "output"), stamps(run / "output")
     assert (first.attempt, first.files_scored, first.objects) == (1, 4, 15)
-    assert list(whole) == ["a.pq", *(f"long.pq/slice-{k:08d}.parquet" for k in range(3)), "sub/b.pq", "sub/c.pq"]
+    assert list(whole) == ["a.pq", "long.pq", "sub/b.pq", "sub/c.pq"]
+    assert whole["long.pq"]["objectId"] == list(range(9))
 
-    (run / "output/long.pq/slice-00000001.parquet").unlink()
+    (run / "output/long.pq").unlink()
     (run / "output/sub/b.pq").write_bytes((run / "output/sub/b.pq").read_bytes()[:100])
-    (run / "output/sub/.inprogress-1234").write_bytes(b"what a killed task left behind")
     second = estimate(spark, run, model)
     assert (second.attempt, second.files_scored, second.files_skipped) == (2, 2, 2)
     assert contents(run / "output") == whole
@@ -63,6 +77,99 @@ def test_resuming_scores_only_what_is_missing_short_or_broken(spark, run, model)
     assert stamps(run / "output") == before
 
 
+@pytest.mark.parametrize("folder", ["other", "input"], ids=["another folder", "rewritten in place"])
+def test_other_photometry_under_the_same_names_and_lengths_is_scored_again(spark, tmp_path, model, folder):
+    write(tmp_path / "input/a.pq", magnitudes(2))
+    estimate(spark, tmp_path, model)
+    before = modes(tmp_path)
+    for root in (tmp_path, tmp_path / "fresh"):
+        write(root / folder / "a.pq", magnitudes(2) | {"mag_u": [25.0, 25.0], "mag_g": [23.5, 23.5]})
+        assert estimate(spark, root, model, folder).files_skipped == 0
+    assert modes(tmp_path) == modes(tmp_path / "fresh") != before
+
+
+def test_a_changed_table_is_scored_again_file_by_file(spark, small_tables, tmp_path, model):
+    objects = table(spark, small_tables, "mag_objects")
+    name = objects.first().source_file
+    changed = objects.withColumn("mag_g", F.when(objects.source_file == name, 21.0).otherwise(objects.mag_g))
+    catalogs = map(Catalog.from_table, [objects, objects, changed])
+    attempts = [estimate_catalog(catalog, model, str(tmp_path)) for catalog in catalogs]
+    assert [attempt.files_scored for attempt in attempts[1:]] == [0, 1]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "hdf5"])
+def test_a_resumed_scan_opens_no_finished_file(spark, run, file_format):
+    assert main(f"preprocess {run}/input {run}/pieces --output-format {file_format}".split()) == 0
+    catalog = read_tree(spark, f"{run}/pieces")
+    pending = catalog.without(catalog.files.where("n_rows != 3"))
+    for name in visible(run / "pieces"):
+        if not name.startswith("sub/b"):
+            (run / "pieces" / name).write_bytes(b"deliberately corrupted for the test")
+    assert [row.objectId for row in pending.rows.collect()] == [0, 1, 2]
+    assert all("sub/b-part0" in name for name in pending.rows.inputFiles())
+
+
+def test_outputs_whose_inputs_are_gone_are_reported_and_not_stacked_with_others(spark, run, model, caplog):
+    estimate(spark, run, model)
+    (run / "input/a.pq").unlink()
+    assert estimate(spark, run, model.configured({"p_min": 0.1})).files_stale == 1
+    assert "1 files that belong to no present input" in caplog.text
+    with pytest.raises(ValueError, match="of different estimations"):
+        summarize_ensembles(spark, f"{run}/output", f"{run}/summary")
+
+
+def test_the_drafts_of_killed_tasks_are_counted_as_leftovers(spark, run):
+    with ExitStack() as unfinished:
+        for name in ("a.pq", "a.pq", "sub/b.pq"):
+            unfinished.enter_context(locate(spark, f"{run}/output").data_file(name).writer())
+        listing = list_run(spark, str(run))
+    assert progress(listing).select("output_files", "leftovers").collect() == [(0, 2)]
+    assert sorted(row.rel_path for row in paths(listing).where("has_leftover").collect()) == ["a.pq", "sub/b.pq"]
+
+
+@pytest.mark.parametrize("file_format, name", [("parquet", "a.pq"), ("hdf5", "a.pq.hdf5")])
+def test_any_length_gives_one_regular_file_that_the_next_replaces(spark, tmp_path, model, file_format, name):
+    for rows, bins in [(300_000, 11), (60_000, 6), (4, 21)]:
+        write(tmp_path / "input/a.pq", {"objectId": np.arange(rows)} | magnitudes(rows), row_group_size=100_000)
+        catalog, configured = read_tree(spark, f"{tmp_path}/input"), model.configured({"nzbins": bins})
+        estimate_catalog(catalog, configured, f"{tmp_path}/output", ["objectid"], file_format)
+        assert visible(tmp_path / "output") == [name]
+        found = read_ensembles(spark, f"{tmp_path}/output").groupBy(F.expr("row_no = objectId"), F.size("yvals"))
+        assert found.count().collect() == [(True, bins, rows)]
+    assert not list(Path(shared_folder(spark)).glob("temporary-*"))
+
+
+def test_a_table_with_wide_gaps_in_its_row_numbers_gives_one_file_in_order(spark, tmp_path, model):
+    columns = {"source_file": ["a.pq"] * 50, "row_no": np.arange(50)[::-1] * 100_000} | magnitudes(50)
+    catalog = Catalog.from_table(spark.createDataFrame(pa.table(columns)))
+    assert sink.mirrored(catalog.rows, catalog, 20).select(sink.RANGE).distinct().count() == 3
+    estimate_catalog(catalog, model, str(tmp_path), rows_per_task=20)
+    assert {name: found["row_no"] for name, found in contents(tmp_path).items()} == {"a.pq": sorted(columns["row_no"])}
+
+
+def test_parquet_inputs_give_hdf5_ensembles_that_resume_and_match_by_position(spark, run, model):
+    assert [estimate(spark, run, model, output_format="hdf5").files_scored for _ in range(2)] == [4, 0]
+    assert visible(run / "output") == [f"{name}.hdf5" for name in visible(run / "input")]
+    with open(run / "output/long.pq.hdf5", "rb") as stream:
+        assert open_datasets(stream)["ancil/objectId"][:].tolist() == list(range(9))
+    assert {row.verdict for row in validate(list_run(spark, str(run))).collect()} == {"ok"}
+
+    assert main(f"catalog {run}/input {run}/output {run}/catalog".split()) == 0
+    columns = ["source_file", "row_no", "objectId", "coord_ra", "zmode", "z_mean"]
+    direct = model.transform(read_tree(spark, f"{run}/input").rows).select(columns)
+    assert_same_rows(spark.read.parquet(f"{run}/catalog").select(columns), direct.toArrow())
+
+
+def test_a_missing_or_short_ensemble_is_refused_by_name(spark, run, model):
+    estimate(spark, run, model, output_format="hdf5")
+    write(run / "input/sub/c.pq", identified(2) | magnitudes(2))
+    with pytest.raises(ValueError, match="an ensemble of 1 entries for the 2 rows of sub/c.pq"):
+        build_catalog(spark, f"{run}/input", f"{run}/output", f"{run}/catalog")
+    (run / "output/a.pq.hdf5").unlink()
+    with pytest.raises(ValueError, match="no ensemble for the 2 rows of a.pq"):
+        build_catalog(spark, f"{run}/input", f"{run}/output", f"{run}/catalog")
+
+
 def test_a_reloaded_model_resumes_but_other_settings_start_anew(spark, run, model):
     estimate(spark, run, model)
     model.save(str(run / "model"))
@@ -125,6 +232,8 @@ def test_without_configuration_files_the_defaults_train_and_score(spark, run, sm
         ("calib_file: nowhere", FileNotFoundError, "no model at"),
         ("calib_file: input/a.pq", ValueError, "not a saved model"),
         ("algorithm: forest", ValueError, "model of the algorithm template"),
+        ("output_format: fits", ValueError, "Unknown output format 'fits'"),
+        ("params: {spectra_file: none.list}", FileNotFoundError, "no list of templates at"),
         ("inputdir: nowhere", FileNotFoundError, "nowhere does not exist"),
     ],
 )
@@ -137,6 +246,15 @@ def test_a_bad_configuration_is_refused(spark, run, model, config, error, messag
     assert not (run / "output").exists()
 
 
+def test_a_list_of_templates_may_be_a_file_of_names(spark, run, model):
+    model.save(str(run / "model"))
+    (run / "mine.list").write_text("galaxy_5  # the first\n\ngalaxy_2\n")
+    (run / "bpz_params.yaml").write_text("{spectra_file: mine.list, madau_flag: 'yes'}")
+    estimate_from_config(spark, f"{run}/estimate.yaml", algorithm="bpz", calib_file="model")
+    settings = yaml.safe_load((run / "run_record.yaml").read_text())["settings"]
+    assert (settings["templates"], settings["madau_flag"]) == (["galaxy_5", "galaxy_2"], True)
+
+
 def write_ensemble(path, grid, columns):
     write(path, pa.table(columns, metadata={"redloom": json.dumps({"grid": json.dumps(grid)})}))
 
@@ -148,9 +266,9 @@ def test_summary_of_an_output_folder(spark, tmp_path):
     (found,) = summarize_ensembles(spark, str(output), str(summary), run_id=5).collect()
     assert (found.objects, found.skipped, found.z_mean, found.peak, found.z_peak) == (3, 1, 1.83, 0.67, 3.0)
 
-    sums, modes = ((summary / f"run-5/stacked_{kind}-0.csv").read_text().splitlines() for kind in ("pdfs", "zmodes"))
+    sums, counts = ((summary / f"run-5/stacked_{kind}-0.csv").read_text().splitlines() for kind in ("pdfs", "zmodes"))
     assert sums == ["rel_path,0,1,2,3,objects", "a.pq,0.0,1.5,0.5,0.0,2", '"deep/b,c.pq",0.0,0.0,0.0,2.0,1']
-    assert modes == ["rel_path,0,1,2,objects", "a.pq,0,2,0,2", '"deep/b,c.pq",0,0,1,1']
+    assert counts == ["rel_path,0,1,2,objects", "a.pq,0,2,0,2", '"deep/b,c.pq",0,0,1,1']
     (total,) = read_ensembles(spark, str(summary / "run-5/total.parquet")).collect()
     assert (total.yvals, total.xvals, total.objects) == ([0, 1.5, 0.5, 2], grid, 3)
 

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from redloom.cli import BATCH_ANALYSES, main
+from redloom.functions.logs import Wording
 from redloom.jobs import reports
+from redloom.operators import batch_logs
 from redloom.operators.runs import batch_statistics
 from redloom.plans.runs import stored_run_table
 from redloom.plans.tables import SCHEMAS, table
@@ -30,6 +32,18 @@ Error: task failed: ret=0, signal=9, id=2, host=n1, slot=0.
 2023-05-01 10:00:03: Finished: estimate a.h5 id=1
 2023-05-01 09:59:59: Finished: batch
 """
+OTHER_LOG = """\
+2023-05-01 10:00:00: Starting: scorer in/a.h5 #01
+node7 gave up on 1 with status 3
+2023-05-01 10:00:05: Starting: scorer in/b.h5 #1
+2023-05-01 10:00:06: Finished: scorer in/c.h5 #2
+2023-05-01 10:00:07: Starting: scorer in/c.h5 #2
+node8 gave up on 2 with status 4
+2023-05-01 10:00:09: Finished: scorer in/b.h5 #1
+"""
+OTHER_WORDING = Wording(
+    r"jobs?-(\d+)\.txt", r"scorer in/(.*) #(\d+)", r"(\w+) gave up on (\d+) with status (\d+)", "host task_id exit_code"
+)
 
 
 def lines(spark, name, text, run_id=1):
@@ -58,7 +72,7 @@ def test_batch_logs_from_their_text_files(spark, tmp_path, analysis):
     (tmp_path / "slurm-1.out").write_text(BATCH_LOG)
     (tmp_path / "task.err").write_text("same line\nsame line\n")
     assert main(f"batch-logs {tmp_path} {analysis} --pattern *.{{out,err}} --save {tmp_path}/result".split()) == 0
-    assert pq.read_table(tmp_path / "result").num_rows == 1
+    assert pq.read_table(tmp_path / "result").num_rows == (3 if analysis == "states" else 1)
 
 
 def test_a_finish_without_a_start_is_reported(spark, tmp_path, caplog):
@@ -113,3 +127,24 @@ def test_run_folders_are_entered_into_the_run_table_once(spark, tmp_path):
     stored = KeyedTable(spark, f"{tmp_path}/runs", ["run_id"]).read()
     found = stored.select("run_id", "process_name", "status", "duration_us", "objects").collect()
     assert sorted(found) == [(1, "done", "finished", 1_876_544, 2), (2, "crashed", "failed", None, None)]
+
+
+def test_logs_in_another_wording_give_their_tasks_failures_and_status(spark, tmp_path):
+    logs, runs = lines(spark, "job-12.txt", OTHER_LOG), spark.sql("SELECT 1L AS run_id")
+    no_files = spark.createDataFrame([], SCHEMAS["run_files"])
+    assert batch_statistics(runs, logs, no_files).first().status == "no_log"
+    assert batch_statistics(runs, logs, no_files, OTHER_WORDING).first()[1:3] == ("job-12.txt", "finished")
+    tasks = reports.task_profile(logs, str(tmp_path), OTHER_WORDING)
+    assert tasks.select("task_id", "rel_path", "duration_us").collect() == [(1, "b.h5", 4_000_000)]
+    failures = batch_logs.failures_per_host(logs, OTHER_WORDING).select("host", "exit_code", "signal_no")
+    assert sorted(failures.collect()) == [("node7", 3, None), ("node8", 4, None)]
+
+
+def test_the_last_attempts_from_text_files_in_another_wording(spark, tmp_path):
+    (tmp_path / "job-12.txt").write_text(OTHER_LOG)
+    options = [f"--{name.replace('_', '-')}={value}" for name, value in vars(OTHER_WORDING).items()]
+    assert main(["batch-logs", f"{tmp_path}/job-12.txt", "states", f"--save={tmp_path}/result", *options]) == 0
+    found = spark.read.parquet(f"{tmp_path}/result").select("task_id", "starts", "rel_path", "host", "state")
+    assert sorted(found.collect()) == [(1, 2, "b.h5", None, "finished"), (2, 1, "c.h5", "node8", "failed")]
+    with pytest.raises(ValueError, match="must have task_id"):
+        Wording(failure_groups="host")

@@ -2,20 +2,25 @@
 
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from redloom.bands import MAGS
 from redloom.catalog import IN_ORDER
-from redloom.jobs.distributions import stack_estimates
+from redloom.jobs.distributions import stack_estimates, summarize_ensembles
 from redloom.operators import joins
 from redloom.operators.cleaning import clean, science_sample
+from redloom.operators.densities import Grids
 from redloom.operators.dust import PolarMap
 from redloom.operators.preprocess import PhotometryOptions
 from redloom.plans import catalogs, densities, pool, runs
 from redloom.plans.estimation import flat_prior_model
 from redloom.plans.tables import table
 from redloom.session import shared_folder
-from redloom.sources import sink
+from redloom.sources import hdf5, sink
+from redloom.sources.ensembles import read_ensembles, write_ensembles
+from redloom.sources.storage import locate
 from redloom.sources.tree import read_tree
 from tests.files import magnitudes, write
 
@@ -62,6 +67,52 @@ def test_densities_are_shuffled_only_if_their_grids_cannot_be_broadcast(
     assert "yvals" in shuffled_columns(plan(query(spark, small_tables)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [densities.normalize_pdfs, densities.regrid_pdfs, densities.pdf_point_estimates, densities.gaussian_pdfs_to_grid],
+)
+def test_rows_take_only_the_id_of_their_grid_to_python(spark, small_tables, plan, query):
+    text = plan(query(spark, small_tables))
+    assert "grid_id" in text and "grid_text" not in text
+
+
+def test_peaks_are_found_without_python(spark, small_tables, plan):
+    assert "Python" not in plan(densities.pdf_point_estimates(spark, small_tables).select("peak", "z_peak"))
+
+
+def test_exported_densities_are_shuffled_without_their_grids(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(sink, "write_files", lambda rows, *_, **__: rows)
+    stored = table(spark, small_tables, "stored_pdfs").withColumnRenamed("rel_path", "source_file")
+    rows = write_ensembles(stored, Grids(table(spark, small_tables, "runs")), "unused")
+    assert dict(rows.dtypes) == {sink.PATH: "string", sink.GRID: "bigint", "yvals": "array<double>", "zmode": "double"}
+
+
+def test_hdf5_densities_are_read_once_for_a_summary_and_not_at_all_for_point_estimates(spark, tmp_path, monkeypatch):
+    write(tmp_path / "a.pq", {"yvals": [[0.0, 1.0]] * 7, "zmode": [1.0] * 7, "z_mean": [0.5] * 7})
+    with locate(spark, f"{tmp_path}/output/a.h5").writer() as stream:
+        hdf5.write_ensemble(stream, pq.read_table(tmp_path / "a.pq").to_batches(), {"grid": "[0, 1]"})
+    rows_read, to_column = spark.sparkContext.accumulator(0), hdf5.to_column
+
+    def counted(values, present):
+        rows_read.add(len(values))
+        return to_column(values, present)
+
+    monkeypatch.setattr(hdf5, "to_column", counted)
+    points = read_ensembles(spark, f"{tmp_path}/output", columns=["zmode"])
+    assert points.collect()[0].asDict() == {"source_file": "a.h5", "row_no": 0, "zmode": 1.0, "xvals": [0, 1]}
+    assert rows_read.value == 0
+    summary = summarize_ensembles(spark, f"{tmp_path}/output", f"{tmp_path}/summary").first()
+    assert summary.objects == rows_read.value == 7
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, small_tables):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    table(session, small_tables, "runs")
+    assert session.conf.getAll == before
+
+
 def test_the_way_from_raw_fluxes_to_a_distribution_shuffles_no_object(spark, small_tables, plan, monkeypatch):
     raw, dust = table(spark, small_tables, "raw_objects"), PolarMap(table(spark, small_tables, "dust_polar"))
     options, model = PhotometryOptions(primary_only=True), flat_prior_model(spark, small_tables)
@@ -75,14 +126,14 @@ def test_the_way_from_raw_fluxes_to_a_distribution_shuffles_no_object(spark, sma
 def test_only_the_files_that_several_tasks_read_are_shuffled_for_writing(spark, tmp_path, plan):
     def arranged():
         catalog = read_tree(spark, str(tmp_path))
-        return sink.mirrored(catalog.rows, catalog, max_rows=100)
+        return sink.mirrored(catalog.rows, catalog, rows_per_task=100)
 
     write(tmp_path / "whole.pq", magnitudes(10))
     assert not shuffled_columns(plan(arranged()))
     write(tmp_path / "split.pq", magnitudes(10), row_group_size=4)
-    write(tmp_path / "sliced.pq/slice-0.parquet", magnitudes(1))
+    write(tmp_path / "larger.pq", magnitudes(5000) | {"mag_u": np.arange(5000.0)})
     flags = arranged().select("source_file", IN_ORDER).collect()
-    assert len(flags) == 21 and dict(flags) == {"whole.pq": True, "split.pq": False, "sliced.pq": False}
+    assert len(flags) == 5020 and dict(flags) == {"whole.pq": True, "split.pq": False, "larger.pq": True}
 
 
 def test_pairing_events_parses_long_logs_once(spark, odd_tables, plan):

@@ -14,6 +14,7 @@ from redloom.operators.standardize import standardize
 from redloom.plans import catalogs_sql
 from redloom.plans.catalogs import read_pieces
 from redloom.plans.tables import table
+from redloom.sources.hdf5_format import open_datasets
 from tests.comparing import assert_same_rows, duck
 from tests.files import contents, fluxes, identified, magnitudes, visible, write
 
@@ -22,9 +23,9 @@ from tests.files import contents, fluxes, identified, magnitudes, visible, write
 def run(spark, tmp_path):
     """Preprocess the folder ``in`` into ``out`` and give the contents of that."""
 
-    def preprocessed(patterns=(), dust=None, **options):
-        preprocess_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", PreprocessOptions(**options), dust, patterns)
-        return contents(tmp_path / "out")
+    def preprocessed(patterns=(), dust=None, into="out", **options):
+        preprocess_folder(spark, f"{tmp_path}/in", f"{tmp_path}/{into}", PreprocessOptions(**options), dust, patterns)
+        return contents(tmp_path / into)
 
     return preprocessed
 
@@ -58,7 +59,7 @@ def test_files_are_cut_evenly_and_in_order_into_mirrored_folders(run, tmp_path,
     wide = identified(10) | fluxes(10) | {"notes": ["x"] * 10}
     write(tmp_path / "in/deep field/a.v2.parq", wide, row_group_size=row_group_size)
     write(tmp_path / "in/b.parq", identified(9) | fluxes(9), row_group_size=row_group_size)
-    assert {name: columns["objectid"] for name, columns in run(max_rows=4).items()} == {
+    assert {name: columns["objectId"] for name, columns in run(max_rows=4).items()} == {
         "b-part0.parquet": [0, 1, 2],
         "b-part1.parquet": [3, 4, 5],
         "b-part2.parquet": [6, 7, 8],
@@ -83,7 +84,7 @@ def test_files_are_cut_before_the_primary_filter_and_empty_pieces_are_not_writte
     flags = [True, False, None, False, True, True]
     write(tmp_path / "in/a.pq", identified(6) | fluxes(6) | {"detect_isPrimary": flags})
     found = run(max_rows=2, primary_only=True, output_template="{fname}_{idx:03d}.pq")
-    assert {name: columns["objectid"] for name, columns in found.items()} == {"a_000.pq": [0], "a_002.pq": [4, 5]}
+    assert {name: columns["objectId"] for name, columns in found.items()} == {"a_000.pq": [0], "a_002.pq": [4, 5]}
 
 
 def test_each_file_is_treated_by_its_own_columns(run, tmp_path, caplog):
@@ -97,16 +98,16 @@ def test_each_file_is_treated_by_its_own_columns(run, tmp_path, caplog):
         "flux/is_mag-part0.parquet": (["magnitude"] * 2, [22.0, 22.0]),
         "mag/is_flux-part0.parquet": (["flux"], [23.9]),
     }
-    assert not {"objectid", "coord_ra", "detect_isprimary"} & set(found["flux/is_mag-part0.parquet"])
+    assert not {"objectId", "coord_ra", "detect_isPrimary"} & set(found["flux/is_mag-part0.parquet"])
     assert "coord_ra, which is absent from flux/is_mag.pq" in caplog.text
-    assert run(patterns=["b*.pq"], force_flux=True)["both-part0.parquet"]["mag_i"] == [23.9]
+    assert run(patterns=["b*.pq"], into="forced", force_flux=True)["both-part0.parquet"]["mag_i"] == [23.9]
 
 
 def test_files_that_differ_only_in_their_extension_lose_no_rows(run, tmp_path):
     write(tmp_path / "in/a.pq", magnitudes(2))
     write(tmp_path / "in/a.parq", identified(3) | fluxes(3))
     (piece,) = run().values()
-    assert sorted(zip(piece["source_file"], piece["row_no"], piece["objectid"]), key=str) == [
+    assert sorted(zip(piece["source_file"], piece["row_no"], piece["objectId"]), key=str) == [
         ("a.parq", 0, 0),
         ("a.parq", 1, 1),
         ("a.parq", 2, 2),
@@ -115,6 +116,26 @@ def test_files_that_differ_only_in_their_extension_lose_no_rows(run, tmp_path):
     ]
 
 
+def test_columns_keep_their_spelling_in_either_format(spark, run, tmp_path):
+    write(tmp_path / "in/a.pq", identified(1) | fluxes(1))
+    preprocess_folder(spark, f"{tmp_path}/in", f"{tmp_path}/hdf5", PreprocessOptions(output_format="hdf5"))
+    with open(tmp_path / "hdf5/a-part0.hdf5", "rb") as stream:
+        assert {"objectId", "detect_isPrimary"} <= set(open_datasets(stream)) & set(run()["a-part0.parquet"])
+
+
+def test_preprocessing_again_cannot_leave_duplicate_rows(run, tmp_path):
+    write(tmp_path / "in/a.pq", fluxes(300))
+    first = run(max_rows=100)
+    with pytest.raises(ValueError, match="a-part0.parquet, which comes from other options or inputs"):
+        run(max_rows=300)
+    write(tmp_path / "in/new.pq", fluxes(1))
+    assert list(run(max_rows=100)) == [*first, "new-part0.parquet"]
+    write(tmp_path / "in/a.pq", fluxes(100))
+    with pytest.raises(ValueError, match="other options or inputs"):
+        run(max_rows=100)
+    assert sum(len(piece["mag_i"]) for piece in contents(tmp_path / "out").values()) == 301
+
+
 def test_a_tree_without_rows_gives_no_output(run, tmp_path):
     write(tmp_path / "in/empty.pq", {"anything": pa.array([], pa.string())})
     assert run() == {}
@@ -146,8 +167,8 @@ def test_bad_options_are_refused(options):
         PreprocessOptions(**options)
 
 
-@pytest.mark.parametrize("max_rows", [100, 3])
-def test_cleaning_keeps_names_and_treats_each_file_by_its_own_columns(spark, tmp_path, caplog, max_rows):
+@pytest.mark.parametrize("rows_per_task", [100, 3])
+def test_cleaning_keeps_names_and_treats_each_file_by_its_own_columns(spark, tmp_path, caplog, rows_per_task):
     mixed = identified(10) | magnitudes(10)
     changes = [("mag_i", 24.5), ("mag_u", 16.0), ("mag_y", 26.0), ("coord_ra", nan), ("magerr_g", inf)]
     changes += [("objectId", None), ("detect_isPrimary", None), ("detect_isPrimary", False), ("magerr_r", -1.0)]
@@ -158,12 +179,10 @@ def test_cleaning_keeps_names_and_treats_each_file_by_its_own_columns(spark, tmp
     write(tmp_path / "in/bare.pq", magnitudes(1))
     write(tmp_path / "in/faint.pq", identified(2) | magnitudes(2, 99.0))
     caplog.set_level("INFO")
-    written = clean_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_rows=max_rows)
+    written = clean_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), rows_per_task=rows_per_task)
 
     found = {name: columns["row_no"] for name, columns in contents(tmp_path / "out").items()}
-    slices = {f"x/mixed.pq/slice-{k:08d}.parquet": rows for k, rows in enumerate([[], [], [7, 8], [9]])}
-    short = {"bare.pq": [0], "faint.pq": [], "no_ids.pq": [0, 1]}
-    assert found == short | (slices if max_rows == 3 else {"x/mixed.pq": [7, 8, 9]})
+    assert found == {"bare.pq": [0], "faint.pq": [], "no_ids.pq": [0, 1], "x/mixed.pq": [7, 8, 9]}
     assert written.rows == 6 and "Read 4 files" in caplog.text
     clean_folder(spark, str(tmp_path / "out"), str(tmp_path / "again"))
     assert contents(tmp_path / "again")["x/mixed.pq"]["row_no"] == [7, 8, 9]

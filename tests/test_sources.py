@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from redloom.sources.ensembles import read_ensembles
 from redloom.sources.hdf5_format import open_datasets, write_datasets
 from redloom.sources.keyed_table import KeyedTable
 from redloom.sources.listing import count_file_rows, list_run
+from redloom.sources.spool import spooled
 from redloom.sources.storage import locate
 from redloom.sources.text_logs import read_lines, read_logs
 from redloom.sources.tree import read_group, read_tree
@@ -98,13 +100,35 @@ def test_standardizing_an_hdf5_file_keeps_its_values_and_types(spark, tmp_path):
     assert found["magerr_u"].dtype == np.float32
 
 
-def test_a_long_file_is_exported_in_slices_and_read_as_one(spark, tmp_path):
+def test_a_long_file_is_exported_by_several_tasks_as_one_file(spark, tmp_path):
     rows = spark.range(-20, 20).selectExpr("'long' AS source_file", "id * 3 AS row_no", "double(id) AS value")
-    written = export_hdf5(Catalog.from_table(rows), str(tmp_path), ["value"], max_rows=25)
-    assert written.files == len(visible(tmp_path / "long.hdf5")) == 5
+    written = export_hdf5(Catalog.from_table(rows), str(tmp_path), ["value"], rows_per_task=9)
+    assert (written.files, written.rows, visible(tmp_path)) == (1, 40, ["long.hdf5"])
     assert sorted(read_group(spark, str(tmp_path)).collect()) == [("long.hdf5", k, k - 20) for k in range(40)]
 
 
+def test_the_hdf5_writer_holds_few_batches_of_a_long_file(spark, tmp_path):
+    folder, names = locate(spark, str(tmp_path)), ["a", None, "longest"]
+
+    def batches():
+        for number in range(150):
+            values = pa.FixedSizeListArray.from_arrays(np.full(128_000, float(number)), 128)
+            late = {"id": [number if number < 149 else None] * 1000, "name": [names[number // 50]] * 1000}
+            yield pa.record_batch({"yvals": values.cast(schema[0].type)} | late, schema=schema)
+
+    schema = pa.schema({"yvals": pa.list_(pa.float64()), "id": pa.int32(), "name": pa.string()})
+    tracemalloc.start()
+    with spooled(batches(), folder) as rows, (folder / "a.h5").writer() as stream:
+        hdf5.write_ensemble(stream, rows, {"grid": json.dumps(list(range(128)))})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < (tmp_path / "a.h5").stat().st_size / 5 and os.listdir(tmp_path) == ["a.h5"]
+    found = read_hdf5(tmp_path / "a.h5")
+    assert np.array_equal(found["data/yvals"][::1000, 5], np.arange(150))
+    assert found["ancil/id"][-1001::1000].tolist() == [148, hdf5.MISSING_ID]
+    assert found["ancil/name"][::50_000].tolist() == [b"a", b"", b"longest"]
+
+
 def test_an_ensemble_has_the_standard_layout():
     stream = io.BytesIO()
     batch = pa.record_batch({"yvals": [[1.0, 0.0], None], "zmode": pa.nulls(2, pa.float64())})
@@ -137,8 +161,7 @@ def test_rows_are_counted_from_the_headers_of_either_format(spark, tmp_path):
 
 def test_a_run_folder_is_listed_with_the_headers_of_its_files(spark, tmp_path):
     write(tmp_path / "input/d/a.pq", {"mag_u": [1.0, 2.0, 3.0]})
-    write(tmp_path / "output/d/a.pq/slice-0.parquet", {"yvals": [[1.0], [1.0]]})
-    write(tmp_path / "output/d/a.pq/slice-1.parquet", {"yvals": [[1.0]]})
+    write(tmp_path / "output/d/a.pq", {"yvals": [[1.0]] * 3})
     (tmp_path / "output/broken.pq").write_bytes(b"PAR1")
     (tmp_path / "estimate.yaml").write_text("{}")
     assert sorted(list_run(spark, str(tmp_path), 7).select("run_id", "folder", "rel_path", "datasets").collect()) == [
