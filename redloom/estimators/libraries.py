@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, Self
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
 from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer, State
-from redloom.estimators.model_fluxes import collect_curves, collect_fluxes, flux_matrix
+from redloom.estimators.model_fluxes import MAX_CURVES, collect_curves, collect_fluxes, flux_matrix
 from redloom.estimators.template_fit import (
     LEAST_BANDS,
     LEAST_EXPONENT,
@@ -28,7 +28,7 @@ from redloom.functions.expressions import double
 from redloom.functions.photometry import is_detected
 from redloom.grid import trapezoid_weights, unit_area
 from redloom.operators.features import Photometry
-from redloom.operators.templates import LIBRARY_EBVS, LINE_SCALES, reddened_fluxes, template_fluxes
+from redloom.operators.templates import LIBRARY_EBVS, LINE_SCALES, LibrarySpan, reddened_fluxes, template_fluxes
 
 # Models are compared this many at a time, so that the work stays in the processor's cache.
 MODELS_PER_TILE = 1_024
@@ -42,9 +42,16 @@ class LibrarySettings(FitSettings):
 
     ebv_values: tuple[float, ...] = LIBRARY_EBVS
     line_scales: tuple[float, ...] = LINE_SCALES
+    # What differs from these in one library. Values are lists, or texts with commas. EXTINC_LAW has dust laws,
+    # MOD_EXTINC the first and last template for each of them, EB_V reddening values and EM_DISPERSION line scales;
+    # EM_LINES: NO leaves the lines out.
+    gal_config: dict = field(default_factory=dict)
+    qso_config: dict = field(default_factory=dict)
     # Magnitudes to subtract from each band. If given, they are used in place of the trained ones.
     offsets: tuple[float, ...] = ()
     calibration_steps: int = 10
+    # Whether calibration chooses among all galaxy models, rather than among the plain templates.
+    calibrate_on_library: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -54,7 +61,24 @@ class LibrarySettings(FitSettings):
     @property
     def library_options(self) -> tuple:
         """All that the model fluxes depend on besides the curves."""
-        return tuple(self.grid), self.ebv_values, self.line_scales
+        return tuple(self.grid), self._span(self.gal_config), self._span(self.qso_config)
+
+    def _span(self, config: Mapping[str, Any]) -> LibrarySpan:
+        def listed(key: str, kind: type, default: tuple = ()) -> tuple:
+            values = config.get(key, default)
+            items = values if isinstance(values, list | tuple) else str(values).split(",")
+            return tuple(kind(str(item).strip()) for item in items)
+
+        laws = listed("EXTINC_LAW", str)
+        bounds = listed("MOD_EXTINC", int, (1, MAX_CURVES) * len(laws))
+        if len(bounds) != 2 * len(laws):
+            raise ValueError("MOD_EXTINC needs a first and a last template for each law in EXTINC_LAW")
+        has_lines = config.get("EM_LINES") not in (False, "NO")
+        return LibrarySpan(
+            listed("EB_V", float, self.ebv_values),
+            listed("EM_DISPERSION", float, self.line_scales) if has_lines else (0.0,),
+            tuple(zip(laws, bounds[::2], bounds[1::2])) if "EXTINC_LAW" in config else None,
+        )
 
 
 class Library:
@@ -160,7 +184,7 @@ class LibraryModel(RedshiftModel):
 
 
 class LibraryEstimator(RedshiftEstimator):
-    """Calibrates each band's zero point against the plain galaxy templates at known redshifts."""
+    """Calibrates each band's zero point against galaxy models at known redshifts."""
 
     model_type = LibraryModel
 
@@ -175,9 +199,10 @@ class LibraryEstimator(RedshiftEstimator):
         rows = dataset.where(f"{settings.labelled(schema)} AND {bound.measured_bands()} = {len(BANDS)}")
         state = self.untrained().state
         offsets = state["offsets"]
+        models = state["galaxies"].swapaxes(0, 1) if settings.calibrate_on_library else state["templates"]
         with training_set(rows, photometry=settings.fluxes_and_weights(bound), point=point) as training:
             for _ in range(settings.calibration_steps):
-                (residuals,) = training.total(partial(_residual_sums, state["templates"], offsets))
+                (residuals,) = training.total(partial(_residual_sums, models, offsets))
                 offsets = offsets + residuals / max(training.n_rows, 1)
                 offsets = offsets - offsets[bound.reference]
         return LibraryModel(settings, state | {"offsets": offsets, "objects": np.int64(training.n_rows)})
@@ -194,7 +219,7 @@ def _residual_sums(templates: np.ndarray, offsets: np.ndarray, block: Block) ->
 def _libraries(curves: DataFrame | None, settings: LibrarySettings, cache: str | None) -> State:
     content, grid = collect_curves(curves), settings.grid
     plain = collect_fluxes(template_fluxes, curves, content, cache, grid)
-    reddened = collect_fluxes(reddened_fluxes, curves, content, cache, grid, settings.ebv_values, settings.line_scales)
+    reddened = collect_fluxes(reddened_fluxes, curves, content, cache, grid, *settings.library_options[1:])
     order = ["bin", "curve_id", "law", "ebv", "line_scale"]
     stars, star_fluxes = flux_matrix(plain, "star", ["curve_id"])
     return {

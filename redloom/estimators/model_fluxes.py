@@ -54,7 +54,7 @@ def collect_fluxes(
     """The result of ``build(curves, *options)``. A cache files it under a digest of ``content`` and the options."""
     fluxes = build(curves, *options)
     if cache:
-        inputs = json.dumps([content.to_pydict(), [np.asarray(option).tolist() for option in options]])
+        inputs = json.dumps([content.to_pydict(), [repr(np.asarray(option).tolist()) for option in options]])
         fluxes = stored_fluxes(fluxes, f"{cache}/{build.__name__}-{hashlib.sha256(inputs.encode()).hexdigest()[:20]}")
     return collect_bounded(fluxes, MAX_MODELS, "model fluxes")
 

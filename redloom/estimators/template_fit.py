@@ -5,12 +5,14 @@ fluxes with the template's at each redshift, for the best amplitude. The models
 table that travels with the task, so comparing all objects with all of them needs no join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
@@ -49,8 +51,12 @@ class FitSettings(Settings):
 
 @dataclass(frozen=True)
 class TemplateSettings(FitSettings):
-    """The prior and its training, and how a density is finished."""
+    """The templates, the prior and its training, and how a density is finished."""
 
+    # The galaxy templates to use, each by its name or curve_id; by default all, in the order of their ids.
+    templates: tuple[str | int, ...] = ()
+    # Whether intergalactic hydrogen absorbs the templates' light; also as 'yes' or 'no'.
+    madau_flag: bool | str = False
     no_prior: bool = False
     # Values below this share of a density's highest become 0.
     p_min: float = 0.005
@@ -64,11 +70,22 @@ class TemplateSettings(FitSettings):
     init_zo: float = 0.4
     init_alpha: float = 1.8
     init_km: float = 0.1
-    # The number of templates of each type, in curve_id order, in place of the curves' own sed_type.
+    # The number of templates of each type, in their order, in place of the curves' own sed_type.
     nt_array: tuple[int, ...] = ()
     # The training set's column of galaxy types. Without one, each row has the type of its best template.
     type_col: str = "sed_type"
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.madau_flag not in (True, False, "yes", "no"):
+            raise ValueError(f"madau_flag must be yes or no, not {self.madau_flag!r}")
+        object.__setattr__(self, "madau_flag", self.madau_flag in (True, "yes"))
+
+    @property
+    def template_options(self) -> tuple:
+        """All that the model fluxes and their types depend on besides the curves."""
+        return tuple(self.grid), self.templates, self.madau_flag, self.nt_array
+
     def faintness(self, bound: Photometry) -> str:
         """The magnitudes by which an object is fainter than the pivot."""
         return f"greatest({bound.reference_mag()} - {double(self.m0)}, 0D)"
@@ -161,7 +178,7 @@ class TemplateModel(RedshiftModel):
 
     def configured(self, values: Mapping[str, Any], cache: str | None = None) -> Self:
         settings, state = self.settings.updated(values), self.state
-        if not np.array_equal(settings.grid, self.settings.grid) or settings.nt_array != self.settings.nt_array:
+        if settings.template_options != self.settings.template_options:
             state = state | _templates(SparkSession.active().createDataFrame(state["curves"]), settings, cache)
         return type(self)(settings, state)
 
@@ -196,7 +213,7 @@ class TemplateEstimator(RedshiftEstimator):
         in_range = f"{bound.mags[bound.reference]} BETWEEN {double(settings.mmin)} AND {double(settings.mmax)}"
         rows = dataset.where(f"{settings.labelled(schema)} AND {redshift} > 0 AND {in_range}")
         columns = {"faintness": settings.faintness(bound), "redshift": redshift}
-        if given_type := settings.find(schema, settings.type_col):
+        if given_type := next(iter(settings.find_all(schema, [settings.type_col]).values()), None):
             rows, columns["type"] = rows.where(f"{given_type} BETWEEN 0 AND {len(state['prior']) - 1}"), given_type
         else:
             columns |= {"photometry": settings.fluxes_and_weights(bound), "point": settings.nearest_point(schema)}
@@ -215,11 +232,24 @@ class TemplateEstimator(RedshiftEstimator):
 
 def _templates(curves: DataFrame | None, settings: TemplateSettings, cache: str | None) -> State:
     content = model_fluxes.collect_curves(curves)
-    fluxes = model_fluxes.collect_fluxes(template_fluxes, curves, content, cache, settings.grid)
+    chosen = _chosen_templates(content, settings.templates)
+    used = curves.where((curves.kind == "filter") | curves.curve_id.isin(chosen))
+    used_content = content.filter((pc.field("kind") == "filter") | pc.field("curve_id").isin(chosen))
+    fluxes = model_fluxes.collect_fluxes(template_fluxes, used, used_content, cache, settings.grid, settings.madau_flag)
     rows, matrix = model_fluxes.flux_matrix(fluxes, "galaxy", ["curve_id", "bin"])
-    types = rows["sed_type"].to_numpy()[:: settings.nzbins]
+    order = np.argsort(np.argsort(chosen))
+    types = rows["sed_type"].to_numpy()[:: settings.nzbins][order]
     if settings.nt_array:
         if sum(settings.nt_array) != len(types):
             raise ValueError(f"nt_array {settings.nt_array} does not add up to the {len(types)} galaxy templates")
         types = np.repeat(np.arange(len(settings.nt_array)), settings.nt_array)
-    return {"curves": content, "types": types, "fluxes": matrix.reshape(len(types), settings.nzbins, len(BANDS))}
+    return {"curves": content, "types": types, "fluxes": matrix.reshape(len(types), settings.nzbins, len(BANDS))[order]}
+
+
+def _chosen_templates(curves: pa.Table, names: Sequence[str | int]) -> list[int]:
+    """The ids of the galaxy curves that a list names, in its order."""
+    galaxies = curves.filter(pc.field("kind") == "galaxy").select(["curve_id", "curve_name"]).to_pylist()
+    found = {name: [curve["curve_id"] for curve in galaxies if name in curve.values()] for name in names}
+    if unknown := [str(name) for name, ids in found.items() if not ids]:
+        raise ValueError(f"The spectral curves have no galaxy template {', '.join(unknown)}")
+    return list(dict.fromkeys(chain(*found.values()))) or [curve["curve_id"] for curve in galaxies]

@@ -6,6 +6,7 @@ and one 'filter' per band. A curve runs straight between its samples and is leve
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,46 +26,102 @@ LINE_SCALES = (0.5, 0.75, 1.0, 1.5, 2.0)
 
 MAX_DUST_LAWS = 100
 
+# Absorption by intergalactic hydrogen (Madau 1995): the Lyman lines in nanometres with their strengths, and the limit.
+LYMAN_LINES = {121.6: 0.0036, 102.6: 0.0017, 97.3: 0.0012, 95.0: 0.00093}
+LYMAN_LIMIT = 91.2
+
 _SHAPE = ("spectrum", "emission", "extinction")
+_RECIPE = pa.schema({"kind": "string", "law_id": "int64", "ebv": "double", "first": "int64", "last": "int64"})
+_EVERY_TEMPLATE = 1, 2**31 - 1
+
+
+@dataclass(frozen=True)
+class LibrarySpan:
+    """The variants that a library has of each template.
+
+    Without ``laws``, every template comes with every dust law and every reddening value. Otherwise it
+    comes once without dust, and with each positive value for every ``(law, first, last)`` whose range
+    holds its number. Templates and laws are numbered from 1 by ``curve_id``; a law may also be named.
+    """
 
+    ebvs: tuple[float, ...] = LIBRARY_EBVS
+    line_scales: tuple[float, ...] = LINE_SCALES
+    laws: tuple[tuple[str, int, int], ...] | None = None
 
-def template_fluxes(curves: DataFrame, grid: np.ndarray = DEFAULT_GRID) -> DataFrame:
-    """One row per plain template and grid point, with a flux per band. Stars appear only at redshift 0."""
+    def recipes(self, known_laws: Sequence[dict]) -> list[tuple]:
+        """``(law_id, ebv, first, last)`` for each way to redden a range of templates. Absent numbers are skipped."""
+        if self.laws is None:
+            return [(law["curve_id"], ebv, *_EVERY_TEMPLATE) for law in known_laws for ebv in self.ebvs]
+        ids = {str(number): law["curve_id"] for number, law in enumerate(known_laws, 1)}
+        ids |= {law["curve_name"]: law["curve_id"] for law in known_laws}
+        if unknown := [law for law, *_ in self.laws if law not in ids and not law.isdigit()]:
+            raise ValueError(f"The spectral curves have no dust law {', '.join(unknown)}")
+        dusty = [(ids[law], ebv, *numbers) for law, *numbers in self.laws if law in ids for ebv in self.ebvs if ebv > 0]
+        return [(None, 0.0, *_EVERY_TEMPLATE), *dusty]
+
+
+def template_fluxes(curves: DataFrame, grid: np.ndarray = DEFAULT_GRID, absorbed: bool = False) -> DataFrame:
+    """One row per plain template and grid point, with a flux per band. Stars appear only at redshift 0.
+
+    If ``absorbed``, the light has passed through intergalactic hydrogen.
+    """
     filters, _ = _instrument(curves)
     templates = _curves(curves, ["galaxy", "quasar", "star"], "spectrum", "curve_id", "kind", "sed_type")
-    return _observe(templates, filters, grid)
+    return _observe(templates, filters, grid, absorbed)
 
 
 def reddened_fluxes(
     curves: DataFrame,
     grid: np.ndarray = DEFAULT_GRID,
-    ebvs: Sequence[float] = LIBRARY_EBVS,
-    line_scales: Sequence[float] = LINE_SCALES,
+    galaxies: LibrarySpan = LibrarySpan(),
+    quasars: LibrarySpan = LibrarySpan(),
 ) -> DataFrame:
-    """Galaxy and quasar fluxes for every dust ``law``, ``ebv`` and ``line_scale``.
+    """Galaxy and quasar fluxes for each dust ``law``, ``ebv`` and ``line_scale`` that their library spans.
 
     Only galaxies with an emission curve of their own name have lines; all others have the scale 0.
     """
-    filters, law_ids = _instrument(curves)
-    templates = _curves(curves, ["galaxy", "quasar"], "spectrum", "curve_id", "kind", "curve_name")
+    filters, known_laws = _instrument(curves)
+    spans = {"galaxy": galaxies, "quasar": quasars}
+    recipes = [(kind, *recipe) for kind, span in spans.items() for recipe in span.recipes(known_laws)]
+    recipes = pa.table(list(map(list, zip(*recipes))) or [[]] * 5, schema=_RECIPE)
+    number = "row_number() OVER (PARTITION BY kind ORDER BY curve_id) AS number"
+    variants = curves.selectExpr("curve_id", "kind", number).join(curves.sparkSession.createDataFrame(recipes), "kind")
+    variants = variants.where("number BETWEEN first AND last").select("curve_id", "law_id", "ebv").distinct()
+
+    templates = _curves(curves, list(spans), "spectrum", "curve_id", "kind", "curve_name")
     lines = _curves(curves, ["emission"], "emission", "curve_name", "'galaxy' AS kind")
-    variants = templates.join(lines, ["kind", "curve_name"], "left")
-    variants = derive(variants, law_id=f"explode(CAST(array({', '.join(map(str, law_ids))}) AS array<bigint>))")
     laws = _curves(curves, ["extinction"], "extinction", "curve_id AS law_id", "curve_name AS law")
-    variants = derive(variants.join(laws, "law_id"), ebv=f"explode({doubles(ebvs)})")
-    variants = derive(variants, line_scale=f"explode(if(emission IS NULL, array(0D), {doubles(line_scales)}))")
-    variants = variants.select("curve_id", "law", "ebv", "line_scale", "kind", *_SHAPE)
-    return _observe(variants.repartition(curves.sparkSession.sparkContext.defaultParallelism), filters, grid)
+    variants = variants.join(templates, "curve_id").join(laws, "law_id", "left")
+    variants = variants.join(lines, ["kind", "curve_name"], "left")
+    variants = derive(variants, line_scale=f"explode(if(emission IS NULL, array(0D), {doubles(galaxies.line_scales)}))")
+    return _observe(variants.select("curve_id", "law", "ebv", "line_scale", "kind", *_SHAPE), filters, grid)
+
+
+def hydrogen_depth(wavelengths: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
+    """The optical depth of intergalactic hydrogen, for a source at each redshift and each observed wavelength."""
+    stretch, x = 1 + redshifts[:, None], wavelengths / LYMAN_LIMIT
+    forest = sum(
+        strength * (wavelengths / line) ** 3.46 * (wavelengths + 1e-6 < line * stretch)
+        for line, strength in LYMAN_LINES.items()
+    )
+    continuum = (
+        0.25 * x**3 * (stretch**0.46 - x**0.46)
+        + 9.4 * x**1.5 * (stretch**0.18 - x**0.18)
+        - 0.7 * x**3 * (x**-1.32 - stretch**-1.32)
+        - 0.023 * (stretch**1.68 - x**1.68)
+    )
+    return forest + continuum * (x < stretch)
 
 
 def _curves(curves: DataFrame, kinds: Sequence[str], name: str, *columns: str) -> DataFrame:
     return curves.where(curves.kind.isin(*kinds)).selectExpr(*columns, f"struct(wavelength, amount) AS {name}")
 
 
-def _instrument(curves: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[int]]:
-    """Per band, the filter's wavelengths and their share of its flux; and the ids of the dust laws."""
+def _instrument(curves: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[dict]]:
+    """Per band, the filter's wavelengths and their share of its flux; and the dust laws by ``curve_id``."""
     wanted = curves.where("kind IN ('filter', 'extinction')")
-    found = collect_bounded(wanted, len(BANDS) + MAX_DUST_LAWS, "filters and dust laws").to_pylist()
+    found = collect_bounded(wanted, len(BANDS) + MAX_DUST_LAWS, "filters and dust laws")
+    found = found.sort_by("curve_id").to_pylist()
     throughputs = {curve["curve_name"]: curve for curve in found if curve["kind"] == "filter"}
     if missing := [band for band in BANDS if band not in throughputs]:
         raise ValueError(f"The spectral curves have no filter for the bands {', '.join(missing)}")
@@ -73,10 +130,12 @@ def _instrument(curves: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]],
         wavelengths = np.array(throughputs[band]["wavelength"])
         response = trapezoid_weights(wavelengths) * throughputs[band]["amount"] / wavelengths
         filters.append((wavelengths, response / response.sum()))
-    return filters, [curve["curve_id"] for curve in found if curve["kind"] == "extinction"]
+    return filters, [curve for curve in found if curve["kind"] == "extinction"]
 
 
-def _observe(variants: DataFrame, filters: list[tuple[np.ndarray, np.ndarray]], grid: np.ndarray) -> DataFrame:
+def _observe(
+    variants: DataFrame, filters: list[tuple[np.ndarray, np.ndarray]], grid: np.ndarray, absorbed: bool = False
+) -> DataFrame:
     labels = [name for name in variants.columns if name not in _SHAPE]
     wavelengths, shares = (np.concatenate(part) for part in zip(*filters))
     band_starts = np.cumsum([0, *(len(samples) for samples, _ in filters[:-1])])
@@ -94,10 +153,13 @@ def _observe(variants: DataFrame, filters: list[tuple[np.ndarray, np.ndarray]],
                     spectrum += variant["line_scale"].as_py() * sample(variant["emission"], rest)
                 if "extinction" in batch.column_names:
                     spectrum *= 10 ** (-0.4 * variant["ebv"].as_py() * sample(variant["extinction"], rest))
+                if absorbed:
+                    spectrum *= np.exp(-hydrogen_depth(wavelengths, redshifts))
                 fluxes = np.add.reduceat(spectrum * shares, band_starts, axis=1)
                 repeated = batch.select(labels).take(np.full(len(redshifts), number))
                 columns = [*repeated.columns, np.arange(len(redshifts), dtype=np.int32), redshifts, *fluxes.T]
                 yield pa.record_batch(columns, names=[*labels, "bin", "z", *FLUXES])
 
     observed = StructType.fromDDL("bin int, z double, " + ", ".join(f"{name} double" for name in FLUXES))
-    return variants.mapInArrow(integrate, StructType([*variants.select(*labels).schema, *observed]))
+    shared_out = variants.repartition(variants.sparkSession.sparkContext.defaultParallelism)
+    return shared_out.mapInArrow(integrate, StructType([*variants.select(*labels).schema, *observed]))

@@ -1,20 +1,24 @@
 """Queries that train estimators, score catalogs with them and measure their accuracy."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from redloom.bands import MAGS
 from redloom.catalog import Catalog
 from redloom.estimators.base import RedshiftModel
 from redloom.estimators.basis_density import BasisEstimator
 from redloom.estimators.brightness_histogram import HistogramEstimator, HistogramModel
 from redloom.estimators.libraries import LibraryEstimator
-from redloom.estimators.model_fluxes import stored_fluxes
+from redloom.estimators.model_fluxes import MAX_CURVES, stored_fluxes
 from redloom.estimators.registry import load_model, register
 from redloom.estimators.template_fit import TemplateEstimator, TemplateModel
+from redloom.functions.expressions import named
 from redloom.jobs import configured, distributions, validation
 from redloom.jobs.estimate import estimate_catalog
 from redloom.operators.dust import PolarMap
 from redloom.operators.features import is_labelled
-from redloom.operators.joins import spread
+from redloom.operators.joins import collect_bounded, spread
 from redloom.operators.preprocess import ROW_KEY
 from redloom.operators.standardize import standardize
 from redloom.operators.templates import FLUXES, reddened_fluxes, template_fluxes
@@ -30,17 +34,32 @@ NESTED_LAYOUT = {
     "column_template_error": "mag_err_{band}_lsst",
 }
 
+# Two dust laws for overlapping ranges of the galaxy templates, and the second one alone for quasars.
+OWN_DUST_PER_LIBRARY = {
+    "gal_config": {"EXTINC_LAW": [1, 2], "MOD_EXTINC": [2, 4, 4, 6], "EB_V": [0.05, 0.15, 0.25, 0.5]},
+    "qso_config": {"EXTINC_LAW": [2], "EB_V": [0.1, 0.2, 0.3]},
+    "calibrate_on_library": True,
+}
+BEST_FITS = ["z_best", "chi_best", "zq_best", "chi_qso", "mod_star", "chi_star"]
+
 
 def flat_prior_model(spark: SparkSession, folder: str, cache: str | None = None) -> TemplateModel:
     """The template fit without a prior, which needs no training."""
     return TemplateEstimator(table(spark, folder, "spectral_curves"), cache, no_prior=True).untrained()
 
 
-def _trained(spark: SparkSession, folder: str, algorithm: str) -> RedshiftModel:
+def _from_parameter_file(spark: SparkSession, algorithm: str, parameters: dict[str, Any]) -> dict[str, Any]:
+    """The settings of a run whose configuration names a parameter file with this content."""
+    run = locate(spark, scratch_path(spark, "run"))
+    configured.write_yaml(run / "chosen.yaml", parameters)
+    return configured.RunConfig(algorithm, param_file="chosen.yaml").parameters(spark, run)
+
+
+def _trained(spark: SparkSession, folder: str, algorithm: str, **settings: Any) -> RedshiftModel:
     """Train on the labelled sample, save the model, and load it again as an estimation job would."""
     path = scratch_path(spark, "model")
     curves = table(spark, folder, "spectral_curves") if algorithm in ("template", "libraries") else None
-    configured.train(table(spark, folder, "spec_objects"), path, algorithm, curves)
+    configured.train(table(spark, folder, "spec_objects"), path, algorithm, curves, **settings)
     return load_model(spark, path)
 
 
@@ -96,6 +115,13 @@ def train_forest_density(spark: SparkSession, folder: str) -> DataFrame:
     return _held_out(spark, folder, "forest").select("id", "yvals", "zmode")
 
 
+def forest_redshift_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The densities of a forest that does without the u band, and the probability close to each one's mode."""
+    settings = _from_parameter_file(spark, "forest", {"use_atts": list(MAGS[1:]), "rmsfactor": 0.02})
+    scored = _trained(spark, folder, "forest", **settings).transform(_independent_sample(spark, folder))
+    return scored.select("id", "yvals", "zmode", "confidence")
+
+
 def train_gaussian_process(spark: SparkSession, folder: str) -> DataFrame:
     """The Gaussians that a newly trained and saved Gaussian process gives the independent sample."""
     return _held_out(spark, folder, "gaussian").select("id", "gauss_mean", "gauss_std")
@@ -138,8 +164,23 @@ def estimate_three_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """The best galaxy, quasar and star for every object of the magnitude catalog, and its mean galaxy redshift."""
     path = scratch_path(spark, "model")
     LibraryEstimator(table(spark, folder, "spectral_curves")).untrained().save(path)
-    fits = _ensembles(spark, folder, load_model(spark, path))
-    return fits.select(*ROW_KEY, "z_best", "chi_best", "zq_best", "chi_qso", "mod_star", "chi_star", "z_mean")
+    return _ensembles(spark, folder, load_model(spark, path)).select(*ROW_KEY, *BEST_FITS, "z_mean")
+
+
+def train_and_estimate_libraries(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from libraries with dust laws of their own, after the zero points are calibrated against these."""
+    model = _trained(spark, folder, "libraries", **_from_parameter_file(spark, "libraries", OWN_DUST_PER_LIBRARY))
+    return _ensembles(spark, folder, model).select(*ROW_KEY, *BEST_FITS, "z_mean")
+
+
+def estimate_with_intergalactic_absorption(spark: SparkSession, folder: str) -> DataFrame:
+    """Densities from the first template of each galaxy type alone, as seen through intergalactic hydrogen."""
+    curves = table(spark, folder, "spectral_curves")
+    firsts = curves.where("kind = 'galaxy'").groupBy("sed_type").agg(*named(first="min(curve_id)"))
+    templates = sorted(collect_bounded(firsts, MAX_CURVES, "galaxy types")["first"].to_pylist())
+    settings = _from_parameter_file(spark, "template", {"templates": templates, "madau_flag": True, "no_prior": True})
+    model = TemplateEstimator(curves, scratch_path(spark, "fluxes"), **settings).untrained()
+    return _ensembles(spark, folder, model).select(*ROW_KEY, "objectid", "yvals", "zmode")
 
 
 def estimate_rerun_changed_arguments(spark: SparkSession, folder: str) -> DataFrame:

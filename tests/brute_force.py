@@ -77,10 +77,37 @@ def loss(density, redshift):
     return np.trapezoid(np.square(density), GRID) - 2 * np.interp(redshift, GRID, density)
 
 
+@np.vectorize
+def through_hydrogen(w, z):
+    s, x = 1 + z, w / 91.2
+    lines = [(121.6, 0.0036), (102.6, 0.0017), (97.3, 0.0012), (95.0, 0.00093)]
+    tau = sum(strength * (w / line) ** 3.46 for line, strength in lines if w + 1e-6 < line * s)
+    if x < s:
+        tau += 0.25 * x**3 * (s**0.46 - x**0.46) + 9.4 * x**1.5 * (s**0.18 - x**0.18)
+        tau -= 0.7 * x**3 * (x**-1.32 - s**-1.32) + 0.023 * (s**1.68 - x**1.68)
+    return math.exp(-tau)
+
+
+def zero_points(rows, galaxies):
+    """The offsets after ten steps, against model fluxes by model, grid point and band."""
+    offsets = np.zeros(6)
+    for _ in range(10):
+        residuals = []
+        for row in rows:
+            models = galaxies[:, math.floor(100 * row["redshift"] + 0.5)]
+            chi2, amplitude = fit(row, models, offsets)
+            fitted = 31.4 - 2.5 * np.log10(amplitude[chi2.argmin()] * models[chi2.argmin()])
+            residuals.append([row[f"mag_{b}"] for b in BANDS] - offsets - fitted)
+        offsets = offsets + np.mean(residuals, axis=0)
+        offsets = offsets - offsets[3]
+    return offsets
+
+
 class Spectra:
     """The spectral curves of a folder, and template densities on a grid."""
 
-    def __init__(self, folder, grid=GRID):
+    def __init__(self, folder, grid=GRID, transmission=lambda w, z: 1.0):
+        self.transmission = transmission
         self.curves, self.grid = sorted(rows_of(folder, "spectral_curves"), key=lambda curve: curve["curve_id"]), grid
         self.galaxies = np.array([self.observed(curve) for curve in self.of_kind("galaxy")])
         self.types = [curve["sed_type"] for curve in self.of_kind("galaxy")]
@@ -102,7 +129,7 @@ class Spectra:
             w, passed = (np.array(self.named("filter", band)[name]) for name in ("wavelength", "amount"))
             rest = w / (1 + redshifts[:, None])
             light = at(curve, rest) + line_scale * at(self.named("emission", curve["curve_name"]), rest)
-            light = light * 10 ** (-0.4 * ebv * at(law, rest))
+            light = light * 10 ** (-0.4 * ebv * at(law, rest)) * self.transmission(w, redshifts[:, None])
             bands.append(np.trapezoid(light * passed / w, w) / np.trapezoid(passed / w, w))
         return np.transpose(bands)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -112,22 +113,72 @@ def test_smoothing_widens_a_density_and_keeps_its_area(spark, small_tables):
     assert np.median(smooth.max(axis=1) / sharp.max(axis=1)) < 0.6
 
 
+def test_own_templates_seen_through_intergalactic_hydrogen(spark, any_tables):
+    spectra = Spectra(any_tables, transmission=slow.through_hydrogen)
+    spectra.galaxies = spectra.galaxies[[spectra.types.index(kind) for kind in set(spectra.types)]]
+    expected = spectra.estimates(rows_of(any_tables, "mag_objects"), [*KEY, "objectid"])
+    assert_estimates(estimation.estimate_with_intergalactic_absorption(spark, any_tables), expected)
+
+
+def test_the_template_list_and_the_absorption_switch_each_have_their_own_fluxes(spark, small_tables, tmp_path):
+    def fluxes(**settings):
+        curves = table(spark, small_tables, "spectral_curves")
+        return TemplateEstimator(curves, str(tmp_path), **settings).untrained().state["fluxes"]
+
+    plain, absorbed = fluxes(madau_flag="no"), fluxes(madau_flag="yes")
+    assert np.array_equal(plain, fluxes()) and np.array_equal(plain[[4, 1]], fluxes(templates=["galaxy_5", "galaxy_2"]))
+    assert np.array_equal(absorbed[:, 0], plain[:, 0]) and (absorbed[:, -1, 0] < 0.8 * plain[:, -1, 0]).all()
+    assert len(list(tmp_path.iterdir())) == 3
+    with pytest.raises(ValueError, match="no galaxy template nebula"):
+        fluxes(templates=["galaxy_1", "nebula"])
+
+
 def test_three_libraries(spark, any_tables):
-    spectra, rows = Spectra(any_tables), rows_of(any_tables, "mag_objects")
-    galaxies, quasars = (
-        np.stack([spectra.observed(*variant) for variant in spectra.variants(kind)], axis=1)
-        for kind in ("galaxy", "quasar")
-    )
+    spectra = Spectra(any_tables)
+    galaxies, quasars = (library_of(spectra, spectra.variants(kind)) for kind in ("galaxy", "quasar"))
+    assert_best_fits(estimation.estimate_three_libraries(spark, any_tables), any_tables, galaxies, quasars)
+
+
+def test_libraries_with_their_own_dust_laws_and_calibrated_zero_points(spark, any_tables):
+    spectra, variants = Spectra(any_tables), []
+    first, second = spectra.of_kind("extinction")
+    for number, curve in enumerate(spectra.of_kind("galaxy"), 1):
+        laws = [first] * (2 <= number <= 4) + [second] * (4 <= number <= 6)
+        scales = (0.5, 0.75, 1.0, 1.5, 2.0) if spectra.named("emission", curve["curve_name"]) else (0.0,)
+        dusts = [(None, 0.0), *product(laws, (0.05, 0.15, 0.25, 0.5))]
+        variants += [(curve, *dust, scale) for dust, scale in product(dusts, scales)]
+    galaxies = library_of(spectra, variants)
+    quasars = library_of(spectra, product(spectra.of_kind("quasar"), [second], (0.0, 0.1, 0.2, 0.3)))
+    rows = [row for row in slow.labelled_rows(any_tables) if slow.measured_bands(row) == 6]
+    offsets = slow.zero_points(rows, galaxies.swapaxes(0, 1))
+    assert_best_fits(estimation.train_and_estimate_libraries(spark, any_tables), any_tables, galaxies, quasars, offsets)
+
+
+def test_a_library_may_be_described_by_texts_with_commas(spark, small_tables):
+    curves, law = table(spark, small_tables, "spectral_curves"), Spectra(small_tables).of_kind("extinction")[0]
+    config = {"EXTINC_LAW": f"{law['curve_name']},9", "MOD_EXTINC": "2,3,1,6", "EB_V": "0.,0.1,0.2", "EM_LINES": "NO"}
+    assert LibraryEstimator(curves, nzbins=3, gal_config=config).untrained().state["galaxies"].shape == (3, 6 + 4, 6)
+    for fault, message in [({"EXTINC_LAW": "soot,1"}, "no dust law soot"), ({"MOD_EXTINC": "1,2"}, "for each law")]:
+        with pytest.raises(ValueError, match=message):
+            LibraryEstimator(curves, nzbins=3, gal_config=config | fault).untrained()
+
+
+def library_of(spectra, variants):
+    return np.stack([spectra.observed(*variant) for variant in variants], axis=1)
+
+
+def assert_best_fits(fits, folder, galaxies, quasars, offsets=(0,) * 6):
+    spectra, rows = Spectra(folder), rows_of(folder, "mag_objects")
     stars = np.stack([spectra.observed(curve) for curve in spectra.of_kind("star")])
     star_ids = [curve["curve_id"] for curve in spectra.of_kind("star")]
-    results = {found[:2]: found for found in estimation.estimate_three_libraries(spark, any_tables).collect()}
+    results = {found[:2]: found for found in fits.collect()}
     assert len(results) == len(rows)
     for row in rows:
         found = results[row["source_file"], row["row_no"]]
         if slow.measured_bands(row) < 2:
             assert found[2:] == (None,) * 7
             continue
-        galaxy, quasar, star = (slow.fit(row, models)[0] for models in (galaxies, quasars, stars))
+        galaxy, quasar, star = (slow.fit(row, models, offsets)[0] for models in (galaxies, quasars, stars))
         for chi2, place, reported in [
             (galaxy, GRID.tolist().index(found.z_best), found.chi_best),
             (quasar, GRID.tolist().index(found.zq_best), found.chi_qso),
@@ -148,17 +199,8 @@ def test_offsets_undo_a_miscalibration(spark, small_tables):
 
 
 def test_zero_points(spark, any_tables):
-    galaxies, offsets = Spectra(any_tables).galaxies, np.zeros(6)
     rows = [row for row in slow.labelled_rows(any_tables) if slow.measured_bands(row) == 6]
-    for _ in range(10):
-        residuals = []
-        for row in rows:
-            models = galaxies[:, math.floor(100 * row["redshift"] + 0.5)]
-            chi2, amplitude = slow.fit(row, models, offsets)
-            fitted = 31.4 - 2.5 * np.log10(amplitude[chi2.argmin()] * models[chi2.argmin()])
-            residuals.append([row[f"mag_{b}"] for b in BANDS] - offsets - fitted)
-        offsets = offsets + np.mean(residuals, axis=0)
-        offsets = offsets - offsets[3]
+    offsets = slow.zero_points(rows, Spectra(any_tables).galaxies)
     expected = [{"band": band, "zero_point": offset, "objects": len(rows)} for band, offset in zip(BANDS, offsets)]
     assert_rows(estimation.train_zero_points(spark, any_tables), expected)
 
