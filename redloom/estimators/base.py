@@ -79,7 +79,7 @@ class RedshiftModel(Model):
 
     A result depends only on the model and on the row's own photometry, so scoring shuffles nothing.
     Spark computes the features, and only these go through Arrow to the NumPy function that scores them.
-    ``state`` holds what was learned. Its size must be bounded by the settings, not by the training set.
+    ``state`` holds what was learned. It is sent to every task, so it may not exceed ``MAX_MODEL_BYTES``.
     """
 
     algorithm: ClassVar[str]

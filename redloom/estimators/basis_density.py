@@ -7,9 +7,10 @@ estimates the density. All coefficients share their trees, which hold one vector
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from redloom.estimators import trees
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer, State
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, TrainingSet, training_set
 from redloom.grid import density_losses, trapezoid_weights, unit_area
@@ -28,15 +29,14 @@ from redloom.operators.features import Photometry, is_training
 REGRESSION_DEFAULTS = {
     "objective": "reg:squarederror",
     "max_depth": 8,
-    "rounds": 4,
-    "trees_per_round": 8,
-    "learning_rate": 0.6,
+    # Boosting ends when a round no longer lowers the validation error, or after this many if that is not 0.
+    "rounds": 0,
+    "trees_per_round": 4,
+    "learning_rate": 0.3,
     "min_leaf": 5,
     "leaf_penalty": 2.0,
     "features_per_split": 4,
     "max_bins": 64,
-    # Splits are rated on this many random mixtures of the residuals, which keeps the histograms small.
-    "sketch_size": 8,
 }
 
 
@@ -86,7 +86,7 @@ class BasisModel(RedshiftModel):
     def scorer(self) -> Scorer:
         chosen = {row["stage"]: row["setting"] for row in self.state["tuning"].to_pylist() if row["chosen"]}
         length, grid = int(chosen["basis"]), self.settings.grid
-        series = {name: self.state[name] for name in ("edges", "splits")}
+        series = {name: self.state[name] for name in ("edges", "nodes", "roots")}
         series |= {name: np.ascontiguousarray(self.state[name][..., :length]) for name in ("mean", "values")}
         on_grid, weights = cosines(grid, self.state["domain"], length).T, trapezoid_weights(grid)
 
@@ -98,53 +98,110 @@ class BasisModel(RedshiftModel):
 
 
 class BasisEstimator(RedshiftEstimator):
-    """Chooses the series length, bump threshold and sharpening on held-out rows, and fits the final trees."""
+    """Chooses the rounds, series length, bump threshold and sharpening on held-out rows, and fits the final trees."""
 
     model_type = BasisModel
 
     def tune(self, dataset: DataFrame) -> pa.Table:
         """The validation ``loss`` of every ``candidate`` ``setting`` of each ``stage``, and which was ``chosen``."""
-        return self._fit_and_validate(dataset)[1]
+        return self._fit_and_validate(dataset, retrain=False)["tuning"]
 
     def _fit(self, dataset: DataFrame) -> BasisModel:
-        labelled = dataset.where(self.settings.labelled(dataset.schema))
-        # The final trees do not depend on what validation chooses, so both fits run at the same time.
-        with ThreadPoolExecutor(1) as pool:
-            validation = pool.submit(inheritable_thread_target(dataset.sparkSession)(self._fit_and_validate), dataset)
-            series = self._boost(labelled) if self.settings.retrain_full else validation.result()[0]
-            return BasisModel(self.settings, series | {"tuning": validation.result()[1]})
-
-    def _fit_and_validate(self, dataset: DataFrame) -> tuple[dict, pa.Table]:
-        settings = self.settings
+        return BasisModel(self.settings, self._fit_and_validate(dataset, self.settings.retrain_full))
+
+    def _fit_and_validate(self, dataset: DataFrame, retrain: bool) -> State:
+        settings, in_thread = self.settings, inheritable_thread_target(dataset.sparkSession)
         labelled = dataset.where(settings.labelled(dataset.schema))
         trains = is_training(settings.identity(dataset.schema), settings.trainfrac, settings.seed)
-        series = self._boost(labelled.where(trains))
-        with self._training_set(labelled.where(f"NOT {trains}")) as validation:
-            return series, _validate(validation, series, settings)
+        with ExitStack() as sets, ThreadPoolExecutor(2) as pool:
+
+            def booster(rows: DataFrame) -> _Booster:
+                return _Booster(sets.enter_context(self._training_set(rows)), settings)
+
+            # The final trees depend on validation only for their number, so both fits go in step.
+            starting = pool.map(in_thread(booster), [labelled.where(trains), *[labelled] * retrain])
+            validation = sets.enter_context(self._training_set(labelled.where(f"NOT {trains}")))
+            boosters, errors = list(starting), []
+            trial, final = boosters[0], boosters[-1]
+            trial.prepare(validation)
+            for _ in islice(count(), settings.regression["rounds"] or None):
+                list(pool.map(in_thread(_Booster.grow), boosters))
+                errors.append(trial.remaining_error(validation))
+                if np.argmin(errors) < len(errors) - 1:
+                    break
+            rounds = int(np.argmin(errors)) + 1
+            tuning = _validate(validation, trial.series(rounds), settings)
+            return final.series(rounds) | {"tuning": tuning, "validation_errors": np.array(errors)}
 
     def _training_set(self, labelled: DataFrame) -> AbstractContextManager[TrainingSet]:
         features = _features(self.settings.photometry(labelled.schema))
         return training_set(labelled, features=features, redshift=self.settings.redshift(labelled.schema))
 
-    def _boost(self, labelled: DataFrame) -> dict[str, np.ndarray]:
-        settings, length = self.settings, self.settings.max_basis
-        domain = np.array([settings.zmin, settings.zmax])
-        with self._training_set(labelled) as training:
-            edges = trees.quantile_edges(training, settings.regression["max_bins"])
-            (sums,) = training.total(lambda block: [block["weight"] @ cosines(block["redshift"], domain, length)])
-            mean = sums / max(training.n_rows, 1)
-            training.extend(
-                lambda block: {
-                    "bins": trees.to_bins(block["features"], edges),
-                    "residuals": (cosines(block["redshift"], domain, length) - mean).astype(np.float32),
-                }
-            )
-            rounds = [
-                _boosting_round(training, settings.regression, len(edges), length, [settings.seed, number])
-                for number in range(settings.regression["rounds"])
-            ]
-        splits, values = map(np.concatenate, zip(*rounds))
-        return {"domain": domain, "edges": edges, "mean": mean, "splits": splits, "values": values}
+
+class _Booster:
+    """Rounds of trees on one training set, each fitted to the residuals of all coefficients that the others leave."""
+
+    def __init__(self, training: TrainingSet, settings: BasisSettings):
+        self._training, self._params, self._seed = training, settings.regression, settings.seed
+        domain, length = np.array([settings.zmin, settings.zmax]), settings.max_basis
+        (sums,) = training.total(lambda block: [block["weight"] @ cosines(block["redshift"], domain, length)])
+        edges = trees.quantile_edges(training, self._params["max_bins"])
+        self._start = {"domain": domain, "edges": edges, "mean": sums / max(training.n_rows, 1)}
+        self._roots, self._rounds = np.arange(self._params["trees_per_round"]), []
+        self.prepare(training)
+
+    def prepare(self, rows: TrainingSet) -> None:
+        """Give rows their bins, and their residuals before the first round."""
+        domain, edges, mean = self._start.values()
+        rows.extend(
+            lambda block: {
+                "bins": trees.to_bins(block["features"], edges),
+                "residuals": (cosines(block["redshift"], domain, len(mean)) - mean).astype(np.float32),
+            }
+        )
+
+    def grow(self) -> None:
+        """Add a round."""
+        params, roots, seed = self._params, self._roots, [self._seed, len(self._rounds)]
+
+        def tree_rows(block: Block, tree: int) -> tuple:
+            return block["bins"], block["draws"][tree], block["residuals"]
+
+        def draw(block: Block) -> Block:
+            random = np.random.default_rng([*seed, block["number"]])
+            return {"draws": random.poisson(block["weight"], (len(roots), len(block["weight"]))).astype(np.float32)}
+
+        def leaf_totals(block: Block) -> list[np.ndarray]:
+            terms = block["weight"] * np.vstack([np.ones(len(block["weight"])), block["residuals"].T])
+            leaves = trees.reached(block["bins"], nodes, roots).ravel()
+            return [np.column_stack([np.bincount(leaves, np.tile(term, len(roots)), len(nodes)) for term in terms])]
+
+        self._training.extend(draw)
+        limits = params["features_per_split"], params["min_leaf"], params["max_depth"]
+        seeds = np.random.default_rng(seed).integers(2**63, size=len(roots))
+        nodes = trees.grow_trees(self._training, tree_rows, seeds, trees.Growth(len(self._start["edges"]), *limits))
+        (totals,) = self._training.total(leaf_totals)
+        means = totals[:, 1:] / np.maximum(totals[:, :1] + params["leaf_penalty"], 1)
+        self._rounds.append((nodes, (means * params["learning_rate"] / len(roots)).astype(np.float32)))
+        self._subtract_last_round(self._training)
+
+    def remaining_error(self, validation: TrainingSet) -> float:
+        """Apply the last round to prepared rows that have had all earlier ones, and give their mean squared error."""
+        self._subtract_last_round(validation)
+        (error,) = validation.total(lambda block: [block["weight"] @ (block["residuals"] ** 2).sum(axis=1)])
+        return error / max(validation.n_rows, 1)
+
+    def series(self, rounds: int) -> State:
+        """The trees of the first rounds, as ``predict_coefficients`` takes them."""
+        nodes, values = zip(*self._rounds[:rounds])
+        firsts = np.cumsum([0, *map(len, nodes[:-1])])
+        renumbered = np.concatenate([some + np.int32([0, 0, first]) for some, first in zip(nodes, firsts)])
+        roots = np.add.outer(firsts, self._roots).ravel()
+        return self._start | {"nodes": renumbered, "roots": roots, "values": np.concatenate(values)}
+
+    def _subtract_last_round(self, rows: TrainingSet) -> None:
+        explained = partial(_leaf_sums, self._roots, *self._rounds[-1])
+        rows.extend(lambda block: {"residuals": block["residuals"] - explained(block["bins"])})
 
 
 def cosines(redshifts: np.ndarray, domain: np.ndarray, length: int) -> np.ndarray:
@@ -157,7 +214,8 @@ def cosines(redshifts: np.ndarray, domain: np.ndarray, length: int) -> np.ndarra
 
 def predict_coefficients(series: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
     """The coefficients of each row's density."""
-    return series["mean"] + _leaf_sums(trees.to_bins(features, series["edges"]), series["splits"], series["values"])
+    bins = trees.to_bins(features, series["edges"])
+    return series["mean"] + _leaf_sums(series["roots"], series["nodes"], series["values"], bins)
 
 
 def clip_negative(densities: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -191,47 +249,13 @@ def _features(bound: Photometry) -> list[str]:
     return [bound.reference_mag(), *bound.colours()]
 
 
-def _leaf_sums(bins: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(bins), values.shape[2]), dtype=values.dtype)
-    for tree_values, reached in zip(values, trees.leaves(bins, splits)):
-        sums += tree_values.take(reached, axis=0)
+def _leaf_sums(roots: np.ndarray, nodes: np.ndarray, values: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(bins), values.shape[1]), dtype=values.dtype)
+    for leaves in trees.reached(bins, nodes, roots):
+        sums += values.take(leaves, axis=0)
     return sums
 
 
-def _boosting_round(
-    training: TrainingSet, params: dict, n_features: int, length: int, seed: list[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one round's trees on the residuals, subtract what they explain, and return their splits and leaf values."""
-    n_trees, random = params["trees_per_round"], np.random.default_rng(seed)
-    mixtures = random.standard_normal((n_trees, length, params["sketch_size"]), dtype=np.float32)
-
-    def tree_rows(block: Block, tree: int) -> tuple:
-        draws = np.random.default_rng([*seed, block["number"], tree]).poisson(block["weight"])
-        return block["bins"], draws, block["residuals"] @ mixtures[tree]
-
-    splits = trees.grow_trees(
-        training,
-        tree_rows,
-        n_trees=n_trees,
-        n_features=n_features,
-        tried=params["features_per_split"],
-        depth=params["max_depth"],
-        min_leaf=params["min_leaf"],
-        random=random,
-    )
-
-    def leaf_totals(block: Block) -> list[np.ndarray]:
-        terms = block["weight"] * np.vstack([np.ones(len(block["weight"])), block["residuals"].T])
-        reached = trees.leaves(block["bins"], splits)
-        return [np.array([[np.bincount(leaf, term, splits.shape[1]) for term in terms] for leaf in reached])]
-
-    totals = training.total(leaf_totals)[0].transpose(0, 2, 1)
-    means = totals[:, :, 1:] / np.maximum(totals[:, :, :1] + params["leaf_penalty"], 1)
-    values = np.ascontiguousarray(means * params["learning_rate"] / n_trees, dtype=np.float32)
-    training.extend(lambda block: {"residuals": block["residuals"] - _leaf_sums(block["bins"], splits, values)})
-    return splits, values
-
-
 def _validate(validation: TrainingSet, series: dict[str, np.ndarray], settings: BasisSettings) -> pa.Table:
     """Three passes over the validation rows, each of which scores all candidates of one stage."""
     grid, rows = settings.grid, []

@@ -1,25 +1,25 @@
 """A random forest on photometry perturbed by its errors (after Carrasco Kind & Brunner 2013).
 
 An object's density is the distribution of the training redshifts in the leaves that it reaches.
+Trees grow until ``minleaf`` stops them, so a model grows with its training set, by some 200 bytes per row.
+One that would not fit ``MAX_MODEL_BYTES`` is refused; a larger ``minleaf`` then gives a smaller one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from redloom.bands import BANDS
 from redloom.estimators import trees
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.base import DENSITY_RESULTS, MAX_MODEL_BYTES, RedshiftEstimator, RedshiftModel, Scorer
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, TrainingSet, training_set
-from redloom.grid import gaussian_kernel, trapezoid_weights, unit_area
+from redloom.grid import area_below, gaussian_kernel, trapezoid_weights, unit_area
 from redloom.operators.features import Photometry
 
-# A model holds at most trees * 2**max_depth * nzbins counts, and settings may not allow more than this.
-MAX_LEAF_COUNTS = 2**26
-
 
 @dataclass(frozen=True)
 class ForestSettings(Settings):
@@ -28,93 +28,108 @@ class ForestSettings(Settings):
     seed: int = 8758
     nrandom: int = 8
     ntrees: int = 5
+    # The bands whose magnitudes are the attributes, by letter or by column. Tables need not have the others.
+    use_atts: tuple[str, ...] = BANDS
     # The least rows in a leaf, and the attributes tried for each split.
     minleaf: int = 5
     natt: int = 3
     # The width, in grid steps, over which a density is smoothed.
     sigmafactor: float = 3.0
+    # An object's confidence is the probability within rmsfactor * (1 + zmode) of its zmode.
+    rmsfactor: float = 0.02
     # Also split on the differences between magnitudes, which trees cannot form themselves.
     use_colours: bool = False
-    max_depth: int = 12
-    max_bins: int = 128
+    # 0 stands for no limit.
+    max_depth: int = 0
+    max_bins: int = 255
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.nrandom * self.ntrees * 2**self.max_depth * self.nzbins > MAX_LEAF_COUNTS:
-            raise ValueError("So many trees of this depth could grow too large to send to every task")
+        if not self.use_atts:
+            raise ValueError("use_atts must name at least one attribute")
+        object.__setattr__(self, "use_atts", tuple(sorted(set(map(self.letter, self.use_atts)), key=BANDS.index)))
+
+    @property
+    def used_bands(self) -> tuple[str, ...]:
+        return self.use_atts
+
+    def attributes(self, per_band: Sequence[str]) -> list[str]:
+        """Of one expression per band, those of the attributes."""
+        return [per_band[BANDS.index(band)] for band in self.use_atts]
 
 
 class ForestModel(RedshiftModel):
-    """The splits of all trees, and for each leaf the shares of its training redshifts by grid point."""
+    """The nodes of all trees, and for each leaf the shares of its training redshifts by grid point."""
 
     algorithm = "forest"
     settings_type = ForestSettings
+    results = f"{DENSITY_RESULTS}, confidence double"
 
     def features(self, bound: Photometry) -> list[str]:
-        return bound.filled_mags()
+        if (trained := tuple(self.state["attributes"].tolist())) != self.settings.use_atts:
+            raise ValueError(f"The model was trained on the bands {', '.join(trained)}, and use_atts names others")
+        return self.settings.attributes(bound.filled_mags())
 
     def scorer(self) -> Scorer:
-        edges, splits, sizes, points, shares, trained_grid = (
-            self.state[name] for name in ("edges", "splits", "leaf_sizes", "leaf_points", "leaf_shares", "grid")
-        )
-        grid, use_colours = self.settings.grid, len(edges) > len(BANDS)
-        sigma = max(self.settings.sigmafactor * (trained_grid[1] - trained_grid[0]), (grid[1] - grid[0]) / 2)
+        edges, nodes, roots, trained_grid = (self.state[name] for name in ("edges", "nodes", "roots", "grid"))
+        sizes, points, shares = (self.state[name] for name in ("leaf_sizes", "leaf_points", "leaf_shares"))
+        settings = self.settings
+        grid, rmsfactor, use_colours = settings.grid, settings.rmsfactor, len(edges) > len(settings.use_atts)
+        sigma = max(settings.sigmafactor * (trained_grid[1] - trained_grid[0]), (grid[1] - grid[0]) / 2)
         smoothing, weights = gaussian_kernel(trained_grid, grid, sigma), trapezoid_weights(grid)
-        # The entries of all leaves lie end to end in ``points`` and ``shares``, tree by tree.
-        first_entry, first_leaf = np.cumsum(sizes) - sizes, splits.shape[1] * np.arange(len(splits))
+        # The entries of all leaves lie end to end in ``points`` and ``shares``, in the order of the nodes.
+        first_entry = np.cumsum(sizes) - sizes
 
         def score(mags: np.ndarray) -> dict[str, np.ndarray]:
-            reached = trees.leaves(trees.to_bins(_attributes(mags, use_colours), edges), splits).T + first_leaf
+            reached = trees.reached(trees.to_bins(_with_colours(mags, use_colours), edges), nodes, roots).T
             entries = _ranges(first_entry[reached].ravel(), sizes[reached].ravel())
             row_starts = np.repeat(np.arange(len(mags)) * len(trained_grid), sizes[reached].sum(axis=1))
             pooled = np.bincount(row_starts + points[entries], shares[entries], len(mags) * len(trained_grid))
-            return {"yvals": unit_area(pooled.reshape(len(mags), -1) @ smoothing, weights)}
+            densities = unit_area(pooled.reshape(len(mags), -1) @ smoothing, weights)
+            zmode = grid[densities.argmax(axis=1)]
+            low, high = area_below(densities, grid, zmode + np.outer([-rmsfactor, rmsfactor], 1 + zmode))
+            return {"yvals": densities, "confidence": high - low}
 
         return score
 
 
 class ForestEstimator(RedshiftEstimator):
-    """Grows all trees of the forest together, in one pass over the training set per level."""
+    """Grows all trees of the forest together."""
 
     model_type = ForestModel
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         settings, bound = self.settings, self.settings.photometry(dataset.schema)
         seed, copies, per_copy, use_colours = settings.seed, settings.nrandom, settings.ntrees, settings.use_colours
+        mags, n_trees = settings.attributes(bound.filled_mags()), copies * per_copy
         with training_set(
             dataset.where(settings.labelled(dataset.schema)),
-            features=bound.filled_mags() + (bound.colours() if use_colours else []),
-            errors=bound.filled_errors(),
+            features=mags + [f"({blue} - {red})" for blue, red in pairwise(mags) if use_colours],
+            errors=settings.attributes(bound.filled_errors()),
             redshift=settings.redshift(dataset.schema),
         ) as training:
             edges = trees.quantile_edges(training, settings.max_bins)
 
             def draw(block: Block) -> Block:
                 random = np.random.default_rng([seed, block["number"]])
-                perturbed = (random.normal(block["features"][:, : len(BANDS)], block["errors"]) for _ in range(copies))
-                bins = [trees.to_bins(_attributes(mags, use_colours), edges) for mags in perturbed]
-                bootstrap = random.poisson(block["weight"], (copies * per_copy, len(block["weight"])))
+                perturbed = (random.normal(block["features"][:, : len(mags)], block["errors"]) for _ in range(copies))
+                bins = [trees.to_bins(_with_colours(values, use_colours), edges) for values in perturbed]
+                bootstrap = random.poisson(block["weight"], (n_trees, len(block["weight"])))
                 return {"bins": bins, "draws": bootstrap.astype(np.float32)}
 
             def tree_rows(block: Block, tree: int) -> tuple:
                 return block["bins"][tree // per_copy], block["draws"][tree], block["redshift"][:, None]
 
             training.extend(draw)
-            splits = trees.grow_trees(
-                training,
-                tree_rows,
-                n_trees=copies * per_copy,
-                n_features=len(edges),
-                tried=settings.natt,
-                depth=settings.max_depth,
-                min_leaf=settings.minleaf,
-                random=np.random.default_rng(seed),
-            )
-            contents = _leaf_contents(training, tree_rows, splits, settings.grid)
-        return ForestModel(settings, {"edges": edges, "splits": splits, "grid": settings.grid, **contents})
-
-
-def _attributes(mags: np.ndarray, use_colours: bool) -> np.ndarray:
+            growth = trees.Growth(len(edges), settings.natt, settings.minleaf, settings.max_depth)
+            seeds = np.random.default_rng(seed).integers(2**63, size=n_trees)
+            nodes = trees.grow_trees(training, tree_rows, seeds, growth, MAX_MODEL_BYTES)
+            contents = _leaf_contents(training, tree_rows, nodes, n_trees, settings.grid)
+        shape = {"attributes": np.array(settings.use_atts), "edges": edges, "nodes": nodes, "roots": np.arange(n_trees)}
+        return ForestModel(settings, shape | contents | {"grid": settings.grid})
+
+
+def _with_colours(mags: np.ndarray, use_colours: bool) -> np.ndarray:
     return np.hstack([mags, mags[:, :-1] - mags[:, 1:]]) if use_colours else mags
 
 
@@ -123,24 +138,30 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def _leaf_contents(training: TrainingSet, tree_rows: trees.TreeRows, splits: np.ndarray, grid: np.ndarray) -> dict:
+def _leaf_contents(
+    training: TrainingSet, tree_rows: trees.TreeRows, nodes: np.ndarray, n_trees: int, grid: np.ndarray
+) -> dict:
     """The share of each leaf's training redshifts at each grid point, for the points that have any."""
-    n_trees, n_leaves, _ = splits.shape
 
     def count(block: Block) -> Iterator[tuple[int, trees.Histogram]]:
         points = np.rint(np.interp(block["redshift"], grid, np.arange(len(grid)))).astype(int)
         for tree in range(n_trees):
             bins, weight, _ = tree_rows(block, tree)
             if len(rows := np.flatnonzero(weight)):
-                cells = trees.leaves(bins[rows], splits[tree : tree + 1])[0] * len(grid) + points[rows]
+                cells = trees.reached(bins[rows], nodes, np.array([tree])) * len(grid) + points[rows]
                 yield tree, trees.tally(cells, weight[None, rows])
 
-    def shares(histogram: trees.Histogram) -> tuple:
-        (leaf, point), (counts,) = np.divmod(histogram[0], len(grid)), histogram[1]
-        sizes = np.bincount(leaf, minlength=n_leaves)
-        return sizes, point.astype(np.uint16), (counts / np.bincount(leaf, counts)[leaf]).astype(np.float32)
+    entry = np.dtype([("leaf", np.int32), ("point", np.min_scalar_type(len(grid))), ("share", np.float32)])
+
+    def shares(histogram: trees.Histogram) -> np.ndarray:
+        (counts,), entries = histogram[1], np.empty(len(histogram[0]), entry)
+        entries["leaf"], entries["point"] = np.divmod(histogram[0], len(grid))
+        entries["share"] = counts / np.bincount(entries["leaf"], counts)[entries["leaf"]]
+        return entries
 
-    found = training.by_key(count, trees.merge, shares, n_trees)
-    empty = np.zeros(n_leaves, int), np.zeros(0, np.uint16), np.zeros(0, np.float32)
-    columns = zip(*(found.get(tree, empty) for tree in range(n_trees)))
-    return dict(zip(("leaf_sizes", "leaf_points", "leaf_shares"), map(np.concatenate, columns)))
+    tasks = min(n_trees, max(training.cores, training.n_blocks))
+    found = training.by_key(count, trees.merge, shares, tasks, MAX_MODEL_BYTES)
+    entries = np.concatenate([np.empty(0, entry), *found.values()])
+    entries = entries[np.argsort(entries["leaf"], kind="stable")]
+    sizes = np.bincount(entries["leaf"], minlength=len(nodes)).astype(np.int32)
+    return {"leaf_sizes": sizes, "leaf_points": entries["point"].copy(), "leaf_shares": entries["share"].copy()}

@@ -111,12 +111,16 @@ class GaussianEstimator(RedshiftEstimator):
             cost = _cost_function(training, settings)
 
             def prepare(block: Block) -> Block:
-                # Copies of a row all count in the fit. As evidence of how well it does, they are one row.
+                # Validation rows go last, so that most chunks of a pass are of one kind.
+                order = np.argsort(-block["trains"], kind="stable")
+                trains, copies, redshift = (block[name][order] for name in ("trains", "weight", "redshift"))
                 return {
                     "features": None,
-                    "inputs": _standardized(block["features"], scaling),
-                    "weight": block["trains"] * block["weight"] * cost(block["redshift"]),
-                    "validates": 1 - block["trains"],
+                    "trains": None,
+                    "inputs": _standardized(block["features"][order], scaling),
+                    "redshift": redshift,
+                    "weight": trains * copies * cost(redshift),
+                    "validates": (1 - trains) * copies,
                 }
 
             training.extend(prepare)
@@ -239,6 +243,8 @@ def _statistics(parameters: Parameters, outlier_density: float, block: Block) ->
     variance = model_variance + 1 / precision
     likelihood = np.exp(np.maximum(-0.5 * residual**2 / variance, -600)) / np.sqrt(2 * np.pi * variance)
     validation = block["validates"] @ np.log(likelihood + outlier_density)
+    if block["validates"].all() and block["validates"].any():
+        return [validation, *[0.0] * 5]
     trust = block["weight"] * likelihood / (likelihood + outlier_density)
 
     weighted = design * (trust * precision)[:, None]
@@ -303,4 +309,4 @@ def _optimize(training: TrainingSet, start: Parameters, settings: GaussianSettin
             spread[name] = 0.99 * spread.get(name, 0.0) + 0.01 * gradient**2
             direction = drift[name] / (1 - 0.9**iteration) / (np.sqrt(spread[name] / (1 - 0.99**iteration)) + 1e-8)
             present[name] = present[name] + step * direction
-    return best
+    return best | {"validation_score": np.array(best_score)}

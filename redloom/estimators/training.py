@@ -2,13 +2,12 @@
 
 Every trainer here is a loop of the same shape: send the present parameters out, have each task
 sum statistics over its own rows, add these sums up, and take a step. Only parameters and sums,
-whose size does not depend on the number of rows, ever leave the executors.
+which are no larger than the model, ever leave the executors.
 
 Only here are rows kept in an RDD. A fit makes up to hundreds of passes, and an RDD keeps each
 partition as ready NumPy arrays and adds up the results in a tree, without planning a query each time.
 """
 
-import gc
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -37,16 +36,16 @@ ROWS_PER_BLOCK = 50_000
 SMALL_BLOCKS, SMALL_BLOCK_ROWS = 8, 2_000
 # No step of a pass adds up more than about this many partial sums in one place.
 FAN_IN = 64
+# Blocks that have been changed this many times are checkpointed, so that a lost one is soon made again.
+VERSIONS_PER_CHECKPOINT = 25
 
 
 class TrainingSet:
     """Cached blocks of training rows. A block that is lost with its executor is read back from a checkpoint."""
 
     def __init__(self, blocks: RDD, n_rows: int):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self._blocks]
-        self._partitions = blocks.getNumPartitions()
-        self.n_rows = n_rows
+        self._blocks, self._cached, self._versions = blocks, [], 0
+        self.n_rows, self.n_blocks, self.cores = n_rows, blocks.getNumPartitions(), blocks.context.defaultParallelism
 
     def total(self, statistics: Callable[[Block], Sequence[Any]], chunk_rows: int | None = None) -> list[np.ndarray]:
         """One pass: the sums over all rows of each of the arrays that the function gives for a block.
@@ -60,24 +59,46 @@ class TrainingSet:
             chunks = ({name: values[start : start + chunk_rows] for name, values in arrays.items()} for start in starts)
             return reduce(_add, map(statistics, chunks))
 
-        depth = max(1, math.ceil(math.log(self._partitions, FAN_IN)))
-        return self._blocks.map(_settled).map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
+        depth = max(1, math.ceil(math.log(self.n_blocks, FAN_IN)))
+        with self._pass() as blocks:
+            return blocks.map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
 
     def extremes(self, name: str) -> np.ndarray:
         """One pass: the least and the greatest value of a vector."""
-        ends = self._blocks.map(lambda block: np.max([-block[name], block[name]], axis=1, initial=-np.inf))
-        return ends.reduce(np.maximum) * [-1, 1]
+        with self._pass() as blocks:
+            ends = blocks.map(lambda block: np.max([-block[name], block[name]], axis=1, initial=-np.inf))
+            return ends.reduce(np.maximum) * [-1, 1]
 
-    def by_key(self, emit: Callable, merge: Callable, finish: Callable, keys: int) -> dict[int, Any]:
-        """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are."""
-        merged = self._blocks.map(_settled).flatMap(emit).reduceByKey(merge, min(keys, self._partitions))
-        return merged.mapValues(finish).collectAsMap()
+    def by_key(
+        self, emit: Callable, merge: Callable, finish: Callable, tasks: int, max_bytes: int | None = None
+    ) -> dict[int, Any]:
+        """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are.
+
+        With ``max_bytes`` the results are arrays, which are measured before they are fetched.
+        """
+        with self._pass() as blocks:
+            results = blocks.flatMap(emit).reduceByKey(merge, tasks).mapValues(finish)
+            if max_bytes is None:
+                return results.collectAsMap()
+            self._cached.insert(0, results.persist(StorageLevel.MEMORY_AND_DISK))
+            if (size := results.values().map(lambda array: array.nbytes).sum()) > max_bytes:
+                raise ValueError(f"A model may hold at most {max_bytes} bytes, and a part of this one has {size}")
+            return results.collectAsMap()
 
     def extend(self, columns: Callable[[Block], Block]) -> None:
         """Add or replace arrays in every block. They are computed during the next pass and then kept."""
-        self._blocks = self._blocks.map(lambda block: block | columns(block)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self._blocks)
-        while len(self._cached) > 2:
+        self._blocks = self._blocks.map(lambda block: block | columns(block))
+
+    @contextmanager
+    def _pass(self) -> Iterator[RDD]:
+        """The present version of the blocks. Once a pass has cached it, the one before it is let go."""
+        if not self._blocks.is_cached:
+            self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            self._versions += 1
+            if self._versions % VERSIONS_PER_CHECKPOINT == 0 and self.n_rows:
+                self._blocks.checkpoint()
+        yield self._blocks
+        while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
 
     def release(self) -> None:
@@ -136,16 +157,6 @@ def feature_moments(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return first, second - np.outer(first, first)
 
 
-def _settled(block: Block) -> Block:
-    """Spark's Python workers collect garbage after every task, which takes longer than a short pass does.
-
-    So the first pass on a worker exempts what is loaded by then, mostly modules, from later collections.
-    """
-    if gc.get_freeze_count() < 10_000:
-        gc.freeze()
-    return block
-
-
 def _add(left: Sequence[Any], right: Sequence[Any]) -> list[np.ndarray]:
     return list(map(np.add, left, right))
 

@@ -1,33 +1,71 @@
-"""Regression trees with several outputs, grown level by level over a distributed training set.
+"""Regression trees with several outputs and of any depth, grown over a distributed training set.
 
-Spark ML's trees predict one number, so the 35 coefficients of a density would take 35 fits.
-Here all trees of a batch grow together, in one pass per level. Each task sums its rows' targets
-per tree, node, feature and bin; the shuffle merges these histograms by tree; and the task that
-gets a tree picks its splits. Only the splits come back.
+Spark ML's trees predict one number, so the 35 coefficients of a density would take 35 fits. Here all
+trees of a batch grow together, in two phases that choose the same splits (after Panda et al. 2009).
 
-Features are coded as bins. A tree is stored like a heap: the children of node k are 2k and 2k + 1,
-and a node that does not split sends every row to the left, so all rows end at the full depth.
+* Large nodes split level by level. Each task sums its rows' targets per node, feature and bin; the
+  shuffle merges these histograms; and only the best splits come back. Rows remember their node.
+* The rows of each node that has become small are sent to one task, which grows its whole subtree.
+
+Features are coded as bins. Trees are lists of nodes, with the roots first. A node is its feature, the
+last bin that goes to the left, and the number of its left child, which the right one follows.
+A leaf sends every row to the left, and is its own left child.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from operator import add, itemgetter
 
 import numpy as np
 
 from redloom.estimators.training import Block, TrainingSet, feature_moments
 
+FEATURE, LAST_LEFT, LEFT_CHILD = range(3)
 NO_SPLIT = 255
-MAX_DEPTH = 16
+
+# A node is small if its rows weigh no more than this.
+SMALL_NODE = 50_000
+# A task merges the histograms of this many large nodes, or grows about this many small ones.
+NODES_PER_TASK = 16
 
 # Bin edges are read off a histogram of this many cells, over this many standard deviations around the mean.
 _FINE_CELLS, _FINE_REACH = 16_384, 8
 
+# A leaf that may still split. Its seed orders the features, of which it has tried ``turn`` portions in vain.
+_OPEN = np.dtype([("node", int), ("seed", np.uint64), ("depth", int), ("turn", int), ("weight", float)])
+
 # Gives a block's bins, row weights and targets for the tree of the given number.
 TreeRows = Callable[[Block, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 # The numbers of the occupied cells, and for each the sums of the weight and of the weighted targets.
 Histogram = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Growth:
+    """A node splits on the best of ``tried`` random features, or of further ones if these allow no split.
+
+    It stays a leaf if no feature can give both sides a weight of ``min_leaf``, or at ``max_depth`` if that is not 0.
+    """
+
+    n_features: int
+    tried: int
+    min_leaf: float
+    max_depth: int = 0
+
+    def offers(self, leaves: np.ndarray) -> np.ndarray:
+        """The features that each open leaf tries next. They follow from its place in its tree alone."""
+        order = _derived(leaves["seed"], 2 + self.n_features)[:, 2:].argsort(axis=1)
+        tried = min(self.tried, self.n_features)
+        return np.take_along_axis(order, (leaves["turn"][:, None] * tried + np.arange(tried)) % self.n_features, axis=1)
+
+    def still_open(self, leaves: np.ndarray) -> np.ndarray:
+        """Those of the leaves that may split."""
+        is_heavy, is_shallow = leaves["weight"] >= 2 * self.min_leaf, leaves["depth"] < (self.max_depth or math.inf)
+        return leaves[is_heavy & is_shallow & (leaves["turn"] * self.tried < self.n_features)]
+
+
 def quantile_edges(training: TrainingSet, n_bins: int) -> np.ndarray:
     """For each column of ``features``, the edges between bins that hold about equally many rows."""
     if not 2 <= n_bins <= NO_SPLIT:
@@ -50,76 +88,61 @@ def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8)
 
 
-def leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The leaf, counted from 0, that each row reaches in each tree, as a matrix of trees by rows.
-
-    ``splits[tree, node]`` is the node's feature and the last bin that goes to the left.
-    """
-    n_trees, n_nodes, _ = splits.shape
-    feature, last_left = splits[:, :, 0].ravel(), splits[:, :, 1].ravel()
-    tree_start, row_start = n_nodes * np.arange(n_trees)[:, None], bins.shape[1] * np.arange(len(bins))
-    node = np.ones((n_trees, len(bins)), dtype=np.intp)
-    for _ in range(n_nodes.bit_length() - 1):
-        at = tree_start + node
-        node += node + (bins.take(row_start + feature.take(at)) > last_left.take(at))
-    return node - n_nodes
+def reached(bins: np.ndarray, nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches from each of the roots, as a matrix of roots by rows."""
+    found = np.repeat(roots, len(bins))
+    moving, at, rows = np.arange(len(found)), found, np.tile(np.arange(len(bins)), len(roots))
+    while len(moving):
+        # A step costs less than sorting out the rows that have arrived, and does not move these.
+        for _ in range(8 if len(moving) == len(found) else 3):
+            at = _step(bins, rows, nodes, at)
+        found[moving] = at
+        onward = nodes[at, LEFT_CHILD] != at
+        moving, at, rows = moving[onward], at[onward], rows[onward]
+    return found.reshape(len(roots), len(bins))
 
 
 def grow_trees(
-    training: TrainingSet,
-    tree_rows: TreeRows,
-    n_trees: int,
-    n_features: int,
-    tried: int,
-    depth: int,
-    min_leaf: float,
-    random: np.random.Generator,
+    training: TrainingSet, tree_rows: TreeRows, seeds: np.ndarray, growth: Growth, max_bytes: int | None = None
 ) -> np.ndarray:
-    """The splits of trees that minimise the squared error of their targets, trying ``tried`` features per node."""
-    if not 1 <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}, not {depth}")
-    tried = min(tried, n_features)
-    splits = np.tile(np.array([0, NO_SPLIT], np.uint8), (n_trees, 2**depth, 1))
-    growing = np.ones((n_trees, 1), dtype=bool)
-    for level in range(depth):
-        if not growing.any():
-            break
-        offers = [random.random((nodes.sum(), n_features)).argsort()[:, :tried].astype(np.uint8) for nodes in growing]
-        emit = partial(_histograms, tree_rows, splits[:, : 2**level], growing, offers)
-        chosen = training.by_key(emit, merge, partial(_best_splits, tried, min_leaf), n_trees)
-        children = np.zeros((n_trees, 2**level, 2), dtype=bool)
-        for tree, (slots, offer, last_left, weights) in chosen.items():
-            nodes = np.flatnonzero(growing[tree])[slots]
-            splits[tree, 2**level + nodes] = np.column_stack([offers[tree][slots, offer], last_left])
-            children[tree, nodes] = weights >= 2 * min_leaf
-        growing = children.reshape(n_trees, -1)
-    return splits
-
-
-def _histograms(
-    tree_rows: TreeRows, splits: np.ndarray, growing: np.ndarray, offers: list[np.ndarray], block: Block
-) -> Iterator[tuple[int, Histogram]]:
-    for tree in np.flatnonzero(growing.any(axis=1)).tolist():
-        bins, weight, targets = tree_rows(block, tree)
-        rows = np.flatnonzero(weight)
-        node = leaves(bins[rows], splits[tree : tree + 1])[0]
-        rows, node = rows[growing[tree, node]], node[growing[tree, node]]
-        if len(rows):
-            slot, tried = np.cumsum(growing[tree])[node] - 1, offers[tree].shape[1]
-            cells = (slot[:, None] * tried + np.arange(tried)) * 256 + bins[rows[:, None], offers[tree][slot]]
-            terms = weight[rows] * np.vstack([np.ones(len(rows)), targets[rows].T])
-            yield tree, tally(cells.ravel(), np.repeat(terms, tried, axis=1))
+    """The nodes of one tree per seed, with splits that minimise the squared error of the targets.
+
+    Trees that turn out to take more than ``max_bytes`` are refused before they are fetched.
+    """
+    nodes, leaves = _new_leaves(0, len(seeds)), np.zeros(len(seeds), _OPEN)
+    leaves["node"], leaves["seed"], leaves["weight"] = np.arange(len(seeds)), seeds, training.n_rows
+    leaves, rows = growth.still_open(leaves), _PlacedRows(tree_rows, len(seeds), at_roots=True)
+    while (is_large := leaves["weight"] > SMALL_NODE).any():
+        large = leaves[is_large]
+        offers = growth.offers(large)
+        emit, choose = partial(rows.histograms, large, offers), partial(_best_splits, offers.shape[1], growth.min_leaf)
+        found = training.by_key(emit, merge, choose, math.ceil(len(large) / NODES_PER_TASK))
+        leaves = leaves[~is_large]
+        for _, best in sorted(found.items()):
+            nodes, opened = _split(nodes, large, offers, best)
+            leaves = np.concatenate([leaves, growth.still_open(opened)])
+        training.extend(partial(rows.moved_on, nodes))
+        rows = _PlacedRows(tree_rows, len(seeds), at_roots=False)
+
+    tasks = max(min(len(leaves), training.cores), math.ceil(leaves["weight"].sum() / SMALL_NODE / NODES_PER_TASK), 1)
+    subtrees = training.by_key(partial(rows.by_leaf, leaves), add, partial(_grow_subtree, growth), tasks, max_bytes)
+    parts, n_nodes = [nodes.copy()], len(nodes)
+    for slot, subtree in sorted(subtrees.items()):
+        if len(subtree) > 1:
+            renumbered = subtree + np.int32([0, 0, n_nodes - 1])
+            parts[0][leaves["node"][slot]] = renumbered[0]
+            parts.append(renumbered[1:])
+            n_nodes += len(subtree) - 1
+    return np.concatenate(parts)
 
 
 def tally(cells: np.ndarray, terms: np.ndarray) -> Histogram:
-    """Sum each row of ``terms`` by cell, keeping only the occupied cells, in rising order."""
-    occupied = np.zeros(cells.max() + 1, dtype=bool)
-    occupied[cells] = True
-    numbers = np.flatnonzero(occupied).astype(np.int32)
-    place = np.empty(len(occupied), dtype=np.int32)
-    place[numbers] = np.arange(len(numbers))
-    places = place[cells].astype(np.intp)
-    return numbers, np.array([np.bincount(places, term) for term in terms])
+    """Sum each row of ``terms`` by cell, keeping only the occupied cells, in rising order.
+
+    ``cells`` may have several rows, each of which gives every column of ``terms`` a cell.
+    """
+    numbers, places = np.unique(cells.ravel(), return_inverse=True)
+    return numbers, np.array([np.bincount(places, np.resize(term, len(places))) for term in terms])
 
 
 def merge(left: Histogram, right: Histogram) -> Histogram:
@@ -127,23 +150,121 @@ def merge(left: Histogram, right: Histogram) -> Histogram:
     return tally(np.concatenate([left[0], right[0]]), np.hstack([left[1], right[1]]))
 
 
+@dataclass(frozen=True)
+class _PlacedRows:
+    """A block's rows by the node that they have reached in each tree."""
+
+    tree_rows: TreeRows
+    n_trees: int
+    at_roots: bool
+
+    def moved_on(self, nodes: np.ndarray, block: Block) -> Block:
+        rows, trees = np.arange(len(block["weight"])), range(self.n_trees)
+        return {"nodes": [_step(self.tree_rows(block, tree)[0], rows, nodes, self._at(block, tree)) for tree in trees]}
+
+    def histograms(self, leaves: np.ndarray, offers: np.ndarray, block: Block) -> Iterator[tuple[int, Histogram]]:
+        for key, slots, (bins, weight, targets) in self._grouped(leaves, NODES_PER_TASK, block):
+            yield key, _histogram(bins, _terms(weight, targets), slots, offers)
+
+    def by_leaf(self, leaves: np.ndarray, block: Block) -> Iterator[tuple[int, list]]:
+        for slot, _, rows in self._grouped(leaves, 1, block):
+            yield slot, [(block["number"], leaves[slot : slot + 1], *rows)]
+
+    def _grouped(self, leaves: np.ndarray, together: int, block: Block) -> Iterator[tuple]:
+        """The rows of each run of ``together`` leaves, with the *slot* of each row: its leaf's place among all."""
+        slot_of = np.full(leaves["node"].max(initial=0) + 2, -1)
+        slot_of[leaves["node"]] = np.arange(len(leaves))
+        for tree in range(self.n_trees):
+            columns, slots = self.tree_rows(block, tree), slot_of.take(self._at(block, tree), mode="clip")
+            wanted = np.flatnonzero((slots >= 0) & (columns[1] > 0))
+            wanted = wanted[np.argsort(slots[wanted], kind="stable")]
+            keys, firsts = np.unique(slots[wanted] // together, return_index=True)
+            for key, rows in zip(keys.tolist(), np.split(wanted, firsts[1:])):
+                yield key, slots[rows], [column[rows] for column in columns]
+
+    def _at(self, block: Block, tree: int) -> np.ndarray:
+        return np.full(len(block["weight"]), tree) if self.at_roots else block["nodes"][tree]
+
+
+def _grow_subtree(growth: Growth, chunks: list[tuple]) -> np.ndarray:
+    """The nodes below one leaf, which becomes node 0, from all its rows."""
+    _, (leaves, *_), *columns = zip(*sorted(chunks, key=itemgetter(0)))
+    bins, weight, targets = map(np.concatenate, columns)
+    nodes, at, terms, leaves = _new_leaves(0, 1), np.zeros(len(bins), int), _terms(weight, targets), leaves.copy()
+    leaves["node"] = 0
+    while len(leaves):
+        slot_of = np.full(len(nodes), -1)
+        slot_of[leaves["node"]] = np.arange(len(leaves))
+        if not (is_open := slot_of[at] >= 0).all():
+            bins, terms, at = bins[is_open], terms.compress(is_open, axis=1), at[is_open]
+        offers = growth.offers(leaves)
+        best = _best_splits(offers.shape[1], growth.min_leaf, _histogram(bins, terms, slot_of[at], offers))
+        nodes, opened = _split(nodes, leaves, offers, best)
+        leaves, at = growth.still_open(opened), _step(bins, np.arange(len(bins)), nodes, at)
+    return nodes
+
+
+def _split(nodes: np.ndarray, leaves: np.ndarray, offers: np.ndarray, best: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Carry out ``_best_splits``. Gives the new list of nodes, and the new leaves with those that found no split."""
+    slot, offer, last_left, weights = best
+    splits = last_left != NO_SPLIT
+    parents, unsplit = leaves[slot[splits]], leaves[slot[~splits]]
+    unsplit["turn"] += 1
+    children = np.zeros(2 * len(parents), _OPEN)
+    children["node"], children["weight"] = len(nodes) + np.arange(len(children)), weights[splits].ravel()
+    children["seed"], children["depth"] = _derived(parents["seed"], 2).ravel(), np.repeat(parents["depth"] + 1, 2)
+    nodes = np.concatenate([nodes, _new_leaves(len(nodes), len(children))])
+    nodes[parents["node"]] = np.column_stack([offers[slot, offer][splits], last_left[splits], children["node"][::2]])
+    return nodes, np.concatenate([children, unsplit])
+
+
+def _new_leaves(first: int, count: int) -> np.ndarray:
+    return np.column_stack([np.zeros(count), np.full(count, NO_SPLIT), first + np.arange(count)]).astype(np.int32)
+
+
+def _derived(seeds: np.ndarray, count: int) -> np.ndarray:
+    """The first numbers that the generator SplitMix64 draws from each seed."""
+    values = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values
+
+
+def _step(bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    feature, last_left, left_child = nodes.take(at, axis=0).T
+    return left_child + (bins.take(rows * bins.shape[1] + feature) > last_left)
+
+
+def _terms(weight: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return weight * np.vstack([np.ones(len(weight)), np.ascontiguousarray(targets.T)])
+
+
+def _histogram(bins: np.ndarray, terms: np.ndarray, slots: np.ndarray, offers: np.ndarray) -> Histogram:
+    places = slots[:, None] * offers.shape[1] + np.arange(offers.shape[1])
+    return tally((places * 256 + np.take_along_axis(bins, offers[slots], axis=1)).T, terms)
+
+
 def _best_splits(tried: int, min_leaf: float, histogram: Histogram) -> tuple[np.ndarray, ...]:
-    """Per growing node: its slot, the best of its offered features, the last left bin, and both sides' weights."""
+    """Per open leaf: its slot, the best of its offered features, the last left bin, and both sides' weights."""
     cells, sums = histogram
     begins = np.flatnonzero(np.diff(cells >> 8, prepend=-1))
     lengths = np.diff(begins, append=len(cells))
-    running = np.cumsum(sums, axis=1)
-    left = running - np.repeat((running - sums)[:, begins], lengths, axis=1)
-    right = np.repeat(left[:, begins + lengths - 1], lengths, axis=1) - left
-    allowed = np.minimum(left[0], right[0]) >= max(min_leaf, 1)
-    explained = sum((side[1:] ** 2).sum(axis=0) / np.maximum(side[0], 1) for side in (left, right))
+
+    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(values)
+        before, through = running[begins] - values[begins], running[begins + lengths - 1]
+        return running - np.repeat(before, lengths), np.repeat(through, lengths) - running
+
+    weights, squares = np.array(sides(sums[0])), np.zeros((2, len(cells)))
+    for values in sums[1:]:
+        for square, side in zip(squares, sides(values)):
+            square += side * side
+    allowed = weights.min(axis=0) >= max(min_leaf, 1)
     # Single precision makes splits of equal merit tie, whatever order their sums were added up in.
-    merit = np.where(allowed, explained, -1.0).astype(np.float32)
+    merit = np.where(allowed, (squares / np.maximum(weights, 1)).sum(axis=0), -1.0).astype(np.float32)
 
     slot, offer = np.divmod(cells >> 8, tried)
     firsts = np.flatnonzero(np.diff(slot, prepend=-1))
     is_best = merit == np.repeat(np.maximum.reduceat(merit, firsts), np.diff(firsts, append=len(cells)))
     best = np.minimum.reduceat(np.where(is_best, np.arange(len(cells)), len(cells)), firsts)
-    to_right = np.where(allowed[best], right[0, best], 0)
-    weights = np.column_stack([left[0, best] + right[0, best] - to_right, to_right])
-    return slot[best], offer[best], np.where(allowed[best], cells[best] & 255, NO_SPLIT), weights
+    return slot[best], offer[best], np.where(allowed[best], cells[best] & 255, NO_SPLIT), weights[:, best].T

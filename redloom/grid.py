@@ -42,6 +42,15 @@ def values_at(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarray) ->
     return left_share * densities[rows, left] + right_share * densities[rows, left + 1]
 
 
+def area_below(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
+    """Each row's area from the start of the grid up to that row's redshift, of which there may be several sets."""
+    redshifts, rows = np.clip(redshifts, grid[0], grid[-1]), np.arange(len(densities))
+    right = _neighbours(grid, redshifts)[0] + 1
+    up_to_points = np.cumsum((densities[:, :-1] + densities[:, 1:]) * (np.diff(grid) / 2), axis=1)
+    beyond = (values_at(densities, grid, redshifts) + densities[rows, right]) * (grid[right] - redshifts) / 2
+    return up_to_points[rows, right - 1] - beyond
+
+
 def interpolate(densities: np.ndarray, grid: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Every row's density at every point of another grid; 0 outside its own."""
     left, left_share, right_share = _neighbours(grid, target)

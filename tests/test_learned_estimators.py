@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
-from redloom.estimators import gaussian_process, trees
-from redloom.estimators.basis_density import BasisEstimator, cosines, remove_bumps
+from redloom.estimators import forest, gaussian_process, trees
+from redloom.estimators.basis_density import REGRESSION_DEFAULTS, BasisEstimator, cosines, remove_bumps
 from redloom.estimators.forest import ForestEstimator
 from redloom.estimators.gaussian_process import GaussianEstimator, GaussianSettings
 from redloom.estimators.registry import estimator_type, load_model
@@ -83,20 +83,90 @@ def result_of(spark, medium_tables):
         estimation.raw_to_redshift_distribution,
         estimation.train_forest_density,
         estimation.estimate_forest_density,
+        estimation.forest_redshift_confidence,
         estimation.train_and_estimate_template,
     ]
     return run_all(spark, medium_tables, queries)
 
 
-@pytest.mark.parametrize("query", [estimation.train_basis_density, estimation.train_forest_density])
+@pytest.mark.parametrize(
+    "query", [estimation.train_basis_density, estimation.train_forest_density, estimation.forest_redshift_confidence]
+)
 def test_densities_on_the_independent_sample(result_of, medium_tables, query):
     rows = joined(result_of(query), rows_of(medium_tables, "nested_objects"), ["id"])
+    rows = [row | {"mag_u": None} for row in rows] if query is estimation.forest_redshift_confidence else rows
     assert_proper_densities(rows)
     rows = [row for row in rows if slow.is_labelled(row) and row["yvals"]]
     assert error_ratio(column(rows, "zmode"), column(rows, "redshift"), median_label(medium_tables)) < 0.3
     assert np.mean([slow.loss(row["yvals"], row["redshift"]) for row in rows]) < -1.5
 
 
+def test_confidence_is_the_probability_around_the_mode(result_of):
+    for row in result_of(estimation.forest_redshift_confidence).to_pylist():
+        if row["yvals"] is None:
+            assert row["confidence"] is None
+            continue
+        around = np.linspace(*np.clip(row["zmode"] + 0.02 * (1 + row["zmode"]) * np.array([-1, 1]), 0, 3), 5001)
+        assert row["confidence"] == pytest.approx(np.trapezoid(np.interp(around, GRID, row["yvals"]), around), abs=1e-6)
+
+
+def test_a_forest_needs_only_its_attributes_and_keeps_to_them(spark, small_tables):
+    sample, objects = table(spark, small_tables, "spec_objects"), table(spark, small_tables, "mag_objects")
+    trainer = ForestEstimator(use_atts=["mag_r", "g", "mag_i"], use_colours=True)
+    model = trainer.fit(sample)
+    assert trainer.fit(sample.drop("mag_u", "magerr_y")).fingerprint() == model.fingerprint()
+    narrow, wide = (
+        model.configured({"rmsfactor": factor}).transform(objects.drop("mag_z")).toPandas().confidence.dropna()
+        for factor in (0.02, 5)
+    )
+    assert narrow.max() < 0.9 and np.allclose(wide, 1)
+    with pytest.raises(ValueError, match="mag_g"):
+        model.transform(objects.drop("mag_g"))
+    with pytest.raises(ValueError, match="trained on the bands g, r, i"):
+        model.configured({"use_atts": ["u", "g", "r"]}).transform(objects)
+
+
+def test_only_the_least_leaf_size_ends_the_growth_of_a_tree(spark):
+    # Each split of these targets takes the two largest off, so the tree is a chain of 29 splits.
+    rows = spark.range(60).selectExpr("id AS useful", "0 AS useless", "pow(2, id) AS target")
+
+    def tree_rows(block, tree):
+        return block["bins"].astype(np.uint8), block["weight"], block["target"][:, None]
+
+    with training_set(rows, bins=["useless", "useful", "useless"], target="target") as training:
+        nodes = trees.grow_trees(training, tree_rows, np.array([7]), trees.Growth(n_features=3, tried=1, min_leaf=2))
+    (reached,) = trees.reached(np.uint8([[0, value, 0] for value in range(60)]), nodes, np.array([0]))
+    assert np.unique(reached, return_counts=True)[1].tolist() == [2] * 30
+    assert (np.diff(reached[2:]) <= 0).all()
+
+
+def test_a_forest_is_refused_by_its_real_size_and_scores_on_any_grid(spark, small_tables, monkeypatch):
+    sample, objects = table(spark, small_tables, "spec_objects"), table(spark, small_tables, "mag_objects")
+    model = ForestEstimator().fit(sample).configured({"nzbins": 1001})
+    densities = np.stack(model.transform(model.scorable(objects)).toPandas().yvals)
+    assert np.allclose(np.trapezoid(densities, np.linspace(0, 3, 1001)), 1)
+    monkeypatch.setattr(forest, "MAX_MODEL_BYTES", model.state["nodes"].nbytes - 1)
+    with pytest.raises(ValueError, match="A model may hold at most"):
+        ForestEstimator().fit(sample)
+    ForestEstimator(minleaf=100, nzbins=3).fit(sample)
+
+
+@pytest.mark.parametrize("algorithm", ["basis", "forest"])
+def test_nodes_split_alike_whether_they_count_as_large_or_small(spark, small_tables, monkeypatch, algorithm):
+    trainer, sample = estimator_type(algorithm)(**BRIEF[algorithm]), table(spark, small_tables, "spec_objects")
+    within_tasks = trainer.fit(sample).transform(sample).toArrow()
+    monkeypatch.setattr(trees, "SMALL_NODE", 40)
+    monkeypatch.setattr("redloom.estimators.training.VERSIONS_PER_CHECKPOINT", 3)
+    assert_same_rows(trainer.fit(sample).transform(sample), within_tasks)
+
+
+def test_boosting_goes_on_until_the_validation_error_stops_falling(spark, medium_tables):
+    state = BasisEstimator().fit(table(spark, medium_tables, "spec_objects")).state
+    *falling, last = state["validation_errors"]
+    assert len(falling) > 4 and (np.diff(falling) < 0).all() and last >= falling[-1]
+    assert len(state["roots"]) == len(falling) * REGRESSION_DEFAULTS["trees_per_round"]
+
+
 def test_gaussians_on_the_independent_sample(result_of, medium_tables):
     result = result_of(estimation.train_gaussian_process)
     rows = joined(result, rows_of(medium_tables, "nested_objects"), ["id"])
@@ -240,7 +310,8 @@ def test_training_names_a_missing_column(spark, small_tables, algorithm, missing
         (BasisEstimator, {"basis_system": "wavelet"}),
         (BasisEstimator, {"regression_params": {"depth": 3}}),
         (BasisEstimator, {"ref_band": "mag_k"}),
-        (ForestEstimator, {"ntrees": 5_000}),
+        (ForestEstimator, {"use_atts": []}),
+        (ForestEstimator, {"use_atts": ["mag_g", "size"]}),
         (ForestEstimator, {"bands": ["a", "b"]}),
         (GaussianEstimator, {"gpz_method": "XY"}),
         (GaussianEstimator, {"log_errors": "yes"}),
@@ -260,7 +331,9 @@ def test_split_keeps_an_object_together_and_does_not_depend_on_other_rows(spark,
         assert abs(part.mean() - 0.75) <= 4 * np.sqrt(0.1875 / len(part))
 
 
-def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark):
+@pytest.mark.parametrize("small_node", [1, 150, 400])
+def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark, monkeypatch, small_node):
+    monkeypatch.setattr(trees, "SMALL_NODE", small_node)
     random = np.random.default_rng(5)
     bins = random.integers(0, 12, (400, 3))
     targets = np.column_stack([np.sin(bins[:, 0]) + bins[:, 1] // 6, bins[:, 2] / 5]) + random.normal(0, 0.1, (400, 2))
@@ -270,7 +343,7 @@ def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark):
         return block["bins"].astype(np.uint8), block["weight"], block["targets"]
 
     with training_set(rows, bins=["a", "b", "c"], targets=["s", "t"]) as training:
-        splits = trees.grow_trees(training, tree_rows, 1, n_features=3, tried=3, depth=5, min_leaf=20, random=random)
+        nodes = trees.grow_trees(training, tree_rows, np.array([1]), trees.Growth(3, 3, min_leaf=20, max_depth=5))
 
     def squared_error(*groups):
         return sum(((targets[group] - targets[group].mean(axis=0)) ** 2).sum() for group in groups)
@@ -282,7 +355,7 @@ def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark):
             return [tuple(np.flatnonzero(group))]
         return [leaf for half in min(halves, key=lambda pair: squared_error(*pair)) for leaf in search(half, depth - 1)]
 
-    (reached,) = trees.leaves(bins.astype(np.uint8), splits)
+    (reached,) = trees.reached(bins.astype(np.uint8), nodes, np.array([0]))
     assert {tuple(np.flatnonzero(reached == leaf)) for leaf in reached} == set(search(np.ones(400, bool), 5))
 
 
@@ -322,12 +395,17 @@ def test_gaussian_process_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
-def test_many_copies_of_a_validation_row_do_not_sway_the_gaussian_widths(spark, medium_tables):
-    sample, trainer = table(spark, medium_tables, "spec_objects"), GaussianEstimator(**BRIEF["gaussian"])
-    held_out = sample.where(f"redshift BETWEEN 0 AND 3 AND NOT {is_training(['objectid'], 0.75, 87)}").first()
-    flooded = sample.union(spark.createDataFrame([held_out] * 700, sample.schema))
-    plain, swayed = (trainer.fit(rows).state["width_scale"] for rows in (sample, flooded))
-    assert swayed == pytest.approx(plain, rel=0.15)
+def test_a_validation_row_that_is_given_twice_counts_twice(spark, small_tables):
+    sample, trains = table(spark, small_tables, "spec_objects"), is_training(["objectid"], 0.75, 87)
+    held_out = sample.where(f"redshift BETWEEN 0.5 AND 1 AND NOT {trains}").first().asDict()
+
+    def validation_score(*redshifts):
+        """The photometry is the same in all calls, and so is the fit; only the labels of two copies differ."""
+        copies = spark.createDataFrame([held_out | {"redshift": redshift} for redshift in redshifts], sample.schema)
+        return GaussianEstimator(max_iter=2).fit(sample.where(trains).union(copies)).state["validation_score"]
+
+    both_near, mixed, both_far = validation_score(0.7, 0.7), validation_score(0.7, 2.9), validation_score(2.9, 2.9)
+    assert both_near > both_far and mixed == pytest.approx((both_near + both_far) / 2)
 
 
 @pytest.mark.parametrize("method, weighting", [("GL", "balanced"), ("VD", "normalized")])
