@@ -1,37 +1,28 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizer.json`` file.
 
-A task cuts a block of its texts at white space and encodes each distinct chunk once. The file's own
-normaliser and splitter, as the tokenizers package provides them, turn a chunk into words. All distinct
-words are then merged together through one pair occurrence index (see ``pair_index``). Nothing is
-shuffled, and only the tokenizer is broadcast.
+A task cuts a block of its texts at white space, and splits each distinct chunk into words once (see
+``word_splitter``). All distinct words are then merged together through one pair occurrence index (see
+``pair_index``). Nothing is shuffled, and only the tokenizer is broadcast.
 """
 
 import json
-import re
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from redloom.llm.pair_index import MergeRules, merge_words
 from redloom.llm.rows import text_or_empty
-from redloom.llm.texts import NOT_SPACE, WHITE_SPACE, block_udf, byte_classes, byte_view, cut_bytes, offsets_of
+from redloom.llm.texts import block_udf, byte_view, cut_bytes, offsets_of
+from redloom.llm.word_splitter import SPECIAL_MARK, WordSplitter, byte_alphabet, spelled_bytes
 
 # Larger blocks repeat fewer words and visit each rule less often, but take more memory.
 BLOCK_BYTES = 6 * 2**20
 BLOCK_TOKENS = 2**20
 
-# The first bytes of the white space characters outside ASCII, in UTF-8.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-
-# The splitting patterns for which it is known that no word reaches over the place where a chunk is cut.
-_SAFE_PATTERNS = [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", r"\s+"]
-
 
 def encode(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
     """Add ``token_ids``: the whole text's tokens, with no truncation, padding or tokens of a template.
@@ -73,7 +64,7 @@ class BpeTokenizer:
     ``spellings`` has what each token decodes to, and ``joiner`` what stands between two of them.
     """
 
-    splitter_json: str
+    splitter: WordSplitter
     special_ids: dict[str, int]
     byte_ids: np.ndarray
     rules: MergeRules
@@ -86,7 +77,7 @@ class BpeTokenizer:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         _check_supported(spec)
-        vocabulary, alphabet = spec["model"]["vocab"], _byte_alphabet()
+        splitter, vocabulary, alphabet = WordSplitter.from_spec(spec), spec["model"]["vocab"], byte_alphabet()
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         endings = ["", spec["model"].get("end_of_word_suffix") or ""]
         byte_ids = np.array([[vocabulary[letter + ending] for letter in alphabet] for ending in endings], np.int32)
@@ -94,27 +85,21 @@ class BpeTokenizer:
         rules = np.array([[vocabulary[token] for token in (a, b, a + b)] for a, b in pairs], np.int32).reshape(-1, 3)
 
         # Without a decoder, a file's tokens are spelled as they stand in it, with spaces between them.
-        as_bytes = str.maketrans(alphabet, bytes(range(256)).decode("latin-1"))
         spelled = {
-            number: token.translate(as_bytes).encode("latin-1") if spec["decoder"] else token.encode()
+            number: spelled_bytes(token) if spec["decoder"] else token.encode()
             for token, number in vocabulary.items()
             if token not in special_ids
         } | {number: token.encode() for token, number in special_ids.items()}
         spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.large_binary())
-        splitter = json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
         return cls(splitter, special_ids, byte_ids, MergeRules(*rules.T), spellings, b"" if spec["decoder"] else b" ")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of some texts."""
         data, offsets = byte_view(texts)
-        cuts = self._chunk_cuts(data, offsets)
+        cuts = self.splitter.chunk_cuts(data, offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        words, counts = [], []
-        for chunk in chunks.dictionary.to_pylist():
-            found = self._split(chunk.decode(errors="replace"))
-            words += found
-            counts.append(len(found))
-        words = pa.array(words, pa.large_string()).dictionary_encode()
+        words, counts = self.splitter.split(chunks.dictionary.to_pylist())
+        words = pa.array(words, pa.large_binary()).dictionary_encode()
         by_chunk = _concatenated(self._encode_words(words.dictionary), words.indices, offsets_of(counts))
         return _concatenated(by_chunk, chunks.indices, np.searchsorted(cuts, offsets))
 
@@ -128,43 +113,12 @@ class BpeTokenizer:
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, spelled), pa.scalar(self.joiner, spelled.type))
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _chunk_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut before the last white space in front of a word, since that one may belong to the word."""
-        special_leads = bytes(token.encode()[0] for token in self.special_ids)
-        begins_word = byte_classes(1, {WHITE_SPACE + _WIDE_SPACE_LEADS + special_leads: 0})
-        begins = np.zeros(len(data) + 1, dtype=bool)
-        begins[:-2] = begins_word.take(data[1:]) > NOT_SPACE.take(data[:-1])
-        begins[offsets[1:] - 1] = False
-        begins[offsets] = True
-        return np.flatnonzero(begins)
-
-    def _split(self, chunk: str) -> list[str]:
-        """The words of a chunk in the byte alphabet. A special token is marked by a space, which that lacks."""
-        special, normalize, pre_tokenize = self._splitter
-        words = []
-        for number, piece in enumerate(special.split(chunk)):
-            words += [f" {piece}"] if number % 2 else [word for word, _ in pre_tokenize(normalize(piece))]
-        return words
-
-    @cached_property
-    def _splitter(self) -> tuple:
-        parts = Tokenizer.from_str(self.splitter_json)
-        spellings = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
-        normalize = parts.normalizer.normalize_str if parts.normalizer else str
-        return re.compile(f"({spellings})"), normalize, parts.pre_tokenizer.pre_tokenize_str
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        special = pc.index_in(words, pa.array([f" {token}" for token in self.special_ids], words.type))
+        special = pc.index_in(words, pa.array([SPECIAL_MARK + name.encode() for name in self.special_ids], words.type))
         is_special = special.is_valid()
-        words = pc.if_else(is_special, " ", words)
-        offsets = offsets_of(pc.utf8_length(words).to_numpy())
-        letters = np.frombuffer(byte_view(words)[0].tobytes().decode().encode("utf-16-le"), "<u2")
-        alphabet = np.array([ord(letter) for letter in _byte_alphabet()])
-        ids = np.zeros((2, alphabet.max() + 1), np.int32)
-        ids[:, alphabet] = self.byte_ids
-
-        symbols, last = ids[0, letters], offsets[1:] - 1
-        symbols[last] = ids[1, letters[last]]
+        data, offsets = byte_view(pc.if_else(is_special, SPECIAL_MARK, words))
+        symbols, last = self.byte_ids[0, data], offsets[1:] - 1
+        symbols[last] = self.byte_ids[1, data[last]]
         symbols[last[np.asarray(is_special)]] = np.array([*self.special_ids.values()])[special.drop_null().to_numpy()]
         tokens, offsets = merge_words(symbols, offsets, self.rules)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens)
@@ -176,28 +130,10 @@ def _concatenated(lists: pa.ListArray, chosen: pa.Array, offsets: np.ndarray) ->
     return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
 
 
-def _byte_alphabet() -> str:
-    """The character that stands for each byte: itself if it is visible, else the next free one from 256 on."""
-    visible, spare = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}, iter(range(256, 512))
-    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
-
-
 def _check_supported(spec: dict) -> None:
-    def steps(part: dict | None, plural: str) -> list[dict]:
-        return part.get(plural, [part]) if part else []
-
-    splitters, model = steps(spec["pre_tokenizer"], "pretokenizers"), spec["model"]
-    refused = [] if model.get("type") == "BPE" else ["a model other than BPE"]
-    refused += [] if splitters and splitters[-1]["type"] == "ByteLevel" else ["words that are not made of bytes"]
-    refused += [option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)]
-    for step in steps(spec["normalizer"], "normalizers") + splitters + steps(spec["decoder"], "decoders"):
-        is_safe = step["type"] in ("NFC", "NFD", "Lowercase", "ByteLevel")
-        if not (is_safe or step.get("pattern", {}).get("Regex") in _SAFE_PATTERNS and step.get("content", " ") == " "):
-            refused.append(f"this {step['type']} step")
-    refused += ["add_prefix_space" for step in splitters if step.get("add_prefix_space")]
-    for token in spec["added_tokens"]:
-        options = ["single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else [])]
-        if any(token[option] for option in options) or re.search(r"\s", token["content"]):
-            refused.append(f"the matching rules of the token {token['content']}")
+    model = spec["model"]
+    refused = [option for option in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(option)]
+    refused += [] if model.get("type") == "BPE" else ["a model other than BPE"]
+    refused += ["this decoder"] if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel" else []
     if refused:
         raise ValueError(f"The tokenizer uses what is not supported: {', '.join(refused)}")
