@@ -36,6 +36,7 @@ MEMBER_BYTES = 128 * 2**20
 # The records that begin in one stripe of a package are read by one task. Gaps up to this size are read over.
 STRIPE_BYTES = 2 * 2**20
 GAP_BYTES = 2**16
+BYTES_PER_TASK = 64 * 2**20
 
 _INDEX_SCHEMA = "package string, url string, timestamp string, offset bigint, length bigint"
 _INDEX_ENDINGS = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
@@ -97,8 +98,12 @@ def read_records(index: DataFrame) -> DataFrame:
                 records = (record for ranges in stripes for record in _read_ranges(file, ranges))
                 yield from _batched(map(parse_record, records), arrow_schema, rows_at_once=256)
 
-    striped = index.selectExpr("package", f"`offset` div {STRIPE_BYTES} AS stripe", "`offset`", "length")
-    return striped.repartition("package", "stripe").sortWithinPartitions("package", "offset").mapInArrow(fetch, schema)
+    places = index.selectExpr("package", f"`offset` div {STRIPE_BYTES} AS stripe", "`offset`", "length")
+    places, cores = stored(places, "record-places"), index.sparkSession.sparkContext.defaultParallelism
+    # Spark would size the tasks by these tiny rows, and not by the bytes that they point at.
+    tasks = max(2 * cores, (places.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK)
+    by_stripe = places.repartition(tasks, "package", "stripe").sortWithinPartitions("package", "offset")
+    return by_stripe.mapInArrow(fetch, schema)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
