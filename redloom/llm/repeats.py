@@ -118,7 +118,8 @@ def _distinct_runs(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.record_batch([*content, *place], names=["anchor", "lead", "context", *KEY, "start"])
 
     schema = "anchor bigint, lead bigint, context binary, id bigint, variant bigint, start bigint"
-    return _earliest(texts.mapInArrow(list_runs, schema))
+    # Neighbouring runs overlap and so store compactly. The texts' shuffle is then gone before that of the runs begins.
+    return _earliest(stored(texts.mapInArrow(list_runs, schema), "runs"))
 
 
 def _earliest(runs: DataFrame) -> DataFrame:
