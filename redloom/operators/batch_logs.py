@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from redloom.functions import logs as formats
 from redloom.functions.expressions import derive, derive_once, named
 from redloom.functions.logs import Wording, after, calendar_time, capture, microseconds_between
-from redloom.operators.joins import salted_join
+from redloom.operators.joins import measured_join
 from redloom.operators.ordering import Ordered, highest_total, spans_blocks
 from redloom.session import materialize
 
@@ -180,7 +180,7 @@ def failures_per_host(logs: DataFrame, wording: Wording = Wording()) -> DataFram
     """Failures per host and exit status, with the number of runs they come from and the host's total."""
     counts = failures(logs, wording).groupBy("host", "exit_code", "signal_no")
     counts = counts.agg(*named(failures="count(*)", n_runs="count(DISTINCT run_id)"))
-    return salted_join(counts, counts.groupBy("host").agg(*named(host_failures="sum(failures)")), ["host"])
+    return measured_join(counts, counts.groupBy("host").agg(*named(host_failures="sum(failures)")), ["host"])
 
 
 def problem_logs(logs: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, hint="merge")
 
 
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` with a table that is computed once and measured here."""
+    lookup = materialize(lookup)
+    entries, longest = lookup.selectExpr("count(*)", "coalesce(max(octet_length(to_json(struct(*)))), 0)").first()
+    return lookup_join(rows, lookup, keys, entries=entries, entry_bytes=2 * longest, how=how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from redloom.functions.expressions import derive, named, text, total
 from redloom.functions.logs import Wording
 from redloom.functions.paths import file_name, parent_prefix
 from redloom.operators import batch_logs
-from redloom.operators.joins import salted_join
+from redloom.operators.joins import measured_join
 from redloom.operators.ordering import exact_median, has_large_group
 from redloom.session import materialize
 
@@ -34,7 +34,7 @@ def dataset_rows(listing: DataFrame) -> DataFrame:
     longest = "if(datasets IS NULL, NULL, coalesce(array_max(datasets.n_rows), 0))"
     folder = ["run_id", "folder"]
     files = listing.dropna(subset=folder).select(*folder, "rel_path", *named(n_rows=longest)).distinct()
-    return salted_join(files, files.groupBy(*folder).agg(*named(folder_rows=total("n_rows"))), folder)
+    return measured_join(files, files.groupBy(*folder).agg(*named(folder_rows=total("n_rows"))), folder)
 
 
 def paths(listing: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def pending(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """The inputs that a new submission would score: all of them, unless its arguments are unchanged."""
     resuming = runs.where("arguments = old_arguments").selectExpr("run_id", "true AS resumes")
     inputs = paths(listing).where("has_input").select(*FILE, "has_output", "has_leftover")
-    wanted = salted_join(inputs, resuming, ["run_id"], "left").where("resumes IS NULL OR NOT has_output")
+    wanted = measured_join(inputs, resuming, ["run_id"], "left").where("resumes IS NULL OR NOT has_output")
     return wanted.selectExpr(*FILE, "if(resumes, 'no_output', 'new_execution') AS reason", "has_leftover")
 
 
@@ -117,7 +117,7 @@ def abnormal_sizes(listing: DataFrame, factor: int = 2) -> DataFrame:
     sized = materialize(sized.selectExpr(*FILE, "size_bytes", "size_bytes / input_objects AS bytes_per_object"))
     split = has_large_group(sized, ["run_id"])
     medians = exact_median(sized, ["run_id"], "bytes_per_object", "run_median", split)
-    compared = salted_join(sized, medians, ["run_id"]) if split else sized.join(medians, "run_id")
+    compared = measured_join(sized, medians, ["run_id"]) if split else sized.join(medians, "run_id")
     return compared.where(f"bytes_per_object < run_median / {factor} OR bytes_per_object > run_median * {factor}")
 
 
