@@ -29,7 +29,8 @@ from redloom.operators.features import Photometry, is_training
 REGRESSION_DEFAULTS = {
     "objective": "reg:squarederror",
     "max_depth": 8,
-    # Boosting ends when a round no longer lowers the validation error, or after this many if that is not 0.
+    # Boosting ends when a round lowers the validation error by no more than this share, or after "rounds" if not 0.
+    "tolerance": 0.001,
     "rounds": 0,
     "trees_per_round": 4,
     "learning_rate": 0.3,
@@ -127,7 +128,7 @@ class BasisEstimator(RedshiftEstimator):
             for _ in islice(count(), settings.regression["rounds"] or None):
                 list(pool.map(in_thread(_Booster.grow), boosters))
                 errors.append(trial.remaining_error(validation))
-                if np.argmin(errors) < len(errors) - 1:
+                if len(errors) > 1 and errors[-1] >= (1 - settings.regression["tolerance"]) * errors[-2]:
                     break
             rounds = int(np.argmin(errors)) + 1
             tuning = _validate(validation, trial.series(rounds), settings)

@@ -1,7 +1,7 @@
 """A random forest on photometry perturbed by its errors (after Carrasco Kind & Brunner 2013).
 
 An object's density is the distribution of the training redshifts in the leaves that it reaches.
-Trees grow until ``minleaf`` stops them, so a model grows with its training set, by some 200 bytes per row.
+Trees grow until ``minleaf`` stops them, so a model grows with its training set, by some 350 bytes per row.
 One that would not fit ``MAX_MODEL_BYTES`` is refused; a larger ``minleaf`` then gives a smaller one.
 """
 

@@ -161,7 +161,7 @@ def test_nodes_split_alike_whether_they_count_as_large_or_small(spark, small_tab
 
 
 def test_boosting_goes_on_until_the_validation_error_stops_falling(spark, medium_tables):
-    state = BasisEstimator().fit(table(spark, medium_tables, "spec_objects")).state
+    state = BasisEstimator(regression_params={"tolerance": 0}).fit(table(spark, medium_tables, "spec_objects")).state
     *falling, last = state["validation_errors"]
     assert len(falling) > 4 and (np.diff(falling) < 0).all() and last >= falling[-1]
     assert len(state["roots"]) == len(falling) * REGRESSION_DEFAULTS["trees_per_round"]
