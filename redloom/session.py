@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Keeps rows as a table for some purpose, as ``stored`` does.
+Store = Callable[[DataFrame, str], DataFrame]
+
 RECOMMENDED_SETTINGS = {
     # Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
     # several times slower. With this limit, the JVM's own, Spark splits such a stage into short methods instead.
@@ -65,9 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, purpose: str, folder: str | None = None) -> str:
+    """A path that nothing has used yet, by default in the shared folder."""
+    return f"{folder or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -76,13 +80,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune.
 
     Nothing needs the shuffles that made the table any more, so Spark is asked to free their disk at once.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = scratch_path(spark, purpose, folder)
     with unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """``stored`` for tables that are needed only within the block. They get a new folder, which then goes again."""
+    folder, context = scratch_path(spark, "interim"), spark.sparkContext
+    try:
+        yield partial(stored, folder=folder)
+    finally:
+        own_folder = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own_folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(own_folder, True)
