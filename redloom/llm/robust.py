@@ -43,8 +43,13 @@ def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float = 0.75,
     groups = estimates.count()
 
     def step(reweighting: bool) -> DataFrame:
+        share = REWEIGHTING_COVERAGE if reweighting else support
+        limit = chi_square_limit(share, len(floors))
+        # The inner part of a normal distribution scatters less than the whole, by a known factor.
+        consistency = share / chi_square_share(limit, len(floors) + 2)
+
         def estimate(shells_of_group: pd.DataFrame) -> pd.DataFrame:
-            return _estimate(np.array(floors), support, reweighting, shells_of_group)
+            return _estimate(shells_of_group, np.array(floors), support, limit if reweighting else None, consistency)
 
         shells = _shell_moments(_attach(vectors, estimates, groups, len(floors), "inner"), len(floors))
         return stored(shells.groupBy("group").applyInPandas(estimate, f"{_ESTIMATES}, change double"), "mcd-step")
@@ -113,14 +118,15 @@ def _shell_moments(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.groupBy("group", shell).agg(moments.alias("moments"), F.max("log_determinant").alias("before"))
 
 
-def _estimate(floors: np.ndarray, support: float, reweighting: bool, shells: pd.DataFrame) -> pd.DataFrame:
+def _estimate(
+    shells: pd.DataFrame, floors: np.ndarray, support: float, limit: float | None, consistency: float
+) -> pd.DataFrame:
+    """One group's estimate from its vectors within the limit, or without one from the nearest ``support`` of them."""
     shells, dimensions = shells.sort_values("shell"), len(floors)
     moments = np.stack(shells["moments"])
     counts = moments[:, 0]
-    share = REWEIGHTING_COVERAGE if reweighting else support
-    limit = chi_square_limit(share, dimensions)
     weights = np.clip((math.ceil(support * counts.sum()) - np.cumsum(counts)) / counts + 1, 0, 1)
-    if reweighting:
+    if limit:
         within = np.clip(_SHELLS_PER_DOUBLING * math.log2(1 + limit) - shells["shell"].to_numpy(), 0, 1)
         weights = within if within.any() else weights
 
@@ -128,8 +134,6 @@ def _estimate(floors: np.ndarray, support: float, reweighting: bool, shells: pd.
     sums[np.triu_indices(dimensions + 1)] = weights @ moments
     means = (sums + np.triu(sums, 1).T) / sums[0, 0]
     centre = means[0, 1:]
-    # The inner part of a normal distribution scatters less than the whole, by a known factor.
-    consistency = share / chi_square_share(limit, dimensions + 2)
     scatter = consistency * (means[1:, 1:] - np.outer(centre, centre)) + np.diag(floors**2)
     log_determinant = np.linalg.slogdet(scatter)[1]
     group, change = shells["group"].iloc[0], abs(log_determinant - shells["before"].iloc[0])
