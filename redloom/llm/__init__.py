@@ -1,7 +1,7 @@
 """Preparing text corpora for the training of language models.
 
 Operators take a DataFrame of documents (``doc_id``, ``text``) or of web pages (``page_id``, ``url``, ``html``).
-Other columns may have any name; one that is named like a result is replaced by it.
+Ids are integers. Other columns may have any name; one that is named like a result is replaced by it.
 
 * ``web_archives``: WARC records in ZIP packages, read by byte range.
 * ``url_filter``: host and path rules, and lists of banned URLs.

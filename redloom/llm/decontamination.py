@@ -47,7 +47,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window_words: in
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     kept = F.expr("transform(array_except(sequence(1, size(pieces)), hit_words), word -> element_at(pieces, word))")
     cleaned = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
-    return with_new_text(found.withColumn("pieces", F.when(is_hit, pieces)), F.when(is_hit, cleaned).otherwise(text))
+    return with_new_text(found.withColumn("pieces", F.when(is_hit, pieces)), is_hit, cleaned)
 
 
 def _words() -> Column:

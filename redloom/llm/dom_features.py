@@ -12,8 +12,8 @@ _CLUTTER += [name for name in ATTRIBUTE_TOKENS if name not in _CONTENT]
 def node_features(forest: Forest) -> np.ndarray:
     """One row of numbers for each node. They depend on its own page alone, and not on the page's language."""
     measures = _Measures(forest)
-    columns = [*measures.density(), *measures.siblings(), *measures.marks(), *measures.surroundings()]
-    return np.ascontiguousarray(np.array(columns, np.float32).T)
+    kinds = [measures.density, measures.siblings, measures.marks, measures.surroundings]
+    return np.stack([column.astype(np.float32) for kind in kinds for column in kind()], axis=1)
 
 
 class _Measures:

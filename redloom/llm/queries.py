@@ -24,7 +24,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 100-byte strings that occur earlier, and a digest of the rest."""
-    return find_repeats(_documents(spark, folder), min_length=100).selectExpr(
+    return find_repeats(_documents(spark, folder).select("doc_id", "text"), min_length=100).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    found = find_contamination(_documents(spark, folder), table(spark, folder, "benchmark"), window_words=10)
+    found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window_words=10)
     return found.selectExpr(
         "doc_id",
         "n_words",

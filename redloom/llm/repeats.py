@@ -30,7 +30,7 @@ from redloom.llm.anchors import SHORTEST_WINDOW, Stretches, find_runs, window_co
 from redloom.llm.rows import KEY, document_key, packed, project, text_or_empty, unpacked, with_new_text
 from redloom.llm.suffix_sort import rank_suffixes
 from redloom.llm.texts import blocks, byte_view, offsets_of, owners_of, ranges, whole_groups
-from redloom.session import stored
+from redloom.session import interim_tables, stored
 
 # An anchor with more different runs than this, such as a line of boilerplate, is bucketed by whole windows.
 CROWD = 2048
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     A character of which only some bytes are removed goes as a whole. Null and empty texts stay as they are.
     """
     cut = _cut_documents(docs, min_length, whole_characters=True).where("size(cut.removed) = 0 OR length(cut.kept) > 0")
-    return with_new_text(cut, F.expr("if(size(cut.removed) = 0, row.text, string(cut.kept))"))
+    return with_new_text(cut, F.size("cut.removed") > 0, F.col("cut.kept").cast("string"))
 
 
 def _cut_documents(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
@@ -72,17 +72,26 @@ def _cut_documents(docs: DataFrame, length: int, whole_characters: bool) -> Data
             for block in blocks(pa.record_batch({"text": texts, "spans": firsts}), "text"):
                 yield _cut_texts(block, length, whole_characters)
 
-    texts = project(docs, **document_key(), text=text_or_empty())
-    unique = stored(_by_document(_lone_runs(texts, length)), "unique-windows")
-    runs = stored(_distinct_runs(texts.join(unique, KEY, "left"), length), "shared-runs")
-    buckets = _thin_crowds(runs, length).repartition("anchor").sortWithinPartitions("anchor", *KEY, "start")
-    earliest = _by_document(buckets.mapInArrow(partial(_sort_buckets, length), _SPANS))
-    firsts = unique.union(earliest).groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    told = packed(docs, **document_key()).join(stored(firsts, "first-windows"), KEY, "left")
+    told = packed(docs, **document_key()).join(_first_occurrences(docs, length), KEY, "left")
     # Marked so that a later filter on the result does not make Spark compute it twice.
     return project(told, "row", cut=cut.asNondeterministic()(text_or_empty("row.text"), "spans"))
 
 
+def _first_occurrences(docs: DataFrame, length: int) -> DataFrame:
+    """By document key, the ``spans`` of the windows that occur nowhere earlier."""
+    texts = project(docs, **document_key(), text=text_or_empty())
+    with interim_tables(docs.sparkSession) as store:
+        unique = store(_by_document(_lone_runs(texts, length)), "unique-windows")
+        # Neighbouring runs overlap and so store compactly. The texts' shuffle is then gone before theirs begins.
+        runs = store(_other_runs(texts.join(unique, KEY, "left"), length), "runs")
+        runs = store(_earliest(runs), "distinct-runs")
+        crowds = store(runs.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowds")
+        buckets = _thin_crowds(runs, crowds, length).repartition("anchor").sortWithinPartitions("anchor", *KEY, "start")
+        earliest = _by_document(buckets.mapInArrow(partial(_sort_buckets, length), _SPANS))
+        firsts = unique.union(earliest).groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        return stored(firsts, "first-windows")
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     return spans.repartition(*KEY).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
@@ -103,8 +112,8 @@ def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
     return anchors.groupBy("anchor").agg(F.sum("copies").alias("copies"), *holder).where("copies = 1")
 
 
-def _distinct_runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs outside the given spans with their bytes. Of identical runs only the earliest can hold anything new."""
+def _other_runs(texts: DataFrame, length: int) -> DataFrame:
+    """The runs outside the given spans, with the bytes that they cover; of identical ones in a block, the earliest."""
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,18 +127,17 @@ def _distinct_runs(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.record_batch([*content, *place], names=["anchor", "lead", "context", *KEY, "start"])
 
     schema = "anchor bigint, lead bigint, context binary, id bigint, variant bigint, start bigint"
-    # Neighbouring runs overlap and so store compactly. The texts' shuffle is then gone before that of the runs begins.
-    return _earliest(stored(texts.mapInArrow(list_runs, schema), "runs"))
+    return texts.mapInArrow(list_runs, schema)
 
 
 def _earliest(runs: DataFrame) -> DataFrame:
+    """Of identical runs only the earliest can hold a first occurrence."""
     content = ["anchor", "lead", "context"]
     return runs.groupBy(*content).agg(F.min(F.struct(*KEY, "start")).alias("place")).select(*content, "place.*")
 
 
-def _thin_crowds(runs: DataFrame, length: int) -> DataFrame:
+def _thin_crowds(runs: DataFrame, crowds: DataFrame, length: int) -> DataFrame:
     """Break the runs of crowded anchors into single windows, each of which is its own anchor."""
-    crowds = stored(runs.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
     steps = F.explode(F.sequence(F.lit(0), F.length("context") - length))
     window = F.substring("context", F.col("step") + 1, length)
     crowded = runs.join(crowds, "anchor", "left_semi").withColumn("step", steps)

@@ -45,8 +45,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
-    """The documents that were ``packed``, with another text and, if they have ``n_chars``, its length."""
-    counted = "n_chars" in rows.schema["row"].dataType.names
-    docs = unpacked(rows, text=text)
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if counted else docs
+def with_new_text(rows: DataFrame, is_changed: Column, text: Column) -> DataFrame:
+    """The documents that were ``packed``. Those that are changed get the text, and its length in any ``n_chars``."""
+    own, fields = F.col("row"), rows.schema["row"].dataType
+    results = {"text": text}
+    if "n_chars" in fields.names:
+        results["n_chars"] = F.length(text).cast(fields["n_chars"].dataType)
+    return unpacked(rows, **{name: F.when(is_changed, new).otherwise(own[name]) for name, new in results.items()})

@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from redloom.functions.expressions import quoted
 from redloom.llm.components import connected_components, unite
 from redloom.llm.golay import INDEX_BITS, nearby_codewords
-from redloom.llm.rows import KEY, NO_ID, document_key, packed, project, text_or_empty, unpacked
+from redloom.llm.rows import KEY, document_key, packed, project, text_or_empty, unpacked
 from redloom.llm.texts import block_udf, whole_groups
 from redloom.session import stored
 
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     prints = _fingerprints(docs, shingle_words)
     found = prints.join(_leaders(prints, max_distance), "fingerprint")
-    return project(found, "doc_id", "fingerprint", component_id=F.nullif(F.col("leader.id"), F.lit(NO_ID)))
+    return project(found, "doc_id", "fingerprint", component_id=F.col("leader.doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -160,7 +160,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the key of its component's first document, and whether that one has it."""
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), "distinct-fingerprints")
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     linked = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
     members = distinct.join(linked, "fingerprint", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")

@@ -4,6 +4,7 @@ import bisect
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from redloom.llm import anchors, queries, repeats
 from redloom.llm.anchors import Stretches, find_runs, window_counts
 from redloom.llm.repeats import find_repeats, remove_repeats
 from redloom.llm.suffix_sort import rank_suffixes
+from redloom.session import shared_folder
 from tests.brute_force import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, bag, documents, prose, with_clashing_columns
 
@@ -97,7 +99,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert cleaned.dtypes == docs.dtypes
     expected = [(None, "<>"), *rows[1:3], *rows[4:]]
     assert bag(found := cleaned.collect(), "doc_id", "text") == Counter(expected)
-    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)
+    assert all(row.n_chars == (2 if row.text == "<>" else -1) for row in found)
     assert_own_columns_untouched(found)
 
 
@@ -110,6 +112,7 @@ def test_a_character_is_never_cut_in_half(spark):
 
 def test_no_documents_and_bad_lengths(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+    assert not list(Path(shared_folder(spark)).glob("interim-*"))
     with pytest.raises(ValueError, match="min_length"):
         find_repeats(documents(spark, []), 8)
 
