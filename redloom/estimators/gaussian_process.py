@@ -33,7 +33,7 @@ WEIGHTINGS = ("normal", "normalized", "balanced")
 FEATURE_REACH = 8.0
 LOG_PRECISION_RANGE = (-5.0, 14.0)
 # The precisions of the Gaussian priors on the weights of the mean and of the noise, and on moves of a basis.
-PRIOR_PRECISION = {"mean": 40.0, "noise": 1.0, "metrics": 10.0, "centres": 0.1}
+PRIOR_PRECISION = {"mean": 80.0, "noise": 1.0, "metrics": 10.0, "centres": 0.1}
 # The share of a normal distribution within one standard deviation, and the least rows to calibrate that on.
 ONE_SIGMA, CALIBRATION_ROWS = 0.6827, 30
 
