@@ -151,7 +151,7 @@ def _observe(
                 spectrum = sample(variant["spectrum"], rest)
                 if "emission" in batch.column_names and variant["emission"].is_valid:
                     spectrum += variant["line_scale"].as_py() * sample(variant["emission"], rest)
-                if "extinction" in batch.column_names:
+                if "extinction" in batch.column_names and variant["extinction"].is_valid:
                     spectrum *= 10 ** (-0.4 * variant["ebv"].as_py() * sample(variant["extinction"], rest))
                 if absorbed:
                     spectrum *= np.exp(-hydrogen_depth(wavelengths, redshifts))
