@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 ARGUMENTS_FILE = "_arguments.json"
 
+# A smaller dataset is still shared evenly among the cores, but not in portions below this.
+LEAST_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Estimation:
@@ -93,7 +96,8 @@ def estimate_catalog(
         return pa.record_batch(batch.select(list(columns)).columns + scoring.columns(batch).flatten(), schema.names)
 
     if files := pending.extent.n_files:
-        arranged = sink.mirrored(sink.stamped(pending.rows, pending), pending, rows_per_task)
+        per_core = max(pending.extent.n_rows // spark.sparkContext.defaultParallelism, LEAST_ROWS_PER_TASK)
+        arranged = sink.mirrored(sink.stamped(pending.rows, pending), pending, min(rows_per_task, per_core))
         rows = sink.with_content(arranged, *named(**columns, **scoring.inputs))
         encode = sink.ENSEMBLE_ENCODERS[output_format]
         objects = sink.write_files(rows, output_folder, encode, lambda path: path + suffix, properties, scored).rows
