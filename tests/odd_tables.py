@@ -4,6 +4,7 @@ All names, log lines and measurements here are made up for the tests, and many a
 """
 
 import random
+import re
 from datetime import datetime, timedelta
 from math import inf, nan
 
@@ -40,7 +41,7 @@ def write_odd_tables(folder, like, seed=0):
         "runs": _runs(draw),
         "stored_pdfs": _densities(draw),
         "run_files": _listing(draw),
-        "run_logs": _log(draw, BATCH_LOGS, _batch_lines),
+        "run_logs": _log(draw, BATCH_LOGS, _batch_lines) + _error_logs(),
         "pool_logs": _log(draw, POOL_LOGS, _pool_lines),
     }
     for name, rows in tables.items():
@@ -207,6 +208,17 @@ def _batch_lines(draw):
     return lines
 
 
+def _error_logs():
+    """The same kinds of lines, in the wording of the tasks' own error logs."""
+
+    def reworded(line):
+        line = re.sub(r"estimate (.*) id=", r"run estimate input/\1 output/\1 id=", line)
+        return re.sub(r"Error: .* id=(\d+), host=(.*), slot=3\.", r"\2: OOM handler ended task \1", line)
+
+    names = ["log/task-a.err", "log/deep/task-b.err", "log/task-c.ERR", "old/log/task-d.err"]
+    return _log(random.Random(1), names, lambda draw: [line and reworded(line) for line in _batch_lines(draw)])
+
+
 def _pool_lines(draw):
     def line(task, second, message):
         return f"001 (42.{task:03d}.000) {NIGHT + timedelta(seconds=second):%m/%d %H:%M:%S} {message}"
