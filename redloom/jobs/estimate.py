@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from redloom.catalog import Catalog
+from redloom.catalog import IN_ORDER, Catalog
 from redloom.estimators.base import RedshiftModel
 from redloom.estimators.settings import ID_COLUMNS
 from redloom.functions.expressions import named
@@ -97,7 +97,10 @@ def estimate_catalog(
 
     if files := pending.extent.n_files:
         per_core = max(pending.extent.n_rows // spark.sparkContext.defaultParallelism, LEAST_ROWS_PER_TASK)
-        arranged = sink.mirrored(sink.stamped(pending.rows, pending), pending, min(rows_per_task, per_core))
+        # A file with more than a core's share is dealt out even if a single task reads it.
+        has_long_file = per_core < min(rows_per_task, pending.extent.largest_file)
+        inputs = sink.stamped(pending.rows.drop(IN_ORDER) if has_long_file else pending.rows, pending)
+        arranged = sink.mirrored(inputs, pending, min(rows_per_task, per_core))
         rows = sink.with_content(arranged, *named(**columns, **scoring.inputs))
         encode = sink.ENSEMBLE_ENCODERS[output_format]
         objects = sink.write_files(rows, output_folder, encode, lambda path: path + suffix, properties, scored).rows
