@@ -13,7 +13,8 @@ from redloom.llm.rows import KEY, document_key, lower_ascii, packed, project, te
 from redloom.operators.joins import fits_broadcast
 from redloom.session import stored
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, as Java then looks a character up in a table. Ranges it tries in turn, several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 

@@ -57,6 +57,13 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark, benchmark):
     assert (found.n_words, found.hit_words) == (200_003, [200_001, 200_002, 200_003])
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_divide_words(spark, benchmark):
+    codes = [*range(0x180), 0x2028, 0x3000, 0x1F600]
+    found = find_contamination(documents(spark, [(code, f"a{chr(code)}b") for code in codes]), benchmark).collect()
+    dividing = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    assert {row.doc_id: row.n_words for row in found} == {code: 1 + (code in dividing) for code in codes}
+
+
 def test_either_table_may_be_empty(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert find_contamination(documents(spark, ["a b"]), benchmark.limit(0)).collect() == [(0, "a b", 2, [], [])]
