@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from redloom.functions.expressions import derive, named, quoted, total
 from redloom.operators.joins import lookup_join
@@ -90,8 +90,7 @@ class Catalog:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
         """The catalog of a table that names each row's ``source_file`` and its ``row_no`` in it."""
-        values = ", ".join(quoted(name) for name, kind in table.dtypes if "map<" not in kind)
-        files = table.groupBy("source_file").agg(*named(n_rows="count(*)", stamp=f"bit_xor(xxhash64({values}))"))
+        files = table.groupBy("source_file").agg(*named(n_rows="count(*)", stamp=_content_stamp(table.schema)))
         extent = Extent.measure(files)
         rows = derive(table, **{POSITION: "row_no", LAYOUT: "0L"})
         return cls(rows, files, (Layout(0, table.schema, extent.n_rows, "the input table"),), extent)
@@ -121,3 +120,13 @@ class Catalog:
         """Enough tasks for that many rows each, and at least one per core."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(cores, math.ceil(self.extent.n_rows / rows_per_task))
+
+
+def _content_stamp(schema: StructType) -> str:
+    """An aggregate that changes with any value of the rows, whatever their order and however often each occurs."""
+    parts = []
+    for field in schema:
+        # Spark's hash passes over nulls, at any depth, and refuses maps.
+        name = quoted(field.name)
+        parts += [f"{name} IS NULL", name if isinstance(field.dataType, AtomicType) else f"string({name})"]
+    return f"xxhash64(sum(CAST(xxhash64({', '.join(parts)}) AS decimal(28, 0))))"

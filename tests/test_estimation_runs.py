@@ -97,6 +97,24 @@ def test_a_changed_table_is_scored_again_file_by_file(spark, small_tables, tmp_p
     assert [attempt.files_scored for attempt in attempts[1:]] == [0, 1]
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ([(20.0, 21.0, None)] * 2, [(24.0, 21.0, None)] * 2),
+        ([(20.0, None, None)], [(None, 20.0, None)]),
+        ([(20.0, 21.0, {"seeing": 1})], [(20.0, 21.0, {"seeing": 2})]),
+    ],
+    ids=["both copies of a row", "a value moves past a null", "inside a map"],
+)
+def test_the_stamp_of_a_table_follows_every_change(spark, before, after):
+    def stamp(values):
+        schema = "source_file string, row_no bigint, mag_u double, mag_g double, `site.notes` map<string, int>"
+        rows = [("a.pq", 0, *row) for row in values] + [("a.pq", 1, 22.0, 22.0, None)]
+        return Catalog.from_table(spark.createDataFrame(rows, schema)).files.first().stamp
+
+    assert stamp(before) == stamp(before) != stamp(after)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "hdf5"])
 def test_a_resumed_scan_opens_no_finished_file(spark, run, file_format):
     assert main(f"preprocess {run}/input {run}/pieces --output-format {file_format}".split()) == 0
