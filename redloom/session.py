@@ -81,12 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
-    """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune.
+    """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune."""
+    return stored_at(rows, scratch_path(rows.sparkSession, purpose, folder))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a table at a path that does not exist yet, and read them from there.
 
     Nothing needs the shuffles that made the table any more, so Spark is asked to free their disk at once.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose, folder)
     with unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
