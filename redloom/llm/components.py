@@ -6,31 +6,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redloom.session import stored
+from redloom.session import Store, stored
 
 # In the second step under one order a hub's leaves follow it, so that a shallow component needs no other order.
 STEPS_PER_ORDER = 4
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
     """``(node, component)`` for every end of the links ``(a, b)``. A component is named after one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor 2020). Each node is replaced by the one
     among itself and its neighbours that comes first in some order, until no link is left. With a new
     random order every few steps, that takes a logarithmic number of them for any graph, on ever smaller
     tables. The choice is a partial aggregate and the joins are between stored tables, whose skew Spark
-    splits, so hubs do no harm.
+    splits, so hubs do no harm. The result reads tables that ``store`` has kept.
     """
     contractions = []
     for step in count():
-        links = stored(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
+        links = store(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
         if links.isEmpty():
             break
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         # The first order is that of the nodes themselves, in which ``unite`` has already put the roots first.
         order = F.xxhash64(F.lit(step // STEPS_PER_ORDER), "other") if step >= STEPS_PER_ORDER else F.col("other")
         chosen = F.min_by("other", order).alias("component")
-        contraction = stored(ends.groupBy("node").agg(chosen), "contraction")
+        contraction = store(ends.groupBy("node").agg(chosen), "contraction")
         contractions.append(contraction)
         links = links.join(contraction.toDF("a", "new_a"), "a").join(contraction.toDF("b", "new_b"), "b")
         links = links.selectExpr("new_a AS a", "new_b AS b")

@@ -28,7 +28,7 @@ from redloom.llm.components import connected_components, unite
 from redloom.llm.golay import INDEX_BITS, nearby_codewords
 from redloom.llm.rows import KEY, document_key, packed, project, text_or_empty, unpacked
 from redloom.llm.texts import block_udf, whole_groups
-from redloom.session import stored
+from redloom.session import Store, interim_tables, stored
 
 HASH_SEED = 42
 MAX_DISTANCE = 3
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return unpacked(rows.groupBy(*KEY).agg(F.min_by("row", "tie").alias("row")).join(leaders, KEY, "left_semi"))
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, max_distance: int = 3, store: Store = stored) -> DataFrame:
     """Links ``(a, b)`` that connect the same distinct values of ``fingerprint`` as all close pairs would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys cover distances from 0 to {MAX_DISTANCE} bits")
@@ -90,7 +90,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
             yield pa.record_batch(list(fuzzy_keys(batch["fingerprint"].to_numpy())), names=["key", "fingerprint"])
 
     keyed = distinct.select("fingerprint").mapInArrow(list_keys, "key bigint, fingerprint bigint")
-    crowds = stored(keyed.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-keys")
+    crowds = store(keyed.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-keys")
     if not crowds.isEmpty():
         crowded = keyed.join(crowds, "key", "left_semi").select("fingerprint").distinct()
         keyed = keyed.join(crowds, "key", "left_anti").unionByName(_masked_keys(crowded))
@@ -161,9 +161,10 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the key of its component's first document, and whether that one has it."""
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-    linked = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    members = distinct.join(linked, "fingerprint", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")
+    with interim_tables(prints.sparkSession) as store:
+        distinct = store(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+        linked = connected_components(link_fingerprints(distinct, max_distance, store), store)
+        members = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
+        members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     leaders = stored(members.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     return members.join(leaders, "component").selectExpr("fingerprint", "leader", "first = leader AS leads")

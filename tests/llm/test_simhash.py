@@ -115,3 +115,11 @@ def test_the_report_on_the_standard_table(spark, medium_tables):
         for row, value, first in zip(rows, prints, direct_components(prints))
     ]
     assert sorted(queries.near_copies(spark, medium_tables).collect()) == expected
+
+
+def test_the_tables_of_the_search_are_gone_once_the_groups_are_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("redloom.session.shared_folder", lambda spark: str(tmp_path))
+    text = prose(1, 3000)
+    groups = near_duplicate_groups(documents(spark, [text, f"{text} and some more words"]))
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["components", "fingerprints", "leaders"]
+    assert [row.component_id for row in groups.collect()] == [0, 0]
