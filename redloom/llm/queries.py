@@ -102,8 +102,8 @@ def quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
 
 
 def token_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Each document's token count and digests, then its tokens. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer = BpeTokenizer.from_file(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Each document's token count and digests, then its tokens."""
+    tokenizer = BpeTokenizer.from_file(tokenizer_path(tokenizer_folder))
     return round_trip(docs, tokenizer).selectExpr(
         "doc_id",
         "length(token_bytes) div 4 AS n_tokens",
@@ -113,6 +113,11 @@ def token_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     )
 
 
+def tokenizer_path(tokenizer_folder: str | None = None) -> str:
+    """The file of the standard tokenizer. The folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(table(spark, folder, "documents"))
 
