@@ -3,16 +3,25 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``labels`` and
 ``benchmark``. All but the last give documents with the columns that they were given, whatever these are
 called. No documents give no rows, and every text is treated in full.
+
+As a job that can be stopped and started again: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+import hashlib
+import logging
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.llm.decontamination import drop_contaminated
-from redloom.llm.queries import quality_classifier, token_report
+from redloom.llm.queries import quality_classifier, token_report, tokenizer_path
 from redloom.llm.repeats import remove_repeats
 from redloom.llm.simhash import drop_near_duplicates
-from redloom.plans.tables import table
-from redloom.session import stored
+from redloom.llm.stages import FinishedStage, run_stages, table_stamp
+from redloom.plans.tables import table, table_path
+from redloom.session import build_session, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +67,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_folder: str) -> list[FinishedStage]:
+    """``run`` into a folder that is kept. Only the stages that are unfinished or out of date there are run."""
+    other_inputs = {
+        "quality_classifier": table_stamp(spark, table_path(sf_dir, "labels")),
+        "benchmark_decontamination": table_stamp(spark, table_path(sf_dir, "benchmark")),
+        "bpe_encoding": hashlib.sha256(Path(tokenizer_path()).read_bytes()).hexdigest(),
+    }
+    return run_stages(spark, STAGES, sf_dir, output_folder, other_inputs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn raw documents into training tokens, and print each stage's rows in and out and its table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' tables; give it again to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("redloom").setLevel(logging.INFO)
+    for stage in build(SparkSession.getActiveSession() or build_session("corpus-pipeline"), args.tables, args.output):
+        print(stage.name, stage.rows_in, stage.rows_out, stage.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
