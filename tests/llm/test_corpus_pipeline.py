@@ -56,6 +56,20 @@ def test_no_documents_give_no_tokens(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
+def test_a_new_benchmark_repeats_only_the_last_two_stages(spark, folder, capsys):
+    def run_job():
+        corpus_pipeline.main([folder, f"{folder}/output"])
+        return [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+
+    documents(spark, [*CLEAN[:5], LEAKING]).write.parquet(f"{folder}/documents.parquet")
+    before = run_job()
+    new_item = spark.createDataFrame([(1, CLEAN[0][1])], "item_id bigint, text string")
+    new_item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    after = run_job()
+    assert after[:3] == before[:3]
+    assert [[int(stage[2]) for stage in stages] for stages in (before, after)] == [[6, 6, 6, 5, 5], [6, 6, 6, 4, 4]]
+
+
 def test_most_good_documents_of_the_standard_table_arrive_and_hardly_any_junk(spark, medium_tables):
     arrived = corpus_pipeline.run(spark, medium_tables).toPandas().doc_id
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet").toPandas()
