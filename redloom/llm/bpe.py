@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from redloom.llm.pair_index import MergeRules, merge_words
 from redloom.llm.rows import text_or_empty
-from redloom.llm.texts import block_udf, byte_view, cut_bytes, offsets_of
+from redloom.llm.texts import block_udf, blocks, byte_view, cut_bytes, offsets_of, release_memory
 from redloom.llm.word_splitter import SPECIAL_MARK, WordSplitter, byte_alphabet, spelled_bytes
 
 # Larger blocks repeat fewer words and visit each rule less often, but take more memory.
 BLOCK_BYTES = 6 * 2**20
-BLOCK_TOKENS = 2**20
+BLOCK_TOKENS = 2**17
+
+_CHUNKS_AT_ONCE = 2**14
 
 
 def encode(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
@@ -49,7 +51,8 @@ def round_trip(docs: DataFrame, tokenizer: "BpeTokenizer") -> DataFrame:
     def of_block(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)
         data, offsets = ids.values.to_numpy().astype("<u4").view(np.uint8), ids.offsets.to_numpy().astype(np.int64)
-        columns = [cut_bytes(data, 4 * offsets).cast(pa.binary()), tokenizer.decode(ids)]
+        decoded = [tokenizer.decode(some["ids"]) for some in blocks(pa.record_batch({"ids": ids}), "ids", BLOCK_TOKENS)]
+        columns = [cut_bytes(data, 4 * offsets).cast(pa.binary()), pa.concat_arrays(decoded)]
         return pa.StructArray.from_arrays(columns, ["token_bytes", "decoded"])
 
     both = block_udf(of_block, "struct<token_bytes: binary, decoded: string>", BLOCK_BYTES)(text_or_empty())
@@ -95,13 +98,12 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of some texts."""
-        data, offsets = byte_view(texts)
-        cuts = self.splitter.chunk_cuts(data, offsets)
-        chunks = cut_bytes(data, cuts).dictionary_encode()
-        words, counts = self.splitter.split(chunks.dictionary.to_pylist())
-        words = pa.array(words, pa.large_binary()).dictionary_encode()
-        by_chunk = _concatenated(self._encode_words(words.dictionary), words.indices, offsets_of(counts))
-        return _concatenated(by_chunk, chunks.indices, np.searchsorted(cuts, offsets))
+        chunks, first_chunks = self._chunks(texts)
+        words, first_words = self._words(chunks.dictionary)
+        release_memory()
+        by_chunk = _concatenated(self._encode_words(words.dictionary), words.indices, first_words)
+        release_memory()
+        return _concatenated(by_chunk, chunks.indices, first_chunks)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The texts of some lists of ids. Bytes that are not UTF-8 become replacement characters."""
@@ -113,6 +115,21 @@ class BpeTokenizer:
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, spelled), pa.scalar(self.joiner, spelled.type))
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts, and the offsets of each text's among them."""
+        data, offsets = byte_view(texts)
+        cuts = self.splitter.chunk_cuts(data, offsets)
+        return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    def _words(self, chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all chunks, and the offsets of each chunk's. Only a few are Python objects at a time."""
+        parts, counts = [], []
+        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            words, sizes = self.splitter.split(chunks[start : start + _CHUNKS_AT_ONCE].to_pylist())
+            parts.append(pa.array(words, pa.large_binary()))
+            counts += sizes
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks().dictionary_encode(), offsets_of(counts)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         special = pc.index_in(words, pa.array([SPECIAL_MARK + name.encode() for name in self.special_ids], words.type))
         is_special = special.is_valid()

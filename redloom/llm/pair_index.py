@@ -14,6 +14,7 @@ import numpy as np
 from redloom.llm.texts import offsets_of
 
 _NONE = -1
+_PLACES_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ def merge_words(symbols: np.ndarray, offsets: np.ndarray, rules: MergeRules) ->
 class _PairIndex:
     """Words as linked lists of symbols. The last position stands for whatever lies outside a word.
 
-    ``places`` lists by rank where a pair has been seen. An entry is out of date if ``ranks`` no longer agrees.
+    ``places`` lists by rank where a pair has been seen, in four bytes each. An entry is out of date if
+    ``ranks`` no longer agrees.
     """
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, rules: MergeRules):
@@ -59,13 +61,14 @@ class _PairIndex:
         self.preceding = np.arange(-1, outside, dtype=np.int32)
         self.following[offsets[1:] - 1] = self.preceding[offsets[:-1]] = outside
         self.ranks = np.full(outside + 1, _NONE, np.int32)
-        self.places: dict[int, list[np.ndarray]] = {}
+        self.places: dict[int, bytearray] = {}
         self.active_ranks: list[int] = []
-        self._enter(np.arange(outside, dtype=np.int32))
+        for start in range(0, outside, _PLACES_AT_ONCE):
+            self._enter(np.arange(start, min(start + _PLACES_AT_ONCE, outside), dtype=np.int32))
 
     def apply(self, rank: int) -> None:
         """Merge the pair of this rank wherever it still stands, and index the pairs that this makes."""
-        places = np.concatenate(self.places.pop(rank))
+        places = np.frombuffer(self.places.pop(rank), np.int32)
         places = places[self.ranks[places] == rank]
         if len(places) == 0:
             return
@@ -89,13 +92,13 @@ class _PairIndex:
         entries = np.searchsorted(self.keys, keys)
         ranks = self.ranks[places] = np.where(self.keys[entries] == keys, self.ranks_by_key[entries], _NONE)
         order = np.argsort(ranks)
-        places, ranks = places[order], ranks[order]
+        packed, ranks = places[order].tobytes(), ranks[order]
         starts = np.flatnonzero(np.diff(ranks, prepend=_NONE))
         for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(places)])):
             if rank not in self.places:
-                self.places[rank] = []
+                self.places[rank] = bytearray()
                 heappush(self.active_ranks, rank)
-            self.places[rank].append(places[start:end])
+            self.places[rank] += packed[4 * start : 4 * end]
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -27,6 +27,17 @@ def byte_classes(default: int, classes: dict[bytes, int]) -> np.ndarray:
 NOT_SPACE = byte_classes(1, {WHITE_SPACE: 0})
 
 
+def classes_of(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The class of each byte. Indexing the table with NumPy would first widen every byte to eight."""
+    return np.frombuffer(data.tobytes().translate(classes.tobytes()), np.uint8)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and Arrow and NumPy each keep their own."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def block_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive blocks, each of which exceeds the limit by one item at most."""
     block = offsets_of(sizes)[:-1] // limit
@@ -37,6 +48,7 @@ def blocks(rows: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Itera
     """Slices of a batch that hold about ``limit`` bytes of a text column each."""
     for start, end in block_bounds(_sizes(rows[column]), limit):
         yield rows[start:end]
+    release_memory()
 
 
 def block_udf(work: Callable[[pa.Array], pa.Array], returns: str, limit: int = BLOCK_BYTES) -> Callable[..., Column]:
@@ -49,6 +61,7 @@ def block_udf(work: Callable[[pa.Array], pa.Array], returns: str, limit: int = B
         for values in batches:
             for start, end in block_bounds(_sizes(values), limit):
                 yield work(values[start:end])
+            release_memory()
 
     return F.arrow_udf(by_block, returns)
 
@@ -64,6 +77,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             yield rows[:last_group]
         waiting = [rows[last_group:]]
     yield from waiting
+    release_memory()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +116,7 @@ class Words:
 def split_words(texts: pa.Array, classes: np.ndarray = NOT_SPACE) -> Words:
     """Cut texts into the longest runs of bytes of one class, and leave out those of class 0."""
     data, offsets = byte_view(texts)
-    kinds = classes.take(data)
+    kinds = classes_of(data, classes)
     begins = np.ones(len(data) + 1, dtype=bool)
     begins[1:-1] = kinds[1:] != kinds[:-1]
     begins[offsets] = True

@@ -16,7 +16,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from redloom.llm.texts import NOT_SPACE, WHITE_SPACE, byte_classes
+from redloom.llm.texts import NOT_SPACE, WHITE_SPACE, byte_classes, classes_of
 
 # A word that stands for a special token begins with this byte, which no text has.
 SPECIAL_MARK = b"\xff"
@@ -85,7 +85,7 @@ class WordSplitter:
         special_leads = bytes(token.encode()[0] for token in self.specials)
         begins_word = byte_classes(1, {WHITE_SPACE + _WIDE_SPACE_LEADS + special_leads: 0})
         begins = np.zeros(len(data) + 1, dtype=bool)
-        begins[:-2] = begins_word.take(data[1:]) > NOT_SPACE.take(data[:-1])
+        begins[:-2] = classes_of(data[1:], begins_word) > classes_of(data[:-1], NOT_SPACE)
         begins[offsets[1:] - 1] = False
         begins[offsets] = True
         return np.flatnonzero(begins)
