@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from redloom.llm.bpe import BpeTokenizer, round_trip
 from redloom.llm.decontamination import find_contamination
+from redloom.llm.hidden_markov import HiddenMarkovModel, TokenBlocks
 from redloom.llm.html_extraction import MainTextExtractor
 from redloom.llm.language_id import LanguageIdentifier
 from redloom.llm.quality_classifier import THRESHOLD, QualityClassifier
@@ -17,7 +18,7 @@ from redloom.llm.simhash import near_duplicate_groups
 from redloom.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from redloom.operators.joins import spread
 from redloom.plans.tables import table
-from redloom.session import scratch_path, stored
+from redloom.session import interim_tables, scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -96,6 +97,19 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return QualityNorms.fit(measured).judge(measured).drop("lang", "source", "n_lines")
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a hidden Markov and a unigram model that have not seen a seventh of them."""
+    docs, is_held_out = _documents(spark, folder), _fold(7) == 2
+    with interim_tables(spark) as store:
+        seen, unseen = (TokenBlocks.of(docs.where(chosen), store) for chosen in (~is_held_out, is_held_out))
+        model = HiddenMarkovModel.fit(seen, store=store)
+        scores = stored(model.score(seen).union(model.score(unseen)), "likelihoods")
+    added = {"held_out": is_held_out, "train_tokens": F.lit(model.chain.train_tokens).cast("long")}
+    return scores.withColumns(added).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
     """The classifier for these documents that three quarters of the folder's labels give."""
     return QualityClassifier.fit(docs, table(docs.sparkSession, folder, "labels").where(_fold(4) != 2))

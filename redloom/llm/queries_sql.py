@@ -55,3 +55,17 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(content, '[\x20\x09-
     coalesce(repeats.n_repeat_words, 0) AS n_repeat_words,
     n_words < 50 OR 2 * coalesce(repeats.n_repeat_words, 0) > n_words AS base_failed
 FROM docs LEFT JOIN lines USING (doc_id) LEFT JOIN repeats USING (doc_id)"""
+
+# DuckDB has no CRC-32, so this one also reads a view ``held_out`` of the ids that are not learned from.
+UNIGRAM_LIKELIHOODS = r"""
+WITH tokens AS (
+    SELECT doc_id, doc_id IN (FROM held_out) AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS uses FROM tokens WHERE NOT held_out GROUP BY token),
+sizes AS (SELECT coalesce(sum(uses), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tokens,
+    sum(log10((coalesce(uses, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes
+GROUP BY ALL"""

@@ -156,6 +156,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of all bytes of each word: the sum of a scramble of each byte with its place."""
+    data, offsets = byte_view(words)
+    sizes = np.diff(offsets)
+    placed = ranges(np.ones_like(sizes), sizes).view(np.uint64) << np.uint64(8) | data
+    return mix(sums_between(mix(mix(mix(placed))), offsets, np.uint64))
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()
