@@ -88,9 +88,14 @@ class Catalog:
     scan: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Catalog":
-        """The catalog of a table that names each row's ``source_file`` and its ``row_no`` in it."""
+    def from_table(cls, table: DataFrame, all_files: DataFrame | None = None) -> "Catalog":
+        """The catalog of a table that names each row's ``source_file`` and its ``row_no`` in it.
+
+        ``all_files`` may name more files, which then count as empty.
+        """
         files = table.groupBy("source_file").agg(*named(n_rows="count(*)", stamp=_content_stamp(table.schema)))
+        if all_files is not None:
+            files = materialize(files.join(all_files.select("source_file"), "source_file", "full").fillna(0))
         extent = Extent.measure(files)
         rows = derive(table, **{POSITION: "row_no", LAYOUT: "0L"})
         return cls(rows, files, (Layout(0, table.schema, extent.n_rows, "the input table"),), extent)
@@ -100,6 +105,13 @@ class Catalog:
         """Whether the rows come from the files themselves, rather than from a table that names them."""
         return self.root is not None
 
+    def require_same_columns(self) -> None:
+        """Refuse files that differ in their columns, for a job that treats all rows alike."""
+        filled = {frozenset(map(str.lower, own.schema.names)): own.example for own in self.layouts if own.n_rows}
+        if len(filled) > 1:
+            first, second, *_ = filled.values()
+            raise ValueError(f"{first} and {second} differ in their columns; preprocess, clean and estimate them")
+
     def attach(self, rows: DataFrame, per_file: DataFrame, how: str = "left") -> DataFrame:
         """Join rows with a few numbers or flags per ``source_file``."""
         entry_bytes = 2 * self.extent.longest_name + 8 * len(per_file.columns)

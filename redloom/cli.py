@@ -9,11 +9,14 @@ from typing import Any, get_args
 
 import yaml
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from redloom.estimators.chain import raw_flux_chain
 from redloom.estimators.registry import load_model
+from redloom.estimators.settings import ID_COLUMNS
 from redloom.functions.logs import Wording
-from redloom.jobs import configured, distributions, preprocess, redshift_catalog, reports
+from redloom.jobs import chains, configured, distributions, preprocess, redshift_catalog, reports
 from redloom.operators import batch_logs, runs
 from redloom.operators.cleaning import Cuts
 from redloom.operators.dust import DUST_MAPS, DustMap, open_dust_map
@@ -80,6 +83,18 @@ def _estimate(spark: SparkSession, args: argparse.Namespace) -> None:
     configured.estimate_from_config(spark, args.config, **dict(args.set))
 
 
+def _save_chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save preprocessing, dust correction and a trained model as one Spark ML pipeline, in a new folder."""
+    options = _options(PhotometryOptions, args)
+    raw_flux_chain(load_model(spark, args.model), options, _dust(spark, args)).save(args.chain)
+
+
+def _run_chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give every object of raw catalogs a redshift density with a saved chain, or resume doing so."""
+    catalog, keep = read_tree(spark, args.input, args.pattern), [*ID_COLUMNS, *args.keep]
+    chains.estimate_with_chain(catalog, PipelineModel.load(args.chain), args.output, keep)
+
+
 def _stack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sum the densities of an output folder and histogram its point estimates."""
     return distributions.summarize_ensembles(spark, args.input, args.output, patterns=args.pattern)
@@ -94,8 +109,7 @@ def _distribution(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from raw catalogs straight to the redshift distribution of their clean objects."""
     options = _options(PhotometryOptions, args)
     catalog = read_tree(spark, args.input, args.pattern, columns=options.input_columns)
-    if len({frozenset(map(str.lower, layout.schema.names)) for layout in catalog.layouts if layout.n_rows}) > 1:
-        raise ValueError(f"The files of {args.input} differ in their columns; preprocess, clean and estimate them")
+    catalog.require_same_columns()
     model = load_model(spark, args.model)
     return distributions.raw_distribution(catalog.rows, _dust(spark, args), model, args.output, options)
 
@@ -169,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, run)
         command.add_argument("config", nargs="?", default=f"{name}.yaml", help="default: %(default)s")
         command.add_argument("--set", action="append", default=[], type=_entry, metavar="KEY=VALUE")
+    _add_options(add("save-chain", _save_chain, "model", "chain"), PhotometryOptions)
+    run_chain = add("run-chain", _run_chain, "input", "chain", "output")
+    run_chain.add_argument("--keep", action="append", default=[], help="a column to store beside the id")
     add("stack", _stack, "input", "output", shows_table=True)
     add("catalog", _catalog, "input", "ensembles", "output")
     _add_options(add("distribution", _distribution, "input", "model", "output", shows_table=True), PhotometryOptions)

@@ -1,37 +1,32 @@
 """What every algorithm consists of: a trainer and its model, both Spark ML stages."""
 
-import hashlib
-import io
 import json
-import zipfile
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from redloom.batches import to_matrix, to_struct
+from redloom.estimators.persistence import Archivable, Archive, State
 from redloom.estimators.settings import Settings
 from redloom.functions.expressions import derive
 from redloom.grid import gaussian_densities, trapezoid_weights
 from redloom.operators.features import Photometry
-from redloom.sources.storage import locate
 
-State = dict[str, np.ndarray | pa.Table]
 Results = dict[str, np.ndarray]
 Scorer = Callable[[np.ndarray], Results]
 
 DENSITY_RESULTS = "yvals array<double>, zmode double, z_mean double, peak double"
 
-# A model is broadcast to every executor.
+# A model's state is broadcast to every executor.
 MAX_MODEL_BYTES = 2**30
 
 
@@ -44,16 +39,17 @@ class Scoring:
     scorer: Scorer
     grid: np.ndarray
     chunk_rows: int
+    matrix_of: Callable[[Sequence[pa.Array]], np.ndarray] = to_matrix
 
     def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Results]]:
         """A few rows at a time, of those that can be scored: their numbers in the batch, and their results."""
         scorable, *features = batch.select(list(self.inputs)).columns
-        rows, matrix = np.flatnonzero(scorable.fill_null(False)), to_matrix(features)
+        rows, matrix = np.flatnonzero(scorable.fill_null(False)), self.matrix_of(features)
         for start in range(0, len(rows), self.chunk_rows):
             chunk = rows[start : start + self.chunk_rows]
             found = self.scorer(matrix[np.resize(chunk, self.chunk_rows)])
             if "yvals" in found:
-                found = _point_estimates(found["yvals"], self.grid) | found
+                found = point_estimates(found["yvals"], self.grid) | found
             yield chunk, {name: values[: len(chunk)] for name, values in found.items()}
 
     def densities(self, found: Results) -> np.ndarray:
@@ -74,29 +70,31 @@ class Scoring:
         return to_struct(whole, self.result_type)
 
 
-class RedshiftModel(Model):
+class RedshiftModel(Model, Archivable):
     """A trained algorithm. ``transform`` adds its result columns to any table or stream of photometry.
 
-    A result depends only on the model and on the row's own photometry, so scoring shuffles nothing.
+    A result depends only on the model and on the row's own photometry, so scoring need shuffle nothing.
     Spark computes the features, and only these go through Arrow to the NumPy function that scores them.
     ``state`` holds what was learned. It is sent to every task, so it may not exceed ``MAX_MODEL_BYTES``.
+    What grows with the training set belongs in ``tables``, which a model may join with the rows in ``looked_up``.
     """
 
     algorithm: ClassVar[str]
     settings_type: ClassVar[type[Settings]] = Settings
-    results: ClassVar[str] = DENSITY_RESULTS
+    results: str = DENSITY_RESULTS
     point_estimate: ClassVar[str] = "zmode"
 
     # The scorer always gets exactly this many rows. That keeps its arrays in the processor's cache,
     # and matrix products of one shape round alike, so equal photometry gives equal bits.
     chunk_rows: ClassVar[int] = 192
 
-    def __init__(self, settings: Settings, state: State):
+    def __init__(self, settings: Settings, state: State, tables: Mapping[str, DataFrame] | None = None):
         super().__init__()
         if (size := sum(value.nbytes for value in state.values())) > MAX_MODEL_BYTES:
             raise ValueError(f"A model may hold at most {MAX_MODEL_BYTES} bytes, not {size}")
         self.settings = settings
         self.state = state
+        self.tables = dict(tables or {})
 
     @abstractmethod
     def features(self, bound: Photometry) -> list[str]:
@@ -113,6 +111,19 @@ class RedshiftModel(Model):
         """The condition for the rows that get a result. All others keep their place, with nulls."""
         return f"{bound.detected_bands()} > 0"
 
+    @property
+    def joins_tables(self) -> bool:
+        """Whether ``looked_up`` shuffles the rows."""
+        return False
+
+    def looked_up(self, objects: DataFrame) -> DataFrame:
+        """The rows with whatever ``scoring`` needs from the model's tables."""
+        return objects
+
+    def file_properties(self) -> dict[str, str]:
+        """What a file of results has to say for a reader to understand them."""
+        return {"grid": json.dumps(self.settings.grid.tolist())}
+
     def scoring(self, schema: StructType) -> Scoring:
         """The model bound to a table's columns, for jobs that use the results in the task that computes them."""
         bound = self.settings.photometry(schema)
@@ -129,35 +140,20 @@ class RedshiftModel(Model):
 
         ``cache`` is a folder in which a model may keep tables that it derives for the new settings.
         """
-        return type(self)(self.settings.updated(values), self.state)
+        return type(self)(self.settings.updated(values), self.state, self.tables)
 
     def fingerprint(self) -> str:
         """A digest of everything that the results depend on."""
-        digest = hashlib.sha256()
-        for name, content in self._members().items():
-            digest.update(name.encode() + content)
-        return digest.hexdigest()
-
-    def save(self, path: str) -> None:
-        """Store the model in one step as a single archive of JSON, NumPy and Parquet files; it holds no code."""
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
-            for name, content in self._members().items():
-                archive.writestr(name, content)
-        locate(SparkSession.active(), path).write_bytes(buffer.getvalue())
-
-    def _members(self) -> dict[str, bytes]:
-        description = {"algorithm": self.algorithm, "settings": asdict(self.settings)}
-        members = {"model.json": json.dumps(description, indent=2, sort_keys=True).encode()}
-        for name, value in sorted(self.state.items()):
-            buffer = io.BytesIO()
-            if isinstance(value, pa.Table):
-                pq.write_table(value, buffer, store_schema=False)
-                members[f"{name}.parquet"] = buffer.getvalue()
-            else:
-                np.save(buffer, np.asarray(value, order="C"), allow_pickle=False)
-                members[f"{name}.npy"] = buffer.getvalue()
-        return members
+        return self.archive().fingerprint()
+
+    def archive(self) -> Archive:
+        return Archive({"algorithm": self.algorithm, "settings": asdict(self.settings)}, self.state, self.tables)
+
+    @classmethod
+    def from_archive(cls, archive: Archive) -> Self:
+        if (algorithm := archive.description.get("algorithm")) != cls.algorithm:
+            raise ValueError(f"This is a model of the algorithm {algorithm}, not of {cls.algorithm}")
+        return cls(cls.settings_type().updated(archive.description["settings"]), archive.state, archive.tables)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scoring = self.scoring(dataset.schema)
@@ -165,11 +161,12 @@ class RedshiftModel(Model):
         def score(*inputs: pa.Array) -> pa.Array:
             return scoring.columns(pa.record_batch(list(inputs), names=list(scoring.inputs)))
 
-        scored = dataset.withColumn("_result", F.arrow_udf(score, self.results)(*map(F.expr, scoring.inputs.values())))
+        ready, result = self.looked_up(dataset), F.arrow_udf(score, self.results)(*map(F.expr, scoring.inputs.values()))
+        scored = ready.withColumn("_result", result).drop(*set(ready.columns) - set(dataset.columns))
         return derive(scored, **{field.name: f"_result.{field.name}" for field in scoring.result_type}).drop("_result")
 
 
-class RedshiftEstimator(Estimator):
+class RedshiftEstimator(Estimator, Archivable):
     """A trainer. ``fit`` takes a table of photometry with known redshifts and returns a model.
 
     Keyword arguments are the algorithm's settings. Template algorithms also need the spectral ``curves``,
@@ -188,23 +185,17 @@ class RedshiftEstimator(Estimator):
         """The model that needs no training set, for the algorithms that have one."""
         raise ValueError(f"The algorithm {self.model_type.algorithm} cannot be used without a trained model")
 
+    def archive(self) -> Archive:
+        description = {"trainer": self.model_type.algorithm, "settings": asdict(self.settings), "cache": self.cache}
+        return Archive(description, tables={} if self.curves is None else {"curves": self.curves})
 
-def read_archive(spark: SparkSession, path: str) -> tuple[dict[str, Any], State]:
-    """The description and the state of a saved model."""
-    location = locate(spark, path)
-    if not location.is_file():
-        raise FileNotFoundError(f"There is no model at {path}")
-    try:
-        with zipfile.ZipFile(io.BytesIO(location.read_bytes())) as archive:
-            members = {name: io.BytesIO(archive.read(name)) for name in archive.namelist()}
-        description = json.load(members.pop("model.json"))
-    except (zipfile.BadZipFile, KeyError) as error:
-        raise ValueError(f"{path} is not a saved model") from error
-    readers = {"npy": np.load, "parquet": pq.read_table}
-    return description, {name.rpartition(".")[0]: readers[name.rpartition(".")[2]](members[name]) for name in members}
+    @classmethod
+    def from_archive(cls, archive: Archive) -> Self:
+        return cls(archive.tables.get("curves"), archive.description["cache"], **archive.description["settings"])
 
 
-def _point_estimates(densities: np.ndarray, grid: np.ndarray) -> Results:
+def point_estimates(densities: np.ndarray, grid: np.ndarray) -> Results:
+    """The first highest grid point ``zmode`` of densities of unit area, their ``z_mean`` and their ``peak``."""
     highest = densities.argmax(axis=1)
     means = densities @ (grid * trapezoid_weights(grid))
     return {"zmode": grid[highest], "z_mean": means, "peak": densities[np.arange(len(densities)), highest]}

@@ -6,39 +6,24 @@ estimates the density. All coefficients share their trees, which hold one vector
 """
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import partial
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from redloom.estimators import trees
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer, State
+from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.boosting import Boosting, boost, predict
+from redloom.estimators.persistence import State
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, TrainingSet, training_set
 from redloom.grid import density_losses, trapezoid_weights, unit_area
 from redloom.operators.features import Photometry, is_training
+from redloom.series import Series, bump_masses, clip_negative, cosines, remove_bumps, sharpen
 
-# Each boosting round adds the mean of several trees that grow side by side on bootstrap samples.
-# That gets as far in a few rounds, and so in few passes over the data, as single trees do in many.
-REGRESSION_DEFAULTS = {
-    "objective": "reg:squarederror",
-    "max_depth": 8,
-    # Boosting ends when a round lowers the validation error by no more than this share, or after "rounds" if not 0.
-    "tolerance": 0.001,
-    "rounds": 0,
-    "trees_per_round": 4,
-    "learning_rate": 0.3,
-    "min_leaf": 5,
-    "leaf_penalty": 2.0,
-    "features_per_split": 4,
-    "max_bins": 64,
-}
+# The stored forms of a density, each also under its usual name: values on the grid, or coefficients of the series.
+REPRESENTATIONS = {"grid": "yvals", "interp": "yvals", "series": "coefficients", "flexzboost": "coefficients"}
 
 
 @dataclass(frozen=True)
@@ -51,6 +36,7 @@ class BasisSettings(Settings):
     retrain_full: bool = True
     max_basis: int = 35
     basis_system: str = "cosine"
+    # Any of the fields of ``Boosting``.
     regression_params: dict = field(default_factory=dict)
     # Separate bumps of a density with less mass than a threshold are removed.
     bumpmin: float = 0.02
@@ -60,18 +46,19 @@ class BasisSettings(Settings):
     sharpmin: float = 0.7
     sharpmax: float = 2.1
     nsharp: int = 15
+    # Results hold 'grid' values or the 'series' coefficients, which take a ninth of the room and serve any grid.
+    qp_representation: str = "grid"
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if self.basis_system != "cosine" or self.regression["objective"] != REGRESSION_DEFAULTS["objective"]:
-            raise ValueError("Only the cosine basis with the squared error objective is available")
-        if unknown := set(self.regression_params) - set(REGRESSION_DEFAULTS):
-            raise ValueError(f"Unknown regression_params {sorted(unknown)}; choose from {list(REGRESSION_DEFAULTS)}")
-
-    @property
-    def regression(self) -> dict:
-        """The parameters of the boosted trees."""
-        return REGRESSION_DEFAULTS | self.regression_params
+        if self.basis_system != "cosine":
+            raise ValueError("Only the cosine basis is available")
+        if self.qp_representation not in REPRESENTATIONS:
+            raise ValueError(f"Unknown qp_representation {self.qp_representation!r}; choose from {list(REPRESENTATIONS)}")
+        known = [option.name for option in fields(Boosting)]
+        if unknown := set(self.regression_params) - set(known):
+            raise ValueError(f"Unknown regression_params {sorted(unknown)}; choose from {known}")
+        Boosting(**self.regression_params)
 
 
 class BasisModel(RedshiftModel):
@@ -81,19 +68,30 @@ class BasisModel(RedshiftModel):
     settings_type = BasisSettings
     chunk_rows = 384
 
+    @property
+    def results(self) -> str:
+        return DENSITY_RESULTS.replace("yvals", REPRESENTATIONS[self.settings.qp_representation])
+
+    @property
+    def series(self) -> Series:
+        """The tuned way from coefficients to densities."""
+        chosen = {row["stage"]: row["setting"] for row in self.state["tuning"].to_pylist() if row["chosen"]}
+        return Series(*self.state["domain"].tolist(), int(chosen["basis"]), chosen["bump"], chosen["sharpen"])
+
+    def file_properties(self) -> dict[str, str]:
+        return super().file_properties() | ({"series": self.series.to_json()} if "coefficients" in self.results else {})
+
     def features(self, bound: Photometry) -> list[str]:
         return _features(bound)
 
     def scorer(self) -> Scorer:
-        chosen = {row["stage"]: row["setting"] for row in self.state["tuning"].to_pylist() if row["chosen"]}
-        length, grid = int(chosen["basis"]), self.settings.grid
-        series = {name: self.state[name] for name in ("edges", "nodes", "roots")}
-        series |= {name: np.ascontiguousarray(self.state[name][..., :length]) for name in ("mean", "values")}
-        on_grid, weights = cosines(grid, self.state["domain"], length).T, trapezoid_weights(grid)
+        series, grid = self.series, self.settings.grid
+        fitted = {name: self.state[name] for name in ("edges", "nodes", "roots")}
+        fitted |= {name: np.ascontiguousarray(self.state[name][..., : series.length]) for name in ("mean", "values")}
 
         def score(features: np.ndarray) -> dict[str, np.ndarray]:
-            densities = clip_negative(predict_coefficients(series, features) @ on_grid, weights)
-            return {"yvals": sharpen(remove_bumps(densities, weights, chosen["bump"]), weights, chosen["sharpen"])}
+            coefficients = predict(fitted, features)
+            return {"coefficients": coefficients, "yvals": series.densities(coefficients, grid)}
 
         return score
 
@@ -111,157 +109,38 @@ class BasisEstimator(RedshiftEstimator):
         return BasisModel(self.settings, self._fit_and_validate(dataset, self.settings.retrain_full))
 
     def _fit_and_validate(self, dataset: DataFrame, retrain: bool) -> State:
-        settings, in_thread = self.settings, inheritable_thread_target(dataset.sparkSession)
-        labelled = dataset.where(settings.labelled(dataset.schema))
-        trains = is_training(settings.identity(dataset.schema), settings.trainfrac, settings.seed)
-        with ExitStack() as sets, ThreadPoolExecutor(2) as pool:
-
-            def booster(rows: DataFrame) -> _Booster:
-                return _Booster(sets.enter_context(self._training_set(rows)), settings)
-
-            # The final trees depend on validation only for their number, so both fits go in step.
-            starting = pool.map(in_thread(booster), [labelled.where(trains), *[labelled] * retrain])
-            validation = sets.enter_context(self._training_set(labelled.where(f"NOT {trains}")))
-            boosters, errors = list(starting), []
-            trial, final = boosters[0], boosters[-1]
-            trial.prepare(validation)
-            for _ in islice(count(), settings.regression["rounds"] or None):
-                list(pool.map(in_thread(_Booster.grow), boosters))
-                errors.append(trial.remaining_error(validation))
-                if len(errors) > 1 and errors[-1] >= (1 - settings.regression["tolerance"]) * errors[-2]:
-                    break
-            rounds = int(np.argmin(errors)) + 1
-            tuning = _validate(validation, trial.series(rounds), settings)
-            return final.series(rounds) | {"tuning": tuning, "validation_errors": np.array(errors)}
-
-    def _training_set(self, labelled: DataFrame) -> AbstractContextManager[TrainingSet]:
-        features = _features(self.settings.photometry(labelled.schema))
-        return training_set(labelled, features=features, redshift=self.settings.redshift(labelled.schema))
-
-
-class _Booster:
-    """Rounds of trees on one training set, each fitted to the residuals of all coefficients that the others leave."""
-
-    def __init__(self, training: TrainingSet, settings: BasisSettings):
-        self._training, self._params, self._seed = training, settings.regression, settings.seed
+        settings, schema = self.settings, dataset.schema
         domain, length = np.array([settings.zmin, settings.zmax]), settings.max_basis
-        (sums,) = training.total(lambda block: [block["weight"] @ cosines(block["redshift"], domain, length)])
-        edges = trees.quantile_edges(training, self._params["max_bins"])
-        self._start = {"domain": domain, "edges": edges, "mean": sums / max(training.n_rows, 1)}
-        self._roots, self._rounds = np.arange(self._params["trees_per_round"]), []
-        self.prepare(training)
-
-    def prepare(self, rows: TrainingSet) -> None:
-        """Give rows their bins, and their residuals before the first round."""
-        domain, edges, mean = self._start.values()
-        rows.extend(
-            lambda block: {
-                "bins": trees.to_bins(block["features"], edges),
-                "residuals": (cosines(block["redshift"], domain, len(mean)) - mean).astype(np.float32),
-            }
-        )
-
-    def grow(self) -> None:
-        """Add a round."""
-        params, roots, seed = self._params, self._roots, [self._seed, len(self._rounds)]
-
-        def tree_rows(block: Block, tree: int) -> tuple:
-            return block["bins"], block["draws"][tree], block["residuals"]
-
-        def draw(block: Block) -> Block:
-            random = np.random.default_rng([*seed, block["number"]])
-            return {"draws": random.poisson(block["weight"], (len(roots), len(block["weight"]))).astype(np.float32)}
-
-        def leaf_totals(block: Block) -> list[np.ndarray]:
-            terms = block["weight"] * np.vstack([np.ones(len(block["weight"])), block["residuals"].T])
-            leaves = trees.reached(block["bins"], nodes, roots).ravel()
-            return [np.column_stack([np.bincount(leaves, np.tile(term, len(roots)), len(nodes)) for term in terms])]
-
-        self._training.extend(draw)
-        limits = params["features_per_split"], params["min_leaf"], params["max_depth"]
-        seeds = np.random.default_rng(seed).integers(2**63, size=len(roots))
-        nodes = trees.grow_trees(self._training, tree_rows, seeds, trees.Growth(len(self._start["edges"]), *limits))
-        (totals,) = self._training.total(leaf_totals)
-        means = totals[:, 1:] / np.maximum(totals[:, :1] + params["leaf_penalty"], 1)
-        self._rounds.append((nodes, (means * params["learning_rate"] / len(roots)).astype(np.float32)))
-        self._subtract_last_round(self._training)
-
-    def remaining_error(self, validation: TrainingSet) -> float:
-        """Apply the last round to prepared rows that have had all earlier ones, and give their mean squared error."""
-        self._subtract_last_round(validation)
-        (error,) = validation.total(lambda block: [block["weight"] @ (block["residuals"] ** 2).sum(axis=1)])
-        return error / max(validation.n_rows, 1)
-
-    def series(self, rounds: int) -> State:
-        """The trees of the first rounds, as ``predict_coefficients`` takes them."""
-        nodes, values = zip(*self._rounds[:rounds])
-        firsts = np.cumsum([0, *map(len, nodes[:-1])])
-        renumbered = np.concatenate([some + np.int32([0, 0, first]) for some, first in zip(nodes, firsts)])
-        roots = np.add.outer(firsts, self._roots).ravel()
-        return self._start | {"nodes": renumbered, "roots": roots, "values": np.concatenate(values)}
-
-    def _subtract_last_round(self, rows: TrainingSet) -> None:
-        explained = partial(_leaf_sums, self._roots, *self._rounds[-1])
-        rows.extend(lambda block: {"residuals": block["residuals"] - explained(block["bins"])})
-
-
-def cosines(redshifts: np.ndarray, domain: np.ndarray, length: int) -> np.ndarray:
-    """The first functions of the orthonormal cosine basis of a range, at each redshift; 0 outside the range."""
-    low, high = domain
-    basis = np.cos(np.pi * np.outer((redshifts - low) / (high - low), np.arange(length))) / np.sqrt(high - low)
-    basis[:, 1:] *= np.sqrt(2)
-    return basis * ((low <= redshifts) & (redshifts <= high))[:, None]
-
-
-def predict_coefficients(series: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
-    """The coefficients of each row's density."""
-    bins = trees.to_bins(features, series["edges"])
-    return series["mean"] + _leaf_sums(series["roots"], series["nodes"], series["values"], bins)
-
-
-def clip_negative(densities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The positive part of each row, at unit area."""
-    return unit_area(np.maximum(densities, 0), weights)
-
-
-def bump_masses(densities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """At each point, the mass of the stretch of positive values around it; infinite in a row's largest one."""
-    positive = densities > 0
-    begins = positive.copy()
-    begins[:, 1:] &= ~positive[:, :-1]
-    begins[:, 0] = True
-    firsts = np.flatnonzero(begins)
-    stretch_masses = np.add.reduceat((densities * weights).ravel(), firsts)
-    masses = np.repeat(stretch_masses, np.diff(firsts, append=densities.size)).reshape(densities.shape)
-    return np.where(masses == masses.max(axis=1, keepdims=True), np.inf, masses)
-
-
-def remove_bumps(densities: np.ndarray, weights: np.ndarray, threshold: float) -> np.ndarray:
-    """Each row without its separate bumps of less mass than the threshold, at unit area. The largest always stays."""
-    return unit_area(densities * (bump_masses(densities, weights) >= threshold), weights)
-
-
-def sharpen(densities: np.ndarray, weights: np.ndarray, power: float) -> np.ndarray:
-    """Each row raised to a power, at unit area."""
-    return unit_area(np.power(densities, power, out=np.zeros_like(densities), where=densities > 0), weights)
+        # Trees are fitted to the functions at a root mean square of 1, whatever the range of redshifts.
+        scale = np.sqrt(settings.zmax - settings.zmin)
 
+        def targets(block: Block) -> np.ndarray:
+            return scale * cosines(block["redshift"], domain, length)
 
-def _features(bound: Photometry) -> list[str]:
-    return [bound.reference_mag(), *bound.colours()]
+        def for_coefficients(fitted: State) -> State:
+            return fitted | {"domain": domain, "mean": fitted["mean"] / scale, "values": fitted["values"] / float(scale)}
 
+        with training_set(
+            dataset.where(settings.labelled(schema)),
+            features=_features(settings.photometry(schema)),
+            redshift=settings.redshift(schema),
+            trains=is_training(settings.identity(schema), settings.trainfrac, settings.seed),
+        ) as rows:
+            boosted = boost(rows, targets, Boosting(**settings.regression_params), settings.seed, retrain)
+            rows.keep(lambda block: block["trains"] == 0)
+            tuning = _validate(rows, for_coefficients(boosted.trial), settings)
+        return for_coefficients(boosted.final) | {"tuning": tuning, "validation_errors": boosted.validation_errors}
 
-def _leaf_sums(roots: np.ndarray, nodes: np.ndarray, values: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(bins), values.shape[1]), dtype=values.dtype)
-    for leaves in trees.reached(bins, nodes, roots):
-        sums += values.take(leaves, axis=0)
-    return sums
+
+def _features(bound: Photometry) -> list[str]:
+    return [bound.reference_mag(), *bound.colours()]
 
 
-def _validate(validation: TrainingSet, series: dict[str, np.ndarray], settings: BasisSettings) -> pa.Table:
+def _validate(validation: TrainingSet, fitted: State, settings: BasisSettings) -> pa.Table:
     """Three passes over the validation rows, each of which scores all candidates of one stage."""
     grid, rows = settings.grid, []
-    on_grid, weights = cosines(grid, series["domain"], settings.max_basis).T, trapezoid_weights(grid)
-    validation.extend(lambda block: {"coefficients": predict_coefficients(series, block["features"])})
+    on_grid, weights = cosines(grid, fitted["domain"], settings.max_basis).T, trapezoid_weights(grid)
+    validation.extend(lambda block: {"coefficients": predict(fitted, block["features"])})
 
     def choose(stage: str, candidates: np.ndarray, densities: Callable[[np.ndarray], Iterator[np.ndarray]]) -> float:
         sums = validation.total(partial(_loss_sums, densities, grid), chunk_rows=256)

@@ -1,24 +1,30 @@
 """A random forest on photometry perturbed by its errors (after Carrasco Kind & Brunner 2013).
 
 An object's density is the distribution of the training redshifts in the leaves that it reaches.
-Trees grow until ``minleaf`` stops them, so a model grows with its training set, by some 350 bytes per row.
-One that would not fit ``MAX_MODEL_BYTES`` is refused; a larger ``minleaf`` then gives a smaller one.
+Trees grow until ``minleaf`` stops them, so a forest grows with its training set. Its leaves are therefore a
+table, which tasks write and read (see ``leaf_table``). A forest of a measured, small size is broadcast for
+scoring, and a larger one is joined with the objects; the densities are the same to the last bit.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from redloom.bands import BANDS
+from redloom.bands import BANDS, MAGS
 from redloom.estimators import trees
-from redloom.estimators.base import DENSITY_RESULTS, MAX_MODEL_BYTES, RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer, Scoring
+from redloom.estimators.leaf_table import POOL, LeafArrays, LeafTable, pool_matrix
 from redloom.estimators.settings import Settings
-from redloom.estimators.training import Block, TrainingSet, training_set
+from redloom.estimators.training import Block, training_set
+from redloom.functions.expressions import all_of, finite, is_finite
 from redloom.grid import area_below, gaussian_kernel, trapezoid_weights, unit_area
 from redloom.operators.features import Photometry
+from redloom.schemas import require_columns
 
 
 @dataclass(frozen=True)
@@ -28,8 +34,12 @@ class ForestSettings(Settings):
     seed: int = 8758
     nrandom: int = 8
     ntrees: int = 5
-    # The bands whose magnitudes are the attributes, by letter or by column. Tables need not have the others.
+    # The attributes, in order: bands, by letter or by column, and any other numeric columns. Tables need no others.
+    # A band that is not detected has its limit. A row without a finite value in another attribute takes no part.
     use_atts: tuple[str, ...] = BANDS
+    # The column of errors by which an attribute, or the redshift, is perturbed; 'None' for none.
+    # Without an entry a band has its own errors, and anything else has none.
+    err_dict: dict = field(default_factory=dict)
     # The least rows in a leaf, and the attributes tried for each split.
     minleaf: int = 5
     natt: int = 3
@@ -37,61 +47,121 @@ class ForestSettings(Settings):
     sigmafactor: float = 3.0
     # An object's confidence is the probability within rmsfactor * (1 + zmode) of its zmode.
     rmsfactor: float = 0.02
-    # Also split on the differences between magnitudes, which trees cannot form themselves.
+    # Also split on the differences between the bands among the attributes, which trees cannot form themselves.
     use_colours: bool = False
     # 0 stands for no limit.
     max_depth: int = 0
     max_bins: int = 255
+    # A larger forest is scored by joins, and none of its leaves ever reaches the driver.
+    max_broadcast_bytes: int = 256 * 2**20
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if not self.use_atts:
             raise ValueError("use_atts must name at least one attribute")
-        object.__setattr__(self, "use_atts", tuple(sorted(set(map(self.letter, self.use_atts)), key=BANDS.index)))
+        object.__setattr__(self, "use_atts", tuple(dict.fromkeys(map(self._attribute, self.use_atts))))
+        object.__setattr__(self, "err_dict", {self._attribute(name): str(own) for name, own in self.err_dict.items()})
 
     @property
     def used_bands(self) -> tuple[str, ...]:
-        return self.use_atts
+        return tuple(band for band in BANDS if band in self.use_atts)
 
-    def attributes(self, per_band: Sequence[str]) -> list[str]:
-        """Of one expression per band, those of the attributes."""
-        return [per_band[BANDS.index(band)] for band in self.use_atts]
+    @property
+    def other_attributes(self) -> list[str]:
+        """The attributes that are no bands."""
+        return [name for name in self.use_atts if name not in BANDS]
+
+    @property
+    def input_columns(self) -> list[str]:
+        return super().input_columns + self.other_attributes
+
+    def photometry(self, schema: StructType, source: str = "the input") -> Photometry:
+        columns = require_columns(schema, self.other_attributes, self.group, source)
+        others = {name: f"double({column})" for name, column in zip(self.other_attributes, columns)}
+        return replace(super().photometry(schema, source), others=others)
+
+    def attributes(self, bound: Photometry) -> dict[str, str]:
+        """The SQL expression for each attribute."""
+        values = dict(zip(BANDS, bound.filled_mags())) | dict(bound.others)
+        return {name: values[name] for name in self.use_atts}
+
+    def errors(self, schema: StructType) -> list[str]:
+        """The errors of the attributes and then of the redshift. One that is not finite and positive counts as 0."""
+        names, defaults = [*self.use_atts, self.redshift_col], dict(zip(BANDS, self.error_columns))
+        errors = dict(zip(BANDS, self.photometry(schema).filled_errors()))
+        for name, column in self.err_dict.items():
+            if column == "None":
+                errors[name] = "0D"
+            elif name in names and column != defaults.get(name):
+                errors[name] = f"greatest({finite(f'double({require_columns(schema, [column], self.group)[0]})')}, 0D)"
+        return [errors.get(name, "0D") for name in names]
+
+    def _attribute(self, name: str) -> str:
+        return self.letter(name) if name in (*self.mag_columns, *MAGS) else name
 
 
 class ForestModel(RedshiftModel):
-    """The nodes of all trees, and for each leaf the shares of its training redshifts by grid point."""
+    """The trunks of all trees, with their branches and leaves in the tables of these names."""
 
     algorithm = "forest"
     settings_type = ForestSettings
     results = f"{DENSITY_RESULTS}, confidence double"
 
+    _fetched: LeafArrays | None = None
+
+    @property
+    def leaves(self) -> DataFrame:
+        """One row per ``tree`` and ``leaf``, as ``leaf_table`` describes it. Any colours follow the attributes."""
+        return self.tables["leaves"]
+
+    @property
+    def joins_tables(self) -> bool:
+        return bool(self.state["table_bytes"] > self.settings.max_broadcast_bytes)
+
+    def can_score(self, bound: Photometry) -> str:
+        return all_of(map(is_finite, bound.others.values())) if bound.others else super().can_score(bound)
+
     def features(self, bound: Photometry) -> list[str]:
-        if (trained := tuple(self.state["attributes"].tolist())) != self.settings.use_atts:
-            raise ValueError(f"The model was trained on the bands {', '.join(trained)}, and use_atts names others")
-        return self.settings.attributes(bound.filled_mags())
+        trained, given = self.state["attributes"].tolist(), self.settings.attributes(bound)
+        if set(trained) != set(given):
+            raise ValueError(f"The model was trained on the attributes {', '.join(trained)}, and use_atts names others")
+        return _with_colours([given[name] for name in trained], self.state["colours"])
+
+    def looked_up(self, objects: DataFrame) -> DataFrame:
+        if not self.joins_tables:
+            return objects
+        if objects.isStreaming:
+            raise ValueError("A forest beyond max_broadcast_bytes is scored by joins; on a stream use foreachBatch")
+        features = self.features(self.settings.photometry(objects.schema))
+        return self._leaf_table().with_pools(objects, list(map(F.expr, features)))
+
+    def scoring(self, schema: StructType) -> Scoring:
+        scoring = super().scoring(schema)
+        if not self.joins_tables:
+            return scoring
+        inputs = {"_input0": scoring.inputs["_input0"], "_input1": POOL}
+        return replace(scoring, inputs=inputs, matrix_of=partial(pool_matrix, len(self.state["grid"])))
 
     def scorer(self) -> Scorer:
-        edges, nodes, roots, trained_grid = (self.state[name] for name in ("edges", "nodes", "roots", "grid"))
-        sizes, points, shares = (self.state[name] for name in ("leaf_sizes", "leaf_points", "leaf_shares"))
-        settings = self.settings
-        grid, rmsfactor, use_colours = settings.grid, settings.rmsfactor, len(edges) > len(settings.use_atts)
-        sigma = max(settings.sigmafactor * (trained_grid[1] - trained_grid[0]), (grid[1] - grid[0]) / 2)
+        grid, trained_grid, rmsfactor = self.settings.grid, self.state["grid"], self.settings.rmsfactor
+        sigma = max(self.settings.sigmafactor * (trained_grid[1] - trained_grid[0]), (grid[1] - grid[0]) / 2)
         smoothing, weights = gaussian_kernel(trained_grid, grid, sigma), trapezoid_weights(grid)
-        # The entries of all leaves lie end to end in ``points`` and ``shares``, in the order of the nodes.
-        first_entry = np.cumsum(sizes) - sizes
-
-        def score(mags: np.ndarray) -> dict[str, np.ndarray]:
-            reached = trees.reached(trees.to_bins(_with_colours(mags, use_colours), edges), nodes, roots).T
-            entries = _ranges(first_entry[reached].ravel(), sizes[reached].ravel())
-            row_starts = np.repeat(np.arange(len(mags)) * len(trained_grid), sizes[reached].sum(axis=1))
-            pooled = np.bincount(row_starts + points[entries], shares[entries], len(mags) * len(trained_grid))
-            densities = unit_area(pooled.reshape(len(mags), -1) @ smoothing, weights)
+        if not (self.joins_tables or self._fetched):
+            self._fetched = self._leaf_table().fetch()
+        pools_of = np.asarray if self.joins_tables else self._fetched.pools
+
+        def score(features: np.ndarray) -> dict[str, np.ndarray]:
+            densities = unit_area(pools_of(features) @ smoothing, weights)
             zmode = grid[densities.argmax(axis=1)]
             low, high = area_below(densities, grid, zmode + np.outer([-rmsfactor, rmsfactor], 1 + zmode))
             return {"yvals": densities, "confidence": high - low}
 
         return score
 
+    def _leaf_table(self) -> LeafTable:
+        edges, trunks, n_trees, grid = (self.state[name] for name in ("edges", "trunks", "n_trees", "grid"))
+        return LeafTable(edges, trunks, int(n_trees), len(grid), **self.tables)
+
 
 class ForestEstimator(RedshiftEstimator):
     """Grows all trees of the forest together."""
@@ -99,69 +169,44 @@ class ForestEstimator(RedshiftEstimator):
     model_type = ForestModel
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        settings, bound = self.settings, self.settings.photometry(dataset.schema)
-        seed, copies, per_copy, use_colours = settings.seed, settings.nrandom, settings.ntrees, settings.use_colours
-        mags, n_trees = settings.attributes(bound.filled_mags()), copies * per_copy
+        settings, schema = self.settings, dataset.schema
+        bound, names = settings.photometry(schema), settings.use_atts
+        seed, copies, per_copy = settings.seed, settings.nrandom, settings.ntrees
+        colours = list(pairwise(map(names.index, settings.used_bands))) if settings.use_colours else []
+        colours = np.array(colours, int).reshape(-1, 2)
+
+        def draw(block: Block) -> Block:
+            random = np.random.default_rng([seed, block["number"]])
+            measured = np.column_stack([block["features"][:, : len(names)], block["redshift"]])
+            bins, redshifts = [], []
+            for _ in range(copies):
+                values, redshift = np.hsplit(random.normal(measured, block["errors"]), [-1])
+                differences = values[:, colours[:, 0]] - values[:, colours[:, 1]]
+                bins.append(trees.to_bins(np.hstack([values, differences]), edges))
+                redshifts.append(redshift.copy())
+            bootstrap = random.poisson(block["weight"], (copies * per_copy, len(block["weight"])))
+            return {"bins": bins, "redshifts": redshifts, "draws": bootstrap.astype(np.float32)}
+
+        def tree_rows(block: Block, tree: int) -> tuple:
+            return block["bins"][tree // per_copy], block["draws"][tree], block["redshifts"][tree // per_copy]
+
         with training_set(
-            dataset.where(settings.labelled(dataset.schema)),
-            features=mags + [f"({blue} - {red})" for blue, red in pairwise(mags) if use_colours],
-            errors=settings.attributes(bound.filled_errors()),
-            redshift=settings.redshift(dataset.schema),
+            dataset.where(all_of([settings.labelled(schema), *map(is_finite, bound.others.values())])),
+            features=_with_colours(list(settings.attributes(bound).values()), colours),
+            errors=settings.errors(schema),
+            redshift=settings.redshift(schema),
         ) as training:
             edges = trees.quantile_edges(training, settings.max_bins)
-
-            def draw(block: Block) -> Block:
-                random = np.random.default_rng([seed, block["number"]])
-                perturbed = (random.normal(block["features"][:, : len(mags)], block["errors"]) for _ in range(copies))
-                bins = [trees.to_bins(_with_colours(values, use_colours), edges) for values in perturbed]
-                bootstrap = random.poisson(block["weight"], (n_trees, len(block["weight"])))
-                return {"bins": bins, "draws": bootstrap.astype(np.float32)}
-
-            def tree_rows(block: Block, tree: int) -> tuple:
-                return block["bins"][tree // per_copy], block["draws"][tree], block["redshift"][:, None]
-
             training.extend(draw)
             growth = trees.Growth(len(edges), settings.natt, settings.minleaf, settings.max_depth)
-            seeds = np.random.default_rng(seed).integers(2**63, size=n_trees)
-            nodes = trees.grow_trees(training, tree_rows, seeds, growth, MAX_MODEL_BYTES)
-            contents = _leaf_contents(training, tree_rows, nodes, n_trees, settings.grid)
-        shape = {"attributes": np.array(settings.use_atts), "edges": edges, "nodes": nodes, "roots": np.arange(n_trees)}
-        return ForestModel(settings, shape | contents | {"grid": settings.grid})
-
-
-def _with_colours(mags: np.ndarray, use_colours: bool) -> np.ndarray:
-    return np.hstack([mags, mags[:, :-1] - mags[:, 1:]]) if use_colours else mags
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The whole numbers of many ranges, one range after another."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
-def _leaf_contents(
-    training: TrainingSet, tree_rows: trees.TreeRows, nodes: np.ndarray, n_trees: int, grid: np.ndarray
-) -> dict:
-    """The share of each leaf's training redshifts at each grid point, for the points that have any."""
-
-    def count(block: Block) -> Iterator[tuple[int, trees.Histogram]]:
-        points = np.rint(np.interp(block["redshift"], grid, np.arange(len(grid)))).astype(int)
-        for tree in range(n_trees):
-            bins, weight, _ = tree_rows(block, tree)
-            if len(rows := np.flatnonzero(weight)):
-                cells = trees.reached(bins[rows], nodes, np.array([tree])) * len(grid) + points[rows]
-                yield tree, trees.tally(cells, weight[None, rows])
-
-    entry = np.dtype([("leaf", np.int32), ("point", np.min_scalar_type(len(grid))), ("share", np.float32)])
+            seeds = np.random.default_rng(seed).integers(2**63, size=copies * per_copy)
+            trunks = trees.grow_trunks(training, tree_rows, seeds, growth)
+            forest = LeafTable.grow(training, trunks, edges, settings.grid)
+        state = {"attributes": names, "colours": colours, "edges": edges, "trunks": trunks.nodes, "grid": settings.grid}
+        state |= dict(zip(("table_bytes", "table_stamp"), forest.measure()), n_trees=len(seeds))
+        arrays = {name: np.asarray(value) for name, value in state.items()}
+        return ForestModel(settings, arrays, {"branches": forest.branches, "leaves": forest.leaves})
 
-    def shares(histogram: trees.Histogram) -> np.ndarray:
-        (counts,), entries = histogram[1], np.empty(len(histogram[0]), entry)
-        entries["leaf"], entries["point"] = np.divmod(histogram[0], len(grid))
-        entries["share"] = counts / np.bincount(entries["leaf"], counts)[entries["leaf"]]
-        return entries
 
-    tasks = min(n_trees, max(training.cores, training.n_blocks))
-    found = training.by_key(count, trees.merge, shares, tasks, MAX_MODEL_BYTES)
-    entries = np.concatenate([np.empty(0, entry), *found.values()])
-    entries = entries[np.argsort(entries["leaf"], kind="stable")]
-    sizes = np.bincount(entries["leaf"], minlength=len(nodes)).astype(np.int32)
-    return {"leaf_sizes": sizes, "leaf_points": entries["point"].copy(), "leaf_shares": entries["share"].copy()}
+def _with_colours(attributes: list[str], colours: np.ndarray) -> list[str]:
+    return attributes + [f"({attributes[blue]} - {attributes[red]})" for blue, red in colours]

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
-from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer, State
+from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer
 from redloom.estimators.model_fluxes import MAX_CURVES, collect_curves, collect_fluxes, flux_matrix
+from redloom.estimators.persistence import State
 from redloom.estimators.template_fit import (
     LEAST_BANDS,
     LEAST_EXPONENT,

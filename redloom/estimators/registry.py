@@ -2,11 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, read_archive
+from redloom.estimators.base import RedshiftEstimator, RedshiftModel
 from redloom.estimators.basis_density import BasisEstimator
 from redloom.estimators.forest import ForestEstimator
 from redloom.estimators.gaussian_process import GaussianEstimator
 from redloom.estimators.libraries import LibraryEstimator
+from redloom.estimators.persistence import Archive
 from redloom.estimators.template_fit import TemplateEstimator
 
 DEFAULT_ALGORITHM = "basis"
@@ -43,6 +44,7 @@ def estimator_type(algorithm: str) -> type[RedshiftEstimator]:
 
 def load_model(spark: SparkSession, path: str) -> RedshiftModel:
     """A saved model of any registered algorithm, with the settings it was trained with."""
-    description, state = read_archive(spark, path)
-    model_type = estimator_type(description["algorithm"]).model_type
-    return model_type(model_type.settings_type().updated(description["settings"]), state)
+    archive = Archive.read(spark, path)
+    if "algorithm" not in archive.description:
+        raise ValueError(f"{path} is not a saved model")
+    return estimator_type(archive.description["algorithm"]).model_type.from_archive(archive)

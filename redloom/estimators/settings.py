@@ -73,6 +73,12 @@ class Settings:
         """The names of the six error columns."""
         return list(self.err_bands) or system.per_band(self.column_template_error)
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns, or the one struct or HDF5 group, that scoring may read."""
+        group = self.group.strip("/")
+        return [group.partition("/")[0]] if group else self.mag_columns + self.error_columns
+
     @property
     def used_bands(self) -> tuple[str, ...]:
         """The bands that the algorithm looks at."""

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
 from redloom.estimators import model_fluxes, template_prior
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer, State
+from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.persistence import State
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, training_set
 from redloom.functions.expressions import double
 from redloom.grid import gaussian_kernel, trapezoid_weights, unit_area
 from redloom.operators.features import ERROR_FLOOR, ZERO_POINT_ERROR, Photometry
 from redloom.operators.templates import template_fluxes
+from redloom.sources.type_files import with_types
 
 # One band fits any model exactly, so a fit needs two.
 LEAST_BANDS = 2
@@ -74,6 +76,8 @@ class TemplateSettings(FitSettings):
     nt_array: tuple[int, ...] = ()
     # The training set's column of galaxy types. Without one, each row has the type of its best template.
     type_col: str = "sed_type"
+    # A file with one type for each row of the training set, in their order, in place of that column.
+    type_file: str = ""
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -207,6 +211,8 @@ class TemplateEstimator(RedshiftEstimator):
         return TemplateModel(settings, state)
 
     def _fit(self, dataset: DataFrame) -> TemplateModel:
+        if self.settings.type_file:
+            dataset = with_types(dataset, self.settings.type_file, self.settings.type_col)
         settings, schema = self.settings, dataset.schema
         bound, redshift = settings.photometry(schema), settings.redshift(schema)
         state = self.untrained().state

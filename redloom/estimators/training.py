@@ -13,12 +13,13 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redloom.batches import to_matrix
@@ -69,21 +70,51 @@ class TrainingSet:
             ends = blocks.map(lambda block: np.max([-block[name], block[name]], axis=1, initial=-np.inf))
             return ends.reduce(np.maximum) * [-1, 1]
 
-    def by_key(
-        self, emit: Callable, merge: Callable, finish: Callable, tasks: int, max_bytes: int | None = None
-    ) -> dict[int, Any]:
+    def each(self, work: Callable[[Block], Any]) -> list[Any]:
+        """One pass over ``copies``: what the function makes of each."""
+        with self._pass() as blocks:
+            return blocks.map(work).collect()
+
+    def by_key(self, emit: Callable, merge: Callable, finish: Callable, tasks: int) -> dict[int, Any]:
         """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are.
 
-        With ``max_bytes`` the results are arrays, which are measured before they are fetched.
+        Each core first merges those of all its blocks, so the shuffle does not grow with their number.
         """
         with self._pass() as blocks:
-            results = blocks.flatMap(emit).reduceByKey(merge, tasks).mapValues(finish)
-            if max_bytes is None:
-                return results.collectAsMap()
-            self._cached.insert(0, results.persist(StorageLevel.MEMORY_AND_DISK))
-            if (size := results.values().map(lambda array: array.nbytes).sum()) > max_bytes:
-                raise ValueError(f"A model may hold at most {max_bytes} bytes, and a part of this one has {size}")
-            return results.collectAsMap()
+            per_core = blocks.coalesce(self.cores)
+            return per_core.flatMap(emit).reduceByKey(merge, tasks).mapValues(finish).collectAsMap()
+
+    def table_by_key(self, emit: Callable, merge: Callable, finish: Callable, tasks: int, schema: str) -> DataFrame:
+        """Like ``by_key`` for results that grow with the rows. Each key and its value become a row of a table."""
+        rows = self._blocks.flatMap(emit).reduceByKey(merge, tasks).map(lambda entry: finish(*entry))
+        return SparkSession.active().createDataFrame(rows, schema, verifySchema=False)
+
+    @contextmanager
+    def copies(self, count: int) -> Iterator["TrainingSet"]:
+        """A set of so many blocks, each of which has all rows of this one. The caller has measured that they fit."""
+
+        def joined(number: int, entries: Iterable[tuple[int, Block]]) -> Iterator[Block]:
+            blocks = sorted((block for _, block in entries), key=itemgetter("number"))
+            names = [name for name, values in blocks[0].items() if isinstance(values, np.ndarray)]
+            yield {"number": number} | {name: np.concatenate([block[name] for block in blocks]) for name in names}
+
+        dealt = self._blocks.flatMap(lambda block: enumerate([block] * count)).partitionBy(count, int)
+        copies = TrainingSet(dealt.mapPartitionsWithIndex(joined), self.n_rows)
+        try:
+            yield copies
+        finally:
+            copies.release()
+
+    def keep(self, condition: Callable[[Block], np.ndarray]) -> None:
+        """One pass: let go of all rows but those that meet the condition, and of whatever is not an array of rows."""
+
+        def kept(block: Block) -> Block:
+            rows = condition(block)
+            arrays = {name: values[rows] for name, values in block.items() if isinstance(values, np.ndarray)}
+            return {"number": block["number"]} | arrays
+
+        self._blocks = self._blocks.map(kept)
+        self.n_rows = int(self.total(lambda block: [block["weight"].sum()])[0])
 
     def extend(self, columns: Callable[[Block], Block]) -> None:
         """Add or replace arrays in every block. They are computed during the next pass and then kept."""

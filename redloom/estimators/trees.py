@@ -1,11 +1,11 @@
-"""Regression trees with several outputs and of any depth, grown over a distributed training set.
+"""Regression trees of any depth, grown over a distributed training set.
 
-Spark ML's trees predict one number, so the 35 coefficients of a density would take 35 fits. Here all
-trees of a batch grow together, in two phases that choose the same splits (after Panda et al. 2009).
+Spark ML's trees end at a depth of 30 and are built in the driver's memory. Here all trees of a forest
+grow together, in two phases that choose the same splits (after Panda et al. 2009).
 
-* Large nodes split level by level. Each task sums its rows' targets per node, feature and bin; the
-  shuffle merges these histograms; and only the best splits come back. Rows remember their node.
-* The rows of each node that has become small are sent to one task, which grows its whole subtree.
+* Large nodes, the *trunks*, split level by level. Each task sums its rows' targets per node, feature and
+  bin; the shuffle merges these histograms; and only the best splits come back. Rows remember their node.
+* The rows of each node that has become small are sent to one task, which grows its whole *branch*.
 
 Features are coded as bins. Trees are lists of nodes, with the roots first. A node is its feature, the
 last bin that goes to the left, and the number of its left child, which the right one follows.
@@ -13,10 +13,9 @@ A leaf sends every row to the left, and is its own left child.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import add, itemgetter
 
 import numpy as np
 
@@ -56,7 +55,7 @@ class Growth:
 
     def offers(self, leaves: np.ndarray) -> np.ndarray:
         """The features that each open leaf tries next. They follow from its place in its tree alone."""
-        order = _derived(leaves["seed"], 2 + self.n_features)[:, 2:].argsort(axis=1)
+        order = derived(leaves["seed"], 2 + self.n_features)[:, 2:].argsort(axis=1)
         tried = min(self.tried, self.n_features)
         return np.take_along_axis(order, (leaves["turn"][:, None] * tried + np.arange(tried)) % self.n_features, axis=1)
 
@@ -95,21 +94,16 @@ def reached(bins: np.ndarray, nodes: np.ndarray, roots: np.ndarray) -> np.ndarra
     while len(moving):
         # A step costs less than sorting out the rows that have arrived, and does not move these.
         for _ in range(8 if len(moving) == len(found) else 3):
-            at = _step(bins, rows, nodes, at)
+            at = step(bins, rows, nodes, at)
         found[moving] = at
         onward = nodes[at, LEFT_CHILD] != at
         moving, at, rows = moving[onward], at[onward], rows[onward]
     return found.reshape(len(roots), len(bins))
 
 
-def grow_trees(
-    training: TrainingSet, tree_rows: TreeRows, seeds: np.ndarray, growth: Growth, max_bytes: int | None = None
-) -> np.ndarray:
-    """The nodes of one tree per seed, with splits that minimise the squared error of the targets.
-
-    Trees that turn out to take more than ``max_bytes`` are refused before they are fetched.
-    """
-    nodes, leaves = _new_leaves(0, len(seeds)), np.zeros(len(seeds), _OPEN)
+def grow_trunks(training: TrainingSet, tree_rows: TreeRows, seeds: np.ndarray, growth: Growth) -> "Trunks":
+    """One tree per seed, grown until all its leaves are small, with splits that minimise the squared error."""
+    nodes, leaves = new_leaves(0, len(seeds)), np.zeros(len(seeds), _OPEN)
     leaves["node"], leaves["seed"], leaves["weight"] = np.arange(len(seeds)), seeds, training.n_rows
     leaves, rows = growth.still_open(leaves), _PlacedRows(tree_rows, len(seeds), at_roots=True)
     while (is_large := leaves["weight"] > SMALL_NODE).any():
@@ -118,22 +112,108 @@ def grow_trees(
         emit, choose = partial(rows.histograms, large, offers), partial(_best_splits, offers.shape[1], growth.min_leaf)
         found = training.by_key(emit, merge, choose, math.ceil(len(large) / NODES_PER_TASK))
         leaves = leaves[~is_large]
-        for _, best in sorted(found.items()):
-            nodes, opened = _split(nodes, large, offers, best)
+        if found:
+            best = map(np.concatenate, zip(*(splits for _, splits in sorted(found.items()))))
+            nodes, opened = _split(nodes, large, offers, tuple(best))
             leaves = np.concatenate([leaves, growth.still_open(opened)])
         training.extend(partial(rows.moved_on, nodes))
         rows = _PlacedRows(tree_rows, len(seeds), at_roots=False)
+    return Trunks(nodes, np.sort(leaves, order="node"), growth, rows)
+
 
-    tasks = max(min(len(leaves), training.cores), math.ceil(leaves["weight"].sum() / SMALL_NODE / NODES_PER_TASK), 1)
-    subtrees = training.by_key(partial(rows.by_leaf, leaves), add, partial(_grow_subtree, growth), tasks, max_bytes)
-    parts, n_nodes = [nodes.copy()], len(nodes)
-    for slot, subtree in sorted(subtrees.items()):
-        if len(subtree) > 1:
-            renumbered = subtree + np.int32([0, 0, n_nodes - 1])
-            parts[0][leaves["node"][slot]] = renumbered[0]
-            parts.append(renumbered[1:])
-            n_nodes += len(subtree) - 1
-    return np.concatenate(parts)
+@dataclass(frozen=True)
+class Trunks:
+    """The upper nodes of some trees, and what tasks need to grow a branch from each of their leaves."""
+
+    nodes: np.ndarray
+    open_leaves: np.ndarray
+    growth: Growth
+    rows: "_PlacedRows"
+
+    @property
+    def n_trees(self) -> int:
+        """The number of roots."""
+        return self.rows.n_trees
+
+    def is_leaf(self, node: int) -> bool:
+        """Whether a node carries a branch."""
+        return self.nodes[node, LAST_LEFT] == NO_SPLIT
+
+    def may_split(self, leaf: int) -> bool:
+        """Whether a leaf is open, and therefore small. A closed one may hold any number of rows."""
+        return len(self._open(leaf)) > 0
+
+    def tasks(self, cores: int) -> int:
+        """Enough tasks to grow all branches."""
+        by_weight = math.ceil(self.open_leaves["weight"].sum() / SMALL_NODE / NODES_PER_TASK)
+        return max(min(len(self.open_leaves), cores), by_weight, 1)
+
+    def rows_by_leaf(self, block: Block) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """The bins, weights and targets of a block's rows in each leaf."""
+        for leaf, _, columns in self.rows.grouped(np.arange(len(self.nodes)), 1, block):
+            yield leaf, columns
+
+    def grow_branch(self, leaf: int, bins: np.ndarray, weight: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The nodes below one leaf, which becomes node 0, from all its rows."""
+        nodes, at, terms, leaves = new_leaves(0, 1), np.zeros(len(bins), int), _terms(weight, targets), self._open(leaf)
+        leaves["node"] = 0
+        while len(leaves):
+            slot_of = np.full(len(nodes), -1)
+            slot_of[leaves["node"]] = np.arange(len(leaves))
+            if not (is_open := slot_of[at] >= 0).all():
+                bins, terms, at = bins[is_open], terms.compress(is_open, axis=1), at[is_open]
+            offers = self.growth.offers(leaves)
+            best = _best_splits(offers.shape[1], self.growth.min_leaf, _histogram(bins, terms, slot_of[at], offers))
+            nodes, opened = _split(nodes, leaves, offers, best)
+            leaves, at = self.growth.still_open(opened), step(bins, np.arange(len(bins)), nodes, at)
+        return nodes
+
+    def _open(self, leaf: int) -> np.ndarray:
+        start, end = np.searchsorted(self.open_leaves["node"], [leaf, leaf + 1])
+        return self.open_leaves[start:end].copy()
+
+
+def grafted(trunks: np.ndarray, leaves: np.ndarray, branches: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whole trees from trunks and the branches of their leaves, and by how much each branch's nodes are renumbered."""
+    shifts = len(trunks) - 1 + np.cumsum([0, *(len(branch) - 1 for branch in branches[:-1])])
+    renumbered = [branch + np.int32([0, 0, shift]) for branch, shift in zip(branches, shifts)]
+    nodes = np.concatenate([trunks, *(branch[1:] for branch in renumbered)])
+    for leaf, branch in zip(leaves, renumbered):
+        if len(branch) > 1:
+            nodes[leaf] = branch[0]
+    return nodes, shifts
+
+
+def boxes(nodes: np.ndarray, of_roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's root, and its box: the first bin of every feature within it, and the first one beyond it."""
+    roots, found = np.zeros(len(nodes), np.int32), np.zeros((len(nodes), *of_roots.shape[1:]), np.uint8)
+    level = np.arange(len(of_roots))
+    roots[level], found[level] = level, of_roots
+    while len(parents := level[nodes[level, LAST_LEFT] != NO_SPLIT]):
+        feature, last_left, left = nodes[parents].T
+        level = np.concatenate([left, left + 1])
+        roots[level], found[level] = roots[np.tile(parents, 2)], found[np.tile(parents, 2)]
+        found[left, 1, feature] = found[left + 1, 0, feature] = last_left + 1
+    return roots, found
+
+
+def new_leaves(first: int, count: int) -> np.ndarray:
+    """Leaves with consecutive numbers."""
+    return np.column_stack([np.zeros(count), np.full(count, NO_SPLIT), first + np.arange(count)]).astype(np.int32)
+
+
+def step(bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The nodes that some rows reach next from those that they are at."""
+    feature, last_left, left_child = nodes.take(at, axis=0).T
+    return left_child + (bins.take(rows * bins.shape[1] + feature) > last_left)
+
+
+def derived(seeds: np.ndarray, count: int) -> np.ndarray:
+    """The first numbers that the generator SplitMix64 draws from each seed."""
+    values = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values
 
 
 def tally(cells: np.ndarray, terms: np.ndarray) -> Histogram:
@@ -160,20 +240,16 @@ class _PlacedRows:
 
     def moved_on(self, nodes: np.ndarray, block: Block) -> Block:
         rows, trees = np.arange(len(block["weight"])), range(self.n_trees)
-        return {"nodes": [_step(self.tree_rows(block, tree)[0], rows, nodes, self._at(block, tree)) for tree in trees]}
+        return {"nodes": [step(self.tree_rows(block, tree)[0], rows, nodes, self._at(block, tree)) for tree in trees]}
 
     def histograms(self, leaves: np.ndarray, offers: np.ndarray, block: Block) -> Iterator[tuple[int, Histogram]]:
-        for key, slots, (bins, weight, targets) in self._grouped(leaves, NODES_PER_TASK, block):
+        for key, slots, (bins, weight, targets) in self.grouped(leaves["node"], NODES_PER_TASK, block):
             yield key, _histogram(bins, _terms(weight, targets), slots, offers)
 
-    def by_leaf(self, leaves: np.ndarray, block: Block) -> Iterator[tuple[int, list]]:
-        for slot, _, rows in self._grouped(leaves, 1, block):
-            yield slot, [(block["number"], leaves[slot : slot + 1], *rows)]
-
-    def _grouped(self, leaves: np.ndarray, together: int, block: Block) -> Iterator[tuple]:
+    def grouped(self, leaves: np.ndarray, together: int, block: Block) -> Iterator[tuple]:
         """The rows of each run of ``together`` leaves, with the *slot* of each row: its leaf's place among all."""
-        slot_of = np.full(leaves["node"].max(initial=0) + 2, -1)
-        slot_of[leaves["node"]] = np.arange(len(leaves))
+        slot_of = np.full(leaves.max(initial=0) + 2, -1)
+        slot_of[leaves] = np.arange(len(leaves))
         for tree in range(self.n_trees):
             columns, slots = self.tree_rows(block, tree), slot_of.take(self._at(block, tree), mode="clip")
             wanted = np.flatnonzero((slots >= 0) & (columns[1] > 0))
@@ -186,24 +262,6 @@ class _PlacedRows:
         return np.full(len(block["weight"]), tree) if self.at_roots else block["nodes"][tree]
 
 
-def _grow_subtree(growth: Growth, chunks: list[tuple]) -> np.ndarray:
-    """The nodes below one leaf, which becomes node 0, from all its rows."""
-    _, (leaves, *_), *columns = zip(*sorted(chunks, key=itemgetter(0)))
-    bins, weight, targets = map(np.concatenate, columns)
-    nodes, at, terms, leaves = _new_leaves(0, 1), np.zeros(len(bins), int), _terms(weight, targets), leaves.copy()
-    leaves["node"] = 0
-    while len(leaves):
-        slot_of = np.full(len(nodes), -1)
-        slot_of[leaves["node"]] = np.arange(len(leaves))
-        if not (is_open := slot_of[at] >= 0).all():
-            bins, terms, at = bins[is_open], terms.compress(is_open, axis=1), at[is_open]
-        offers = growth.offers(leaves)
-        best = _best_splits(offers.shape[1], growth.min_leaf, _histogram(bins, terms, slot_of[at], offers))
-        nodes, opened = _split(nodes, leaves, offers, best)
-        leaves, at = growth.still_open(opened), _step(bins, np.arange(len(bins)), nodes, at)
-    return nodes
-
-
 def _split(nodes: np.ndarray, leaves: np.ndarray, offers: np.ndarray, best: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Carry out ``_best_splits``. Gives the new list of nodes, and the new leaves with those that found no split."""
     slot, offer, last_left, weights = best
@@ -212,29 +270,12 @@ def _split(nodes: np.ndarray, leaves: np.ndarray, offers: np.ndarray, best: tupl
     unsplit["turn"] += 1
     children = np.zeros(2 * len(parents), _OPEN)
     children["node"], children["weight"] = len(nodes) + np.arange(len(children)), weights[splits].ravel()
-    children["seed"], children["depth"] = _derived(parents["seed"], 2).ravel(), np.repeat(parents["depth"] + 1, 2)
-    nodes = np.concatenate([nodes, _new_leaves(len(nodes), len(children))])
+    children["seed"], children["depth"] = derived(parents["seed"], 2).ravel(), np.repeat(parents["depth"] + 1, 2)
+    nodes = np.concatenate([nodes, new_leaves(len(nodes), len(children))])
     nodes[parents["node"]] = np.column_stack([offers[slot, offer][splits], last_left[splits], children["node"][::2]])
     return nodes, np.concatenate([children, unsplit])
 
 
-def _new_leaves(first: int, count: int) -> np.ndarray:
-    return np.column_stack([np.zeros(count), np.full(count, NO_SPLIT), first + np.arange(count)]).astype(np.int32)
-
-
-def _derived(seeds: np.ndarray, count: int) -> np.ndarray:
-    """The first numbers that the generator SplitMix64 draws from each seed."""
-    values = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
-        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
-    return values
-
-
-def _step(bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    feature, last_left, left_child = nodes.take(at, axis=0).T
-    return left_child + (bins.take(rows * bins.shape[1] + feature) > last_left)
-
-
 def _terms(weight: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return weight * np.vstack([np.ones(len(weight)), np.ascontiguousarray(targets.T)])
 

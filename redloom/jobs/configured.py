@@ -79,6 +79,8 @@ class RunConfig:
         values |= self.params | own | explicit
         if listing := values.pop("spectra_file", None):
             values["templates"] = _read_names(_resolve(spark, folder, listing))
+        if values.get("type_file"):
+            values["type_file"] = _resolve(spark, folder, values["type_file"]).uri
         return values
 
     def template_inputs(self, spark: SparkSession, folder: Location) -> tuple[DataFrame | None, str | None]:
@@ -209,6 +211,5 @@ def _configured_model(spark: SparkSession, config: EstimateConfig, folder: Locat
 
 
 def _open_input(spark: SparkSession, location: Location, config: EstimateConfig, settings: Settings) -> Catalog:
-    group = settings.group.strip("/")
-    photometry = [group.partition("/")[0]] if group else settings.mag_columns + settings.error_columns
-    return read_tree(spark, location.uri, config.patterns, group, [*photometry, *config.keep])
+    columns = [*settings.input_columns, *config.keep]
+    return read_tree(spark, location.uri, config.patterns, settings.group.strip("/"), columns)

@@ -60,8 +60,8 @@ def stack_estimates(objects: DataFrame, model: RedshiftModel) -> DataFrame:
                 count += len(rows)
         yield pa.record_batch({"density": [density], "objects": [count]})
 
-    partials = objects.select(*named(**scoring.inputs)).mapInArrow(add_up, "density array<double>, objects bigint")
-    return stacking.total_on_grid(partials, scoring.grid)
+    inputs = model.looked_up(objects).select(*named(**scoring.inputs))
+    return stacking.total_on_grid(inputs.mapInArrow(add_up, "density array<double>, objects bigint"), scoring.grid)
 
 
 def preview_distribution(

@@ -88,7 +88,7 @@ def estimate_catalog(
     columns = {name: name for name in ROW_KEY if output_format == "parquet"} | kept
     schema = StructType([*catalog.rows.select(*named(**columns)).schema, *StructType.fromDDL(model.results)])
     suffix = "" if output_format == catalog.file_format else f".{output_format}"
-    properties = {"grid": json.dumps(model.settings.grid.tolist()), "fingerprint": fingerprint, "attempt": str(attempt)}
+    properties = model.file_properties() | {"fingerprint": fingerprint, "attempt": str(attempt)}
     properties |= {"suffix": suffix} if suffix else {}
     scoring, objects = model.scoring(catalog.rows.schema), 0
 
@@ -99,7 +99,8 @@ def estimate_catalog(
         per_core = max(pending.extent.n_rows // spark.sparkContext.defaultParallelism, LEAST_ROWS_PER_TASK)
         # A file with more than a core's share is dealt out even if a single task reads it.
         has_long_file = per_core < min(rows_per_task, pending.extent.largest_file)
-        inputs = sink.stamped(pending.rows.drop(IN_ORDER) if has_long_file else pending.rows, pending)
+        inputs = pending.rows.drop(IN_ORDER) if has_long_file or model.joins_tables else pending.rows
+        inputs = sink.stamped(model.looked_up(inputs), pending)
         arranged = sink.mirrored(inputs, pending, min(rows_per_task, per_core))
         rows = sink.with_content(arranged, *named(**columns, **scoring.inputs))
         encode = sink.ENSEMBLE_ENCODERS[output_format]

@@ -8,6 +8,7 @@ A map that is too large even so is joined by tile, with crowded tiles salted.
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,10 @@ from redloom.operators.sky import with_galactic, with_healpix, with_image_point
 
 
 class DustMap(ABC):
-    """A complete map of the sky, packed into tiles."""
+    """A complete map of the sky, packed into tiles. ``open_dust_map`` makes it from its ``kind`` and ``cells``."""
+
+    kind: ClassVar[str]
+    cells: DataFrame
 
     def __init__(self, cells: DataFrame, order: str, n_tiles: int, tile_cells: int):
         """``cells`` has each cell's ``ebv`` and its ``_tile``, within which ``order`` gives its place."""
@@ -49,10 +53,11 @@ class PolarMap(DustMap):
     A tile also holds the first row and column of its neighbours, so all four cells are in one tile.
     """
 
+    kind = "polar"
     SIDE = 8
 
     def __init__(self, cells: DataFrame):
-        n_cells = cells.count()
+        self.cells, n_cells = cells, cells.count()
         self.size = math.isqrt(n_cells // 2)
         if self.size < 2 or n_cells != 2 * self.size**2:
             raise ValueError(f"A polar dust map has two complete square images, which {n_cells} cells cannot be")
@@ -86,10 +91,11 @@ class PolarMap(DustMap):
 class PixelMap(DustMap):
     """A nested HEALPix map of ``pixel, ebv``. An object has the value of its own pixel."""
 
+    kind = "pixels"
     TILE_PIXELS = 64
 
     def __init__(self, cells: DataFrame):
-        n_cells = cells.count()
+        self.cells, n_cells = cells, cells.count()
         self.nside = math.isqrt(n_cells // 12)
         if self.nside < 1 or n_cells != 12 * self.nside**2:
             raise ValueError(f"A HEALPix dust map has 12 * nside**2 pixels, not {n_cells}")

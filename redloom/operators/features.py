@@ -1,7 +1,7 @@
 """Binding a catalog's photometry to the inputs of the estimators."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from redloom.functions.expressions import derive, double, named
 from redloom.operators.profiles import uniform_draw
 
 COLOURS = [f"colour_{blue}{red}" for blue, red in pairwise(BANDS)]
+COLOUR_ERRORS = [f"colourerr_{blue}{red}" for blue, red in pairwise(BANDS)]
 
 # The error given to a band without a usable one.
 DEFAULT_ERROR = 0.1
@@ -28,6 +29,8 @@ class Photometry:
     errors: Sequence[str] = tuple(MAG_ERRORS)
     limits: Sequence[float] = tuple(MAGNITUDE_LIMITS.values())
     reference: int = BANDS.index(REFERENCE_BAND)
+    # Further columns that an algorithm has been told to use, by name.
+    others: Mapping[str, str] = field(default_factory=dict)
 
     def detected_bands(self) -> str:
         """The number of detected bands."""
@@ -74,6 +77,12 @@ def learned_features(objects: DataFrame, keep: Sequence[str], bound: Photometry
     return objects.select(*keep, *named(n_detected=bound.detected_bands(), **features))
 
 
+def with_colours(objects: DataFrame, bound: Photometry = Photometry()) -> DataFrame:
+    """Add the five ``COLOURS``, and as ``COLOUR_ERRORS`` the errors of each one's two bands, added in quadrature."""
+    errors = [f"hypot({blue}, {red})" for blue, red in pairwise(bound.filled_errors())]
+    return derive(objects, **dict(zip([*COLOURS, *COLOUR_ERRORS], [*bound.colours(), *errors])))
+
+
 def band_fluxes(objects: DataFrame, keep: Sequence[str], bound: Photometry = Photometry()) -> DataFrame:
     """Six rows per object with what the template estimators see: ``band``, ``state``, ``flux`` and ``weight``."""
     bands = zip(BANDS, bound.mags, bound.errors, bound.limits)

@@ -19,6 +19,8 @@ HOT_KEYS = 10_000
 # What an entry of a broadcast hash table takes besides its values.
 ENTRY_BYTES = 64
 
+SALT = "_salt"
+
 
 def fits_broadcast(entries: int, entry_bytes: int) -> bool:
     """Whether a table of that many entries of at most that size may be sent to every executor."""
@@ -50,7 +52,13 @@ def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
 ) -> DataFrame:
-    """An inner or left join that spreads each hot key over as many tasks as its row count asks for.
+    """An inner or left join that spreads each hot key over as many tasks as its row count asks for."""
+    salted, copies = with_salts(rows, lookup, keys)
+    return salted.join(copies.hint(hint) if hint else copies, [*keys, SALT], how).drop(SALT)
+
+
+def with_salts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the column ``SALT``, which cuts the rows of each hot key into shares for one task each.
 
     Only the lookup rows of hot keys are copied. A row's salt comes from its own values, so a task
     that is run again sends every row to the same place.
@@ -64,10 +72,10 @@ def salted_join(
         .limit(HOT_KEYS)
     )
     scalars = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salted = derive(rows.join(hot, keys, "left"), _salt=f"if(_salts IS NULL, 0, pmod(xxhash64({scalars}), _salts))")
-    copies = derive(lookup.join(hot, keys, "left"), _salt="explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    copies = copies.hint(hint) if hint else copies
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    own_salt = f"if(_salts IS NULL, 0, pmod(xxhash64({scalars}), _salts))"
+    salted = derive(rows.join(hot, keys, "left"), **{SALT: own_salt})
+    copies = derive(lookup.join(hot, keys, "left"), **{SALT: "explode(sequence(0L, coalesce(_salts, 1) - 1))"})
+    return salted.drop("_salts"), copies.drop("_salts")
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

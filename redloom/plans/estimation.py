@@ -2,6 +2,7 @@
 
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import MAGS
@@ -9,17 +10,19 @@ from redloom.catalog import Catalog
 from redloom.estimators.base import RedshiftModel
 from redloom.estimators.basis_density import BasisEstimator
 from redloom.estimators.brightness_histogram import HistogramEstimator, HistogramModel
+from redloom.estimators.chain import raw_flux_chain
 from redloom.estimators.libraries import LibraryEstimator
 from redloom.estimators.model_fluxes import MAX_CURVES, stored_fluxes
 from redloom.estimators.registry import load_model, register
 from redloom.estimators.template_fit import TemplateEstimator, TemplateModel
-from redloom.functions.expressions import named
+from redloom.functions.expressions import derive, named
 from redloom.jobs import configured, distributions, validation
+from redloom.jobs.chains import estimate_with_chain
 from redloom.jobs.estimate import estimate_catalog
 from redloom.operators.dust import PolarMap
-from redloom.operators.features import is_labelled
+from redloom.operators.features import COLOUR_ERRORS, COLOURS, is_labelled, with_colours
 from redloom.operators.joins import collect_bounded, spread
-from redloom.operators.preprocess import ROW_KEY
+from redloom.operators.preprocess import ROW_KEY, PhotometryOptions
 from redloom.operators.standardize import standardize
 from redloom.operators.templates import FLUXES, reddened_fluxes, template_fluxes
 from redloom.plans.tables import table, table_path
@@ -42,6 +45,13 @@ OWN_DUST_PER_LIBRARY = {
 }
 BEST_FITS = ["z_best", "chi_best", "zq_best", "chi_qso", "mod_star", "chi_star"]
 
+# A forest on the reference magnitude and the colours, which is scored by joins however small it is.
+FOREST_ON_COLOURS = {
+    "use_atts": ["mag_i", *COLOURS],
+    "err_dict": {"mag_i": "magerr_i", **dict(zip(COLOURS, COLOUR_ERRORS)), "redshift": "None"},
+    "max_broadcast_bytes": 0,
+}
+
 
 def flat_prior_model(spark: SparkSession, folder: str, cache: str | None = None) -> TemplateModel:
     """The template fit without a prior, which needs no training."""
@@ -122,6 +132,16 @@ def forest_redshift_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("id", "yvals", "zmode", "confidence")
 
 
+def train_forest_leaf_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved leaves of a forest on brightness and colours, after the independent sample is scored from them."""
+    path, settings = scratch_path(spark, "model"), _from_parameter_file(spark, "forest", FOREST_ON_COLOURS)
+    configured.train(with_colours(table(spark, folder, "spec_objects")), path, "forest", **settings)
+    model, sample = load_model(spark, path), with_colours(standardize(table(spark, folder, "nested_objects")))
+    catalog = Catalog.from_table(derive(sample, source_file="'nested_objects.parquet'", row_no="id"))
+    estimate_catalog(catalog, model, scratch_path(spark, "ensembles"))
+    return model.leaves
+
+
 def train_gaussian_process(spark: SparkSession, folder: str) -> DataFrame:
     """The Gaussians that a newly trained and saved Gaussian process gives the independent sample."""
     return _held_out(spark, folder, "gaussian").select("id", "gauss_mean", "gauss_std")
@@ -226,6 +246,22 @@ def train_and_estimate_run(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("objectid", f"if({is_labelled()}, redshift, NULL) AS redshift", "zmode", "z_mean")
 
 
+def estimate_with_saved_chain(spark: SparkSession, folder: str, training_file: str, type_file: str) -> DataFrame:
+    """Fit the template prior with types from a file, save it in a chain, and score the raw fluxes with that."""
+    run = locate(spark, scratch_path(spark, "run"))
+    config = {"inputfile": training_file, "curves": table_path(folder, "spectral_curves")}
+    config = {name: locate(spark, path).uri for name, path in config.items()}
+    configured.write_yaml(run / "train.yaml", config | {"algorithm": "template"})
+    configured.write_yaml(run / "template_params.yaml", {"type_file": locate(spark, type_file).uri})
+    model = configured.train_from_config(spark, (run / "train.yaml").uri)
+    options, dust = PhotometryOptions(force_flux=True, primary_only=True), PolarMap(table(spark, folder, "dust_polar"))
+    raw_flux_chain(model, options, dust).save((run / "chain").uri)
+
+    catalog, output = Catalog.from_table(table(spark, folder, "raw_objects")), (run / "output").uri
+    estimation = estimate_with_chain(catalog, PipelineModel.load((run / "chain").uri), output, ["objectid", "mag_i"])
+    return scan_parquet(spark, output, estimation.schema).select(*ROW_KEY, "objectid", "mag_i", "zmode", "z_mean")
+
+
 def raw_to_redshift_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """From raw fluxes to N(z): the summed template densities of the clean, primary, dust-corrected objects."""
     return _distribution(spark, folder, flat_prior_model(spark, folder))

@@ -1,11 +1,13 @@
 """The trained estimators: their accuracy on rows they have not seen, and what must hold for any input."""
 
+from operator import add
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
-from redloom.estimators import forest, gaussian_process, trees
-from redloom.estimators.basis_density import REGRESSION_DEFAULTS, BasisEstimator, cosines, remove_bumps
+from redloom.estimators import boosting, gaussian_process, trees
+from redloom.estimators.basis_density import BasisEstimator
 from redloom.estimators.forest import ForestEstimator
 from redloom.estimators.gaussian_process import GaussianEstimator, GaussianSettings
 from redloom.estimators.registry import estimator_type, load_model
@@ -14,6 +16,7 @@ from redloom.grid import trapezoid_weights
 from redloom.operators.features import is_training
 from redloom.plans import catalogs, estimation
 from redloom.plans.tables import table
+from redloom.series import cosines, remove_bumps
 from tests import brute_force as slow
 from tests.brute_force import GRID, Spectra, rows_of
 from tests.comparing import assert_same_rows
@@ -68,6 +71,14 @@ def column(rows, name):
     return np.array([row[name] for row in rows])
 
 
+def whole_tree(training, tree_rows, seed, growth):
+    """The nodes of one tree: its trunk, with a branch grown from each leaf."""
+    trunks = trees.grow_trunks(training, tree_rows, np.array([seed]), growth)
+    chunks = training.by_key(lambda block: [(leaf, [rows]) for leaf, rows in trunks.rows_by_leaf(block)], add, list, 2)
+    branches = [trunks.grow_branch(leaf, *map(np.concatenate, zip(*rows))) for leaf, rows in chunks.items()]
+    return trees.grafted(trunks.nodes, list(chunks), branches)[0]
+
+
 @pytest.fixture(scope="module")
 def result_of(spark, medium_tables):
     """The results of the queries that train at full length."""
@@ -122,7 +133,7 @@ def test_a_forest_needs_only_its_attributes_and_keeps_to_them(spark, small_table
     assert narrow.max() < 0.9 and np.allclose(wide, 1)
     with pytest.raises(ValueError, match="mag_g"):
         model.transform(objects.drop("mag_g"))
-    with pytest.raises(ValueError, match="trained on the bands g, r, i"):
+    with pytest.raises(ValueError, match="trained on the attributes r, g, i"):
         model.configured({"use_atts": ["u", "g", "r"]}).transform(objects)
 
 
@@ -134,21 +145,17 @@ def test_only_the_least_leaf_size_ends_the_growth_of_a_tree(spark):
         return block["bins"].astype(np.uint8), block["weight"], block["target"][:, None]
 
     with training_set(rows, bins=["useless", "useful", "useless"], target="target") as training:
-        nodes = trees.grow_trees(training, tree_rows, np.array([7]), trees.Growth(n_features=3, tried=1, min_leaf=2))
+        nodes = whole_tree(training, tree_rows, 7, trees.Growth(n_features=3, tried=1, min_leaf=2))
     (reached,) = trees.reached(np.uint8([[0, value, 0] for value in range(60)]), nodes, np.array([0]))
     assert np.unique(reached, return_counts=True)[1].tolist() == [2] * 30
     assert (np.diff(reached[2:]) <= 0).all()
 
 
-def test_a_forest_is_refused_by_its_real_size_and_scores_on_any_grid(spark, small_tables, monkeypatch):
+def test_a_forest_scores_on_a_grid_finer_than_its_own(spark, small_tables):
     sample, objects = table(spark, small_tables, "spec_objects"), table(spark, small_tables, "mag_objects")
     model = ForestEstimator().fit(sample).configured({"nzbins": 1001})
     densities = np.stack(model.transform(model.scorable(objects)).toPandas().yvals)
     assert np.allclose(np.trapezoid(densities, np.linspace(0, 3, 1001)), 1)
-    monkeypatch.setattr(forest, "MAX_MODEL_BYTES", model.state["nodes"].nbytes - 1)
-    with pytest.raises(ValueError, match="A model may hold at most"):
-        ForestEstimator().fit(sample)
-    ForestEstimator(minleaf=100, nzbins=3).fit(sample)
 
 
 @pytest.mark.parametrize("algorithm", ["basis", "forest"])
@@ -156,6 +163,7 @@ def test_nodes_split_alike_whether_they_count_as_large_or_small(spark, small_tab
     trainer, sample = estimator_type(algorithm)(**BRIEF[algorithm]), table(spark, small_tables, "spec_objects")
     within_tasks = trainer.fit(sample).transform(sample).toArrow()
     monkeypatch.setattr(trees, "SMALL_NODE", 40)
+    monkeypatch.setattr(boosting, "MAX_COPY_BYTES", 0)
     monkeypatch.setattr("redloom.estimators.training.VERSIONS_PER_CHECKPOINT", 3)
     assert_same_rows(trainer.fit(sample).transform(sample), within_tasks)
 
@@ -164,7 +172,7 @@ def test_boosting_goes_on_until_the_validation_error_stops_falling(spark, medium
     state = BasisEstimator(regression_params={"tolerance": 0}).fit(table(spark, medium_tables, "spec_objects")).state
     *falling, last = state["validation_errors"]
     assert len(falling) > 4 and (np.diff(falling) < 0).all() and last >= falling[-1]
-    assert len(state["roots"]) == len(falling) * REGRESSION_DEFAULTS["trees_per_round"]
+    assert len(state["roots"]) == len(falling) * boosting.Boosting.trees_per_round
 
 
 def test_gaussians_on_the_independent_sample(result_of, medium_tables):
@@ -272,7 +280,7 @@ def test_losing_all_cached_blocks_between_passes_does_not_change_a_model(spark,
 
     trainer, sample = estimator_type(algorithm)(**BRIEF[algorithm]), table(spark, small_tables, "spec_objects")
     undisturbed = trainer.fit(sample).fingerprint()
-    for name in ("total", "by_key"):
+    for name in ("total", "each", "by_key", "table_by_key"):
         monkeypatch.setattr(TrainingSet, name, after_loss(getattr(TrainingSet, name)))
     assert trainer.fit(sample).fingerprint() == undisturbed
 
@@ -311,7 +319,7 @@ def test_training_names_a_missing_column(spark, small_tables, algorithm, missing
         (BasisEstimator, {"regression_params": {"depth": 3}}),
         (BasisEstimator, {"ref_band": "mag_k"}),
         (ForestEstimator, {"use_atts": []}),
-        (ForestEstimator, {"use_atts": ["mag_g", "size"]}),
+        (ForestEstimator, {"use_atts": ["mag_g", 3]}),
         (ForestEstimator, {"bands": ["a", "b"]}),
         (GaussianEstimator, {"gpz_method": "XY"}),
         (GaussianEstimator, {"log_errors": "yes"}),
@@ -343,7 +351,7 @@ def test_distributed_tree_makes_the_splits_of_an_exhaustive_search(spark, monkey
         return block["bins"].astype(np.uint8), block["weight"], block["targets"]
 
     with training_set(rows, bins=["a", "b", "c"], targets=["s", "t"]) as training:
-        nodes = trees.grow_trees(training, tree_rows, np.array([1]), trees.Growth(3, 3, min_leaf=20, max_depth=5))
+        nodes = whole_tree(training, tree_rows, 1, trees.Growth(3, 3, min_leaf=20, max_depth=5))
 
     def squared_error(*groups):
         return sum(((targets[group] - targets[group].mean(axis=0)) ** 2).sum() for group in groups)
