@@ -39,6 +39,7 @@ class Scoring:
     scorer: Scorer
     grid: np.ndarray
     chunk_rows: int
+    pads_chunks: bool
     matrix_of: Callable[[Sequence[pa.Array]], np.ndarray] = to_matrix
 
     def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Results]]:
@@ -47,7 +48,7 @@ class Scoring:
         rows, matrix = np.flatnonzero(scorable.fill_null(False)), self.matrix_of(features)
         for start in range(0, len(rows), self.chunk_rows):
             chunk = rows[start : start + self.chunk_rows]
-            found = self.scorer(matrix[np.resize(chunk, self.chunk_rows)])
+            found = self.scorer(matrix[np.resize(chunk, self.chunk_rows) if self.pads_chunks else chunk])
             if "yvals" in found:
                 found = point_estimates(found["yvals"], self.grid) | found
             yield chunk, {name: values[: len(chunk)] for name, values in found.items()}
@@ -82,11 +83,12 @@ class RedshiftModel(Model, Archivable):
     algorithm: ClassVar[str]
     settings_type: ClassVar[type[Settings]] = Settings
     results: str = DENSITY_RESULTS
-    point_estimate: ClassVar[str] = "zmode"
+    point_estimate: str = "zmode"
 
-    # The scorer always gets exactly this many rows. That keeps its arrays in the processor's cache,
-    # and matrix products of one shape round alike, so equal photometry gives equal bits.
+    # The scorer gets this many rows at a time, which keeps its arrays in the processor's cache. A shorter chunk is
+    # filled up, because matrix products of one shape round alike, so that equal photometry gives equal bits.
     chunk_rows: ClassVar[int] = 192
+    pads_chunks: ClassVar[bool] = True
 
     def __init__(self, settings: Settings, state: State, tables: Mapping[str, DataFrame] | None = None):
         super().__init__()
@@ -129,7 +131,7 @@ class RedshiftModel(Model, Archivable):
         bound = self.settings.photometry(schema)
         inputs = {f"_input{k}": value for k, value in enumerate([self.can_score(bound), *self.features(bound)])}
         result_type = to_arrow_type(StructType.fromDDL(self.results))
-        return Scoring(inputs, result_type, self.scorer(), self.settings.grid, self.chunk_rows)
+        return Scoring(inputs, result_type, self.scorer(), self.settings.grid, self.chunk_rows, self.pads_chunks)
 
     def scorable(self, objects: DataFrame) -> DataFrame:
         """The rows that would get a result, found without scoring them."""

@@ -1,6 +1,5 @@
 """Fitting galaxy, quasar and star libraries, with calibrated zero points (after Ilbert et al. 2006)."""
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -8,22 +7,15 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.bands import BANDS
 from redloom.estimators.base import DENSITY_RESULTS, RedshiftEstimator, RedshiftModel, Scorer
 from redloom.estimators.model_fluxes import MAX_CURVES, collect_curves, collect_fluxes, flux_matrix
+from redloom.estimators.model_index import ModelIndex
 from redloom.estimators.persistence import State
-from redloom.estimators.template_fit import (
-    LEAST_BANDS,
-    LEAST_EXPONENT,
-    NEGLIGIBLE,
-    FitSettings,
-    ModelGrid,
-    best_at_redshift,
-    empty_chi2,
-    fit_inputs,
-)
+from redloom.estimators.template_fit import LEAST_BANDS, FitSettings, best_at_redshift
 from redloom.estimators.training import Block, training_set
 from redloom.functions.expressions import double
 from redloom.functions.photometry import is_detected
@@ -31,10 +23,20 @@ from redloom.grid import trapezoid_weights, unit_area
 from redloom.operators.features import Photometry
 from redloom.operators.templates import LIBRARY_EBVS, LINE_SCALES, LibrarySpan, reddened_fluxes, template_fluxes
 
-# Models are compared this many at a time, so that the work stays in the processor's cache.
-MODELS_PER_TILE = 1_024
-# Far more than the relative error of a log-likelihood in single precision, all of whose terms are positive.
-ROUGH_ERROR = 1e-4
+# What can be told of the best model of each library: the library, the trait, and the type of its column.
+BEST_FITS = {
+    "Z_BEST": ("galaxies", "z", "double"),
+    "CHI_BEST": ("galaxies", "chi2", "double"),
+    "MOD_BEST": ("galaxies", "curve_id", "bigint"),
+    "EBV_BEST": ("galaxies", "ebv", "double"),
+    "ZQ_BEST": ("quasars", "z", "double"),
+    "CHI_QSO": ("quasars", "chi2", "double"),
+    "MOD_QSO": ("quasars", "curve_id", "bigint"),
+    "MOD_STAR": ("stars", "curve_id", "bigint"),
+    "CHI_STAR": ("stars", "chi2", "double"),
+}
+# The values of EM_LINES: no lines, those of the emission curves, or those that follow from the ultraviolet light.
+LINE_METHODS = ("NO", "YES", "EMP_UV")
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class LibrarySettings(FitSettings):
     line_scales: tuple[float, ...] = LINE_SCALES
     # What differs from these in one library. Values are lists, or texts with commas. EXTINC_LAW has dust laws,
     # MOD_EXTINC the first and last template for each of them, EB_V reddening values and EM_DISPERSION line scales;
-    # EM_LINES: NO leaves the lines out.
+    # EM_LINES is one of the LINE_METHODS.
     gal_config: dict = field(default_factory=dict)
     qso_config: dict = field(default_factory=dict)
     # Magnitudes to subtract from each band. If given, they are used in place of the trained ones.
@@ -53,11 +55,16 @@ class LibrarySettings(FitSettings):
     calibration_steps: int = 10
     # Whether calibration chooses among all galaxy models, rather than among the plain templates.
     calibrate_on_library: bool = False
+    # Those of the BEST_FITS that results hold, in this order. Quasars and stars are fitted only if asked for.
+    output_keys: tuple[str, ...] = ("Z_BEST", "CHI_BEST", "ZQ_BEST", "CHI_QSO", "MOD_STAR", "CHI_STAR")
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.offsets:
             self.require_per_band("offsets")
+        object.__setattr__(self, "output_keys", tuple(dict.fromkeys(map(str.upper, self.output_keys))))
+        if unknown := [key for key in self.output_keys if key not in BEST_FITS]:
+            raise ValueError(f"Unknown output_keys {', '.join(unknown)}; choose from {', '.join(BEST_FITS)}")
 
     @property
     def library_options(self) -> tuple:
@@ -74,66 +81,35 @@ class LibrarySettings(FitSettings):
         bounds = listed("MOD_EXTINC", int, (1, MAX_CURVES) * len(laws))
         if len(bounds) != 2 * len(laws):
             raise ValueError("MOD_EXTINC needs a first and a last template for each law in EXTINC_LAW")
-        has_lines = config.get("EM_LINES") not in (False, "NO")
+        lines = config.get("EM_LINES", True)
+        if (lines := LINE_METHODS[lines] if isinstance(lines, bool) else str(lines).upper()) not in LINE_METHODS:
+            raise ValueError(f"Unknown EM_LINES {lines}; choose from {', '.join(LINE_METHODS)}")
         return LibrarySpan(
             listed("EB_V", float, self.ebv_values),
-            listed("EM_DISPERSION", float, self.line_scales) if has_lines else (0.0,),
+            listed("EM_DISPERSION", float, self.line_scales) if lines != "NO" else (0.0,),
             tuple(zip(laws, bounds[::2], bounds[1::2])) if "EXTINC_LAW" in config else None,
+            ultraviolet_lines=lines == "EMP_UV",
         )
 
 
-class Library:
-    """Model fluxes by grid point and variant, cut into tiles of neighbouring redshifts.
+class LibraryModel(RedshiftModel):
+    """Gives a density from the galaxy models, and the best galaxy, quasar and star with their chi2.
 
-    Variants that are equal, such as those without dust under different dust laws, are fitted once.
-    A first fit in single precision finds the tiles that matter for an object; only these are fitted exactly.
+    Of equally good models the best is that of the lowest redshift, then curve id, then reddening.
     """
 
-    def __init__(self, fluxes: np.ndarray):
-        copies = Counter(variant.tobytes() for variant in fluxes.swapaxes(0, 1))
-        distinct = np.stack([np.frombuffer(variant).reshape(len(fluxes), -1) for variant in copies], axis=1)
-        self._copies, self._points = np.array(list(copies.values()), dtype=float), len(fluxes)
-        self._starts = range(0, len(fluxes), max(1, MODELS_PER_TILE // len(copies)))
-        tiles = np.split(distinct, self._starts[1:])
-        self._exact = [ModelGrid(tile) for tile in tiles]
-        self._rough = [ModelGrid(tile, np.float32) for tile in tiles]
-
-    def fit(self, features: np.ndarray, with_density: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each object's first best grid point, its chi2 there, and its likelihoods summed by grid point, to scale."""
-        inputs = fit_inputs(features)
-        rounded = inputs.astype(np.float32)
-        rough_peaks = np.array([tile.log_likelihoods(*rounded).max(axis=1) for tile in self._rough], dtype=float)
-        level = rough_peaks.max(axis=0)
-        matters = rough_peaks >= level * (1 - ROUGH_ERROR) - (NEGLIGIBLE if with_density else ROUGH_ERROR)
-
-        point, best = np.zeros(len(features), int), np.full(len(features), -np.inf)
-        density = np.zeros((len(features), self._points))
-        for number in np.flatnonzero(matters.any(axis=1)):
-            rows, start = np.flatnonzero(matters[number]), self._starts[number]
-            terms = self._exact[number].log_likelihoods(*inputs[:, rows])
-            winners = terms.argmax(axis=1)
-            peaks = terms[np.arange(len(rows)), winners]
-            better = peaks > best[rows]
-            point[rows[better]], best[rows[better]] = start + winners[better] // len(self._copies), peaks[better]
-            if with_density:
-                terms -= level[rows, None]
-                np.exp(np.maximum(terms, LEAST_EXPONENT, out=terms), out=terms)
-                sums = np.einsum("ijk,k->ij", terms.reshape(len(rows), -1, len(self._copies)), self._copies)
-                density[rows, start : start + sums.shape[1]] = sums
-        return point, np.maximum(empty_chi2(features) - 2 * best, 0), density
-
-
-class LibraryModel(RedshiftModel):
-    """Gives a density from the galaxy models, and the best galaxy, quasar and star with their chi2."""
-
     algorithm = "libraries"
     settings_type = LibrarySettings
-    results = (
-        f"{DENSITY_RESULTS}, z_best double, chi_best double, "
-        "zq_best double, chi_qso double, mod_star bigint, chi_star double"
-    )
-    point_estimate = "z_best"
-    chunk_rows = 96
+    # The index deals the rows out to its leaves, in portions of its own.
+    chunk_rows, pads_chunks = 2_048, False
+
+    @property
+    def results(self) -> str:
+        return ", ".join([DENSITY_RESULTS, *(f"{key.lower()} {BEST_FITS[key][2]}" for key in self.settings.output_keys)])
+
+    @property
+    def point_estimate(self) -> str:
+        return "z_best" if "Z_BEST" in self.settings.output_keys else "zmode"
 
     @property
     def offsets(self) -> np.ndarray:
@@ -151,24 +127,21 @@ class LibraryModel(RedshiftModel):
         return self.settings.fluxes_and_weights(replace(bound, mags=mags))
 
     def scorer(self) -> Scorer:
-        galaxies, quasars = Library(self.state["galaxies"]), Library(self.state["quasars"])
-        stars, star_ids = Library(self.state["stars"][:, None]), self.state["star_ids"]
-        grid = self.settings.grid
-        weights = trapezoid_weights(grid)
+        grid, weights = self.settings.grid, trapezoid_weights(self.settings.grid)
+        wanted = {key.lower(): BEST_FITS[key][:2] for key in self.settings.output_keys}
+        libraries = {"galaxies", *(library for library, _ in wanted.values())}
+        indexes = {library: ModelIndex(self.state[library]) for library in libraries}
+        variants = {library: self.state[f"variants_of_{library}"] for library in libraries}
 
         def score(features: np.ndarray) -> dict[str, np.ndarray]:
-            galaxy, chi_best, density = galaxies.fit(features, with_density=True)
-            quasar, chi_qso, _ = quasars.fit(features)
-            star, chi_star, _ = stars.fit(features)
-            return {
-                "yvals": unit_area(density, weights),
-                "z_best": grid[galaxy],
-                "chi_best": chi_best,
-                "zq_best": grid[quasar],
-                "chi_qso": chi_qso,
-                "mod_star": star_ids[star],
-                "chi_star": chi_star,
+            fits = {library: index.fit(features, library == "galaxies") for library, index in indexes.items()}
+            traits = {
+                library: {name: variants[library][name].to_numpy()[own.variant] for name in ("curve_id", "ebv")}
+                | {"z": grid[own.point], "chi2": own.chi2}
+                for library, own in fits.items()
             }
+            best_fits = {name: traits[library][trait] for name, (library, trait) in wanted.items()}
+            return best_fits | {"yvals": unit_area(fits["galaxies"].density, weights)}
 
         return score
 
@@ -221,13 +194,12 @@ def _libraries(curves: DataFrame | None, settings: LibrarySettings, cache: str |
     content, grid = collect_curves(curves), settings.grid
     plain = collect_fluxes(template_fluxes, curves, content, cache, grid)
     reddened = collect_fluxes(reddened_fluxes, curves, content, cache, grid, *settings.library_options[1:])
-    order = ["bin", "curve_id", "law", "ebv", "line_scale"]
-    stars, star_fluxes = flux_matrix(plain, "star", ["curve_id"])
-    return {
-        "curves": content,
-        "templates": flux_matrix(plain, "galaxy", ["curve_id", "bin"])[1].reshape(-1, len(grid), len(BANDS)),
-        "galaxies": flux_matrix(reddened, "galaxy", order)[1].reshape(len(grid), -1, len(BANDS)),
-        "quasars": flux_matrix(reddened, "quasar", order)[1].reshape(len(grid), -1, len(BANDS)),
-        "stars": star_fluxes,
-        "star_ids": stars["curve_id"].to_numpy(),
-    }
+    templates = flux_matrix(plain, "galaxy", ["curve_id", "bin"])[1].reshape(-1, len(grid), len(BANDS))
+    stars = plain.append_column("ebv", pa.repeat(0.0, len(plain)))
+    order, state = ["bin", "curve_id", "ebv", "law", "line_scale"], {"curves": content, "templates": templates}
+    for library, kind in {"galaxies": "galaxy", "quasars": "quasar", "stars": "star"}.items():
+        models = stars if kind == "star" else reddened
+        rows, fluxes = flux_matrix(models, kind, [name for name in order if name in models.column_names])
+        variants = rows.filter(pc.field("bin") == 0).select(["curve_id", "ebv"]).combine_chunks()
+        state |= {library: fluxes.reshape(-1, len(variants), len(BANDS)), f"variants_of_{library}": variants}
+    return state

@@ -30,6 +30,12 @@ MAX_DUST_LAWS = 100
 LYMAN_LINES = {121.6: 0.0036, 102.6: 0.0017, 97.3: 0.0012, 95.0: 0.00093}
 LYMAN_LIMIT = 91.2
 
+# Emission lines that follow from a galaxy's ultraviolet light (Kennicutt 1998; Ilbert et al. 2009): Lyman alpha, [O II],
+# H beta, [O III] and H alpha, by rest wavelength in nanometres, with their luminosities relative to that of [O II].
+EMISSION_LINES = {121.6: 2.0, 372.7: 1.0, 486.1: 0.61, 500.7: 0.36, 656.3: 1.77}
+# [O II] has the light of 10 THz of the spectrum at this wavelength. The speed of light is in nanometres times 10 THz.
+ULTRAVIOLET, SPEED_OF_LIGHT = 230.0, 29979.0
+
 _SHAPE = ("spectrum", "emission", "extinction")
 _RECIPE = pa.schema({"kind": "string", "law_id": "int64", "ebv": "double", "first": "int64", "last": "int64"})
 _EVERY_TEMPLATE = 1, 2**31 - 1
@@ -42,11 +48,14 @@ class LibrarySpan:
     Without ``laws``, every template comes with every dust law and every reddening value. Otherwise it
     comes once without dust, and with each positive value for every ``(law, first, last)`` whose range
     holds its number. Templates and laws are numbered from 1 by ``curve_id``; a law may also be named.
+
+    With ``ultraviolet_lines`` every galaxy gets the ``EMISSION_LINES``, and emission curves are ignored.
     """
 
     ebvs: tuple[float, ...] = LIBRARY_EBVS
     line_scales: tuple[float, ...] = LINE_SCALES
     laws: tuple[tuple[str, int, int], ...] | None = None
+    ultraviolet_lines: bool = False
 
     def recipes(self, known_laws: Sequence[dict]) -> list[tuple]:
         """``(law_id, ebv, first, last)`` for each way to redden a range of templates. Absent numbers are skipped."""
@@ -78,7 +87,8 @@ def reddened_fluxes(
 ) -> DataFrame:
     """Galaxy and quasar fluxes for each dust ``law``, ``ebv`` and ``line_scale`` that their library spans.
 
-    Only galaxies with an emission curve of their own name have lines; all others have the scale 0.
+    Unless their lines follow from the ultraviolet, only galaxies with an emission curve of their own name have any.
+    All other templates have the scale 0.
     """
     filters, known_laws = _instrument(curves)
     spans = {"galaxy": galaxies, "quasar": quasars}
@@ -92,9 +102,13 @@ def reddened_fluxes(
     lines = _curves(curves, ["emission"], "emission", "curve_name", "'galaxy' AS kind")
     laws = _curves(curves, ["extinction"], "extinction", "curve_id AS law_id", "curve_name AS law")
     variants = variants.join(templates, "curve_id").join(laws, "law_id", "left")
-    variants = variants.join(lines, ["kind", "curve_name"], "left")
-    variants = derive(variants, line_scale=f"explode(if(emission IS NULL, array(0D), {doubles(galaxies.line_scales)}))")
-    return _observe(variants.select("curve_id", "law", "ebv", "line_scale", "kind", *_SHAPE), filters, grid)
+    if galaxies.ultraviolet_lines:
+        has_lines, shape = "kind = 'galaxy'", ["spectrum", "extinction"]
+    else:
+        variants, has_lines, shape = variants.join(lines, ["kind", "curve_name"], "left"), "emission IS NOT NULL", _SHAPE
+    variants = derive(variants, line_scale=f"explode(if({has_lines}, {doubles(galaxies.line_scales)}, array(0D)))")
+    variants = variants.select("curve_id", "law", "ebv", "line_scale", "kind", *shape)
+    return _observe(variants, filters, grid, ultraviolet_lines=galaxies.ultraviolet_lines)
 
 
 def hydrogen_depth(wavelengths: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
@@ -133,8 +147,22 @@ def _instrument(curves: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]],
     return filters, [curve for curve in found if curve["kind"] == "extinction"]
 
 
+def _line_responses(filters: list[tuple[np.ndarray, np.ndarray]], grid: np.ndarray) -> np.ndarray:
+    """What each of the ``EMISSION_LINES`` adds to a flux per unit of ultraviolet light, by redshift, band and line."""
+    rest, ratios = np.array(list(EMISSION_LINES.items())).T
+    passed = [
+        np.interp(np.outer(1 + grid, rest), samples, shares * samples / trapezoid_weights(samples), left=0, right=0)
+        for samples, shares in filters
+    ]
+    return np.stack(passed, axis=1) * ratios * rest / SPEED_OF_LIGHT
+
+
 def _observe(
-    variants: DataFrame, filters: list[tuple[np.ndarray, np.ndarray]], grid: np.ndarray, absorbed: bool = False
+    variants: DataFrame,
+    filters: list[tuple[np.ndarray, np.ndarray]],
+    grid: np.ndarray,
+    absorbed: bool = False,
+    ultraviolet_lines: bool = False,
 ) -> DataFrame:
     labels = [name for name in variants.columns if name not in _SHAPE]
     wavelengths, shares = (np.concatenate(part) for part in zip(*filters))
@@ -143,7 +171,13 @@ def _observe(
     def sample(curve: pa.StructScalar, at: np.ndarray) -> np.ndarray:
         return np.interp(at, curve["wavelength"].values.to_numpy(), curve["amount"].values.to_numpy())
 
+    def through_dust(variant: pa.StructScalar, rest: np.ndarray) -> np.ndarray:
+        if "extinction" not in variant or not variant["extinction"].is_valid:
+            return np.ones_like(rest)
+        return 10 ** (-0.4 * variant["ebv"].as_py() * sample(variant["extinction"], rest))
+
     def integrate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line_responses = _line_responses(filters, grid)
         for batch in batches:
             for number, variant in enumerate(batch.to_struct_array()):
                 redshifts = np.zeros(1) if variant["kind"].as_py() == "star" else grid
@@ -151,11 +185,13 @@ def _observe(
                 spectrum = sample(variant["spectrum"], rest)
                 if "emission" in batch.column_names and variant["emission"].is_valid:
                     spectrum += variant["line_scale"].as_py() * sample(variant["emission"], rest)
-                if "extinction" in batch.column_names and variant["extinction"].is_valid:
-                    spectrum *= 10 ** (-0.4 * variant["ebv"].as_py() * sample(variant["extinction"], rest))
+                spectrum *= through_dust(variant, rest)
                 if absorbed:
                     spectrum *= np.exp(-hydrogen_depth(wavelengths, redshifts))
                 fluxes = np.add.reduceat(spectrum * shares, band_starts, axis=1)
+                if ultraviolet_lines:
+                    strength = variant["line_scale"].as_py() * sample(variant["spectrum"], ULTRAVIOLET)
+                    fluxes += strength * line_responses @ through_dust(variant, np.array(list(EMISSION_LINES)))
                 repeated = batch.select(labels).take(np.full(len(redshifts), number))
                 columns = [*repeated.columns, np.arange(len(redshifts), dtype=np.int32), redshifts, *fluxes.T]
                 yield pa.record_batch(columns, names=[*labels, "bin", "z", *FLUXES])

@@ -45,6 +45,12 @@ OWN_DUST_PER_LIBRARY = {
 }
 BEST_FITS = ["z_best", "chi_best", "zq_best", "chi_qso", "mod_star", "chi_star"]
 
+# Emission lines in five strengths for every galaxy, and the template and reddening of the best fit among the results.
+ULTRAVIOLET_LINES = {
+    "gal_config": {"EM_LINES": "EMP_UV", "EM_DISPERSION": [0.5, 0.75, 1, 1.5, 2]},
+    "output_keys": ["Z_BEST", "CHI_BEST", "MOD_BEST", "EBV_BEST", "CHI_QSO", "CHI_STAR"],
+}
+
 # A forest on the reference magnitude and the colours, which is scored by joins however small it is.
 FOREST_ON_COLOURS = {
     "use_atts": ["mag_i", *COLOURS],
@@ -182,9 +188,20 @@ def estimate_template_with_prior(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_three_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """The best galaxy, quasar and star for every object of the magnitude catalog, and its mean galaxy redshift."""
+    return _fitted_to_libraries(spark, folder)
+
+
+def estimate_with_ultraviolet_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The chosen best-fit columns against galaxies whose emission lines follow from their ultraviolet light."""
+    return _fitted_to_libraries(spark, folder, **_from_parameter_file(spark, "libraries", ULTRAVIOLET_LINES))
+
+
+def _fitted_to_libraries(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
+    """Save the three libraries without calibration, and fit the magnitude catalog to the loaded copy."""
     path = scratch_path(spark, "model")
-    LibraryEstimator(table(spark, folder, "spectral_curves")).untrained().save(path)
-    return _ensembles(spark, folder, load_model(spark, path)).select(*ROW_KEY, *BEST_FITS, "z_mean")
+    LibraryEstimator(table(spark, folder, "spectral_curves"), **settings).untrained().save(path)
+    model = load_model(spark, path)
+    return _ensembles(spark, folder, model).select(*ROW_KEY, *map(str.lower, model.settings.output_keys), "z_mean")
 
 
 def train_and_estimate_libraries(spark: SparkSession, folder: str) -> DataFrame:
