@@ -136,7 +136,7 @@ def _batch_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _pool_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse the event logs of a pool scheduler."""
     logs = read_logs(spark, args.input, args.pattern, run_id=0)
-    history = reports.checked_pool_history(logs, args.year, scratch_path(spark, "report"))
+    history = reports.checked_pool_history(logs, args.year, scratch_path(spark, "report"), args.follow_years)
     return POOL_ANALYSES[args.analysis](history).drop("run_id")
 
 
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     pool = add("pool-logs", _pool_logs, "input", shows_table=True)
     pool.add_argument("analysis", choices=POOL_ANALYSES)
     pool.add_argument("--year", type=int, default=date.today().year, help="the year of the logs; default: this one")
+    pool.add_argument("--follow-years", action="store_true", help="logs only begin in that year, and may run beyond it")
     return parser
 
 

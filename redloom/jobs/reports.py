@@ -46,9 +46,11 @@ def execution_times(logs: DataFrame, report_folder: str) -> DataFrame:
     return with_grand_total(spans.drop("finished"), "duration_us", "total_us")
 
 
-def checked_pool_history(logs: DataFrame, year: int, report_folder: str) -> pool_logs.PoolHistory:
+def checked_pool_history(
+    logs: DataFrame, year: int, report_folder: str, follow_years: bool = False
+) -> pool_logs.PoolHistory:
     """The history of pool logs, ready for the load analyses. The logs that these will leave out are reported."""
-    history = pool_logs.PoolHistory.parse(logs, year).stored()
+    history = pool_logs.PoolHistory.parse(logs, year, follow_years).stored()
     report(history.unbalanced_logs(), f"{report_folder}/unbalanced_logs", "logs that are not balanced")
     return history
 
@@ -78,8 +80,10 @@ def record_run_folder(
     return run_table.read().where(this_run)
 
 
-def record_pool_times(run_table: KeyedTable, logs: DataFrame, year: int, log_file: str = "pool.log") -> DataFrame:
+def record_pool_times(
+    run_table: KeyedTable, logs: DataFrame, year: int, log_file: str = "pool.log", follow_years: bool = False
+) -> DataFrame:
     """Merge the first start and last finish in each run's pool log into the run table, and return that."""
-    spans = pool_logs.log_spans(pool_logs.pool_events(logs.where(logs.log_file == log_file), year))
+    spans = pool_logs.log_spans(pool_logs.pool_events(logs.where(logs.log_file == log_file), year, follow_years))
     run_table.update(spans.drop("log_file"))
     return run_table.read()

@@ -98,6 +98,16 @@ class Ordered:
         rows = derive(rows, **{name: f"coalesce(lead({leading}) {_over(block, self.order)}, _summary)"})
         return replace(self, rows=rows.drop("_summary"))
 
+    def previous_value(self, value: str, name: str) -> Self:
+        """Add the ``value``, which is never null, of the row before; null on the first row of a group."""
+        block = [*self.group, BLOCK]
+        if self.blocked is None:
+            return replace(self, rows=derive(self.rows, **{name: f"lag({value}) {_over(self.group, self.order)}"}))
+        blocks = self._summaries(self.group, f"max_by({value}, struct({_names(self.order)}))")
+        rows = self.rows.join(derive(blocks, _summary=f"lag(_summary) {_over(self.group, [BLOCK])}"), block)
+        rows = derive(rows, **{name: f"coalesce(lag({value}) {_over(block, self.order)}, _summary)"})
+        return replace(self, rows=rows.drop("_summary"))
+
     def carry_forward(self, value: str, name: str) -> Self:
         """Add the last non-null ``value`` up to and including each row: a backward as-of join."""
         last, block = f"last({value}) IGNORE NULLS", [*self.group, BLOCK]

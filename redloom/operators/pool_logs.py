@@ -19,13 +19,23 @@ HOST = [*LOG, "host"]
 # Many events share a second. This order settles them, with a task's start before its finish.
 EVENT_ORDER = ["event_time", "task_id", "host", "is_finish", "line_no"]
 CHANGE = "if(is_finish, -1, 1)"
+# A year in which every day of any year exists.
+LEAP_YEAR = 2000
 
 
-def pool_events(logs: DataFrame, year: int) -> DataFrame:
+def pool_events(logs: DataFrame, year: int, follow_years: bool = False) -> DataFrame:
     """One row per event line: ``task_id``, ``event_time``, ``kind`` and, for a start, its ``host``.
 
     ``logs`` has ``run_id, log_file, line_no, line_text``. The lines carry no year. Copies of a line stay copies.
+
+    With ``follow_years``, copies count once and ``year`` is only that of each log's first event. A later event has the
+    year of the one before it: plus one if its month is more than six lower, minus one if it is more than six higher.
+    So a log may run over New Year, and a December line that is written late keeps the old year.
     """
+    return _following_years(_events_in(logs, LEAP_YEAR).distinct(), year) if follow_years else _events_in(logs, year)
+
+
+def _events_in(logs: DataFrame, year: int) -> DataFrame:
     # After the job id in brackets come "MM/dd HH:mm:ss " and the message, in which a start has "<host:".
     lines = derive(logs.where(matches("line_text", formats.POOL_EVENT)), _rest=after("line_text", "') '"))
     lines = derive(lines, _message="substring(_rest, 16)", _address=after("_rest", "'<'"))
@@ -41,6 +51,17 @@ def pool_events(logs: DataFrame, year: int) -> DataFrame:
     return events.where("event_time IS NOT NULL").select(*LOG, "line_no", "task_id", "event_time", "kind", "host")
 
 
+def _following_years(events: DataFrame, first_year: int) -> DataFrame:
+    """Move events into their own years. One on a 29 February that its year does not have is no event."""
+    split = spans_blocks(events := materialize(events), "line_no")
+    months = Ordered.by_number(events, LOG, "line_no", split).previous_value("month(event_time)", "_before").rows
+    turn = "CASE WHEN _before - month(event_time) > 6 THEN 1 WHEN month(event_time) - _before > 6 THEN -1 ELSE 0 END"
+    turned = Ordered.by_number(months, LOG, "line_no", split).running_total(turn, "_turns").rows
+    in_own_year = f"concat(format_string('%04d', {int(first_year)} + _turns), substring(string(event_time), 5))"
+    dated = derive_once(turned, _dated=calendar_time(in_own_year)).where("_dated IS NOT NULL")
+    return derive(dated, event_time="_dated").select(*events.columns)
+
+
 def log_spans(events: DataFrame) -> DataFrame:
     """Per log, its first start, its last finish and the seconds between them."""
     spans = events.groupBy(*LOG).agg(
@@ -66,15 +87,18 @@ class PoolHistory:
     split: bool
 
     @classmethod
-    def parse(cls, logs: DataFrame, year: int) -> Self:
-        """The history in a table of log lines, in which a line may be repeated."""
+    def parse(cls, logs: DataFrame, year: int, follow_years: bool = False) -> Self:
+        """The history in a table of log lines, in which a line may be repeated. Years are as in ``pool_events``."""
         split, mentions = spans_blocks(logs, "line_no"), logs.line_text.contains
-        steps = pool_events(logs.where(mentions(formats.POOL_START) | mentions(formats.POOL_FINISH)), year)
+        events = steps = pool_events(logs, year, follow_years)
+        if not follow_years:
+            # Other events then say nothing about these, and need not be parsed for them.
+            steps = pool_events(logs.where(mentions(formats.POOL_START) | mentions(formats.POOL_FINISH)), year)
         steps = derive(steps.where("kind != 'other'"), is_finish="kind = 'finish'").drop("kind").distinct()
         tasks = Ordered.by_number(steps if split else steps.repartition(*LOG), [*LOG, "task_id"], "line_no", split)
         paired = tasks.carry_forward("if(is_finish, NULL, struct(host, event_time))", "start").rows
         paired = derive(paired, host="start.host", started_at="start.event_time").select(*steps.columns, "started_at")
-        return cls(pool_events(logs, year), paired, split)
+        return cls(events, paired, split)
 
     def stored(self) -> Self:
         """The same history with its pairing computed once, for the analyses that read it several times."""

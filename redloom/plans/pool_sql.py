@@ -13,16 +13,40 @@ SELECT run_id, log_file, line_no, line_index, try_cast(part.task AS BIGINT) AS t
     CASE WHEN kind = 'start' THEN regexp_extract(part.message, '<([^:]*):', 1) END AS host
 FROM found WHERE event_time IS NOT NULL"""
 
-_PAIRED = f"""
-WITH events AS ({EVENTS})
-SELECT e.* EXCLUDE (host), s.host, s.event_time AS started_at, if(e.kind = 'start', 1, -1) AS step
-FROM (FROM events WHERE kind != 'other') e ASOF LEFT JOIN (FROM events WHERE kind = 'start') s
-    ON e.run_id = s.run_id AND e.log_file = s.log_file AND e.task_id = s.task_id AND e.line_no >= s.line_no"""
-
-POOL_TASK_INTERVALS = f"""
-SELECT run_id, log_file, line_no, task_id, host, started_at, event_time AS finished_at,
-    date_diff('second', started_at, event_time) AS duration_seconds
-FROM ({_PAIRED}) WHERE kind = 'finish' AND host IS NOT NULL"""
+EVENTS_FOLLOWING_YEARS = f"""
+WITH stepped AS (
+    SELECT *, month(event_time) - lag(month(event_time)) OVER (PARTITION BY run_id, log_file ORDER BY line_no) AS months
+    FROM ({EVENTS})),
+dated AS (
+    SELECT *, 2024 + count(*) FILTER (months < -6) OVER so_far - count(*) FILTER (months > 6) OVER so_far AS own_year
+    FROM stepped WINDOW so_far AS (PARTITION BY run_id, log_file ORDER BY line_no))
+SELECT * EXCLUDE (months, own_year, moved) REPLACE (moved AS event_time)
+FROM (SELECT *, try_cast(own_year || strftime(event_time, '-%m-%d %H:%M:%S') AS TIMESTAMP) AS moved FROM dated)
+WHERE moved IS NOT NULL"""
+
+
+def paired(events: str) -> str:
+    """Every start and finish, with the host and time of its task's last start."""
+    return f"""
+    WITH events AS ({events})
+    SELECT e.* EXCLUDE (host), s.host, s.event_time AS started_at, if(e.kind = 'start', 1, -1) AS step
+    FROM (FROM events WHERE kind != 'other') e ASOF LEFT JOIN (FROM events WHERE kind = 'start') s
+        ON e.run_id = s.run_id AND e.log_file = s.log_file AND e.task_id = s.task_id AND e.line_no >= s.line_no"""
+
+
+def intervals(events: str) -> str:
+    """The finishes that have a start."""
+    return f"""
+    SELECT run_id, log_file, line_no, task_id, host, started_at, event_time AS finished_at,
+        date_diff('second', started_at, event_time) AS duration_seconds
+    FROM ({paired(events)}) WHERE kind = 'finish' AND host IS NOT NULL"""
+
+
+_PAIRED = paired(EVENTS)
+
+POOL_TASK_INTERVALS = intervals(EVENTS)
+
+TASK_INTERVALS_FOLLOWING_YEARS = intervals(EVENTS_FOLLOWING_YEARS)
 
 POOL_HOST_PERFORMANCE = f"""
 SELECT run_id, log_file, host, count(*) AS tasks, min(duration_seconds) AS min_seconds,
