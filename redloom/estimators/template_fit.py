@@ -14,15 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from redloom.bands import BANDS
 from redloom.estimators import model_fluxes, template_prior
-from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer, point_estimates
 from redloom.estimators.persistence import State
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, training_set
 from redloom.functions.expressions import double
-from redloom.grid import gaussian_kernel, trapezoid_weights, unit_area
+from redloom.grid import gaussian_kernel, rebinning, stepped_grid, trapezoid_weights, unit_area
 from redloom.operators.features import ERROR_FLOOR, ZERO_POINT_ERROR, Photometry
 from redloom.operators.templates import template_fluxes
 from redloom.sources.type_files import with_types
@@ -59,6 +60,9 @@ class TemplateSettings(FitSettings):
     templates: tuple[str | int, ...] = ()
     # Whether intergalactic hydrogen absorbs the templates' light; also as 'yes' or 'no'.
     madau_flag: bool | str = False
+    # The step in redshift at which templates are fitted, or 0 for that of the grid. With another step, a grid point
+    # gets the mean of the fitted density around it, while zmode, z_mean and peak remain those of the fitted density.
+    dz: float = 0.0
     no_prior: bool = False
     # Values below this share of a density's highest become 0.
     p_min: float = 0.005
@@ -84,11 +88,27 @@ class TemplateSettings(FitSettings):
         if self.madau_flag not in (True, False, "yes", "no"):
             raise ValueError(f"madau_flag must be yes or no, not {self.madau_flag!r}")
         object.__setattr__(self, "madau_flag", self.madau_flag in (True, "yes"))
+        if not self.dz >= 0:
+            raise ValueError(f"dz must not be negative, but is {self.dz}")
+
+    @property
+    def fit_grid(self) -> np.ndarray:
+        """The redshifts at which templates are fitted."""
+        own = stepped_grid(self.zmin, self.zmax, self.dz) if self.dz else self.grid
+        return self.grid if len(own) == self.nzbins and np.allclose(own, self.grid, rtol=0, atol=1e-9) else own
+
+    def nearest_model(self, schema: StructType) -> str:
+        """Like ``nearest_point``, on the ``fit_grid``."""
+        if not self.dz:
+            return self.nearest_point(schema)
+        redshift, grid = self.redshift(schema), self.fit_grid
+        by_step = f"floor(({redshift} - {double(self.zmin)}) / {double(self.dz)} + 0.5D)"
+        return f"if({redshift} < {double(grid[-2:].mean())}, {by_step}, {len(grid) - 1})"
 
     @property
     def template_options(self) -> tuple:
         """All that the model fluxes and their types depend on besides the curves."""
-        return tuple(self.grid), self.templates, self.madau_flag, self.nt_array
+        return tuple(self.fit_grid), self.templates, self.madau_flag, self.nt_array
 
     def faintness(self, bound: Photometry) -> str:
         """The magnitudes by which an object is fainter than the pivot."""
@@ -155,9 +175,10 @@ class TemplateModel(RedshiftModel):
 
     def scorer(self) -> Scorer:
         settings, types = self.settings, self.state["types"]
-        grid, p_min, models = settings.grid, settings.p_min, ModelGrid(self.state["fluxes"])
+        grid, p_min, models = settings.fit_grid, settings.p_min, ModelGrid(self.state["fluxes"])
         weights, prior = trapezoid_weights(grid), None if settings.no_prior else self.state["prior"]
         smoothing = gaussian_kernel(grid, grid, settings.gauss_kernel) if settings.gauss_kernel > 0 else None
+        to_output = None if np.array_equal(grid, settings.grid) else rebinning(grid, settings.grid)
         log_siblings = np.log(np.maximum(np.bincount(types, minlength=len(self.state["prior"])), 1))[:, None]
         # Grid points whose best term is further below the object's best than this would be cut or add nothing.
         reach = np.log(2 * len(types) / p_min) if p_min > 0 and smoothing is None else NEGLIGIBLE
@@ -176,7 +197,10 @@ class TemplateModel(RedshiftModel):
             if smoothing is not None:
                 densities = densities @ smoothing
             densities[densities < p_min * densities.max(axis=1, keepdims=True)] = 0
-            return {"yvals": unit_area(densities, weights)}
+            densities = unit_area(densities, weights)
+            if to_output is None:
+                return {"yvals": densities}
+            return point_estimates(densities, grid) | {"yvals": densities @ to_output}
 
         return score
 
@@ -222,7 +246,7 @@ class TemplateEstimator(RedshiftEstimator):
         if given_type := next(iter(settings.find_all(schema, [settings.type_col]).values()), None):
             rows, columns["type"] = rows.where(f"{given_type} BETWEEN 0 AND {len(state['prior']) - 1}"), given_type
         else:
-            columns |= {"photometry": settings.fluxes_and_weights(bound), "point": settings.nearest_point(schema)}
+            columns |= {"photometry": settings.fluxes_and_weights(bound), "point": settings.nearest_model(schema)}
         models, types = state["fluxes"], state["types"]
 
         def classify(block: Block) -> Block:
@@ -237,19 +261,19 @@ class TemplateEstimator(RedshiftEstimator):
 
 
 def _templates(curves: DataFrame | None, settings: TemplateSettings, cache: str | None) -> State:
-    content = model_fluxes.collect_curves(curves)
+    content, grid = model_fluxes.collect_curves(curves), settings.fit_grid
     chosen = _chosen_templates(content, settings.templates)
     used = curves.where((curves.kind == "filter") | curves.curve_id.isin(chosen))
     used_content = content.filter((pc.field("kind") == "filter") | pc.field("curve_id").isin(chosen))
-    fluxes = model_fluxes.collect_fluxes(template_fluxes, used, used_content, cache, settings.grid, settings.madau_flag)
+    fluxes = model_fluxes.collect_fluxes(template_fluxes, used, used_content, cache, grid, settings.madau_flag)
     rows, matrix = model_fluxes.flux_matrix(fluxes, "galaxy", ["curve_id", "bin"])
     order = np.argsort(np.argsort(chosen))
-    types = rows["sed_type"].to_numpy()[:: settings.nzbins][order]
+    types = rows["sed_type"].to_numpy()[:: len(grid)][order]
     if settings.nt_array:
         if sum(settings.nt_array) != len(types):
             raise ValueError(f"nt_array {settings.nt_array} does not add up to the {len(types)} galaxy templates")
         types = np.repeat(np.arange(len(settings.nt_array)), settings.nt_array)
-    return {"curves": content, "types": types, "fluxes": matrix.reshape(len(types), settings.nzbins, len(BANDS))[order]}
+    return {"curves": content, "types": types, "fluxes": matrix.reshape(len(types), len(grid), len(BANDS))[order]}
 
 
 def _chosen_templates(curves: pa.Table, names: Sequence[str | int]) -> list[int]:

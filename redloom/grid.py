@@ -20,6 +20,11 @@ def even_grid(zmin: float = 0.0, zmax: float = 3.0, points: int = 301) -> np.nda
 DEFAULT_GRID = even_grid()
 
 
+def stepped_grid(zmin: float, zmax: float, step: float) -> np.ndarray:
+    """Redshifts from zmin by a given step. The last step ends at zmax, and is shorter if need be."""
+    return np.append(zmin + step * np.arange(max(np.ceil((zmax - zmin) / step - 1e-9), 1)), zmax)
+
+
 def trapezoid_weights(grid: np.ndarray) -> np.ndarray:
     """Weights whose dot product with values on the grid is their trapezoid integral."""
     padded = np.concatenate([grid[:1], grid, grid[-1:]])
@@ -57,6 +62,19 @@ def interpolate(densities: np.ndarray, grid: np.ndarray, target: np.ndarray) ->
     return left_share * densities.take(left, axis=1) + right_share * densities.take(left + 1, axis=1)
 
 
+def rebinning(source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The matrix that gives each target point the mean of a density over the redshifts nearest to that point.
+
+    Unlike interpolation this keeps the area, also that of a peak which is narrower than the target's steps.
+    """
+    edges, steps = np.concatenate([target[:1], (target[:-1] + target[1:]) / 2, target[-1:]]), np.diff(source)[:, None]
+    passed = np.clip((edges - source[:-1, None]) / steps, 0, 1)
+    areas = np.zeros((len(source), len(target)))
+    areas[:-1] -= steps / 2 * np.diff((1 - passed) ** 2)
+    areas[1:] += steps / 2 * np.diff(passed**2)
+    return areas / np.diff(edges)
+
+
 def density_losses(densities: np.ndarray, grid: np.ndarray, redshifts: np.ndarray) -> np.ndarray:
     """Each row's area(p**2) - 2 p(redshift). Up to a constant, its mean is the squared error of the densities."""
     return densities**2 @ trapezoid_weights(grid) - 2 * values_at(densities, grid, redshifts)

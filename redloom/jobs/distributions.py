@@ -16,6 +16,7 @@ from redloom.operators.dust import DustMap
 from redloom.operators.joins import salted_join, spread
 from redloom.operators.preprocess import OBJECT_ID, ROW_KEY, PhotometryOptions
 from redloom.operators.profiles import keyed_sample, sample_size
+from redloom.series import Series
 from redloom.session import materialize
 from redloom.sources import sink
 from redloom.sources.ensembles import RESULT_TYPES, ensemble_rows, file_grids, open_ensembles, write_totals
@@ -103,12 +104,13 @@ def summarize_ensembles(
 ) -> DataFrame:
     """Stack and histogram the output folder of one run, and return its mean redshift and its peak.
 
-    The files are read once, and only their results. Gaussians are put on the grid. Files on different
+    The files are read once, and only their results. Gaussians and series are put on the grid. Files on different
     grids are refused, since they cannot be added, and so are files that different estimations have left.
     """
     catalog = open_ensembles(spark, input_path, patterns, list(RESULT_TYPES))
-    files = catalog.files.select("source_file", *named(fingerprint="properties['fingerprint']"))
-    found = Grids(file_grids(catalog), ["source_file"]).attach(files).select("xvals", "fingerprint").distinct().take(2)
+    origin = {name: f"properties['{name}']" for name in ("fingerprint", "series")}
+    files = catalog.files.select("source_file", *named(**origin))
+    found = Grids(file_grids(catalog), ["source_file"]).attach(files).select("xvals", *origin).distinct().take(2)
     if not found:
         raise ValueError(f"{input_path} holds no ensembles")
     if len(found) > 1:
@@ -117,7 +119,8 @@ def summarize_ensembles(
     grid, run = np.array(found[0].xvals), f"bigint({int(run_id)})"
     grids = Grids(spark.sql(f"SELECT {run} AS run_id, {doubles(grid)} AS xvals"))
     rows = derive(ensemble_rows(catalog), run_id=run, rel_path="source_file")
-    partials = materialize(stacking.partial_summaries(rows, grid, FILE))
+    series = Series.from_json(found[0].series) if found[0].series else None
+    partials = materialize(stacking.partial_summaries(rows, grid, FILE, series))
 
     with_modes = derive(partials.where("with_mode > 0"), objects="with_mode")
     _write_histograms(stacking.sum_arrays(with_modes, FILE, "modes", ["objects", "outside"]), grids, output_folder)

@@ -120,13 +120,15 @@ def point_estimates(densities: DataFrame, grids: Grids) -> DataFrame:
     return described.select(*densities.columns, "area", "z_mean", "z_peak", "peak")
 
 
-def regrid(densities: DataFrame, grids: Grids, target: np.ndarray) -> DataFrame:
-    """Evaluate every usable density on another grid; it is 0 beyond its own."""
+def regrid(densities: DataFrame, grids: Grids, target: np.ndarray, keep_unusable: bool = False) -> DataFrame:
+    """Evaluate every usable density on another grid; it is 0 beyond its own. Any other row that is kept has none."""
 
     def evaluate(grid: np.ndarray, values: np.ndarray) -> dict:
         return {"yvals": interpolate(values, grid, target)}
 
-    regridded = _per_grid(grids.usable(densities), grids, evaluate, ["yvals"], "yvals array<double>")
+    rows = grids.attach(densities)
+    rows = derive(rows, yvals=f"if({USABLE}, yvals, array())") if keep_unusable else rows.where(USABLE)
+    regridded = _per_grid(rows, grids, evaluate, ["yvals"], "yvals array<double>", "size(yvals) > 0")
     return regridded.select(*densities.columns)
 
 

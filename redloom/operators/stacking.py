@@ -15,6 +15,8 @@ from redloom.functions.expressions import derive, doubles, named, round_half_eve
 from redloom.grid import gaussian_densities
 from redloom.operators.densities import USABLE, Grids, point_estimates
 from redloom.operators.ordering import Ordered
+from redloom.operators.series import series_densities
+from redloom.series import Series
 
 # A task hands on its sums when it holds this many, which bounds its memory for any number of groups.
 MAX_OPEN_SUMS = 10_000
@@ -91,11 +93,14 @@ def stack(densities: DataFrame, grids: Grids, by: Sequence[str], in_lanes: bool
     return sum_arrays(flagged.select(*by, *terms), by, "density", ["objects", "skipped"], in_lanes)
 
 
-def partial_summaries(results: DataFrame, grid: np.ndarray, by: Sequence[str]) -> DataFrame:
+def partial_summaries(
+    results: DataFrame, grid: np.ndarray, by: Sequence[str], series: Series | None = None
+) -> DataFrame:
     """What ``stack`` and ``mode_histograms`` give for results on one grid, in one pass and not yet added across tasks.
 
     The first three columns after ``by`` are the stack's, in which Gaussians take part on the grid.
-    ``modes``, ``with_mode`` and ``outside`` are the histogram's.
+    ``modes``, ``with_mode`` and ``outside`` are the histogram's. With a ``series``, the results hold its
+    ``coefficients``, and their densities exist only inside the task that adds them up.
     """
     points = len(grid)
 
@@ -103,7 +108,8 @@ def partial_summaries(results: DataFrame, grid: np.ndarray, by: Sequence[str]) -
         for batch in batches:
             for _, start, end in equal_runs(batch, by):
                 rows = batch[start:end]
-                fitting = rows["yvals"].filter(pc.equal(rows["yvals"].value_lengths(), points))
+                densities = series_densities(rows["yvals"], series, grid) if series else rows["yvals"]
+                fitting = densities.filter(pc.equal(densities.value_lengths(), points))
                 values = fitting.flatten().to_numpy(zero_copy_only=False).reshape(-1, points)
                 mean, width = to_matrix([rows["gauss_mean"], rows["gauss_std"]]).T
                 proper = np.asarray(rows["lacks_yvals"]) & np.isfinite(mean) & np.isfinite(width) & (width > 0)
@@ -117,8 +123,9 @@ def partial_summaries(results: DataFrame, grid: np.ndarray, by: Sequence[str]) -
 
     sums = "density array<double>, objects long, skipped long, modes array<long>, with_mode long, outside long"
     schema = StructType([*results.select(*by).schema, *StructType.fromDDL(sums)])
+    stored = "coefficients" if series else "yvals"
     # Spark is very slow to put long runs of null arrays into Arrow batches, but not empty ones.
-    given = named(yvals="coalesce(yvals, array())", lacks_yvals="yvals IS NULL")
+    given = named(yvals=f"coalesce({stored}, array())", lacks_yvals=f"{stored} IS NULL")
     return results.select(*by, *given, "gauss_mean", "gauss_std", "zmode").mapInArrow(summarize, schema)
 
 

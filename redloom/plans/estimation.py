@@ -16,6 +16,7 @@ from redloom.estimators.model_fluxes import MAX_CURVES, stored_fluxes
 from redloom.estimators.registry import load_model, register
 from redloom.estimators.template_fit import TemplateEstimator, TemplateModel
 from redloom.functions.expressions import derive, named
+from redloom.grid import even_grid
 from redloom.jobs import configured, distributions, validation
 from redloom.jobs.chains import estimate_with_chain
 from redloom.jobs.estimate import estimate_catalog
@@ -27,6 +28,7 @@ from redloom.operators.standardize import standardize
 from redloom.operators.templates import FLUXES, reddened_fluxes, template_fluxes
 from redloom.plans.tables import table, table_path
 from redloom.session import scratch_path
+from redloom.sources.ensembles import read_ensembles
 from redloom.sources.storage import locate
 from redloom.sources.tree import scan_parquet
 
@@ -163,6 +165,20 @@ def estimate_basis_density(spark: SparkSession, folder: str) -> DataFrame:
     return _ensembles(spark, folder, _trained(spark, folder, "basis")).select(*ROW_KEY, "objectid", "yvals", "zmode")
 
 
+def estimate_series_ensembles(spark: SparkSession, folder: str) -> DataFrame:
+    """The same densities stored as coefficients, and then read onto a grid of 121 points without the model."""
+    model = _trained(spark, folder, "basis")
+    model = model.configured(_from_parameter_file(spark, "basis", {"qp_representation": "series"}))
+    catalog, output = Catalog.from_table(table(spark, folder, "mag_objects")), scratch_path(spark, "ensembles")
+    estimation = estimate_catalog(catalog, model, output)
+    if estimation.files_scored:
+        stored = read_ensembles(spark, output, grid=even_grid(points=121))
+    else:
+        nothing = spark.createDataFrame([], estimation.schema)
+        stored = derive(nothing, bump_threshold="0D", sharpening="0D", yvals="coefficients")
+    return stored.select(*ROW_KEY, "objectid", "coefficients", "bump_threshold", "sharpening", "yvals", "zmode")
+
+
 def estimate_forest_density(spark: SparkSession, folder: str) -> DataFrame:
     """A random-forest density for every object of the magnitude catalog."""
     return _ensembles(spark, folder, _trained(spark, folder, "forest")).select(*ROW_KEY, "objectid", "yvals", "zmode")
@@ -186,6 +202,13 @@ def estimate_template_with_prior(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(spread(table(spark, folder, "mag_objects"))).select(*ROW_KEY, "yvals", "zmode")
 
 
+def estimate_with_model_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The same fit, every 0.01 in redshift, stored in only 31 bins that each keep their probability."""
+    settings = _from_parameter_file(spark, "template", {"dz": 0.01, "nzbins": 31})
+    trainer = TemplateEstimator(table(spark, folder, "spectral_curves"), scratch_path(spark, "fluxes"), **settings)
+    return _ensembles(spark, folder, trainer.untrained()).select(*ROW_KEY, "objectid", "yvals", "zmode")
+
+
 def estimate_three_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """The best galaxy, quasar and star for every object of the magnitude catalog, and its mean galaxy redshift."""
     return _fitted_to_libraries(spark, folder)

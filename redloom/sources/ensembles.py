@@ -1,13 +1,19 @@
-"""Ensembles: files that hold one redshift density per object, together with their grid."""
+"""Ensembles: files that hold one redshift density per object, together with their grid.
+
+A density is stored as its values on the grid, as a Gaussian, or as the coefficients of a ``Series``.
+"""
 
 import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from redloom.catalog import BOOKKEEPING, POSITION, Catalog
-from redloom.functions.expressions import derive, named
-from redloom.operators.densities import Grids
+from redloom.functions.expressions import derive, doubles, named, quoted
+from redloom.operators.densities import Grids, regrid
+from redloom.operators.joins import measured_join
+from redloom.operators.series import evaluate_series
 from redloom.schemas import find_column, find_field
 from redloom.sources import sink
 from redloom.sources.hdf5 import DENSITY_DATASETS
@@ -40,23 +46,42 @@ def write_totals(stacks: DataFrame, folder: str, path: str, file_format: str = "
 
 
 def read_ensembles(
-    spark: SparkSession, path: str, patterns: Sequence[str] = (), columns: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    patterns: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    grid: np.ndarray | None = None,
 ) -> DataFrame:
-    """Read Parquet or HDF5 ensembles as one table, each row with its file's grid in ``xvals``.
+    """Read Parquet or HDF5 ensembles as one table, with ``yvals`` on the given grid or on each file's own, ``xvals``.
 
     ``yvals``, ``gauss_mean``, ``gauss_std`` and ``zmode`` are null where a file does not hold them,
     and a file without a grid is taken to be on the default grid. Spark cannot prune a scan of HDF5
     by itself, so name the ``columns`` that are needed, and no other dataset is read.
+
+    Stored values are interpolated onto another grid, whereas a series is evaluated there. If any file holds a series,
+    the table also has its ``coefficients``, ``bump_threshold`` and ``sharpening``.
     """
     catalog = open_ensembles(spark, path, patterns, columns)
-    rows = ensemble_rows(catalog).drop(*(name for name in RESULT_TYPES if columns and name not in columns))
-    return Grids(file_grids(catalog), ["source_file"]).attach(rows).select(*rows.columns, "xvals")
+    grids, rows = Grids(file_grids(catalog), ["source_file"]), ensemble_rows(catalog)
+    wanted = [name for name in rows.columns if not columns or name in columns or name not in RESULT_TYPES]
+    if grid is None:
+        rows = grids.attach(rows)
+    else:
+        has_values = find_column(catalog.rows.schema, "yvals", "data" if catalog.file_format == "hdf5" else "")
+        rows = derive(regrid(rows, grids, grid, keep_unusable=True) if has_values else rows, xvals=doubles(grid))
+    if "coefficients" in rows.columns:
+        forms = catalog.files.selectExpr("source_file", "properties['series'] AS series")
+        tuned = {name: f"double(get_json_object(series, '$.{name}'))" for name in ("bump_threshold", "sharpening")}
+        rows = evaluate_series(measured_join(rows, derive(forms, **tuned), ["source_file"]), grid)
+        wanted += tuned
+    return rows.select(*map(quoted, wanted), "xvals")
 
 
 def open_ensembles(
     spark: SparkSession, path: str, patterns: Sequence[str] = (), columns: Sequence[str] | None = None
 ) -> Catalog:
     """The catalog of a folder of ensembles, limited to some of the flat columns of ``ensemble_rows``."""
+    columns = [*columns, "coefficients"] if columns and "yvals" in columns else columns
     datasets = [DENSITY_DATASETS.get(name, f"ancil/{name}") for name in columns or ()]
     return read_tree(spark, path, patterns, columns=[*columns, *datasets] if columns else None)
 

@@ -29,7 +29,12 @@ PROPERTY_GROUP = "provenance/"
 HEADER_GROUPS = ("meta/", PROPERTY_GROUP)
 
 # Where the standard ensemble layout keeps the densities; all other columns go to the group "ancil".
-DENSITY_DATASETS = {"yvals": "data/yvals", "gauss_mean": "data/loc", "gauss_std": "data/scale"}
+DENSITY_DATASETS = {
+    "yvals": "data/yvals",
+    "coefficients": "data/weights",
+    "gauss_mean": "data/loc",
+    "gauss_std": "data/scale",
+}
 
 MISSING_ID = np.iinfo(np.int64).min
 
@@ -105,15 +110,17 @@ def write_ensemble(stream: BinaryIO, batches: Iterable[pa.RecordBatch], properti
     """Write densities in the standard ensemble layout, with the groups ``data``, ``meta`` and ``ancil``."""
     rows, properties = Spool.of(batches), dict(properties)
     schema, grid = rows.schema, np.array([json.loads(properties.pop("grid"))], dtype=float)
+    series = json.loads(properties.get("series", "{}"))
+    width = series.get("length", grid.size)
     datasets = {
         GRID_DATASET: grid,
-        "meta/pdf_name": np.array([b"interp" if "yvals" in schema.names else b"norm"]),
+        "meta/pdf_name": np.array([b"series" if series else b"interp" if "yvals" in schema.names else b"norm"]),
         "meta/pdf_version": np.array([0], dtype=np.int64),
     }
     for number, field in enumerate(schema):
-        if field.name == "yvals":
-            chunks = map(partial(_rows_of_values, grid.size), rows.column(number))
-            datasets[DENSITY_DATASETS[field.name]] = Streamed((rows.n_rows, grid.size), grid.dtype, chunks)
+        if field.name in ("yvals", "coefficients"):
+            chunks = map(partial(_rows_of_values, width), rows.column(number))
+            datasets[DENSITY_DATASETS[field.name]] = Streamed((rows.n_rows, width), grid.dtype, chunks)
         elif field.name in DENSITY_DATASETS:
             datasets[DENSITY_DATASETS[field.name]] = replace(_values(rows, number, field.type), shape=(rows.n_rows, 1))
         elif any(chunk.null_count < len(chunk) for chunk in rows.column(number)):
