@@ -50,22 +50,31 @@ def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hint: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key over as many tasks as its row count asks for."""
-    salted, copies = with_salts(rows, lookup, keys)
+    salted, copies = with_salts(rows, lookup, keys, counted)
     return salted.join(copies.hint(hint) if hint else copies, [*keys, SALT], how).drop(SALT)
 
 
-def with_salts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with the column ``SALT``, which cuts the rows of each hot key into shares for one task each.
 
     Only the lookup rows of hot keys are copied. A row's salt comes from its own values, so a task
-    that is run again sends every row to the same place.
+    that is run again sends every row to the same place. If the rows are costly to compute twice,
+    ``counted`` may be a cheaper table in which every key occurs at least as often.
     """
     keys = list(keys)
     hot = F.broadcast(
-        rows.groupBy(*keys)
+        (rows if counted is None else counted)
+        .groupBy(*keys)
         .agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_TASK})"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
