@@ -4,25 +4,29 @@ The mean redshift is a weighted sum of radial bases plus a linear trend, and the
 noise precision is another weighted sum of the same bases. Every basis has its own centre and its
 own metric, so it can stretch along the directions that do not matter.
 
-Training raises a lower bound on the marginal likelihood. Each iteration is one pass, which sums
-the normal equations for the weights and the gradient for everything else.
+The bases start as the clusters of k-means, with their shapes. Training then raises a lower bound on the marginal
+likelihood by quasi-Newton steps. Each is one pass, which sums the bound, its gradient and a rough curvature.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from redloom.bands import BANDS
-from redloom.batches import to_matrix
 from redloom.estimators.base import RedshiftEstimator, RedshiftModel, Scorer
+from redloom.estimators.kmeans import kmeans
+from redloom.estimators.quasi_newton import Ascent
 from redloom.estimators.settings import Settings
 from redloom.estimators.training import Block, TrainingSet, feature_moments, training_set
-from redloom.functions.expressions import named
 from redloom.operators.features import DEFAULT_ERROR, Photometry, is_training
 
+log = logging.getLogger(__name__)
+
 Parameters = dict[str, np.ndarray]
 
 # One metric for all bases (G) or a variable one (V); a single length (L), a diagonal (D) or a full covariance (C).
@@ -33,9 +37,13 @@ WEIGHTINGS = ("normal", "normalized", "balanced")
 FEATURE_REACH = 8.0
 LOG_PRECISION_RANGE = (-5.0, 14.0)
 # The precisions of the Gaussian priors on the weights of the mean and of the noise, and on moves of a basis.
-PRIOR_PRECISION = {"mean": 80.0, "noise": 1.0, "metrics": 10.0, "centres": 0.1}
-# The share of a normal distribution within one standard deviation, and the least rows to calibrate that on.
-ONE_SIGMA, CALIBRATION_ROWS = 0.6827, 30
+PRIOR_PRECISION = {"weights": 80.0, "noise": 1.0, "noise_level": 0.0, "metrics": 10.0, "centres": 0.1}
+# A basis starts so wide that its log is this much lower at a typical member of its cluster than at the centre.
+STARTING_FALL = 2.0
+# The share of a normal distribution within one standard deviation.
+ONE_SIGMA = 0.6827
+# Convergence is judged over this many iterations.
+WINDOW = 15
 
 
 @dataclass(frozen=True)
@@ -58,8 +66,11 @@ class GaussianSettings(Settings):
     # Training stops after max_iter iterations, or after max_attempt without a gain on the validation rows.
     max_iter: int = 200
     max_attempt: int = 100
-    # The first step size; it falls evenly to 0 at max_iter.
-    learning_rate: float = 0.08
+    # It has converged when the last WINDOW iterations gained less log-likelihood per validation row; 0 never says so.
+    tolerance: float = 0.03
+    kmeans_passes: int = 6
+    # With fewer validation rows the widths are left uncalibrated, and a warning says so.
+    calibration_rows: int = 30
     # The share of labels that is expected to be plainly wrong. Training gives such rows little weight.
     outlier_share: float = 0.02
 
@@ -117,16 +128,19 @@ class GaussianEstimator(RedshiftEstimator):
                 return {
                     "features": None,
                     "trains": None,
-                    "inputs": _standardized(block["features"][order], scaling),
+                    "inputs": np.column_stack([np.ones(len(order)), block["features"][order]]),
                     "redshift": redshift,
                     "weight": trains * copies * cost(redshift),
                     "validates": (1 - trains) * copies,
                 }
 
+            training.extend(lambda block: {"features": _standardized(block["features"], scaling)[:, 1:]})
+            directions = np.random.default_rng(settings.seed).normal(size=(settings.n_basis, len(features)))
+            start = _starting_point(*kmeans(training, "features", directions, settings.kmeans_passes), settings)
             training.extend(prepare)
-            start = _starting_point(_standardized(_seed_rows(labelled, features, settings), scaling), settings)
             fitted = _optimize(training, start, settings)
-            return GaussianModel(settings, scaling | fitted | {"width_scale": _width_scale(training, fitted)})
+            width_scale = _width_scale(training, fitted, settings.calibration_rows)
+            return GaussianModel(settings, scaling | fitted | {"width_scale": width_scale})
 
 
 def _standardized(features: np.ndarray, scaling: Parameters) -> np.ndarray:
@@ -173,7 +187,7 @@ def _predict(inputs: np.ndarray, parameters: Parameters) -> tuple[np.ndarray, np
     return design @ parameters["weights"], np.sqrt(model_variance + np.exp(-_log_precision(bases, parameters)))
 
 
-def _width_scale(training: TrainingSet, parameters: Parameters) -> np.ndarray:
+def _width_scale(training: TrainingSet, parameters: Parameters, least_rows: int) -> np.ndarray:
     """The factor on all widths with which as many validation rows lie within one of them as should."""
     factors = np.geomspace(0.1, 10, 461)
 
@@ -183,7 +197,8 @@ def _width_scale(training: TrainingSet, parameters: Parameters) -> np.ndarray:
         return [np.bincount(needed, block["validates"], len(factors))]
 
     covered = np.cumsum(training.total(count)[0])
-    if covered[-1] < CALIBRATION_ROWS:
+    if covered[-1] < max(least_rows, 1):
+        log.warning("The widths stay uncalibrated, since there are only %d validation rows", covered[-1])
         return np.ones(())
     return factors[np.searchsorted(covered, ONE_SIGMA * covered[-1])]
 
@@ -208,20 +223,18 @@ def _cost_function(training: TrainingSet, settings: GaussianSettings) -> Callabl
     return lambda redshift: costs[np.digitize(redshift, edges)]
 
 
-def _seed_rows(labelled: DataFrame, features: list[str], settings: GaussianSettings) -> np.ndarray:
-    """The features of as many different random rows as there are bases, at which these start out."""
-    values = labelled.select(*named(**{f"v{k}": feature for k, feature in enumerate(features)})).distinct()
-    drawn = values.selectExpr("*", f"xxhash64({settings.seed}, *) AS draw").orderBy("draw").limit(settings.n_basis)
-    return to_matrix(drawn.drop("draw").toArrow().columns)
-
-
-def _starting_point(seeds: np.ndarray, settings: GaussianSettings) -> Parameters:
-    n_basis, n_inputs = settings.n_basis, seeds.shape[1] - 1
-    jitter = np.random.default_rng(settings.seed).normal(0, 0.1, (n_basis, n_inputs))
+def _starting_point(
+    weights: np.ndarray, centres: np.ndarray, scatters: np.ndarray, settings: GaussianSettings
+) -> Parameters:
+    """One basis per cluster. A few imagined rows with the spread of the whole sample give even an empty one a shape."""
+    (n_basis, n_inputs), method = centres.shape, settings.gpz_method
+    shapes = (scatters + (n_inputs + 1) * np.eye(n_inputs)) / (weights + n_inputs + 1)[:, None, None]
+    variances, axes = np.linalg.eigh(_allowed(shapes, method))
+    metrics = axes * np.sqrt(2 * STARTING_FALL / n_inputs / variances)[:, None, :] @ axes.transpose(0, 2, 1)
     width = n_basis + 1 + (n_inputs if settings.learn_jointly else 0)
     return {
-        "centres": np.resize(seeds[:, 1:], (n_basis, n_inputs)) + jitter,
-        "metrics": np.tile(np.eye(n_inputs) * np.sqrt(2 / n_inputs), (n_basis, 1, 1)),
+        "centres": centres,
+        "metrics": _allowed(metrics, method),
         "noise": np.zeros(n_basis),
         "noise_level": np.array([-2 * np.log((settings.zmax - settings.zmin) / 10)]),
         "weights": np.eye(width)[n_basis] * (settings.zmin + settings.zmax) / 2,
@@ -229,8 +242,34 @@ def _starting_point(seeds: np.ndarray, settings: GaussianSettings) -> Parameters
     }
 
 
-def _statistics(parameters: Parameters, outlier_density: float, block: Block) -> list:
-    """A block's normal equations, its gradients of the bound, and the log-likelihood of its validation rows."""
+def _allowed(matrices: np.ndarray, method: str) -> np.ndarray:
+    """The nearest matrices, one per basis, that the method allows."""
+    identity = np.eye(matrices.shape[1])
+    if method[0] == "G":
+        matrices = np.broadcast_to(matrices.mean(axis=0), matrices.shape)
+    if method[1] == "L":
+        return np.trace(matrices, axis1=1, axis2=2)[:, None, None] * identity / len(identity)
+    return matrices * identity if method[1] == "D" else matrices
+
+
+class _Sums(NamedTuple):
+    """What a pass adds up. Gradients and curvatures are those of ``fit``, the training rows' part of the bound."""
+
+    validation_rows: float
+    validation: float
+    fit: float = 0.0
+    # The normal equations for the weights of the mean.
+    gram: np.ndarray | float = 0.0
+    target: np.ndarray | float = 0.0
+    # By basis: the gradient for its exponent, and the moments of the inputs weighted by the curvature in it.
+    by_product: np.ndarray | float = 0.0
+    sensitivities: np.ndarray | float = 0.0
+    # For the weights of the noise and, last, its level.
+    by_noise: np.ndarray | float = 0.0
+    noise_curvature: np.ndarray | float = 0.0
+
+
+def _statistics(parameters: Parameters, outlier_density: float, block: Block) -> _Sums:
     products = _products(block["inputs"])
     bases = _bases(products, _exponents(parameters))
     n_basis = bases.shape[1]
@@ -242,71 +281,115 @@ def _statistics(parameters: Parameters, outlier_density: float, block: Block) ->
 
     variance = model_variance + 1 / precision
     likelihood = np.exp(np.maximum(-0.5 * residual**2 / variance, -600)) / np.sqrt(2 * np.pi * variance)
-    validation = block["validates"] @ np.log(likelihood + outlier_density)
+    validation = block["validates"].sum(), block["validates"] @ np.log(likelihood + outlier_density)
     if block["validates"].all() and block["validates"].any():
-        return [validation, *[0.0] * 5]
-    trust = block["weight"] * likelihood / (likelihood + outlier_density)
-
-    weighted = design * (trust * precision)[:, None]
-    by_log_precision = 0.5 * trust * (1 - precision * (residual**2 + model_variance))
-    by_basis = np.column_stack([trust * precision * residual, by_log_precision])
-    by_basis = by_basis @ np.vstack([parameters["weights"][:n_basis], parameters["noise"]])
-    by_basis -= (trust * precision)[:, None] * leverage[:, :n_basis]
-    by_basis *= bases
-    return [
-        validation,
-        weighted.T @ design,
-        block["redshift"] @ weighted,
-        by_basis.T @ products,
-        by_log_precision @ bases,
-        by_log_precision.sum(keepdims=True),
-    ]
-
-
-def _shape_gradients(parameters: Parameters, by_product: np.ndarray, method: str) -> Parameters:
-    """The gradients for centres and metrics from that for the exponents, within the freedom that the method allows."""
-    maps, metrics = _affine_maps(parameters), parameters["metrics"]
-    first, second = np.triu_indices(maps.shape[2])
-    moments = np.zeros((len(maps), maps.shape[2], maps.shape[2]))
-    moments[:, first, second] = moments[:, second, first] = by_product
-    by_map = -maps @ moments
-    by_metric = by_map[:, :, 1:] - by_map[:, :, :1] * parameters["centres"][:, None, :]
-    identity = np.eye(metrics.shape[1])
-    if method[0] == "G":
-        by_metric = np.broadcast_to(by_metric.mean(axis=0), metrics.shape)
-    if method[1] == "D":
-        by_metric = by_metric * identity
-    if method[1] == "L":
-        by_metric = np.trace(by_metric, axis1=1, axis2=2)[:, None, None] * identity / len(identity)
-    return {"centres": -(metrics.transpose(0, 2, 1) @ by_map[:, :, :1])[:, :, 0], "metrics": by_metric}
+        return _Sums(*validation)
+    misfit = precision * (residual**2 + model_variance)
+    expected = np.exp(np.maximum(-0.5 * misfit, -600)) * np.sqrt(precision / (2 * np.pi))
+    trust = block["weight"] * expected / (expected + outlier_density)
+
+    weights, noise, pull = parameters["weights"][:n_basis], parameters["noise"], trust * precision
+    weighted, by_log_precision, with_level = design * pull[:, None], 0.5 * trust * (1 - misfit), design[:, : n_basis + 1]
+    by_basis = np.column_stack([pull * residual, by_log_precision]) @ np.vstack([weights, noise])
+    by_basis -= pull[:, None] * leverage[:, :n_basis]
+    squares = np.vstack([weights**2 + np.diag(parameters["covariance"])[:n_basis], noise**2])
+    return _Sums(
+        *validation,
+        fit=block["weight"] @ np.log(expected + outlier_density),
+        gram=weighted.T @ design,
+        target=block["redshift"] @ weighted,
+        by_product=(by_basis * bases).T @ products,
+        sensitivities=(np.column_stack([pull, trust / 2]) @ squares * bases**2).T @ products,
+        by_noise=by_log_precision @ with_level,
+        noise_curvature=with_level.T * (trust / 2) @ with_level,
+    )
+
+
+def _bound(present: Parameters, start: Parameters, sums: _Sums, method: str) -> tuple[float, Parameters]:
+    """The bound with its priors, and its gradients within the freedom that the method allows."""
+    by_map, metrics = -_affine_maps(present) @ _symmetric(sums.by_product), present["metrics"]
+    gradients = {
+        "weights": sums.target - sums.gram @ present["weights"],
+        "noise": sums.by_noise[:-1],
+        "noise_level": sums.by_noise[-1:],
+        "metrics": _allowed(by_map[:, :, 1:] - by_map[:, :, :1] * present["centres"][:, None, :], method),
+        "centres": -(metrics.transpose(0, 2, 1) @ by_map[:, :, :1])[:, :, 0],
+    }
+    covariance = present["covariance"]
+    value = sums.fit + (np.linalg.slogdet(covariance)[1] - PRIOR_PRECISION["weights"] * np.trace(covariance)) / 2
+    for name, precision in PRIOR_PRECISION.items():
+        moved = present[name] - (0 if name == "weights" else start[name])
+        value, gradients[name] = value - precision / 2 * np.sum(moved**2), gradients[name] - precision * moved
+    return value, gradients
+
+
+def _rough_step(present: Parameters, sums: _Sums, settings: GaussianSettings, gradient: np.ndarray) -> np.ndarray:
+    """A gradient divided by the Gauss-Newton curvature: all of that for each set of weights, its diagonal for shapes."""
+    by, metrics = _unflat(gradient, present), present["metrics"]
+    moments, to_offsets = _symmetric(sums.sensitivities), _affine_maps(present | {"metrics": _identities(metrics)})
+    offsets = to_offsets @ moments @ to_offsets.transpose(0, 2, 1)
+    scaled = metrics @ offsets @ metrics.transpose(0, 2, 1)
+    of_metrics = np.einsum("jaa,jbb->jab", scaled, offsets) / (moments[:, :1, :1] + 1e-9)
+    of_centres = np.einsum("jab,jac,jcb->jb", metrics, scaled, metrics)
+    free, noise = slice(0 if settings.hetero_noise else -1, None), np.zeros(len(sums.by_noise))
+    of_noise = (sums.noise_curvature + np.eye(len(noise)))[free, free]
+    noise[free] = np.linalg.solve(of_noise, np.append(by["noise"], by["noise_level"])[free])
+    return _flat(
+        {
+            "weights": _posterior_covariance(sums) @ by["weights"],
+            "noise": noise[:-1],
+            "noise_level": noise[-1:],
+            "metrics": by["metrics"] / (_allowed(of_metrics, settings.gpz_method) + PRIOR_PRECISION["metrics"]),
+            "centres": by["centres"] / (of_centres + 1),
+        }
+    )
 
 
 def _optimize(training: TrainingSet, start: Parameters, settings: GaussianSettings) -> Parameters:
-    """Solve for the weights and take an Adam step (Kingma & Ba 2015) on all else, once per pass."""
-    outlier_density = settings.outlier_share / (settings.zmax - settings.zmin)
-    present, best, best_score, best_iteration = start, start, -np.inf, 0
-    drift, spread = {}, {}
-    for iteration in range(settings.max_iter):
-        # The starting weights say nothing about which labels are wrong, and give no useful gradient.
-        statistics = partial(_statistics, present, outlier_density if iteration else 0.0)
-        score, gram, target, by_product, by_noise, by_level = training.total(statistics, chunk_rows=1_536)
-        covariance = np.linalg.inv(gram + PRIOR_PRECISION["mean"] * np.eye(len(gram)))
-        solved = present | {"weights": covariance @ target, "covariance": covariance}
-        if iteration == 0:
-            present = best = solved
-            continue
-        if score > best_score:
-            best, best_score, best_iteration = solved, score, iteration
-        if iteration - best_iteration >= settings.max_attempt:
+    """The first pass only solves for the weights, since the starting ones say nothing about which labels are wrong."""
+
+    def one_pass(parameters: Parameters, outlier_share: float) -> _Sums:
+        statistics = partial(_statistics, parameters, outlier_share / (settings.zmax - settings.zmin))
+        return _Sums(*training.total(statistics, chunk_rows=1_536))
+
+    sums = one_pass(start, 0.0)
+    covariance = _posterior_covariance(sums)
+    best = start | {"weights": covariance @ sums.target, "covariance": covariance}
+    ascent, records = Ascent(_flat(best)), [-np.inf]
+    while len(records) < settings.max_iter:
+        present = _unflat(ascent.point, start) | {"covariance": covariance}
+        sums = one_pass(present, settings.outlier_share)
+        best = present if sums.validation >= records[-1] else best
+        records.append(max(records[-1], sums.validation))
+        recent_gain = records[-1] - records[max(len(records) - 1 - WINDOW, 0)]
+        if records.count(records[-1]) > settings.max_attempt or recent_gain < settings.tolerance * sums.validation_rows:
             break
-        gradients = _shape_gradients(present, by_product, settings.gpz_method) | {"noise_level": by_level}
-        if settings.hetero_noise:
-            gradients["noise"] = by_noise
-        present, step = dict(solved), settings.learning_rate * (1 - iteration / settings.max_iter)
-        for name, gradient in gradients.items():
-            gradient = gradient - PRIOR_PRECISION.get(name, 0.0) * (present[name] - start[name])
-            drift[name] = 0.9 * drift.get(name, 0.0) + 0.1 * gradient
-            spread[name] = 0.99 * spread.get(name, 0.0) + 0.01 * gradient**2
-            direction = drift[name] / (1 - 0.9**iteration) / (np.sqrt(spread[name] / (1 - 0.99**iteration)) + 1e-8)
-            present[name] = present[name] + step * direction
-    return best | {"validation_score": np.array(best_score)}
+        value, gradients = _bound(present, start, sums, settings.gpz_method)
+        if ascent.report(value, _flat(gradients), partial(_rough_step, present, sums, settings)):
+            covariance = _posterior_covariance(sums)
+    return best | {"validation_score": np.array(records[-1]), "iterations": np.array(len(records))}
+
+
+def _posterior_covariance(sums: _Sums) -> np.ndarray:
+    return np.linalg.inv(sums.gram + PRIOR_PRECISION["weights"] * np.eye(len(sums.gram)))
+
+
+def _symmetric(by_product: np.ndarray) -> np.ndarray:
+    """For each basis, the matrix whose upper triangle is given."""
+    size = int(np.sqrt(2 * by_product.shape[1]))
+    (first, second), matrices = np.triu_indices(size), np.zeros((len(by_product), size, size))
+    matrices[:, first, second] = matrices[:, second, first] = by_product
+    return matrices
+
+
+def _identities(like: np.ndarray) -> np.ndarray:
+    return np.broadcast_to(np.eye(like.shape[1]), like.shape)
+
+
+def _flat(parameters: Parameters) -> np.ndarray:
+    return np.concatenate([np.ravel(parameters[name]) for name in PRIOR_PRECISION])
+
+
+def _unflat(values: np.ndarray, like: Parameters) -> Parameters:
+    parts = np.split(values, np.cumsum([like[name].size for name in PRIOR_PRECISION]))
+    return {name: part.reshape(like[name].shape) for name, part in zip(PRIOR_PRECISION, parts)}

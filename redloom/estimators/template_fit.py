@@ -76,6 +76,7 @@ class TemplateSettings(FitSettings):
     init_zo: float = 0.4
     init_alpha: float = 1.8
     init_km: float = 0.1
+    max_prior_steps: int = 100
     # The number of templates of each type, in their order, in place of the curves' own sed_type.
     nt_array: tuple[int, ...] = ()
     # The training set's column of galaxy types. Without one, each row has the type of its best template.
@@ -256,7 +257,7 @@ class TemplateEstimator(RedshiftEstimator):
         with training_set(rows, **columns) as training:
             if not given_type:
                 training.extend(classify)
-            prior, objects = template_prior.fit_prior(training, state["prior"])
+            prior, objects = template_prior.fit_prior(training, state["prior"], settings.max_prior_steps)
         return TemplateModel(settings, state | {"prior": prior, "objects": objects})
 
 

@@ -7,6 +7,7 @@ redshift has a density proportional to z**alpha * exp(-(z / (zo + km * d))**alph
 A prior is a matrix with one row per type and one column for each of ``PARAMETERS``.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -15,12 +16,13 @@ import numpy as np
 from redloom.estimators.training import Block, TrainingSet
 from redloom.grid import trapezoid_weights
 
+log = logging.getLogger(__name__)
+
 PARAMETERS = ("fo", "kt", "zo", "km", "alpha")
 
 # Beyond the magnitudes it was fitted on, a prior's shares and scales are kept above these.
 LEAST_SHARE, LEAST_SCALE = 1e-300, 1e-3
 
-MAX_STEPS = 100
 LEAST_GAIN_PER_ROW = 1e-7
 # The sizes of step that one pass tries.
 STEP_SIZES = (1.0, 2.5, 0.5, 0.2, 0.03, 0.002)
@@ -44,15 +46,17 @@ def log_prior(prior: np.ndarray, faintness: np.ndarray, grid: np.ndarray) -> np.
     return shape + np.log(np.maximum(shares, LEAST_SHARE) / areas)[:, :, None]
 
 
-def fit_prior(training: TrainingSet, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_prior(training: TrainingSet, start: np.ndarray, max_steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """The prior of greatest likelihood for blocks of ``faintness``, ``redshift`` and ``type``, and the rows per type.
 
     It takes Newton steps with the outer product of the rows' gradients for a curvature
-    (Berndt, Hall, Hall & Hausman 1974), one pass for each.
+    (Berndt, Hall, Hall & Hausman 1974), one pass for each. A warning tells if ``max_steps`` were too few.
     """
     (objects,) = training.total(lambda block: [np.bincount(block["type"].astype(int), block["weight"], len(start))])
     best, best_likelihood, candidates, ends = start, -np.inf, [start], training.extremes("faintness")
-    for _ in range(MAX_STEPS if training.n_rows else 0):
+    if not training.n_rows:
+        return start, objects.astype(np.int64)
+    for _ in range(max_steps):
         likelihoods, gradients, curvatures = training.total(partial(_evaluate_all, candidates), chunk_rows=4_096)
         winner = likelihoods.argmax()
         if not likelihoods[winner] > best_likelihood + LEAST_GAIN_PER_ROW * training.n_rows:
@@ -61,6 +65,8 @@ def fit_prior(training: TrainingSet, start: np.ndarray) -> tuple[np.ndarray, np.
         with np.errstate(all="ignore"):
             steps = [_newton_step(best, size * gradients[winner], curvatures[winner], ends) for size in STEP_SIZES]
         candidates = [best + step for step in steps]
+    else:
+        log.warning("The prior was still improving after %d steps; max_prior_steps allows more", max_steps)
     return best, objects.astype(np.int64)
 
 

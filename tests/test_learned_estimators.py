@@ -10,6 +10,8 @@ from redloom.estimators import boosting, gaussian_process, trees
 from redloom.estimators.basis_density import BasisEstimator
 from redloom.estimators.forest import ForestEstimator
 from redloom.estimators.gaussian_process import GaussianEstimator, GaussianSettings
+from redloom.estimators.kmeans import kmeans
+from redloom.estimators.quasi_newton import Ascent
 from redloom.estimators.registry import estimator_type, load_model
 from redloom.estimators.training import TrainingSet, training_set
 from redloom.grid import trapezoid_weights
@@ -383,7 +385,8 @@ def test_gaussian_process_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     inputs = np.column_stack([np.ones(40), random.normal(size=(40, 3))])
     block = {"inputs": inputs, "redshift": random.uniform(0, 3, 40), "weight": np.ones(40), "validates": np.zeros(40)}
-    start = gaussian_process._starting_point(inputs[:4], GaussianSettings(n_basis=4))
+    clusters = np.ones(4), inputs[:4, 1:], np.zeros((4, 3, 3))
+    start = gaussian_process._starting_point(*clusters, GaussianSettings(n_basis=4))
     point = {name: value + random.normal(0, 0.2, value.shape) for name, value in start.items()}
     point["covariance"] = point["covariance"] @ point["covariance"].T
 
@@ -392,17 +395,42 @@ def test_gaussian_process_gradients_match_finite_differences():
         bases = np.exp(-0.5 * (offsets**2).sum(axis=2))
         design, log_precision = np.hstack([bases, inputs]), bases @ at["noise"] + at["noise_level"]
         misfit = (block["redshift"] - design @ at["weights"]) ** 2 + np.diag(design @ at["covariance"] @ design.T)
-        return 0.5 * (log_precision - np.exp(log_precision) * misfit).sum()
+        fit = np.log(np.exp(0.5 * (log_precision - np.exp(log_precision) * misfit)) / np.sqrt(2 * np.pi) + 0.01).sum()
+        origin, priors = start | {"weights": 0}, gaussian_process.PRIOR_PRECISION
+        return fit - sum(precision / 2 * ((at[name] - origin[name]) ** 2).sum() for name, precision in priors.items())
 
-    *_, by_product, by_noise, by_level = gaussian_process._statistics(point, 0.0, block)
-    gradients = gaussian_process._shape_gradients(point, by_product, "VC")
-    gradients |= {"noise": by_noise, "noise_level": by_level}
+    _, gradients = gaussian_process._bound(point, start, gaussian_process._statistics(point, 0.01, block), "VC")
     for name, gradient in gradients.items():
         step = random.normal(0, 1e-6, gradient.shape)
         change = (bound(point | {name: point[name] + step}) - bound(point | {name: point[name] - step})) / 2
         assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_quasi_newton_steps_climb_a_narrow_bent_ridge():
+    ascent = Ascent(np.array([-1.2, 1.0]))
+    for _ in range(80):
+        x, y = ascent.point
+        gradient = np.array([400 * x * (y - x * x) + 2 * (1 - x), -200 * (y - x * x)])
+        ascent.report(-100 * (y - x * x) ** 2 - (1 - x) ** 2, gradient, np.array)
+    assert np.allclose(ascent.point, 1, atol=1e-4)
+
+
+def test_kmeans_ends_at_the_means_and_scatters_of_the_nearest_rows_and_leaves_no_cluster_empty(spark):
+    random = np.random.default_rng(2)
+    points = np.repeat(random.normal(3, 1, (150, 2)), random.integers(1, 4, 150), axis=0)
+    with training_set(spark.createDataFrame(points.tolist(), ["x", "y"]), points=["x", "y"]) as training:
+        weights, centres, scatters = kmeans(training, "points", random.normal(size=(6, 2)), passes=30)
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    for cluster, own in enumerate(points[nearest == cluster] for cluster in range(6)):
+        assert weights[cluster] == len(own) > 0 and np.allclose(centres[cluster], own.mean(axis=0))
+        assert np.allclose(scatters[cluster], len(own) * np.cov(own.T, bias=True))
+
+
+def test_the_gaussian_process_converges_in_few_passes(spark, medium_tables):
+    state = GaussianEstimator().fit(table(spark, medium_tables, "spec_objects")).state
+    assert state["iterations"] < 80 and state["validation_score"] > 250
+
+
 def test_a_validation_row_that_is_given_twice_counts_twice(spark, small_tables):
     sample, trains = table(spark, small_tables, "spec_objects"), is_training(["objectid"], 0.75, 87)
     held_out = sample.where(f"redshift BETWEEN 0.5 AND 1 AND NOT {trains}").first().asDict()
