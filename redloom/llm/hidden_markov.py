@@ -13,8 +13,7 @@ probability ``(c / share(s) + 1) / (N + V + 1)``, where ``share(s)`` is the stat
 add-one smoothing with one place for all unknown words, and for a single state it is the unigram model.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from redloom.llm.model_files import load_parts, save_parts
 from redloom.llm.rows import project, text_or_empty
@@ -41,17 +41,31 @@ from redloom.llm.texts import (
     word_hashes,
 )
 from redloom.llm.trellis import expected_counts, log10_likelihoods
-from redloom.llm.word_shards import Layout, add_parcels, answer_parcels, one_parcel, parcel_schema, parcels, unpack
+from redloom.llm.word_shards import (
+    SMALLEST_KEYS,
+    Layout,
+    add_parcels,
+    answer_parcels,
+    compress,
+    decompress,
+    one_parcel,
+    parcel_schema,
+    parcels,
+    shards_for,
+    unpack,
+)
 from redloom.session import Store, interim_tables, stored
 
 BLOCK_TOKENS = 2**22
-# There is one shard for every so many entries in the blocks' dictionaries.
-SHARD_ENTRIES = 2**17
 # At first a state is kept with this probability, so that neighbouring words pull each other into the same states.
 INITIAL_STAY = 0.95
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+_PIECES = pa.schema(
+    {"block": pa.int64(), "dictionary": pa.binary(), "codes": pa.binary()}
+    | dict.fromkeys(["doc_ids", "lengths"], pa.list_(pa.int64()))
+)
 _LOWER_CASE = np.frombuffer(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()), np.uint8)
 _END_KEY = np.zeros(1, np.uint64)
 # The counts of moves are added up like those of words, in a shard of their own.
@@ -60,10 +74,12 @@ _MOVES_SHARD = -1
 
 @dataclass(frozen=True)
 class TokenBlocks:
-    """Texts as tokens. ``texts`` has each row's ``codes``, places in its ``block``'s entry of ``dictionaries``."""
+    """Texts as tokens. One row of a ``block`` has its ``dictionary``: the keys of its words, the most frequent first.
+
+    The others each have the ``doc_ids`` and ``lengths`` of a few texts, and their ``codes``, places in the dictionary.
+    """
 
-    texts: DataFrame
-    dictionaries: DataFrame
+    pieces: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, store: Store = stored) -> Self:
@@ -72,19 +88,32 @@ class TokenBlocks:
         A null or empty text is the end mark alone. Every row is a text of its own, also with a null or repeated id.
         """
         texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=text_or_empty(), task=F.spark_partition_id())
-        coded = store(texts.mapInArrow(_code_blocks, "block long, doc_id long, codes binary, keys binary"), "tokens")
-        return cls(coded.drop("keys").dropna(subset="codes"), coded.select("block", "keys").dropna())
+        return cls(store(texts.mapInArrow(_code_blocks, from_arrow_schema(_PIECES)), "tokens"))
+
+    def n_shards(self) -> int:
+        """Enough shards for all words."""
+
+        def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"key": keys[:SMALLEST_KEYS] / 2.0**64}) for _, keys in _sorted_keys(batches))
+
+        return shards_for(self._dictionaries().mapInArrow(smallest, "key double"))
 
     def requests(self, n_shards: int) -> DataFrame:
         """Each block's dictionary, as parcels."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, keys in zip(*batch.columns):
-                    sent = parcels(np.frombuffer(keys.as_py(), np.uint64), n_shards)
-                    yield pa.record_batch({"block": pa.repeat(block, len(sent["shard"]))} | sent)
+            for block, keys in _sorted_keys(batches):
+                sent = parcels(keys, n_shards)
+                yield pa.record_batch({"block": pa.repeat(block, len(sent["shard"]))} | sent)
+
+        return self._dictionaries().mapInArrow(cut, f"block bigint, {parcel_schema({})}")
+
+    def with_answers(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What a function makes of each block and the answers to its requests."""
+        return self.pieces.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
 
-        return self.dictionaries.mapInArrow(cut, f"block bigint, {parcel_schema({})}")
+    def _dictionaries(self) -> DataFrame:
+        return self.pieces.select("block", "dictionary").dropna()
 
 
 @dataclass(frozen=True)
@@ -137,14 +166,12 @@ class HiddenMarkovModel:
         """
         if states < 1 or iterations < 1:
             raise ValueError("A model needs at least one state and one iteration")
-        entries = corpus.dictionaries.selectExpr("coalesce(sum(length(keys)), 0) div 8").first()[0]
-        n_shards = max(math.ceil(entries / SHARD_ENTRIES), corpus.texts.sparkSession.sparkContext.defaultParallelism)
-        requests, chain = corpus.requests(n_shards), StateChain(np.zeros((states + 1, states)), 0, 0, n_shards)
-        known = requests
+        chain = StateChain(np.zeros((states + 1, states)), 0, 0, corpus.n_shards())
+        requests = corpus.requests(chain.n_shards)
+        known = requests.select("block").limit(0)
         with ExitStack() as tables_in_use:
             for remaining in reversed(range(iterations)):
-                grouped = corpus.texts.drop("doc_id").groupBy("block").cogroup(known.groupBy("block"))
-                counts = grouped.applyInArrow(partial(_count_block, chain, seed), parcel_schema(chain.layout))
+                counts = corpus.with_answers(known, partial(_count_block, chain, seed), parcel_schema(chain.layout))
                 # The table of the iteration before goes as soon as this one's is written.
                 with tables_in_use.pop_all():
                     keep = tables_in_use.enter_context(interim_tables(counts.sparkSession)) if remaining else store
@@ -159,8 +186,7 @@ class HiddenMarkovModel:
         ``score`` is the model's, summed over all paths of states, and ``base_score`` that of the unigram model.
         """
         known = answer_parcels(corpus.requests(self.chain.n_shards), self.words, self.chain.layout)
-        grouped = corpus.texts.groupBy("block").cogroup(known.groupBy("block"))
-        return grouped.applyInArrow(partial(_score_block, self.chain), SCORES)
+        return corpus.with_answers(known, partial(_score_block, self.chain), SCORES)
 
     def save(self, path: str) -> None:
         """Write the model into a new folder."""
@@ -177,14 +203,15 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, pieces in enumerate(_block_pieces(batches)):
         tasks, ids, dictionaries, codes, lengths = zip(*pieces)
         keys, places = np.unique(np.concatenate(dictionaries), return_inverse=True)
-        places = np.split(places.astype(np.int32), np.cumsum(list(map(len, dictionaries[:-1])), dtype=int))
-        block = (tasks[0] << 32) + number
-        for own_ids, own_places, own_codes, own_lengths in zip(ids, places, codes, lengths):
-            recoded = cut_bytes(own_places[own_codes].view(np.uint8), 4 * offsets_of(own_lengths)).cast(pa.binary())
-            columns = {"doc_id": own_ids, "codes": recoded, "keys": pa.nulls(len(recoded), pa.binary())}
-            yield pa.record_batch({"block": np.full(len(recoded), block)} | columns)
-        nothing = {"doc_id": pa.nulls(1, pa.int64()), "codes": pa.nulls(1, pa.binary())}
-        yield pa.record_batch({"block": [block]} | nothing | {"keys": [keys.tobytes()]})
+        uses = [np.bincount(own, minlength=len(words)) for own, words in zip(codes, dictionaries)]
+        by_frequency = np.argsort(-np.bincount(places, np.concatenate(uses)), kind="stable")
+        ranks = np.argsort(by_frequency).astype(np.int32)
+        places = np.split(ranks[places], np.cumsum(list(map(len, dictionaries[:-1])), dtype=int))
+        rows = [{"dictionary": compress(keys[by_frequency])}] + [
+            {"doc_ids": own_ids, "lengths": own_lengths, "codes": compress(own_places[own_codes])}
+            for own_ids, own_places, own_codes, own_lengths in zip(ids, places, codes, lengths)
+        ]
+        yield pa.RecordBatch.from_pylist([{"block": (tasks[0] << 32) + number} | row for row in rows], _PIECES)
 
 
 def _block_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -196,8 +223,7 @@ def _block_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
             words = split_words(cut_bytes(classes_of(data, _LOWER_CASE), offsets))
             keys = np.concatenate([word_hashes(words.distinct), _END_KEY])
             codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-            ids = rows["doc_id"].take(np.arange(len(rows)))
-            pieces.append((rows["task"][0].as_py(), ids, keys, codes, words.counts + 1))
+            pieces.append((rows["task"][0].as_py(), rows["doc_id"].to_pylist(), keys, codes, words.counts + 1))
             if (n_tokens := n_tokens + len(codes)) >= BLOCK_TOKENS:
                 yield pieces
                 pieces, n_tokens = [], 0
@@ -205,14 +231,23 @@ def _block_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield pieces
 
 
-def _sequences(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = byte_view(texts["codes"].combine_chunks())
-    return data.view(np.int32), offsets // 4
+def _sorted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+    for batch in batches:
+        for block, dictionary in zip(*batch.columns):
+            yield block, np.sort(decompress(dictionary.as_py(), np.uint64))
+
+
+def _sequences(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's rising keys, its tokens as places among these, and the offsets of its texts."""
+    keys, places = np.unique(decompress(pieces["dictionary"].drop_null()[0].as_py(), np.uint64), return_inverse=True)
+    places = places.astype(np.int32)
+    codes = [places[decompress(own.as_py(), np.int32)] for own in pieces["codes"].drop_null()]
+    return keys, np.concatenate(codes), offsets_of(pieces["lengths"].combine_chunks().flatten().to_numpy())
 
 
-def _count_block(chain: StateChain, seed: int, texts: pa.Table, known: pa.Table) -> pa.Table:
+def _count_block(chain: StateChain, seed: int, pieces: pa.Table, known: pa.Table) -> pa.Table:
     """The expectation step for one block. In the first iteration, nothing is known of its words but their keys."""
-    keys, (codes, offsets) = unpack(known, "keys", np.uint64), _sequences(texts)
+    keys, codes, offsets = _sequences(pieces)
     if "counts" in known.column_names:
         moves, emissions = chain.moves, chain.emissions(unpack(known, "counts", chain.layout["counts"]))
     else:
@@ -240,8 +275,7 @@ def _chain_of(totals: DataFrame, before: StateChain) -> StateChain:
     is_word = f"shard != {_MOVES_SHARD}"
 
     def add_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            uses = byte_view(batch["uses"])[0].view(np.int64)
+        for uses in (decompress(packed.as_py(), np.int64) for batch in batches for packed in batch["uses"]):
             yield pa.record_batch({"tokens": [uses.sum()], "kinds": [len(uses)]})
 
     sizes = totals.where(is_word).select("uses").mapInArrow(add_uses, "tokens bigint, kinds bigint")
@@ -249,14 +283,14 @@ def _chain_of(totals: DataFrame, before: StateChain) -> StateChain:
     tokens, kinds, moved = found.selectExpr("sum(tokens)", "sum(kinds)", "max(counts)").first()
     if moved is None:
         return before
-    return StateChain(np.frombuffer(moved, before.layout["counts"]).astype(float), tokens, kinds, before.n_shards)
+    return StateChain(decompress(moved, before.layout["counts"]).astype(float), tokens, kinds, before.n_shards)
 
 
-def _score_block(chain: StateChain, texts: pa.Table, known: pa.Table) -> pa.Table:
-    codes, offsets = _sequences(texts)
+def _score_block(chain: StateChain, pieces: pa.Table, known: pa.Table) -> pa.Table:
+    _, codes, offsets = _sequences(pieces)
     uses, counts = (unpack(known, name, dtype) for name, dtype in chain.layout.items())
     scores = {
-        "doc_id": texts["doc_id"],
+        "doc_id": pieces["doc_ids"].combine_chunks().flatten(),
         "n_tokens": np.diff(offsets),
         "n_known": sums_between((uses > 0)[codes], offsets, np.int64),
         "base_score": sums_between(np.log10(chain.unigrams(uses))[codes], offsets),

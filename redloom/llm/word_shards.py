@@ -1,11 +1,12 @@
 """Numbers per word for a vocabulary of any size, exchanged between blocks of documents and shards of words.
 
 Words are known by a 64-bit hash, their *key*, and a *shard* is a range of keys. A block sends each shard
-one *parcel*: a row with its distinct keys in that range and numbers for each, packed as bytes. Shards add
+one *parcel*: a row with its distinct keys in that range and numbers for each, compressed. Shards add
 parcels up, or answer them from their totals. So a word travels once per block however often it is used,
 no task holds more than one block or one shard, and no word is broadcast or reaches the driver.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -22,6 +23,29 @@ Layout = Mapping[str, np.dtype]
 
 # A shard adds up the parcels that are waiting once they hold this many keys.
 _WAITING_KEYS = 2**19
+# The words that a shard should hold.
+SHARD_WORDS = 2**17
+# The size of a vocabulary is estimated from so many of its smallest keys.
+SMALLEST_KEYS = 256
+
+
+def shards_for(smallest: DataFrame) -> int:
+    """Enough shards for the words of some blocks, from the ``SMALLEST_KEYS`` of each as fractions ``key`` of 2**64."""
+    found = smallest.distinct().orderBy("key").take(SMALLEST_KEYS)
+    n_words = len(found) / found[-1].key if len(found) == SMALLEST_KEYS else len(found)
+    return max(math.ceil(n_words / SHARD_WORDS), smallest.sparkSession.sparkContext.defaultParallelism)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Numbers as bytes. Their first bytes go together, then their second and so on, since these are most alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def decompress(packed: bytes, dtype: np.dtype) -> np.ndarray:
+    """The inverse of ``compress``."""
+    planes = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"), np.uint8)
+    return np.frombuffer(np.column_stack(list(planes.reshape(np.dtype(dtype).base.itemsize, -1))).ravel(), dtype)
 
 
 def parcel_schema(layout: Layout) -> str:
@@ -35,20 +59,21 @@ def parcels(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> dict[str,
     firsts = np.flatnonzero(np.diff(shards, prepend=-1))
     cuts = list(pairwise([*firsts.tolist(), len(keys)]))
     return {"shard": pa.array(shards[firsts])} | {
-        name: pa.array([values[start:end].tobytes() for start, end in cuts], pa.binary())
+        name: pa.array([compress(values[start:end]) for start, end in cuts], pa.binary())
         for name, values in {"keys": keys, **columns}.items()
     }
 
 
 def one_parcel(shard: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Arrays as a single parcel for the given shard."""
-    packed = {name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()}
+    packed = {name: pa.array([compress(values)], pa.binary()) for name, values in columns.items()}
     return {"shard": pa.array([shard], pa.int32())} | packed
 
 
 def unpack(rows: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     """One column of a block's parcels, or of the answers to them, in the order of its keys."""
-    return np.frombuffer(b"".join(rows.select(["shard", name]).sort_by("shard")[name].to_pylist()), dtype)
+    in_order = np.argsort(rows["shard"].to_numpy())
+    return np.concatenate([decompress(rows[name][row].as_py(), dtype) for row in in_order])
 
 
 def add_parcels(sent: DataFrame, layout: Layout) -> DataFrame:
@@ -69,21 +94,21 @@ def add_parcels(sent: DataFrame, layout: Layout) -> DataFrame:
 
 
 def answer_parcels(requests: DataFrame, totals: DataFrame, layout: Layout) -> DataFrame:
-    """Each ``block``'s parcels with the totals of their keys, in the layout's columns. Unknown keys have zeros."""
+    """For each ``block``'s parcels the totals of their keys, in the layout's columns. Unknown keys have zeros."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_one_by_one(batches), itemgetter("shard")):
-            known = _arrays(dict.fromkeys(["keys", *layout], b""), layout)
+            known = {name: np.empty(0, dtype) for name, dtype in {"keys": np.uint64, **layout}.items()}
             for row in rows:
                 if row["block"] is None:
                     known = _arrays(row, layout)
                     continue
-                keys = np.frombuffer(row["keys"], np.uint64)
-                yield pa.record_batch({"block": [row["block"]]} | one_parcel(shard, keys=keys, **_look_up(keys, known)))
+                found = _look_up(decompress(row["keys"], np.uint64), known)
+                yield pa.record_batch({"block": [row["block"]]} | one_parcel(shard, **found))
 
     both = requests.select("block", "shard", "keys").unionByName(totals.select("shard", "keys", *layout), True)
     totals_first = both.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    return totals_first.mapInArrow(answer, f"block bigint, {parcel_schema(layout)}")
+    return totals_first.mapInArrow(answer, "block bigint, shard int" + "".join(f", {name} binary" for name in layout))
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -94,7 +119,7 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _arrays(parcel: dict, layout: Layout) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(parcel[name], dtype) for name, dtype in {"keys": np.uint64, **layout}.items()}
+    return {name: decompress(parcel[name], dtype) for name, dtype in {"keys": np.uint64, **layout}.items()}
 
 
 def _sum_by_key(waiting: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:

@@ -87,7 +87,7 @@ def test_the_recursions_equal_sums_over_all_paths_of_states(monkeypatch):
 def test_training_across_blocks_and_shards_equals_direct_training(spark, monkeypatch, session_settings, in_small_parts):
     if in_small_parts:
         monkeypatch.setattr(hidden_markov, "BLOCK_TOKENS", 300)
-        monkeypatch.setattr(hidden_markov, "SHARD_ENTRIES", 100)
+        monkeypatch.setattr(word_shards, "SHARD_WORDS", 50)
         monkeypatch.setattr(word_shards, "_WAITING_KEYS", 20)
         session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     training = [*(prose(k, letters=["etaoin", "KLMuvw"][k % 2]) for k in range(30)), *ODD_TEXTS, *ODD_TEXTS]
