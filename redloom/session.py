@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Keeps rows as a table for some purpose, as ``stored`` does.
-Store = Callable[[DataFrame, str], DataFrame]
+Store = Callable[..., DataFrame]
 
 RECOMMENDED_SETTINGS = {
     # Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
@@ -80,9 +80,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
-    """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune."""
-    return stored_at(rows, scratch_path(rows.sparkSession, purpose, folder))
+def stored(
+    rows: DataFrame, purpose: str, folder: str | None = None, buckets: tuple[int, str] | None = None
+) -> DataFrame:
+    """Like ``materialize``, but as a compressed table whose size Spark knows and whose columns it can prune.
+
+    With ``buckets``, a number and a column, later joins and groupings by that column need not shuffle the table.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose, folder)
+    if not buckets:
+        return stored_at(rows, path)
+    # Only a catalog can tell Spark about buckets, and the name is not needed once the table has been opened.
+    name = f"redloom_{uuid.uuid4().hex}"
+    rows.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=path, compression="zstd")
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
 
 
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
