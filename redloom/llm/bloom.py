@@ -1,21 +1,29 @@
 """A blocked Bloom filter (Putze, Sanders and Singler 2007), built and probed with Spark's own functions.
 
-A value sets one bit in each of the eight 64-bit words of a single block, so a probe is one lookup.
-The filter is a table of its blocks that are not empty.
+A value's hash sets one bit in each of the eight 64-bit words of a single block, so a probe is one lookup.
+The filter is a table of its blocks that are not empty. It has as many as its values need, so it never fills up.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redloom.session import stored
+from redloom.operators.joins import salted_join
+from redloom.session import Store, stored
 
-# With 64 bytes per block this bounds what is broadcast. A fuller filter errs more often, but only towards "maybe".
-MAX_BLOCKS = 2**21
+log = logging.getLogger(__name__)
+
+# With 64 bytes per block this bounds what is broadcast.
+MAX_BLOCKS = 2**20
+# Up to this size, the few rows that a ``screened_join`` attaches are themselves broadcast.
+FEW_BYTES = 32 * 2**20
 
 _WORDS = [f"word{number}" for number in range(8)]
 
@@ -28,24 +36,63 @@ class BlockedBloomFilter:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, bits_per_value: int = 16) -> "BlockedBloomFilter":
+    def of(cls, rows: DataFrame, column: str, bits_per_value: int = 16, store: Store = stored) -> Self:
         """The filter of a column's values. At 16 bits each, it takes about one other value in a thousand for one."""
-        size = min(max(ceil(rows.count() * bits_per_value / (64 * len(_WORDS))), 1), MAX_BLOCKS)
-        words = [F.bit_or(bit).alias(name) for name, bit in zip(_WORDS, _bits(column))]
-        return cls(stored(rows.groupBy(_block(column, size).alias("block")).agg(*words), "bloom-filter"), size)
+        return cls._of_hashes(_hashes(rows, column), _size_for(rows.count(), bits_per_value), store)
+
+    def probe(self, rows: DataFrame, column: str, result: str, store: Store = stored) -> DataFrame:
+        """Add a column that is true for every value in the filter, and false for most others and for null.
+
+        No row is shuffled. A filter too large to broadcast stays spread over the cluster, and only the distinct
+        hashes of the values go to their blocks. Those that pass make a small filter, which screens the rows.
+        """
+        screen = self
+        if self.size > MAX_BLOCKS:
+            tested = self._tested(_hashes(rows, column).distinct(), F.col("probe.hash"), self.blocks, "maybe")
+            passed = store(tested.where("maybe").select("hash"), "bloom-hits")
+            if (size := _size_for(passed.count(), 16)) > MAX_BLOCKS:
+                log.warning("So many values are listed that their screen has only %.1f bits each", 16 * MAX_BLOCKS / size)
+            screen = self._of_hashes(passed, min(size, MAX_BLOCKS), store)
+        value = F.col(f"probe.{column}")
+        return screen._tested(rows, F.when(value.isNotNull(), F.xxhash64(value)), F.broadcast(screen.blocks), result)
+
+    @classmethod
+    def _of_hashes(cls, hashes: DataFrame, size: int, store: Store) -> Self:
+        words = [F.bit_or(bit).alias(name) for name, bit in zip(_WORDS, _bits(F.col("hash")))]
+        return cls(store(hashes.groupBy(_block(F.col("hash"), size).alias("block")).agg(*words), "bloom-filter"), size)
+
+    def _tested(self, rows: DataFrame, hashed: Column, blocks: DataFrame, result: str) -> DataFrame:
+        in_block = _block(hashed, self.size) == F.col("bloom.block")
+        joined = rows.alias("probe").join(blocks.alias("bloom"), in_block, "left")
+        is_set = [F.col(f"bloom.{name}").bitwiseAND(bit) != 0 for name, bit in zip(_WORDS, _bits(hashed))]
+        return joined.select("probe.*", F.coalesce(reduce(and_, is_set), F.lit(False)).alias(result))
+
+
+def screened_join(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join with a stored table that concerns few of the rows. All the others stay where they are.
+
+    A table of a small, measured size is broadcast. Otherwise its Bloom filter is, and only possible hits are shuffled.
+    """
+    if few.selectExpr("coalesce(sum(2 * octet_length(to_json(struct(*))) + 64), 0)").first()[0] <= FEW_BYTES:
+        return rows.join(F.broadcast(few), list(keys), "left")
+    screen = BlockedBloomFilter.of(few.select(F.xxhash64(*keys).alias("_key")), "_key")
+    probed = screen.probe(rows.withColumn("_key", F.xxhash64(*keys)), "_key", "_maybe")
+    joined = salted_join(probed.where("_maybe"), few, keys, "left", hint="merge")
+    return joined.unionByName(probed.where("NOT _maybe"), allowMissingColumns=True).drop("_key", "_maybe")
+
+
+def _hashes(rows: DataFrame, column: str) -> DataFrame:
+    return rows.dropna(subset=column).select(F.xxhash64(column).alias("hash"))
+
 
-    def probe(self, rows: DataFrame, column: str, result: str) -> DataFrame:
-        """Add a column that is true for every value in the filter, and false for most others and for null."""
-        value, blocks = f"probe.{column}", F.broadcast(self.blocks.alias("bloom"))
-        joined = rows.alias("probe").join(blocks, _block(value, self.size) == F.col("bloom.block"), "left")
-        is_set = [F.col(f"bloom.{name}").bitwiseAND(bit) != 0 for name, bit in zip(_WORDS, _bits(value))]
-        maybe = reduce(and_, is_set, F.col("bloom.block").isNotNull() & F.col(value).isNotNull())
-        return joined.select("probe.*", maybe.alias(result))
+def _size_for(n_values: int, bits_per_value: int) -> int:
+    return max(ceil(n_values * bits_per_value / (64 * len(_WORDS))), 1)
 
 
-def _block(column: str, size: int) -> Column:
-    return F.pmod(F.xxhash64(column, F.lit("block")), F.lit(size))
+def _block(hashed: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(hashed), F.lit(size))
 
 
-def _bits(column: str) -> list[Column]:
-    return [F.expr(f"shiftleft(1L, int(shiftright(xxhash64({column}), {6 * word}) & 63))") for word in range(8)]
+def _bits(hashed: Column) -> list[Column]:
+    places = [F.shiftright(hashed, 6 * word).bitwiseAND(63).cast("int") for word in range(len(_WORDS))]
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
