@@ -4,21 +4,26 @@ A word that some language knows is scored by its log frequency in each language.
 scored by the mean log frequency of its longest n-grams that some language knows. A language that lacks
 the word or n-gram gets a fixed low value. The language with the highest sum over all words wins.
 
-Words are the lower-cased runs of letters. Words and n-grams are kept as 64-bit hashes.
+Words are the lower-cased runs of letters. Words and n-grams are kept as 64-bit hashes. A model has every one that
+it has seen, in a table. One of a small, measured size is broadcast. Of a larger one only the frequent words are,
+and the others are looked up by joins (see ``vocabulary``), with the same results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_letters
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from redloom.llm.rows import project, text_or_empty
+from redloom.batches import to_column
+from redloom.llm.model_files import load_parts, save_parts
+from redloom.llm.rows import project, text_or_empty, unpacked
 from redloom.llm.texts import (
     Words,
     block_udf,
@@ -32,15 +37,22 @@ from redloom.llm.texts import (
     split_words,
     sums_between,
 )
-from redloom.session import stored
+from redloom.llm.vocabulary import complete_sums, frequent_rows, list_rare, with_results
+from redloom.operators.joins import salted_join
+from redloom.session import Store, interim_tables, stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+BROADCAST_ENTRIES = 2**19
 
 # How much less likely an unknown word or n-gram is than the rarest known one, as a natural logarithm.
 UNKNOWN_PENALTY = 1.0
+# Logarithms are kept as whole multiples of this, so that their sums are exact in any order.
+RESOLUTION = 2.0**-20
 
 _WHOLE_WORD = 0
+_VERDICT = "struct<lang_pred: string, score: double>"
+_SUMS = "struct<n_words: bigint, lettered: boolean, totals: array<bigint>, rare: array<struct<word: string, uses: int>>>"
 _LETTERS = byte_classes(0, {ascii_letters.encode() + bytes(range(128, 256)): 1})
 
 
@@ -52,8 +64,8 @@ class _Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
-    def add_means(self, scores: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Add to each owner's scores the mean gain of its known hashes. Tells which owners have any."""
+    def set_means(self, scores: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Give each owner the mean gain of its known hashes, rounded down. Tells which owners have any."""
         order = np.argsort(hashes)
         owners, hashes = owners[order], hashes[order]
         starts = np.searchsorted(self.hashes, hashes)
@@ -61,69 +73,136 @@ class _Frequencies:
         known = np.bincount(owners[sizes > 0], minlength=len(scores))
         entries, owners = ranges(starts, sizes), np.repeat(owners, sizes)
         cells = owners * scores.shape[1] + self.languages[entries]
-        np.add.at(scores.ravel(), cells, self.gains[entries] / known[owners])
+        np.add.at(scores.ravel(), cells, self.gains[entries].astype(np.int64))
+        scores[known > 1] //= known[known > 1, None]
         return known > 0
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """The frequencies of whole words, and then those of the n-grams of each length from 1."""
+class _Known:
+    """What a task holds: the frequencies of whole words and, if that ``is_all`` of the model, of n-grams from n = 1."""
 
-    languages: tuple[str, ...]
+    n_languages: int
     frequencies: tuple[_Frequencies, ...]
+    is_all: bool
+
+    def sums(self, texts: pa.Array) -> pa.Array:
+        """Per text: each language's ``totals`` over the words that can be scored here, and the other words."""
+        words = _letter_words(texts)
+        scores, unknown = np.zeros((len(words.distinct), self.n_languages), np.int64), np.arange(len(words.distinct))
+        for n in [_WHOLE_WORD, *range(len(self.frequencies) - 1, 0, -1)]:
+            owners, hashes = _hashes(*_letters(words.distinct.take(unknown)), n)
+            unknown = unknown[~self.frequencies[n].set_means(scores, unknown[owners], hashes)[unknown]]
+        totals = np.column_stack([sums_between(own[words.codes], words.offsets, np.int64) for own in scores.T])
+        is_rare = np.zeros(len(scores), bool)
+        is_rare[unknown] = not self.is_all
+        rare = list_rare(words, is_rare, words.distinct.cast(pa.string()))
+        columns = [words.counts, pc.match_substring_regex(texts, r"\pL"), to_column(totals), rare]
+        return pa.StructArray.from_arrays(columns, ["n_words", "lettered", "totals", "rare"])
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """A table of ``entries``: the ``gain`` of a ``language`` for the ``hash`` of a word (``n`` = 0) or n-gram.
+
+    The entries of one hash share its ``uses`` in all languages, and one of them ``is_first``.
+    """
+
+    languages: Sequence[str]
+    longest_ngram: int
+    entries: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, longest_ngram: int = 5, max_entries: int = 2_000_000) -> "LanguageIdentifier":
+    def fit(cls, docs: DataFrame, longest_ngram: int = 5, store: Store = stored) -> Self:
         """Count every word and n-gram in every ``text`` whose ``lang`` is not null; repeated rows count again.
 
-        The model keeps the most frequent ones, ``max_entries`` at most, in equal shares for each language
-        and length. Entries that are about equally frequent stay or go together.
+        Nothing that was counted is dropped. The table is kept by ``store``.
         """
         texts = project(docs, lang=F.col("lang").cast("string"), text=_valid_text()).where("lang IS NOT NULL")
         words = texts.mapInArrow(_count_words, "lang string, word string, uses bigint")
         words = words.groupBy("lang", "word").agg(F.sum("uses").alias("uses")).sortWithinPartitions("lang", "word")
         features = words.mapInArrow(partial(_count_features, longest_ngram), "lang string, n int, hash long, uses long")
-        features = stored(features.groupBy("lang", "n", "hash").agg(F.sum("uses").alias("uses")), "language-counts")
-
-        languages = sorted(row.lang for row in features.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"A model can hold at most {MAX_LANGUAGES} languages")
-        share = max_entries // (max(len(languages), 1) * (longest_ngram + 1))
-        entries = _most_frequent(features, languages, share).toArrow()
-        lengths = range(longest_ngram + 1)
-        return cls(tuple(languages), tuple(_frequencies(entries.filter(pc.field("n") == n)) for n in lengths))
-
-    def predict(self, docs: DataFrame) -> DataFrame:
+        with interim_tables(docs.sparkSession) as interim:
+            counts = interim(features.groupBy("lang", "n", "hash").agg(F.sum("uses").alias("uses")), "language-counts")
+            languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+            if len(languages) > MAX_LANGUAGES:
+                raise ValueError(f"A model can hold at most {MAX_LANGUAGES} languages")
+            return cls(languages, longest_ngram, store(_entries(counts, languages), "language-model"))
+
+    def predict(self, docs: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
         """Add ``lang_pred`` and its ``score`` from 0 to 1, from each row's whole ``text`` alone.
 
         A null text, one without letters, and any text under a model that has learned no language, is
         ``und`` with the score 0. Of languages that are tied the first by name wins. Each row is judged on
-        its own, so repeated rows and empty tables need no care.
+        its own, so repeated rows and empty tables need no care. Columns named like the results are replaced.
+        ``broadcast_entries`` changes only the plan.
         """
-        found = block_udf(self.identify, "struct<lang_pred: string, score: double>")(_valid_text())
-        return docs.withColumns({name: found[name] for name in ["lang_pred", "score"]})
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """The language and the score of some texts."""
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            words = _letter_words(texts)
-            by_word = self._word_scores(words.distinct)
-            totals = np.column_stack([sums_between(scores[words.codes], words.offsets) for scores in by_word.T])
-            # The words of a text are not independent, so its evidence is taken to grow with the root of their number.
-            evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words.counts, 1))[:, None]
-            lettered = np.asarray(pc.match_substring_regex(texts, r"\pL"))
-            best[lettered] = totals[lettered].argmax(axis=1)
-            score[lettered] = 1 / np.exp(evidence[lettered]).sum(axis=1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        scores, unknown = np.zeros((len(words), len(self.languages))), np.arange(len(words))
-        for n in [_WHOLE_WORD, *range(len(self.frequencies) - 1, 0, -1)]:
-            owners, hashes = _hashes(*_letters(words.take(unknown)), n)
-            unknown = unknown[~self.frequencies[n].add_means(scores, unknown[owners], hashes)[unknown]]
-        return scores
+        if not self.languages:
+            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        languages, is_all = self.languages, self.entries.count() <= broadcast_entries
+        lengths = range(self.longest_ngram + 1 if is_all else 1)
+        rows, _ = frequent_rows(self.entries.where(F.col("n") < len(lengths)), "uses", broadcast_entries)
+        known = _Known(len(languages), tuple(_frequencies(rows.filter(pc.field("n") == n)) for n in lengths), is_all)
+        if is_all:
+            found = block_udf(lambda texts: _verdicts(languages, known.sums(texts)), _VERDICT)(_valid_text())
+            return docs.withColumns({name: found[name] for name in ["lang_pred", "score"]})
+
+        @F.arrow_udf(_VERDICT)
+        def finish(sums: pa.Array, rest: pa.Array) -> pa.Array:
+            return _verdicts(languages, sums, rest)
+
+        verdicts = complete_sums(docs, block_udf(known.sums, _SUMS)(_valid_text()), self._rare_totals, finish)
+        return unpacked(with_results(docs, verdicts), lang_pred=F.col("result.lang_pred"), score=F.col("result.score"))
+
+    def save(self, path: str) -> None:
+        """Write the model into a new folder."""
+        save_parts(self.entries.sparkSession, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that was saved. Its entries are read from there when it predicts."""
+        return cls(**load_parts(spark, path))
+
+    def _rare_totals(self, rare: DataFrame, store: Store) -> DataFrame:
+        """Each distinct rare word is scored once: as a whole, else by its longest n-grams, else by shorter ones."""
+        unknown = store(rare.select("word").distinct().withColumn("word_id", F.xxhash64("word")), "rare-words")
+        gains = store(self._word_gains(unknown), "word-gains")
+        for lengths in ([self.longest_ngram], range(1, self.longest_ngram)):
+            unknown = store(unknown.join(gains.select("word_id"), "word_id", "left_anti"), "unknown-words")
+            gains = gains.union(store(self._ngram_gains(unknown, lengths), "word-gains"))
+        met = salted_join(project(rare, "number", "uses", word_id=F.xxhash64("word")), gains, ["word_id"], hint="merge")
+        totals = met.groupBy("number", "language").agg(F.sum(F.col("uses") * F.col("gain")).alias("total"))
+        return totals.groupBy("number").agg(F.collect_list(F.struct("language", "total")).alias("rest"))
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        entries = self.entries.where(F.col("n") == _WHOLE_WORD)
+        return _features(words, [_WHOLE_WORD]).join(entries, "hash").selectExpr("word_id", "language", "bigint(gain)")
+
+    def _ngram_gains(self, words: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        """The mean gains of each word's known n-grams, of the greatest of these lengths at which it has any."""
+        entries = self.entries.where(F.col("n").isin(*lengths)).drop("uses")
+        met = salted_join(_features(words, lengths), entries, ["n", "hash"]).repartition("word_id")
+        sums = F.sum("gain").alias("gain"), F.count_if("is_first").alias("known")
+        by_length = met.groupBy("word_id", "n", "language").agg(*sums)
+        means = by_length.selectExpr(
+            "word_id",
+            "language",
+            "gain div sum(known) OVER (PARTITION BY word_id, n) AS gain",
+            "n = max(n) OVER (PARTITION BY word_id) AS is_longest",
+        )
+        return means.where("is_longest").drop("is_longest")
+
+
+def _verdicts(languages: Sequence[str], sums: pa.Array, rest: pa.Array | None = None) -> pa.Array:
+    totals = sums.field("totals").flatten().to_numpy().reshape(-1, len(languages)).copy()
+    if rest is not None:
+        language, total = (column.to_numpy() for column in rest.flatten().flatten())
+        totals[pc.list_parent_indices(rest).to_numpy(), language] += total
+    n_words, lettered = (sums.field(name).to_numpy(zero_copy_only=False) for name in ("n_words", "lettered"))
+    # The words of a text are not independent, so its evidence is taken to grow with the root of their number.
+    evidence = (totals - totals.max(axis=1, keepdims=True)) * RESOLUTION / np.sqrt(np.maximum(n_words, 1))[:, None]
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(lettered, totals.argmax(axis=1), len(languages)))
+    return pa.StructArray.from_arrays([names, lettered / np.exp(evidence).sum(axis=1)], ["lang_pred", "score"])
 
 
 def _valid_text() -> Column:
@@ -181,19 +260,37 @@ def _count_features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.record_batch(columns, names=["lang", "n", "hash", "uses"])
 
 
-def _most_frequent(features: DataFrame, languages: list[str], share: int) -> DataFrame:
-    """At most ``share`` entries of each language and length, found from a histogram instead of by sorting."""
-    levelled = features.withColumn("level", F.floor(8 * F.log2("uses")))
-    histogram = levelled.groupBy("lang", "n", "level").agg(F.count("*").alias("entries"), F.sum("uses").alias("uses"))
-    above = F.sum("entries").over(Window.partitionBy("lang", "n").orderBy(F.desc("level")))
-    lowest = F.min(F.when(F.col("above") <= share, F.col("level"))).alias("lowest")
-    limits = histogram.withColumn("above", above).groupBy("lang", "n").agg(lowest, F.sum("uses").alias("total"))
-    kept = levelled.join(F.broadcast(limits), ["lang", "n"]).where("level >= lowest")
-    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    return project(kept, "n", "hash", language=language.cast("short"), log=F.log(F.col("uses") / F.col("total")))
+def _features(words: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The ``hash`` of each ``word``, or of each of its n-grams, beside its ``word_id``."""
+
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in blocks(batch, "word")):
+            letters = _letters(block["word"])
+            for n in lengths:
+                owners, hashes = _hashes(*letters, n)
+                columns = [block["word_id"].take(owners), np.full(len(owners), n, np.int32), hashes]
+                yield pa.record_batch(columns, names=["word_id", "n", "hash"])
+
+    return words.mapInArrow(list_features, "word_id bigint, n int, hash bigint")
+
+
+def _entries(counts: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Each count as the log of its frequency, less that of the unknown: ``UNKNOWN_PENALTY`` below the rarest."""
+    totals = counts.groupBy("lang", "n").agg(F.sum("uses").alias("total"), F.min("uses").alias("least"))
+    totals = totals.withColumn("rarest", F.min(F.col("least") / F.col("total")).over(Window.partitionBy("n")))
+    gain = F.log(F.col("uses") / F.col("total") / F.col("rarest")) + UNKNOWN_PENALTY
+    language = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+    entries = project(
+        counts.join(F.broadcast(totals), ["lang", "n"]),
+        *["n", "hash", "uses"],
+        language=language.cast("short"),
+        gain=F.round(gain / RESOLUTION).cast("int"),
+    )
+    of_hash = Window.partitionBy("n", "hash")
+    is_first = F.col("language") == F.min("language").over(of_hash)
+    return entries.withColumns({"uses": F.sum("uses").over(of_hash), "is_first": is_first})
 
 
 def _frequencies(entries: pa.Table) -> _Frequencies:
-    entries = entries.sort_by([("hash", "ascending"), ("language", "ascending")])
-    hashes, languages, logs = (entries[name].to_numpy() for name in ["hash", "language", "log"])
-    return _Frequencies(hashes, languages, (logs - logs.min(initial=0) + UNKNOWN_PENALTY).astype(np.float32))
+    entries = entries.sort_by("hash")
+    return _Frequencies(*(entries[name].to_numpy() for name in ["hash", "language", "gain"]))

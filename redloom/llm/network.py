@@ -43,6 +43,17 @@ class Network:
             return network
         return replace(network, temperature=best_temperature(network.logits(inputs[calibrates]), labels[calibrates]))
 
+    def parts(self) -> dict[str, np.ndarray | float]:
+        """All that has been learned, by name."""
+        layers = {f"layer{number}": weights for number, weights in enumerate(self.weights)}
+        return {"centre": self.centre, "scale": self.scale, "temperature": float(self.temperature)} | layers
+
+    @classmethod
+    def of_parts(cls, parts: dict[str, np.ndarray | float]) -> "Network":
+        """The inverse of ``parts``."""
+        weights = tuple(parts[f"layer{number}"] for number in range(4))
+        return cls(parts["centre"], parts["scale"], weights, parts["temperature"])
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The log odds of label 1 before calibration."""
         return self._forward(self._standardised(inputs))[1]

@@ -5,18 +5,23 @@ sample of labelled documents. A score depends on a document's whole text and on
 """
 
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redloom.batches import to_column
+from redloom.llm.bloom import screened_join
+from redloom.llm.model_files import load_parts, save_parts
 from redloom.llm.network import Network
-from redloom.llm.random_indexing import WordVectors
-from redloom.llm.rows import project, text_or_empty
-from redloom.llm.texts import block_udf
+from redloom.llm.random_indexing import BROADCAST_WORDS, POOLED_SIZE, Judge, WordVectors
+from redloom.llm.rows import KEY, document_key, packed, project, unpacked
+from redloom.llm.vocabulary import with_results
+from redloom.session import Store, interim_tables, stored
 
 THRESHOLD = 0.7
 
@@ -30,54 +35,88 @@ class QualityClassifier:
     constant: float = 1.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> "QualityClassifier":
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 20_000,
+        seed: int = 0,
+        broadcast_words: int = BROADCAST_WORDS,
+        store: Store = stored,
+    ) -> Self:
         """Learn from documents and from ``labels``, whose ``quality`` is 1 or 0 for some ``doc_id``.
 
         At most ``max_examples`` labelled documents, chosen by a hash of their id, train the network.
         Null ids, other labels and texts without words teach nothing; a label given twice counts once.
         If only one label occurs it is every text's score, and with none at all nothing is rejected.
+
+        Every word gets a vector, in a table that ``store`` keeps. ``broadcast_words`` changes only the plan.
         """
-        words = WordVectors.fit(docs, seed=seed)
+        words = WordVectors.fit(docs, seed, broadcast_words, store)
         inputs, targets = _examples(docs, labels, words, max_examples)
         if len(np.unique(targets)) < 2:
             return cls(words, None, float(targets.min(initial=1)))
         return cls(words, Network.fit(inputs, targets, seed=seed))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1. It is 0 for a null text or one without words.
+        """Add ``score``, the probability of label 1, in place of any column of that name. Without words it is 0.
 
-        Each row is scored on its own and in full, so repeated rows, long texts and empty tables need no care.
+        Each row is scored on its own and in full, so null and repeated ids, repeated rows and long texts need no
+        care. An empty table gives no rows.
         """
-        return docs.withColumn("score", self._score_column())
+        if self.words.are_all_frequent:
+            return docs.withColumn("score", self.words.judged_in_place(self._judge, "double"))
+        scores = self.words.judged_by_join(docs, self._judge, "double")
+        return unpacked(with_results(docs, scores), score=F.col("result"))
 
     def filter(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows whose ``score`` is at least the threshold, unchanged."""
-        return docs.where(self._score_column() >= threshold)
+        """The rows whose ``score`` is at least the threshold, unchanged. They are not shuffled."""
+        if self.words.are_all_frequent:
+            return docs.where(self.words.judged_in_place(self._judge, "double") >= threshold)
+        with interim_tables(docs.sparkSession) as store:
+            scores = self.words.judged_by_join(docs, self._judge, "double", store)
+            rejected = stored(scores.where(F.col("result") < threshold).distinct(), "rejected")
+        return unpacked(screened_join(packed(docs, **document_key()), rejected, KEY).where("result IS NULL"))
+
+    def save(self, path: str) -> None:
+        """Write the classifier into a new folder."""
+        parts = {"words": self.words.table, "seed": self.words.frequent.seed, "constant": self.constant}
+        save_parts(self.words.table.sparkSession, path, parts | (self.network.parts() if self.network else {}))
 
-    def score_texts(self, texts: pa.Array) -> pa.Array:
-        """The scores of some texts."""
-        pooled, counts = self.words.pool(texts)
-        scores = self.network.probabilities(pooled) if self.network else self.constant
-        # Matrix products differ in their last bits with the size of the block; a score must not.
-        return pa.array(np.where(counts > 0, scores, 0.0).round(9))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, broadcast_words: int = BROADCAST_WORDS) -> Self:
+        """A classifier that was saved. Its rare words are read from there when it scores."""
+        parts = load_parts(spark, path)
+        words, constant = WordVectors.of(parts.pop("words"), parts.pop("seed"), broadcast_words), parts.pop("constant")
+        return cls(words, Network.of_parts(parts) if parts else None, constant)
 
-    def _score_column(self) -> Column:
-        return block_udf(self.score_texts, "double")(text_or_empty())
+    @property
+    def _judge(self) -> Judge:
+        return partial(_scores, self.network, self.constant)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, words: WordVectors, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pooled vectors and labels of at most ``limit`` documents, in an order that no partitioning changes."""
+def _scores(network: Network | None, constant: float, pooled: np.ndarray, n_words: np.ndarray) -> pa.Array:
+    scores = network.probabilities(pooled) if network else constant
+    # Matrix products differ in their last bits with the size of the block; a score must not.
+    return pa.array(np.where(n_words > 0, scores, 0.0).round(9))
 
-    def pool(texts: pa.Array) -> pa.Array:
-        pooled, counts = words.pool(texts)
-        return to_column(pooled[counts > 0], counts > 0)
 
+def _inputs(pooled: np.ndarray, n_words: np.ndarray) -> pa.Array:
+    return to_column(pooled[n_words > 0], n_words > 0)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, words: WordVectors, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and labels of at most ``limit`` documents, in an order that no partitioning changes."""
     given = project(labels, "doc_id", label=F.col("quality").try_cast("int")).where("label IN (0, 1)").distinct()
     present = given.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
-    texts = project(docs, "doc_id", text=text_or_empty()).join(F.broadcast(sample), "doc_id")
-    pooled = project(texts, "doc_id", "label", inputs=block_udf(pool, "array<float>")("text"))
-    # An id that several rows share gives one example.
-    examples = pooled.groupBy("doc_id", "label").agg(F.min("inputs").alias("inputs")).dropna().toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    return pc.list_flatten(examples["inputs"]).to_numpy().reshape(-1, words.pooled_size), examples["label"].to_numpy()
+    with interim_tables(docs.sparkSession) as store:
+        sample = F.broadcast(store(present.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit), "sample"))
+        chosen = docs.select("doc_id", "text").join(sample, "doc_id", "left_semi")
+        if words.are_all_frequent:
+            pooled = project(chosen, "doc_id", result=words.judged_in_place(_inputs, "array<float>"))
+        else:
+            pooled = words.judged_by_join(chosen, _inputs, "array<float>", store).withColumnRenamed("id", "doc_id")
+        # An id that several rows share gives one example.
+        examples = pooled.groupBy("doc_id").agg(F.min("result").alias("inputs")).dropna().join(sample, "doc_id")
+        examples = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    return pc.list_flatten(examples["inputs"]).to_numpy().reshape(-1, POOLED_SIZE), examples["label"].to_numpy()

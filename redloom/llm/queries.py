@@ -18,7 +18,7 @@ from redloom.llm.simhash import near_duplicate_groups
 from redloom.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from redloom.operators.joins import spread
 from redloom.plans.tables import table
-from redloom.session import interim_tables, scratch_path, stored
+from redloom.session import Store, interim_tables, scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -54,8 +54,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that has seen neither text nor label of a fifth of them."""
     docs = _documents(spark, folder).withColumn("held_out", _fold(5) == 0)
-    identifier = LanguageIdentifier.fit(docs.where("NOT held_out"))
-    return identifier.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+    with interim_tables(spark) as store:
+        identifier = LanguageIdentifier.fit(docs.where("NOT held_out"), store=store)
+        return identifier.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by a classifier that has not seen the labels of a quarter of them."""
     docs = _documents(spark, folder)
-    scored = quality_classifier(docs, folder).score(docs)
+    with interim_tables(spark) as store:
+        scored = quality_classifier(docs, folder, store).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return project(scored, "doc_id", held_out=_fold(4) == 2, score=F.col("score"), predicted=predicted)
 
@@ -110,9 +112,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
+def quality_classifier(docs: DataFrame, folder: str, store: Store = stored) -> QualityClassifier:
     """The classifier for these documents that three quarters of the folder's labels give."""
-    return QualityClassifier.fit(docs, table(docs.sparkSession, folder, "labels").where(_fold(4) != 2))
+    return QualityClassifier.fit(docs, table(docs.sparkSession, folder, "labels").where(_fold(4) != 2), store=store)
 
 
 def token_report(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

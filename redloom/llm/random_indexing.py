@@ -1,146 +1,247 @@
 """Word vectors by random indexing (Kanerva et al. 2000), and their pooling over documents.
 
-Each word gets a sparse random *index vector* of a few +1 and -1. Its *context vector* is the sum of the
-index vectors of its neighbours over the whole corpus, so words that are used alike get similar ones.
-The sums are integers and add up across tasks, whatever the partitioning.
+Each word has a sparse *index vector* of a few +1 and -1, drawn from its hash, so that none needs a place in a
+vocabulary. Its *context vector* is the sum of the index vectors of its neighbours over the whole corpus, so words
+that are used alike get similar ones. Every word of the corpus has one, however rare or long it is. They stay in a
+table, of which only the frequent part is broadcast (see ``vocabulary``).
 
-A word here is a run of letters, of digits or of other visible signs, with its case kept, since shouting
-and ornament say much about quality. Words outside the vocabulary are represented by their shape.
+A word here is a run of letters, of digits or of other visible signs, with its case kept, since shouting and ornament
+say much about quality. For the same reason its index vector has a second part, which words of one shape share.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redloom.batches import to_column
 from redloom.llm.rows import project, text_or_empty
-from redloom.llm.texts import WHITE_SPACE, Words, blocks, byte_classes, byte_view, split_words
+from redloom.llm.texts import (
+    WHITE_SPACE,
+    Words,
+    block_udf,
+    blocks,
+    byte_classes,
+    byte_view,
+    cut_bytes,
+    mix,
+    offsets_of,
+    split_words,
+    sums_between,
+    word_hashes,
+)
+from redloom.llm.vocabulary import complete_sums, frequent_rows, list_rare
+from redloom.llm.word_shards import SHUFFLE_PARTITIONS, add_parcels, decompress, parcel_schema, parcels, sum_by_key
+from redloom.operators.joins import salted_join
+from redloom.session import Store, interim_tables, stored
 
-LONGEST_WORD_BYTES = 64
 NONZERO_ENTRIES = 4
 CONTEXT_WORDS = 2
+DIMENSIONS = 24
+BROADCAST_WORDS = 2**19
+
+# A context vector is kept as whole numbers, at this length. The squares of so many words still add up exactly as singles.
+LENGTH, _WORDS_AT_ONCE = 63, 4096
+# A task sends its sums to the shards when it holds so many entries.
+_TASK_ENTRIES = 2**19
 
 _NOT_ASCII = bytes(range(128, 256))
 _LOWER, _UPPER, _DIGITS = ascii_lowercase.encode() + _NOT_ASCII, ascii_uppercase.encode(), digits.encode()
 _WORD_CLASSES = byte_classes(3, {WHITE_SPACE: 0, _LOWER + _UPPER: 1, _DIGITS: 2})
+_BYTE_KINDS = byte_classes(3, {_LOWER: 0, _UPPER: 1, _DIGITS: 2})
+
+_CONTEXTS = {"uses": np.dtype(np.int64), "sums": np.dtype((np.int64, DIMENSIONS))}
+_SUMS = "struct<n_words: bigint, own: binary, moments: array<bigint>, rare: array<struct<word: bigint, uses: int>>>"
+
+# A text is described by the mean and the spread of both kinds of vector, and by how far words are from their neighbours.
+POOLED_SIZE = (4 + CONTEXT_WORDS) * DIMENSIONS
 
-# A shape is the kind of a word's first byte, the kind of its last byte and one of eight classes of length.
-_BYTE_KINDS = byte_classes(3, {_LOWER: 0, _UPPER: 1, _DIGITS: 2}).astype(np.int64)
-_SHAPES = 4 * 4 * 8
-_WORDS_AT_ONCE = 4096
+# Takes the pooled vectors of some texts and their numbers of words to one value for each.
+Judge = Callable[[np.ndarray, np.ndarray], pa.Array]
+
+
+def index_vectors(words: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of words, and their index vectors. A shape is the kinds of the first and last byte, and a length class."""
+    keys, (data, offsets) = word_hashes(words), byte_view(words)
+    lengths = np.minimum(np.log2(np.diff(offsets)).astype(np.uint64), 7)
+    shapes = (_BYTE_KINDS[data[offsets[:-1]]] * 4 + _BYTE_KINDS[data[offsets[1:] - 1]]) * 8 + lengths
+    salts = np.random.default_rng(seed).integers(2**64, size=NONZERO_ENTRIES, dtype=np.uint64)
+    vectors, firsts = np.zeros((len(keys), DIMENSIONS), np.int8), np.arange(len(keys), dtype=np.uint64) * DIMENSIONS
+    for source in (keys, shapes):
+        for number, salt in enumerate(salts):
+            vectors.ravel()[firsts + ((mix(mix(source ^ salt)) >> 32) * DIMENSIONS >> 32)] += (-1) ** number
+    return keys, vectors
 
 
 @dataclass(frozen=True)
-class WordVectors:
-    """A unit vector for each word of the vocabulary, and after these for each shape."""
+class FrequentWords:
+    """What a task holds: the rising ``keys`` of the frequent words, and their context vectors."""
 
-    vocabulary: pa.Array
-    vectors: np.ndarray
+    keys: np.ndarray
+    contexts: np.ndarray
+    seed: int
 
-    @classmethod
-    def fit(cls, docs: DataFrame, vocabulary_size: int = 2**14, dimensions: int = 64, seed: int = 0) -> "WordVectors":
-        """Learn from every word of every text. The result's size depends on the arguments alone."""
-        texts = project(docs, text=text_or_empty())
-        vocabulary = _most_frequent_words(texts, vocabulary_size)
-        random, entries = np.random.default_rng(seed), len(vocabulary) + _SHAPES
-        places = random.random((entries, dimensions)).argsort(axis=1)[:, :NONZERO_ENTRIES].T.astype(np.int32)
-        contexts, neighbours = _sum_contexts(texts, vocabulary, places, dimensions)
-
-        # What every word has around it tells nothing. A word's own index vector keeps rare words apart.
-        contexts -= np.outer(neighbours, contexts.sum(axis=0) / max(neighbours.sum(), 1))
-        own = np.zeros_like(contexts)
-        own[np.arange(entries), places] = _signs()[:, None]
-        return cls(vocabulary, _unit(2 * _unit(contexts) + _unit(own)).astype(np.float32))
-
-    @property
-    def pooled_size(self) -> int:
-        """How many numbers describe a document."""
-        return (2 + CONTEXT_WORDS) * self.vectors.shape[1]
-
-    def pool(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean word vector, their spread, and how far words are from their neighbours; and its length."""
+    def sums(self, texts: pa.Array) -> pa.Array:
+        """Per text: what its index vectors say, the ``moments`` of its frequent words' contexts, and its other words."""
         words = split_words(texts, _WORD_CLASSES)
-        entries = _entries(words, self.vocabulary)
-        sums = np.zeros((len(texts), 2 + CONTEXT_WORDS, self.vectors.shape[1]))
-        for row, first, end in zip(sums, words.offsets.tolist(), words.offsets[1:].tolist()):
+        keys, own = index_vectors(words.distinct, self.seed)
+        places, vectors = np.searchsorted(self.keys, keys), np.zeros((len(keys), 2, DIMENSIONS), np.float32)
+        is_frequent = np.searchsorted(self.keys, keys, side="right") > places
+        vectors[:, 0], vectors[is_frequent, 1] = own, self.contexts[places[is_frequent]]
+
+        moments, steps = np.zeros((len(texts), 2, 2, DIMENSIONS)), np.zeros((len(texts), CONTEXT_WORDS, DIMENSIONS))
+        for text, (first, end) in enumerate(zip(words.offsets.tolist(), words.offsets[1:].tolist())):
             for start in range(first, end, _WORDS_AT_ONCE):
-                extended = self.vectors.take(entries[start : min(start + _WORDS_AT_ONCE + CONTEXT_WORDS, end)], axis=0)
-                vectors = extended[:_WORDS_AT_ONCE]
-                row[0] += np.einsum("ij->j", vectors)
-                row[1] += np.einsum("ij,ij->j", vectors, vectors)
+                extended = vectors.take(words.codes[start : min(start + _WORDS_AT_ONCE + CONTEXT_WORDS, end)], axis=0)
+                moments[text, 0] += np.einsum("ijk->jk", extended[:_WORDS_AT_ONCE])
+                moments[text, 1] += np.einsum("ijk,ijk->jk", extended[:_WORDS_AT_ONCE], extended[:_WORDS_AT_ONCE])
+                indexes = extended[:, 0].copy()
                 for distance in range(1, CONTEXT_WORDS + 1):
-                    steps = (extended[distance:] - extended[:-distance])[:_WORDS_AT_ONCE]
-                    row[1 + distance] += np.einsum("ij,ij->j", steps, steps)
-        mean, square, *steps = (sums / np.maximum(words.counts, 1)[:, None, None]).transpose(1, 0, 2)
-        pooled = np.hstack([mean, np.sqrt(np.maximum(square - mean**2, 0)), *np.sqrt(steps)])
-        return pooled.astype(np.float32), words.counts
-
-
-def _most_frequent_words(texts: DataFrame, size: int) -> pa.Array:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                words = split_words(block["text"], _WORD_CLASSES)
-                yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "uses": np.bincount(words.codes)})
-
-    words = texts.mapInArrow(count_words, "word binary, uses bigint").where(F.length("word") <= LONGEST_WORD_BYTES)
-    counts = words.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
-    return counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].combine_chunks().cast(pa.large_binary())
-
-
-def _sum_contexts(
-    texts: DataFrame, vocabulary: pa.Array, places: np.ndarray, dimensions: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's context vector and its number of neighbours."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, places))
-    shape = places.shape[1], dimensions + 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, index_places = shared.value
-        sums = np.zeros(shape, np.int64)
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                for entries, neighbours in _neighbours(split_words(block["text"], _WORD_CLASSES), known):
-                    sums[:, -1] += np.bincount(entries, minlength=len(sums))
-                    for place, sign in zip(index_places, _signs()):
-                        np.add.at(sums.ravel(), entries * shape[1] + place.take(neighbours), sign)
-        seen = np.flatnonzero(sums[:, -1])
-        yield pa.record_batch({"entry": seen, "sums": to_column(sums[seen])})
-
-    partial = texts.mapInArrow(add_up, "entry bigint, sums array<bigint>")
-    added = F.expr(f"array({', '.join(f'sum(sums[{number}])' for number in range(shape[1]))})").alias("sums")
-    totals, sums = partial.groupBy("entry").agg(added).toArrow(), np.zeros(shape)
-    sums[totals["entry"].to_numpy()] = pc.list_flatten(totals["sums"]).to_numpy().reshape(-1, shape[1])
-    return sums[:, :-1], sums[:, -1]
-
-
-def _neighbours(words: Words, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    entries, owners = _entries(words, vocabulary), words.owners
-    for distance in range(1, CONTEXT_WORDS + 1):
-        same_text = owners[distance:] == owners[:-distance]
-        before, after = entries[:-distance][same_text], entries[distance:][same_text]
-        yield before, after
-        yield after, before
-
-
-def _entries(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    """For each word its place in the vocabulary, or else that of its shape."""
-    data, offsets = byte_view(words.distinct)
-    lengths = np.minimum(np.log2(np.diff(offsets)).astype(np.int64), 7)
-    shapes = (_BYTE_KINDS[data[offsets[:-1]]] * 4 + _BYTE_KINDS[data[offsets[1:] - 1]]) * 8 + lengths
-    known = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()
-    return np.where(known < 0, len(vocabulary) + shapes, known)[words.codes]
+                    moves = (indexes[distance:] - indexes[:-distance])[:_WORDS_AT_ONCE]
+                    steps[text, distance - 1] += np.einsum("ij,ij->j", moves, moves)
+        n_words = np.maximum(words.counts, 1)[:, None, None]
+        described = np.hstack([_mean_and_spread(moments[:, :, 0] / n_words), *np.sqrt(steps / n_words).swapaxes(0, 1)])
+        columns = [
+            words.counts,
+            _as_bytes(described.astype(np.float16)),
+            to_column(moments[:, :, 1].reshape(len(texts), -1).astype(np.int64)),
+            list_rare(words, ~is_frequent, pa.array(keys.view(np.int64))),
+        ]
+        return pa.StructArray.from_arrays(columns, ["n_words", "own", "moments", "rare"])
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The ``table`` of every ``word``'s key, ``uses`` and ``context``, its frequent part, and whether that is all of it."""
+
+    table: DataFrame
+    frequent: FrequentWords
+    are_all_frequent: bool
+
+    @classmethod
+    def fit(cls, docs: DataFrame, seed: int = 0, broadcast_words: int = BROADCAST_WORDS, store: Store = stored) -> Self:
+        """Learn from every word of every text, in one pass. The sums are whole numbers, so partitioning is immaterial."""
+        spark, texts = docs.sparkSession, project(docs, text=text_or_empty())
+        n_shards = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        sent = texts.mapInArrow(partial(_sum_contexts, seed, n_shards), parcel_schema(_CONTEXTS))
+        with interim_tables(spark) as interim:
+            totals = interim(add_parcels(sent, _CONTEXTS), "context-sums")
+            added = [F.sum(F.col("sums")[number]) for number in range(1 + DIMENSIONS)]
+            uses, *sums = totals.mapInArrow(_add_shards, "sums array<bigint>").agg(*added).fillna(0).first()
+            listed = partial(_context_vectors, np.array(sums) / max(uses, 1))
+            table = store(totals.mapInArrow(listed, "word bigint, uses bigint, context binary"), "word-vectors")
+        return cls.of(table, seed, broadcast_words)
+
+    @classmethod
+    def of(cls, table: DataFrame, seed: int, broadcast_words: int = BROADCAST_WORDS) -> Self:
+        """The vectors in a table. How many of them are broadcast changes no result."""
+        rows, are_all = frequent_rows(table, "uses", broadcast_words)
+        keys = rows["word"].to_numpy().view(np.uint64)
+        order, contexts = np.argsort(keys), _as_matrix(rows["context"].combine_chunks(), np.int8, DIMENSIONS)
+        return cls(table, FrequentWords(keys[order], contexts[order], seed), are_all)
+
+    def judged_in_place(self, judge: Judge, returns: str) -> Column:
+        """What a function makes of each text's pooled vectors, provided that all words are frequent."""
+        frequent = self.frequent
+        return block_udf(lambda texts: judge(*_pooled(frequent.sums(texts))), returns)(text_or_empty())
+
+    def judged_by_join(self, docs: DataFrame, judge: Judge, returns: str, store: Store = stored) -> DataFrame:
+        """The same for any vocabulary, as the ``result`` beside each row's key. An unknown word has no context."""
+
+        @F.arrow_udf(returns)
+        def finish(sums: pa.Array, rest: pa.Array) -> pa.Array:
+            return judge(*_pooled(sums, rest))
+
+        def of_rare(rare: DataFrame, _: Store) -> DataFrame:
+            met = salted_join(rare, self.table.drop("uses"), ["word"], hint="merge")
+            by_text = met.select("number", "uses", "context").repartition("number").sortWithinPartitions("number")
+            parts = by_text.mapInArrow(_rare_moments, "number bigint, moments array<bigint>")
+            added = F.array(*(F.sum(F.col("moments")[number]) for number in range(2 * DIMENSIONS)))
+            return parts.groupBy("number").agg(added.alias("rest"))
+
+        return complete_sums(docs, block_udf(self.frequent.sums, _SUMS)(text_or_empty()), of_rare, finish, store)
+
+
+def _sum_contexts(seed: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent() -> Iterator[pa.RecordBatch]:
+        # A slice of the keys at a time, since the sums are widened as they are added.
+        for high_bits in range(8):
+            parts = [{name: own[name][own["keys"] >> 61 == high_bits] for name in own} for own in waiting]
+            if len((totals := sum_by_key(parts, _CONTEXTS))["keys"]):
+                yield pa.record_batch(parcels(totals.pop("keys"), n_shards, **totals))
+        waiting.clear()
+
+    waiting = []
+    for block in (block for batch in batches for block in blocks(batch, "text")):
+        waiting.append(_contexts_within(split_words(block["text"], _WORD_CLASSES), seed))
+        if sum(len(own["keys"]) for own in waiting) >= _TASK_ENTRIES:
+            yield from sent()
+    if waiting:
+        yield from sent()
+
+
+def _contexts_within(words: Words, seed: int) -> dict[str, np.ndarray]:
+    """The keys of some texts' words, their uses, and the sums of the index vectors around them."""
+    keys, own = index_vectors(words.distinct, seed)
+    # Blanks, whose vector is zero, keep the texts apart.
+    codes = np.insert(words.codes.astype(np.intp), np.repeat(words.offsets, CONTEXT_WORDS), len(keys))
+    middle, sums = codes[CONTEXT_WORDS:-CONTEXT_WORDS], np.empty((len(keys), DIMENSIONS), np.int32)
+    for dimension, entries in enumerate(np.pad(own.T, [(0, 0), (0, 1)])):
+        along = entries.take(codes)
+        around = sum(along[start:][: len(middle)] for start in range(2 * CONTEXT_WORDS + 1) if start != CONTEXT_WORDS)
+        sums[:, dimension] = np.bincount(middle, around, len(keys))[: len(keys)]
+    return {"keys": keys, "uses": np.bincount(words.codes), "sums": sums}
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        yield [decompress(row[name].as_py(), dtype) for name, dtype in {"keys": np.int64, **_CONTEXTS}.items()]
+
+
+def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"sums": [[uses.sum(), *sums.sum(axis=0)]]}) for _, uses, sums in _shards(batches))
+
+
+def _context_vectors(usual: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What every word has around it tells nothing, so a context is the direction in which it differs from that."""
+    for keys, uses, sums in _shards(batches):
+        contexts = sums - np.outer(uses, usual)
+        contexts *= LENGTH / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-9)
+        yield pa.record_batch({"word": keys, "uses": uses, "context": _as_bytes(np.rint(contexts).astype(np.int8))})
+
+
+def _rare_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers, sizes = np.unique(batch["number"].to_numpy(), return_counts=True)
+        contexts = _as_matrix(batch["context"], np.int8, DIMENSIONS).astype(np.int64)
+        terms = np.hstack([contexts, contexts**2]) * batch["uses"].to_numpy()[:, None]
+        yield pa.record_batch({"number": numbers, "moments": to_column(sums_between(terms, offsets_of(sizes), np.int64))})
+
+
+def _pooled(sums: pa.Array, rest: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    n_words, moments = sums.field("n_words").to_numpy(), sums.field("moments").flatten().to_numpy().astype(float)
+    moments = moments.reshape(-1, 2, DIMENSIONS)
+    if rest is not None:
+        moments[rest.value_lengths().to_numpy() > 0] += rest.flatten().to_numpy().reshape(-1, 2, DIMENSIONS)
+    of_contexts = _mean_and_spread(moments / np.maximum(n_words, 1)[:, None, None]) / LENGTH
+    own = _as_matrix(sums.field("own"), np.float16, POOLED_SIZE - 2 * DIMENSIONS)
+    return np.hstack([of_contexts, own]).astype(np.float32), n_words
+
+
+def _mean_and_spread(moments: np.ndarray) -> np.ndarray:
+    return np.hstack([moments[:, 0], np.sqrt(np.maximum(moments[:, 1] - moments[:, 0] ** 2, 0))])
 
 
-def _signs() -> np.ndarray:
-    return np.resize([1, -1], NONZERO_ENTRIES)
+def _as_bytes(rows: np.ndarray) -> pa.Array:
+    cuts = np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize
+    return cut_bytes(rows.ravel().view(np.uint8), cuts).cast(pa.binary())
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+def _as_matrix(rows: pa.Array, dtype: type, width: int) -> np.ndarray:
+    return byte_view(rows)[0].view(dtype).reshape(-1, width)

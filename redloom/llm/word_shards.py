@@ -21,8 +21,10 @@ from redloom.llm.texts import release_memory
 # The type of one word's entry in each column of a parcel.
 Layout = Mapping[str, np.dtype]
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A shard adds up the parcels that are waiting once they hold this many keys.
-_WAITING_KEYS = 2**19
+_WAITING_KEYS = 2**17
 # The words that a shard should hold.
 SHARD_WORDS = 2**17
 # The size of a vocabulary is estimated from so many of its smallest keys.
@@ -76,6 +78,18 @@ def unpack(rows: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([decompress(rows[name][row].as_py(), dtype) for row in in_order])
 
 
+def sum_by_key(parts: list[dict[str, np.ndarray]], layout: Layout | None = None) -> dict[str, np.ndarray]:
+    """The distinct ``keys`` of some parts, rising, with the sums of their other arrays: doubles, or as a layout says."""
+    columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    keys, places = np.unique(columns.pop("keys"), return_inverse=True)
+    sums = {"keys": keys}
+    for name, values in columns.items():
+        sums[name] = np.empty((len(keys), *values.shape[1:]), layout[name].base if layout else float)
+        for column, total in zip(np.atleast_2d(values.T), np.atleast_2d(sums[name].T)):
+            total[:] = np.bincount(places, column)
+    return sums
+
+
 def add_parcels(sent: DataFrame, layout: Layout) -> DataFrame:
     """The totals: one parcel per shard, with each key once."""
 
@@ -85,10 +99,8 @@ def add_parcels(sent: DataFrame, layout: Layout) -> DataFrame:
             for row in rows:
                 waiting.append(_arrays(row, layout))
                 if (n_keys := n_keys + len(waiting[-1]["keys"])) > _WAITING_KEYS:
-                    waiting, n_keys = [_sum_by_key(waiting)], 0
-            totals = _sum_by_key(waiting)
-            totals |= {name: totals[name].astype(dtype.base) for name, dtype in layout.items()}
-            yield pa.record_batch(one_parcel(shard, **totals))
+                    waiting, n_keys = [sum_by_key(waiting)], 0
+            yield pa.record_batch(one_parcel(shard, **sum_by_key(waiting, layout)))
 
     return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, parcel_schema(layout))
 
@@ -122,16 +134,6 @@ def _arrays(parcel: dict, layout: Layout) -> dict[str, np.ndarray]:
     return {name: decompress(parcel[name], dtype) for name, dtype in {"keys": np.uint64, **layout}.items()}
 
 
-def _sum_by_key(waiting: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    columns = {name: np.concatenate([parcel[name] for parcel in waiting]) for name in waiting[0]}
-    keys, places = np.unique(columns.pop("keys"), return_inverse=True)
-    sums = {"keys": keys}
-    for name, values in columns.items():
-        by_key = [np.bincount(places, column) for column in values.reshape(len(values), -1).T]
-        sums[name] = np.column_stack(by_key).reshape(len(keys), *values.shape[1:])
-    return sums
-
-
 def _look_up(keys: np.ndarray, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     places = np.searchsorted(known["keys"], keys)
     within = np.flatnonzero(places < len(known["keys"]))

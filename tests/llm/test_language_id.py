@@ -2,6 +2,7 @@
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from redloom.llm import queries
 from redloom.llm.language_id import UNKNOWN_PENALTY, LanguageIdentifier
 from redloom.plans.tables import table
-from tests.llm.corpora import assert_own_columns_untouched, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, documents, prose, with_clashing_columns
 
 ALPHABETS = {"el": "αβγδεζηθικ", "xa": "aeioumnpst", "xb": "aeiyklmnrz"}
 TRAINING = [(lang, prose(seed, 150, letters)) for lang, letters in ALPHABETS.items() for seed in range(4)]
@@ -73,11 +74,30 @@ def test_tied_languages_go_by_name_and_nothing_learned_determines_nothing(spark)
     assert blank.predict(docs).first()[-2:] == ("und", 0.0) and blank.predict(docs.limit(0)).collect() == []
 
 
-def test_a_model_keeps_within_its_size_and_still_works(spark, training):
-    small = LanguageIdentifier.fit(training, max_entries=900)
-    assert 300 < sum(len(level.hashes) for level in small.frequencies) <= 900
-    docs = documents(spark, [prose(77, 60, letters) for letters in ALPHABETS.values()], lang=list(ALPHABETS))
-    assert all(row.lang == row.lang_pred for row in small.predict(docs).collect())
+def test_every_word_is_kept_however_many_languages_there_are(spark):
+    rows = TRAINING + [(f"tiny{number}", "one row") for number in range(96)]
+    model = LanguageIdentifier.fit(documents(spark, [text for _, text in rows], lang=[lang for lang, _ in rows]))
+    words = {(lang, word) for lang, text in rows for word in re.findall(r"\w+", text)}
+    assert model.entries.where("n = 0").count() == len(words)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 100])
+def test_a_saved_model_gives_the_same_results_by_joins(spark, identifier, tmp_path, monkeypatch, broadcast_entries):
+    monkeypatch.setattr("redloom.operators.joins.ROWS_PER_TASK", 20)
+    texts = [*ODD_TEXTS, TRAINING[5][1], "qaq qaq", "ΑΒΓ ein", *(prose(90 + k, 5, "aeimnprz") for k in range(20))]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts * 2] + [(7, "same row")] * 50))
+    identifier.save(str(tmp_path / "model"))
+    by_joins = LanguageIdentifier.load(spark, str(tmp_path / "model")).predict
+    found = by_joins(docs.selectExpr("*", "1 AS lang_pred", "'own' AS score"), broadcast_entries)
+    assert Counter(found.collect()) == Counter(identifier.predict(docs).collect())
+
+
+def test_held_out_labels_and_sources_change_no_prediction(spark, small_tables, tmp_path):
+    changed = ["if(crc32(string(doc_id)) % 5 = 0, 'xx', lang) AS lang", "'elsewhere' AS source"]
+    docs = table(spark, small_tables, "documents").selectExpr("doc_id", "text", *changed)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (sorted(queries.document_languages(spark, str(own)).collect()) for own in (small_tables, tmp_path))
+    assert before == after and all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in before)
 
 
 def test_accuracy_on_held_out_documents(spark, medium_tables):

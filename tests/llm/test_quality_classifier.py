@@ -1,15 +1,23 @@
 """Word vectors, the network, and the classifier's accuracy on labels it has not seen."""
 
+import re
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from redloom.batches import to_column
 from redloom.llm import queries, random_indexing
 from redloom.llm.network import WEIGHT_DECAY, Network, best_temperature, logistic
 from redloom.llm.quality_classifier import QualityClassifier
-from redloom.llm.random_indexing import WordVectors
+from redloom.llm.random_indexing import WordVectors, index_vectors
 from redloom.plans.tables import table
-from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, bag, documents, prose, with_clashing_columns
+
+WORD = re.compile(r"[A-Za-z\x80-\U0010FFFF]+|[0-9]+|[^A-Za-z0-9\x80-\U0010FFFF \t-\r]+")
 
 
 def shouted(seed, words=80):
@@ -21,19 +29,53 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
 
 
+def direct_vectors(corpus):
+    """Functions for the index vector and the context vector of any word."""
+
+    @cache
+    def index(word):
+        return index_vectors(pa.array([word]), seed=0)[1][0].astype(float)
+
+    sums, uses = defaultdict(float), Counter()
+    for words in (WORD.findall(text or "") for text in corpus):
+        uses.update(words)
+        for place, word in enumerate(words):
+            sums[word] += sum(map(index, words[max(place - 2, 0) : place + 3])) - index(word)
+
+    def context(word):
+        own = sums[word] - uses[word] * sum(sums.values()) / uses.total()
+        return np.rint(63 * own / np.linalg.norm(own)) / 63 if uses[word] else 0 * index(word)
+
+    return index, cache(context)
+
+
+def direct_pooling(text, index, context):
+    own, contexts = (np.array(list(map(vector, WORD.findall(text)))) for vector in (index, context))
+    steps = [np.sqrt(((own[distance:] - own[:-distance]) ** 2).sum(axis=0) / len(own)) for distance in (1, 2)]
+    return np.concatenate([contexts.mean(axis=0), contexts.std(axis=0), own.mean(axis=0), own.std(axis=0), *steps])
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors_whatever_the_partitioning(spark):
-    docs = documents(spark, ["a small cat eats fish", "a small dog eats fish", "we all drive trucks north"] * 9)
-    words, again = (WordVectors.fit(rows) for rows in (docs, docs.coalesce(1)))
-    cat, dog, drive = (words.vectors[words.vocabulary.index(word).as_py()] for word in (b"cat", b"dog", b"drive"))
-    assert cat @ dog > 0.6 and cat @ drive < 0.2 and np.array_equal(words.vectors, again.vectors)
+    docs = documents(spark, ["a small cat eats fish", "a small dog eats fish", "WE 12 drive !!! northwards"] * 9)
+    words, again = (WordVectors.fit(rows).frequent for rows in (docs, docs.coalesce(1)))
+    places = np.searchsorted(words.keys, index_vectors(pa.array(["cat", "dog", "drive"]), seed=0)[0])
+    cat, dog, drive = words.contexts[places] / 63
+    assert cat @ dog > 0.6 and cat @ drive < 0.2 and np.array_equal(words.contexts, again.contexts)
 
 
-def test_a_long_text_is_pooled_in_pieces_as_if_at_once(spark, monkeypatch):
-    texts = [prose(1, 500), "", "one", prose(2, 23)]
-    words = WordVectors.fit(documents(spark, texts))
-    at_once = words.pool(pa.array(texts))[0]
+@pytest.mark.parametrize("broadcast_words", [0, 40, 10_000])
+def test_every_word_has_its_context_and_is_pooled_as_a_direct_version_does(spark, monkeypatch, broadcast_words):
     monkeypatch.setattr(random_indexing, "_WORDS_AT_ONCE", 7)
-    assert np.allclose(words.pool(pa.array(texts))[0], at_once, atol=1e-4)
+    monkeypatch.setattr(random_indexing, "_TASK_ENTRIES", 50)
+    corpus = [*ODD_TEXTS, *(prose(seed, 60) for seed in range(5)), shouted(1, 20), prose(0, 60)]
+    words, vectors = WordVectors.fit(documents(spark, corpus), broadcast_words=broadcast_words), direct_vectors(corpus)
+    assert words.table.count() == len(set(WORD.findall(" ".join(filter(None, corpus)))))
+    assert len(words.frequent.keys) <= broadcast_words
+    texts = [*corpus[3:], prose(99, 30)]
+    pooled = words.judged_by_join(documents(spark, texts), lambda rows, _: to_column(rows), "array<float>").collect()
+    assert len(pooled) == len(texts)
+    for row in pooled:
+        assert np.allclose(row.result, direct_pooling(texts[row.id], *vectors), rtol=1e-3, atol=1e-6)
 
 
 def test_the_network_learns_what_no_line_divides_and_its_gradients_are_right():
@@ -60,7 +102,7 @@ def test_the_temperature_undoes_overconfidence():
     assert best_temperature(3 * logits, random.random(len(logits)) < logistic(logits)) == pytest.approx(3, rel=0.1)
 
 
-def test_odd_labels_and_odd_repeated_and_very_long_texts(spark):
+def test_odd_labels_and_odd_repeated_and_very_long_texts(spark, tmp_path):
     rows = [(k, shouted(k) if k % 3 == 0 else prose(k)) for k in range(90)]
     late_junk, long_prose = prose(1, 500) + shouted(2, 200_000), prose(3, 200_000)
     rows += [rows[0], (1, None), *((None, text) for text in [*ODD_TEXTS, late_junk, long_prose, long_prose])]
@@ -76,6 +118,19 @@ def test_odd_labels_and_odd_repeated_and_very_long_texts(spark):
     assert classifier.filter(docs).count() == sum(row.score >= 0.7 for row in found)
     assert_own_columns_untouched(found)
 
+    classifier.save(str(tmp_path / "model"))
+    by_joins = QualityClassifier.load(spark, str(tmp_path / "model"), broadcast_words=20)
+    assert Counter(by_joins.score(docs.selectExpr("*", "'own' AS SCORE")).collect()) == Counter(found)
+    assert bag(by_joins.filter(docs).collect(), *docs.columns) == bag([r for r in found if r.score >= 0.7], *docs.columns)
+    assert by_joins.score(docs.limit(0)).collect() == []
+
+
+def test_a_score_at_the_threshold_passes_and_no_documents_give_no_rows(spark):
+    docs = documents(spark, ["some words", None])
+    blank = QualityClassifier.fit(docs.limit(0), labels(spark, [(0, 1), (1, 0)]))
+    assert blank.score(docs.limit(0)).collect() == []
+    assert [QualityClassifier(blank.words, None, score).filter(docs).count() for score in (0.7, 0.69999)] == [1, 0]
+
 
 @pytest.mark.parametrize("given, score", [([], 1.0), ([(0, 1)], 1.0), ([(0, 0)], 0.0)])
 def test_without_both_labels_the_score_is_constant(spark, given, score):
@@ -88,3 +143,12 @@ def test_accuracy_and_calibration_on_held_out_labels(spark, medium_tables):
     found = scores.where("held_out").join(table(spark, medium_tables, "labels"), "doc_id").toPandas()
     assert (found.predicted == (found.score >= 0.7)).all() and ((found.score - found.quality) ** 2).mean() < 0.03
     assert (found.predicted == found.quality).groupby(found.quality).mean().min() > 0.85
+
+
+def test_held_out_labels_and_the_other_columns_change_no_score(spark, small_tables, tmp_path):
+    docs, given = (table(spark, small_tables, name) for name in ("documents", "labels"))
+    docs.selectExpr("doc_id", "text", "'x' AS lang", "'y' AS source").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
+    given.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    before, after = (sorted(queries.quality_scores(spark, str(own)).collect()) for own in (small_tables, tmp_path))
+    assert before == after and all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in before)
