@@ -5,8 +5,8 @@ Each latent state has its own probability for every token of the training texts,
 numbers grow with the corpus, so they stay in a table (see ``word_shards``); only the moves between
 states reach the driver.
 
-An iteration is one Spark job. Each block of texts fetches the rows of its own words, runs the forward and
-backward recursions, and sends its expected counts back to the shards, which add them up.
+An iteration is one Spark job. Each block of texts stays where it is stored, fetches the rows of its own words, runs
+the forward and backward recursions, and sends its expected counts back to the shards, which add them up.
 
 With N training tokens of V kinds, a token that state s is expected to have emitted c times has there the
 probability ``(c / share(s) + 1) / (N + V + 1)``, where ``share(s)`` is the state's part of all tokens. That is
@@ -42,6 +42,7 @@ from redloom.llm.texts import (
 )
 from redloom.llm.trellis import expected_counts, log10_likelihoods
 from redloom.llm.word_shards import (
+    SHUFFLE_PARTITIONS,
     SMALLEST_KEYS,
     Layout,
     add_parcels,
@@ -88,7 +89,8 @@ class TokenBlocks:
         A null or empty text is the end mark alone. Every row is a text of its own, also with a null or repeated id.
         """
         texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=text_or_empty(), task=F.spark_partition_id())
-        return cls(store(texts.mapInArrow(_code_blocks, from_arrow_schema(_PIECES)), "tokens"))
+        pieces = texts.mapInArrow(_code_blocks, from_arrow_schema(_PIECES))
+        return cls(store(pieces, "tokens", buckets=(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "block")))
 
     def n_shards(self) -> int:
         """Enough shards for all words."""
