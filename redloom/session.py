@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Keeps rows as a table for some purpose, as ``stored`` does.
 Store = Callable[..., DataFrame]
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 RECOMMENDED_SETTINGS = {
     # Formulas over twelve columns can make Spark generate a method too long for the JVM to compile, which then runs
     # several times slower. With this limit, the JVM's own, Spark splits such a stage into short methods instead.
@@ -71,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str, folder: str | None = None) -> str:
     """A path that nothing has used yet, by default in the shared folder."""
-    return f"{folder or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{folder or _SCOPE.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -113,9 +116,26 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """``stored`` for tables that are needed only within the block. They get a new folder, which then goes again."""
+    with _own_folder(spark) as folder:
+        yield partial(stored, folder=folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Whatever the block puts into the shared folder, at any depth of calls, goes when it ends."""
+    with _own_folder(spark) as folder:
+        before = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(before)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
     folder, context = scratch_path(spark, "interim"), spark.sparkContext
     try:
-        yield partial(stored, folder=folder)
+        yield folder
     finally:
         own_folder = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
         own_folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(own_folder, True)
