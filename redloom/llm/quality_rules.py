@@ -2,17 +2,20 @@
 
 What is usual differs between languages and sources, so each pair of them gets its own robust centre and
 scatter (see ``robust``) of five statistics. A document is an outlier if its Mahalanobis distance from
-that centre is one that a regular document would hardly ever have.
+that centre is one that a regular document would hardly ever have. The smaller a source is, the more its
+estimate leans on its language's, and that of a language on the whole corpus's.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redloom.llm.model_files import load_parts, save_parts
 from redloom.llm.robust import chi_square_limit, fit_mcd, with_distance
 from redloom.llm.rows import packed, project, text_or_empty, unpacked
 from redloom.llm.texts import Words, block_udf, byte_classes, byte_view, split_words, sums_between
@@ -23,13 +26,14 @@ SYMBOLS = b"#*$%&|<>"
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
-# The statistics, transformed so as to be roughly normal, each with a difference too small to mean anything.
+# The statistics, transformed so as to be roughly normal, each with the variance that mere counting gives it in a text.
+# Symbols come by the word, and repeated words by six: two windows of three.
 _COORDINATES = {
-    "ln(n_words)": 0.5,
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.1,
+    "ln(n_words)": "1 / n_words",
+    "ln(word_chars / n_words)": "1 / n_words",
+    "asin(sqrt(n_symbols / word_chars))": "1 / (4 * n_words)",
+    "asin(sqrt(n_dup_lines / n_lines))": "1 / (4 * n_lines)",
+    "asin(sqrt(n_repeat_words / n_words))": "6 / (4 * n_words)",
 }
 
 _IS_SYMBOL = byte_classes(0, {SYMBOLS: 1})
@@ -53,41 +57,51 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityNorms:
-    """What is usual in each language and source, and in each language as a whole."""
+    """What is usual in each source of each language, in each language as a whole, and in the whole corpus."""
 
     estimates: DataFrame
 
     @classmethod
-    def fit(cls, measured: DataFrame, support: float = 0.75, min_documents: int = 50) -> "QualityNorms":
+    def fit(cls, measured: DataFrame, **options: float) -> Self:
         """Estimate from all rows of ``measure_texts`` that pass the fixed rules; store them first, as this iterates.
 
-        Null is a language and a source like any other, and repeated rows count again. A group of fewer
-        than ``min_documents`` gets no estimate of its own.
+        Null is a language and a source like any other, and repeated rows count again. No variance is taken to be less
+        than the mean that counting gives these texts. The options are those of ``fit_mcd``.
         """
-        groups = F.explode(F.array(_group("lang", "source"), _group("lang")))
-        vectors = project(measured.where("NOT base_failed"), vector=_vector(), group=groups)
-        return cls(fit_mcd(vectors, list(_COORDINATES.values()), support, min_documents))
+        passed = measured.where("NOT base_failed")
+        floors = passed.selectExpr(*(f"sqrt(nvl(avg({variance}), 1))" for variance in _COORDINATES.values())).first()
+        return cls(fit_mcd(project(passed, vector=_vector(), groups=F.array(*_groups())), floors, **options))
 
     def judge(self, measured: DataFrame, false_alarms: float = 1e-8) -> DataFrame:
         """Add the squared Mahalanobis ``distance``, and ``kept``: the row passes the fixed rules and is no outlier.
 
         ``false_alarms`` is the share of a normal distribution that would be rejected; it is tiny since real
-        texts have heavier tails. A row whose source has no estimate is judged within its language. If that
-        has none either, ``distance`` is null and the fixed rules alone decide. Equal rows get equal
-        verdicts, and no rows give no rows.
+        texts have heavier tails. A source or language that was not in the fit has its parent's estimate, as one without
+        rows would. So ``distance`` is null only if the fixed rules fail, or if they passed no row of the fit and then
+        decide alone. Equal rows get equal verdicts, no rows give no rows, and columns of these two names are replaced.
         """
-        vector, dimensions = F.when(~F.col("base_failed"), _vector()), len(_COORDINATES)
-        rows = packed(measured, vector=vector, group=_group("lang", "source"), language=_group("lang"))
-        rows = with_distance(rows, self.estimates, dimensions)
-        rows = project(rows, "row", "vector", group=F.col("language"), in_source=F.col("distance"))
-        rows = with_distance(rows, self.estimates, dimensions)
-        distance = F.coalesce("in_source", "distance")
-        is_usual = F.coalesce(distance <= chi_square_limit(1 - false_alarms, dimensions), F.lit(True))
-        return unpacked(rows, kept=~F.col("row.base_failed") & is_usual, distance=distance)
-
-
-def _group(*names: str) -> Column:
-    return F.xxhash64(*(part for name in names for part in (F.col(name).isNull(), F.col(name).cast("string"))))
+        vector, dimensions, groups = F.when(~F.col("base_failed"), _vector()), len(_COORDINATES), _groups()
+        rows = packed(measured, vector=vector, groups=F.array(*groups), innermost=F.lit(None))
+        for level in range(len(groups)):
+            rows = with_distance(rows.withColumn("group", F.col("groups")[level]), self.estimates, dimensions)
+            rows = rows.withColumn("innermost", F.coalesce("distance", "innermost")).drop("distance")
+        is_usual = F.coalesce(F.col("innermost") <= chi_square_limit(1 - false_alarms, dimensions), F.lit(True))
+        return unpacked(rows, kept=~F.col("row.base_failed") & is_usual, distance=F.col("innermost"))
+
+    def save(self, path: str) -> None:
+        """Write the norms into a new folder."""
+        save_parts(self.estimates.sparkSession, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Norms that were saved."""
+        return cls(**load_parts(spark, path))
+
+
+def _groups() -> list[Column]:
+    """The ids of the corpus, of a row's language, and of its source within that."""
+    lang, source = ([F.col(name).isNull(), F.col(name).cast("string")] for name in ("lang", "source"))
+    return [F.lit(0).cast("long"), F.xxhash64(*lang), F.xxhash64(*lang, *source)]
 
 
 def _vector() -> Column:

@@ -1,28 +1,37 @@
-"""Minimum covariance determinant estimates of centre and scatter, for any number of groups of any size.
+"""Minimum covariance determinant estimates of centre and scatter, for nested groups of any number and size.
 
 The estimate describes the most compact share of a group's vectors, so the others cannot pull it towards
-themselves. It is found by the concentration steps of Rousseeuw and Van Driessen (1999), from the medians
-of the coordinates: take the share that is nearest under the present estimate, and estimate from that.
+themselves. It is found by the concentration steps of Rousseeuw and Van Driessen (1999): take the share that is nearest
+under the present estimate, and estimate from that. Of several starts, the one with the least determinant wins.
+
+Groups are nested, such as the sources of a language. Besides its own rows, each has a few imagined ones that are
+distributed as its parent's estimate says, and that are always among the chosen. So one formula gives a tiny group
+its parent's estimate and a large one its own, and passes smoothly from one to the other.
 
 A step is one partial aggregation over all rows, which sums their moments by group and by narrow shell
 of distance. So a group arrives as a few hundred rows at most, and none is sorted or collected. A floor
 is added to every variance (Boudt et al. 2020), since a coordinate may be the same in most rows.
 """
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redloom.batches import to_column
+from redloom.llm.texts import offsets_of, sums_between
 from redloom.operators.joins import lookup_join
-from redloom.session import stored
+from redloom.session import Store, interim_tables, stored
 
-MAX_STEPS = 30
+log = logging.getLogger(__name__)
 
-# The steps end when no group's log determinant changes by more than this.
+# The steps end when no log determinant changes by more than this.
 TOLERANCE = 0.02
 
 # In the end, all vectors within this share of a normal distribution give the estimate, for its efficiency.
@@ -30,40 +39,60 @@ REWEIGHTING_COVERAGE = 0.975
 
 _SHELLS_PER_DOUBLING = 16
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-_ESTIMATES = "group bigint, rows bigint, centre array<double>, precision array<double>, log_determinant double"
-
-
-def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float = 0.75, min_rows: int = 1) -> DataFrame:
-    """``rows``, ``centre`` and the flat ``precision`` matrix of each ``group`` with enough values of ``vector``.
-
-    ``floors`` has the least standard deviation of each coordinate, and ``support`` is the share of a
-    group that is taken to be regular. Vectors at the same distance count equally, in part if need be.
+_N_STARTS = 3
+_RUN = ["group", "parent", "start"]
+_FIT = ["centre", "scatter", "precision", "log_determinant"]
+_ESTIMATES = (
+    "group bigint, parent bigint, start int, rows bigint, centre array<double>, scatter array<double>, "
+    "precision array<double>, log_determinant double, change double"
+)
+
+
+def fit_mcd(
+    vectors: DataFrame,
+    floors: Sequence[float],
+    support: float = 0.75,
+    imagined_rows: float = 12,
+    max_steps: int = 30,
+    store: Store = stored,
+) -> DataFrame:
+    """``rows``, ``centre`` and the flat ``precision`` matrix of each ``group``, from rows of ``vector`` and ``groups``.
+
+    ``groups`` lists the ids of all that a row belongs to, the outermost first. ``floors`` has the least standard
+    deviation of each coordinate, and ``support`` is the share of a group, with its ``imagined_rows``, that is taken to be
+    regular. Vectors at the same distance count equally, in part if need be. A warning tells if ``max_steps`` are too few.
     """
-    estimates = stored(_from_medians(vectors, floors).where(F.col("rows") >= min_rows), "mcd-start")
-    groups = estimates.count()
-
-    def step(reweighting: bool) -> DataFrame:
-        share = REWEIGHTING_COVERAGE if reweighting else support
-        limit = chi_square_limit(share, len(floors))
-        # The inner part of a normal distribution scatters less than the whole, by a known factor.
-        consistency = share / chi_square_share(limit, len(floors) + 2)
-
-        def estimate(shells_of_group: pd.DataFrame) -> pd.DataFrame:
-            return _estimate(shells_of_group, np.array(floors), support, limit if reweighting else None, consistency)
-
-        shells = _shell_moments(_attach(vectors, estimates, groups, len(floors), "inner"), len(floors))
-        return stored(shells.groupBy("group").applyInPandas(estimate, f"{_ESTIMATES}, change double"), "mcd-step")
-
-    for _ in range(MAX_STEPS):
-        estimates = step(reweighting=False)
-        if estimates.where(F.col("change") > TOLERANCE).count() == 0:
-            break
-    return step(reweighting=True).select("group", "rows", "centre", "precision")
+    dimensions = len(floors)
+    members = vectors.selectExpr("vector", "groups", "posexplode(groups) AS (level, group)")
+    members = members.selectExpr("vector", "group", "get(groups, level - 1) AS parent")
+    with interim_tables(vectors.sparkSession) as interim:
+        summaries = interim(_summaries(members, floors), "mcd-summaries")
+        n_groups = summaries.count()
+
+        def of_parents(rows: DataFrame, values: DataFrame) -> DataFrame:
+            return _attach(rows, values.withColumnRenamed("group", "parent"), "parent", n_groups, dimensions)
+
+        def step(estimates: DataFrame, coverage: float | None = None) -> DataFrame:
+            met = _attach(members.drop("parent"), estimates, "group", _N_STARTS * n_groups, dimensions)
+            runs = of_parents(_shell_moments(met, dimensions), _best(estimates).select("group", "centre", "scatter"))
+            concentration = _Concentration(np.array(floors), support, imagined_rows, coverage)
+            return interim(runs.mapInArrow(concentration.estimates, _ESTIMATES), "mcd-step")
+
+        starts = of_parents(summaries, summaries.selectExpr("group", "by_quartiles AS inherited"))
+        fits = "array_compact(array(inherited, by_quartiles, by_moments))"
+        estimates = starts.selectExpr("*", f"posexplode({fits}) AS (start, fit)").select(*_RUN, "fit.*")
+        for _ in range(max_steps):
+            estimates = step(estimates)
+            if estimates.where(F.col("change") > TOLERANCE).isEmpty():
+                break
+        else:
+            log.warning("The robust estimates were still changing after %d steps", max_steps)
+        return store(step(_best(estimates), REWEIGHTING_COVERAGE).select("group", "rows", "centre", "precision"), "mcd")
 
 
 def with_distance(rows: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance of ``vector`` in its ``group``, if that has an estimate."""
-    attached = _attach(rows, estimates, estimates.count(), dimensions, "left")
+    attached = _attach(rows, estimates, "group", estimates.count(), dimensions)
     return attached.select(*rows.columns, _distance(dimensions).alias("distance"))
 
 
@@ -83,8 +112,8 @@ def chi_square_limit(share: float, freedom: int) -> float:
     return high
 
 
-def _attach(rows: DataFrame, estimates: DataFrame, groups: int, dimensions: int, how: str) -> DataFrame:
-    return lookup_join(rows, estimates, ["group"], entries=groups, entry_bytes=8 * (dimensions + 2) ** 2, how=how)
+def _attach(rows: DataFrame, estimates: DataFrame, key: str, entries: int, dimensions: int) -> DataFrame:
+    return lookup_join(rows, estimates, [key], entries=entries, entry_bytes=16 * (dimensions + 1) ** 2)
 
 
 def _distance(dimensions: int) -> Column:
@@ -96,45 +125,91 @@ def _distance(dimensions: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _from_medians(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
+def _summaries(members: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Two rough fits for each group, without correlations: ``by_quartiles`` and ``by_moments``."""
+
+    def fit(centres: list[str], variances: list[str]) -> str:
+        floored = [f"({variance} + {floor**2}D)" for variance, floor in zip(variances, floors)]
+        scatter, precision = (
+            ", ".join(form.format(own) if i == j else "0D" for i, own in enumerate(floored) for j in range(len(floors)))
+            for form in ("{}", "1 / {}")
+        )
+        values = [f"array({', '.join(centres)})", f"array({scatter})", f"array({precision})", "double('inf')"]
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(_FIT, values))})"
+
     # On a grid finer than the floor, exact quartiles need only a small table of counts.
-    grid = [F.rint(F.col("vector")[i] * (8 / floor)) * (floor / 8) for i, floor in enumerate(floors)]
-    quartiles = [F.percentile(value, [0.25, 0.5, 0.75]) for value in grid]
-    variances = [((q[2] - q[0]) / _QUARTILE_RANGE_IN_DEVIATIONS) ** 2 + floor**2 for q, floor in zip(quartiles, floors)]
-    diagonal = [1 / variances[i] if i == j else F.lit(0.0) for i in range(len(floors)) for j in range(len(floors))]
-    return vectors.groupBy("group").agg(
-        F.count("*").alias("rows"),
-        F.array(*(q[1] for q in quartiles)).alias("centre"),
-        F.array(*diagonal).alias("precision"),
-        F.lit(math.inf).alias("log_determinant"),
-    )
+    gridded = [f"rint(vector[{i}] * {8 / floor}D) * {floor / 8}D" for i, floor in enumerate(floors)]
+    quartiles = [f"percentile({value}, array(0.25, 0.5, 0.75))" for value in gridded]
+    ranges = [f"pow(({own}[2] - {own}[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}, 2)" for own in quartiles]
+    moments = ([f"{moment}(vector[{i}])" for i in range(len(floors))] for moment in ("avg", "var_pop"))
+    fits = f"{fit([f'{own}[1]' for own in quartiles], ranges)} AS by_quartiles", f"{fit(*moments)} AS by_moments"
+    return members.groupBy("group", "parent").agg(*map(F.expr, fits))
+
+
+def _best(estimates: DataFrame) -> DataFrame:
+    least = F.min_by(F.struct("start", *_FIT), F.struct("log_determinant", "start"))
+    return estimates.groupBy("group", "parent").agg(least.alias("least")).select("group", "parent", "least.*")
 
 
 def _shell_moments(rows: DataFrame, dimensions: int) -> DataFrame:
-    """The count, the sums and the sums of products of the vectors in each shell, as a triangle of a matrix."""
-    extended = [F.lit(1.0), *(F.col("vector")[i] for i in range(dimensions))]
-    moments = F.array(*(F.sum(extended[i] * extended[j]) for i, j in zip(*np.triu_indices(dimensions + 1))))
+    """Per group and start its ``shells``, each with the count, sums and sums of products, as a triangle of a matrix."""
+    extended = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
+    moments = ", ".join(f"sum({extended[i]} * {extended[j]})" for i, j in zip(*np.triu_indices(dimensions + 1)))
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + _distance(dimensions))).alias("shell")
-    return rows.groupBy("group", shell).agg(moments.alias("moments"), F.max("log_determinant").alias("before"))
-
-
-def _estimate(
-    shells: pd.DataFrame, floors: np.ndarray, support: float, limit: float | None, consistency: float
-) -> pd.DataFrame:
-    """One group's estimate from its vectors within the limit, or without one from the nearest ``support`` of them."""
-    shells, dimensions = shells.sort_values("shell"), len(floors)
-    moments = np.stack(shells["moments"])
-    counts = moments[:, 0]
-    weights = np.clip((math.ceil(support * counts.sum()) - np.cumsum(counts)) / counts + 1, 0, 1)
-    if limit:
-        within = np.clip(_SHELLS_PER_DOUBLING * math.log2(1 + limit) - shells["shell"].to_numpy(), 0, 1)
-        weights = within if within.any() else weights
-
-    sums = np.zeros((dimensions + 1, dimensions + 1))
-    sums[np.triu_indices(dimensions + 1)] = weights @ moments
-    means = (sums + np.triu(sums, 1).T) / sums[0, 0]
-    centre = means[0, 1:]
-    scatter = consistency * (means[1:, 1:] - np.outer(centre, centre)) + np.diag(floors**2)
-    log_determinant = np.linalg.slogdet(scatter)[1]
-    group, change = shells["group"].iloc[0], abs(log_determinant - shells["before"].iloc[0])
-    return pd.DataFrame([(group, int(counts.sum()), centre, np.linalg.inv(scatter).ravel(), log_determinant, change)])
+    shells = rows.groupBy(*_RUN, "log_determinant", shell).agg(F.expr(f"array({moments}) AS moments"))
+    return shells.groupBy(*_RUN, "log_determinant").agg(F.expr("sort_array(collect_list((shell, moments))) AS shells"))
+
+
+@dataclass(frozen=True)
+class _Concentration:
+    """A step from the nearest ``support`` of each group, or with a ``coverage`` from all that lie within its limit."""
+
+    floors: np.ndarray
+    support: float
+    imagined_rows: float
+    coverage: float | None
+
+    def estimates(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row has a group's shells, and the ``centre`` and ``scatter`` of its parent if it has one."""
+        share, size = self.coverage or self.support, len(self.floors)
+        limit = chi_square_limit(share, size)
+        # The inner part of a normal distribution scatters less than the whole, by a known factor.
+        consistency = share / chi_square_share(limit, size + 2)
+        for runs in batches:
+            has_parent = np.asarray(runs["centre"].is_valid())
+            prior_centre, prior_scatter = np.zeros((len(runs), size)), np.zeros((len(runs), size, size))
+            prior_centre[has_parent] = runs["centre"].flatten().to_numpy().reshape(-1, size)
+            prior_scatter[has_parent] = runs["scatter"].flatten().to_numpy().reshape(-1, size, size)
+            n_rows, sums = self._chosen_sums(runs["shells"], has_parent * self.imagined_rows, limit)
+
+            means = sums / np.maximum(sums[:, :1, :1], 1e-300)
+            own_scatter = consistency * (means[:, 1:, 1:] - _outer(means[:, 0, 1:])) + np.diag(self.floors**2)
+            weight = sums[:, :1, :1] / (sums[:, :1, :1] + self.imagined_rows * has_parent[:, None, None])
+            shift = means[:, 0, 1:] - prior_centre
+            scatter = weight * own_scatter + (1 - weight) * (prior_scatter + weight * _outer(shift))
+            log_determinant = np.linalg.slogdet(scatter)[1]
+            matrices = [to_column(own.reshape(len(runs), -1)) for own in (scatter, np.linalg.inv(scatter))]
+            fit = [to_column(prior_centre + weight[:, 0] * shift), *matrices, log_determinant]
+            change = np.abs(log_determinant - runs["log_determinant"].to_numpy())
+            yield pa.record_batch([*runs.select(_RUN).columns, n_rows, *fit, change], [*_RUN, "rows", *_FIT, "change"])
+
+    def _chosen_sums(self, shells: pa.Array, imagined: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each group's number of rows, and the matrix of the moments of those that are chosen."""
+        owners, offsets = pc.list_parent_indices(shells).to_numpy(), offsets_of(shells.value_lengths().to_numpy())
+        numbers, moments = shells.flatten().flatten()
+        moments = moments.flatten().to_numpy().reshape(len(owners), -1)
+        passed = np.concatenate([[0], np.cumsum(moments[:, 0])])
+        n_rows = np.diff(passed[offsets])
+        last_chosen = passed[offsets[:-1]] + self.support * (n_rows + imagined) - imagined
+        weights = np.clip((last_chosen[owners] - passed[:-1]) / moments[:, 0], 0, 1)
+        if self.coverage:
+            within = np.clip(_SHELLS_PER_DOUBLING * math.log2(1 + limit) - numbers.to_numpy(), 0, 1)
+            weights = np.where((sums_between(within, offsets) + imagined > 0)[owners], within, weights)
+        first, second = np.triu_indices(len(self.floors) + 1)
+        sums = np.zeros((len(shells), len(self.floors) + 1, len(self.floors) + 1))
+        sums[:, first, second] = sums[:, second, first] = sums_between(weights[:, None] * moments, offsets)
+        return n_rows.astype(np.int64), sums
+
+
+def _outer(vectors: np.ndarray) -> np.ndarray:
+    return vectors[:, :, None] * vectors[:, None, :]

@@ -1,5 +1,7 @@
 """Text statistics against SQL, and robust estimates against direct concentration steps."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,24 +15,57 @@ from tests.comparing import assert_same_rows, duck
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, documents, prose, with_clashing_columns
 
 
-def direct_mcd(points):
-    """The best of many runs of concentration steps, and then reweighting."""
+def distances(points, centre, scatter):
+    return np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(scatter), points - centre)
+
 
-    def estimate(chosen, share):
-        factor = share / chi_square_share(chi_square_limit(share, 2), 4)
-        return points[chosen].mean(axis=0), factor * np.cov(points[chosen].T, bias=True)
+def direct_mcd(points, floors=(0, 0), parent=None):
+    """The best of many runs of concentration steps, and that after reweighting. A parent counts as twelve more rows."""
+    size, imagined = points.shape[1], 12 if parent else 0
+    prior_centre, prior_scatter = parent or (0, 0)
 
-    def distances(centre, scatter):
-        return np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(scatter), points - centre)
+    def estimate(weights, share):
+        if not weights.any():
+            return parent
+        mean, total = np.average(points, 0, weights), weights.sum() + imagined
+        own = consistency(share, size) * np.cov(points.T, aweights=weights, bias=True) + np.diag(np.square(floors))
+        centre = (weights.sum() * mean + imagined * prior_centre) / total
+        parts = [(weights.sum(), own, mean - centre), (imagined, prior_scatter, prior_centre - centre)]
+        return centre, sum(rows * (scatter + np.outer(shift, shift)) for rows, scatter, shift in parts) / total
 
     found = []
-    for start in points[:: len(points) // 4]:
-        fit = start, np.eye(2)
-        for _ in range(12):
-            fit = estimate(distances(*fit).argsort()[: len(points) * 3 // 4], 0.75)
-        found.append(fit)
-    best = min(found, key=lambda fit: np.linalg.det(fit[1]))
-    return estimate(distances(*best) <= chi_square_limit(0.975, 2), 0.975)
+    for fit in [(start, np.diag(np.square(floors) + 1e-9)) for start in points[:: -(-len(points) // 4)]] + [parent]:
+        for _ in range(12 if fit else 0):
+            ranks = distances(points, *fit).argsort().argsort()
+            found.append(fit := estimate(np.clip(0.75 * (len(points) + imagined) - imagined - ranks, 0, 1), 0.75))
+    best = min(found[11::12], key=lambda fit: np.linalg.det(fit[1]))
+    return best, estimate(1.0 * (distances(points, *best) <= limit_of(0.975, size)), 0.975)
+
+
+limit_of = cache(chi_square_limit)
+
+
+@cache
+def consistency(share, size):
+    return share / chi_square_share(limit_of(share, size), size + 2)
+
+
+def direct_distances(rows):
+    """The distance of each row of a frame of statistics, by estimates for the corpus, its languages and their sources."""
+    words, lines = rows.n_words, rows.n_lines
+    shares = np.arcsin(np.sqrt([rows.n_symbols / rows.word_chars, rows.n_dup_lines / lines, rows.n_repeat_words / words]))
+    points = np.column_stack([np.log(words), np.log(rows.word_chars / words), *shares])
+    floors = np.sqrt(np.mean([1 / words, 1 / words, 0.25 / words, 0.25 / lines, 1.5 / words], axis=1))
+    corpus, found = direct_mcd(points, floors)[0], np.empty(len(rows))
+    languages = {lang: direct_mcd(points[own], floors, corpus)[0] for lang, own in rows.groupby("lang").indices.items()}
+    for (lang, _), own in rows.groupby(["lang", "source"]).indices.items():
+        found[own] = distances(points[own], *direct_mcd(points[own], floors, languages[lang])[1])
+    return found
+
+
+def with_symbols(seed):
+    """Deliberately corrupted text, made up for the tests."""
+    return prose(seed).replace(" ", " #$%")
 
 
 def test_chi_square_limits_are_those_of_the_tables():
@@ -51,9 +86,9 @@ def test_a_fifth_of_outliers_moves_no_estimate(spark, monkeypatch, huge):
     ]
     columns = {"group": np.repeat([0, 1], 2000), "vector": np.vstack(groups).tolist(), "place": np.arange(4000) % 2000}
     vectors = spark.createDataFrame(pa.table(columns)).repartition(3)
-    estimates = fit_mcd(vectors, floors=[0.01, 0.01])
+    estimates = fit_mcd(vectors.selectExpr("vector", "array(group) AS groups"), floors=[0.01, 0.01])
     for row in estimates.collect():
-        centre, scatter = direct_mcd(groups[row.group])
+        centre, scatter = direct_mcd(groups[row.group])[1]
         assert row.centre == pytest.approx(centre, abs=0.02)
         assert np.linalg.inv(np.reshape(row.precision, (2, 2))) == pytest.approx(scatter, rel=0.03)
     assert with_distance(vectors, estimates, 2).where("(distance > 25) != (place >= 1600)").count() == 0
@@ -67,23 +102,32 @@ def test_statistics_of_odd_and_very_long_texts_equal_their_sql(spark, tmp_path):
     assert_same_rows(measured, duck(tmp_path, queries_sql.TEXT_STATISTICS))
 
 
-def test_each_document_is_judged_among_its_own_kind(spark):
-    def with_symbols(seed):
-        return prose(seed).replace(" ", " #")
-
-    rows = [("en", "news", prose(k), True) for k in range(60)]
-    rows += [("en", "code", with_symbols(k), True) for k in range(15)]
-    rows += [("en", "news", with_symbols(70), False), ("en", "code", prose(71), False), ("en", "news", None, False)]
-    rows += [("en", None, with_symbols(72), False), ("en", "rare", prose(73), True)]
-    rows += [("zz", "en", with_symbols(74), True)] + [(None, None, prose(75), True)] * 20
+def test_each_document_is_judged_among_its_own_kind_however_small_that_is(spark, tmp_path):
+    rows = [("en", "code", with_symbols(k % 15), True) for k in range(900)] + [("en", "code", prose(71), False)]
+    for size in (1, 2, 5, 49, 50, 4000):
+        rows += [("en", f"news {size}", prose(k % 60), True) for k in range(size - 1)]
+        rows += [("en", f"news {size}", with_symbols(70), False)]
+    rows += [("en", "news 50", None, False), ("en", None, with_symbols(72), False), ("en", "rare", prose(73), True)]
+    rows += [("zz", "en", with_symbols(74), False), ("yy", "en", prose(76), True)] + [(None, None, prose(75), True)] * 20
     langs, sources, texts, _ = zip(*rows)
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts], lang=langs, source=sources))
-    measured = stored(measure_texts(docs), "measured")
-    found = QualityNorms.fit(measured, min_documents=10).judge(measured).collect()
+    measured = stored(measure_texts(docs.selectExpr("*", "'own' AS kept", "1 AS distance", "'x' AS n_words")), "measured")
+    norms = QualityNorms.fit(measured)
+    found = norms.judge(measured).collect()
     assert len(found) == len(rows) and {(row.lang, row.source, row.text, row.kept) for row in found} == set(rows)
-    assert [row.distance for row in found if row.source == "en" or row.base_failed] == [None, None]
+    assert all((row.distance is None) == row.base_failed for row in found)
     assert_own_columns_untouched(found)
 
+    norms.save(str(tmp_path / "norms"))
+    later = documents(spark, [prose(80), with_symbols(81)] * 2, lang=["en", "en", "new", "new"], source=["new"] * 4)
+    judged = QualityNorms.load(spark, str(tmp_path / "norms")).judge(measure_texts(later))
+    assert [row.kept for row in judged.orderBy("doc_id").collect()] == [True, False] * 2
+
+
+def test_too_few_steps_are_reported(spark, caplog):
+    fit_mcd(spark.range(50).selectExpr("array(double(id)) AS vector", "array(0L) AS groups"), [0.1], max_steps=1)
+    assert "still changing after 1 steps" in caplog.text
+
 
 def test_no_documents(spark):
     measured = measure_texts(documents(spark, [], lang=[], source=[]))
@@ -96,3 +140,9 @@ def test_the_report_has_exact_statistics_and_keeps_just_the_good_documents(spark
     found = report.join(table(spark, medium_tables, "labels"), "doc_id").toPandas()
     kept = found[~found.base_failed].groupby("quality").kept.mean()
     assert not found[found.base_failed].kept.any() and kept[0] < 0.05 and kept[1] > 0.98
+
+    measured = measure_texts(table(spark, medium_tables, "documents")).where("NOT base_failed")
+    rows = measured.drop("text").join(report.select("doc_id", "kept", "distance"), "doc_id").toPandas()
+    direct, limit = direct_distances(rows), chi_square_limit(1 - 1e-8, 5)
+    assert np.median(np.abs(np.log(rows.distance / direct))) < 0.02
+    assert (rows.kept == (direct <= limit))[np.abs(np.log(direct / limit)) > 0.1].all()
