@@ -9,9 +9,10 @@ compared word for word, so a collision of hashes never marks a document.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redloom.llm.bloom import screened_join
 from redloom.llm.rows import KEY, document_key, lower_ascii, packed, project, text_or_empty, unpacked, with_new_text
 from redloom.operators.joins import fits_broadcast
-from redloom.session import stored
+from redloom.session import interim_tables, stored
 
 # Listed one by one, as Java then looks a character up in a table. Ranges it tries in turn, several times slower.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -30,20 +31,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     but is not listed. An empty benchmark marks nothing, and no documents give no rows.
     """
     counted = packed(docs, **document_key(), n_words=F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
-    found = counted.join(_hits(docs, benchmark, window_words), KEY, "left")
+    found = screened_join(counted, _hits(docs, benchmark, window_words), KEY)
     arrays = {name: F.coalesce(name, F.array()) for name in ["hit_words", "item_ids"]}
     return unpacked(found, n_words=F.col("n_words"), **arrays)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    hits = _hits(docs, benchmark, window_words).select(*KEY)
-    return unpacked(packed(docs, **document_key()).join(hits, KEY, "left_anti"))
+    hits = _hits(docs, benchmark, window_words).selectExpr(*KEY, "true AS is_hit")
+    return unpacked(screened_join(packed(docs, **document_key()), hits, KEY).where("is_hit IS NULL"))
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """All rows, without the words that ``find_contamination`` marks and the separators that follow them."""
-    found = packed(docs, **document_key()).join(_hits(docs, benchmark, window_words), KEY, "left")
+    found = screened_join(packed(docs, **document_key()), _hits(docs, benchmark, window_words), KEY)
     text, is_hit = F.col("row.text"), F.col("hit_words").isNotNull()
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     kept = F.expr("transform(array_except(sequence(1, size(pieces)), hit_words), word -> element_at(pieces, word))")
@@ -57,15 +58,15 @@ def _words() -> Column:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """``hit_words`` and ``item_ids`` by document key, for the documents that have any."""
-    known = stored(_benchmark_windows(benchmark, window_words), "benchmark-windows")
-    candidates = _candidates(project(docs, "text", **document_key()), known)
-    verified = candidates.join(known, "window")
     covered = F.expr("sequence(start, start + size(window) - 1)")
     united = [
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(values)))).alias(name)
         for name, values in [("hit_words", covered), ("item_ids", "item_ids")]
     ]
-    return stored(verified.groupBy(*KEY).agg(*united), "benchmark-hits")
+    with interim_tables(docs.sparkSession) as store:
+        known = store(_benchmark_windows(benchmark, window_words), "benchmark-windows")
+        verified = _candidates(project(docs, "text", **document_key()), known).join(known, "window")
+        return stored(verified.groupBy(*KEY).agg(*united), "benchmark-hits")
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -82,8 +83,16 @@ def _candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
     def worded(rows: DataFrame) -> DataFrame:
         return rows.withColumn("words", _words()).drop("text")
 
-    every_length = worded(texts).withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-    scanned = _windows(every_length).withColumn("hash", F.xxhash64("window"))
+    if len(lengths) > 1 and fits_broadcast(entries, entry_bytes=32):
+        # Short items add lengths. Each is tried only at the words with which a known window of that length begins.
+        openings = known.groupBy(F.xxhash64(F.col("window")[0]).alias("opening"))
+        openings = F.broadcast(openings.agg(F.collect_set(F.size("window")).alias("lengths")))
+        places = worded(texts).selectExpr("*", "posexplode(words)").withColumn("opening", F.xxhash64("col"))
+        begun = places.join(openings, "opening").selectExpr(*KEY, "words", "pos + 1 AS start", "explode(lengths) length")
+        scanned = begun.where("start + length <= size(words) + 1").selectExpr("*", "slice(words, start, length) window")
+    else:
+        scanned = _windows(worded(texts).withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
+    scanned = scanned.withColumn("hash", F.xxhash64("window"))
     if fits_broadcast(entries, entry_bytes=8):
         return scanned.join(F.broadcast(hashes), "hash", "left_semi").select(*KEY, "start", "window")
 

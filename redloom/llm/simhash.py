@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from redloom.functions.expressions import quoted
+from redloom.llm.bloom import screened_join
 from redloom.llm.components import connected_components, unite
 from redloom.llm.golay import INDEX_BITS, nearby_codewords
 from redloom.llm.rows import KEY, document_key, packed, project, text_or_empty, unpacked
 from redloom.llm.texts import block_udf, whole_groups
+from redloom.operators.joins import salted_join
 from redloom.session import Store, interim_tables, stored
 
 HASH_SEED = 42
@@ -65,19 +66,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     each get a result, and an id that two texts share does not link them. An empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
-    found = prints.join(_leaders(prints, max_distance), "fingerprint")
+    found = salted_join(prints, _leaders(prints, max_distance), ["fingerprint"])
     return project(found, "doc_id", "fingerprint", component_id=F.col("leader.doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: the first by ``document_key``.
 
-    Among rows with the same id and text, a hash of all their values decides.
+    Among rows with the same id and text, a hash of all their values decides. Rows without a near copy are not shuffled.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).where("leads").select("leader.*")
-    others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
-    rows = packed(docs, **document_key(), tie=F.xxhash64(F.to_json(others)))
-    return unpacked(rows.groupBy(*KEY).agg(F.min_by("row", "tie").alias("row")).join(leaders, KEY, "left_semi"))
+    with interim_tables(docs.sparkSession) as store:
+        prints = _fingerprints(docs, shingle_words, store)
+        leaders = _leaders(prints, max_distance, store).where("leads").select("leader.id", "leader.variant", "leads")
+        fates = prints.groupBy(*KEY).count().join(leaders, KEY, "left").fillna({"leads": False})
+        affected = stored(fates.where("`count` > 1 OR NOT leads").drop("count"), "near-copies")
+    rows = screened_join(packed(docs, **document_key()), affected, KEY)
+    kept = rows.where("leads IS NULL").select("row")
+    if not affected.where("leads").isEmpty():
+        tie = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+        kept = kept.union(rows.where("leads").groupBy(*KEY).agg(F.min_by("row", tie)).drop(*KEY))
+    return unpacked(kept)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 3, store: Store = stored) -> DataFrame:
@@ -153,18 +161,18 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, shingle_words: int, store: Store = stored) -> DataFrame:
     prints = project(docs, "doc_id", **document_key(), fingerprint=fingerprint(text_or_empty(), shingle_words))
-    return stored(prints, "fingerprints")
+    return store(prints, "fingerprints")
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+def _leaders(prints: DataFrame, max_distance: int, store: Store = stored) -> DataFrame:
     """For each distinct fingerprint, the key of its component's first document, and whether that one has it."""
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    with interim_tables(prints.sparkSession) as store:
-        distinct = store(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-        linked = connected_components(link_fingerprints(distinct, max_distance, store), store)
+    with interim_tables(prints.sparkSession) as interim:
+        distinct = interim(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+        linked = connected_components(link_fingerprints(distinct, max_distance, interim), interim)
         members = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
-        members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")
-    leaders = stored(members.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    return members.join(leaders, "component").selectExpr("fingerprint", "leader", "first = leader AS leads")
+        members = store(members.withColumn("component", F.coalesce("component", "fingerprint")), "components")
+    leaders = store(members.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    return salted_join(members, leaders, ["component"]).selectExpr("fingerprint", "leader", "first = leader AS leads")

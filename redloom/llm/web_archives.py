@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from redloom.llm.bloom import screened_join
 from redloom.llm.rows import packed, project, text_or_empty, unpacked
 from redloom.llm.texts import blocks
 from redloom.llm.warc import RECORD_SCHEMA, Capture, parse_index_line, parse_record
@@ -62,7 +63,7 @@ def write_archives(
     captures = project(pages, "page_id", "url", payload=payload, digest=F.sha2(payload, 256))
     copies = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     firsts = copies.agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    captures = captures.join(stored(firsts, "repeated-payloads"), "digest", "left")
+    captures = screened_join(captures, stored(firsts, "repeated-payloads"), ["digest"])
     captures = captures.withColumn("original", F.expr("if(page_id <=> first, NULL, first)")).select(*Capture._fields)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = captures.mapInArrow(partial(_write_package, root, date), "records bigint")

@@ -1,12 +1,15 @@
 """Benchmark passages in documents. The test items are made up."""
 
-from collections import Counter
+import hashlib
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from redloom.llm import queries, queries_sql
 from redloom.llm.decontamination import drop_contaminated, find_contamination, remove_contamination
+from tests.brute_force import rows_of
 from tests.comparing import assert_same_rows, duck
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_untouched, bag, documents, prose, with_clashing_columns
 
@@ -73,3 +76,21 @@ def test_the_report_on_the_standard_table(spark, medium_tables):
     expected = duck(medium_tables, queries_sql.BENCHMARK_OVERLAP)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(queries.benchmark_overlap(spark, medium_tables), expected)
+
+
+def test_the_report_is_that_of_a_direct_search_for_every_window(spark, medium_tables):
+    def words(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    items = defaultdict(set)
+    for item in rows_of(medium_tables, "benchmark"):
+        for start in range(max(len(own := words(item["text"])) - 9, bool(own))):
+            items[own[start : start + 10]].add(str(item["item_id"]))
+    expected, lengths = [], set(map(len, items))
+    for row in rows_of(medium_tables, "documents"):
+        own = words(row["text"])
+        spans = [(k, k + n) for n in lengths for k in range(len(own) - n + 1) if own[k : k + n] in items]
+        hit, found = {k for span in spans for k in range(*span)}, {i for span in spans for i in items[own[slice(*span)]]}
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected.append((row["doc_id"], len(own), len(hit), len(found), digest, bool(hit)))
+    assert sorted(queries.benchmark_overlap(spark, medium_tables).collect()) == sorted(expected)

@@ -1,6 +1,7 @@
 """ZIP directories, WARC records and whole packages. All pages and records are made up."""
 
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -139,3 +140,20 @@ def test_the_report_equals_its_sql(spark, small_tables, tmp_path, rows):
         pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     folder = small_tables if rows is None else str(tmp_path)
     assert_same_rows(queries.archived_pages(spark, folder), duck(folder, queries_sql.ARCHIVED_PAGES))
+
+
+def test_a_payload_that_half_the_pages_have_is_split_among_tasks_and_reported_as_directly_worked_out(
+    spark, tmp_path, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr("redloom.llm.bloom.FEW_BYTES", 0)
+    rows = [(k, f"http://example.org/{k}", "é" * 50 if k % 2 else f"{k % 10}" * (96 + k % 10)) for k in range(80)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    expected, firsts = [], {}
+    for page_id, _, html in rows:
+        first = firsts.setdefault(html, page_id) if len(payload := html.encode()) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert sorted(queries.archived_pages(spark, str(tmp_path)).collect()) == expected
+
+    write_archives(pages(spark, rows[1::2]), str(tmp_path / "hot"))
+    assert len([path for path in (tmp_path / "hot").iterdir() if not path.name.startswith(".")]) > 4
