@@ -15,6 +15,7 @@ from redloom.llm.quality_rules import QualityNorms, measure_texts
 from redloom.llm.repeats import find_repeats
 from redloom.llm.rows import project
 from redloom.llm.simhash import near_duplicate_groups
+from redloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from redloom.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from redloom.operators.joins import spread
 from redloom.plans.tables import table
@@ -22,6 +23,14 @@ from redloom.session import Store, interim_tables, scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+URL_RULES = [
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
+
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 100-byte strings that occur earlier, and a digest of the rest."""
@@ -72,12 +81,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page."""
-    pages = MainTextExtractor.standard(spark).extract(spread(table(spark, folder, "pages")))
+def page_texts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The main text of every page, by a saved extractor or else by the standard one."""
+    extractor = MainTextExtractor.load(spark, model_path) if model_path else MainTextExtractor.standard(spark)
+    pages = extractor.extract(spread(table(spark, folder, "pages")))
     return project(pages, "page_id", "url", "text", n_chars=F.length("text").cast("long"))
 
 
+def url_verdicts(spark: SparkSession, folder: str, banned: DataFrame | None = None) -> DataFrame:
+    """Every page's verdict by the ``URL_RULES``, or else by a list of URLs: by default the table ``banned_urls``."""
+    banned = table(spark, folder, "banned_urls") if banned is None else banned
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES, banned).drop("url")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the text that they decode to."""
     return token_report(_documents(spark, folder)).drop("token_bytes")

@@ -69,3 +69,21 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tok
     sum(log10((coalesce(uses, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), sizes
 GROUP BY ALL"""
+
+VERDICTS_BY_RULE = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, p.host, p.path,
+       arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+       arg_max(r.verdict, length(r.host || r.path)) AS verdict
+FROM parts p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+GROUP BY ALL
+"""

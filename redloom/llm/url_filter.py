@@ -1,8 +1,8 @@
 """Allowing and blocking pages by their URL: by rules on host and path, and by a list of banned URLs.
 
 The list may have billions of entries. Its Bloom filter clears nearly all other pages where they are
-read. Only possible hits are shuffled, into an exact hash join with the list that removes the filter's
-mistakes.
+read. Only the URLs of possible hits are shuffled, into an exact hash join with the list that removes the filter's
+mistakes. Those that are confirmed then go back to their pages, whose other columns stay where they are.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redloom.llm.bloom import BlockedBloomFilter
+from redloom.llm.bloom import BlockedBloomFilter, screened_join
 from redloom.llm.rows import lower_ascii, packed, project, unpacked
-from redloom.session import stored
+from redloom.operators.joins import salted_join
+from redloom.session import interim_tables, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -52,18 +53,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], banned: DataFrame, bits_
 
     A null URL, or one without ``://``, has an empty host and path and is allowed, and in the list it
     bans nothing. Repeated pages each get a verdict, and repeats in the list change nothing. URLs may
-    be of any length, and either table may be empty.
+    be of any length, and either table may be empty. Columns named like the results are replaced.
     """
     url = F.col("url")
-    rows = packed(pages, host=url_host(url), path=url_path(url), canonical=canonical_url(url))
-    host, path, ruling, listed = map(F.col, ["host", "path", "ruling", "listed"])
+    rows = packed(pages, url=url, host=url_host(url), path=url_path(url))
+    rows = screened_join(rows, listed_urls(pages, banned, bits_per_url).withColumn("listed", F.lit(True)), ["url"])
+    host, path, ruling, listed = F.col("host"), F.col("path"), F.col("ruling"), F.col("listed").isNotNull()
     longest_first = sorted(rules, key=lambda rule: -len(str(rule)))
     rulings = [F.when(rule.fits(host, path), F.lit([str(rule), rule.verdict])) for rule in longest_first]
     by_list = F.array(F.lit(None), F.when(listed, BLOCK).otherwise(ALLOW))
-    rows = _mark_listed(rows, banned, bits_per_url).withColumn("ruling", F.coalesce(*rulings, by_list))
+    rows = rows.withColumn("ruling", F.coalesce(*rulings, by_list))
     return unpacked(rows, host=host, path=path, rule=ruling[0], verdict=ruling[1], listed=listed)
 
 
+def listed_urls(pages: DataFrame, banned: DataFrame, bits_per_url: int = 16) -> DataFrame:
+    """Each distinct ``url`` of the pages that means one of the ``banned``. Every URL is made canonical only once."""
+    canonical = canonical_url(F.col("url"))
+    with interim_tables(pages.sparkSession) as store:
+        entries = store(project(banned, canonical=canonical).distinct(), "banned-urls")
+        # As the output of a generator it is not worked out again for each use in the probe.
+        spellings = pages.select("url", F.explode(F.array(canonical)).alias("canonical"))
+        screen = BlockedBloomFilter.of(entries, "canonical", bits_per_url, store)
+        possible = store(screen.probe(spellings, "canonical", "maybe", store).where("maybe").distinct(), "possible-hits")
+        return stored(salted_join(possible, entries, ["canonical"], hint="shuffle_hash").select("url"), "listed-urls")
+
+
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z lower-cased."""
     return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
@@ -101,11 +115,3 @@ def _resolved(path: Column) -> Column:
     segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
     backwards = F.aggregate(F.reverse(segments), F.expr("struct(0 AS owed, string(NULL) AS rest)"), step_back)
     return F.when(path.contains(".."), F.concat_ws("", backwards["rest"])).otherwise(F.array_join(segments, "/"))
-
-
-def _mark_listed(rows: DataFrame, banned: DataFrame, bits_per_url: int) -> DataFrame:
-    entries = stored(project(banned, canonical=canonical_url(F.col("url"))).dropna().distinct(), "banned-urls")
-    probed = BlockedBloomFilter.of(entries, "canonical", bits_per_url).probe(rows, "canonical", "maybe")
-    exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = probed.where("maybe").join(exact, "canonical", "left").fillna({"listed": False})
-    return checked.unionByName(probed.where("NOT maybe").withColumn("listed", F.lit(False)))

@@ -1,10 +1,13 @@
 """Properties of the corpus operators' plans that matter on large data."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 
-from redloom.llm import decontamination, queries
+from redloom.llm import bloom, decontamination, queries
+from redloom.llm.hidden_markov import HiddenMarkovModel, TokenBlocks
+from redloom.llm.simhash import drop_near_duplicates
 from redloom.llm.url_filter import judge_urls
 from redloom.plans.tables import table
 from tests.test_physical_plans import shuffled_columns
@@ -25,6 +28,7 @@ def plan(capsys, session_settings, monkeypatch):
 
 def test_decontamination_runs_no_python_and_shuffles_no_text(spark, small_tables, plan, monkeypatch):
     monkeypatch.setattr(decontamination, "stored", lambda rows, purpose: rows)
+    monkeypatch.setattr(decontamination, "interim_tables", lambda spark: nullcontext(decontamination.stored))
     text = plan(queries.benchmark_overlap(spark, small_tables))
     assert "BroadcastHashJoin LeftSemi" in text and not re.search("Python|Pandas|Arrow|RDD", text)
     assert not {"row", "text", "words"} & shuffled_columns(text)
@@ -37,9 +41,28 @@ def test_applying_a_model_is_one_pass_over_id_and_text(spark, small_tables, plan
     assert "Exchange" not in text and text.count("by_block(") == 1
 
 
-def test_only_possible_hits_of_the_bloom_filter_are_shuffled(spark, small_tables, plan):
+def test_judging_urls_reads_no_html_and_shuffles_no_page(spark, small_tables, plan):
     pages = table(spark, small_tables, "pages")
     text = plan(judge_urls(pages, [], pages.limit(3)).select("page_id", "verdict"))
-    checked, cleared = text.split("\n\n")[0].split("\n   +- ")
-    assert "ShuffledHashJoin" in checked and "Exchange" not in cleared.replace("BroadcastExchange", "")
-    assert "html" not in text
+    assert "html" not in text and not shuffled_columns(text)
+
+
+@pytest.mark.parametrize("stage", ["near copies", "benchmark"])
+def test_only_rows_that_a_bloom_filter_lets_through_carry_text_into_a_shuffle(
+    spark, medium_tables, plan, monkeypatch, stage
+):
+    def kept():
+        docs, benchmark = (table(spark, medium_tables, name) for name in ("documents", "benchmark"))
+        return drop_near_duplicates(docs) if stage == "near copies" else decontamination.drop_contaminated(docs, benchmark)
+
+    assert not shuffled_columns(plan(by_broadcast := kept()))
+    monkeypatch.setattr(bloom, "FEW_BYTES", 0)
+    checked, cleared = plan(screened := kept()).split("\n\n")[0].split("\n   +- ")
+    assert "SortMergeJoin" in checked and "Exchange" not in cleared.replace("BroadcastExchange", "")
+    assert sorted(screened.collect()) == sorted(by_broadcast.collect())
+
+
+def test_the_hidden_markov_model_shuffles_no_tokens(spark, small_tables, plan):
+    tokens = TokenBlocks.of(table(spark, small_tables, "documents"))
+    moved = shuffled_columns(plan(HiddenMarkovModel.fit(tokens, iterations=1).score(tokens)))
+    assert "counts" in moved and "codes" not in moved

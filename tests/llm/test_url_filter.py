@@ -1,13 +1,16 @@
 """Rules, canonical URLs and the Bloom filter. All URLs are made up."""
 
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from redloom.llm import bloom
+from redloom.llm import bloom, queries, queries_sql
 from redloom.llm.bloom import BlockedBloomFilter
 from redloom.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
+from redloom.plans.tables import table
+from tests.comparing import assert_same_rows, duck
 from tests.llm.corpora import assert_own_columns_untouched, bag, with_clashing_columns
 
 RULES = [Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/")]
@@ -59,8 +62,36 @@ def test_the_filter_misses_nothing_and_seldom_errs(spark):
     assert hits[True] == 10_000 and 0 < hits[False] < 150
 
 
+def test_a_list_of_ten_times_what_can_be_broadcast_still_clears_nearly_all_others(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 100)
+    values = spark.range(80_000).selectExpr("id", "concat('v', id) AS value")
+    screen = BlockedBloomFilter.of(values.where("id < 32000"), "value")
+    probed = screen.probe(values.where("id >= 31000"), "value", "maybe")
+    hits = dict(probed.where("maybe").groupBy(F.expr("id < 32000")).count().collect())
+    assert screen.size == 10 * bloom.MAX_BLOCKS and hits[True] == 1000 and hits[False] < 0.003 * 48_000
+
+
+def test_the_report_is_that_of_a_direct_version(spark, medium_tables, tmp_path, as_if_huge):
+    pages = table(spark, medium_tables, "pages")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    respelled = "concat('FTP://', substring_index(substring_index(url, '://', -1), '#', 1), '#other') AS url"
+    pages.where("page_id % 3 = 0").selectExpr(respelled).write.parquet(f"{tmp_path}/banned_urls.parquet")
+    expected = []
+    for page_id, url in pages.select("page_id", "url").collect():
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [own for own in queries.URL_RULES if f".{host}".endswith(f".{own.host}") and path.startswith(own.path)]
+        rule = max(fitting, key=lambda own: len(own.host + own.path), default=None)
+        ruling = (rule.host + rule.path, rule.verdict) if rule else (None, ALLOW if page_id % 3 else BLOCK)
+        expected.append((page_id, host, path, *ruling))
+    report = queries.url_verdicts(spark, str(tmp_path))
+    assert sorted(report.drop("listed").collect()) == sorted(expected)
+    by_rule = report.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS verdict")
+    assert_same_rows(by_rule, duck(medium_tables, queries_sql.VERDICTS_BY_RULE))
+
+
 def test_the_exact_join_undoes_the_mistakes_of_an_overfull_filter(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(bloom, "FEW_BYTES", 0)
     pages = spark.range(3000).selectExpr("id", "concat('http://example.org/', id) AS url")
     judged = judge_urls(pages, [], pages.where("id < 1000"))
     assert sorted(judged.groupBy(F.expr("id < 1000"), "verdict").count().collect()) == [
