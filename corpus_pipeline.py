@@ -11,6 +11,8 @@ import argparse
 import hashlib
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,13 @@ from redloom.llm.repeats import remove_repeats
 from redloom.llm.simhash import drop_near_duplicates
 from redloom.llm.stages import FinishedStage, run_stages, table_stamp
 from redloom.plans.tables import table, table_path
-from redloom.session import build_session, stored
+from redloom.session import build_session, interim_tables, scratch_scope, shared_folder, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and empty texts included. Repeated rows share their fate."""
-    return quality_classifier(docs, sf_dir).filter(docs)
+    with interim_tables(spark) as store:
+        return quality_classifier(docs, sf_dir, store).filter(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet, and read by the next."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet, and read by the next.
+
+    A result, and all that its stage stored on the way, is removed once it has been used. Only the last one stays.
+    """
+    docs, for_good = table(spark, sf_dir, "documents"), partial(stored, folder=shared_folder(spark))
+    with ExitStack() as in_use:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with in_use.pop_all():
+                store = for_good if number == len(STAGES) else in_use.enter_context(interim_tables(spark))
+                with scratch_scope(spark):
+                    docs = store(stage(spark, docs, sf_dir), name)
     return docs
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from redloom.llm.queries import TOKENIZER_FILE
-from redloom.session import stored
+from redloom.session import shared_folder, stored
 from tests.llm.corpora import assert_own_columns_untouched, bag, documents, prose, with_clashing_columns
 
 ITEM, PASSAGE, LONG = prose(1001, 30), prose(1002, 60), prose(1003, 60_000)
@@ -75,3 +76,10 @@ def test_most_good_documents_of_the_standard_table_arrive_and_hardly_any_junk(sp
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet").toPandas()
     shares = labels.doc_id.isin(arrived).groupby(labels.quality).mean()
     assert arrived.is_unique and shares[0] < 0.05 and shares[1] > 0.85
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small_tables):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    tokens = corpus_pipeline.run(spark, small_tables)
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["bpe_encoding"] and tokens.count() > 100
