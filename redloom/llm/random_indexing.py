@@ -32,12 +32,21 @@ from redloom.llm.texts import (
     cut_bytes,
     mix,
     offsets_of,
+    release_memory,
     split_words,
     sums_between,
     word_hashes,
 )
 from redloom.llm.vocabulary import complete_sums, frequent_rows, list_rare
-from redloom.llm.word_shards import SHUFFLE_PARTITIONS, add_parcels, decompress, parcel_schema, parcels, sum_by_key
+from redloom.llm.word_shards import (
+    SHUFFLE_PARTITIONS,
+    add_parcels,
+    decompress,
+    find_keys,
+    parcel_schema,
+    parcels,
+    sum_by_key,
+)
 from redloom.operators.joins import salted_join
 from redloom.session import Store, interim_tables, stored
 
@@ -46,10 +55,12 @@ CONTEXT_WORDS = 2
 DIMENSIONS = 24
 BROADCAST_WORDS = 2**19
 
-# A context vector is kept as whole numbers, at this length. The squares of so many words still add up exactly as singles.
+# A context vector is kept as whole numbers, at this length. The squares of so many still add up exactly as singles.
 LENGTH, _WORDS_AT_ONCE = 63, 4096
 # A task sends its sums to the shards when it holds so many entries.
 _TASK_ENTRIES = 2**19
+# A task adds up one shard at a time, so several small ones take less memory and share the work more evenly.
+_SHARDS_PER_PARTITION = 4
 
 _NOT_ASCII = bytes(range(128, 256))
 _LOWER, _UPPER, _DIGITS = ascii_lowercase.encode() + _NOT_ASCII, ascii_uppercase.encode(), digits.encode()
@@ -59,7 +70,7 @@ _BYTE_KINDS = byte_classes(3, {_LOWER: 0, _UPPER: 1, _DIGITS: 2})
 _CONTEXTS = {"uses": np.dtype(np.int64), "sums": np.dtype((np.int64, DIMENSIONS))}
 _SUMS = "struct<n_words: bigint, own: binary, moments: array<bigint>, rare: array<struct<word: bigint, uses: int>>>"
 
-# A text is described by the mean and the spread of both kinds of vector, and by how far words are from their neighbours.
+# A text is described by the mean and spread of both kinds of vector, and by how far words are from their neighbours.
 POOLED_SIZE = (4 + CONTEXT_WORDS) * DIMENSIONS
 
 # Takes the pooled vectors of some texts and their numbers of words to one value for each.
@@ -67,7 +78,7 @@ Judge = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 
 def index_vectors(words: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of words, and their index vectors. A shape is the kinds of the first and last byte, and a length class."""
+    """The keys and index vectors of words. A shape is the kinds of the first and last byte, and a class of length."""
     keys, (data, offsets) = word_hashes(words), byte_view(words)
     lengths = np.minimum(np.log2(np.diff(offsets)).astype(np.uint64), 7)
     shapes = (_BYTE_KINDS[data[offsets[:-1]]] * 4 + _BYTE_KINDS[data[offsets[1:] - 1]]) * 8 + lengths
@@ -88,12 +99,12 @@ class FrequentWords:
     seed: int
 
     def sums(self, texts: pa.Array) -> pa.Array:
-        """Per text: what its index vectors say, the ``moments`` of its frequent words' contexts, and its other words."""
+        """Per text: what its index vectors say, the ``moments`` of its frequent words' contexts, and the others."""
         words = split_words(texts, _WORD_CLASSES)
         keys, own = index_vectors(words.distinct, self.seed)
-        places, vectors = np.searchsorted(self.keys, keys), np.zeros((len(keys), 2, DIMENSIONS), np.float32)
-        is_frequent = np.searchsorted(self.keys, keys, side="right") > places
-        vectors[:, 0], vectors[is_frequent, 1] = own, self.contexts[places[is_frequent]]
+        (frequent, places), vectors = find_keys(keys, self.keys), np.zeros((len(keys), 2, DIMENSIONS), np.float32)
+        is_rare = np.ones(len(keys), bool)
+        vectors[:, 0], vectors[frequent, 1], is_rare[frequent] = own, self.contexts[places], False
 
         moments, steps = np.zeros((len(texts), 2, 2, DIMENSIONS)), np.zeros((len(texts), CONTEXT_WORDS, DIMENSIONS))
         for text, (first, end) in enumerate(zip(words.offsets.tolist(), words.offsets[1:].tolist())):
@@ -111,14 +122,14 @@ class FrequentWords:
             words.counts,
             _as_bytes(described.astype(np.float16)),
             to_column(moments[:, :, 1].reshape(len(texts), -1).astype(np.int64)),
-            list_rare(words, ~is_frequent, pa.array(keys.view(np.int64))),
+            list_rare(words, is_rare, pa.array(keys.view(np.int64))),
         ]
         return pa.StructArray.from_arrays(columns, ["n_words", "own", "moments", "rare"])
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The ``table`` of every ``word``'s key, ``uses`` and ``context``, its frequent part, and whether that is all of it."""
+    """The ``table`` of every ``word``'s key, ``uses`` and ``context``, its frequent part, and whether that is all."""
 
     table: DataFrame
     frequent: FrequentWords
@@ -126,9 +137,9 @@ class WordVectors:
 
     @classmethod
     def fit(cls, docs: DataFrame, seed: int = 0, broadcast_words: int = BROADCAST_WORDS, store: Store = stored) -> Self:
-        """Learn from every word of every text, in one pass. The sums are whole numbers, so partitioning is immaterial."""
+        """Learn from every word of every text, in one pass. The sums are whole numbers, whatever the partitioning."""
         spark, texts = docs.sparkSession, project(docs, text=text_or_empty())
-        n_shards = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        n_shards = _SHARDS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
         sent = texts.mapInArrow(partial(_sum_contexts, seed, n_shards), parcel_schema(_CONTEXTS))
         with interim_tables(spark) as interim:
             totals = interim(add_parcels(sent, _CONTEXTS), "context-sums")
@@ -172,10 +183,12 @@ def _sum_contexts(seed: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -
     def sent() -> Iterator[pa.RecordBatch]:
         # A slice of the keys at a time, since the sums are widened as they are added.
         for high_bits in range(8):
-            parts = [{name: own[name][own["keys"] >> 61 == high_bits] for name in own} for own in waiting]
+            slices = (np.flatnonzero(own["keys"] >> 61 == high_bits) for own in waiting)
+            parts = [{name: own[name].take(rows, axis=0) for name in own} for own, rows in zip(waiting, slices)]
             if len((totals := sum_by_key(parts, _CONTEXTS))["keys"]):
                 yield pa.record_batch(parcels(totals.pop("keys"), n_shards, **totals))
         waiting.clear()
+        release_memory()
 
     waiting = []
     for block in (block for batch in batches for block in blocks(batch, "text")):
@@ -200,8 +213,12 @@ def _contexts_within(words: Words, seed: int) -> dict[str, np.ndarray]:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The keys, uses and sums of all words, a few thousand at a time."""
     for row in (row for batch in batches for row in batch.to_struct_array()):
-        yield [decompress(row[name].as_py(), dtype) for name, dtype in {"keys": np.int64, **_CONTEXTS}.items()]
+        columns = [decompress(row[name].as_py(), dtype) for name, dtype in {"keys": np.int64, **_CONTEXTS}.items()]
+        for start in range(0, len(columns[0]), _WORDS_AT_ONCE):
+            yield [column[start : start + _WORDS_AT_ONCE] for column in columns]
+    release_memory()
 
 
 def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +238,8 @@ def _rare_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers, sizes = np.unique(batch["number"].to_numpy(), return_counts=True)
         contexts = _as_matrix(batch["context"], np.int8, DIMENSIONS).astype(np.int64)
         terms = np.hstack([contexts, contexts**2]) * batch["uses"].to_numpy()[:, None]
-        yield pa.record_batch({"number": numbers, "moments": to_column(sums_between(terms, offsets_of(sizes), np.int64))})
+        moments = sums_between(terms, offsets_of(sizes), np.int64)
+        yield pa.record_batch({"number": numbers, "moments": to_column(moments)})
 
 
 def _pooled(sums: pa.Array, rest: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ no task holds more than one block or one shard, and no word is broadcast or reac
 """
 
 import math
+import struct
 from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -30,6 +31,9 @@ SHARD_WORDS = 2**17
 # The size of a vocabulary is estimated from so many of its smallest keys.
 SMALLEST_KEYS = 256
 
+# Compressed numbers begin with their count, the bytes kept of each, and whether they have signs.
+_HEADER = "<IB?"
+
 
 def shards_for(smallest: DataFrame) -> int:
     """Enough shards for the words of some blocks, from the ``SMALLEST_KEYS`` of each as fractions ``key`` of 2**64."""
@@ -39,15 +43,26 @@ def shards_for(smallest: DataFrame) -> int:
 
 
 def compress(values: np.ndarray) -> bytes:
-    """Numbers as bytes. Their first bytes go together, then their second and so on, since these are most alike."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+    """Numbers as bytes. Their first bytes go together, then their second and so on, since these are most alike.
+
+    Whole numbers get their sign as the lowest bit, if any is negative, and go without the bytes that none needs.
+    """
+    values, width = np.ravel(values), values.itemsize
+    if has_signs := values.dtype.kind == "i" and values.min(initial=0) < 0:
+        values = values << 1 ^ values >> 8 * width - 1
+    needed = max(math.ceil(int(values.view(f"u{width}").max(initial=0)).bit_length() / 8), 1)
+    planes = values.view(np.uint8).reshape(-1, width).T[:needed].tobytes()
+    return struct.pack(_HEADER, len(values), needed, has_signs) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def decompress(packed: bytes, dtype: np.dtype) -> np.ndarray:
     """The inverse of ``compress``."""
-    planes = np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"), np.uint8)
-    return np.frombuffer(np.column_stack(list(planes.reshape(np.dtype(dtype).base.itemsize, -1))).ravel(), dtype)
+    (size, needed, has_signs), width = struct.unpack_from(_HEADER, packed), np.dtype(dtype).base.itemsize
+    planes = np.frombuffer(pa.decompress(packed[struct.calcsize(_HEADER) :], size * needed, "zstd"), np.uint8)
+    values = np.zeros(size, f"u{width}")
+    for place, plane in enumerate(planes.reshape(needed, size)):
+        values.view(np.uint8)[place::width] = plane
+    return np.frombuffer(values >> 1 ^ -(values & 1) if has_signs else values, dtype)
 
 
 def parcel_schema(layout: Layout) -> str:
@@ -78,8 +93,17 @@ def unpack(rows: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([decompress(rows[name][row].as_py(), dtype) for row in in_order])
 
 
+def find_keys(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some keys are among rising known ones, and at which places. Searching in order spares the cache."""
+    order = np.argsort(keys)
+    places = np.searchsorted(known, keys[order])
+    within = np.flatnonzero(places < len(known))
+    found = within[known[places[within]] == keys[order[within]]]
+    return order[found], places[found]
+
+
 def sum_by_key(parts: list[dict[str, np.ndarray]], layout: Layout | None = None) -> dict[str, np.ndarray]:
-    """The distinct ``keys`` of some parts, rising, with the sums of their other arrays: doubles, or as a layout says."""
+    """The distinct ``keys`` of some parts, rising, with the sums of their other arrays: doubles, or as in a layout."""
     columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     keys, places = np.unique(columns.pop("keys"), return_inverse=True)
     sums = {"keys": keys}
@@ -135,10 +159,8 @@ def _arrays(parcel: dict, layout: Layout) -> dict[str, np.ndarray]:
 
 
 def _look_up(keys: np.ndarray, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    places = np.searchsorted(known["keys"], keys)
-    within = np.flatnonzero(places < len(known["keys"]))
-    found = within[known["keys"][places[within]] == keys[within]]
+    found, places = find_keys(keys, known["keys"])
     answers = {name: np.zeros((len(keys), *own.shape[1:]), own.dtype) for name, own in known.items() if name != "keys"}
     for name, values in answers.items():
-        values[found] = known[name].take(places[found], axis=0)
+        values[found] = known[name].take(places, axis=0)
     return answers
