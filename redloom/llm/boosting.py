@@ -1,6 +1,7 @@
 """Gradient-boosted trees for yes-or-no labels (Friedman 2001), fitted on histograms of a sample in memory."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -8,11 +9,10 @@ from redloom.llm.network import logistic
 
 BINS = 32
 LEARNING_RATE = 0.25
-LEAF_PENALTY = 1.0
+LEAF_PENALTY = 5.0
 
-# Each tree sees this share of the features, and about this many rows, those with large errors first.
-FEATURE_SHARE = 0.5
-ROWS_PER_TREE = 8000
+# Each tree sees this share of the features.
+FEATURE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -38,17 +38,28 @@ class BoostedTrees:
     trees: tuple[Tree, ...]
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, labels: np.ndarray, size: int = 80, depth: int = 5, seed: int = 0):
-        """Grow each tree by a Newton step on the log loss that the trees before it leave."""
+    def fit(
+        cls,
+        inputs: np.ndarray,
+        labels: np.ndarray,
+        size: int = 120,
+        depth: int = 6,
+        rows_per_tree: int = 8_000,
+        seed: int = 0,
+    ) -> Self:
+        """Grow each tree by a Newton step on the log loss that the trees before it leave.
+
+        A tree sees about ``rows_per_tree`` rows, drawn by the size of their errors and weighted to stand for all.
+        """
         random = np.random.default_rng(seed)
-        edges = np.quantile(inputs, np.arange(BINS - 1) / (BINS - 1), axis=0, method="lower").T
+        edges = np.array([np.quantile(own, np.arange(BINS - 1) / (BINS - 1), method="lower") for own in inputs.T])
         binned = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, inputs.T)])
         edges = np.column_stack([edges, np.full(len(edges), np.inf, inputs.dtype)])
         logits, trees = np.zeros(len(labels)), []
         for _ in range(size):
             probabilities = logistic(logits)
             gradients, curvatures = probabilities - labels, probabilities * (1 - probabilities)
-            chances = np.minimum(ROWS_PER_TREE * np.abs(gradients) / np.abs(gradients).sum(), 1)
+            chances = np.minimum(rows_per_tree * np.abs(gradients) / np.abs(gradients).sum(), 1)
             rows = np.flatnonzero(random.random(len(labels)) < chances)
             features = random.permutation(inputs.shape[1])[: int(np.ceil(FEATURE_SHARE * inputs.shape[1]))]
             derivatives = np.stack([gradients[rows], curvatures[rows]]) / chances[rows]
@@ -57,6 +68,15 @@ class BoostedTrees:
             logits += trees[-1].predict(inputs)
         return cls(tuple(trees))
 
+    def parts(self) -> dict[str, np.ndarray]:
+        """The trees as three matrices."""
+        return {name: np.array([vars(tree)[name] for tree in self.trees]) for name in vars(self.trees[0])}
+
+    @classmethod
+    def of_parts(cls, parts: dict[str, np.ndarray]) -> Self:
+        """The inverse of ``parts``."""
+        return cls(tuple(map(Tree, parts["features"], parts["thresholds"], parts["leaves"])))
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The log odds of label 1 for each row."""
         return sum(tree.predict(inputs) for tree in self.trees)

@@ -1,7 +1,8 @@
 """The block structure of HTML pages, however broken, as flat arrays of nodes in page order.
 
-A node is a block element, or a *text block*: the text between two borders of such elements. Inline
-markup only joins text. Scripts, styles and the like are skipped with their content.
+A node is a block element, an inline element whose attributes say something about it, or a *run* of text
+between two borders of such elements. The runs between two borders of block elements form a *block*.
+Other inline markup only joins text. Scripts, styles and the like are skipped with their content.
 """
 
 import re
@@ -9,12 +10,16 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 # Block elements by their role. Custom elements count as boxes, and all other tags as inline.
 TAG_ROLES = {
-    "box": "html head body div section center details summary figure figcaption hgroup",
+    "box": "html head body div center hgroup",
+    "section": "section details",
+    "figure": "figure figcaption summary",
     "article": "article",
     "main": "main",
     "paragraph": "p blockquote pre",
@@ -43,13 +48,28 @@ ATTRIBUTE_TOKENS = {
     "named_comments": "comment comments reply replies respond responses discussion",
 }
 
-MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_ROLES, *ATTRIBUTE_TOKENS, "hidden", "text"])}
+# Those of them that are also everyday words, and so turn up in the names of topics and of an article's own sections.
+EVERYDAY_TOKENS = """menu navigation skip banner logo copyright legal foot side complementary related recommended
+    popular trending rail advertising promotion sponsor cookie cookies consent gdpr notice alert dialog form search
+    share sharing social respond responses discussion""".split()
+# First words with which a name only tells the topic of an element or the state of a page.
+QUALIFIERS = "tag category topic has with without no is show".split()
+
+# How an element came by the marks of clutter: by a role or a word that is no everyday one, by a name of nothing but
+# words for clutter, by one that begins with such a word, by another attribute than the id, and without a qualifier.
+NAME_TRAITS = ["plain_word", "whole_name", "leading_word", "in_class", "unqualified"]
+
+MARKS = {
+    name: 1 << bit for bit, name in enumerate([*TAG_ROLES, *ATTRIBUTE_TOKENS, *NAME_TRAITS, "inline", "hidden", "text"])
+}
 
 # On training pages, this attribute says of an element and all within it whether they are main text: "1" or "0".
 LABEL_ATTRIBUTE = "data-main"
 
 _TAG_MARKS = {tag: MARKS[role] for role, tags in TAG_ROLES.items() for tag in tags.split()}
 _TOKEN_MARKS = {token: MARKS[role] for role, tokens in ATTRIBUTE_TOKENS.items() for token in tokens.split()}
+_EVERYDAY = frozenset(EVERYDAY_TOKENS)
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends, besides a paragraph and the head.
 _ALSO_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -75,8 +95,8 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Forest:
     """The nodes of some pages. Those from i up to ``ends[i]`` are node i and all within it.
 
-    A page's root is its own parent. Only text blocks have ``texts``, ``link_chars`` and ``labels``,
-    and they bear the ``marks`` of their element.
+    A page's root is its own parent. Only runs have ``texts``, ``link_chars`` and ``labels``, and they bear the
+    ``marks`` of their element. ``breaks`` counts the ends of blocks before a run, and ``gaps`` the spaces between runs.
     """
 
     parents: np.ndarray
@@ -85,6 +105,8 @@ class Forest:
     marks: np.ndarray
     link_chars: np.ndarray
     labels: np.ndarray
+    breaks: np.ndarray
+    gaps: np.ndarray
     texts: list[str]
 
     @classmethod
@@ -109,16 +131,37 @@ class Forest:
         """The nodes of each depth, roots first."""
         return np.split(np.argsort(self.depths, kind="stable"), np.cumsum(np.bincount(self.depths))[:-1])
 
+    def page_texts(self, chosen: np.ndarray) -> list[str]:
+        """The chosen runs of each page, put together again, with one block per line."""
+        runs = np.flatnonzero(chosen & self.has("text"))
+        is_apart = [np.diff(counts[runs], prepend=0) > 0 for counts in (self.breaks, self.gaps)]
+        joints = np.select(is_apart, ["\n", " "], "")
+        parts = [joint + self.texts[run] for joint, run in zip(joints.tolist(), runs.tolist())]
+        firsts = np.searchsorted(runs, np.flatnonzero(self.depths == 0)).tolist()
+        return ["".join(parts[start:end]).lstrip() for start, end in pairwise([*firsts, len(parts)])]
+
+
+class _Open(NamedTuple):
+    """An element that has not ended yet. ``block`` is the tag of the block element that it is or is within."""
+
+    tag: str
+    block: str
+    number: int
+    marks: int
+    label: bool
+    hides_text: bool
+
 
 class _Builder:
     """Turns tags and text into nodes, closing what the page has left open much as a browser would."""
 
     def __init__(self):
         self.nodes: list[list] = []
-        self.open: list[tuple[str, int, int, bool]] = []
+        self.open: list[_Open] = []
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.link_chars, self.in_link, self.after_break, self.hidden_by = 0, False, False, None
+        self.attributes: dict[str, tuple[int, bool | None]] = {"": (0, None)}
+        self.link_chars, self.breaks, self.gaps, self.in_link, self.after_break = 0, 0, 0, False, False
 
     def add_page(self, html: str) -> None:
         self._start("", 0, False)
@@ -129,43 +172,38 @@ class _Builder:
                 self._tag(tag.lower(), bool(is_end), attributes)
             if text:
                 self._text(text)
-        self._end_block()
         self.in_link = False
         while self.open:
             self._close()
 
     def _tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag not in _TAG_MARKS and "-" not in tag:
-            self._inline_tag(tag, is_end, attributes)
-            return
-        self._end_block()
-        if is_end:
+        if attributes not in self.attributes:
+            self.attributes[attributes] = _read_attributes(attributes)
+        (marks, label), is_block = self.attributes[attributes], tag in _TAG_MARKS or "-" in tag
+        if is_block or tag == "hr" or (tag == "br" and self.after_break):
+            self._end_block()
+        if is_end and tag != "br":
             while self.open_tags[tag] and self._close() != tag:
                 pass
-            self.in_link = False
-            return
-        while self.open[-1][0] in _ENDS.get(tag, ()):
-            self._close()
-        marks, label = _read_attributes(attributes) if attributes else (0, None)
-        self._start(tag, marks | _TAG_MARKS.get(tag, MARKS["box"]), self.open[-1][3] if label is None else label)
-        if tag == "svg" and attributes.endswith("/"):
-            self._close()
-
-    def _inline_tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag == "hr" or (tag == "br" and self.after_break):
-            self._end_block()
-        elif tag == "br":
+            self.in_link = self.in_link and not is_block and tag != "a"
+        elif is_block:
+            while self.open[-1].block in _ENDS.get(tag, ()):
+                self._close()
+            self._start(tag, marks | _TAG_MARKS.get(tag, MARKS["box"]), label)
+            if tag == "svg" and attributes.endswith("/"):
+                self._close()
+        elif tag in ("br", "hr"):
             self.pieces.append(" ")
             self.after_break = True
-        elif tag == "a":
-            self.in_link = not is_end
-        elif is_end and tag == self.hidden_by:
-            self.hidden_by = None
-        elif tag == "span" and attributes and _read_attributes(attributes)[0] & MARKS["hidden"]:
-            self.hidden_by = tag
+        else:
+            self.in_link |= tag == "a"
+            # A plain element within a marked one of the same tag is a node too, so that its end tag ends only itself.
+            if (marks or self.open_tags[tag]) and tag not in _VOID_TAGS and not attributes.endswith(('"/', "'/", " /")):
+                self._end_run()
+                self._start(tag, marks | MARKS["inline"], label)
 
     def _text(self, text: str) -> None:
-        if self.hidden_by:
+        if self.open[-1].hides_text:
             return
         if "&" in text:
             # Python refuses to read numbers of thousands of digits; eight are already beyond Unicode.
@@ -174,32 +212,57 @@ class _Builder:
         self.link_chars += len(text) * self.in_link
         self.after_break = self.after_break and text.isspace()
 
+    def _end_run(self) -> None:
+        if not self.pieces:
+            return
+        written, element = "".join(self.pieces), self.open[-1]
+        self.gaps += written[:1].isspace()
+        if text := " ".join(written.split()):
+            place = [element.number, len(self.open), len(self.nodes) + 1, element.marks | MARKS["text"]]
+            self.nodes.append([*place, min(self.link_chars, len(text)), element.label, self.breaks, self.gaps, text])
+        self.pieces, self.link_chars, self.gaps = [], 0, self.gaps + written[-1:].isspace()
+
     def _end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            _, parent, marks, label = self.open[-1]
-            link_chars = min(self.link_chars, len(text))
-            end = len(self.nodes) + 1
-            self.nodes.append([parent, len(self.open), end, marks | MARKS["text"], link_chars, label, text])
-        self.pieces, self.link_chars, self.after_break, self.hidden_by = [], 0, False, None
-
-    def _start(self, tag: str, marks: int, label: bool) -> None:
+        self._end_run()
+        self.breaks, self.after_break = self.breaks + 1, False
+
+    def _start(self, tag: str, marks: int, label: bool | None) -> None:
         number = len(self.nodes)
-        self.nodes.append([self.open[-1][1] if self.open else number, len(self.open), None, marks, 0, False, ""])
-        self.open.append((tag, number, marks, label))
+        outer = self.open[-1] if self.open else _Open("", "", number, 0, False, False)
+        self.nodes.append([outer.number, len(self.open), None, marks, 0, False, 0, 0, ""])
+        block, hides_text = tag, False
+        if marks & MARKS["inline"]:
+            block, hides_text = outer.block, outer.hides_text or marks & MARKS["hidden"] > 0
+        self.open.append(_Open(tag, block, number, marks, outer.label if label is None else label, hides_text))
         self.open_tags[tag] += 1
 
     def _close(self) -> str:
-        tag, number, _, _ = self.open.pop()
-        self.open_tags[tag] -= 1
-        self.nodes[number][2] = len(self.nodes)
-        return tag
+        element = self.open[-1]
+        if element.marks & MARKS["inline"]:
+            self._end_run()
+        else:
+            self._end_block()
+        self.open_tags[self.open.pop().tag] -= 1
+        self.nodes[element.number][2] = len(self.nodes)
+        return element.tag
 
 
 def _read_attributes(text: str) -> tuple[int, bool | None]:
     """The marks that an element's attributes give it, and its label if it has one."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    marks = sum({_TOKEN_MARKS.get(token.lower(), 0) for token in _TOKEN.findall(names)})
+    values, marks = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}, 0
+    for attribute in ("class", "id", "role", "itemprop", "rel"):
+        for name in values.get(attribute, "").split():
+            marks |= _name_marks([token.lower() for token in _TOKEN.findall(name)], attribute)
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
         marks |= MARKS["hidden"]
     return marks, values[LABEL_ATTRIBUTE] != "0" if LABEL_ATTRIBUTE in values else None
+
+
+def _name_marks(tokens: list[str], attribute: str) -> int:
+    roles = [_TOKEN_MARKS.get(token, 0) for token in tokens]
+    clutter = [token for token, role in zip(tokens, roles) if role not in (0, MARKS["named_content"])]
+    if not clutter:
+        return sum(set(roles))
+    is_plain = attribute == "role" or not _EVERYDAY.issuperset(clutter)
+    traits = [is_plain, clutter == tokens, clutter[0] == tokens[0], attribute != "id", tokens[0] not in QUALIFIERS]
+    return sum(set(roles)) + sum(MARKS[name] for name, holds in zip(NAME_TRAITS, traits) if holds)

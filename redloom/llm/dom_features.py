@@ -2,17 +2,20 @@
 
 import numpy as np
 
-from redloom.llm.dom import ATTRIBUTE_TOKENS, MARKS, Forest
+from redloom.llm.dom import ATTRIBUTE_TOKENS, MARKS, NAME_TRAITS, Forest
 
 _CONTENT = ["article", "main", "named_content"]
-_CLUTTER = ["nav", "header", "footer", "aside", "form", "control", "hidden"]
-_CLUTTER += [name for name in ATTRIBUTE_TOKENS if name not in _CONTENT]
+_CLUTTER_TAGS = ["nav", "header", "footer", "aside", "form", "control", "hidden"]
+_CLUTTER_NAMES = [name for name in ATTRIBUTE_TOKENS if name not in _CONTENT]
+
+# A run with so many characters outside links reads like prose.
+PROSE_CHARS = 100
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row of numbers for each node. They depend on its own page alone, and not on the page's language."""
     measures = _Measures(forest)
-    kinds = [measures.density, measures.siblings, measures.marks, measures.surroundings]
+    kinds = [measures.density, measures.siblings, measures.marks, measures.surroundings, measures.landmarks]
     return np.stack([column.astype(np.float32) for kind in kinds for column in kind()], axis=1)
 
 
@@ -28,6 +31,15 @@ class _Measures:
         self.link_density = _ratio(forest.subtree_sums(forest.link_chars), self.chars)
         self.page_share = _ratio(self.chars, self.chars[self.roots])
 
+        self.is_clutter = forest.has(*_CLUTTER_TAGS, *_CLUTTER_NAMES) & self.is_element
+        self.is_headline = forest.has("headline") & self.is_element
+        self.headlines = forest.subtree_sums(self.is_headline)
+        self.block_elements = self._nearest(self.is_element & ~forest.has("inline"))
+        # The first run at or after each node.
+        firsts = np.minimum.accumulate(np.where(self.is_element, self.numbers[-1], self.numbers)[::-1])[::-1]
+        self.first_chars = self.own_chars[firsts] * (self.chars > 0)
+        self.is_headed = forest.has("headline", "heading")[self.block_elements[firsts]] & (self.blocks > 1)
+
     def density(self) -> list[np.ndarray]:
         """How much text the subtrees of a node and its parent have, how finely it is cut, and where it stands."""
         per_node, per_block = self.chars / (self.forest.ends - self.numbers), _ratio(self.chars, self.blocks)
@@ -36,7 +48,8 @@ class _Measures:
         above = np.where(self.is_element, self.parents, self.parents[self.parents])
         before = np.cumsum(self.own_chars) - self.own_chars
         position = _ratio(before - before[self.roots], self.chars[self.roots])
-        return [*subtree, *(values[above] for values in subtree), position, self.forest.depths]
+        in_block = _ratio(self.chars, self.chars[self.block_elements])
+        return [*subtree, *(values[above] for values in subtree), position, self.forest.depths, in_block]
 
     def siblings(self) -> list[np.ndarray]:
         """How a node's element compares with the others of the same parent, and with the two next to it."""
@@ -63,25 +76,68 @@ class _Measures:
         return [np.add(inherited & bit > 0, self.forest.marks & bit > 0, dtype=np.int8) for bit in MARKS.values()]
 
     def surroundings(self) -> list[np.ndarray]:
-        """The nearest enclosing elements that look like content and like clutter, and the landmarks of the page."""
-        forest, is_element = self.forest, self.is_element
-        is_clutter = forest.has(*_CLUTTER) & is_element
-        is_content = forest.has(*_CONTENT) & is_element & ~is_clutter
-        is_headline = forest.has("headline") & is_element
-        headlines, contents = forest.subtree_sums(is_headline), forest.subtree_sums(is_content)
-        articles = forest.subtree_sums(forest.has("article") & is_content)
-        clutter, content = self._nearest(is_clutter), self._nearest(is_content)
-        seen_headlines = np.cumsum(is_headline)
+        """The nearest enclosing elements that look like content, like clutter and like entries of a list."""
+        forest, headlines = self.forest, self.headlines
+        is_content = forest.has("article", "main") | (forest.has("named_content") & ~self.is_clutter)
+        contents, articles = (forest.subtree_sums(self.is_element & own) for own in (is_content, forest.has("article")))
+        clutter, content = self._nearest(self.is_clutter), self._nearest(self.is_element & is_content)
+        seen_headlines = np.cumsum(self.is_headline)
 
         columns = [np.sign(clutter - content), seen_headlines - seen_headlines[self.roots]]
         for counts in (headlines, contents, articles):
-            columns += [counts, counts[self.roots], np.where(clutter < 0, -1, counts[clutter])]
-        columns += [np.where(content < 0, -1, counts[content]) for counts in (headlines, contents)]
-        columns += [np.where(nodes < 0, -1, self.page_share[nodes]) for nodes in (clutter, content)]
-        # Clutter that holds no headline is not just a wrapper of the page with a misleading name.
-        for landmark in (is_clutter & (headlines == 0), self._around_headline(headlines), self._densest()):
-            columns += [self._nearest(landmark) >= 0, forest.subtree_sums(landmark) > 0]
-        return columns
+            columns += [counts, counts[self.roots], _at(counts, clutter)]
+        columns += [_at(values, content) for values in (headlines, contents, self.page_share)]
+        # Whether a name is to be believed depends on how it is worded and on what it is the name of.
+        of_name = [forest.has(name) for name in [*NAME_TRAITS, "inline", "named_advert", "named_comments"]]
+        columns += [_at(values, clutter) for values in [*of_name, forest.has(*_CLUTTER_TAGS), *self._shape()]]
+        # Comments and teasers come as several boxes alike, each with a short line and then some text.
+        is_entry = self.is_element & (self.blocks > 1) & (self.first_chars < PROSE_CHARS / 2) & ~self.is_headed
+        is_entry &= ~forest.has("table", "paragraph", "inline")
+        alike = np.bincount(self.parents, is_entry * (forest.depths > 0), len(is_entry))
+        return [*columns, self._nearest(alike > 1) >= 0, _at(alike[self.parents], self._nearest(is_entry))]
+
+    def landmarks(self) -> list[np.ndarray]:
+        """Where a node stands towards several guesses at the article, which rest on text more than on names."""
+        forest, prose = self.forest, self.own_chars - self.forest.link_chars
+        is_named = forest.has("plain_word") & forest.has("unqualified") & forest.has("in_class", "whole_name")
+        # Clutter that holds a headline and prose may just be a wrapper of the page with a misleading name.
+        is_wrapper = (self.headlines > 0) & (forest.subtree_sums(prose >= PROSE_CHARS) > 1) | forest.has("main")
+        is_sure = self.is_element & (forest.has(*_CLUTTER_TAGS) | is_named) & (forest.subtree_sums(is_wrapper) == 0)
+        is_clear = self._nearest(is_sure) < 0
+
+        is_container = self.is_element & (self.blocks > 1) & ~forest.has("paragraph", "headline", "heading", "inline")
+        holders = self._nearest(is_container | (forest.depths == 0))
+        densest = self._best(np.bincount(holders, prose * is_clear, len(holders)))
+        # A headline in clutter is the name of the site, unless that clutter is the header of some content.
+        in_content = self._nearest(forest.has(*_CONTENT) & ~is_sure & self.is_element) >= 0
+        title = self._best(self.is_headline * (is_clear + 2 * in_content) * (2 - self.link_density))
+        is_prose = is_clear & (prose >= PROSE_CHARS) & ~forest.has("headline", "heading")
+        lead = self._best(is_prose * (1 + (self.numbers > title)))
+        holds_lead, holds_title = self._holds(lead), self._holds(title)
+        opening = self._best((holds_lead & (holds_title | ((title < 0) & self.is_headed))) * (1 + forest.depths))
+        clear_prose = forest.subtree_sums(prose * is_clear)
+        claims = _ratio(clear_prose, self.chars[self.roots]) + holds_lead + 2 * holds_title
+        article = self._best((self.is_element & forest.has("article")) * claims)
+
+        columns, shape = [is_clear, self.numbers == title, self.parents == title], self._shape()
+        for landmark in (densest, _at(holders, lead), opening, article):
+            is_within = (landmark <= self.numbers) & (self.numbers < _at(forest.ends, landmark))
+            places = [landmark < 0, self._holds(landmark), is_within, self.numbers < landmark]
+            columns += [np.select(places, [0, 4, 3, 2], 1), _at(self.page_share, landmark)]
+        # A branch is the whole of what leaves the way from the root to the lead at one point.
+        branch = self._nearest(holds_lead[self.parents] & ~holds_lead)
+        height = _at(forest.depths, _at(holders, lead)) - _at(forest.depths, branch)
+        return [*columns, height, *(_at(values, branch) for values in shape)]
+
+    def _shape(self) -> list[np.ndarray]:
+        """What an element looks like as a whole, and how many of its siblings begin with a heading as it may."""
+        forest = self.forest
+        headed = np.bincount(self.parents, self.is_headed & self.is_element & ~self.is_clutter, len(self.parents))
+        prose = forest.subtree_sums(self.own_chars * (self.own_chars >= PROSE_CHARS))
+        kinds = [forest.has("section"), forest.has("article", "main"), forest.has("box")]
+        extent = [self.page_share, self.blocks, self.link_density, _ratio(prose, self.chars), self.first_chars]
+        boxes = forest.subtree_sums(self.is_element & forest.has("box", "article", "form", "control"))
+        return [*kinds, *extent, boxes, self.is_headed, headed[self.parents]]
 
     def _nearest(self, wanted: np.ndarray) -> np.ndarray:
         """For each node the innermost wanted one among itself and its ancestors, or -1."""
@@ -90,19 +146,21 @@ class _Measures:
             nearest[level] = np.maximum(nearest[level], nearest[self.parents[level]])
         return nearest
 
-    def _around_headline(self, headlines: np.ndarray) -> np.ndarray:
-        """The smallest elements that hold a headline and some other text."""
-        holds = (headlines > 0) & (self.blocks > 1)
-        return holds & (self.forest.subtree_sums(holds) == 1)
-
-    def _densest(self) -> np.ndarray:
-        """On each page, the element whose own paragraphs have the most text outside links."""
-        in_paragraph = self.forest.has("paragraph", "headline", "heading")
-        holders = np.where(in_paragraph, self.parents[self.parents], self.parents)
-        prose = np.bincount(holders, self.own_chars - self.forest.link_chars, len(holders))
-        most = np.zeros_like(prose)
-        np.maximum.at(most, self.roots, prose)
-        return (prose == most[self.roots]) & (prose > 0)
+    def _best(self, merits: np.ndarray) -> np.ndarray:
+        """For each node the first one of its page with the highest merit, or -1 if none has any."""
+        most, first = np.zeros(len(merits)), np.full(len(merits), len(merits))
+        np.maximum.at(most, self.roots, merits.astype(float))
+        best = np.flatnonzero(merits == most[self.roots])
+        np.minimum.at(first, self.roots[best], best)
+        return np.where(most > 0, first, -1)[self.roots]
+
+    def _holds(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each node is or holds the one that is given for it."""
+        return (self.numbers <= nodes) & (nodes < self.forest.ends)
+
+
+def _at(values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return np.where(nodes < 0, -1, values[nodes])
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ and every chosen element a chosen child. Each page is treated on its own, and no
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from redloom.batches import to_column
 from redloom.llm.boosting import BoostedTrees
 from redloom.llm.dom import Forest
 from redloom.llm.dom_features import node_features
+from redloom.llm.model_files import load_parts, save_parts
 from redloom.llm.page_layouts import labelled_page
 from redloom.llm.rows import project, text_or_empty
 from redloom.llm.texts import block_udf, blocks
@@ -35,20 +36,22 @@ class MainTextExtractor:
     trees: BoostedTrees
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_nodes: int = 100_000) -> "MainTextExtractor":
+    def fit(cls, labelled: DataFrame, max_nodes: int = 200_000, nodes_per_tree: int = 8_000) -> Self:
         """Learn from pages whose ``html`` marks its main text with ``data-main="1"``, and exceptions with ``"0"``.
 
-        The trees are fitted on at most ``max_nodes`` of their nodes, chosen by a hash.
+        The trees are fitted on at most ``max_nodes`` of their nodes, chosen by a hash, and each tree on about
+        ``nodes_per_tree`` of these.
         """
         nodes = project(labelled, html=_html()).mapInArrow(_examples, "draw bigint, label double, inputs array<float>")
         sample = nodes.orderBy("draw", "label", "inputs").limit(max_nodes).toArrow()
         labels = sample["label"].to_numpy()
         if len(np.unique(labels)) < 2:
             raise ValueError("The training pages must have both marked main text and other nodes")
-        return cls(BoostedTrees.fit(pc.list_flatten(sample["inputs"]).to_numpy().reshape(len(labels), -1), labels))
+        inputs = pc.list_flatten(sample["inputs"]).to_numpy().reshape(len(labels), -1)
+        return cls(BoostedTrees.fit(inputs, labels, rows_per_tree=nodes_per_tree))
 
     @classmethod
-    def standard(cls, spark: SparkSession, layouts: int = 1000) -> "MainTextExtractor":
+    def standard(cls, spark: SparkSession, layouts: int = 3000) -> Self:
         """The extractor that learns from the invented pages of ``page_layouts``."""
 
         def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,21 +65,31 @@ class MainTextExtractor:
 
         Character references are decoded, and white space within a block becomes one space. So does a single
         ``<br>``, while two end the block. A null or empty page, or one without main text, gives the empty
-        text. Pages may be broken, and of any length and depth. Each row is treated on its own.
+        text. Pages may be broken, and of any length and depth. Each row is treated on its own, so repeated rows
+        need no care and an empty table gives no rows. A column named ``text`` is replaced.
         """
         return pages.withColumn("text", block_udf(self.main_texts, "string", BLOCK_BYTES)(_html()))
 
     def main_texts(self, pages: pa.Array) -> pa.Array:
         """The main text of some pages."""
         forest = Forest.parse(pages.to_pylist())
-        chosen = np.flatnonzero(decode_tree(forest, self.trees.logits(node_features(forest))) & forest.has("text"))
-        texts = [forest.texts[node] for node in chosen.tolist()]
-        firsts = np.searchsorted(chosen, np.flatnonzero(forest.depths == 0)).tolist()
-        return pa.array(["\n".join(texts[start:end]) for start, end in pairwise([*firsts, len(texts)])], pa.string())
+        return pa.array(forest.page_texts(decode_tree(forest, self.trees.logits(node_features(forest)))), pa.string())
+
+    def save(self, path: str) -> None:
+        """Write the trees into a new folder."""
+        save_parts(SparkSession.active(), path, self.trees.parts())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """An extractor that was saved."""
+        return cls(BoostedTrees.of_parts(load_parts(spark, path)))
 
 
 def decode_tree(forest: Forest, logits: np.ndarray) -> np.ndarray:
-    """The nodes with the highest sum of log odds, such that an element is chosen exactly if one of its children is."""
+    """The nodes with the highest sum of log odds, such that an element is chosen exactly if one of its children is.
+
+    What would add exactly nothing is left out, and of equally good children of which one is needed, the first is taken.
+    """
     levels, parents = forest.levels(), forest.parents
     # From the leaves up: the best sum within each subtree, given that its top is chosen.
     gains, willing = logits.copy(), np.zeros(len(logits))
@@ -86,9 +99,10 @@ def decode_tree(forest: Forest, logits: np.ndarray) -> np.ndarray:
         if depth:
             np.add.at(willing, parents[level], np.maximum(gains[level], 0))
             np.maximum.at(best_child, parents[level], gains[level])
-    chosen = gains > 0
+    chosen, children = gains > 0, np.flatnonzero((gains == best_child[parents]) & (forest.depths > 0))
+    chosen[children[np.unique(parents[children], return_index=True)[1]]] = True
     for level in levels[1:]:
-        chosen[level] = chosen[parents[level]] & (chosen[level] | (gains[level] == best_child[parents[level]]))
+        chosen[level] &= chosen[parents[level]]
     return chosen
 
 

@@ -1,18 +1,20 @@
 """Labelled pages in many invented layouts, from which the extractor learns when nobody has labelled real ones.
 
-A page names its parts by HTML5 tags, by class names, by both or not at all. Where the markup says what
-a part is, the amount of text varies freely, so that the model trusts the markup; where it does not, the
-article is the long prose, so that the model learns density too. Only the length of a text matters.
+A page names its parts by HTML5 tags, by class names, by both or not at all. No single sign can be trusted: articles
+and their sections bear names that sound like clutter, and clutter has names that mean nothing and prose as long as the
+article's. So the model has to weigh names against density and place. Only the length of a text matters.
 """
 
 import random
+from collections.abc import Callable
 
-from redloom.llm.dom import ATTRIBUTE_TOKENS, LABEL_ATTRIBUTE
+from redloom.llm.dom import ATTRIBUTE_TOKENS, EVERYDAY_TOKENS, LABEL_ATTRIBUTE, QUALIFIERS
 
 _MAIN, _CLUTTER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
-_NEUTRAL_NAMES = ["", "", ' class="wrapper"', ' class="row"', ' id="page"', ' class="container"']
-_MISLEADING_NAMES = [' class="has-sidebar"', ' class="content-sidebar-wrap"', ' class="post with-comments"']
-_MISLEADING_NAMES += [' class="nav-open"', ' id="content"', ' class="main"']
+_TOKENS = {role.removeprefix("named_"): tokens.split() for role, tokens in ATTRIBUTE_TOKENS.items()}
+_CLUTTER_TOKENS = [token for role, tokens in _TOKENS.items() if role != "content" for token in tokens]
+
+Maker = Callable[[], str]
 
 
 def labelled_page(seed: int) -> str:
@@ -23,139 +25,201 @@ def labelled_page(seed: int) -> str:
 class _Layout(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        self.tagged = self.chance(0.6)
-        self.named = self.chance(0.4 if self.tagged else 0.7)
+        self.tagged = self.chance(0.55)
+        self.named = self.chance(0.45)
         self.marked = self.tagged or self.named
+        self.tabled = not self.tagged and self.chance(0.25)
+        self.title_tag = self.choice(["h1", "h1", "h1", "h2"])
+        # Within an article only a name or a tag can give clutter away, whereas beside it its place does.
+        self.within_article = False
 
     def page(self) -> str:
-        column = self.some(0.15, self.menu, self.advert) + self.article()
-        column += self.some(0.3, self.advert, self.comments, self.sidebar, self.form)
-        for _ in range(self.choice([0, 0, 1, 1, 2, 3])):
+        column = self.some(0.12, self.menu, self.advert) + self.article()
+        column += self.some(0.2, self.advert, self.sidebar, self.form) + self.some(0.4, self.comments)
+        for _ in range(self.choice([0, 0, 1, 1, 1, 2, 3])):
             tag = "main" if self.tagged and "<main" not in column and self.chance(0.5) else "div"
-            column = self.some(0.1, self.sidebar) + self.wrapper(tag, column) + self.some(0.3, self.sidebar)
-        before = self.some(0.55, self.header, self.menu, self.notice, self.advert) + self.some(0.1, self.form)
-        after = self.some(0.15, self.advert, self.hidden) + self.some(0.9, self.footer) + self.some(0.15, self.notice)
+            tag = "table" if self.tabled else tag
+            column = self.some(0.15, self.sidebar) + self.wrapper(tag, column) + self.some(0.3, self.sidebar)
+        before = self.some(0.5, self.header, self.menu, self.advert) + self.some(0.15, self.form, self.notice)
+        after = self.some(0.15, self.advert, self.hidden) + self.some(0.85, self.footer) + self.some(0.15, self.notice)
         body = before + column + after
-        return f"<html><head></head>{self.wrapper('body', body)}</html>" if self.chance(0.9) else self.article()
+        if self.chance(0.2):
+            body = self.wrapper(self.choice(["div", "div", "form", "td", "td"]), body)
+        return f"<html><head></head>{self.wrapper('body', body)}</html>" if self.chance(0.93) else self.article()
 
     def article(self) -> str:
-        kinds = [self.paragraph] * self.choice([4, 12, 200]) + [self.heading, self.items, self.quote, self.grid]
-        size = self.choice([0, 1, 1, 2, 3, 5, 8, 14, 40] if self.marked else [1, 3, 5, 8, 14, 30])
-        parts = [self.paragraph(), *(self.choice(kinds)() for _ in range(size))][: size or self.randrange(2)]
-        if self.chance(0.1):
-            parts = [f"<section>{self.heading()}{part}</section>" for part in parts]
-        elif self.chance(0.15):
-            form = self.choice(["{}<br><br>", "<div>{}</div>"])
+        self.within_article = True
+        body = self.passage(self.choice([0, 1, 1, 2, 3, 5, 8, 20] if self.marked else [2, 2, 3, 5, 8]))
+        has_opening = self.chance(0.25)
+        if self.chance(0.3):
+            tag = self.choice(["section", "section", "div"])
+            body = body * self.chance(0.7) + self.several(1, 4, lambda: self.section(tag))
+        body = self.part("div", "content", body, "") if self.chance(0.7 if has_opening else 0.2) else body
+        body += self.some(0.1 * self.marked, self.footer) + self.some(0.25 * self.marked, self.comments)
+        self.within_article = False
+
+        headline = f"<{self.title_tag}{_MAIN}>{self.words(1, 14)}</{self.title_tag}>" * self.chance(0.92)
+        if has_opening:
+            tag, name = self.choice(["div", "header" if self.tagged else "div"]), self.name_with("header") * self.named
+            return self.part("article", "content", f'<{tag} class="{name}">{headline}</{tag}>{body}', _MAIN)
+        if self.title_tag == "h1" and self.chance(0.15):
+            return headline + self.part("article", "content", body, _MAIN)
+        return self.part(self.choice(["article"] * 4 + ["main"]), "content", headline + body, _MAIN)
+
+    def section(self, tag: str) -> str:
+        """A part of an article, which like its heading may be named after its topic."""
+        word = self.choice(EVERYDAY_TOKENS)
+        slug = self.choice([word, word, "topic", f"{word}-topic", f"topic-{word}", f"topic-{self.any_token()}-topic"])
+        own, of_heading = self.choice([(f' id="{slug}"', "")] * 3 + [("", f' id="{slug}"'), ("", "")])
+        return f"<{tag}{own}><h2{of_heading}>{self.words(1, 8)}</h2>{self.passage(self.randint(1, 3))}</{tag}>"
+
+    def passage(self, size: int) -> str:
+        kinds = [self.paragraph] * self.choice([3, 12, 200]) + [self.heading, self.items, self.quote, self.grid]
+        parts = [self.paragraph(), *(self.choice(kinds)() for _ in range(size))][:size]
+        if self.chance(0.2):
+            form = self.choice(["{}<br><br>", "<div>{}</div>", "<div><p>{}</p></div>", "<div><p>{}</p></div>"])
             parts = [form.format(self.prose()) for _ in parts]
-        for _ in range(self.choice([0, 0, 1, 2]) * self.marked):
-            inserted = self.choice([self.advert] * 2 + [self.sidebar, self.form, self.hidden, self.notice, self.menu])
-            parts.insert(self.randint(0, len(parts)), inserted())
-        body = "".join(parts)
-        body = self.part("div", "named_content", body, "") if self.chance(0.25) else body
-        body += self.some(0.12 * self.marked, self.comments, self.footer)
-
-        headline = f"<h1{_MAIN}>{self.words(1, 14)}</h1>" * self.chance(0.9)
-        if self.tagged and self.chance(0.15):
-            return self.part("article", "named_content", f"<header>{headline}</header>{body}", _MAIN)
-        if self.chance(0.1):
-            return headline + self.part("article", "named_content", body, _MAIN)
-        return self.part(self.choice(["article"] * 4 + ["main"]), "named_content", headline + body, _MAIN)
+        for _ in range(self.choice([0, 0, 0, 1, 1, 2])):
+            others = [self.sidebar, self.form, self.hidden, self.notice, self.menu] * self.marked
+            parts.insert(self.randint(0, len(parts)), self.choice([self.advert, self.inline_advert, *others])())
+        return "".join(parts)
 
     def paragraph(self) -> str:
-        return f"<p>{self.prose()}{self.link() * self.chance(0.15)}</p>"
+        within = self.some(0.07, self.inline_advert, self.marked_words) + self.link() * self.chance(0.15)
+        return f"<p>{self.prose()}{within}{self.prose() * (bool(within) and self.chance(0.6))}</p>"
+
+    def marked_words(self) -> str:
+        """Words of the article whose own name, such as that of a search term or a comment in code, makes no clutter."""
+        token = self.choice([token for role, tokens in _TOKENS.items() if role != "advert" for token in tokens])
+        return f' <span class="{self.name_with(token)}">{self.words(1, 6)}</span> '
 
     def heading(self) -> str:
-        return f"<h2>{self.words(1, 8)}</h2>"
+        slug = f' id="{self.name_with(self.any_token())}"' * (self.within_article and self.chance(0.3))
+        return f"<h2{slug}>{self.words(1, 8)}</h2>"
 
     def items(self) -> str:
-        return f"<ul>{self.several(2, 6, lambda: f'<li>{self.words(1, 25)}{self.link() * self.chance(0.1)}</li>')}</ul>"
+        return f"<ul>{self.several(2, 5, lambda: f'<li>{self.words(1, 25)}{self.link() * self.chance(0.1)}</li>')}</ul>"
 
     def quote(self) -> str:
         forms = ["<pre>{}</pre>", "<blockquote><p>{}</p></blockquote>", "<figure><figcaption>{}</figcaption></figure>"]
-        return self.choice(forms).format(self.prose())
+        form = self.choice([*forms, "<div><pre>{}</pre></div>"])
+        return form.format(self.prose() + self.some(0.2, self.marked_words))
 
     def grid(self) -> str:
         return f"<table>{self.several(1, 3, lambda: f'<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}')}</table>"
 
     def header(self) -> str:
-        tag = self.choice(["h1", "div", "div", "p", "h2"])
-        name = f"<{tag}>{self.link() if self.chance(0.5) or not self.marked else self.words(1, 12)}</{tag}>"
-        return self.part("header", "named_header", name + self.some(0.3, self.menu, self.form, self.blurb))
+        tag = self.choice(["h1", "h1", "div", "p", "h2"] + ["h1"] * 5 * (self.title_tag != "h1"))
+        name = f"<{tag}>{self.link() if self.chance(0.5) else self.words(1, 6)}</{tag}>"
+        # With nothing to tell it by, a lone headline would be the article's.
+        menu = self.menu() * (self.chance(0.3) or not (self.marked or "<a>" in name))
+        return self.part("header", "header", name + menu + self.some(0.3, self.form, self.line))
 
     def menu(self) -> str:
-        return self.part("nav", "named_menu", self.links() + self.some(0.1 * self.marked, self.blurb))
+        return self.part("nav", "menu", self.links() + self.some(0.1, self.line))
 
     def sidebar(self) -> str:
         def teaser() -> str:
-            return self.part("article", "named_content", f"<h3>{self.link()}</h3>{self.blurb()}")
+            return self.part("article", "content", f"<h3>{self.link()}</h3>{self.blurb()}", "")
 
-        boxes = self.several(1, 3, self.choice([self.links, self.blurb, teaser] if self.marked else [self.links]))
-        return self.part("aside", "named_sidebar", self.some(0.5, self.heading) + boxes)
+        boxes = self.several(1, 2, lambda: self.choice([self.links, self.blurb, self.blurb, teaser])())
+        return self.part("aside", "sidebar", f"<h3>{self.words(1, 4)}</h3>" * self.chance(0.5) + boxes)
 
     def advert(self) -> str:
-        return self.part(None, "named_advert", self.blurb() if self.marked and self.chance(0.8) else self.link())
+        return self.part(None, "advert", self.blurb() if self.chance(0.8) else self.link())
+
+    def inline_advert(self) -> str:
+        tag, name = self.choice(["span", "ins", "a"]), self.name_with(self.choice(_TOKENS["advert"]))
+        return f' <{tag} class="{name}"{_CLUTTER}>{self.words(1, self.choice([5, 40]))}</{tag}> '
 
     def notice(self) -> str:
-        button = f"<button>{self.words(1, 2)}</button>" * (self.chance(0.4) or not self.marked)
-        return self.part(None, "named_notice", self.blurb() + button)
+        return self.part(None, "notice", self.blurb() + f"<button>{self.words(1, 2)}</button>" * self.chance(0.5))
 
     def form(self) -> str:
         controls = f"<label>{self.words(1, 6)}</label><input><button>{self.words(1, 2)}</button>" * self.chance(0.8)
-        form = f"<form{_CLUTTER}>{self.some(0.5, self.heading, self.blurb)}{controls}</form>"
-        return self.part(None, "named_form", self.choice([form, self.links()])) if self.chance(0.4) else form
+        form = f"<form{_CLUTTER}>{self.some(0.4, self.heading, self.line)}{controls}</form>"
+        if self.chance(0.5):
+            return form
+        return self.part(None, "form", self.some(0.3, self.line) + self.choice([form, self.links()]))
 
     def comments(self) -> str:
         def comment() -> str:
-            author = f"<div>{self.link()}</div>" * (self.chance(0.5) or not self.marked)
-            text = self.part("div", "named_content", self.blurb()) if self.chance(0.2) else self.blurb()
-            return form.format(author + text)
+            text = self.part("div", "content", self.blurb(), "") if self.chance(0.2) else self.blurb()
+            return form.format(author.format(self.words(1, 4)) + text)
 
         named = ['<div class="comment">{}</div>', '<article class="comment">{}</article>', "<article>{}</article>"]
-        form = self.choice(["{}", "<div>{}</div>", "<li>{}</li>", *named * self.marked])
-        thread = self.several(1, 7, comment)
+        form = self.choice(["{}", "<div>{}</div>", "<div>{}</div>", "<li>{}</li>", *named * self.marked])
+        author = self.choice(["", "", "<div><a>{}</a></div>", "<p>{}</p>", "<b>{}</b>", "<h4>{}</h4>"])
+        thread = self.several(1, 5, comment)
         if "class" in form and self.chance(0.3):
             return f"<div{_CLUTTER}>{thread}</div>"
-        return self.part(None, "named_comments", self.some(0.6, self.heading) + thread + self.some(0.2, self.form))
+        heading = f"<h2>{self.words(1, 4)}</h2>" * self.chance(0.6)
+        return self.part(None, "comments", heading + thread + self.some(0.2, self.form))
 
     def footer(self) -> str:
-        return self.part("footer", "named_footer", self.some(0.4, self.links) + self.blurb())
+        return self.part("footer", "footer", self.some(0.4, self.links) + self.blurb())
 
     def hidden(self) -> str:
-        return f"<div hidden{_CLUTTER}>{self.blurb()}</div>"
+        form = self.choice(["<div hidden{}>{}</div>", "<span hidden{}><div>{}</div></span>"])
+        return form.format(_CLUTTER, self.blurb())
 
     def part(self, tag: str | None, role: str, content: str, label: str = _CLUTTER) -> str:
-        """An element that says what it is in this page's manner. A part without a tag of its own needs a name."""
+        """An element that says what it is in this page's manner, or that does not."""
         has_tag = self.tagged and tag and self.chance(0.85)
-        has_name = self.named or (self.marked and not has_tag)
-        name = f' class="{self.choice(ATTRIBUTE_TOKENS[role].split())}{self.choice(["", "", "", "-box", "-text"])}"'
-        tag = tag if has_tag else self.choice(["div"] * 4 + ["section", "p" if "<" not in content else "div"])
-        return f"<{tag}{name * has_name}{label}>{content}</{tag}>"
+        must_tell = self.within_article or label == _MAIN or role == "header"
+        has_name = self.named or (self.marked and not has_tag) if must_tell else self.chance(0.7 * self.marked)
+        tokens, attribute = _TOKENS[role], self.choice(["class"] * 3 + ["id", "id", "role"])
+        if self.within_article and label == _CLUTTER:
+            has_name = has_name or not has_tag
+            tokens = [token for token in tokens if attribute != "id" or token not in EVERYDAY_TOKENS]
+        names = [self.name_with(self.choice(tokens))] * has_name
+        if role == "content" and self.chance(0.3):
+            names, attribute = [*names, f"{self.choice(QUALIFIERS + ['topic'])}-{self.any_token()}"], "class"
+        if self.tabled and not self.within_article:
+            tag = "td"
+        elif not has_tag:
+            tag = self.choice(["div"] * 4 + ["section", "section", "p" if "<" not in content else "div"])
+        return f'<{tag} {attribute}="{" ".join(names)}"{label}>{content}</{tag}>'
 
     def wrapper(self, tag: str, content: str) -> str:
-        return f"<{tag}{self.choice(_NEUTRAL_NAMES * 2 + _MISLEADING_NAMES * self.named)}>{content}</{tag}>"
+        qualified = f"{self.choice(QUALIFIERS)}-{self.any_token()}"
+        misleading = [qualified, f"{self.any_token()}-open", "content-sidebar-wrap"]
+        name = self.choice([""] * 8 + [*misleading, "content", "main"] * self.named)
+        return f'<{tag} class="{name}">{content}</{tag}>'
+
+    def name_with(self, token: str) -> str:
+        return self.choice(["{}", "{}", "{}", "{}-box", "site-{}", "{}-text", "post-{}"]).format(token)
+
+    def any_token(self) -> str:
+        return self.choice(self.choice([EVERYDAY_TOKENS, _CLUTTER_TOKENS]))
 
     def links(self) -> str:
         if self.chance(0.3):
             return self.several(1, 8, self.link)
-        return f"<ul>{self.several(1, 7, lambda: f'<li>{self.link()}</li>')}</ul>"
+        return f"<ul>{self.several(1, 5, lambda: f'<li>{self.link()}</li>')}</ul>"
 
     def link(self) -> str:
         return f" <a>{self.words(1, 4)}</a>"
 
+    def line(self) -> str:
+        return f"<p>{self.words(1, 14)}</p>"
+
     def blurb(self) -> str:
-        text = self.words(1, self.choice([12, 30, 150]) if self.marked else 12)
-        return f"<p>{text}</p>" if self.chance(0.5) else text
+        text = self.words(1, self.choice([12, 30, 150 if self.marked else 70]))
+        return f"<p>{text}</p>" if self.chance(0.65) else text
 
     def prose(self) -> str:
-        return self.words(1, self.choice([3, 20, 80, 400])) if self.marked or self.chance(0.2) else self.words(20, 150)
+        if self.marked or self.chance(0.1):
+            return self.words(1, self.choice([3, 20, 80, 80, 400]))
+        return self.words(20, 150)
 
     def words(self, fewest: int, most: int) -> str:
         return "x" * self.randint(1, 9) + " words" * (self.randint(fewest, most) - 1)
 
-    def several(self, fewest: int, most: int, make) -> str:
+    def several(self, fewest: int, most: int, make: Maker) -> str:
         return "".join(make() for _ in range(self.randint(fewest, most)))
 
-    def some(self, chance: float, *makers) -> str:
+    def some(self, chance: float, *makers: Maker) -> str:
         return "".join(make() for make in self.sample(makers, len(makers)) if self.chance(chance))
 
     def chance(self, chance: float) -> bool:

@@ -13,11 +13,13 @@ from hypothesis import strategies as st
 
 from redloom.llm import queries
 from redloom.llm.boosting import BoostedTrees
-from redloom.llm.dom import Forest
+from redloom.llm.dom import MARKS, Forest
+from redloom.llm.dom_features import node_features
 from redloom.llm.html_extraction import MainTextExtractor, decode_tree
 from redloom.llm.page_layouts import labelled_page
 from tests.brute_force import rows_of
 from tests.llm.corpora import assert_own_columns_untouched, bag, pages, prose, with_clashing_columns
+from tests.llm.written_pages import LAYOUTS, written_page
 
 FIRST, SECOND, CHATTER = prose(1, 70), prose(2, 45), prose(3, 90)
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
@@ -58,11 +60,12 @@ def extractor(spark):
         ("a<!-- <p> --><script>'</p>'</SCRIPT >b<style>p{}</style><img alt='>'>c<!-- open", ["abc"]),
         ("a<span hidden>x</span>b<span style='display: none'>never closed<p>c", ["ab", "c"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><my-box>f</my-box><a href='cut", list("abcdef")),
+        ("a<b hidden><b>x</b><i>y</i></b>b <span class=ad> c<span>d</span></span>e<img class=ad>f", ["ab cdef"]),
     ],
-    ids=["unclosed", "white space", "references", "skipped", "hidden", "implied ends"],
+    ids=["unclosed", "white space", "references", "skipped", "hidden", "implied ends", "marked inline"],
 )
 def test_text_blocks_of_broken_markup(page, blocks):
-    assert list(filter(None, Forest.parse([page]).texts)) == blocks
+    assert Forest.parse([page]).page_texts(np.True_) == ["\n".join(blocks)]
 
 
 def test_boosted_trees_learn_an_interaction():
@@ -87,11 +90,60 @@ def test_the_article_is_found_however_the_page_is_marked_up(extractor, marked_by
     assert extractor.main_texts(pa.array([PAGES[marked_by]])).to_pylist() == [f"Title\n{FIRST}\n{SECOND}"]
 
 
+def right_pages(extractor, layout):
+    written, expected = zip(*(written_page(layout, seed) for seed in range(100, 120)))
+    return np.mean(np.array(extractor.main_texts(pa.array(written)).to_pylist()) == expected)
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_each_layout_written_by_hand(extractor, name):
+    assert right_pages(extractor, LAYOUTS[name]) >= 0.8
+
+
+def test_nearly_all_pages_written_by_hand_are_right_to_the_letter_after_saving(spark, extractor, tmp_path):
+    extractor.save(str(tmp_path / "model"))
+    loaded = MainTextExtractor.load(spark, str(tmp_path / "model"))
+    shares = [right_pages(loaded, layout) for layout in LAYOUTS.values()]
+    assert np.mean(shares) > 0.97 and shares == [right_pages(extractor, layout) for layout in LAYOUTS.values()]
+
+
+def test_ties_leave_out_what_adds_nothing_and_take_the_first_of_equal_children():
+    forest = Forest.parse(["<p>a<p>b<p>c"])
+    for logits, text in [([9, -1, -2, -1, -1, -1, -1], "b"), ([0, 1, 1, 0, 0, 1, 0], "a\nc"), ([0] * 7, "")]:
+        assert forest.page_texts(decode_tree(forest, np.array(logits, float))) == [text]
+
+
+def test_features_are_those_of_a_walk_through_each_node_and_do_not_depend_on_other_pages():
+    forest = Forest.parse([PAGES["names"]])
+    features, parents, nodes = node_features(forest), forest.parents.tolist(), range(len(forest.parents))
+
+    def ancestors(node):
+        return [node, *ancestors(parents[node])] if node else [0]
+
+    def chars(top):
+        return sum(len(forest.texts[node]) for node in nodes if top in ancestors(node))
+
+    for node in nodes:
+        within = [own for own in nodes if node in ancestors(own)]
+        element = parents[node] if forest.texts[node] else node
+        runs, links = sum(bool(forest.texts[own]) for own in within), forest.link_chars[within].sum()
+        size, siblings = chars(node), [chars(own) for own in nodes[1:] if parents[own] == parents[element]]
+        density = [size, runs, size / len(within), size / max(runs, 1), links / max(size, 1), size / chars(0)]
+        place = [sum(map(len, forest.texts[:node])) / chars(0), len(ancestors(node)) - 1]
+        among = [len(siblings), np.mean(siblings), chars(element) / max(siblings)]
+        own_marks, all_marks = forest.marks[[node]], forest.marks[ancestors(node)]
+        marks = [any(own_marks & bit) + any(all_marks & bit) for bit in MARKS.values()]
+        found = features[node, [*range(6), 12, 13, 16, 17, 18, *range(24, 24 + len(MARKS))]]
+        assert found == pytest.approx([*density, *place, *among, *marks], rel=1e-6)
+    together = node_features(Forest.parse([PAGES["tags"], "", PAGES["names"]]))
+    assert np.array_equal(together[-len(features) :], features)
+
+
 def test_accuracy_on_layouts_that_it_has_not_seen(extractor):
     labelled = [labelled_page(seed) for seed in range(10**6, 10**6 + 300)]
     found = extractor.main_texts(pa.array([re.sub(' data-main="."', "", page) for page in labelled])).to_pylist()
-    forests = (Forest.parse([page]) for page in labelled)
-    expected = ["\n".join(text for text, label in zip(forest.texts, forest.labels) if label) for forest in forests]
+    forest = Forest.parse(labelled)
+    expected = forest.page_texts(forest.labels > 0)
     assert np.mean([got == wanted for got, wanted in zip(found, expected)]) > 0.9
 
 
