@@ -51,7 +51,7 @@ class BlockedBloomFilter:
             tested = self._tested(_hashes(rows, column).distinct(), F.col("probe.hash"), self.blocks, "maybe")
             passed = store(tested.where("maybe").select("hash"), "bloom-hits")
             if (size := _size_for(passed.count(), 16)) > MAX_BLOCKS:
-                log.warning("So many values are listed that their screen has only %.1f bits each", 16 * MAX_BLOCKS / size)
+                log.warning("There are so many hits that their screen has only %.1f bits each", 16 * MAX_BLOCKS / size)
             screen = self._of_hashes(passed, min(size, MAX_BLOCKS), store)
         value = F.col(f"probe.{column}")
         return screen._tested(rows, F.when(value.isNotNull(), F.xxhash64(value)), F.broadcast(screen.blocks), result)

@@ -88,7 +88,7 @@ def _candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
         openings = known.groupBy(F.xxhash64(F.col("window")[0]).alias("opening"))
         openings = F.broadcast(openings.agg(F.collect_set(F.size("window")).alias("lengths")))
         places = worded(texts).selectExpr("*", "posexplode(words)").withColumn("opening", F.xxhash64("col"))
-        begun = places.join(openings, "opening").selectExpr(*KEY, "words", "pos + 1 AS start", "explode(lengths) length")
+        begun = places.join(openings, "opening").selectExpr(*KEY, "words", "pos + 1 start", "explode(lengths) length")
         scanned = begun.where("start + length <= size(words) + 1").selectExpr("*", "slice(words, start, length) window")
     else:
         scanned = _windows(worded(texts).withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))

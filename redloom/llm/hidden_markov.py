@@ -110,7 +110,7 @@ class TokenBlocks:
 
         return self._dictionaries().mapInArrow(cut, f"block bigint, {parcel_schema({})}")
 
-    def with_answers(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def with_answers(self, answers: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
         """What a function makes of each block and the answers to its requests."""
         return self.pieces.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
 

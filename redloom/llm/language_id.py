@@ -52,7 +52,7 @@ RESOLUTION = 2.0**-20
 
 _WHOLE_WORD = 0
 _VERDICT = "struct<lang_pred: string, score: double>"
-_SUMS = "struct<n_words: bigint, lettered: boolean, totals: array<bigint>, rare: array<struct<word: string, uses: int>>>"
+_SUMS = "n_words bigint, lettered boolean, totals array<bigint>, rare array<struct<word: string, uses: int>>"
 _LETTERS = byte_classes(0, {ascii_letters.encode() + bytes(range(128, 256)): 1})
 
 

@@ -59,8 +59,8 @@ def fit_mcd(
     """``rows``, ``centre`` and the flat ``precision`` matrix of each ``group``, from rows of ``vector`` and ``groups``.
 
     ``groups`` lists the ids of all that a row belongs to, the outermost first. ``floors`` has the least standard
-    deviation of each coordinate, and ``support`` is the share of a group, with its ``imagined_rows``, that is taken to be
-    regular. Vectors at the same distance count equally, in part if need be. A warning tells if ``max_steps`` are too few.
+    deviation of each coordinate, and ``support`` is the share of a group, with its ``imagined_rows``, that is taken to
+    be regular. Vectors at the same distance count equally, in part if need be. Running out of steps gives a warning.
     """
     dimensions = len(floors)
     members = vectors.selectExpr("vector", "groups", "posexplode(groups) AS (level, group)")

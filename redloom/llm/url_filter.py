@@ -74,7 +74,8 @@ def listed_urls(pages: DataFrame, banned: DataFrame, bits_per_url: int = 16) ->
         # As the output of a generator it is not worked out again for each use in the probe.
         spellings = pages.select("url", F.explode(F.array(canonical)).alias("canonical"))
         screen = BlockedBloomFilter.of(entries, "canonical", bits_per_url, store)
-        possible = store(screen.probe(spellings, "canonical", "maybe", store).where("maybe").distinct(), "possible-hits")
+        probed = screen.probe(spellings, "canonical", "maybe", store)
+        possible = store(probed.where("maybe").distinct(), "possible-hits")
         return stored(salted_join(possible, entries, ["canonical"], hint="shuffle_hash").select("url"), "listed-urls")
 
 

@@ -65,6 +65,6 @@ def complete_sums(
 
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """The documents, ``packed``, with their ``result`` of ``complete_sums``. Columns that go unused are not shuffled."""
+    """The documents, ``packed``, with their ``result`` of ``complete_sums``. Unused columns are not shuffled."""
     distinct = results.groupBy(*KEY).agg(F.min("result").alias("result"))
     return salted_join(packed(docs, **document_key()), distinct, KEY, hint="merge", counted=results)

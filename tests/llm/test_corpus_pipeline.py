@@ -82,4 +82,5 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small_tables):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
     tokens = corpus_pipeline.run(spark, small_tables)
-    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["bpe_encoding"] and tokens.count() > 100
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["bpe_encoding"]
+    assert tokens.count() > 100

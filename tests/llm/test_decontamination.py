@@ -90,7 +90,8 @@ def test_the_report_is_that_of_a_direct_search_for_every_window(spark, medium_ta
     for row in rows_of(medium_tables, "documents"):
         own = words(row["text"])
         spans = [(k, k + n) for n in lengths for k in range(len(own) - n + 1) if own[k : k + n] in items]
-        hit, found = {k for span in spans for k in range(*span)}, {i for span in spans for i in items[own[slice(*span)]]}
+        hit = {place for span in spans for place in range(*span)}
+        found = {item for start, end in spans for item in items[own[start:end]]}
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         expected.append((row["doc_id"], len(own), len(hit), len(found), digest, bool(hit)))
     assert sorted(queries.benchmark_overlap(spark, medium_tables).collect()) == sorted(expected)

@@ -53,7 +53,9 @@ def test_only_rows_that_a_bloom_filter_lets_through_carry_text_into_a_shuffle(
 ):
     def kept():
         docs, benchmark = (table(spark, medium_tables, name) for name in ("documents", "benchmark"))
-        return drop_near_duplicates(docs) if stage == "near copies" else decontamination.drop_contaminated(docs, benchmark)
+        if stage == "near copies":
+            return drop_near_duplicates(docs)
+        return decontamination.drop_contaminated(docs, benchmark)
 
     assert not shuffled_columns(plan(by_broadcast := kept()))
     monkeypatch.setattr(bloom, "FEW_BYTES", 0)

@@ -121,7 +121,7 @@ def test_odd_labels_and_odd_repeated_and_very_long_texts(spark, tmp_path):
     classifier.save(str(tmp_path / "model"))
     by_joins = QualityClassifier.load(spark, str(tmp_path / "model"), broadcast_words=20)
     assert Counter(by_joins.score(docs.selectExpr("*", "'own' AS SCORE")).collect()) == Counter(found)
-    assert bag(by_joins.filter(docs).collect(), *docs.columns) == bag([r for r in found if r.score >= 0.7], *docs.columns)
+    assert Counter(by_joins.filter(docs).collect()) == bag([row for row in found if row.score >= 0.7], *docs.columns)
     assert by_joins.score(docs.limit(0)).collect() == []
 
 

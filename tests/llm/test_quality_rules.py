@@ -51,9 +51,10 @@ def consistency(share, size):
 
 
 def direct_distances(rows):
-    """The distance of each row of a frame of statistics, by estimates for the corpus, its languages and their sources."""
+    """The distance of each row of a frame of statistics, by estimates for the corpus, its languages and sources."""
     words, lines = rows.n_words, rows.n_lines
-    shares = np.arcsin(np.sqrt([rows.n_symbols / rows.word_chars, rows.n_dup_lines / lines, rows.n_repeat_words / words]))
+    shares = [rows.n_symbols / rows.word_chars, rows.n_dup_lines / lines, rows.n_repeat_words / words]
+    shares = np.arcsin(np.sqrt(shares))
     points = np.column_stack([np.log(words), np.log(rows.word_chars / words), *shares])
     floors = np.sqrt(np.mean([1 / words, 1 / words, 0.25 / words, 0.25 / lines, 1.5 / words], axis=1))
     corpus, found = direct_mcd(points, floors)[0], np.empty(len(rows))
@@ -108,10 +109,12 @@ def test_each_document_is_judged_among_its_own_kind_however_small_that_is(spark,
         rows += [("en", f"news {size}", prose(k % 60), True) for k in range(size - 1)]
         rows += [("en", f"news {size}", with_symbols(70), False)]
     rows += [("en", "news 50", None, False), ("en", None, with_symbols(72), False), ("en", "rare", prose(73), True)]
-    rows += [("zz", "en", with_symbols(74), False), ("yy", "en", prose(76), True)] + [(None, None, prose(75), True)] * 20
+    rows += [("zz", "en", with_symbols(74), False), ("yy", "en", prose(76), True)]
+    rows += [(None, None, prose(75), True)] * 20
     langs, sources, texts, _ = zip(*rows)
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts], lang=langs, source=sources))
-    measured = stored(measure_texts(docs.selectExpr("*", "'own' AS kept", "1 AS distance", "'x' AS n_words")), "measured")
+    docs = docs.selectExpr("*", "'own' AS kept", "1 AS distance", "'x' AS n_words")
+    measured = stored(measure_texts(docs), "measured")
     norms = QualityNorms.fit(measured)
     found = norms.judge(measured).collect()
     assert len(found) == len(rows) and {(row.lang, row.source, row.text, row.kept) for row in found} == set(rows)

@@ -79,7 +79,8 @@ def test_the_report_is_that_of_a_direct_version(spark, medium_tables, tmp_path,
     expected = []
     for page_id, url in pages.select("page_id", "url").collect():
         host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
-        fitting = [own for own in queries.URL_RULES if f".{host}".endswith(f".{own.host}") and path.startswith(own.path)]
+        of_host = [own for own in queries.URL_RULES if f".{host}".endswith(f".{own.host}")]
+        fitting = [own for own in of_host if path.startswith(own.path)]
         rule = max(fitting, key=lambda own: len(own.host + own.path), default=None)
         ruling = (rule.host + rule.path, rule.verdict) if rule else (None, ALLOW if page_id % 3 else BLOCK)
         expected.append((page_id, host, path, *ruling))
