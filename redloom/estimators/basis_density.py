@@ -54,7 +54,7 @@ class BasisSettings(Settings):
         if self.basis_system != "cosine":
             raise ValueError("Only the cosine basis is available")
         if self.qp_representation not in REPRESENTATIONS:
-            raise ValueError(f"Unknown qp_representation {self.qp_representation!r}; choose from {list(REPRESENTATIONS)}")
+            raise ValueError(f"qp_representation must be one of {list(REPRESENTATIONS)}, not {self.qp_representation}")
         known = [option.name for option in fields(Boosting)]
         if unknown := set(self.regression_params) - set(known):
             raise ValueError(f"Unknown regression_params {sorted(unknown)}; choose from {known}")
@@ -118,7 +118,7 @@ class BasisEstimator(RedshiftEstimator):
             return scale * cosines(block["redshift"], domain, length)
 
         def for_coefficients(fitted: State) -> State:
-            return fitted | {"domain": domain, "mean": fitted["mean"] / scale, "values": fitted["values"] / float(scale)}
+            return fitted | {"domain": domain} | {name: fitted[name] / float(scale) for name in ("mean", "values")}
 
         with training_set(
             dataset.where(settings.labelled(schema)),

@@ -289,7 +289,8 @@ def _statistics(parameters: Parameters, outlier_density: float, block: Block) ->
     trust = block["weight"] * expected / (expected + outlier_density)
 
     weights, noise, pull = parameters["weights"][:n_basis], parameters["noise"], trust * precision
-    weighted, by_log_precision, with_level = design * pull[:, None], 0.5 * trust * (1 - misfit), design[:, : n_basis + 1]
+    weighted, with_level = design * pull[:, None], design[:, : n_basis + 1]
+    by_log_precision = 0.5 * trust * (1 - misfit)
     by_basis = np.column_stack([pull * residual, by_log_precision]) @ np.vstack([weights, noise])
     by_basis -= pull[:, None] * leverage[:, :n_basis]
     squares = np.vstack([weights**2 + np.diag(parameters["covariance"])[:n_basis], noise**2])
@@ -324,7 +325,7 @@ def _bound(present: Parameters, start: Parameters, sums: _Sums, method: str) ->
 
 
 def _rough_step(present: Parameters, sums: _Sums, settings: GaussianSettings, gradient: np.ndarray) -> np.ndarray:
-    """A gradient divided by the Gauss-Newton curvature: all of that for each set of weights, its diagonal for shapes."""
+    """A gradient divided by the Gauss-Newton curvature: in full for each set of weights, its diagonal for shapes."""
     by, metrics = _unflat(gradient, present), present["metrics"]
     moments, to_offsets = _symmetric(sums.sensitivities), _affine_maps(present | {"metrics": _identities(metrics)})
     offsets = to_offsets @ moments @ to_offsets.transpose(0, 2, 1)

@@ -105,7 +105,8 @@ class LibraryModel(RedshiftModel):
 
     @property
     def results(self) -> str:
-        return ", ".join([DENSITY_RESULTS, *(f"{key.lower()} {BEST_FITS[key][2]}" for key in self.settings.output_keys)])
+        chosen = (f"{key.lower()} {BEST_FITS[key][2]}" for key in self.settings.output_keys)
+        return ", ".join([DENSITY_RESULTS, *chosen])
 
     @property
     def point_estimate(self) -> str:

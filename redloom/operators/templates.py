@@ -30,7 +30,7 @@ MAX_DUST_LAWS = 100
 LYMAN_LINES = {121.6: 0.0036, 102.6: 0.0017, 97.3: 0.0012, 95.0: 0.00093}
 LYMAN_LIMIT = 91.2
 
-# Emission lines that follow from a galaxy's ultraviolet light (Kennicutt 1998; Ilbert et al. 2009): Lyman alpha, [O II],
+# Emission lines that follow from the ultraviolet light (Kennicutt 1998; Ilbert et al. 2009): Lyman alpha, [O II],
 # H beta, [O III] and H alpha, by rest wavelength in nanometres, with their luminosities relative to that of [O II].
 EMISSION_LINES = {121.6: 2.0, 372.7: 1.0, 486.1: 0.61, 500.7: 0.36, 656.3: 1.77}
 # [O II] has the light of 10 THz of the spectrum at this wavelength. The speed of light is in nanometres times 10 THz.
@@ -105,7 +105,8 @@ def reddened_fluxes(
     if galaxies.ultraviolet_lines:
         has_lines, shape = "kind = 'galaxy'", ["spectrum", "extinction"]
     else:
-        variants, has_lines, shape = variants.join(lines, ["kind", "curve_name"], "left"), "emission IS NOT NULL", _SHAPE
+        variants = variants.join(lines, ["kind", "curve_name"], "left")
+        has_lines, shape = "emission IS NOT NULL", _SHAPE
     variants = derive(variants, line_scale=f"explode(if({has_lines}, {doubles(galaxies.line_scales)}, array(0D)))")
     variants = variants.select("curve_id", "law", "ebv", "line_scale", "kind", *shape)
     return _observe(variants, filters, grid, ultraviolet_lines=galaxies.ultraviolet_lines)

@@ -46,7 +46,8 @@ def test_the_leaves_of_each_tree_tile_the_space_and_hold_its_draws(spark, medium
     draws = leaves.counts.map(sum)
     assert not leaves.duplicated(["tree", "leaf"]).any() and draws.min() >= 5 and draws.mean() <= 25
     assert np.abs(draws.groupby(leaves.tree).sum() - len(training)).max() <= 5 * np.sqrt(len(training))
-    assert all((np.diff(bins) > 0).all() and len(bins) == len(counts) for bins, counts in zip(leaves.bins, leaves.counts))
+    assert all((np.diff(bins) > 0).all() for bins in leaves.bins)
+    assert leaves.bins.map(len).equals(leaves.counts.map(len))
     assert set(np.concatenate(leaves.bins)) == set(np.floor(100 * np.array(training) + 0.5))
 
     sample = slow.labelled_rows(medium_tables, "nested_objects")[:300]
@@ -54,7 +55,7 @@ def test_the_leaves_of_each_tree_tile_the_space_and_hold_its_draws(spark, medium
     corners = [np.nan_to_num(bounds, posinf=1e9, neginf=-1e9) for bounds in [*leaves.highs[:20], *leaves.lows[:20]]]
     found = containing(leaves, points + corners)
     assert all(sorted(own.tree) == list(range(40)) for own in found)
-    medians = [np.median(np.repeat(np.concatenate(own.bins.values), np.concatenate(own.counts.values))) for own in found]
+    medians = [np.median(np.concatenate(list(map(np.repeat, own.bins, own.counts)))) for own in found]
     truth = np.array([row["redshift"] for row in sample])
     missed, guessed = (np.abs(z - truth) / (1 + truth) for z in (np.array(medians[:300]) / 100, np.median(training)))
     assert np.median(missed) < 0.2 * np.median(guessed)

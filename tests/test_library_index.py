@@ -89,7 +89,8 @@ def test_the_chosen_best_fits_are_those_among_all_models(spark, any_tables):
 def test_ensembles_hold_only_the_chosen_columns_and_unknown_choices_are_refused(spark, small_tables, tmp_path):
     curves, objects = table(spark, small_tables, "spectral_curves"), table(spark, small_tables, "mag_objects")
     model = LibraryEstimator(curves, nzbins=4, output_keys=["mod_qso", "CHI_BEST"]).untrained()
-    estimate_catalog(Catalog.from_table(objects.selectExpr("'a' AS source_file", "* EXCEPT (source_file)")), model, tmp_path)
+    one_file = objects.selectExpr("'a' AS source_file", "* EXCEPT (source_file)")
+    estimate_catalog(Catalog.from_table(one_file), model, tmp_path)
     assert pq.read_schema(tmp_path / "a").names[3:] == ["yvals", "zmode", "z_mean", "peak", "mod_qso", "chi_best"]
     for wrong in ({"output_keys": ["Z_WORST"]}, {"gal_config": {"EM_LINES": "PHYS"}}):
         with pytest.raises(ValueError, match="Unknown"):

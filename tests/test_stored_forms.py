@@ -42,7 +42,8 @@ def gridded(spark, medium_tables):
 
 
 def test_coefficients_give_the_densities_on_another_grid_and_the_modes_on_their_own(spark, odd_tables):
-    found = {(row.source_file, row.row_no): row for row in estimation.estimate_series_ensembles(spark, odd_tables).collect()}
+    result = estimation.estimate_series_ensembles(spark, odd_tables)
+    found = {(row.source_file, row.row_no): row for row in result.collect()}
     assert len({(row.bump_threshold, row.sharpening) for row in found.values()}) == 1
     for given in rows_of(odd_tables, "mag_objects"):
         row = found.pop((given["source_file"], given["row_no"]))
@@ -65,7 +66,8 @@ def test_series_ensembles_are_read_and_stacked_like_gridded_ones(spark, small_ta
         estimate_catalog(catalog, gridded.configured({"qp_representation": form}), output, output_format=file_format)
         summarize_ensembles(spark, output, str(summary))
         stack = read_ensembles(spark, str(summary / "run-0" / f"total.{file_format}")).select("yvals", "objects")
-        rows = read_ensembles(spark, output, columns=["yvals", "zmode"]).select("source_file", "row_no", "yvals", "zmode")
+        rows = read_ensembles(spark, output, columns=["yvals", "zmode"])
+        rows = rows.select("source_file", "row_no", "yvals", "zmode")
         results.append([rows, stack])
     for from_grid, from_series in zip(*results):
         assert_same_rows(from_series, from_grid.toArrow())
@@ -127,7 +129,9 @@ def test_a_peak_between_two_output_points_keeps_its_mass():
     assert np.array_equal(TemplateSettings(dz=0.01).fit_grid, GRID)
 
 
-@pytest.mark.parametrize("trainer, wrong", [(TemplateEstimator, {"dz": -1}), (BasisEstimator, {"qp_representation": "x"})])
+@pytest.mark.parametrize(
+    "trainer, wrong", [(TemplateEstimator, {"dz": -1}), (BasisEstimator, {"qp_representation": "x"})]
+)
 def test_bad_settings_are_refused(trainer, wrong):
     with pytest.raises(ValueError):
         trainer(**wrong)
