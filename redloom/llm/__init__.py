@@ -11,5 +11,8 @@ Ids are integers. Other columns may have any name; one that is named like a resu
 * ``simhash``, ``repeats``: near copies of whole documents, and repeated passages.
 * ``decontamination``: passages of test sets.
 * ``bpe``: token ids, and the way back to text.
+* ``hidden_markov``: how likely a text is under a language model of the corpus.
+* ``prefix_trie``: the openings that conversations share.
+* ``hard_negatives``: triples for contrastive training, from labelled vectors.
 * ``queries``: each of them, ready-made for a folder of standard tables.
 """

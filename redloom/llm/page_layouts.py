@@ -55,24 +55,33 @@ class _Layout(random.Random):
             tag = self.choice(["section", "section", "div"])
             body = body * self.chance(0.7) + self.several(1, 4, lambda: self.section(tag))
         body = self.part("div", "content", body, "") if self.chance(0.7 if has_opening else 0.2) else body
-        body += self.some(0.1 * self.marked, self.footer) + self.some(0.25 * self.marked, self.comments)
+        body += self.some(0.12 * self.marked, self.footer, self.false_section, self.comments, self.comments)
         self.within_article = False
 
         headline = f"<{self.title_tag}{_MAIN}>{self.words(1, 14)}</{self.title_tag}>" * self.chance(0.92)
         if has_opening:
             tag, name = self.choice(["div", "header" if self.tagged else "div"]), self.name_with("header") * self.named
             return self.part("article", "content", f'<{tag} class="{name}">{headline}</{tag}>{body}', _MAIN)
-        if self.title_tag == "h1" and self.chance(0.15):
-            return headline + self.part("article", "content", body, _MAIN)
+        if self.title_tag == "h1" and self.chance(0.25):
+            opening = self.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"]).format(headline)
+            return opening + self.part("article", "content", body, _MAIN)
         return self.part(self.choice(["article"] * 4 + ["main"]), "content", headline + body, _MAIN)
 
     def section(self, tag: str) -> str:
         """A part of an article, which like its heading may be named after its topic."""
         word = self.choice(EVERYDAY_TOKENS)
         slug = self.choice([word, word, "topic", f"{word}-topic", f"topic-{word}", f"topic-{self.any_token()}-topic"])
-        own, of_heading = self.choice([(f' id="{slug}"', "")] * 3 + [("", f' id="{slug}"'), ("", "")])
+        own, of_heading = self.choice([(f' id="{slug}"', "")] * 3 + [("", f' id="{self.any_token()}"'), ("", "")])
         return f"<{tag}{own}><h2{of_heading}>{self.words(1, 8)}</h2>{self.passage(self.randint(1, 3))}</{tag}>"
 
+    def false_section(self) -> str:
+        """Clutter in the very shape of a section, which only its name gives away."""
+        tokens = _TOKENS[self.choice(["comments", "comments", "form", "advert"])]
+        name = self.name_with(self.choice([own for own in tokens if own not in EVERYDAY_TOKENS]))
+        tag = self.choice(["section", "div"])
+        content = f"<h2>{self.words(1, 8)}</h2>{self.several(1, 3, lambda: f'<p>{self.prose()}</p>')}"
+        return f'<{tag} {self.choice(["id", "class"])}="{name}"{_CLUTTER}>{content}</{tag}>'
+
     def passage(self, size: int) -> str:
         kinds = [self.paragraph] * self.choice([3, 12, 200]) + [self.heading, self.items, self.quote, self.grid]
         parts = [self.paragraph(), *(self.choice(kinds)() for _ in range(size))][:size]
@@ -81,7 +90,8 @@ class _Layout(random.Random):
             parts = [form.format(self.prose()) for _ in parts]
         for _ in range(self.choice([0, 0, 0, 1, 1, 2])):
             others = [self.sidebar, self.form, self.hidden, self.notice, self.menu] * self.marked
-            parts.insert(self.randint(0, len(parts)), self.choice([self.advert, self.inline_advert, *others])())
+            adverts = [self.advert, self.advert, self.inline_advert, self.unnamed_advert]
+            parts.insert(self.randint(0, len(parts)), self.choice(adverts + others)())
         return "".join(parts)
 
     def paragraph(self) -> str:
@@ -128,6 +138,9 @@ class _Layout(random.Random):
     def advert(self) -> str:
         return self.part(None, "advert", self.blurb() if self.chance(0.8) else self.link())
 
+    def unnamed_advert(self) -> str:
+        return f"<div{_CLUTTER}><a>{self.words(1, 20)}</a></div>"
+
     def inline_advert(self) -> str:
         tag, name = self.choice(["span", "ins", "a"]), self.name_with(self.choice(_TOKENS["advert"]))
         return f' <{tag} class="{name}"{_CLUTTER}>{self.words(1, self.choice([5, 40]))}</{tag}> '

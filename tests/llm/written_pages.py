@@ -110,6 +110,33 @@ LAYOUTS = {
         </article><div class="bio"><img src="a.png"><h4>{t}</h4><p>{p}</p></div></div>""",
     "comments within": """<nav>{m}</nav><article><h1>{T}</h1><p>{P}</p><p>{P}</p><section id="comments"><h2>{t}</h2>
         <p>{p}</p><p>{p}</p></section></article>""",
+    "terse ids": """<div id="hd"><h1><a>{t}</a></h1>{m}</div><div id="bd"><div class="yui-b"><h2>{T}</h2><p>{P}</p>
+        <p>{P}</p><h3>{T}</h3><p>{P}</p></div><div class="yui-c"><h4>{t}</h4><p>{p}</p></div></div><div id="ft">
+        <p>{s}</p></div>""",
+    "call-out": """<nav>{m}</nav><main><div class="container"><h1>{T}</h1><div class="rich"><p>{P}</p>
+        <div class="callout note"><p>{S}</p></div><p>{P}</p></div><div class="tags">{m}</div></div></main>
+        <footer>{m}</footer>""",
+    "topics everywhere": """<header>{m}</header><article class="story category-advertising"><header><h1>{T}</h1>
+        </header><section class="intro"><p>{P}</p></section><section id="social-media"><h2>{T}</h2><p>{P}</p>
+        </section><section id="legal"><h2>{T}</h2><p>{P}</p></section><footer>{m}</footer></article>
+        <div class="outbrain"><h3>{t}</h3>{m}</div>""",
+    "cards": """<div class="topnav">{m}</div><div class="row"><div class="leftcolumn"><div class="card"><h2>{T}</h2>
+        <p>{P}</p><p>{P}</p></div></div><div class="rightcolumn"><div class="card"><h2>{t}</h2><p>{s}</p></div>
+        <div class="card"><h3>{t}</h3>{m}</div></div></div><div class="footer"><h2>{t}</h2></div>""",
+    "consent wall": """<body class="modal-open"><div class="onetrust"><p>{p}</p><button>{t}</button></div><main>
+        <h1>{T}</h1><p>{P}</p><figure><figcaption>{S}</figcaption></figure><p>{P}</p><div id="div-gpt-ad-123-0">
+        <p>{s}</p></div><p>{P}</p></main><section><h2>{t}</h2><ul><li><p>{p}</p></li><li><p>{p}</p></li></ul>
+        </section>""",
+    "names in another language": """<div class="kopf">{m}</div><div class="inhalt"><h1>{T}</h1><p>{P}</p><ol>
+        <li>{S}</li><li>{S}</li></ol><p>{P}</p></div><div class="kommentare"><h3>{t}</h3><div><span>{t}</span>
+        <p>{p}</p></div></div><div class="fuss">{s}</div>""",
+    "advert of unknown name": """<nav>{m}</nav><article><h1>{T}</h1><p>{P}</p><p>{P}</p><div class="werbung">
+        <a>{s}</a></div><p>{P}</p></article><aside>{m}</aside>""",
+    "title in a section": """<header><nav>{m}</nav></header><section class="hero"><h1>{T}</h1></section>
+        <section class="body-copy"><p>{P}</p><p>{P}</p></section><section class="cta"><h2>{t}</h2><a>{t}</a></section>
+        <footer>{s}</footer>""",
+    "headings with ids": """<div class="bar">{m}</div><article><h1>{T}</h1><p>{P}</p><aside class="pull"><p>{s}</p>
+        </aside><h2 id="comments-in-code">{T}</h2><p>{P}</p><h2 id="ads">{T}</h2><p>{P}</p></article>""",
     "bare": "<body><a href='/'>{t}</a> <a href='/up'>{t}</a><h1>{T}</h1><p>{P}<h2>{T}</h2><p>{P}<address>{s}</address>",
 }
 
