@@ -104,7 +104,7 @@ class _Layout(random.Random):
         return f' <span class="{self.name_with(token)}">{self.words(1, 6)}</span> '
 
     def heading(self) -> str:
-        slug = f' id="{self.name_with(self.any_token())}"' * (self.within_article and self.chance(0.3))
+        slug = f' id="{self.name_with(self.any_token())}"' * (self.within_article and self.chance(0.6))
         return f"<h2{slug}>{self.words(1, 8)}</h2>"
 
     def items(self) -> str:
@@ -157,12 +157,14 @@ class _Layout(random.Random):
 
     def comments(self) -> str:
         def comment() -> str:
-            text = self.part("div", "content", self.blurb(), "") if self.chance(0.2) else self.blurb()
+            text = self.several(1, 2, lambda: f"<p>{self.words(20, 120)}</p>") if is_lively else self.blurb()
+            text = self.part("div", "content", text, "") if self.chance(0.2) else text
             return form.format(author.format(self.words(1, 4)) + text)
 
         named = ['<div class="comment">{}</div>', '<article class="comment">{}</article>', "<article>{}</article>"]
         form = self.choice(["{}", "<div>{}</div>", "<div>{}</div>", "<li>{}</li>", *named * self.marked])
         author = self.choice(["", "", "<div><a>{}</a></div>", "<p>{}</p>", "<b>{}</b>", "<h4>{}</h4>"])
+        is_lively = self.chance(0.3)
         thread = self.several(1, 5, comment)
         if "class" in form and self.chance(0.3):
             return f"<div{_CLUTTER}>{thread}</div>"
