@@ -52,9 +52,10 @@ class BoostedTrees:
         A tree sees about ``rows_per_tree`` rows, drawn by the size of their errors and weighted to stand for all.
         """
         random = np.random.default_rng(seed)
-        edges = np.array([np.quantile(own, np.arange(BINS - 1) / (BINS - 1), method="lower") for own in inputs.T])
-        binned = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, inputs.T)])
-        edges = np.column_stack([edges, np.full(len(edges), np.inf, inputs.dtype)])
+        edges, binned = np.full((inputs.shape[1], BINS), np.inf, np.float32), np.empty(inputs.shape, np.uint8)
+        for feature, values in enumerate(column.astype(np.float32) for column in inputs.T):
+            edges[feature, :-1] = np.quantile(values, np.arange(BINS - 1) / (BINS - 1), method="lower")
+            binned[:, feature] = np.searchsorted(edges[feature], values)
         logits, trees = np.zeros(len(labels)), []
         for _ in range(size):
             probabilities = logistic(logits)
@@ -65,7 +66,7 @@ class BoostedTrees:
             derivatives = np.stack([gradients[rows], curvatures[rows]]) / chances[rows]
             chosen, bins, leaves = _grow(binned[rows][:, features], derivatives, depth)
             trees.append(Tree(features[chosen], edges[features[chosen], bins], LEARNING_RATE * leaves))
-            logits += trees[-1].predict(inputs)
+            logits += Tree(features[chosen], bins.astype(np.uint8), trees[-1].leaves).predict(binned)
         return cls(tuple(trees))
 
     def parts(self) -> dict[str, np.ndarray]:

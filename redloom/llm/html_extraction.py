@@ -13,18 +13,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redloom.batches import to_column
 from redloom.llm.boosting import BoostedTrees
 from redloom.llm.dom import Forest
 from redloom.llm.dom_features import node_features
 from redloom.llm.model_files import load_parts, save_parts
 from redloom.llm.page_layouts import labelled_page
 from redloom.llm.rows import project, text_or_empty
-from redloom.llm.texts import block_udf, blocks
+from redloom.llm.texts import block_udf, blocks, byte_view
 
 BLOCK_BYTES = 2**19
 
@@ -42,12 +40,12 @@ class MainTextExtractor:
         The trees are fitted on at most ``max_nodes`` of their nodes, chosen by a hash, and each tree on about
         ``nodes_per_tree`` of these.
         """
-        nodes = project(labelled, html=_html()).mapInArrow(_examples, "draw bigint, label double, inputs array<float>")
+        nodes = project(labelled, html=_html()).mapInArrow(_examples, "draw bigint, label double, inputs binary")
         sample = nodes.orderBy("draw", "label", "inputs").limit(max_nodes).toArrow()
         labels = sample["label"].to_numpy()
         if len(np.unique(labels)) < 2:
             raise ValueError("The training pages must have both marked main text and other nodes")
-        inputs = pc.list_flatten(sample["inputs"]).to_numpy().reshape(len(labels), -1)
+        inputs = byte_view(sample["inputs"].combine_chunks())[0].view(np.float16).reshape(len(labels), -1)
         return cls(BoostedTrees.fit(inputs, labels, rows_per_tree=nodes_per_tree))
 
     @classmethod
@@ -73,7 +71,8 @@ class MainTextExtractor:
     def main_texts(self, pages: pa.Array) -> pa.Array:
         """The main text of some pages."""
         forest = Forest.parse(pages.to_pylist())
-        return pa.array(forest.page_texts(decode_tree(forest, self.trees.logits(node_features(forest)))), pa.string())
+        logits = self.trees.logits(_inputs(forest).astype(np.float32))
+        return pa.array(forest.page_texts(decode_tree(forest, logits)), pa.string())
 
     def save(self, path: str) -> None:
         """Write the trees into a new folder."""
@@ -110,10 +109,14 @@ def _html() -> Column:
     return F.make_valid_utf8(text_or_empty("html"))
 
 
+def _inputs(forest: Forest) -> np.ndarray:
+    """Features in half precision, which is still far finer than the trees' bins."""
+    return np.minimum(node_features(forest), np.finfo(np.float16).max).astype(np.float16)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch, "html", BLOCK_BYTES):
             forest = Forest.parse(block["html"].to_pylist())
-            inputs, labels = node_features(forest), forest.subtree_sums(forest.labels) > 0
-            draws = [zlib.crc32(row) for row in inputs]
-            yield pa.record_batch({"draw": draws, "label": labels.astype(float), "inputs": to_column(inputs)})
+            inputs, labels = list(map(bytes, _inputs(forest))), forest.subtree_sums(forest.labels) > 0
+            yield pa.record_batch({"draw": list(map(zlib.crc32, inputs)), "label": 1.0 * labels, "inputs": inputs})
