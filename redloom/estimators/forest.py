@@ -131,7 +131,7 @@ class ForestModel(RedshiftModel):
         if not self.joins_tables:
             return objects
         if objects.isStreaming:
-            raise ValueError("A forest beyond max_broadcast_bytes is scored by joins; on a stream use foreachBatch")
+            raise ValueError("A forest beyond max_broadcast_bytes needs joins; on a stream use estimate_arrivals")
         features = self.features(self.settings.photometry(objects.schema))
         return self._leaf_table().with_pools(objects, list(map(F.expr, features)))
 

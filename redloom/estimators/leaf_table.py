@@ -27,7 +27,7 @@ from redloom.batches import equal_runs, to_column, to_matrix
 from redloom.estimators import trees
 from redloom.estimators.training import Block, TrainingSet
 from redloom.operators.joins import SALT, salted_join, with_salts
-from redloom.session import materialize, stored
+from redloom.session import stored
 
 # The column that ``LeafTable.with_pools`` adds.
 POOL = "_pool"
@@ -129,7 +129,7 @@ class LeafTable:
         salted, branches = with_salts(visits, self.branches, ["branch"])
         together = salted.unionByName(branches, allowMissingColumns=True).repartition("branch", SALT)
         branch_first = together.sortWithinPartitions("branch", F.col("nodes").isNull())
-        reached = materialize(branch_first.mapInArrow(_descend, "tree int, leaf bigint, _cell binary"))
+        reached = stored(branch_first.mapInArrow(_descend, "tree int, leaf bigint, _cell binary"), "reached-leaves")
         met = salted_join(reached, self.leaves.select("tree", "leaf", "bins", "counts"), ["tree", "leaf"], hint="merge")
         per_cell = met.groupBy("_cell").agg(F.collect_list(F.struct("bins", "counts")).alias("leaves"))
         pools = per_cell.select("_cell", pool_of("leaves").alias(POOL))

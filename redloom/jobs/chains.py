@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 
 from redloom.catalog import BOOKKEEPING, Catalog
-from redloom.estimators.base import RedshiftModel
+from redloom.estimators.chain import split_chain
 from redloom.estimators.settings import ID_COLUMNS
 from redloom.functions.expressions import quoted
 from redloom.jobs.estimate import Estimation, estimate_catalog
@@ -29,12 +29,10 @@ def estimate_with_chain(
     of which they keep nothing gets an empty ensemble. A stopped job resumes with the files whose ensembles are missing
     or whose prepared rows have changed, so it also notices a change in any stage or in the dust map.
     """
-    *steps, model = chain.stages
-    if not isinstance(model, RedshiftModel):
-        raise ValueError(f"A chain must end in a redshift model, not in {type(model).__name__}")
+    steps, model = split_chain(chain)
     sink.refuse_own_folder(catalog, output_folder)
     catalog.require_same_columns()
-    prepared = PipelineModel(steps).transform(catalog.rows.drop(*BOOKKEEPING))
+    prepared = steps.transform(catalog.rows.drop(*BOOKKEEPING))
     needed = dict.fromkeys(spellings(prepared.schema, [*ROW_KEY, *model.settings.input_columns, *keep]))
     with interim_tables(prepared.sparkSession) as store:
         narrow = Catalog.from_table(store(prepared.select(*map(quoted, needed)), "prepared"), catalog.files)

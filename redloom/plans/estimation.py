@@ -66,6 +66,14 @@ def flat_prior_model(spark: SparkSession, folder: str, cache: str | None = None)
     return TemplateEstimator(table(spark, folder, "spectral_curves"), cache, no_prior=True).untrained()
 
 
+def saved_forest_chain(spark: SparkSession, folder: str) -> PipelineModel:
+    """The loaded copy of a chain from primary raw detections, through the polar dust map, to a forest's leaf table."""
+    model, path = _trained(spark, folder, "forest", max_broadcast_bytes=0), scratch_path(spark, "chain")
+    options, dust = PhotometryOptions(force_flux=True, primary_only=True), PolarMap(table(spark, folder, "dust_polar"))
+    raw_flux_chain(model, options, dust).save(path)
+    return PipelineModel.load(path)
+
+
 def _from_parameter_file(spark: SparkSession, algorithm: str, parameters: dict[str, Any]) -> dict[str, Any]:
     """The settings of a run whose configuration names a parameter file with this content."""
     run = locate(spark, scratch_path(spark, "run"))
