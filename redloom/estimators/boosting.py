@@ -5,12 +5,13 @@ Only the smaller of two siblings is summed; the other is their parent's histogra
 value comes from the histogram that made the leaf. Residuals are multiples of ``RESOLUTION``, so every such sum and
 difference is exact, and a model does not depend on who added what.
 
-No round shuffles a row. Each core sums its own blocks, one pass per level, and hands on histograms whose size does
-not depend on the number of rows. A sample that takes less room than these histograms is instead copied, once, to a task
+No round shuffles a row. Each core sums its own blocks, one pass per level, and hands on histograms whose size has
+a bound for any number of rows. A sample that takes less room than these histograms is instead copied, once, to a task
 for each tree, which then sums all levels in a single pass. The trees are the same either way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from itertools import count
 import numpy as np
 
 from redloom.estimators import trees
+from redloom.estimators.histograms import Packed, add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
 from redloom.estimators.training import Block, TrainingSet
 
 RESOLUTION = 2.0**-20
@@ -99,11 +101,12 @@ def boost(
         for number in count():
             seeds = np.random.default_rng([seed, number]).integers(2**63, size=per_fit, dtype=np.uint64)
             saplings = [_Sapling(options, fit, own_seed) for fit in range(n_fits) for own_seed in seeds]
-            error_so_far, grown = (_grow_in_copies if is_copied else _grow_by_levels)(rows, saplings)
+            error_so_far, grow = (_grow_in_copies if is_copied else _grow_by_levels)(rows, saplings)
             errors += [error_so_far / n_held_out] if rounds else []
             has_stalled = len(errors) > 1 and errors[-1] >= (1 - options.tolerance) * errors[-2]
             if has_stalled or 0 < options.rounds == len(errors):
                 break
+            grown = grow()
             rounds.append([grown[fit * per_fit : (fit + 1) * per_fit] for fit in range(n_fits)])
             rows.extend(partial(_remaining_residuals, rounds[-1]))
     best = rounds[: int(np.argmin(errors)) + 1]
@@ -129,21 +132,14 @@ class _Request:
 
     def histograms(self, block: Block) -> np.ndarray:
         """A block's sums of the weight and of each weighted residual, by feature, leaf and bin."""
-        draws = _weights(block, self.fit) * (1 + trees.derived(block["row_seed"] ^ self.seed, 1)[:, 0] % 2)
-        rows = np.flatnonzero(draws)
-        slot_of = np.full(len(self.nodes), -1)
-        slot_of[self.leaves] = np.arange(len(self.leaves))
-        slots = slot_of[trees.reached(block["bins"].take(rows, axis=0), self.nodes, np.array([0]))[0]]
-        rows, firsts = rows[slots >= 0], slots[slots >= 0] * self.n_bins
-
-        residuals, n_cells = block["residuals"][self.fit].take(rows, axis=0), len(self.leaves) * self.n_bins
-        terms = [draws[rows], *np.multiply(residuals.T, draws[rows], order="C")]
-        sums = np.empty((len(terms), block["bins"].shape[1], n_cells))
-        for feature, bins in enumerate(block["bins"].take(rows, axis=0).T):
-            cells = firsts + bins
-            for own_sums, term in zip(sums, terms):
-                own_sums[feature] = np.bincount(cells, term, n_cells)
-        return sums.reshape(*sums.shape[:2], len(self.leaves), self.n_bins)
+        all_bins = np.tile([[0], [self.n_bins]], (1, 1, block["bins"].shape[1]))
+        rows, slots = rows_in_boxes(block["bins"], trees.boxes(self.nodes, all_bins)[1][self.leaves])
+        weights = _weights(block, self.fit)[rows]
+        counted = np.flatnonzero(weights > 0)
+        rows, slots = rows[counted], slots[counted]
+        draws = weights[counted] * (1 + (trees.derived(block["row_seed"][rows] ^ self.seed, 1)[:, 0] & 1))
+        terms = [draws, *np.multiply(block["residuals"][self.fit].take(rows, axis=0).T, draws, order="C")]
+        return sum_by_bin(terms, block["bins"].take(rows, axis=0), slots, len(self.leaves), self.n_bins)
 
 
 class _Sapling:
@@ -207,20 +203,25 @@ class _Sapling:
         return slots, feature, last_left, left[:, feature, slots, last_left].T
 
 
-def _grow_by_levels(rows: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, list[Tree]]:
-    """The validation error so far, and one more round. Only histograms leave the tasks."""
-    (error,) = rows.total(lambda block: [_held_out_error(block)])
-    while requests := {number: sapling.request for number, sapling in enumerate(saplings) if sapling.request}:
-        for number, sums in rows.by_key(partial(_answers, requests), np.add, np.asarray, len(requests)).items():
-            saplings[number].grow_level(sums)
-    return error, [sapling.tree() for sapling in saplings]
+def _grow_by_levels(rows: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, Callable[[], list[Tree]]]:
+    """The validation error so far, and the function that gives one more round. Only histograms leave the tasks."""
 
+    def grow() -> list[Tree]:
+        with ThreadPoolExecutor() as pool:
+            while growing := [sapling for sapling in saplings if sapling.request]:
+                emit = partial(_answers, [sapling.request for sapling in growing])
+                found = rows.by_key(emit, add_packed, tuple, len(growing))
+                list(pool.map(lambda number: growing[number].grow_level(unpacked(found[number])), found))
+        return [sapling.tree() for sapling in saplings]
 
-def _answers(requests: dict[int, _Request], block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    return ((number, request.histograms(block)) for number, request in requests.items())
+    return rows.total(lambda block: [_held_out_error(block)])[0], grow
 
 
-def _grow_in_copies(copies: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, list[Tree]]:
+def _answers(requests: Sequence[_Request], block: Block) -> Iterator[tuple[int, Packed]]:
+    return enumerate(packed(request.histograms(block)) for request in requests)
+
+
+def _grow_in_copies(copies: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, Callable[[], list[Tree]]]:
     """The same in one pass, in which each copy of the rows grows one tree."""
 
     def grow(block: Block) -> tuple[float, Tree]:
@@ -230,7 +231,7 @@ def _grow_in_copies(copies: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[
         return _held_out_error(block) if block["number"] == 0 else 0.0, sapling.tree()
 
     errors, grown = zip(*copies.each(grow))
-    return errors[0], list(grown)
+    return errors[0], partial(list, grown)
 
 
 def _coded(edges: np.ndarray, block: Block) -> Block:

@@ -1,10 +1,13 @@
 """Boosting from histograms, against an exhaustive search over the rows themselves."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from redloom.estimators import boosting, trees
 from redloom.estimators.boosting import Boosting, boost, predict
+from redloom.estimators.histograms import add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
 from redloom.estimators.training import TrainingSet, training_set
 
 OPTIONS = Boosting(max_depth=3, rounds=3, trees_per_round=2, min_leaf=25, features_per_split=3, max_bins=8)
@@ -59,7 +62,7 @@ def test_subtracted_histograms_give_the_splits_and_values_of_an_exhaustive_searc
 
 def test_what_the_tasks_send_in_a_round_does_not_grow_with_their_rows(spark, monkeypatch):
     def measured(training, emit, *others):
-        sent.append(training.total(lambda block: [sum(sums.nbytes for _, sums in emit(block))])[0])
+        sent.append(training.total(lambda block: [sum(unpacked(sums).nbytes for _, sums in emit(block))])[0])
         return by_key(training, emit, *others)
 
     by_key, sent = TrainingSet.by_key, []
@@ -67,7 +70,35 @@ def test_what_the_tasks_send_in_a_round_does_not_grow_with_their_rows(spark, mon
     for n_rows in (500, 5000):
         fitted(spark, sample(n_rows), Boosting(max_depth=2, rounds=1, min_leaf=1, max_bins=8))
     # Two blocks send three sums for three features of eight bins, for one leaf of each of eight trees per level.
-    assert sent == [2 * 3 * 3 * 8 * 8 * 8] * 8
+    # Each fit grows the two levels of its one round, and no round that it would not keep.
+    assert sent == [2 * 3 * 3 * 8 * 8 * 8] * 4
+
+
+@pytest.mark.parametrize("n_leaves", [1, 3, 64, 150])
+def test_boxes_hold_the_rows_that_walk_into_their_leaves(n_leaves):
+    random = np.random.default_rng(n_leaves)
+    bins, nodes = random.integers(255, size=(5000, 3), dtype=np.uint8), trees.new_leaves(0, 1)
+    for row in bins[:200]:
+        leaf, feature = trees.reached(row[None], nodes, np.array([0])).item(), random.integers(3)
+        nodes[leaf] = feature, row[feature], len(nodes)
+        nodes = np.concatenate([nodes, trees.new_leaves(len(nodes), 2)])
+    walked = trees.reached(bins, nodes, np.array([0]))[0]
+    leaves = random.choice(np.unique(walked), n_leaves, replace=False)
+    rows, slots = rows_in_boxes(bins, trees.boxes(nodes, np.array([[[0] * 3, [255] * 3]]))[1][leaves])
+    assert sorted(zip(rows, leaves[slots])) == [(row, leaf) for row, leaf in enumerate(walked) if leaf in leaves]
+
+
+@pytest.mark.parametrize("n_rows", [0, 4, 5000])
+def test_histograms_equal_direct_sums_and_travel_without_their_empty_cells(n_rows):
+    random = np.random.default_rng(n_rows)
+    bins, leaves = random.integers(16, size=(n_rows, 5), dtype=np.uint8), random.integers(4, size=n_rows)
+    terms, expected = np.vstack([np.ones(n_rows), random.integers(-9, 9, (30, n_rows))]), np.zeros((31, 5, 4, 16))
+    for own_terms, own_bins, leaf in zip(terms.T, bins, leaves):
+        expected[:, range(5), leaf, own_bins] += own_terms[:, None]
+    parts = np.split(np.arange(n_rows), [n_rows // 4])
+    sent = add_packed(*(packed(sum_by_bin(list(terms[:, part]), bins[part], leaves[part], 4, 16)) for part in parts))
+    assert np.array_equal(unpacked(sent), expected)
+    assert len(pickle.dumps(sent)) < 1000 + 31 * 8 * np.count_nonzero(expected[0])
 
 
 @pytest.mark.parametrize("options", [{"max_depth": 0}, {"max_depth": 13}, {"objective": "reg:gamma"}])
