@@ -3,6 +3,7 @@
 Neighbours in sorted order are linked at the depth of their longest common prefix. Links are united from the
 deepest up, and after those of depth d the components are exactly the nodes of depth d: a merge makes a node
 that branches, or at which several paths end, and a component that merges with none continues a chain.
+Only the depths with a link or a load are visited; the chains between them are written out in one step each.
 
 A node can have members outside the run only if it lies on the run's first or last path. All others are *closed*
 and are given out. What remains is contracted to those two paths, with a summary of what hangs on them at each
@@ -77,7 +78,15 @@ class PathForest:
         links, arriving = _by_value(_common_prefixes(steps, offsets)), _by_value(self.loads["depth"])
         children, kept = self.loads[:0], [self.loads[:0]]
         closed, parent_ids, orphaned, has_orphans = [], [], [], []
-        for depth in range(int(np.diff(offsets).max()), -1, -1):
+        bytes_before = offsets_of(steps["size"].astype(np.int64))
+        for depth in sorted({0, *links, *arriving}, reverse=True):
+            if len(children) and children["depth"][0] > depth + 1:
+                chains = _chains(children, depth + 1, offsets, bytes_before)
+                lower, children = chains[:-1].ravel(), chains[-1]
+                closed.append(lower)
+                parent_ids.append(lower["conv_id"])
+                orphaned.append(np.zeros(len(lower), bool))
+                has_orphans.append(np.zeros(len(lower), bool))
             if depth in links:
                 leaders[_find(leaders, links[depth] + 1)] = _find(leaders, links[depth])
             if depth not in arriving and not len(children):
@@ -142,6 +151,15 @@ def _find(leaders: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return above
 
 
+def _chains(nodes: np.ndarray, top: int, offsets: np.ndarray, bytes_before: np.ndarray) -> np.ndarray:
+    """Nodes of one depth and then, a row for each depth up to ``top``, their ancestors, which have no other members."""
+    depths = np.arange(nodes["depth"][0], top - 1, -1)[:, None]
+    chains, before = np.tile(nodes, (len(depths), 1)), bytes_before[offsets[nodes["row"]] + depths - 1]
+    chains["depth"], chains["n_children"][1:] = depths, 1
+    chains["saved_tokens"] += (nodes["n_convs"] - 1) * (before[0] - before)
+    return chains
+
+
 def _merged(parts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """One load for each row, and the number of the one that each part went into."""
     _, firsts, places = np.unique(parts["row"], return_index=True, return_inverse=True)

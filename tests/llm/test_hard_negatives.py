@@ -73,6 +73,12 @@ def test_triples_equal_those_of_a_full_ranking(spark):
     assert mined(spark, odd_embeddings()) == expected
 
 
+def test_both_ends_of_a_range_count_and_a_positive_below_zero_has_none(spark):
+    scores = {1: (100, 0), 2: (0, 0), 3: (-100, 0)} | {11 + k: (s, 1) for k, s in enumerate([91, 90, 30, 29, 0, -50])}
+    rows = [(0, [1 / 256], 0), *((vec_id, [score / 256], label) for vec_id, (score, label) in scores.items())]
+    assert mined(spark, rows) == [(0, 1, 1, 12, 100, 90), (0, 1, 2, 13, 100, 30), (0, 2, 1, 15, 0, 0)]
+
+
 def test_many_batches_and_blocks_give_the_same(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BATCH_BYTES", 30_000)
     expected = direct_triples(odd_embeddings(), lambda vec_id: vec_id % 10 == 0, positives=2, negatives=3)

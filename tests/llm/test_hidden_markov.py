@@ -8,6 +8,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from redloom.llm import hidden_markov, trellis, word_shards
@@ -110,6 +111,17 @@ def test_the_query_counts_as_its_sql_does_and_beats_the_unigrams_on_unseen_texts
     assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.1
 
 
+def test_held_out_texts_teach_the_query_nothing(spark, tmp_path):
+    held_out, results = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in range(40)], []
+    for name, unseen in [("copied", prose(0)), ("strange", "words of no other text")]:
+        texts = [unseen if is_held_out else prose(doc_id) for doc_id, is_held_out in enumerate(held_out)]
+        (tmp_path / name).mkdir()
+        pq.write_table(pa.table({"doc_id": range(40), "text": texts}), tmp_path / name / "documents.parquet")
+        results.append(document_likelihoods(spark, str(tmp_path / name)))
+    assert any(held_out) and [row.held_out for row in sorted(results[0].collect())] == held_out
+    assert_same_rows(results[0].where("NOT held_out"), results[1].where("NOT held_out").toArrow(), rel=1e-6)
+
+
 def test_a_model_of_one_state_is_the_unigram_model_and_can_be_saved(spark, tmp_path):
     docs = documents(spark, [(7, prose(1)), (7, prose(1)), (None, prose(2)), (None, None)])
     HiddenMarkovModel.fit(TokenBlocks.of(docs), states=1, iterations=1).save(str(tmp_path / "model"))

@@ -4,13 +4,19 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from redloom.llm import prefix_trie
+from redloom.llm import path_forest, prefix_trie
+from redloom.llm.path_forest import STEP, PathForest
 from redloom.llm.prefix_trie import MEASURES, build_trie
 from tests.llm.corpora import with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+STRETCHES = [[1], [2, 0, 3], [2, 0, 3, 5, 4]]
 
 
 def direct_trie(conversations):
@@ -71,6 +77,38 @@ def test_forests_are_merged_across_many_blocks_partitions_and_levels(spark, as_i
     assert all((parent.conv_id, parent.depth + 1) == (row.parent_conv_id, row.depth) for parent, row in parents)
 
 
+def forest_of(paths, conv_ids):
+    """Each step is a number, which is also the size of its text."""
+    packed = [np.array([((size, 1), size) for size in path], STEP).tobytes() for path in paths]
+    return PathForest.of_conversations(pa.array(packed, pa.binary()), np.array(conv_ids))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(STRETCHES), max_size=4), min_size=1), st.integers(1, 9))
+def test_any_paths_with_chains_give_the_same_nodes_however_they_are_cut(stretches, block_rows):
+    paths, ids = zip(*sorted((sum(own, []), conv_id) for conv_id, own in enumerate(stretches)))
+    parts, carried = [], None
+    for start in range(0, len(paths), block_rows):
+        forest = forest_of(paths[start : start + block_rows], ids[start : start + block_rows])
+        closed, carried = (carried.followed_by(forest) if carried else forest).contract()
+        parts.append(pa.table(closed))
+    nodes = pa.concat_tables([*parts, pa.table(carried.contract(is_whole=True)[0])]).to_pylist()
+    adopting = {node["node_id"]: node["conv_id"] for node in nodes if node["has_orphans"]}
+    for node in nodes:
+        if node["depth"] and node["parent_conv_id"] is None:
+            node["parent_conv_id"] = adopting[node["parent_id"]]
+    expected = direct_trie({conv_id: [("", "x" * size) for size in path] for path, conv_id in zip(paths, ids)})
+    assert sorted(tuple(node[name] for name in MEASURES) for node in nodes) == [row[:-1] for row in expected]
+
+
+def test_a_very_long_conversation_takes_no_more_merges_than_a_short_one(monkeypatch):
+    merged, depths = path_forest._merged, []
+    monkeypatch.setattr(path_forest, "_merged", lambda parts, depth: depths.append(depth) or merged(parts, depth))
+    nodes, _ = forest_of([[2] * 7, [2] * 50_000, [2] * 50_000], [5, 6, 7]).contract(is_whole=True)
+    assert depths == [50_000, 7, 0] and nodes["depth"].to_pylist() == list(range(50_000, -1, -1))
+    assert nodes["saved_tokens"][-1].as_py() == 2 * (50_000 + 7)
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, 5, "b", "x"), (1, 5, "a", "x"), (1, None, None, None), (1, 5, "a", "x"), (None, 0, "a", "lost")]
     rows += [(2, -3, "", ""), (2, 0, "a", "x"), (3, 0, "ax", ""), (4, 0, "a", "x")]
