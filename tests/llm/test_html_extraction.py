@@ -107,6 +107,17 @@ def test_nearly_all_pages_written_by_hand_are_right_to_the_letter_after_saving(s
     assert np.mean(shares) > 0.97 and shares == [right_pages(extractor, layout) for layout in LAYOUTS.values()]
 
 
+@pytest.mark.xfail(reason="Such a thread has the very shape of an article's own list of questions and answers")
+def test_unnamed_comments_within_the_element_of_the_article(extractor):
+    layout = "<nav>{m}</nav><article><h1>{T}</h1><p>{P}</p><p>{P}</p><section><h2>{t}</h2>%s</section></article>"
+    assert right_pages(extractor, layout % ("<div><b>{t}</b><p>{p}</p></div>" * 3)) >= 0.8
+
+
+def test_questions_and_answers_at_the_end_of_an_article_are_kept(extractor):
+    layout = "<nav>{m}</nav><article><h1>{T}</h1><p>{P}</p><p>{P}</p><section><h2>{T}</h2>%s</section></article>"
+    assert right_pages(extractor, layout % ("<div><b>{T}</b><p>{P}</p></div>" * 3)) >= 0.8
+
+
 def test_ties_leave_out_what_adds_nothing_and_take_the_first_of_equal_children():
     forest = Forest.parse(["<p>a<p>b<p>c"])
     for logits, text in [([9, -1, -2, -1, -1, -1, -1], "b"), ([0, 1, 1, 0, 0, 1, 0], "a\nc"), ([0] * 7, "")]:
