@@ -6,14 +6,15 @@ value comes from the histogram that made the leaf. Residuals are multiples of ``
 difference is exact, and a model does not depend on who added what.
 
 No round shuffles a row. Each core sums its own blocks, one pass per level, and hands on histograms whose size has
-a bound for any number of rows. A sample that takes less room than these histograms is instead copied, once, to a task
-for each tree, which then sums all levels in a single pass. The trees are the same either way.
+a bound for any number of rows. The task that merges those of a tree also splits its leaves, and the growing tree stays
+on the executors, so the driver gets only nodes and their values. A sample that takes less room than the histograms is
+instead copied, once, to a task for each tree, which then sums all levels in a single pass. The trees are the same
+either way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
-from dataclasses import dataclass
+from contextlib import closing, nullcontext
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -21,7 +22,7 @@ import numpy as np
 
 from redloom.estimators import trees
 from redloom.estimators.histograms import Packed, add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
-from redloom.estimators.training import Block, TrainingSet
+from redloom.estimators.training import Block, KeyStates, TrainingSet
 
 RESOLUTION = 2.0**-20
 # A level's histograms have a cell for every bin, and those of a deeper tree would not fit a task.
@@ -204,21 +205,30 @@ class _Sapling:
 
 
 def _grow_by_levels(rows: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, Callable[[], list[Tree]]]:
-    """The validation error so far, and the function that gives one more round. Only histograms leave the tasks."""
+    """The validation error so far, and the function that gives one more round. No histogram reaches the driver."""
 
     def grow() -> list[Tree]:
-        with ThreadPoolExecutor() as pool:
-            while growing := [sapling for sapling in saplings if sapling.request]:
-                emit = partial(_answers, [sapling.request for sapling in growing])
-                found = rows.by_key(emit, add_packed, tuple, len(growing))
-                list(pool.map(lambda number: growing[number].grow_level(unpacked(found[number])), found))
-        return [sapling.tree() for sapling in saplings]
+        requests, grown = {number: sapling.request for number, sapling in enumerate(saplings)}, {}
+        with closing(KeyStates(saplings)) as growing:
+            while requests:
+                found = rows.by_key(partial(_answers, requests), add_packed, _next_level, len(requests), growing)
+                grown |= {number: tree for number, (_, tree) in found.items() if tree}
+                requests = {number: replace(requests[number], **news) for number, (news, _) in found.items() if news}
+        return [grown[number] for number in range(len(saplings))]
 
     return rows.total(lambda block: [_held_out_error(block)])[0], grow
 
 
-def _answers(requests: Sequence[_Request], block: Block) -> Iterator[tuple[int, Packed]]:
-    return enumerate(packed(request.histograms(block)) for request in requests)
+def _answers(requests: dict[int, _Request], block: Block) -> Iterator[tuple[int, Packed]]:
+    return ((number, packed(request.histograms(block))) for number, request in requests.items())
+
+
+def _next_level(sapling: _Sapling, histograms: Packed) -> tuple[tuple[dict | None, Tree | None], _Sapling | None]:
+    """What is new in the next request, and the sapling that waits for its answer; or else the complete tree."""
+    sapling.grow_level(unpacked(histograms))
+    if request := sapling.request:
+        return ({"nodes": request.nodes, "leaves": request.leaves}, None), sapling
+    return (None, sapling.tree()), None
 
 
 def _grow_in_copies(copies: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[float, Callable[[], list[Tree]]]:

@@ -41,6 +41,42 @@ FAN_IN = 64
 VERSIONS_PER_CHECKPOINT = 25
 
 
+class KeyStates:
+    """What each key carries from one pass to the next on the executors. A lost state is made again from its passes."""
+
+    def __init__(self, first: Sequence[Any]):
+        self._first, self._latest = first, None
+
+    def advance(self, entries: RDD, merge: Callable, finish: Callable, tasks: int) -> dict[int, Any]:
+        """``finish`` takes a key's state and its merged entries. It gives a result, and the next state or None to end.
+
+        Only the results are gathered. A key must have entries in every pass until it ends.
+        """
+        first = self._first
+
+        def merged(left: tuple, right: tuple) -> tuple:
+            return tuple(b if a is None else a if b is None else merge(a, b) for a, b in zip(left, right))
+
+        def finished(entry: tuple) -> tuple:
+            key, (state, value) = entry
+            return key, finish(first[key] if state is None else state, value)
+
+        pairs = entries.mapValues(lambda value: (None, value))
+        if self._latest:
+            pairs += self._latest.flatMapValues(lambda found: [] if found[1] is None else [(found[1], None)])
+        latest = pairs.reduceByKey(merged, tasks).map(finished).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return latest.mapValues(itemgetter(0)).collectAsMap()
+        finally:
+            self.close()
+            self._latest = latest
+
+    def close(self) -> None:
+        """Free the executors' memory."""
+        if self._latest:
+            self._latest.unpersist()
+
+
 class TrainingSet:
     """Cached blocks of training rows. A block that is lost with its executor is read back from a checkpoint."""
 
@@ -75,14 +111,19 @@ class TrainingSet:
         with self._pass() as blocks:
             return blocks.map(work).collect()
 
-    def by_key(self, emit: Callable, merge: Callable, finish: Callable, tasks: int) -> dict[int, Any]:
+    def by_key(
+        self, emit: Callable, merge: Callable, finish: Callable, tasks: int, states: KeyStates | None = None
+    ) -> dict[int, Any]:
         """One pass for statistics that are too large to gather: merge them by key, and reduce them where they are.
 
         Each core first merges those of all its blocks, so the shuffle does not grow with their number.
+        With ``states``, ``finish`` goes on from the pass before, as ``KeyStates.advance`` describes it.
         """
         with self._pass() as blocks:
-            per_core = blocks.coalesce(self.cores)
-            return per_core.flatMap(emit).reduceByKey(merge, tasks).mapValues(finish).collectAsMap()
+            entries = blocks.coalesce(self.cores).flatMap(emit)
+            if states:
+                return states.advance(entries, merge, finish, tasks)
+            return entries.reduceByKey(merge, tasks).mapValues(finish).collectAsMap()
 
     def table_by_key(self, emit: Callable, merge: Callable, finish: Callable, tasks: int, schema: str) -> DataFrame:
         """Like ``by_key`` for results that grow with the rows. Each key and its value become a row of a table."""

@@ -1,9 +1,11 @@
 """The Spark session and the standard tables that all tests share."""
 
 import os
+import pickle
 from contextlib import ExitStack
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from redloom.session import RECOMMENDED_SETTINGS
@@ -61,6 +63,20 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of each result that an RDD has brought to Spark's driver during the test."""
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    collect, sizes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
 @pytest.fixture(params=["small_tables", "odd_tables"])
 def any_tables(request):
     """The ordinary small tables, and then the odd ones."""

@@ -74,6 +74,18 @@ def test_what_the_tasks_send_in_a_round_does_not_grow_with_their_rows(spark, mon
     assert sent == [2 * 3 * 3 * 8 * 8 * 8] * 4
 
 
+def test_growing_by_levels_gathers_only_trees_and_gives_those_of_a_copied_sample(spark, monkeypatch, collected_bytes):
+    values, options = sample(2000), Boosting(max_depth=6, rounds=1, max_bins=255)
+    copied = fitted(spark, values, options)[0]
+    gathered_from_copies = sum(collected_bytes)
+    collected_bytes.clear()
+    monkeypatch.setattr(boosting, "MAX_COPY_BYTES", 0)
+    by_levels = fitted(spark, values, options)[0]
+    assert sum(collected_bytes) < gathered_from_copies + 100_000
+    for own, expected in ((by_levels.trial, copied.trial), (by_levels.final, copied.final)):
+        assert all(np.array_equal(own[name], expected[name]) for name in expected)
+
+
 @pytest.mark.parametrize("n_leaves", [1, 3, 64, 150])
 def test_boxes_hold_the_rows_that_walk_into_their_leaves(n_leaves):
     random = np.random.default_rng(n_leaves)
