@@ -106,6 +106,20 @@ def test_hot_branches_leaves_and_cells_are_salted_without_changing_any_job(spark
         assert_same_rows(spark.createDataFrame(by_joins), by_broadcast)
 
 
+def test_joining_a_forest_makes_no_table_with_a_row_per_object_and_tree(spark, monkeypatch):
+    def recorded(rows, *arguments):
+        steps.append(map_in_arrow(rows, *arguments))
+        return steps[-1]
+
+    objects = spark.range(5000).selectExpr("id", "sin(id) AS a", "cos(id * id) AS b", "1 + sin(id) AS redshift")
+    broadcast = ForestEstimator(use_atts=["a", "b"], nzbins=31).fit(objects.where("id < 300"))
+    map_in_arrow, steps = type(objects).mapInArrow, []
+    monkeypatch.setattr(type(objects), "mapInArrow", recorded)
+    joined = broadcast.configured({"max_broadcast_bytes": 0}).transform(objects)
+    assert max(step.count() for step in steps) <= 5000
+    assert joined.toArrow().sort_by("id").equals(broadcast.transform(objects).toArrow().sort_by("id"))
+
+
 def test_each_attribute_is_perturbed_by_the_column_that_err_dict_names(spark):
     errors = ["2 AS wide", "double('nan') AS odd"]
     rows = spark.range(400).selectExpr("id % 2 + id / 1e6 AS size", "id % 2 + 0.5D AS redshift", *errors)
