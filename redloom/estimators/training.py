@@ -88,6 +88,7 @@ class TrainingSet:
         """One pass: the sums over all rows of each of the arrays that the function gives for a block.
 
         With ``chunk_rows`` it gets that many rows at a time, so that wide intermediate arrays stay in the cache.
+        Tasks add up the sums until at most ``SMALL_BLOCKS`` are left, so the driver gets no more from any sample.
         """
 
         def in_chunks(block: Block) -> Sequence[Any]:
@@ -96,9 +97,11 @@ class TrainingSet:
             chunks = ({name: values[start : start + chunk_rows] for name, values in arrays.items()} for start in starts)
             return reduce(_add, map(statistics, chunks))
 
-        depth = max(1, math.ceil(math.log(self.n_blocks, FAN_IN)))
         with self._pass() as blocks:
-            return blocks.map(in_chunks if chunk_rows else statistics).treeReduce(_add, depth)
+            sums = blocks.map(in_chunks if chunk_rows else statistics)
+            while sums.getNumPartitions() > SMALL_BLOCKS:
+                sums = _added_in_groups(sums)
+            return reduce(_add, sums.collect())
 
     def extremes(self, name: str) -> np.ndarray:
         """One pass: the least and the greatest value of a vector."""
@@ -233,6 +236,17 @@ def _add(left: Sequence[Any], right: Sequence[Any]) -> list[np.ndarray]:
     return list(map(np.add, left, right))
 
 
+def _added_in_groups(sums: RDD) -> RDD:
+    """One sum for every ``FAN_IN`` partitions. They are added in their order, so that they always round alike."""
+
+    def added(entries: Iterable[tuple[int, Sequence[Any]]]) -> Iterator[Sequence[Any]]:
+        yield reduce(_add, (own for _, own in sorted(entries, key=itemgetter(0))))
+
+    numbered = sums.mapPartitionsWithIndex(lambda number, found: ((number, own) for own in found))
+    groups = math.ceil(sums.getNumPartitions() / FAN_IN)
+    return numbered.partitionBy(groups, lambda number: number // FAN_IN).mapPartitions(added)
+
+
 def _block_count(n_rows: int) -> int:
     """It follows from the number of rows alone, so that the size of the cluster does not change a model."""
     if n_rows < SMALL_BLOCKS * SMALL_BLOCK_ROWS:

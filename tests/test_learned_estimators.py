@@ -287,6 +287,17 @@ def test_losing_all_cached_blocks_between_passes_does_not_change_a_model(spark,
     assert trainer.fit(sample).fingerprint() == undisturbed
 
 
+def test_a_pass_gathers_no_more_from_many_blocks_than_from_few_and_adds_them_in_order(spark, collected_bytes):
+    values = np.random.default_rng(0).normal(size=(66, 1000))
+    few, more, many = (
+        TrainingSet(spark.sparkContext.parallelize(values[:count], count), count).total(lambda block: [block])[0]
+        for count in (8, 20, 66)
+    )
+    assert max(collected_bytes) == collected_bytes[0]
+    assert np.array_equal([few, more], values.cumsum(axis=0)[[7, 19]])
+    assert np.allclose(many, values.sum(axis=0), rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 @pytest.mark.parametrize("algorithm", BRIEF)
 def test_hardly_any_training_rows_still_give_proper_results(spark, small_tables, algorithm, rows):
