@@ -109,8 +109,7 @@ def partial_summaries(
             for _, start, end in equal_runs(batch, by):
                 rows = batch[start:end]
                 densities = series_densities(rows["yvals"], series, grid) if series else rows["yvals"]
-                fitting = densities.filter(pc.equal(densities.value_lengths(), points))
-                values = fitting.flatten().to_numpy(zero_copy_only=False).reshape(-1, points)
+                values = _fitting_rows(densities, points)
                 mean, width = to_matrix([rows["gauss_mean"], rows["gauss_std"]]).T
                 proper = np.asarray(rows["lacks_yvals"]) & np.isfinite(mean) & np.isfinite(width) & (width > 0)
                 parts = [values, gaussian_densities(mean[proper], width[proper], grid)]
@@ -129,6 +128,14 @@ def partial_summaries(
     return results.select(*by, *given, "gauss_mean", "gauss_std", "zmode").mapInArrow(summarize, schema)
 
 
+def _fitting_rows(densities: pa.Array, points: int) -> np.ndarray:
+    """The densities of the right length as a matrix. Their values are copied only if others lie between them."""
+    fits = pc.equal(densities.value_lengths(), points)
+    if len(values := densities.flatten()) != fits.true_count * points:
+        values = densities.filter(fits).flatten()
+    return values.to_numpy(zero_copy_only=False).reshape(-1, points)
+
+
 def merge_by_algorithm(file_stacks: DataFrame, runs: DataFrame, grids: Grids) -> DataFrame:
     """One stack per algorithm and grid from the stacks of files; runs without a record are left out.
 

@@ -5,6 +5,7 @@ integer in ids, and both are read back as null. A null flag is stored as false,
 """
 
 import json
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
@@ -38,9 +39,10 @@ DENSITY_DATASETS = {
 
 MISSING_ID = np.iinfo(np.int64).min
 
-# A task reads a file in ranges of this many rows, and hands each on in smaller batches.
+# A task reads a file in ranges of this many rows, and hands each on in batches of limited rows and bytes.
 ROWS_PER_RANGE = 150_000
 ROWS_PER_BATCH = 10_000
+BYTES_PER_BATCH = 2 * 2**20
 
 
 def read_header(stream: BinaryIO, group: str = "") -> dict:
@@ -82,12 +84,18 @@ def scan(files: DataFrame, schema: T.StructType, total_rows: int) -> DataFrame:
     result = T.StructType([T.StructField("_file", T.StringType()), T.StructField("_index", T.LongType()), *schema])
     arrow_schema = to_arrow_schema(result)
 
+    def batch_rows(datasets: Mapping[str, Dataset], names: list[str]) -> int:
+        read = [own for path, own in datasets.items() if path.split("/")[0].lower() in map(str.lower, names)]
+        row_bytes = sum(dataset.dtype.itemsize * math.prod(dataset.shape[1:]) for dataset in read)
+        return min(ROWS_PER_BATCH, BYTES_PER_BATCH // max(row_bytes, 1) or 1)
+
     def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in batch.to_pylist()):
             with Location(part["uri"]).reader() as stream:
                 datasets, end = open_datasets(stream), min(part["start"] + ROWS_PER_RANGE, part["n_rows"])
-                for start in range(part["start"], end, ROWS_PER_BATCH):
-                    rows = slice(start, min(start + ROWS_PER_BATCH, end))
+                step = batch_rows(datasets, schema.names)
+                for start in range(part["start"], end, step):
+                    rows = slice(start, min(start + step, end))
                     place = [pa.repeat(part["_file"], rows.stop - start), np.arange(start, rows.stop)]
                     columns = [_column(datasets, field.name, field.type, rows) for field in list(arrow_schema)[2:]]
                     yield pa.record_batch(place + columns, schema=arrow_schema)
