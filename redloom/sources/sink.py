@@ -50,6 +50,8 @@ from redloom.sources.storage import Location, locate
 PATH, PART, RANGE, KEEP, OMIT, GRID, STAMP = CONTROL = "_path", "_part", "_range", "_keep", "_omit", "_grid", "_stamp"
 WHOLE = -1
 ROW_GROUP_BYTES = 64 * 2**20
+# A transform may make rows far wider, as scoring does, so it gets no more than this many at a time.
+ROWS_PER_TRANSFORM = 1_536
 
 Encoder = Callable[[BinaryIO, Iterable[pa.RecordBatch], Mapping[str, str]], None]
 # Gives a file's relative path from its rows' ``_path`` and, if they have one, their ``_part``.
@@ -184,7 +186,7 @@ def write_files(
 ) -> Written:
     """Write one file per ``_path`` and ``_part``. A file of the same name is superseded; no other is touched.
 
-    ``transform`` turns each batch of data into what is written, in the task that has the batch.
+    ``transform`` turns the data into what is written, a few rows at a time, in the task that has them.
     ``grid_text`` gives the grid as a JSON array from a value of ``_grid``.
     """
     spark = arranged.sparkSession
@@ -248,7 +250,11 @@ class _Writer:
             for batch in chain([first], batches):
                 kept = (batch.filter(batch[KEEP]) if KEEP in control else batch).select(columns)
                 receipt["n_rows"] += kept.num_rows
-                yield self.transform(kept) if self.transform else kept
+                if self.transform:
+                    for start in range(0, max(kept.num_rows, 1), ROWS_PER_TRANSFORM):
+                        yield self.transform(kept[start : start + ROWS_PER_TRANSFORM])
+                else:
+                    yield kept
 
         if receipt["range"] != WHOLE:
             spool = f"{uuid.uuid4().hex}.arrow"

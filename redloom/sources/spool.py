@@ -42,15 +42,16 @@ class Spool:
         return chain((batch[number] for batch in self.held), (batch[0] for batch in self._stored([number])))
 
     def _stored(self, columns: list[int] | None = None) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcReadOptions(included_fields=columns, use_threads=False)
         for file in self.files:
             with file.reader() as stream:
-                reader = pa.ipc.open_file(stream, options=pa.ipc.IpcReadOptions(included_fields=columns))
+                reader = pa.ipc.open_file(stream, options=options)
                 yield from map(reader.get_batch, range(reader.num_record_batches))
 
 
 def write_spool_file(file: Location, batches: Iterator[pa.RecordBatch]) -> int:
     """Write one or more batches as a file that a ``Spool`` can read, and give their number of rows."""
-    first, n_rows, options = next(batches), 0, pa.ipc.IpcWriteOptions(compression="lz4")
+    first, n_rows, options = next(batches), 0, pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     with file.writer() as stream, pa.ipc.new_file(stream, first.schema, options=options) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)

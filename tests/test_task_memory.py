@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from redloom.operators import stacking
-from redloom.sources import hdf5
+from redloom.sources import hdf5, sink
 from redloom.sources.hdf5_format import write_datasets
 from redloom.sources.tree import read_group
 
@@ -28,3 +29,13 @@ def test_stacking_copies_no_densities_unless_some_have_another_length():
     in_place = stacking._fitting_rows(densities[:3], 2)
     assert np.shares_memory(in_place, densities.values.to_numpy())
     assert in_place.tolist() == stacking._fitting_rows(densities, 2).tolist() == [[1, 2], [3, 4]]
+
+
+def test_the_rows_of_a_long_file_are_transformed_a_few_at_a_time_and_keep_their_order(spark, tmp_path):
+    def with_size(batch):
+        return batch.append_column("together", pa.repeat(len(batch), len(batch)))
+
+    rows = spark.range(9000).selectExpr(f"'long.parquet' AS {sink.PATH}", "id")
+    sink.write_files(sink.arrange(rows, ["id"]), str(tmp_path), transform=with_size)
+    written = pq.read_table(tmp_path / "long.parquet").to_pydict()
+    assert written["id"] == list(range(9000)) and max(written["together"]) < 2000
