@@ -130,7 +130,8 @@ class LeafTable:
         def cell_of(*values: pa.Array) -> pa.Array:
             return cell_keys(trees.to_bins(to_matrix(values), edges))
 
-        placed = objects.withColumn("_cell", cell_of(*attributes))
+        # If a key could be null, each join would compute it once more, in a second Python worker, to rule that out.
+        placed = objects.withColumn("_cell", F.coalesce(cell_of(*attributes), F.lit(b"")))
         cells = placed.groupBy("_cell").count().orderBy("_cell")
         parcels = cells.mapInArrow(partial(_parcel_up, VISITS_PER_PARCEL // n_trees or 1), "cells binary, objects long")
         parcels = stored(parcels.withColumn("parcel", F.monotonically_increasing_id()), "parcels")

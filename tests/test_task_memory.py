@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from redloom.estimators.forest import ForestEstimator
 from redloom.operators import stacking
 from redloom.sources import hdf5, sink
 from redloom.sources.hdf5_format import write_datasets
@@ -39,3 +40,10 @@ def test_the_rows_of_a_long_file_are_transformed_a_few_at_a_time_and_keep_their_
     sink.write_files(sink.arrange(rows, ["id"]), str(tmp_path), transform=with_size)
     written = pq.read_table(tmp_path / "long.parquet").to_pydict()
     assert written["id"] == list(range(9000)) and max(written["together"]) < 2000
+
+
+def test_no_task_of_a_forest_join_needs_a_second_python_worker_to_filter_its_cells(spark):
+    objects = spark.range(200).selectExpr("sin(id) AS a", "1 + sin(id) AS redshift")
+    model = ForestEstimator(use_atts=["a"], nrandom=1, ntrees=2, max_broadcast_bytes=0).fit(objects)
+    plan = model.looked_up(objects)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "isnotnull(pythonUDF" not in plan
