@@ -5,15 +5,15 @@ Only the smaller of two siblings is summed; the other is their parent's histogra
 value comes from the histogram that made the leaf. Residuals are multiples of ``RESOLUTION``, so every such sum and
 difference is exact, and a model does not depend on who added what.
 
-No round shuffles a row. Each core sums its own blocks, one pass per level, and hands on histograms whose size has
-a bound for any number of rows. The task that merges those of a tree also splits its leaves, and the growing tree stays
-on the executors, so the driver gets only nodes and their values. A sample that takes less room than the histograms is
-instead copied, once, to a task for each tree, which then sums all levels in a single pass. The trees are the same
-either way.
+No round shuffles a row. Each core gets, once, the rows of one region of the features, which meets few leaves of any
+tree. It sums them in one pass per level, and hands on histograms whose size has a bound for any number of rows.
+The task that merges those of a tree also splits its leaves, and the growing tree stays with that task, so the driver
+gets only nodes and their values. A sample that takes less room than the histograms is instead copied, once, to a task
+for each tree, which then sums all levels in a single pass. The trees are the same either way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, nullcontext
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
@@ -21,16 +21,17 @@ from itertools import count
 import numpy as np
 
 from redloom.estimators import trees
-from redloom.estimators.histograms import Packed, add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
+from redloom.estimators.histograms import RESOLUTION, Packed, add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
 from redloom.estimators.training import Block, KeyStates, TrainingSet
 
-RESOLUTION = 2.0**-20
 # A level's histograms have a cell for every bin, and those of a deeper tree would not fit a task.
 MAX_DEPTH = 12
 # The most that one copy of a sample may take in a task, however large the histograms are.
 MAX_COPY_BYTES = 64 * 2**20
 # What a row takes besides its residuals.
 _ROW_BYTES = 100
+# Regions are made of cells, which the leading bits of the features' bins number.
+_CELL_BITS = 12
 
 # Nodes as in ``trees``, and for each the vector that it adds to a prediction.
 Tree = tuple[np.ndarray, np.ndarray]
@@ -93,11 +94,11 @@ def boost(
 
     def first_residuals(block: Block) -> Block:
         fits = [block["number"] // per_fit] if is_copied else range(n_fits)
-        return {"residuals": {fit: _rounded(targets(block)) - means[fit] for fit in fits}}
+        return {"features": None, "residuals": {fit: _rounded(targets(block)) - means[fit] for fit in fits}}
 
     training.extend(partial(_coded, edges))
     rounds, errors = [], []
-    with training.copies(n_fits * per_fit) if is_copied else nullcontext(training) as rows:
+    with training.copies(n_fits * per_fit) if is_copied else training.regions(_places(training, options)) as rows:
         rows.extend(first_residuals)
         for number in count():
             seeds = np.random.default_rng([seed, number]).integers(2**63, size=per_fit, dtype=np.uint64)
@@ -211,12 +212,34 @@ def _grow_by_levels(rows: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[fl
         requests, grown = {number: sapling.request for number, sapling in enumerate(saplings)}, {}
         with closing(KeyStates(saplings)) as growing:
             while requests:
-                found = rows.by_key(partial(_answers, requests), add_packed, _next_level, len(requests), growing)
+                found = rows.by_key(partial(_answers, requests), add_packed, _next_level, len(saplings), growing)
                 grown |= {number: tree for number, (_, tree) in found.items() if tree}
                 requests = {number: replace(requests[number], **news) for number, (news, _) in found.items() if news}
         return [grown[number] for number in range(len(saplings))]
 
-    return rows.total(lambda block: [_held_out_error(block)])[0], grow
+    return sum(rows.total(_held_out_error)), grow
+
+
+def _places(training: TrainingSet, options: Boosting) -> Callable[[Block], np.ndarray]:
+    """The function that spreads rows evenly from 0 to 1, with like bins close together (after Morton 1966).
+
+    The rows of one cell share its stretch at random, so a crowded cell does not make a crowded region.
+    """
+
+    def cells(block: Block) -> np.ndarray:
+        stretched = (block["bins"].astype(int) * 256 // options.max_bins).astype(np.uint8)
+        bits = np.unpackbits(stretched[:, None, :], axis=1).reshape(len(stretched), 8 * stretched.shape[1])
+        return bits[:, :_CELL_BITS] @ 2 ** np.arange(_CELL_BITS)[::-1][: bits.shape[1]]
+
+    (counts,) = training.total(lambda block: [np.bincount(cells(block), minlength=2**_CELL_BITS)])
+    shares = counts / max(counts.sum(), 1)
+    starts = np.cumsum(shares) - shares
+
+    def places(block: Block) -> np.ndarray:
+        own = cells(block)
+        return starts[own] + shares[own] * (block["row_seed"] / 2**63)
+
+    return places
 
 
 def _answers(requests: dict[int, _Request], block: Block) -> Iterator[tuple[int, Packed]]:
@@ -238,7 +261,7 @@ def _grow_in_copies(copies: TrainingSet, saplings: Sequence[_Sapling]) -> tuple[
         sapling = saplings[block["number"]]
         while sapling.request:
             sapling.grow_level(sapling.request.histograms(block))
-        return _held_out_error(block) if block["number"] == 0 else 0.0, sapling.tree()
+        return sum(_held_out_error(block)) if block["number"] == 0 else 0.0, sapling.tree()
 
     errors, grown = zip(*copies.each(grow))
     return errors[0], partial(list, grown)
@@ -254,9 +277,12 @@ def _weights(block: Block, fit: int) -> np.ndarray:
     return block["weight"] if fit else block["weight"] * block["trains"]
 
 
-def _held_out_error(block: Block) -> float:
+def _held_out_error(block: Block) -> list[float]:
+    """A coarse and a fine part. Each is an exact sum, so the error does not depend on how the rows are dealt."""
     rows = np.flatnonzero(block["trains"] == 0)
-    return block["weight"][rows] @ np.square(block["residuals"][0][rows], dtype=float).sum(axis=1)
+    errors = np.square(block["residuals"][0][rows], dtype=float).sum(axis=1)
+    fine = errors % RESOLUTION
+    return [block["weight"][rows] @ part for part in (errors - fine, fine)]
 
 
 def _remaining_residuals(grown: Sequence[Sequence[Tree]], block: Block) -> Block:

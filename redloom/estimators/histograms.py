@@ -4,16 +4,32 @@ A deep leaf spans few bins, so most cells are empty. These are left out when the
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
-# Which cells are occupied, and the sums of these by term.
-Packed = tuple[np.ndarray, np.ndarray]
+from redloom.estimators.parcels import pack_numbers, unpack_numbers
+
+# Every term is a multiple of this, so every sum is exact.
+RESOLUTION = 2.0**-20
 
 _WORD_BITS = 64
 _EVERY_BIN = np.arange(256)[:, None]
 
 
+class Packed(NamedTuple):
+    """Which cells are occupied, and the sums of these by term. They travel as compressed whole numbers of steps."""
+
+    occupied: np.ndarray
+    sums: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        steps = (self.sums / RESOLUTION).astype(np.int64)
+        # The sign goes into the lowest bit, so that small negative sums have small numbers too.
+        unsigned = (steps << 1) ^ (steps >> 63)
+        return _received, (self.occupied.shape, pack_numbers(np.packbits(self.occupied), *unsigned))
+
+
 def rows_in_boxes(bins: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows that lie in one of some separate boxes, as ``trees.boxes`` gives them, and the number of each one's box.
 
@@ -50,7 +66,7 @@ def sum_by_bin(terms: list[np.ndarray], bins: np.ndarray, leaves: np.ndarray, n_
 def packed(sums: np.ndarray) -> Packed:
     """Histograms without the cells whose first term, the weight, is 0."""
     occupied = sums[0] != 0
-    return occupied, sums.reshape(len(sums), -1).compress(occupied.ravel(), axis=1)
+    return Packed(occupied, sums.reshape(len(sums), -1).compress(occupied.ravel(), axis=1))
 
 
 def unpacked(histograms: Packed) -> np.ndarray:
@@ -62,7 +78,13 @@ def unpacked(histograms: Packed) -> np.ndarray:
 def add_packed(left: Packed, right: Packed) -> Packed:
     """The histograms of the rows of both."""
     occupied = left[0] | right[0]
-    return occupied, _sums_in(occupied, left) + _sums_in(occupied, right)
+    return Packed(occupied, _sums_in(occupied, left) + _sums_in(occupied, right))
+
+
+def _received(shape: tuple[int, ...], content: bytes) -> Packed:
+    bits, *terms = unpack_numbers(content)
+    occupied, unsigned = np.unpackbits(bits.astype(np.uint8), count=np.prod(shape)), np.array(terms)
+    return Packed(occupied.astype(bool).reshape(shape), ((unsigned >> 1) ^ -(unsigned & 1)) * RESOLUTION)
 
 
 def _sums_in(cells: np.ndarray, histograms: Packed) -> np.ndarray:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,11 @@ FAN_IN = 64
 VERSIONS_PER_CHECKPOINT = 25
 
 
+class _Step(NamedTuple):
+    result: Any
+    state: Any
+
+
 class KeyStates:
     """What each key carries from one pass to the next on the executors. A lost state is made again from its passes."""
 
@@ -51,20 +56,21 @@ class KeyStates:
         """``finish`` takes a key's state and its merged entries. It gives a result, and the next state or None to end.
 
         Only the results are gathered. A key must have entries in every pass until it ends.
+        While the number of tasks stays the same, the entries come to the states and no state is shuffled.
         """
         first = self._first
 
-        def merged(left: tuple, right: tuple) -> tuple:
-            return tuple(b if a is None else a if b is None else merge(a, b) for a, b in zip(left, right))
-
-        def finished(entry: tuple) -> tuple:
-            key, (state, value) = entry
-            return key, finish(first[key] if state is None else state, value)
+        def finished(pairs: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, _Step]]:
+            pairs = list(pairs)
+            states = {key: step.state for key, step in pairs if isinstance(step, _Step)}
+            for key, value in pairs:
+                if not isinstance(value, _Step):
+                    yield key, _Step(*finish(states.get(key, first[key]), value))
 
-        pairs = entries.mapValues(lambda value: (None, value))
+        pairs = entries.reduceByKey(merge, tasks)
         if self._latest:
-            pairs += self._latest.flatMapValues(lambda found: [] if found[1] is None else [(found[1], None)])
-        latest = pairs.reduceByKey(merged, tasks).map(finished).persist(StorageLevel.MEMORY_AND_DISK)
+            pairs = pairs.union(self._latest).partitionBy(tasks)
+        latest = pairs.mapPartitions(finished, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return latest.mapValues(itemgetter(0)).collectAsMap()
         finally:
@@ -92,13 +98,11 @@ class TrainingSet:
         """
 
         def in_chunks(block: Block) -> Sequence[Any]:
-            arrays = {name: values for name, values in block.items() if isinstance(values, np.ndarray)}
             starts = range(0, max(len(block["weight"]), 1), chunk_rows)
-            chunks = ({name: values[start : start + chunk_rows] for name, values in arrays.items()} for start in starts)
-            return reduce(_add, map(statistics, chunks))
+            return reduce(_add, (statistics(_rows(block, slice(start, start + chunk_rows))) for start in starts))
 
         with self._pass() as blocks:
-            sums = blocks.map(in_chunks if chunk_rows else statistics)
+            sums = blocks.map(in_chunks if chunk_rows else statistics).mapPartitions(lambda own: [reduce(_add, own)])
             while sums.getNumPartitions() > SMALL_BLOCKS:
                 sums = _added_in_groups(sums)
             return reduce(_add, sums.collect())
@@ -138,9 +142,7 @@ class TrainingSet:
         """A set of so many blocks, each of which has all rows of this one. The caller has measured that they fit."""
 
         def joined(number: int, entries: Iterable[tuple[int, Block]]) -> Iterator[Block]:
-            blocks = sorted((block for _, block in entries), key=itemgetter("number"))
-            names = [name for name, values in blocks[0].items() if isinstance(values, np.ndarray)]
-            yield {"number": number} | {name: np.concatenate([block[name] for block in blocks]) for name in names}
+            yield {"number": number} | _stacked(sorted((block for _, block in entries), key=itemgetter("number")))
 
         dealt = self._blocks.flatMap(lambda block: enumerate([block] * count)).partitionBy(count, int)
         copies = TrainingSet(dealt.mapPartitionsWithIndex(joined), self.n_rows)
@@ -149,15 +151,38 @@ class TrainingSet:
         finally:
             copies.release()
 
-    def keep(self, condition: Callable[[Block], np.ndarray]) -> None:
-        """One pass: let go of all rows but those that meet the condition, and of whatever is not an array of rows."""
+    @contextmanager
+    def regions(self, place: Callable[[Block], np.ndarray]) -> Iterator["TrainingSet"]:
+        """The same rows in a partition for each core, which has an equal stretch of their places from 0 to 1.
+
+        A partition has as many blocks as its rows need. The rows are in no set order, so only exact sums repeat.
+        """
+        count = min(self.n_blocks, self.cores)
+
+        def dealt(block: Block) -> Iterator[tuple[int, Block]]:
+            regions = np.minimum(place(block) * count, count - 1).astype(int)
+            return ((region, _rows(block, np.flatnonzero(regions == region))) for region in range(count))
 
-        def kept(block: Block) -> Block:
-            rows = condition(block)
-            arrays = {name: values[rows] for name, values in block.items() if isinstance(values, np.ndarray)}
-            return {"number": block["number"]} | arrays
+        def joined(number: int, entries: Iterable[tuple[int, Block]]) -> Iterator[Block]:
+            pieces, n_rows = [], 0
+            for _, piece in entries:
+                if pieces and n_rows + len(piece["weight"]) > ROWS_PER_BLOCK:
+                    yield {"number": number} | _stacked(pieces)
+                    pieces, n_rows = [], 0
+                pieces.append(piece)
+                n_rows += len(piece["weight"])
+            yield {"number": number} | _stacked(pieces)
+
+        blocks = self._blocks.flatMap(dealt).partitionBy(count, int).mapPartitionsWithIndex(joined)
+        regions = TrainingSet(blocks, self.n_rows)
+        try:
+            yield regions
+        finally:
+            regions.release()
 
-        self._blocks = self._blocks.map(kept)
+    def keep(self, condition: Callable[[Block], np.ndarray]) -> None:
+        """One pass: let go of all rows but those that meet the condition, and of whatever is not an array of rows."""
+        self._blocks = self._blocks.map(lambda block: {"number": block["number"]} | _rows(block, condition(block)))
         self.n_rows = int(self.total(lambda block: [block["weight"].sum()])[0])
 
     def extend(self, columns: Callable[[Block], Block]) -> None:
@@ -232,6 +257,15 @@ def feature_moments(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return first, second - np.outer(first, first)
 
 
+def _rows(block: Block, rows: np.ndarray | slice) -> Block:
+    return {name: values[rows] for name, values in block.items() if isinstance(values, np.ndarray)}
+
+
+def _stacked(blocks: Sequence[Block]) -> Block:
+    names = [name for name, values in blocks[0].items() if isinstance(values, np.ndarray)]
+    return {name: np.concatenate([block[name] for block in blocks]) for name in names}
+
+
 def _add(left: Sequence[Any], right: Sequence[Any]) -> list[np.ndarray]:
     return list(map(np.add, left, right))
 

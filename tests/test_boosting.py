@@ -1,14 +1,17 @@
 """Boosting from histograms, against an exhaustive search over the rows themselves."""
 
 import pickle
+from contextlib import closing
+from operator import add
 
 import numpy as np
 import pytest
 
 from redloom.estimators import boosting, trees
+from redloom.estimators import training as training_module
 from redloom.estimators.boosting import Boosting, boost, predict
 from redloom.estimators.histograms import add_packed, packed, rows_in_boxes, sum_by_bin, unpacked
-from redloom.estimators.training import TrainingSet, training_set
+from redloom.estimators.training import KeyStates, TrainingSet, training_set
 
 OPTIONS = Boosting(max_depth=3, rounds=3, trees_per_round=2, min_leaf=25, features_per_split=3, max_bins=8)
 
@@ -86,6 +89,59 @@ def test_growing_by_levels_gathers_only_trees_and_gives_those_of_a_copied_sample
         assert all(np.array_equal(own[name], expected[name]) for name in expected)
 
 
+def test_a_core_hands_on_only_the_cells_of_its_own_region(spark, monkeypatch):
+    def measured(training, emit, *others):
+        occupied.append(training.total(lambda block: [sum(sums[0].astype(int) for _, sums in emit(block))])[0])
+        return by_key(training, emit, *others)
+
+    by_key, occupied = TrainingSet.by_key, []
+    monkeypatch.setattr(TrainingSet, "by_key", measured)
+    fitted(spark, sample(5000), Boosting(max_depth=1, rounds=1, max_bins=8))
+    # Eight trees get each bin of the first feature from one of two regions; a bin on the border may come from both.
+    assert occupied[0][0].sum() <= 8 * (8 + 1)
+
+
+@pytest.mark.parametrize("distinct_bins", [1, 64])
+def test_regions_hold_every_row_once_in_even_shares_and_bounded_blocks(spark, monkeypatch, distinct_bins):
+    def block(number):
+        random = np.random.default_rng(number)
+        bins, seeds = random.integers(distinct_bins, size=(1000, 6)), random.integers(2**63, size=1000)
+        return {"bins": bins, "row_seed": seeds, "weight": np.ones(1000), "row": 1000 * number + np.arange(1000)}
+
+    monkeypatch.setattr(training_module, "ROWS_PER_BLOCK", 1000)
+    training = TrainingSet(spark.sparkContext.parallelize(list(map(block, range(6))), 6), 6000)
+    training.cores = 2
+    with training.regions(boosting._places(training, Boosting())) as regions:
+        blocks, (n_rows,) = regions.each(dict), regions.total(lambda own: [own["weight"].sum()])
+    training.release()
+    assert n_rows == 6000 and sorted(np.concatenate([own["row"] for own in blocks])) == list(range(6000))
+    assert max(len(own["row"]) for own in blocks) <= 1000
+    assert abs(sum(len(own["row"]) for own in blocks if own["number"] == 0) - 3000) < 200
+
+
+def test_a_state_goes_from_pass_to_pass_without_being_shuffled(spark):
+    def finish(state, value):
+        return state + value, state + value
+
+    with closing(KeyStates([0, 100])) as states:
+        for _ in range(3):
+            found = states.advance(spark.sparkContext.parallelize([(0, 1), (1, 2), (1, 3)], 3), add, finish, 2)
+        lineage = states._latest.toDebugString().decode()
+    assert found == {0: 3, 1: 115}
+    assert lineage.count("PartitionerAwareUnionRDD") == 2 and lineage.count("ShuffledRDD") == 3
+
+
+@pytest.mark.parametrize("n_cells, most_bits", [(0, 22), (5000, 22), (5000, 52)])
+def test_sums_travel_exactly_in_about_the_bits_that_they_have(n_cells, most_bits):
+    sums = np.random.default_rng(1).integers(-(2**most_bits), 2**most_bits, (20, n_cells)) * boosting.RESOLUTION
+    sums[0] = np.arange(n_cells) % 3
+    sums[:, sums[0] == 0] = 0
+    sent = pickle.dumps(packed(sums))
+    assert np.array_equal(pickle.loads(sent)[0], sums[0] != 0)
+    assert np.array_equal(pickle.loads(sent)[1], sums[:, sums[0] != 0])
+    assert len(sent) < 1000 + (most_bits + 6) / 8 * np.count_nonzero(sums)
+
+
 @pytest.mark.parametrize("n_leaves", [1, 3, 64, 150])
 def test_boxes_hold_the_rows_that_walk_into_their_leaves(n_leaves):
     random = np.random.default_rng(n_leaves)
