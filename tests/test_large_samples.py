@@ -20,3 +20,9 @@ def test_a_model_is_the_same_to_the_last_bit_of_its_validation_errors(spark, med
     copied, by_regions = by_both_plans(monkeypatch, lambda: BasisEstimator(**BRIEF).fit(sample))
     assert np.array_equal(by_regions.state["validation_errors"], copied.state["validation_errors"])
     assert by_regions.fingerprint() == copied.fingerprint()
+
+
+def test_tuning_gives_the_same_losses(spark, medium_tables, monkeypatch):
+    sample = table(spark, medium_tables, "spec_objects")
+    copied, by_regions = by_both_plans(monkeypatch, lambda: BasisEstimator(**BRIEF).tune(sample))
+    assert by_regions.equals(copied)
