estimate_with_ultraviolet_lines: sum densities by matrix product

Symptom: Fitting 250,000 objects took 87.0 CPU seconds, 80.3 of them in the Python workers.
Evidence: In a profile of the fit, the two dearest steps were summing a leaf's likelihoods by grid point in many tiny segments, and adding these sums to the density through a two-dimensional index. Each cost more than the exponentials.
Fix: Multiply the likelihoods with the leaf's count of copies per grid point, and add the sums in place. The same models are fitted; densities differ only by the order of addition.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 997 -> 790 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 72 -> 46 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 4542 -> 3396 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.77 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 965 -> 826 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 67 -> 51 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -82,8 +82,8 @@ class ModelIndex:
             if with_density:
                 density[won] *= np.exp(before[wins] - best[won])[:, None]
                 terms -= best[rows, None]
-                np.exp(np.maximum(terms, LEAST_EXPONENT, out=terms), out=terms)
-                density[rows[:, None], leaf.points] += leaf.by_point(terms)
+                np.exp(terms.clip(LEAST_EXPONENT, np.inf, out=terms), out=terms)
+                leaf.add_by_point(terms, density, rows)
         return Fits(*np.divmod(winner, self._n_variants), np.maximum(2 * (perfect - best), 0), density, n_fitted)
 
 
@@ -93,16 +93,16 @@ class _Leaf:
     def __init__(self, fluxes: np.ndarray, copies: list[np.ndarray], n_variants: int):
         self.models, self.numbers = ModelGrid(fluxes), np.array([own[0] for own in copies])
         places = np.repeat(np.arange(len(copies)), list(map(len, copies)))
-        cells = np.concatenate(copies) // n_variants * len(copies) + places
-        entries, self._counts = np.unique(cells, return_counts=True)
-        points, places = np.divmod(entries, len(copies))
-        self.points, self._firsts = np.unique(points, return_index=True)
-        # Only a model that is the same at several grid points has more than one entry.
-        self._places = places if len(places) > len(copies) else slice(None)
-
-    def by_point(self, likelihoods: np.ndarray) -> np.ndarray:
-        """The sums over all copies of the models at each of ``points``."""
-        return np.add.reduceat(likelihoods[:, self._places] * self._counts, self._firsts, axis=1)
+        self._points, columns = np.unique(np.concatenate(copies) // n_variants, return_inverse=True)
+        # The copies are counted by model and grid point. Most cells of that table are 0, so only the others are kept.
+        self._cells, self._counts = np.unique(places * len(self._points) + columns, return_counts=True)
+
+    def add_by_point(self, likelihoods: np.ndarray, density: np.ndarray, rows: np.ndarray) -> None:
+        """Add each model's likelihood to these rows of ``density``, at the grid point of every one of its copies."""
+        counts = np.zeros((len(self.numbers), len(self._points)))
+        counts.put(self._cells, self._counts)
+        cells = rows * density.shape[1] + self._points[:, None]
+        np.add.at(density.ravel(), cells.ravel(), (counts.T @ likelihoods.T).ravel())
 
     def likely_leaves(self, inputs: np.ndarray, rows: np.ndarray, *_: np.ndarray) -> Iterator[tuple[Self, np.ndarray]]:
         """This leaf, for a few of the rows at a time."""

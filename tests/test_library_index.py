@@ -118,6 +118,25 @@ def test_the_index_loses_nothing_for_any_colours_and_weights(seed, spread, leaf_
         assert np.allclose(density, np.exp((chi2.min() - chi2) / 2).sum(axis=1), rtol=1e-7, atol=1e-15)
 
 
+def test_a_leaf_adds_every_copy_of_a_model_at_its_own_point_and_only_to_the_given_rows():
+    # With three variants, the first model is twice at point 0 and once at 4, the second at 2 and the third at 2 and 4.
+    leaf = model_index._Leaf(np.eye(3, 6) + 1, [np.array([0, 1, 12]), np.array([6]), np.array([7, 14])], 3)
+    density = np.ones((3, 5))
+    leaf.add_by_point(np.array([[1.0, 10, 100], [2, 20, 200]]), density, np.array([0, 2]))
+    assert (density - 1).tolist() == [[2, 0, 110, 0, 101], [0] * 5, [4, 0, 220, 0, 202]]
+
+
+def test_the_index_takes_repeated_objects_objects_without_weight_and_no_objects():
+    models = np.exp(np.random.default_rng(1).normal(0, 0.1, (60, 8, 6)).cumsum(axis=0))
+    models[:, 5] = models[:, 2]
+    measured, index = np.r_[models[40, 5], (0.02 * models[40, 5]) ** -2], ModelIndex(models)
+    fits = index.fit(np.array([measured, np.zeros(12), measured]), with_density=True)
+    assert fits.point.tolist() == [40, 0, 40] and fits.variant.tolist() == [2, 0, 2]
+    assert np.allclose(fits.chi2, 0) and np.allclose(fits.density[[0, 2], 40], 2)
+    assert fits.density[1].tolist() == [8] * 60
+    assert index.fit(np.empty((0, 12)), with_density=True).density.shape == (0, 60)
+
+
 def test_a_tenfold_library_takes_far_fewer_than_ten_times_the_fits(small_tables):
     spectra = Spectra(small_tables)
     rows = [row for row in rows_of(small_tables, "mag_objects") if slow.measured_bands(row) >= 2]
