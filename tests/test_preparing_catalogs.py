@@ -14,6 +14,7 @@ from redloom.operators.standardize import standardize
 from redloom.plans import catalogs_sql
 from redloom.plans.catalogs import read_pieces
 from redloom.plans.tables import table
+from redloom.sources import sink
 from redloom.sources.hdf5_format import open_datasets
 from tests.comparing import assert_same_rows, duck
 from tests.files import contents, fluxes, identified, magnitudes, visible, write
@@ -103,6 +104,25 @@ def test_each_file_is_treated_by_its_own_columns(run, tmp_path, caplog):
     assert run(patterns=["b*.pq"], into="forced", force_flux=True)["both-part0.parquet"]["mag_i"] == [23.9]
 
 
+def test_small_files_share_tasks_and_keep_their_own_rows(spark, run, tmp_path, session_settings, monkeypatch):
+    def counted(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return write_files(rows, *arguments)
+
+    write_files, tasks = sink.write_files, []
+    monkeypatch.setattr(sink, "write_files", counted)
+    session_settings({"spark.sql.files.maxPartitionBytes": "8m"})
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(10 * cores):
+        odd = {"objectId": [number, number, None], "mag_u": [None, inf, 21.0]}
+        write(tmp_path / f"in/{number}.pq", magnitudes(3) | odd)
+    write(tmp_path / "in/empty.pq", {"anything": pa.array([], pa.string())})
+    assert {name: (columns["objectId"], columns["mag_u"]) for name, columns in run().items()} == {
+        f"{number}-part0.parquet": ([number, number, None], [None, None, 21.0]) for number in range(10 * cores)
+    }
+    assert tasks[0] <= 2 * cores and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_files_that_differ_only_in_their_extension_lose_no_rows(run, tmp_path):
     write(tmp_path / "in/a.pq", magnitudes(2))
     write(tmp_path / "in/a.parq", identified(3) | fluxes(3))
