@@ -123,6 +123,24 @@ def test_small_files_share_tasks_and_keep_their_own_rows(spark, run, tmp_path, s
     assert tasks[0] <= 2 * cores and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
+def test_the_conversion_cuts_no_path_per_row_and_stays_short_enough_to_compile(spark, tmp_path, monkeypatch):
+    def watched(rows, *arguments):
+        assert "substring_index" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        assert rows.sparkSession.conf.get(limit) == "8000"
+        return write_files(rows, *arguments)
+
+    write_files, session, limit = sink.write_files, spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(limit)
+    monkeypatch.setattr(sink, "write_files", watched)
+    stems = {"a.b.pq": "a.b", "v1.0/bare": "v1.0/bare", "dot.": "dot", "größe.pärq": "größe"}
+    for number, name in enumerate(stems):
+        write(tmp_path / "in" / name, magnitudes(2) if number % 2 else fluxes(2))
+    preprocess_folder(session, f"{tmp_path}/in", f"{tmp_path}/out")
+    found = {name: columns["source_file"] for name, columns in contents(tmp_path / "out").items()}
+    assert found == {f"{stem}-part0.parquet": [name] * 2 for name, stem in stems.items()}
+    assert session.conf.get(limit, None) is None
+
+
 def test_files_that_differ_only_in_their_extension_lose_no_rows(run, tmp_path):
     write(tmp_path / "in/a.pq", magnitudes(2))
     write(tmp_path / "in/a.parq", identified(3) | fluxes(3))
