estimate_three_libraries: record only fits that can be the best

Symptom: Fitting 250,000 objects took 52.7 CPU seconds, 45.5 of them in the Python workers.
Evidence: In a profile, recording the best model and rescaling the density took about a sixth of the galaxy fit. Both ran for every leaf, and the record started from nothing although a first good fit was already known.
Fix: Start the record just below that first fit, and update it only for the rows and leaves that reach it; rows are picked with the cheaper take. The same models are fitted, and ties go to the same one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 665 -> 649 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3051 -> 2290 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 663 -> 559 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -64,24 +64,27 @@ class ModelIndex:
         inputs, everyone = fit_inputs(features), np.arange(len(features))
         perfect, best = empty_chi2(features) / 2, np.empty(len(features))
         for leaf, rows in self._root.likely_leaves(inputs, everyone):
-            best[rows] = leaf.models.log_likelihoods(*inputs[:, rows]).max(axis=1)
+            best[rows] = leaf.models.log_likelihoods(*inputs.take(rows, axis=1)).max(axis=1)
 
         # The likely leaf gives a level to reach; every better fit raises it, and so prunes the rest of the search.
         margin = _SLACK * perfect + (NEGLIGIBLE if with_density else 0)
         needed, n_fitted = best - margin, 0
-        best, winner = np.full(len(features), -np.inf), np.zeros(len(features), int)
+        # Only a fit that is about as good as that level can be the best, so lesser ones need no record.
+        best, winner = np.fmax(best - _SLACK * perfect, -np.inf), np.zeros(len(features), int)
         density = np.zeros((len(features), self._n_points if with_density else 0))
         for leaf, rows in self._root.possible_leaves(inputs, everyone, perfect, needed):
-            terms = leaf.models.log_likelihoods(*inputs[:, rows])
-            places = terms.argmax(axis=1)
-            peaks, numbers, before = terms[np.arange(len(rows)), places], leaf.numbers[places], best[rows]
-            wins = (peaks > before) | ((peaks == before) & (numbers < winner[rows]))
-            won, n_fitted = rows[wins], n_fitted + terms.size
-            best[won], winner[won] = peaks[wins], numbers[wins]
-            needed[won] = np.maximum(needed[won], best[won] - margin[won])
+            terms = leaf.models.log_likelihoods(*inputs.take(rows, axis=1))
+            places, n_fitted = terms.argmax(axis=1), n_fitted + terms.size
+            peaks = terms[np.arange(len(rows)), places]
+            if len(wins := np.flatnonzero(peaks >= best[rows])):
+                won, reached, numbers = rows[wins], peaks[wins], leaf.numbers[places[wins]]
+                gains = reached - best[won]
+                best[won], winner[won] = reached, np.where(gains > 0, numbers, np.minimum(numbers, winner[won]))
+                needed[won] = np.maximum(needed[won], reached - margin[won])
+                if with_density:
+                    density[won] *= np.exp(-gains)[:, None]
             if with_density:
-                density[won] *= np.exp(before[wins] - best[won])[:, None]
-                terms -= best[rows, None]
+                terms -= best[rows][:, None]
                 np.exp(terms.clip(LEAST_EXPONENT, np.inf, out=terms), out=terms)
                 leaf.add_by_point(terms, density, rows)
         return Fits(*np.divmod(winner, self._n_variants), np.maximum(2 * (perfect - best), 0), density, n_fitted)
@@ -123,7 +126,7 @@ class _Fork:
 
     def likely_leaves(self, inputs: np.ndarray, rows: np.ndarray) -> Iterator[tuple[_Leaf, np.ndarray]]:
         """Each row with the one leaf that it finds by following the best centres."""
-        nearest = self._overlaps(*inputs[:, rows]).argmax(axis=1)
+        nearest = self._overlaps(*inputs.take(rows, axis=1)).argmax(axis=1)
         for number in np.unique(nearest):
             yield from self._children[number].likely_leaves(inputs, rows[nearest == number])
 
@@ -131,7 +134,7 @@ class _Fork:
         self, inputs: np.ndarray, rows: np.ndarray, perfect: np.ndarray, needed: np.ndarray
     ) -> Iterator[tuple[_Leaf, np.ndarray]]:
         """Each leaf with the rows that may reach the ``needed`` log-likelihood there, of a ``perfect`` fit's."""
-        pulls, weights = inputs[:, rows]
+        pulls, weights = inputs.take(rows, axis=1)
         cosines = np.sqrt(np.minimum(self._overlaps(pulls, weights) / np.maximum(2 * perfect[rows, None], 1e-300), 1))
         opening = np.minimum((weights @ self._reach_squares) / (weights @ self._squares), 1)
         rim = np.sqrt(1 - opening)

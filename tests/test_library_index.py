@@ -137,6 +137,21 @@ def test_the_index_takes_repeated_objects_objects_without_weight_and_no_objects(
     assert index.fit(np.empty((0, 12)), with_density=True).density.shape == (0, 60)
 
 
+def test_leaves_that_only_add_to_the_density_are_not_asked_for_a_winner():
+    class Watched(list):
+        def __getitem__(self, places):
+            asked.append(places)
+            return np.array([*self])[places]
+
+    models = 1 + np.linspace(0, 0.1, 600)[:, None, None] * np.arange(6)
+    index, asked = ModelIndex(models), []
+    for leaf in index._root._children:
+        leaf.numbers = Watched(leaf.numbers)
+    fits = index.fit(np.r_[models[340, 0], np.ones(6)][None], with_density=True)
+    assert fits.point.tolist() == [340] and fits.n_fitted == 600 and fits.density.min() > 0.9
+    assert len(asked) == 1
+
+
 def test_a_tenfold_library_takes_far_fewer_than_ten_times_the_fits(small_tables):
     spectra = Spectra(small_tables)
     rows = [row for row in rows_of(small_tables, "mag_objects") if slow.measured_bands(row) >= 2]
